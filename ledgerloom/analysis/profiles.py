@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import aliased, array_of, named
 from ledgerloom.functions.text import normalised, stripped
+from ledgerloom.session import materialise
 
 # 2^14 registers give a standard error under 1%, in at most 8 KB per sketch.
 _SKETCH_BITS = 14
@@ -27,11 +28,12 @@ def filing_profile(lines: DataFrame) -> DataFrame:
     }
     sketches = {name: f"hll_sketch_agg(nullif({name}, ''), {_SKETCH_BITS})" for name in values}
     by_file = lines.selectExpr("source_file", *aliased(values)).groupBy("source_file")
-    levels = by_file.agg(*named(line_count="count(*)", **sketches)).rollup("source_file")
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in values}
-    return levels.agg(*named(line_count="sum(line_count)", **estimates)).selectExpr(
-        "source_file IS NULL AS overall", "coalesce(source_file, '*') AS source_file", "line_count", *values
-    )
+    files = materialise(by_file.agg(*named(line_count="count(*)", **sketches)))
+    merged = {name: f"hll_union_agg({name})" for name in values}
+    whole = files.agg(*named(source_file="'*'", line_count="coalesce(sum(line_count), 0)", **merged, overall="true"))
+    levels = files.selectExpr("*", "false AS overall").unionByName(whole)
+    estimates = {name: f"hll_sketch_estimate({name})" for name in values}
+    return levels.selectExpr("overall", "source_file", "line_count", *aliased(estimates))
 
 
 def frequent_descriptions(lines: DataFrame, one_in: int = 200) -> DataFrame:

@@ -3,12 +3,19 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.plans.expected import expected_sql
+from ledgerloom.sources.commits import Commits
 from ledgerloom.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>", "INTEGER[]": "array<int>"}
@@ -18,6 +25,39 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares starting Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """The value, or tuple of values, for each key. No key may repeat."""
+    found = rows.select(key, *columns).collect()
+    assert len({row[0] for row in found}) == len(found)
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
+
+
+def files_under(folder: str | Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stopping_before_commit(table: str) -> AbstractContextManager:
+    """Make a job stop when it has written a table's files but not yet committed them."""
+    commit = Commits.commit
+
+    def stop_or_commit(self: Commits, record: dict) -> None:
+        if self.root.endswith(table):
+            raise Stopped
+        commit(self, record)
+
+    return patch.object(Commits, "commit", stop_or_commit)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
@@ -58,3 +98,23 @@ def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def assert_good_clustering(points: np.ndarray, clusters: np.ndarray, distances: np.ndarray) -> None:
+    """Six full clusters, true distances, nearly converged, and nearly as tight as the best of ten plain runs."""
+    spots = np.unique(points, axis=0)
+    count = min(6, len(spots))
+    assert set(clusters) == set(range(count))
+    assert len(np.unique(np.column_stack([points, clusters]), axis=0)) == len(spots)
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(count)])
+    to_means = np.linalg.norm(points[:, None] - means, axis=2)
+    assert np.allclose(distances, to_means[np.arange(len(points)), clusters], rtol=0, atol=1e-9)
+    assert (distances <= to_means.min(axis=1) + 1e-9).mean() >= 0.98
+    costs = []
+    for seed in range(10):
+        centres = np.random.default_rng(seed).choice(spots, count, replace=False)
+        for _ in range(100):
+            owners = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+            centres = np.array([points[owners == cluster].mean(axis=0) for cluster in np.unique(owners)])
+        costs.append((np.linalg.norm(points[:, None] - centres, axis=2).min(axis=1) ** 2).sum())
+    assert (distances**2).sum() <= 1.05 * min(costs) + 1e-12
