@@ -18,14 +18,26 @@ _ACCENTED = "".join(ACCENTS.values())
 _PLAIN = "".join(plain * len(accented) for plain, accented in ACCENTS.items())
 
 
-def stripped(text: str) -> str:
-    """``text`` without outer white space, tabs and no-break spaces included."""
+def _trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def _starts_visibly(text: str) -> str:
+    return f"{text} >= '!' AND {text} < '~'"
+
+
+def stripped(text: str) -> str:
+    """``text`` without outer white space, tabs and no-break spaces included.
+
+    Trimming a set of characters is slow, so texts with visible ASCII at both ends bypass it.
+    """
+    last_byte = f"substring(binary({text}), -1)"
+    return f"IF({_starts_visibly(text)} AND {last_byte} > X'20' AND {last_byte} < X'7F', {text}, {_trimmed(text)})"
+
+
 def is_blank(text: str) -> str:
     """Whether ``text`` is null, empty or only white space."""
-    return f"coalesce({stripped(text)} = '', true)"
+    return f"coalesce(NOT ({_starts_visibly(text)}) AND {_trimmed(text)} = '', true)"
 
 
 def normalised(text: str) -> str:
@@ -33,14 +45,14 @@ def normalised(text: str) -> str:
     return f"coalesce(translate(upper({stripped(text)}), '{_ACCENTED}', '{_PLAIN}'), '')"
 
 
-def mentions(text: str, phrases: Iterable[str]) -> str:
-    """Whether the normalised ``text`` contains any of the phrases; never null.
+def mentions(capitals: str, phrases: Iterable[str]) -> str:
+    """Whether an upper-case text contains any of the phrases, whatever the accents; never null.
 
     The pattern accepts the accented letters itself, which is several times cheaper than folding
     every text before the search.
     """
     pattern = "|".join(map(_accent_blind_pattern, phrases))
-    return f"coalesce(upper({text}) RLIKE {literal(pattern)}, false)" if pattern else "false"
+    return f"coalesce({capitals} RLIKE {literal(pattern)}, false)" if pattern else "false"
 
 
 def _accent_blind_pattern(phrase: str) -> str:

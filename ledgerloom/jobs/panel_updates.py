@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import named
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.accounts import COMPANY_YEAR, account_totals
+from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
 from ledgerloom.operators.filings import candidate_lines, winning_lines
 from ledgerloom.operators.panel import fundamentals_panel
-from ledgerloom.operators.shares import with_share_counts
 from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import Settings
 
@@ -57,7 +56,7 @@ class StoredPanel:
         return companies
 
     def _accounts(self, candidates: DataFrame) -> DataFrame:
-        return materialise(account_totals(winning_lines(candidates), self.sectors, self.settings.rules))
+        return materialise(company_accounts(winning_lines(candidates), self.sectors, self.settings.rules, self.shares))
 
     def _panel(self, accounts: DataFrame) -> DataFrame:
-        return fundamentals_panel(with_share_counts(accounts, self.shares), self.tickers, self.settings.rules)
+        return fundamentals_panel(accounts, self.tickers, self.settings.rules)

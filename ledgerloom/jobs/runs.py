@@ -10,13 +10,13 @@ from ledgerloom.functions.numbers import percentage
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.jobs import ingest
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.accounts import account_totals
+from ledgerloom.operators.accounts import company_accounts
 from ledgerloom.operators.companies import company_sectors, listed_tickers
 from ledgerloom.operators.filings import clean_filings
 from ledgerloom.operators.panel import fundamentals_panel
 from ledgerloom.operators.quality import SEVERITIES, history_stats, panel_audit, quality_report
 from ledgerloom.operators.quotes import clean_quotes, latest_closes, quote_years
-from ledgerloom.operators.shares import share_counts, with_share_counts
+from ledgerloom.operators.shares import share_counts
 from ledgerloom.operators.valuation import current_snapshot, valued_panel
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, side_by_side
@@ -114,18 +114,21 @@ def publish_reports(
     are cut from those two tables.
     """
     spark, rules = warehouse.spark, settings.rules
-    tickers = materialise(listed_tickers(listings))
+    listed = listed_tickers(listings)
 
     def fundamentals() -> DataFrame:
-        accounts = with_share_counts(account_totals(filings, company_sectors(registry, rules), rules), shares)
-        return materialise(fundamentals_panel(accounts, tickers, rules))
+        accounts = company_accounts(filings, company_sectors(registry, rules), rules, shares)
+        return materialise(fundamentals_panel(accounts, listed, rules))
 
     if quotes is None:
         tables = {"fundamentals": fundamentals()}
         reports = {"panel": tables["fundamentals"]}
     else:
-        panel, quoted = side_by_side(
-            spark, fundamentals, lambda: materialise(quote_years(quotes).join(tickers, "ticker", "semi"))
+        panel, quoted, tickers = side_by_side(
+            spark,
+            fundamentals,
+            lambda: materialise(quote_years(quotes).join(listed.select("ticker"), "ticker")),
+            lambda: materialise(listed),
         )
         valued, snapshot, quality = side_by_side(
             spark,

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.categories import by_category
-from ledgerloom.functions.sql import aliased, literal, named, one_of
+from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import mentions, normalised
 from ledgerloom.operators.companies import with_sector
+from ledgerloom.operators.shares import SHARE_COUNTS
 from ledgerloom.rules import ACCOUNTS, CATEGORIES, INSURER, Rules, TextRule
 
 COMPANY_YEAR = ("company_id", "year")
@@ -25,8 +26,8 @@ NET_INCOME = f"coalesce({', '.join(f'nullif({account}, 0D)' for account in INCOM
 def _wording_matches(rule: TextRule) -> str:
     """Whether a line's code and description satisfy a rule, whatever the company's category."""
     tests = [f"startswith(account_code, {literal(rule.code_prefix)})"]
-    tests += [mentions("account_desc", phrases) for phrases in rule.needs]
-    return f"({' AND '.join(tests)} AND NOT {mentions('account_desc', rule.unless)})"
+    tests += [mentions("description", phrases) for phrases in rule.needs]
+    return f"({' AND '.join(tests)} AND NOT {mentions('description', rule.unless)})"
 
 
 def _match_column(rule: TextRule) -> str:
@@ -49,10 +50,11 @@ def _account_of_line(rules: Rules, matches: Callable[[TextRule], str] = _wording
 
 def label_lines(filings: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
     """Every clean line with its normalised description, sector, category and ``account``, null if unnamed."""
-    return with_sector(filings, sectors).selectExpr(
+    described = filings.selectExpr("*", f"{normalised('account_desc')} AS description")
+    return with_sector(described, sectors).selectExpr(
         *COMPANY_YEAR,
         "account_code",
-        f"{normalised('account_desc')} AS description",
+        "description",
         "amount",
         "scope",
         "sector",
@@ -68,7 +70,7 @@ def cash_flow_details(labelled: DataFrame) -> DataFrame:
 
 
 def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str] = ()) -> DataFrame:
-    """Add up the lines that the rule sets cannot tell apart, and drop those that none can name.
+    """Add up the lines that the rule sets cannot tell apart.
 
     This needs no category, so it runs before any join on the company. However large a company's
     account tree is, the rows left per year are bounded by the size of the rules. Lines that differ
@@ -76,11 +78,10 @@ def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str]
     """
     charted = one_of("account_code", sorted(set().union(*(rules.codes() for rules in rule_sets))))
     matches = {_match_column(rule): _wording_matches(rule) for rules in rule_sets for rule in rules.text_rules}
-    judged = filings.selectExpr(
+    judged = filings.selectExpr("*", "upper(account_desc) AS description").selectExpr(
         *COMPANY_YEAR, *within, f"IF({charted}, account_code, NULL) AS chart_code", *aliased(matches), "amount"
     )
-    nameable = judged.where(" OR ".join(["chart_code IS NOT NULL", *matches]))
-    totals = nameable.groupBy(*COMPANY_YEAR, *within, "chart_code", *matches).agg(*named(amount="sum(amount)"))
+    totals = judged.groupBy(*COMPANY_YEAR, *within, "chart_code", *matches).agg(*named(amount="sum(amount)"))
     return totals.withColumnRenamed("chart_code", "account_code")
 
 
@@ -94,18 +95,29 @@ def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> D
     return lines.selectExpr("*", f"{_account_of_line(rules, _match_column)} AS account")
 
 
-def pivot_accounts(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
-    """Turn lines that were condensed for ``rules`` into one column per account, 0 where nothing was filed."""
-    labelled = label_condensed(condensed, sectors, rules)
+def pivot_accounts(condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None) -> DataFrame:
+    """Turn lines that were condensed for ``rules`` into one column per account, 0 where nothing was filed.
+
+    The same year's share counts travel with the lines as one more row, which spares a join. A
+    missing count stays null and is never carried over from another year.
+    """
+    if shares is None:
+        rows = condensed.selectExpr("*", *(f"double(NULL) AS {count}" for count in SHARE_COUNTS))
+    else:
+        rows = condensed.unionByName(shares, allowMissingColumns=True)
     identity = (*COMPANY_YEAR, "category", "sector")
-    sums = {account: f"coalesce(sum(IF(account = '{account}', amount, NULL)), 0D)" for account in ACCOUNTS}
-    wide = labelled.groupBy(*identity).agg(*named(**sums, named_lines="count(account)")).where("named_lines > 0")
+    slotted = label_condensed(rows, sectors, rules).selectExpr(
+        *identity, f"array_position({array_of(ACCOUNTS)}, account) AS slot", "amount", *SHARE_COUNTS
+    )
+    sums = {account: f"coalesce(sum(amount) FILTER (WHERE slot = {n}), 0D)" for n, account in enumerate(ACCOUNTS, 1)}
+    counts = {count: f"max({count})" for count in SHARE_COUNTS}
+    wide = slotted.groupBy(*identity).agg(*named(**sums, **counts, named_lines="count(slot)")).where("named_lines > 0")
     # An insurer's investments back its policies and are as good as cash.
     cash = by_category({INSURER: "cash + st_investments + lt_investments"}, "cash")
     figures = {account: account for account in ACCOUNTS} | {"cash": cash, "net_income": NET_INCOME}
-    return wide.selectExpr(*identity, *aliased(figures))
+    return wide.selectExpr(*identity, *aliased(figures), *SHARE_COUNTS)
 
 
-def account_totals(filings: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
-    """One row of accounts and net income for each company-year that has a named line."""
-    return pivot_accounts(condense_lines(filings, rules), sectors, rules)
+def company_accounts(filings: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None) -> DataFrame:
+    """One row of accounts, net income and share counts for each company-year that has a named line."""
+    return pivot_accounts(condense_lines(filings, rules), sectors, rules, shares)

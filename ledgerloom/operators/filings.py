@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import one_of
-from ledgerloom.functions.text import stripped
+from ledgerloom.functions.text import is_blank, stripped
 from ledgerloom.settings import DEFAULTS, Settings
 
 # How a statement marks the file's own year and the year before, which it repeats for comparison.
@@ -45,19 +45,22 @@ def candidate_lines(
         for scope in ("con", "ind")
         for year in settings.years
     ]
-    wanted = lines.where(f"{one_of('period_order', periods)} AND {one_of('source_file', files)}")
+    has_key = f"NOT {is_blank('company_id')} AND NOT {is_blank('account_code')}"
+    wanted = lines.where(f"{one_of('period_order', periods)} AND {one_of('source_file', files)} AND {has_key}")
+    # Only the statement type varies in length, so it places all parts of a wanted file name.
+    type_start, type_length = len(_FILE_PREFIX) + 1, f"octet_length(source_file) - {_FILE_FRAME}"
     parsed = wanted.selectExpr(
         f"{stripped('company_id')} AS company_id",
-        "try_cast(left(substring_index(source_file, '_', -1), 4) AS INT) AS year",
+        f"try_cast(substring(source_file, {type_length} + {type_start + len('_con_')}, 4) AS INT) AS year",
         f"{stripped('account_code')} AS account_code",
         "account_desc",
         f"{decimal_number('amount')} * IF(money_scale = 'MIL' OR money_scale RLIKE '(?i)MIL', 1000D, 1D) AS amount",
-        "left(substring_index(source_file, '_', -2), 3) AS scope",
+        f"substring(source_file, {type_length} + {type_start + 1}, 3) AS scope",
         f"{whole_number('filing_version')} AS version",
-        f"substring(source_file, {len(_FILE_PREFIX) + 1}, octet_length(source_file) - {_FILE_FRAME}) AS doc_type",
+        f"substring(source_file, {type_start}, {type_length}) AS doc_type",
         *keep,
     )
-    return parsed.where("company_id != '' AND account_code != ''").selectExpr(
+    return parsed.selectExpr(
         *LINE_KEY,
         "account_desc",
         f"{finite('amount')} AS amount",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.numbers import rounded
 from ledgerloom.functions.sql import aliased
 from ledgerloom.operators.indicators import formulas
+from ledgerloom.operators.trends import LOOKING_BACK
 from ledgerloom.rules import Rules
 
 PANEL_KEY = ("ticker", "year")
@@ -48,9 +49,17 @@ def fundamentals_panel(
     Lags and scores use unrounded values and are worked out once per company, before its rows are
     repeated for its tickers.
     """
+    wanted = formulas(figures, rules)
+    # Looking back comes first, so that the window sorts the accounts and not the whole panel.
+    looking_back = {name: formula for name, formula in wanted.items() if name in LOOKING_BACK}
     published = {
-        name: formula if name in _UNROUNDED else rounded(formula, 2 if name in _TWO_PLACES else 4)
-        for name, formula in formulas(figures, rules).items()
+        name: _as_published(name, name if name in looking_back else formula) for name, formula in wanted.items()
     }
-    companies = accounts.selectExpr("company_id", "year", "category", "sector", *aliased(published))
+    companies = accounts.selectExpr("*", *aliased(looking_back)).selectExpr(
+        "company_id", "year", "category", "sector", *aliased(published)
+    )
     return companies.join(tickers, "company_id").selectExpr(*PANEL_IDENTITY, *figures)
+
+
+def _as_published(name: str, formula: str) -> str:
+    return formula if name in _UNROUNDED else rounded(formula, 2 if name in _TWO_PLACES else 4)

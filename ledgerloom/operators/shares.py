@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import one_of
-from ledgerloom.functions.text import stripped
+from ledgerloom.functions.text import is_blank, stripped
 from ledgerloom.settings import DEFAULTS, Settings
 
 # The capital types that count shares which exist, as opposed to merely authorised ones.
@@ -25,7 +25,7 @@ _FAULT = f"""CASE WHEN form_version IS NOT NULL AND {_VERSION} IS NULL THEN 'INV
 
 def _in_scope(forms: DataFrame, settings: Settings) -> DataFrame:
     files = [f"fre_cia_aberta_capital_social_{year}.csv" for year in settings.years]
-    return forms.where(f"{one_of('source_file', files)} AND {stripped('company_id')} != ''")
+    return forms.where(f"{one_of('source_file', files)} AND NOT {is_blank('company_id')}")
 
 
 def rejected_forms(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,10 +54,3 @@ def share_counts(forms: DataFrame, settings: Settings = DEFAULTS, within: Sequen
     key = ["company_id", "year", *within]
     order = ", ".join(f"{column} DESC NULLS LAST" for column in FORM_RANK)
     return best_per_key(candidate_forms(forms, settings, keep=within), key, order).select(*key, *SHARE_COUNTS)
-
-
-def with_share_counts(accounts: DataFrame, counts: DataFrame | None) -> DataFrame:
-    """Add the same year's share counts. A missing count stays null and is never carried over."""
-    if counts is None:
-        return accounts.selectExpr("*", *(f"double(NULL) AS {name}" for name in SHARE_COUNTS))
-    return accounts.join(counts, ["company_id", "year"], "left")

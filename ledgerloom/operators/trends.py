@@ -107,3 +107,5 @@ _WEIGHTED = [f"{literal(weight)} * {index}" for weight, index in _BENEISH_INDICE
 BENEISH = {name: index for name, (_, index) in _BENEISH_INDICES.items()} | {
     "beneish_m": " + ".join([literal(_BENEISH_CONSTANT), *_WEIGHTED])
 }
+
+LOOKING_BACK = frozenset({*GROWTH, *EARNINGS_FACTORS, *PIOTROSKI, *BENEISH})

@@ -100,22 +100,24 @@ class Dataset:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The wide accounts per company and year, without share counts."""
-        return accounts.account_totals(self.filings, self.sectors, self.rules)
+        """The wide accounts per company and year, for uses that need no share counts."""
+        return accounts.company_accounts(self.filings, self.sectors, self.rules)
+
+    @cached_property
+    def accounts_with_shares(self) -> DataFrame:
+        """The wide accounts with their share counts."""
+        return accounts.company_accounts(self.filings, self.sectors, self.rules, self.shares)
 
     def reuse_accounts(self) -> None:
         """Compute the accounts once now, for a query that would otherwise read the filings repeatedly."""
-        self.accounts = materialise(self.accounts)
+        self.accounts = self.accounts_with_shares = materialise(self.accounts_with_shares)
 
-    def accounts_for(self, figures: Sequence[str]) -> DataFrame:
-        """The accounts, joined to the share counts only if one of the figures needs them."""
-        if indicators.NEED_SHARE_COUNTS.isdisjoint(figures):
-            return self.accounts
-        return shares.with_share_counts(self.accounts, self.shares)
+    def _accounts_for(self, figures: Sequence[str]) -> DataFrame:
+        return self.accounts if indicators.NEED_SHARE_COUNTS.isdisjoint(figures) else self.accounts_with_shares
 
     def indicators(self, *names: str) -> DataFrame:
         """The named unrounded indicators per company and year."""
-        return indicators.select_indicators(self.accounts_for(names), names, self.rules)
+        return indicators.select_indicators(self._accounts_for(names), names, self.rules)
 
     def family(self, name: str) -> DataFrame:
         """One family of the indicator catalogue."""
@@ -123,7 +125,7 @@ class Dataset:
 
     def panel(self, figures: Sequence[str] = panel.PANEL_FIGURES) -> DataFrame:
         """The fundamentals panel, optionally with some of its figures only."""
-        return panel.fundamentals_panel(self.accounts_for(figures), self.tickers, self.rules, figures)
+        return panel.fundamentals_panel(self._accounts_for(figures), self.tickers, self.rules, figures)
 
     def valued_panel(self, figures: Sequence[str]) -> DataFrame:
         """The valued panel with at least the given figures."""

@@ -14,7 +14,7 @@ from ledgerloom.sources.landed import STATEMENTS
 def scan_statement_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines in the latest copy of every statement archive."""
     files = landed.latest_copies(Dataset(spark, data_dir).table("landed_files"), STATEMENTS)
-    return landed.statement_lines(landed.read_blocks(files, STATEMENTS))
+    return landed.with_stripped_keys(landed.statement_lines(landed.read_blocks(files, STATEMENTS)))
 
 
 def check_filing_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.ingest import report_rejected_forms
 from ledgerloom.operators.filings import FILING_COLUMNS, of_companies, winning_lines
-from ledgerloom.operators.shares import with_share_counts
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -55,5 +54,4 @@ def labelled_filings(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def company_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One wide row of accounts, net income and share counts per company and year."""
-    data = Dataset(spark, data_dir, settings)
-    return with_share_counts(data.accounts, data.shares)
+    return Dataset(spark, data_dir, settings).accounts_with_shares

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.rules import require
 
@@ -18,15 +19,26 @@ SPEED_DEFAULTS = {
     # Filing lines compress to about five bytes each, so the stock 4 MB floor on a scan task's
     # input would hand a million lines to one core while the others idle.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never optimises a larger method, and an eighty-column projection generates one. Above
+    # this limit Spark splits the work into small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most jobs share their first stages. Unnumbered, these are compiled once for all of them.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# What can only be set before a session starts.
+_START_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # A full run generates several hundred classes. With the stock 100 they are compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("ledgerloom").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return with_speed_defaults(builder.config(map=dict(options or {})).getOrCreate())
+    builder = SparkSession.builder.appName("ledgerloom").config(map=_START_OPTIONS | dict(options or {}))
+    return with_speed_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def with_speed_defaults(spark: SparkSession) -> SparkSession:
@@ -64,6 +76,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)).limit(0)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -150,7 +150,12 @@ def _records(blocks: DataFrame, feed: Feed, *extras: str) -> DataFrame:
 
 def statement_lines(blocks: DataFrame) -> DataFrame:
     """Raw statement lines in the shape of ``filing_lines``, with their archive's ``file_id``."""
-    return _records(blocks, STATEMENTS).selectExpr(
+    return _records(blocks, STATEMENTS)
+
+
+def with_stripped_keys(lines: DataFrame) -> DataFrame:
+    """``statement_lines`` without the padding of their keys, for readers who skip the cleaning."""
+    return lines.selectExpr(
         "file_id",
         "source_file",
         f"{stripped('company_id')} AS company_id",

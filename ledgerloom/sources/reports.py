@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import rounded
 from ledgerloom.functions.sql import aliased, array_of, named
 from ledgerloom.operators.quality import SEVERITIES
 from ledgerloom.session import side_by_side
@@ -83,6 +82,7 @@ def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int
 
 
 def _fixed_point(column: str, decimals: int) -> str:
-    """A double as text without an exponent. The slow formatter is left to values beyond a decimal."""
-    return f"""CASE WHEN abs({column}) >= 1E30D THEN format_string('%.{decimals}f', {column})
-                    ELSE string(try_cast({rounded(column, decimals)} AS DECIMAL(38, {decimals}))) END"""
+    """A double as text without an exponent. The slow formatter is left to values beyond a whole number's range."""
+    last_places = f"CAST(try_cast(rint({column} * 1E{decimals}D) AS BIGINT) AS DECIMAL(20))"
+    return f"""IF(abs({column}) >= 1E{15 - decimals}D, format_string('%.{decimals}f', {column}),
+                  string({last_places} * 1E-{decimals}BD))"""

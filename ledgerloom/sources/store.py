@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.sql import aliased
+from ledgerloom.session import no_rows
 from ledgerloom.sources.commits import Commits
 
 
@@ -97,7 +98,7 @@ class Store:
         root, schema = self._commits.root, StructType.fromJson(state["schema"])
         paths = [f"{root}/{revision}/{name}" for name, revision in state["partitions"].items() if name in partitions]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
 
     def _write(self, state: dict[str, Any], rows: DataFrame) -> dict[str, str]:

@@ -7,7 +7,7 @@ from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import is_blank
 from ledgerloom.jobs.merges import merge_filings
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.accounts import COMPANY_YEAR, account_totals
+from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
 from ledgerloom.operators.filings import candidate_lines
 from ledgerloom.operators.shares import candidate_forms
 from ledgerloom.session import materialise
@@ -32,7 +32,7 @@ def live_accounts(
     def apply(batch: DataFrame) -> None:
         touched = merge_filings(winners, batch, settings).select(*COMPANY_YEAR).distinct()
         current = winners.read_around(touched).join(touched, list(COMPANY_YEAR), "semi")
-        result.upsert(account_totals(current, sectors, settings.rules), COMPANY_YEAR, replacing=touched)
+        result.upsert(company_accounts(current, sectors, settings.rules), COMPANY_YEAR, replacing=touched)
 
     return LiveTable(warehouse, "accounts", lines, apply, result)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.jobs.warehouse import Warehouse
+from ledgerloom.session import no_rows
 from ledgerloom.sources.store import Store
 
 
@@ -41,5 +42,10 @@ class LiveTable:
         return (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._on_batch)
         )
+
+    def _on_batch(self, batch: DataFrame, _number: int) -> None:
+        # A stateful stream's own session has adaptive execution off. The union moves the batch to
+        # the caller's session, so that joins and writes still adapt to size and skew.
+        self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))

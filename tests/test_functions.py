@@ -22,7 +22,7 @@ def test_normalised_folds_case_accents_and_outer_space_only(spark):
 def test_mentions_is_a_search_of_the_normalised_text(spark, values):
     plain = text.normalised("x")
     search = f"contains({plain}, 'AC') OR contains({plain}, 'S/ O') OR contains({plain}, '.S')"
-    assert all(evaluate(spark, f"{text.mentions('x', ['áç', 'S/ O', '.s'])} = ({search})", "string", values))
+    assert all(evaluate(spark, f"{text.mentions('upper(x)', ['áç', 'S/ O', '.s'])} = ({search})", "string", values))
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -1,10 +1,10 @@
 """Hand-worked cases for choosing lines and forms, naming accounts and adding them up."""
 
 from ledgerloom import Rules, Settings, TextRule
-from ledgerloom.operators.accounts import account_totals, label_lines
+from ledgerloom.operators.accounts import company_accounts, label_lines
 from ledgerloom.operators.companies import company_sectors, listed_tickers
 from ledgerloom.operators.filings import clean_filings, of_companies
-from ledgerloom.operators.shares import rejected_forms, share_counts, with_share_counts
+from ledgerloom.operators.shares import rejected_forms, share_counts
 from tests.builders import form, line, listing, table
 from tests.helpers import by_key
 
@@ -108,7 +108,7 @@ def test_accounts_resolve_income_and_cash(spark):
         "nothing named": {"9": 1},
     }
     rows = [line(code, amount, company) for company, amounts in filed.items() for code, amount in amounts.items()]
-    accounts = with_share_counts(account_totals(*filings_and_sectors(spark, rows, Rules())), None)
+    accounts = company_accounts(*filings_and_sectors(spark, rows, Rules()))
     assert by_key(accounts, "company_id", "net_income", "cash", "shares") == {
         "parent loss": (-5, 11, None),
         "zero parent": (15, 0, None),
@@ -128,13 +128,13 @@ def test_only_the_winning_line_names_the_account(spark):
         *rivals("tie to unnamed text", "6.01.01", ("Depreciação", 3), ("Baixas", 3)),
         *rivals("INSURER", "3.07", ("Resultado antes das receitas", 4), ("Outros", 5)),
     ]
-    accounts = account_totals(*filings_and_sectors(spark, rows, Rules()))
+    accounts = company_accounts(*filings_and_sectors(spark, rows, Rules()))
     assert by_key(accounts, "company_id", "dep_amort") == {"tie to smaller text": 3}
 
 
 def test_custom_rules_replace_the_standard_ones(spark):
     rules = Rules(chart={"INDUSTRIAL": {"9": "revenue"}}, text_rules=(TextRule("ebit", (("l'ucro (op)",),)),))
     rows = [line("9", 5), line("3.01", 7), line("8", 2, account_desc="O L'UCRO (OP)"), line("9", 1, "BANK")]
-    assert by_key(account_totals(*filings_and_sectors(spark, rows, rules)), "company_id", "revenue", "ebit") == {
+    assert by_key(company_accounts(*filings_and_sectors(spark, rows, rules)), "company_id", "revenue", "ebit") == {
         "A": (5, 2)
     }
