@@ -6,6 +6,7 @@ join, so no node's neighbours are ever gathered in one place.
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 from ledgerloom.session import materialise
 
@@ -32,12 +33,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its target, to the target's own lowest neighbour."""
     onward = _lowest(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return skew_join(edges, onward, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and all its targets to the lowest of these."""
-    return _downward(edges.join(_lowest(edges), "node").selectExpr("IF(root = lowest, node, root) AS a", "lowest AS b"))
+    with_lowest = skew_join(edges, _lowest(edges), ["node"])
+    return _downward(with_lowest.selectExpr("IF(root = lowest, node, root) AS a", "lowest AS b"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,6 +7,7 @@ instead on what remains after deleting up to two characters, whose cost is linea
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 
 _MAX_EDITS = 2
@@ -27,7 +28,7 @@ def near_matches(left: DataFrame, right: DataFrame, group: str, pair_budget: flo
     )
     roomy = sizes.where(f"pairs > 0 AND pairs <= variants * {pair_budget}")
     crowded = sizes.where(f"pairs > variants * {pair_budget}")
-    direct = _verified(probes.join(roomy, "block", "semi"), entries, group)
+    direct = _verified(skew_join(probes, roomy, ["block"], "semi"), entries, group)
     by_deletion = _verified(*(_variant_blocks(side, crowded, group) for side in (probes, entries)), group)
     return direct.unionByName(by_deletion).distinct()
 
@@ -59,7 +60,7 @@ def _probe_blocks(texts: DataFrame, group: str) -> DataFrame:
 
 def _variant_blocks(members: DataFrame, crowded: DataFrame, group: str) -> DataFrame:
     """A block for each way of deleting up to two characters from a crowded text. Place 0 deletes nothing."""
-    variants = members.join(crowded, "block", "semi").select(group, "text").distinct()
+    variants = skew_join(members, crowded, ["block"], "semi").select(group, "text").distinct()
     variants = variants.selectExpr("*", "text AS variant", "length(text) + 1 AS place")
     for _ in range(_MAX_EDITS):
         cuts = variants.selectExpr(group, "text", "variant", "explode(sequence(0, greatest(place - 1, 0))) AS place")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import top_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.session import materialise
@@ -43,7 +44,7 @@ def nearest_neighbours(
     closest = top_per_key(found, ["root", *axes], "distance, neighbour_id", wanted)
     lists = closest.groupBy("root", *axes).agg(*named(near="sort_array(collect_list(struct(distance, neighbour_id)))"))
     others = f"slice(filter(near, other -> other.neighbour_id != id), 1, {count})"
-    listed = rooted.join(lists, ["root", *axes]).selectExpr(*group, "id", f"posexplode({others}) AS (index, other)")
+    listed = skew_join(rooted, lists, ["root", *axes]).selectExpr("*", f"posexplode({others}) AS (index, other)")
     return listed.selectExpr(*group, "id", "other.neighbour_id", "index + 1 AS position", "other.distance")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 from ledgerloom.session import materialise
 
@@ -37,7 +38,7 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The rows that have a value, with their ``value_ranks``. They are read twice, so materialise them."""
-    return rows.join(value_ranks(rows, group, value), [*group, value])
+    return skew_join(rows, value_ranks(rows, group, value), [*group, value])
 
 
 def medians_of(ranks: DataFrame, group: Sequence[str], value: str) -> DataFrame:

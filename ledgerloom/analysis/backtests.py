@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.ranking import medians, with_ranks
 from ledgerloom.functions.numbers import clipped, ratio
 from ledgerloom.functions.sql import named
@@ -40,7 +41,7 @@ def factor_rank_correlation(
     indicators: DataFrame, tickers: DataFrame, returns: DataFrame, factors: Sequence[str]
 ) -> DataFrame:
     """Spearman's correlation between each factor and the forward return, over each year's tickers."""
-    held = indicators.join(tickers, "company_id").join(returns, ["ticker", "year"])
+    held = skew_join(tickers, indicators, ["company_id"]).join(returns, ["ticker", "year"])
     observations = materialise(held.unpivot(["ticker", "year", "forward_return"], list(factors), "factor", "exposure"))
     sides = observations.dropna().selectExpr(
         "year", "factor", "ticker", "stack(2, 'x', exposure, 'y', forward_return) AS (side, value)"

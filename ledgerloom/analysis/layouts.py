@@ -7,6 +7,7 @@ and how large the line tends to be.
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.categories import by_category
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.sql import named, one_of
@@ -14,6 +15,7 @@ from ledgerloom.operators.accounts import COMPANY_YEAR
 from ledgerloom.rules import CATEGORIES, Rules
 from ledgerloom.session import materialise
 
+_FILING = [*COMPANY_YEAR, "category"]
 _WORDING = ["statement", "description"]
 
 # A category has its own reading of a wording if at least this share of its company-years use it.
@@ -30,22 +32,24 @@ def chart_proposals(labelled: DataFrame, rules: Rules, min_confidence: float = 0
     dropping. ``confidence`` is ``wording_agreement``, the share of equally worded lines with that
     account, times ``amount_fit``, which falls from 1 as the line's size departs from theirs.
     """
-    lines = _sized_lines(labelled)
-    read = lines.join(_readings(lines), ["category", *_WORDING])
-    served = read.where("account = meaning").select(*COMPANY_YEAR, "meaning").distinct()
+    lines = materialise(_described_lines(labelled))
+    # A year's largest figure is normally total assets, and finding it needs no chart.
+    scales = materialise(lines.groupBy(*_FILING).agg(*named(scale="max(size)")))
+    read = skew_join(lines, _readings(_with_log_size(lines, scales), scales), ["category", *_WORDING])
+    read = materialise(read.where("account IS NOT NULL OR meaning IS NOT NULL"))
+    served = read.where("account = meaning").select(*_FILING, "meaning").distinct()
     misread = read.where("NOT account <=> meaning AND agreement > 0.5")
+
     charted = by_category({name: one_of("meaning", sorted(set(rules.chart_of(name).values()))) for name in CATEGORIES})
+    claims = _with_log_size(skew_join(misread.where(charted), served, [*_FILING, "meaning"], "anti"), scales)
     deviations = f"(log_size - usual_size) / greatest(spread, {_LEAST_SPREAD}D)"
-    claims = misread.where(charted).join(served, [*COMPANY_YEAR, "meaning"], "anti")
     claims = materialise(claims.selectExpr("*", f"exp(-pow({deviations} / 3, 2)) AS fit"))
-    taken_over = claims.where(f"agreement * coalesce(fit, 1) >= {min_confidence}")
-    displaced = (
-        misread.join(taken_over.selectExpr(*COMPANY_YEAR, "meaning AS account").distinct(), [*COMPANY_YEAR, "account"])
-        .join(claims, [*COMPANY_YEAR, "account_code"], "anti")
-        .drop("meaning")
-    )
+
+    upheld = claims.where(f"agreement * coalesce(fit, 1) >= {min_confidence}")
+    displaced = skew_join(misread, upheld.selectExpr(*_FILING, "meaning AS account").distinct(), [*_FILING, "account"])
+    displaced = displaced.join(upheld, [*_FILING, "account_code"], "anti").drop("meaning")
     changes = claims.unionByName(displaced, allowMissingColumns=True)
-    entries = changes.groupBy("company_id", "category", "account_code", "account", "meaning").agg(
+    entries = changes.groupBy("company_id", "category", "account_code", "current_account", "meaning").agg(
         *named(
             description="max_by(description, year)",
             first_year="min(year)",
@@ -60,36 +64,39 @@ def chart_proposals(labelled: DataFrame, rules: Rules, min_confidence: float = 0
         "company_id",
         "category",
         "account_code",
-        "CASE WHEN account IS NULL THEN 'ADD' WHEN meaning IS NULL THEN 'DROP' ELSE 'REMAP' END AS action",
-        "account AS current_account",
+        "CASE WHEN current_account IS NULL THEN 'ADD' WHEN meaning IS NULL THEN 'DROP' ELSE 'REMAP' END AS action",
+        "current_account",
         "meaning AS proposed_account",
         *entries.columns[5:],
     )
 
 
-def _sized_lines(labelled: DataFrame) -> DataFrame:
-    """The described lines, with the log of their size relative to the year's largest figure.
-
-    That figure is normally total assets, and finding it needs no chart.
-    """
-    kept = (*COMPANY_YEAR, "category", "account_code", "description", "account")
-    lines = materialise(
-        labelled.selectExpr(*kept, "substring_index(account_code, '.', 1) AS statement", "abs(amount) AS size")
+def _described_lines(labelled: DataFrame) -> DataFrame:
+    """The fallback income accounts feed the same figure as their first choices, so ``account`` merges them."""
+    return labelled.where("description != ''").selectExpr(
+        *_FILING,
+        "account_code",
+        "substring_index(account_code, '.', 1) AS statement",
+        "description",
+        "abs(amount) AS size",
+        "account AS current_account",
+        "replace(account, '_alt') AS account",
     )
-    scales = lines.groupBy(*COMPANY_YEAR).agg(*named(scale="max(size)"))
-    described = lines.where("description != ''").join(scales, list(COMPANY_YEAR))
-    return described.selectExpr(*kept, "statement", f"ln({ratio('size', 'scale')}) AS log_size")
 
 
-def _readings(lines: DataFrame) -> DataFrame:
+def _with_log_size(lines: DataFrame, scales: DataFrame) -> DataFrame:
+    return skew_join(lines, scales, _FILING).selectExpr("*", f"ln({ratio('size', 'scale')}) AS log_size")
+
+
+def _readings(lines: DataFrame, filings: DataFrame) -> DataFrame:
     """Per category and wording, the account that it mostly has: at home if it is customary there, else anywhere."""
     usage = lines.groupBy("category", *_WORDING, "account").agg(
         *named(uses="count(*)", usual_size="avg(log_size)", spread="stddev_pop(log_size)")
     )
-    filers = lines.select("category", *COMPANY_YEAR).distinct().groupBy("category").agg(*named(filers="count(*)"))
+    filers = filings.groupBy("category").agg(*named(filers="count(*)"))
     # A wording has at most one usage row per category and account, so these windows are small.
     everywhere, at_home = "PARTITION BY statement, description", "PARTITION BY statement, description, category"
-    tallies = usage.join(filers, "category").selectExpr(
+    tallies = skew_join(usage, filers, ["category"]).selectExpr(
         "*",
         f"sum(uses) OVER ({at_home}) >= {_CUSTOMARY_SHARE} * filers AS customary",
         f"uses / sum(uses) OVER ({at_home}) AS home_share",
@@ -101,4 +108,4 @@ def _readings(lines: DataFrame) -> DataFrame:
 
     reading = f"IF(customary, {leading('home_share', at_home)}, {leading('overall_share', everywhere)})"
     readings = tallies.selectExpr("category", *_WORDING, f"{reading} AS reading").distinct()
-    return materialise(readings.select("category", *_WORDING, "reading.*"))
+    return readings.select("category", *_WORDING, "reading.*")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.neighbours import nearest_neighbours
 from ledgerloom.algorithms.ranking import medians, medians_of, value_ranks, with_ranks
 from ledgerloom.functions.numbers import ratio
@@ -26,8 +27,8 @@ def sector_peer_ranks(indicators: DataFrame, metrics: Sequence[str]) -> DataFram
     group = ["sector", "year", "metric"]
     values = materialise(indicators.unpivot([*COMPANY_YEAR, "sector"], list(metrics), "metric", "metric_value"))
     ranks = value_ranks(values, group, "metric_value")
-    ranked = values.join(ranks, [*group, "metric_value"]).join(medians_of(ranks, group, "metric_value"), group)
-    return ranked.selectExpr(
+    ranked = skew_join(values, ranks, [*group, "metric_value"])
+    return skew_join(ranked, medians_of(ranks, group, "metric_value"), group).selectExpr(
         *COMPANY_YEAR,
         "metric",
         "sector",
@@ -76,7 +77,7 @@ def growth_diagnosis(growth: DataFrame) -> DataFrame:
             lasting_bar=f"max(IF(span = '{lasting}', median, NULL))",
         )
     )
-    return rates.join(bars, "year").selectExpr(
+    return skew_join(rates, bars, ["year"]).selectExpr(
         *rates.columns,
         f"""CASE WHEN {recent} > recent_bar THEN IF({lasting} > lasting_bar, 'CONSISTENT', 'TURNAROUND')
                  ELSE IF({lasting} > lasting_bar, 'DECELERATION', 'STAGNATION') END AS diagnosis""",

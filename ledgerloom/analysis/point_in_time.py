@@ -7,6 +7,7 @@ timeline by a sort. No range join is needed, and the calendar bounds every windo
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import positive_ratio
 from ledgerloom.functions.sql import aliased, literal, named
 from ledgerloom.operators.accounts import COMPANY_YEAR, INCOME_ACCOUNTS, NET_INCOME, condense_lines, label_condensed
@@ -27,7 +28,7 @@ def point_in_time_multiples(
     figures = _latest_year_timeline(_yearly_timelines(spans, sectors, settings.rules), settings.years)
     known_forms = candidate_forms(forms, settings, keep=["received_at"]).selectExpr("*", f"{_KNOWN_ON} AS day")
     counts = known_forms.groupBy("company_id", "day").agg(*named(form=f"max(struct(year, {', '.join(FORM_RANK)}))"))
-    changes = figures.unionByName(counts, allowMissingColumns=True).join(tickers, "company_id")
+    changes = skew_join(tickers, figures.unionByName(counts, allowMissingColumns=True), ["company_id"])
     closes = quotes.selectExpr("ticker", "trade_date AS day", "close_price")
     so_far = "OVER (PARTITION BY ticker ORDER BY day, close_price NULLS FIRST ROWS UNBOUNDED PRECEDING)"
     known = changes.unionByName(closes, allowMissingColumns=True).selectExpr(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.near_matches import near_matches
 from ledgerloom.algorithms.winners import best_per_key, top_per_key
 from ledgerloom.analysis.statement_audits import CODE_DEPTH
@@ -28,7 +29,7 @@ def double_counted_lines(labelled: DataFrame) -> DataFrame:
     ancestors = lines.withColumnsRenamed({"account_code": "ancestor_code", "amount": "ancestor_amount"})
     levels = lines.where("contains(account_code, '.')").selectExpr("*", f"explode(sequence(1, {CODE_DEPTH})) AS level")
     probes = levels.selectExpr("*", "substring_index(account_code, '.', level) AS ancestor_code")
-    matches = probes.join(ancestors, [*COMPANY_YEAR, "account", "ancestor_code"])
+    matches = skew_join(probes, ancestors, [*COMPANY_YEAR, "account", "ancestor_code"])
     return best_per_key(matches, LINE_KEY, "level DESC").select(*lines.columns, "ancestor_code", "ancestor_amount")
 
 
@@ -46,7 +47,7 @@ def misspelt_descriptions(labelled: DataFrame) -> DataFrame:
     wordings = materialise(cash_flow_details(labelled).selectExpr("section", "description AS text", "account").distinct())
     known = wordings.where(one_of("account", CASH_FLOW_TEXT_ACCOUNTS))
     pairs = near_matches(wordings.where("account IS NULL"), known, "section")
-    return pairs.join(known.withColumnRenamed("text", "right_text"), ["section", "right_text"]).selectExpr(
+    return skew_join(pairs, known.withColumnRenamed("text", "right_text"), ["section", "right_text"]).selectExpr(
         "section", "left_text AS description", "right_text AS known_description", "account", "distance"
     )
 

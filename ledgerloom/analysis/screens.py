@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import clipped
 from ledgerloom.functions.sql import literal
 from ledgerloom.operators.indicators import ALTMAN_ZONE
@@ -23,7 +24,7 @@ def value_quality_screen(snapshot: DataFrame, quality: DataFrame, scores: DataFr
     trusted = priced.join(quality.where("severity != 'HIGH'"), "ticker", "semi")
     graded = scores.selectExpr("company_id", "year AS fiscal_year", "f_score", f"{ALTMAN_ZONE} AS zone", "beneish_m")
     tests = ("f_score >= 8", "zone = 'SAFE'", f"beneish_m <= {literal(BENEISH_THRESHOLD)}")
-    candidates = trusted.join(graded, ["company_id", "fiscal_year"]).selectExpr(
+    candidates = skew_join(trusted, graded, ["company_id", "fiscal_year"]).selectExpr(
         "ticker",
         "fiscal_year",
         f"{' + '.join(f'IF({test}, 1, 0)' for test in tests)} AS tests_passed",

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.components import component_roots
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import normalised
@@ -50,7 +51,7 @@ def ticker_fix_suggestions(tickers: DataFrame, quotes: DataFrame) -> DataFrame:
         "root", "ticker AS suggestion", "sessions", "company_id IS NOT NULL AS already_listed"
     )
     silent = universe.where("sessions IS NULL").drop("sessions")
-    return silent.join(traded, "root", "left").drop("root").fillna({"sessions": 0, "already_listed": False})
+    return skew_join(silent, traded, ["root"], "left").drop("root").fillna({"sessions": 0, "already_listed": False})
 
 
 def issuer_groups(registry: DataFrame, listings: DataFrame) -> DataFrame:
@@ -64,12 +65,12 @@ def issuer_groups(registry: DataFrame, listings: DataFrame) -> DataFrame:
     traits = materialise(traits.where("company_id != ''").distinct())
     # Linking each holder of a trait to its smallest holder connects them without pairing them all.
     hubs = traits.where("trait != ''").groupBy("kind", "trait").agg(*named(b="min(company_id)"))
-    roots = component_roots(traits.withColumnRenamed("company_id", "a").join(hubs, ["kind", "trait"]))
+    roots = component_roots(skew_join(traits.withColumnRenamed("company_id", "a"), hubs, ["kind", "trait"]))
     ids = traits.select("company_id").distinct()
     grouped = ids.join(roots.withColumnRenamed("node", "company_id"), "company_id", "left").selectExpr(
         "company_id", "coalesce(root, company_id) AS group_id"
     )
     sizes = roots.selectExpr("root AS group_id").groupBy("group_id").agg(*named(others="count(*)"))
-    return grouped.join(sizes, "group_id", "left").selectExpr(
+    return skew_join(grouped, sizes, ["group_id"], "left").selectExpr(
         "company_id", "group_id", "coalesce(others, 0) + 1 AS group_size"
     )

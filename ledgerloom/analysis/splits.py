@@ -7,11 +7,12 @@ these along with the count.
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.numbers import if_positive, ratio
+from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.functions.numbers import positive_ratio, ratio
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.operators.accounts import COMPANY_YEAR
 from ledgerloom.operators.indicators import formulas
-from ledgerloom.operators.trends import HISTORY
+from ledgerloom.operators.trends import HISTORY, earlier
 from ledgerloom.rules import Rules
 
 # How far a change in the count may be from three-for-two, five-for-two or a whole ratio and still be round.
@@ -34,7 +35,7 @@ def split_adjusted_history(accounts: DataFrame, tickers: DataFrame, yearly_price
     levels = single_shares.groupBy(*COMPANY_YEAR).agg(*named(log_price="avg(ln(year_end_price))"))
     companies = _restated(_with_splits(accounts.join(levels, list(COMPANY_YEAR), "left")), rules)
     return (
-        companies.join(tickers, "company_id")
+        skew_join(tickers, companies, ["company_id"])
         .join(prices, ["ticker", "year"], "left")
         .selectExpr("ticker", *companies.columns, "year_end_price", "year_end_price / adjustment AS adjusted_price")
     )
@@ -70,19 +71,27 @@ def _with_splits(accounts: DataFrame) -> DataFrame:
 
 def _restated(accounts: DataFrame, rules: Rules) -> DataFrame:
     later = f"collect_list(split_ratio) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
-    per_share = formulas(["shares", "eps", "bvps", "f_score"], rules) | {"dps": ratio("abs(dividends_raw)", "shares")}
+    growth = positive_ratio("shares", f"{_at_last_count('shares')} * coalesce(split_ratio, 1)", "shares")
     reported = accounts.selectExpr(
         "*",
+        *aliased(formulas(["eps", "bvps", "f_score"], rules)),
+        f"{ratio('abs(dividends_raw)', 'shares')} AS dps",
         f"aggregate({later}, 1D, (product, factor) -> product * factor) AS adjustment",
-        *aliased({f"reported_{name}": formula for name, formula in per_share.items()}),
+        # The few shares by which a round split misses its ratio are rounded-off fractions, not an issue.
+        f"IF(split_evidence = 'ROUND_RATIO', 0D, {growth} - 1) AS dilution",
+        f"shares <= {earlier('shares')} AS passed_as_reported",
     )
-    adjusted = reported.selectExpr("* EXCEPT (shares)", "shares * adjustment AS shares")
-    return adjusted.selectExpr(
+    correction = "IF(split_ratio IS NULL, NULL, int(dilution <= 0) - int(passed_as_reported))"
+    return reported.selectExpr(
         "year",
         "company_id",
         "split_ratio",
         "split_evidence",
         "adjustment",
-        *(item for name, formula in per_share.items() for item in (f"reported_{name}", f"{formula} AS adjusted_{name}")),
-        f"{if_positive(ratio('shares', _at_last_count('shares')), 'shares')} - 1 AS dilution",
+        "shares",
+        "shares * adjustment AS adjusted_shares",
+        "dilution",
+        *(item for name in ("eps", "bvps", "dps") for item in (name, f"{name} / adjustment AS adjusted_{name}")),
+        "f_score",
+        f"f_score + coalesce({correction}, 0) AS adjusted_f_score",
     )

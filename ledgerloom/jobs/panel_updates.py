@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
@@ -43,11 +44,11 @@ class StoredPanel:
         """
         key = list(COMPANY_YEAR)
         touched = materialise(candidate_lines(late_lines, self.settings).select(*key).distinct())
-        fresh = self._accounts(candidate_lines(lines, self.settings).join(touched, key, "semi"))
+        fresh = self._accounts(skew_join(candidate_lines(lines, self.settings), touched, key, "semi"))
         companies = touched.groupBy("company_id").agg(*named(from_year="min(year)"))
         affected = companies.selectExpr("company_id", f"explode(sequence(from_year, {self.settings.years[-1]})) AS year")
         kept = self.warehouse.accounts.read().join(companies, "company_id", "semi").join(touched, key, "anti")
-        rows = self._panel(kept.unionByName(fresh)).join(affected, key, "semi")
+        rows = skew_join(self._panel(kept.unionByName(fresh)), affected, key, "semi")
         side_by_side(
             self.warehouse.spark,
             lambda: self.warehouse.panel.upsert(rows, key, replacing=affected),

@@ -10,6 +10,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import named, one_of
 from ledgerloom.jobs.warehouse import Warehouse
@@ -77,7 +78,7 @@ def _refresh_feed(
     if ledger.exists() and not force:
         seen = ledger.read()
         stored = seen.where("outcome = 'loaded'").groupBy("file_path").agg(*named(stored_at="max(landed_at)"))
-        new = materialise(new.join(seen, "file_id", "anti").join(stored, "file_path", "left"))
+        new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
         if new.isEmpty():
             return seen
         copies = copies.join(new.where("stored_at IS NULL OR modified_at > stored_at"), "file_id", "semi")
@@ -87,7 +88,7 @@ def _refresh_feed(
     sizes = cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
     outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))
     current = best_per_key(outcomes.where("outcome = 'loaded'"), ["file_path"], "landed_at DESC, file_id DESC")
-    rows = cleaned.join(current.select("file_id", "file_path"), "file_id")
+    rows = skew_join(cleaned, current.select("file_id", "file_path"), ["file_id"])
     archive_rows(warehouse, feed).upsert(rows, ["file_path"], replacing=current)
     ledger.upsert(outcomes, ["file_id"])
     return ledger.read()

@@ -7,6 +7,7 @@ others, and every prediction is held out without training more than once.
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import aliased, array_of, named
 from ledgerloom.functions.text import normalised
 from ledgerloom.rules import CATEGORIES
@@ -19,7 +20,7 @@ def imputed_categories(filings: DataFrame, sectors: DataFrame) -> DataFrame:
     both = f"array(xxhash64(account_code), xxhash64(account_code, {normalised('account_desc')}))"
     traits = spellings.selectExpr("company_id", f"explode({both}) AS trait").distinct()
     known = sectors.where("sector != ''").selectExpr("company_id", "category AS registry_category")
-    habits = materialise(traits.join(known, "company_id", "left"))
+    habits = materialise(skew_join(traits, known, ["company_id"], "left"))
     counts = named(**{category: f"count_if(registry_category = '{category}')" for category in CATEGORIES})
     sizes = habits.select("company_id", "registry_category").distinct().agg(*counts).first()
 
@@ -36,8 +37,8 @@ def imputed_categories(filings: DataFrame, sectors: DataFrame) -> DataFrame:
         category: f"ln({members[category]}) + coalesce(try_divide(sum({term}), sqrt(count({term}))), 0D)"
         for category, term in evidence.items()
     }
-    by_company = habits.join(habits.groupBy("trait").agg(*counts), "trait").groupBy("company_id", "registry_category")
-    scored = by_company.agg(*named(scores=f"array({', '.join(scores.values())})"))
+    counted = skew_join(habits, habits.groupBy("trait").agg(*counts), ["trait"])
+    scored = counted.groupBy("company_id", "registry_category").agg(*named(scores=f"array({', '.join(scores.values())})"))
     odds = "aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - array_max(scores)), 0D))"
     verdict = {
         "predicted": f"{array_of(CATEGORIES)}[int(coalesce(array_position(scores, array_max(scores)), 1)) - 1]",

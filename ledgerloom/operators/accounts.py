@@ -89,9 +89,9 @@ def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> D
     """Add sector, category and ``account`` to lines that were condensed for ``rules``.
 
     One shuffle of these narrow rows by company serves the sector join and whatever follows per
-    company: the pivot, the windows over its years and the join to its tickers.
+    company: the pivot and the windows over its years.
     """
-    lines = with_sector(condensed.repartition("company_id"), sectors)
+    lines = with_sector(condensed.repartition("company_id"), sectors, few_per_company=True)
     return lines.selectExpr("*", f"{_account_of_line(rules, _match_column)} AS account")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import mentions, normalised
@@ -27,9 +28,14 @@ def company_sectors(registry: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def with_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Add ``sector`` and ``category``. A company that the registry lacks is taken to be industrial."""
-    return rows.join(sectors, "company_id", "left").fillna({"sector": UNKNOWN_SECTOR, "category": INDUSTRIAL})
+def with_sector(rows: DataFrame, sectors: DataFrame, few_per_company: bool = False) -> DataFrame:
+    """Add ``sector`` and ``category``. A company that the registry lacks is taken to be industrial.
+
+    Rows known to be ``few_per_company`` get a plain join, which keeps their partitioning.
+    """
+    key = ["company_id"]
+    joined = rows.join(sectors, key, "left") if few_per_company else skew_join(rows, sectors, key, "left")
+    return joined.fillna({"sector": UNKNOWN_SECTOR, "category": INDUSTRIAL})
 
 
 def listed_tickers(listings: DataFrame) -> DataFrame:

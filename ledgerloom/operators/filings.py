@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import one_of
@@ -88,4 +89,6 @@ def clean_filings(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def of_companies(rows: DataFrame, companies: DataFrame | None) -> DataFrame:
     """The rows whose ``company_id`` occurs in ``companies``; all rows without such a set."""
-    return rows if companies is None else rows.join(companies.select("company_id").distinct(), "company_id", "semi")
+    if companies is None:
+        return rows
+    return skew_join(rows, companies.select("company_id").distinct(), ["company_id"], "semi")

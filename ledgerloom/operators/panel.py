@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import rounded
 from ledgerloom.functions.sql import aliased
 from ledgerloom.operators.indicators import formulas
@@ -58,7 +59,7 @@ def fundamentals_panel(
     companies = accounts.selectExpr("*", *aliased(looking_back)).selectExpr(
         "company_id", "year", "category", "sector", *aliased(published)
     )
-    return companies.join(tickers, "company_id").selectExpr(*PANEL_IDENTITY, *figures)
+    return skew_join(tickers, companies, ["company_id"]).selectExpr(*PANEL_IDENTITY, *figures)
 
 
 def _as_published(name: str, formula: str) -> str:

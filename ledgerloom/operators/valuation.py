@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.categories import only_for
 from ledgerloom.functions.numbers import if_positive, positive_ratio, ratio, rounded
@@ -42,9 +43,8 @@ def with_market_cap(
     the ticker's own price. Class prices come from an aggregate rather than a window, so a company
     with very many tickers is not gathered in one task.
     """
-    priced = rows.join(prices, ["ticker", *period], "left").join(
-        class_prices(prices, tickers, price, period), ["company_id", *period], "left"
-    )
+    own_price = rows.join(prices, ["ticker", *period], "left")
+    priced = skew_join(own_price, class_prices(prices, tickers, price, period), ["company_id", *period], "left")
     estimates = [f"shares * {price}"]
     if {"common_shares", "preferred_shares"} <= set(rows.columns):
         estimates.insert(0, "coalesce(common_shares * on_price, 0D) + coalesce(preferred_shares * pn_price, 0D)")

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import literal
 from ledgerloom.jobs import merges
 from ledgerloom.jobs.panel_updates import StoredPanel
@@ -69,5 +70,5 @@ def incremental_panel_update(
     panel = StoredPanel(warehouse, data.shares, data.sectors, data.tickers, data.charted_settings)
     panel.build(lines.where(f"received_at < {literal(cutoff)}"))
     touched = panel.update(lines, lines.where(f"received_at >= {literal(cutoff)}"))
-    recomputed = warehouse.panel.read().join(touched, "company_id").where("year >= from_year")
+    recomputed = skew_join(warehouse.panel.read(), touched, ["company_id"]).where("year >= from_year")
     return recomputed.select("ticker", "year", "company_id", "from_year", *_UPDATE_FIGURES)

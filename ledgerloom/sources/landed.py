@@ -120,11 +120,7 @@ def read_blocks(files: DataFrame, feed: Feed) -> DataFrame:
     huge archive costs one task only its inflation, and the whole cluster parses it.
     """
     chosen = files.selectExpr("file_id", "file_path", f"{ARCHIVE_YEAR} AS year", "file_bytes")
-    schema = from_arrow_schema(BLOCK_SCHEMA)
-    if feed.packaging.members is None:
-        return chosen.mapInArrow(feed.packaging.unpack, schema)
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    blocks = chosen.repartition(slots, "file_id").mapInArrow(feed.packaging.unpack, schema)
+    blocks = chosen.hint("rebalance", "file_id").mapInArrow(feed.packaging.unpack, from_arrow_schema(BLOCK_SCHEMA))
     return blocks.hint("rebalance", "file_id", "member", "block")
 
 

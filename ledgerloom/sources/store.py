@@ -6,13 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import aliased
 from ledgerloom.session import no_rows
 from ledgerloom.sources.commits import Commits
 
 
 class Store:
-    """A table under ``root``, laid out as ``revision=…/year=…/bucket=…``.
+    """A table under ``root``, laid out as ``revision=…/year=…``, or ``revision=…/year=…/bucket=…``.
 
     Written files never change, so a DataFrame from ``read`` keeps showing the table as it was.
 
@@ -27,7 +28,9 @@ class Store:
     ) -> None:
         self.spark = spark
         self._commits = Commits(spark, root)
-        self._layout = ({"year": year} if year else {}) | {"bucket": f"pmod(xxhash64({bucket_by}), {buckets})"}
+        self._layout = {"year": year} if year else {}
+        if buckets > 1 or not year:
+            self._layout["bucket"] = f"pmod(xxhash64({bucket_by}), {buckets})"
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
@@ -80,7 +83,7 @@ class Store:
             self.replace(rows)
             return
         outgoing = rows if replacing is None else replacing
-        self.rewrite_around(outgoing, lambda stored: stored.join(outgoing, list(key), "anti").unionByName(rows))
+        self.rewrite_around(outgoing, lambda stored: skew_join(stored, outgoing, key, "anti").unionByName(rows))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current table no longer uses, for the owner's retention job."""
@@ -121,8 +124,8 @@ def _glob(revision: str, layout: Iterable[str]) -> str:
 
 
 def _partitions_of(state: dict[str, Any], years: Iterable[int]) -> set[str]:
-    prefixes = tuple(f"year={year}/" for year in years)
-    return {name for name in state["partitions"] if name.startswith(prefixes)}
+    wanted = {f"year={year}" for year in years}
+    return {name for name in state["partitions"] if name.split("/")[0] in wanted}
 
 
 def _partitions_holding(state: dict[str, Any], rows: DataFrame) -> set[str]:

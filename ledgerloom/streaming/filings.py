@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import is_blank
@@ -31,7 +32,7 @@ def live_accounts(
 
     def apply(batch: DataFrame) -> None:
         touched = merge_filings(winners, batch, settings).select(*COMPANY_YEAR).distinct()
-        current = winners.read_around(touched).join(touched, list(COMPANY_YEAR), "semi")
+        current = skew_join(winners.read_around(touched), touched, COMPANY_YEAR, "semi")
         result.upsert(company_accounts(current, sectors, settings.rules), COMPANY_YEAR, replacing=touched)
 
     return LiveTable(warehouse, "accounts", lines, apply, result)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 from ledgerloom.jobs.merges import merge_quotes
 from ledgerloom.jobs.warehouse import Warehouse
@@ -46,7 +47,8 @@ def live_snapshot(bars: DataFrame, panel: DataFrame, tickers: DataFrame, warehou
         moved = materialise(batch)
         closes.upsert(moved, ["ticker"])
         companies = tickers.join(moved, "ticker", "semi").select("company_id").distinct()
-        revalued = value_at_latest_close(latest.join(companies, "company_id", "semi"), tickers, closes.read(), as_of)
+        affected = skew_join(latest, companies, ["company_id"], "semi")
+        revalued = value_at_latest_close(affected, tickers, closes.read(), as_of)
         result.upsert(revalued.where("price IS NOT NULL"), ["company_id"], replacing=companies)
 
     return LiveTable(warehouse, "snapshot", latest_closes_of_bars(usable_bars(bars)), apply, result)

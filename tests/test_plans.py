@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgerloom.plans.catalogue import all_queries
+from tests.builders import data_folder, line, listing
 from tests.helpers import data_dir
 
 
@@ -47,3 +48,14 @@ def test_the_scan_is_filtered_and_pruned(spark, configure):
     scan = plan_of(spark, "clean_filings").split("PushedFilters:")[1]
     assert "EqualTo(period_order,ÚLTIMO)" in scan and "source_file," in scan.split("ReadSchema")[0]
     assert "received_at" not in scan
+
+
+@pytest.mark.parametrize("name", ["labelled_filings", "listed_filing_history"])
+def test_a_company_with_most_lines_is_split_over_tasks(spark, cluster_plans, configure, tmp_path, name):
+    tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{limit}": "8k" for limit in tiny})
+    lines = [line(f"9.{n}", n, year=2010 + n % 8) for n in range(5000)] + [line(company=str(n)) for n in range(100)]
+    folder = data_folder(tmp_path, filing_lines=lines, company_registry=[{"company_id": "A"}], listings=[listing()])
+    rows = all_queries()[name](spark, folder)
+    assert len(rows.collect()) >= 5000
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()

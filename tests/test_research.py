@@ -144,6 +144,7 @@ def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):
         "REVERSE": [(1000, 1000, 1.0), (100, 900, 9.0)],
         "MIXED": [(100, 1000, 40.0), (220, 1100, 20.0)],
         "SALE": [(100, 1000, 40.0), (200, 2100, 39.0)],
+        "FRACTIONS": [(100_000, 1000, 40.0), (200_001, 1000, 20.0)],
         "SMALL": [(100, 1000, 40.0), (125, 1000, 32.0)],
     }
     years = [(name, 2015 + n, *year) for name, rows in counts_equity_and_prices.items() for n, year in enumerate(rows)]
@@ -166,13 +167,14 @@ def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):
         "REVERSE": [None, 0.1],
         "MIXED": [None, 2],
         "SALE": [None, None],
+        "FRACTIONS": [None, 2],
         "SMALL": [None, None],
     }
     first, second, _, last = history["SPLIT"]
     assert (first.adjusted_shares, first.adjusted_eps, first.adjusted_price) == pytest.approx((600, 1, 40 / 6))
-    assert (last.adjustment, second.adjusted_f_score) == (1, second.reported_f_score + 1)
+    assert (last.adjustment, second.adjusted_f_score) == (1, second.f_score + 1)
     dilution = {name: rows[-1].dilution for name, rows in history.items()}
-    assert dilution == pytest.approx({"SPLIT": 0, "REVERSE": 0, "MIXED": 0.1, "SALE": 1, "SMALL": 0.25})
+    assert dilution == pytest.approx({"SPLIT": 0, "REVERSE": 0, "MIXED": 0.1, "SALE": 1, "FRACTIONS": 0, "SMALL": 0.25})
 
 
 def test_a_shifted_layout_is_aligned_and_a_namesake_of_the_wrong_size_is_not(spark, tmp_path):
