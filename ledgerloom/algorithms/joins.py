@@ -1,6 +1,7 @@
-"""Joins on keys of which one may hold a large share of all rows."""
+"""Putting tables together: side by side under skew, and one below the other."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,3 +16,8 @@ def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str =
     """
     route = f"hash({', '.join(key)}) AS _route"
     return rows.selectExpr("*", route).join(other.selectExpr("*", route), [*key, "_route"], how).drop("_route")
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with columns matched by name. Columns that a part lacks are null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -6,13 +6,12 @@ visits only those other cells whose bounding boxes reach into that radius.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import top_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.session import materialise
@@ -61,7 +60,7 @@ def _split_into_cells(sites: DataFrame, axes: Sequence[str], cell_size: int) ->
         levels.append(boxes)
         overfull = boxes.where(f"size > {cell_size}").drop("parent")
         if overfull.isEmpty():
-            return reduce(lambda a, b: a.unionByName(b), [*leaves, sites]), levels[1:]
+            return stacked(*leaves, sites), levels[1:]
         leaves.append(sites.join(overfull, "cell", "anti"))
         moved = ("cell AS parent", f"cell || {corner} AS cell", f"{diagonal} AS reach")
         sites = materialise(sites.join(overfull, "cell").selectExpr("root", "id", *axes, "asks", "answers", *moved))
@@ -81,7 +80,7 @@ def _visit_other_cells(
         reached = materialise(reached.select(*spots.columns, "cell", "size"))
         arrivals.append(reached.where(f"size <= {cell_size}"))
         walkers = reached.where(f"size > {cell_size}").selectExpr(*spots.columns, "cell AS parent")
-    visits = reduce(lambda a, b: a.unionByName(b), arrivals)
+    visits = stacked(*arrivals)
     return visits.selectExpr("root", "cell", *axes, "true AS asks", "false AS answers", "radius AS reach")
 
 

@@ -8,10 +8,9 @@ from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.ranking import medians, with_ranks
 from ledgerloom.functions.numbers import clipped, ratio
 from ledgerloom.functions.sql import named
+from ledgerloom.operators.readings import F_SCORE_BAND
 from ledgerloom.session import materialise
 
-F_SCORE_BAND = "CASE WHEN f_score >= 8 THEN 'HIGH' WHEN f_score <= 2 THEN 'LOW' WHEN f_score > 2 THEN 'MIDDLE' END"
-
 
 def forward_returns(quotes: DataFrame) -> DataFrame:
     """Per ticker and fiscal year, the return over the twelve months from the middle of the next year.
@@ -50,6 +49,5 @@ def factor_rank_correlation(
     ranked = with_ranks(sides, ["year", "factor", "side"], "value")
     pairs = ranked.groupBy("year", "factor", "ticker").agg(*named(**mean_ranks))
     pearson = clipped(ratio("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)"), -1.0, 1.0)
-    return pairs.groupBy("year", "factor").agg(
-        *named(tickers="count(*)", correlation=f"IF(count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)")
-    )
+    correlation = f"IF(count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"
+    return pairs.groupBy("year", "factor").agg(*named(tickers="count(*)", correlation=correlation))

@@ -32,7 +32,8 @@ def filing_profile(lines: DataFrame) -> DataFrame:
     merged = {name: f"hll_union_agg({name})" for name in values}
     whole = files.agg(*named(source_file="'*'", line_count="coalesce(sum(line_count), 0)", **merged, overall="true"))
     levels = files.selectExpr("*", "false AS overall").unionByName(whole)
-    estimates = {name: f"hll_sketch_estimate({name})" for name in values}
+    # A merged sketch is estimated from its registers alone, so the order of the rows cannot matter.
+    estimates = {name: f"hll_sketch_estimate(hll_union({name}, {name}))" for name in values}
     return levels.selectExpr("overall", "source_file", "line_count", *aliased(estimates))
 
 

@@ -37,14 +37,17 @@ def unmapped_descriptions(labelled: DataFrame, per_section: int = 50) -> DataFra
     """The unnamed cash-flow wordings that most companies use, ``per_section`` of them for each section."""
     wordings = cash_flow_details(labelled).where("account IS NULL").groupBy("section", "description")
     spread = wordings.agg(
-        *named(companies="count(DISTINCT company_id)", line_count="count(*)", total_size="coalesce(sum(abs(amount)), 0D)")
+        *named(
+            companies="count(DISTINCT company_id)", line_count="count(*)", total_size="coalesce(sum(abs(amount)), 0D)"
+        )
     )
     return top_per_key(spread, ["section"], "companies DESC, line_count DESC, description", per_section)
 
 
 def misspelt_descriptions(labelled: DataFrame) -> DataFrame:
     """Every unnamed cash-flow wording that is one or two edits from a named one of the same section."""
-    wordings = materialise(cash_flow_details(labelled).selectExpr("section", "description AS text", "account").distinct())
+    lines = cash_flow_details(labelled)
+    wordings = materialise(lines.selectExpr("section", "description AS text", "account").distinct())
     known = wordings.where(one_of("account", CASH_FLOW_TEXT_ACCOUNTS))
     pairs = near_matches(wordings.where("account IS NULL"), known, "section")
     return skew_join(pairs, known.withColumnRenamed("text", "right_text"), ["section", "right_text"]).selectExpr(

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import clipped
-from ledgerloom.functions.sql import literal
-from ledgerloom.operators.indicators import ALTMAN_ZONE
-from ledgerloom.operators.trends import BENEISH_THRESHOLD
+from ledgerloom.operators.readings import ALTMAN_ZONE, BENEISH_SUSPECT, F_SCORE_BAND
 from ledgerloom.rules import INDUSTRIAL
 
 _MAX_GROWTH = 0.2
@@ -23,7 +21,7 @@ def value_quality_screen(snapshot: DataFrame, quality: DataFrame, scores: DataFr
     priced = snapshot.where(f"category = '{INDUSTRIAL}' AND pe IS NOT NULL")
     trusted = priced.join(quality.where("severity != 'HIGH'"), "ticker", "semi")
     graded = scores.selectExpr("company_id", "year AS fiscal_year", "f_score", f"{ALTMAN_ZONE} AS zone", "beneish_m")
-    tests = ("f_score >= 8", "zone = 'SAFE'", f"beneish_m <= {literal(BENEISH_THRESHOLD)}")
+    tests = (f"{F_SCORE_BAND} = 'HIGH'", "zone = 'SAFE'", f"NOT {BENEISH_SUSPECT}")
     candidates = skew_join(trusted, graded, ["company_id", "fiscal_year"]).selectExpr(
         "ticker",
         "fiscal_year",
@@ -33,6 +31,7 @@ def value_quality_screen(snapshot: DataFrame, quality: DataFrame, scores: DataFr
         "beneish_m",
         "pe",
     )
+    # Each task keeps its own best few, so only ``top`` rows are ever numbered in one place.
     best = candidates.orderBy(F.desc("tests_passed"), "pe", "ticker").limit(top)
     position = "row_number() OVER (ORDER BY tests_passed DESC, pe, ticker)"
     return best.selectExpr("ticker", f"{position} AS position", "* EXCEPT (ticker)")
@@ -54,5 +53,6 @@ def implied_discount_rate(valued: DataFrame) -> DataFrame:
     powers = {t: f"pow((1 + growth) / (1 + r), {t})" for t in range(1, _GROWTH_YEARS)}
     excess = f"r - cash_yield * (1 + growth + growth * ({' + '.join(powers.values())}))"
     slope = f"1 + cash_yield * growth * ({' + '.join(f'{t} * {power}' for t, power in powers.items())}) / (1 + r)"
-    root = f"aggregate(sequence(1, {_NEWTON_STEPS}), cash_yield * (1 + growth), (r, step) -> r - ({excess}) / ({slope}))"
+    step = f"(r, n) -> r - ({excess}) / ({slope})"
+    root = f"aggregate(sequence(1, {_NEWTON_STEPS}), cash_yield * (1 + growth), {step})"
     return flows.selectExpr("ticker", "year", "growth", f"{root} AS implied_rate")

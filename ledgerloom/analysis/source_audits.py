@@ -1,32 +1,26 @@
 """How the sources fit together: who knows a company, which ids are one issuer, and which tickers are wrong."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.components import component_roots
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import normalised
 from ledgerloom.session import materialise
 
 
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def source_reconciliation(
     filings: DataFrame, shares: DataFrame, sectors: DataFrame, tickers: DataFrame, quotes: DataFrame
 ) -> DataFrame:
     """Per company, how much each source holds on it. ``filings`` and ``quotes`` may repeat their keys."""
-    sightings = _stacked(
+    sightings = stacked(
         filings.selectExpr("company_id", "year", "true AS filed"),
         shares.selectExpr("company_id", "year", "shares IS NOT NULL AS counted"),
     )
     years = sightings.groupBy("company_id", "year").agg(*named(filed="max(filed)", counted="max(counted)"))
     quoted = quotes.select("ticker").distinct().selectExpr("ticker", "true AS quoted")
-    facts = _stacked(years, sectors.select("company_id", "sector"), tickers.join(quoted, "ticker", "left"))
+    facts = stacked(years, sectors.select("company_id", "sector"), tickers.join(quoted, "ticker", "left"))
     return facts.groupBy("company_id").agg(
         *named(
             filing_years="count_if(filed)",
@@ -56,7 +50,7 @@ def ticker_fix_suggestions(tickers: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def issuer_groups(registry: DataFrame, listings: DataFrame) -> DataFrame:
     """Group the company ids that chains of shared tickers or names connect, under the smallest id."""
-    traits = _stacked(
+    traits = stacked(
         registry.selectExpr("company_id", "'name' AS kind", f"{normalised('legal_name')} AS trait"),
         listings.selectExpr(
             "company_id", f"stack(2, 'name', {normalised('company_name')}, 'ticker', ticker) AS (kind, trait)"

@@ -21,7 +21,9 @@ _ROUND_TOLERANCE = 0.002
 _LARGE_CHANGE = 1.9
 
 
-def split_adjusted_history(accounts: DataFrame, tickers: DataFrame, yearly_prices: DataFrame, rules: Rules) -> DataFrame:
+def split_adjusted_history(
+    accounts: DataFrame, tickers: DataFrame, yearly_prices: DataFrame, rules: Rules
+) -> DataFrame:
     """Per ticker and filed year, the reported figures beside those in the company's latest shares.
 
     ``split_ratio`` is the new shares per old one in the year of a split, below 1 for a reverse

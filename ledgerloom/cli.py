@@ -81,5 +81,6 @@ def _run_query(spark: SparkSession, options: argparse.Namespace, settings: Setti
 
 def _run_landing_folder(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     responses = spark.read.schema(SCHEMAS["quote_responses"]).parquet(options.quotes) if options.quotes else None
-    files, warehouse = read_landing_folder(spark, options.landing), Warehouse(spark, options.out, settings.store_buckets)
+    files = read_landing_folder(spark, options.landing)
+    warehouse = Warehouse(spark, options.out, settings.store_buckets)
     return run_from_files(files, responses, warehouse, settings, options.force).metrics

@@ -85,7 +85,7 @@ def _rebuild_changed_years(
     wanted = {str(year): f"{copies}:{recipe}" for year, copies in by_year.collect()}
     stale = sorted(int(year) for year, fingerprint in wanted.items() if stored.get(year) != fingerprint)
     if stale or not store.exists():
-        blocks = landed.read_blocks(landed.latest_copies(files.where(one_of(ARCHIVE_YEAR, stale)), feed), feed)
+        blocks = landed.read_latest(files.where(one_of(ARCHIVE_YEAR, stale)), feed)
         rebuild(blocks, lambda rows: store.replace_years(rows, stale, wanted))
     log.info("%s: rebuilt years %s", feed.dataset, stale)
     return stale
@@ -93,7 +93,7 @@ def _rebuild_changed_years(
 
 def ingest_registry(files: DataFrame, warehouse: Warehouse) -> None:
     """Store the distinct company and sector pairs of the latest registry files. Bad files are skipped."""
-    blocks = materialise(landed.read_blocks(landed.latest_copies(files, REGISTRY), REGISTRY))
+    blocks = materialise(landed.read_latest(files, REGISTRY))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.registry.replace(landed.registry_pairs(blocks)),
@@ -101,11 +101,18 @@ def ingest_registry(files: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def read_ticker_map(files: DataFrame) -> DataFrame:
-    """The lines of the latest ticker maps. No report can be built without one, so its absence is an error."""
+def open_ticker_maps(files: DataFrame) -> DataFrame:
+    """The blocks of the latest ticker maps. No report can be built without one, so its absence is an error."""
     if landed.copies_of(files, TICKERS).isEmpty():
         raise FileNotFoundError(f"no ticker map has landed; expected a CSV file with {';'.join(TICKERS.columns)}")
-    return landed.ticker_map_lines(landed.read_blocks(landed.latest_copies(files, TICKERS), TICKERS))
+    return landed.read_latest(files, TICKERS)
+
+
+def ingest_ticker_maps(blocks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The lines of ``open_ticker_maps``, with unreadable maps set aside."""
+    unpacked = materialise(blocks)
+    report_findings(unpacked, TICKERS, warehouse)
+    return landed.ticker_map_lines(unpacked)
 
 
 def ingest_quotes(responses: DataFrame, warehouse: Warehouse) -> None:

@@ -46,7 +46,8 @@ class StoredPanel:
         touched = materialise(candidate_lines(late_lines, self.settings).select(*key).distinct())
         fresh = self._accounts(skew_join(candidate_lines(lines, self.settings), touched, key, "semi"))
         companies = touched.groupBy("company_id").agg(*named(from_year="min(year)"))
-        affected = companies.selectExpr("company_id", f"explode(sequence(from_year, {self.settings.years[-1]})) AS year")
+        last_year = self.settings.years[-1]
+        affected = companies.selectExpr("company_id", f"explode(sequence(from_year, {last_year})) AS year")
         kept = self.warehouse.accounts.read().join(companies, "company_id", "semi").join(touched, key, "anti")
         rows = skew_join(self._panel(kept.unionByName(fresh)), affected, key, "semi")
         side_by_side(

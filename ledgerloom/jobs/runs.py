@@ -2,10 +2,10 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.algorithms.joins import stacked
 from ledgerloom.functions.numbers import percentage
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.jobs import ingest
@@ -74,15 +74,16 @@ def run_from_files(
 ) -> Run:
     """A run from landed files. Years already stored from the same copies are reused unless ``force`` is set."""
     _check(settings, responses)
-    listings = ingest.read_ticker_map(files)
+    ticker_maps = ingest.open_ticker_maps(files)
     steps = [
+        lambda: ingest.ingest_ticker_maps(ticker_maps, warehouse),
         lambda: ingest.ingest_statements(files, warehouse, settings, force),
         lambda: ingest.ingest_shares(files, warehouse, settings, force),
         lambda: ingest.ingest_registry(files, warehouse),
     ]
     if settings.market:
         steps.append(lambda: ingest.ingest_quotes(responses, warehouse))
-    side_by_side(warehouse.spark, *steps)
+    listings, *_ = side_by_side(warehouse.spark, *steps)
     return publish_reports(
         warehouse.filings.read(settings.years),
         warehouse.shares.read(settings.years),
@@ -158,7 +159,7 @@ def _metrics(tables: dict[str, DataFrame]) -> DataFrame:
     """One row of counts and coverage. The counts of tables that the run did not build are 0."""
     names = [name for counts in _COUNTS.values() for name in counts]
     rows = [table.agg(*named(**dict.fromkeys(names, "0L") | _COUNTS[kind])) for kind, table in tables.items()]
-    totals = reduce(lambda a, b: a.union(b), rows).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in names}))
+    totals = stacked(*rows).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in names}))
     derived = {
         "priced_pct": percentage("priced_rows", "panel_rows"),
         "market_cap_pct": percentage("capped_rows", "panel_rows"),

@@ -38,7 +38,8 @@ def imputed_categories(filings: DataFrame, sectors: DataFrame) -> DataFrame:
         for category, term in evidence.items()
     }
     counted = skew_join(habits, habits.groupBy("trait").agg(*counts), ["trait"])
-    scored = counted.groupBy("company_id", "registry_category").agg(*named(scores=f"array({', '.join(scores.values())})"))
+    by_company = counted.groupBy("company_id", "registry_category")
+    scored = by_company.agg(*named(scores=f"array({', '.join(scores.values())})"))
     odds = "aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - array_max(scores)), 0D))"
     verdict = {
         "predicted": f"{array_of(CATEGORIES)}[int(coalesce(array_position(scores, array_max(scores)), 1)) - 1]",

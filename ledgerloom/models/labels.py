@@ -4,6 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import array_of, named, one_of
 from ledgerloom.models import LAST_TRAINING_YEAR
@@ -31,19 +32,25 @@ def predicted_labels(labelled: DataFrame, last_training_year: int = LAST_TRAININ
             *named(seen=f"count_if(year <= {last_training_year})", line_count=f"count_if(year > {last_training_year})")
         )
     )
-    shown = ("section", "description", "rule_label", "line_count")
-    taught = sorted(label for (label,) in wordings.where("seen > 0").select("rule_label").distinct().collect())
+    examples = HashingTF(inputCol="grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(
+        wordings.selectExpr("*", f"{_GRAMS} AS grams")
+    )
+    scored = _classify(examples.where("seen > 0"), examples.where("line_count > 0"))
+    return scored.select("section", "description", "rule_label", "line_count", "predicted", "confidence")
+
+
+def _classify(seen: DataFrame, later: DataFrame) -> DataFrame:
+    """Add ``predicted`` and ``confidence`` to ``later``. With fewer than two labels there is nothing to learn."""
+    taught = sorted(label for (label,) in seen.select("rule_label").distinct().collect())
     if len(taught) < 2:
         guess, confidence = (taught[0], 1.0) if taught else (LABELS[0], 1 / len(LABELS))
-        return wordings.where("line_count > 0").selectExpr(*shown, f"'{guess}' AS predicted", f"{confidence}D AS confidence")
-    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    examples = hasher.transform(wordings.selectExpr("*", f"{_GRAMS} AS grams"))
-    training = examples.where("seen > 0").selectExpr(
+        return later.selectExpr("*", f"'{guess}' AS predicted", f"{confidence}D AS confidence")
+    training = seen.selectExpr(
         "features", f"double(array_position({array_of(taught)}, rule_label) - 1) AS label", "sqrt(seen) AS weight"
     )
     model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=20).fit(training)
-    scored = model.transform(examples.where("line_count > 0")).withColumn("chances", vector_to_array("probability"))
-    return scored.selectExpr(*shown, f"{array_of(taught)}[int(prediction)] AS predicted", "array_max(chances) AS confidence")
+    scored = model.transform(later).withColumn("confidence", F.array_max(vector_to_array("probability")))
+    return scored.selectExpr("*", f"{array_of(taught)}[int(prediction)] AS predicted")
 
 
 def label_agreement(predictions: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def loss_probabilities(accounts: DataFrame, last_training_year: int = LAST_TRAIN
     cases, losses = training.selectExpr("count(*)", "count_if(next_loss)").first()
     if losses in (0, cases):
         return later.drop("features").withColumn("probability", F.lit((losses + 1) / (cases + 2)))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.selectExpr("features", "double(next_loss) AS label"))
+    learner = LogisticRegression(regParam=0.01, tol=1e-4)
+    model = learner.fit(training.selectExpr("features", "double(next_loss) AS label"))
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(later).select("company_id", "year", "next_loss", chance)
 

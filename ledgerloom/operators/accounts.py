@@ -95,7 +95,9 @@ def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> D
     return lines.selectExpr("*", f"{_account_of_line(rules, _match_column)} AS account")
 
 
-def pivot_accounts(condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None) -> DataFrame:
+def pivot_accounts(
+    condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None
+) -> DataFrame:
     """Turn lines that were condensed for ``rules`` into one column per account, 0 where nothing was filed.
 
     The same year's share counts travel with the lines as one more row, which spares a join. A
@@ -118,6 +120,8 @@ def pivot_accounts(condensed: DataFrame, sectors: DataFrame, rules: Rules, share
     return wide.selectExpr(*identity, *aliased(figures), *SHARE_COUNTS)
 
 
-def company_accounts(filings: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None) -> DataFrame:
+def company_accounts(
+    filings: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None
+) -> DataFrame:
     """One row of accounts, net income and share counts for each company-year that has a named line."""
     return pivot_accounts(condense_lines(filings, rules), sectors, rules, shares)

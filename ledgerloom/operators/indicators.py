@@ -29,8 +29,6 @@ _ALTMAN_TERMS = (
     (6.72, ratio("ebit", "total_assets")),
     (1.05, ratio("equity", "total_assets - equity")),
 )
-ALTMAN_ZONE = """CASE WHEN altman_z > 2.60D THEN 'SAFE' WHEN altman_z > 1.10D THEN 'GREY'
-                      WHEN altman_z <= 1.10D THEN 'DISTRESS' END"""
 
 NEED_SHARE_COUNTS = frozenset({*SHARE_COUNTS, "eps", "bvps", *trends.PIOTROSKI})
 

@@ -54,7 +54,7 @@ def quote_years(quotes: DataFrame) -> DataFrame:
 
     Prices are unadjusted closes, because they are set against the share counts of their own time.
     """
-    by_year = quotes.selectExpr("*", "year(trade_date) AS year").groupBy("ticker", "year")
+    by_year = quotes.groupBy("ticker", *named(year="year(trade_date)"))
     return by_year.agg(
         *named(
             year_end_price=rounded("max_by(close_price, trade_date)", 2),

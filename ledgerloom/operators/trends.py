@@ -89,9 +89,8 @@ def _fall(formula: str) -> str:
     return ratio(earlier(formula), formula)
 
 
-# The model of Beneish (1999): its constant, its threshold, and each index with its weight.
+# The model of Beneish (1999): its constant, and each index with its weight.
 _BENEISH_CONSTANT = -4.84
-BENEISH_THRESHOLD = -2.22
 _BENEISH_INDICES = {
     "dsri": (0.920, _rise(ratio("receivables", "revenue"))),
     "gmi": (0.528, _fall(GROSS_MARGIN)),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.sql import literal
-from ledgerloom.operators.indicators import ALTMAN_ZONE, catalogue
-from ledgerloom.operators.trends import BENEISH_THRESHOLD
+from ledgerloom.functions.sql import aliased
+from ledgerloom.operators.indicators import catalogue
+from ledgerloom.operators.readings import ALTMAN_ZONE, BENEISH_SUSPECT, READ_FIGURES, READINGS
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -37,7 +37,7 @@ def piotroski_f_score(spark: SparkSession, data_dir: str, settings: Settings = D
 def beneish_m_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The eight signs of earnings manipulation, their combined score, and whether it is suspect."""
     scores = Dataset(spark, data_dir, settings).family("beneish")
-    return scores.selectExpr("*", f"beneish_m > {literal(BENEISH_THRESHOLD)} AS suspect")
+    return scores.selectExpr("*", f"{BENEISH_SUSPECT} AS suspect")
 
 
 def growth_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,3 +59,9 @@ def all_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Every family at once and in one pass: the research table that also covers unlisted companies."""
     names = [name for family in catalogue(settings.rules).values() for name in family]
     return Dataset(spark, data_dir, settings).indicators(*names)
+
+
+def indicator_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A scorecard in words: what the three scores and four efficiency measures say by the customary bands."""
+    figures = Dataset(spark, data_dir, settings).indicators(*READ_FIGURES)
+    return figures.selectExpr("company_id", "year", "category", *aliased(READINGS))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.algorithms.joins import stacked
 from ledgerloom.jobs import ingest, refresh
 from ledgerloom.operators.filings import FILING_COLUMNS
 from ledgerloom.operators.quotes import QUOTE_COLUMNS
@@ -11,10 +12,20 @@ from ledgerloom.sources import landed
 from ledgerloom.sources.landed import STATEMENTS
 
 
-def scan_statement_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines in the latest copy of every statement archive."""
-    files = landed.latest_copies(Dataset(spark, data_dir).table("landed_files"), STATEMENTS)
-    return landed.with_stripped_keys(landed.statement_lines(landed.read_blocks(files, STATEMENTS)))
+def scan_statement_archives(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The raw lines in the latest copy of every statement archive. What cannot be read is set aside."""
+    data = Dataset(spark, data_dir, settings)
+    blocks = landed.read_latest(data.table("landed_files"), STATEMENTS)
+    ingest.report_findings(blocks, STATEMENTS, data.warehouse(output_dir))
+    return landed.with_stripped_keys(landed.statement_lines(blocks))
+
+
+def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingestion: each file, member and line of the latest copies that would be lost, and why."""
+    files = Dataset(spark, data_dir).table("landed_files")
+    return stacked(*(landed.findings(landed.read_latest(files, feed), feed) for feed in landed.FEEDS))
 
 
 def check_filing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +66,7 @@ def ingest_sector_registry(
 
 def ingest_ticker_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hand-kept ticker maps, read despite broken encoding, with normalised names."""
-    return ingest.read_ticker_map(Dataset(spark, data_dir).table("landed_files"))
+    return landed.ticker_map_lines(ingest.open_ticker_maps(Dataset(spark, data_dir).table("landed_files")))
 
 
 def ingest_quote_responses(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analysis import prices
+from ledgerloom.analysis import fetching, prices
 from ledgerloom.operators import quotes, valuation
 from ledgerloom.operators.shares import SHARE_COUNTS
 from ledgerloom.plans.dataset import Dataset
@@ -25,6 +25,14 @@ def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quote_coverage(data.tickers, data.quotes)
 
 
+def quote_fetch_plan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_age_days: int = 7, batch_size: int = 100
+) -> DataFrame:
+    """The listed tickers whose quotes are missing or stale, from which day on, in batches for a downloader."""
+    data = Dataset(spark, data_dir, settings)
+    return fetching.fetch_plan(data.tickers, data.bars, settings, max_age_days, batch_size)
+
+
 def quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausible closes that would distort year-end prices and multiples."""
     return prices.quote_anomalies(Dataset(spark, data_dir).quotes)

@@ -1,9 +1,8 @@
 """Panel, snapshot and quality report. Queries that write do so in ``output_dir``, or else in a new work folder."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.algorithms.joins import stacked
 from ledgerloom.jobs import runs
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quality
@@ -89,7 +88,7 @@ def export_csv_reports(
         for name, (year, field) in _EXPORT_PROOFS.items()
         if name in published
     ]
-    return reduce(lambda a, b: a.union(b), proofs)
+    return stacked(*proofs)
 
 
 def full_run_from_files(

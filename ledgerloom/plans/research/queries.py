@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analysis import backtests, outliers, peers, point_in_time, profiles, screens, splits, track_records
-from ledgerloom.operators.indicators import ALTMAN_ZONE
+from ledgerloom.operators.readings import ALTMAN_ZONE
 from ledgerloom.operators.shares import SHARE_COUNTS
 from ledgerloom.operators.valuation import with_year_end_market_cap
 from ledgerloom.plans.dataset import Dataset

@@ -79,6 +79,7 @@ TICKERS = Feed(
     Packaging("utf-8-sig", quoted=True),
     {"CNPJ_CIA": "company_id", "TICKER": "ticker", "RAZAO_CVM": "company_name"},
 )
+FEEDS = (STATEMENTS, SHARES, REGISTRY, TICKERS)
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -108,11 +109,6 @@ def latest_deliveries(landed: DataFrame, feed: Feed) -> DataFrame:
     return best_per_key(listing, ["file_path"], "landed_at DESC, file_id DESC")
 
 
-def latest_copies(landed: DataFrame, feed: Feed) -> DataFrame:
-    """The last copy of each path, sound or not, with its content."""
-    return copies_of(landed, feed).join(latest_deliveries(landed, feed), "file_id", "left_semi")
-
-
 def read_blocks(files: DataFrame, feed: Feed) -> DataFrame:
     """Unpack files into blocks of records, with at least one row per member and per unreadable file.
 
@@ -124,6 +120,11 @@ def read_blocks(files: DataFrame, feed: Feed) -> DataFrame:
     return blocks.hint("rebalance", "file_id", "member", "block")
 
 
+def read_latest(landed: DataFrame, feed: Feed) -> DataFrame:
+    """``read_blocks`` for the last copy of each path, even where an earlier one is sounder."""
+    return read_blocks(copies_of(landed, feed).join(latest_deliveries(landed, feed), "file_id", "semi"), feed)
+
+
 def _with_fields(blocks: DataFrame, feed: Feed, generator: str = "explode(records)") -> DataFrame:
     """One row per record, with each column's position in the header worked out once per block."""
     positions = {f"at_{name}": f"int(array_position(header, '{title}')) - 1" for title, name in feed.columns.items()}

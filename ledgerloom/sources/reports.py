@@ -59,8 +59,10 @@ class ReportFolder:
         """The folder of each current report."""
         return {name: f"{self._commits.root}/{entry['revision']}/{name}" for name, entry in self._current().items()}
 
-    def _current(self) -> dict[str, dict]:
-        return self._commits.latest() or {}
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and unfinished reports, for the owner's retention job."""
+        found = (f"{self._commits.root}/{folder}" for folder in self._commits.folders("revision=*/*"))
+        return sorted(set(found) - set(self.paths().values()))
 
     def read(self, name: str) -> DataFrame:
         """A current report as printed, all text, with each row's ``position`` from 1."""
@@ -70,10 +72,14 @@ class ReportFolder:
         # A multi-line file is read by one task from top to bottom, so ids rise with its lines.
         lines = rows.selectExpr("*", "_metadata.file_name AS file", "monotonically_increasing_id() AS line")
         sizes = rows.selectExpr("_metadata.file_name AS file").groupBy("file").agg(*named(size="count(*)"))
+        # This window sees one row per file.
         starts = sizes.selectExpr("file", "sum(size) OVER (ORDER BY file) - size AS start")
         numbered = lines.selectExpr("*", "row_number() OVER (PARTITION BY file ORDER BY line) AS in_file")
         return numbered.join(starts, "file").selectExpr("start + in_file AS position", *columns)
 
+    def _current(self) -> dict[str, dict]:
+        return self._commits.latest() or {}
+
 
 def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int) -> None:
     printed = {name: _fixed_point(name, decimals) if kind == "double" else name for name, kind in rows.dtypes}

@@ -2,18 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import named
 from ledgerloom.functions.text import is_blank
-from ledgerloom.jobs.merges import merge_filings
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
-from ledgerloom.operators.filings import candidate_lines
+from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.shares import candidate_forms
-from ledgerloom.session import materialise
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.streaming.live_table import LiveTable
+from ledgerloom.streaming.live_table import LiveTable, recomputing, upserting
 
 # What a company-year needs for a complete panel row: four statements and a share form.
 PIECES = ("BPA", "BPP", "DFC", "DRE", "SHARES")
@@ -22,20 +19,17 @@ PIECES = ("BPA", "BPP", "DFC", "DRE", "SHARES")
 def live_accounts(
     lines: DataFrame, sectors: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> LiveTable:
-    """The wide accounts of every company-year.
-
-    A running sum cannot take back a replaced amount. So the winning lines are kept in a store,
-    and the company-years that a batch touches are added up again from there.
-    """
-    winners = warehouse.table("live/filings", "company_id")
+    """The wide accounts of every company-year. A replaced line's amount leaves every sum that it was in."""
     result = warehouse.table("live/accounts", "company_id")
-
-    def apply(batch: DataFrame) -> None:
-        touched = merge_filings(winners, batch, settings).select(*COMPANY_YEAR).distinct()
-        current = skew_join(winners.read_around(touched), touched, COMPANY_YEAR, "semi")
-        result.upsert(company_accounts(current, sectors, settings.rules), COMPANY_YEAR, replacing=touched)
-
-    return LiveTable(warehouse, "accounts", lines, apply, result)
+    apply = recomputing(
+        winners=warehouse.table("live/filings", "company_id"),
+        key=LINE_KEY,
+        precedence=LINE_PRECEDENCE,
+        result=result,
+        group=COMPANY_YEAR,
+        summarise=lambda filings: company_accounts(filings, sectors, settings.rules),
+    )
+    return LiveTable(warehouse, "accounts", candidate_lines(lines, settings), apply, result)
 
 
 def live_arrivals(lines: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -50,7 +44,7 @@ def live_arrivals(lines: DataFrame, warehouse: Warehouse) -> LiveTable:
         )
     )
     result = warehouse.table("live/arrivals", "received_on", year=None)
-    return LiveTable(warehouse, "arrivals", counts, lambda rows: result.upsert(materialise(rows), ["received_on"]), result)
+    return LiveTable(warehouse, "arrivals", counts, upserting(result, ["received_on"]), result)
 
 
 def live_readiness(
@@ -61,9 +55,9 @@ def live_readiness(
     The two feeds are united and aggregated rather than joined, so the state is five timestamps per
     company-year instead of every row of both.
     """
-    arrival = ["received_at"]
-    statements = candidate_lines(lines, settings, keep=arrival).selectExpr(*COMPANY_YEAR, *arrival, "statement AS piece")
-    shares = candidate_forms(forms, settings, keep=arrival).selectExpr(*COMPANY_YEAR, *arrival, "'SHARES' AS piece")
+    sighting = (*COMPANY_YEAR, "received_at")
+    statements = candidate_lines(lines, settings, keep=["received_at"]).selectExpr(*sighting, "statement AS piece")
+    shares = candidate_forms(forms, settings, keep=["received_at"]).selectExpr(*sighting, "'SHARES' AS piece")
     firsts = {piece: f"min(IF(piece = '{piece}', received_at, NULL))" for piece in PIECES}
     arrived = statements.unionByName(shares).groupBy(*COMPANY_YEAR).agg(*named(**firsts))
     missing = "array_compact(array(" + ", ".join(f"IF({piece} IS NULL, '{piece}', NULL)" for piece in PIECES) + "))"
@@ -73,4 +67,4 @@ def live_readiness(
         f"IF(size({missing}) = 0, date(greatest({', '.join(PIECES)})), NULL) AS ready_on",
     )
     result = warehouse.table("live/readiness", "company_id")
-    return LiveTable(warehouse, "readiness", readiness, lambda rows: result.upsert(materialise(rows), COMPANY_YEAR), result)
+    return LiveTable(warehouse, "readiness", readiness, upserting(result, COMPANY_YEAR), result)

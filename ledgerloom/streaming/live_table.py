@@ -1,13 +1,15 @@
 """A stream together with the stored table that it maintains."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.jobs.merges import merge_winners
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.session import no_rows
+from ledgerloom.session import materialise, no_rows
 from ledgerloom.sources.store import Store
 
 
@@ -49,3 +51,33 @@ class LiveTable:
         # A stateful stream's own session has adaptive execution off. The union moves the batch to
         # the caller's session, so that joins and writes still adapt to size and skew.
         self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))
+
+
+def upserting(result: Store, key: Sequence[str]) -> Callable[[DataFrame], None]:
+    """The ``apply`` for a streaming aggregate, whose batches hold the new row of each changed key."""
+    return lambda changed: result.upsert(materialise(changed), key)
+
+
+def recomputing(
+    winners: Store,
+    key: Sequence[str],
+    precedence: str,
+    result: Store,
+    group: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame], None]:
+    """The ``apply`` for a summary over rows that a better row with the same ``key`` may replace.
+
+    A running aggregate cannot take a replaced row back. So each batch is merged into the stored
+    ``winners``, and the groups that it touches are summarised again from there.
+    """
+
+    def apply(batch: DataFrame) -> None:
+        has_history = winners.exists()
+        members = merge_winners(winners, batch, key, precedence)
+        touched = members.select(*group).distinct()
+        if has_history:
+            members = skew_join(winners.read_around(touched), touched, group, "semi")
+        result.upsert(summarise(members), group, replacing=touched)
+
+    return apply

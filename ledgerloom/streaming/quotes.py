@@ -6,34 +6,32 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
-from ledgerloom.jobs.merges import merge_quotes
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.quotes import YEARLY_PRICES, latest_closes_of_bars, quote_years, usable_bars
+from ledgerloom.operators import quotes
 from ledgerloom.operators.valuation import latest_fiscal_years, value_at_latest_close
 from ledgerloom.session import materialise
-from ledgerloom.streaming.live_table import LiveTable
+from ledgerloom.streaming.live_table import LiveTable, recomputing
 
 
 def live_yearly_prices(bars: DataFrame, warehouse: Warehouse) -> LiveTable:
-    """Year-end price, means and sessions per ticker and year.
-
-    A corrected day must leave the means, so the winning bars are kept in a store, and the
-    ticker-years that a batch touches are summarised again from there.
-    """
-    key = ["ticker", "year"]
-    winners = warehouse.table("live/quotes", "ticker", year="year(trade_date)")
+    """Year-end price, means and sessions per ticker and year. A corrected day counts once."""
+    group = ("ticker", "year")
     result = warehouse.table("live/yearly_prices", "ticker")
-
-    def apply(batch: DataFrame) -> None:
-        incoming = merge_quotes(winners, batch)
-        touched = incoming.selectExpr("ticker", "year(trade_date) AS year").distinct()
-        years = quote_years(winners.read_around(incoming)).join(touched, key, "semi")
-        result.upsert(years.select(*key, *YEARLY_PRICES, "sessions"), key, replacing=touched)
-
-    return LiveTable(warehouse, "yearly_prices", bars, apply, result)
-
-
-def live_snapshot(bars: DataFrame, panel: DataFrame, tickers: DataFrame, warehouse: Warehouse, as_of: date) -> LiveTable:
+    apply = recomputing(
+        winners=warehouse.table("live/quotes", "ticker"),
+        key=quotes.QUOTE_KEY,
+        precedence=quotes.BAR_PRECEDENCE,
+        result=result,
+        group=group,
+        summarise=lambda days: quotes.quote_years(days).select(*group, *quotes.YEARLY_PRICES, "sessions"),
+    )
+    dated = quotes.usable_bars(bars).selectExpr("*", "year(trade_date) AS year")
+    return LiveTable(warehouse, "yearly_prices", dated, apply, result)
+
+
+def live_snapshot(
+    bars: DataFrame, panel: DataFrame, tickers: DataFrame, warehouse: Warehouse, as_of: date
+) -> LiveTable:
     """The snapshot rows of all priced tickers, against fixed fundamentals.
 
     The state is each ticker's newest bar. A price also moves the market cap of the company's other
@@ -51,24 +49,37 @@ def live_snapshot(bars: DataFrame, panel: DataFrame, tickers: DataFrame, warehou
         revalued = value_at_latest_close(affected, tickers, closes.read(), as_of)
         result.upsert(revalued.where("price IS NOT NULL"), ["company_id"], replacing=companies)
 
-    return LiveTable(warehouse, "snapshot", latest_closes_of_bars(usable_bars(bars)), apply, result)
+    return LiveTable(warehouse, "snapshot", quotes.latest_closes_of_bars(quotes.usable_bars(bars)), apply, result)
 
 
 def live_trading_spells(bars: DataFrame, warehouse: Warehouse, max_gap_days: int = 30) -> LiveTable:
     """Each ticker's runs of quoted days that are at most ``max_gap_days`` apart.
 
-    The state is a ticker's set of days, which the calendar bounds. A late day may join two spells,
-    so a touched ticker's spells are all replaced.
+    The calendar is cut into stretches too short to hold a break. The state is one bit mask of
+    quoted days per ticker and stretch, so a refetched day counts once. A late day may join two
+    spells, so a touched ticker's spells are all put together again from its stretches.
     """
+    length = min(max_gap_days + 1, 63)
+    stretches = warehouse.table("live/quoted_stretches", "ticker", year=None)
     result = warehouse.table("live/trading_spells", "ticker", year=None)
-    in_order = "OVER (PARTITION BY ticker ORDER BY day)"
+    in_order = "OVER (PARTITION BY ticker ORDER BY stretch)"
 
     def apply(batch: DataFrame) -> None:
-        days = batch.selectExpr("ticker", "explode(days) AS day")
-        gaps = days.selectExpr("*", f"datediff(day, lag(day) {in_order}) AS gap")
+        changed = materialise(batch)
+        stretches.upsert(changed, ["ticker", "stretch"])
+        touched = changed.select("ticker").distinct()
+        known = stretches.read_around(touched).join(touched, "ticker", "semi")
+        gaps = known.selectExpr("*", f"datediff(first_date, lag(last_date) {in_order}) AS gap")
         spells = gaps.selectExpr("*", f"count_if(gap > {max_gap_days}) {in_order} AS spell").groupBy("ticker", "spell")
-        spans = spells.agg(*named(first_date="min(day)", last_date="max(day)", sessions="count(*)"))
-        result.upsert(materialise(spans.drop("spell")), ["ticker"])
-
-    calendars = usable_bars(bars).groupBy("ticker").agg(*named(days="collect_set(trade_date)"))
-    return LiveTable(warehouse, "trading_spells", calendars, apply, result)
+        spans = spells.agg(*named(first_date="min(first_date)", last_date="max(last_date)", sessions="sum(sessions)"))
+        result.upsert(spans.drop("spell"), ["ticker"], replacing=touched)
+
+    days = quotes.usable_bars(bars).selectExpr("*", f"pmod(unix_date(trade_date), {length}) AS place")
+    updates = days.groupBy("ticker", *named(stretch="date_sub(trade_date, place)")).agg(
+        *named(
+            first_date="min(trade_date)",
+            last_date="max(trade_date)",
+            sessions="bit_count(bit_or(shiftleft(1L, place)))",
+        )
+    )
+    return LiveTable(warehouse, "trading_spells", updates, apply, result)

@@ -24,6 +24,8 @@ from tests.builders import (
 )
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, expected_rows
 
+SHARE_MEMBER = "fre_cia_aberta_capital_social_2020.csv"
+
 # Deliberately damaged deliveries, made up for the tests.
 ODD_MEMBERS = {
     "dfp_cia_aberta_BPA_con_2020.csv": "\r\n".join(
@@ -36,7 +38,9 @@ ODD_MEMBERS = {
             ";1;ÚLTIMO;1.03;No company;5;MIL",
         ]
     ),
-    "dfp_cia_aberta_DRE_con_2020.csv": "X;VL_CONTA;CD_CONTA;DS_CONTA;CNPJ_CIA;ESCALA_MOEDA;ORDEM_EXERC\n;7;3.01;;A;;ÚLTIMO",
+    "dfp_cia_aberta_DRE_con_2020.csv": (
+        "X;VL_CONTA;CD_CONTA;DS_CONTA;CNPJ_CIA;ESCALA_MOEDA;ORDEM_EXERC\n;7;3.01;;A;;ÚLTIMO"
+    ),
     "dfp_cia_aberta_BPP_con_2020.csv": "CNPJ_CIA;ORDEM_EXERC;CD_CONTA;DS_CONTA\nA;ÚLTIMO;2;Passivo\n",
     "dfp_cia_aberta_BPP_ind_2020.csv": STATEMENT_HEADER,
     "readme.txt": "ignored",
@@ -51,12 +55,12 @@ ODD_FILES = [
     landed(
         -6,
         "shares/odd/fre_cia_aberta_2020.zip",
-        zipped({"fre_cia_aberta_capital_social_2020.csv": f'{SHARE_HEADER};Nota\n"A";1;Capital Emitido;9;"a;""b""\nc"'}),
+        zipped({SHARE_MEMBER: f'{SHARE_HEADER};Nota\n"A";1;Capital Emitido;9;"a;""b""\nc"'}),
     ),
     landed(
         -7,
         "shares/untyped/fre_cia_aberta_2020.zip",
-        zipped({"fre_cia_aberta_capital_social_2020.csv": "Versao;CNPJ_Companhia;Quantidade_Total_Acoes\n1;B;8\nx;C;1"}),
+        zipped({SHARE_MEMBER: "Versao;CNPJ_Companhia;Quantidade_Total_Acoes\n1;B;8\nx;C;1"}),
     ),
     landed(-8, "registry/odd/registry.csv", 'SETOR_ATIV;CNPJ_CIA\r\n"Aço;\r\nligas";A\r\n\r\n;\r\n'.encode("latin-1")),
     landed(-9, "registry/bad/registry.csv", b"CNPJ_CIA\nZ\n"),
@@ -132,7 +136,7 @@ def test_the_ticker_map_loses_no_line_to_broken_bytes(spark, delivered, plain):
     assert_same_rows(queries.ingest_ticker_map(spark, delivered).collect(), expected)
 
 
-def test_a_run_from_files_equals_one_from_their_extracted_rows_and_can_be_repeated(spark, delivered, extracted, tmp_path):
+def test_a_run_from_files_equals_one_from_their_rows_and_can_be_repeated(spark, delivered, extracted, tmp_path):
     verdicts = {row["ticker"]: (row["severity"], row["flags"]) for row in expected_rows(extracted, "quality_report")}
     expected = [(*row.values(), *verdicts[row["ticker"]]) for row in expected_rows(extracted, "current_snapshot")]
     for _ in range(2):
@@ -160,6 +164,12 @@ def test_whatever_is_skipped_is_set_aside_by_name(spark, warehouse, caplog):
     assert "statements/failed/dfp_cia_aberta_2020.zip" in caplog.text
 
 
+def test_a_dry_run_names_the_losses_of_all_feeds(spark, tmp_path):
+    found = queries.delivery_findings(spark, data_folder(tmp_path, landed_files=ODD_FILES)).collect()
+    assert sorted(row.file_id for row in found) == [-10, -9, -5, -4, -2, -1, -1, -1]
+    assert [row.detail for row in found if row.reason == "OVERLONG_LINE"] == ["A;1;ÚLTIMO;1.01;one;too;many;MIL"]
+
+
 def test_only_years_with_other_copies_or_settings_are_rebuilt(spark, warehouse):
     def run(files, **options):
         years = ingest.ingest_statements(table(spark, "landed_files", files), warehouse, **options)
@@ -179,7 +189,7 @@ def test_members_larger_than_a_block_lose_no_line(spark):
     lines = "".join(f"A;1;ÚLTIMO;{n};Descrição;{n};MIL\r\n" for n in range(count))
     forms = "".join(f'{n};1;"two\nlines";{n}\n' for n in range(count))
     statements = zipped({"dfp_cia_aberta_BPA_con_2020.csv": f"{STATEMENT_HEADER}\r\n{lines}"})
-    shares = zipped({"fre_cia_aberta_capital_social_2020.csv": f"{SHARE_HEADER}\n{forms}"})
+    shares = zipped({SHARE_MEMBER: f"{SHARE_HEADER}\n{forms}"})
     for feed, content, read, column in (
         (reader.STATEMENTS, statements, reader.statement_lines, "amount"),
         (reader.SHARES, shares, reader.share_form_lines, "total_shares"),

@@ -7,11 +7,11 @@ from collections import defaultdict
 import pytest
 
 from ledgerloom import Rules, Settings, SettingsError, TextRule
-from ledgerloom.analysis import outliers, screens
+from ledgerloom.analysis import outliers, profiles, screens
 from ledgerloom.analysis.peers import PROFILE
 from ledgerloom.plans.audits import queries as audits
 from ledgerloom.plans.research import queries
-from tests.builders import at, bar, data_folder, form, line, listing
+from tests.builders import at, bar, data_folder, form, line, listing, table
 from tests.helpers import assert_same_rows, by_key, data_dir, expected_rows, frame
 
 
@@ -40,7 +40,8 @@ def test_clipping_of_the_sample(spark):
 def test_clipping_peels_layer_by_layer_down_to_equal_values(spark):
     groups = {2020: [0.1] * 60 + [5.0**n for n in range(8)] + [5.0, None], 2021: [1.0], 2022: [1.0, 1e9]}
     rows = [(str(n), year, "BANK", roe) for year, values in groups.items() for n, roe in enumerate(values)]
-    found = outliers.clipped_roe_outliers(frame(spark, "company_id string, year int, category string, roe double", rows))
+    ratios = frame(spark, "company_id string, year int, category string, roe double", rows)
+    found = outliers.clipped_roe_outliers(ratios)
     assert_same_rows(found.collect(), clipped_by_hand(rows))
     assert max(row.removed_in for row in found.collect()) == 8
 
@@ -94,6 +95,13 @@ def test_estimated_distinct_counts_are_close(spark):
             assert row[name] == pytest.approx(truth[name], rel=0.05, abs=2)
 
 
+def test_estimated_distinct_counts_ignore_repeats_and_row_order(spark):
+    rows = [line(str(n), company=str(n % 7000), account_desc=str(n % 2000)) for n in range(20_000)]
+    once, again = (table(spark, "filing_lines", lines) for lines in (rows, rows[::-1] + rows[:5000]))
+    estimates = [profiles.filing_profile(lines).drop("line_count").collect() for lines in (once.coalesce(1), again)]
+    assert_same_rows(*estimates)
+
+
 def test_nearest_peers_of_the_sample_are_the_true_ones(spark):
     groups = defaultdict(dict)
     for row in expected_rows(data_dir("sf0.01"), "style_profiles"):
@@ -134,8 +142,9 @@ def test_multiples_change_only_on_the_day_after_an_arrival(spark, tmp_path):
         7: (2021, 0, 100),
         8: (2020, 50, 100),
     }
+    equity_by_text = Rules(text_rules=(TextRule("equity", (("X",),)),))
     with pytest.raises(SettingsError):
-        queries.point_in_time_multiples(spark, folder, Settings(rules=Rules(text_rules=(TextRule("equity", (("X",),)),))))
+        queries.point_in_time_multiples(spark, folder, Settings(rules=equity_by_text))
 
 
 def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):

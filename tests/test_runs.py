@@ -65,6 +65,7 @@ def test_a_rerun_replaces_all_reports_or_none(spark, warehouse, tmp_path, caplog
     assert widths() == {"panel": 83, "snapshot": 26, "quality": 12}
     full_run_from_tables(spark, data_dir("sf0.001"), Settings(market=False), warehouse.root)
     assert widths() == {"panel": 73}
+    assert len(warehouse.reports.superseded_folders()) == 4
     full_run_from_tables(spark, data_folder(tmp_path / "empty"), output_dir=warehouse.root)
     assert list(warehouse.reports.paths()) == ["panel"] and published(warehouse, "panel") == []
 
