@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import top_per_key
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import aliased, named
 from ledgerloom.session import materialise
 
+CELL_SIZE = 1024
+
 
 def nearest_neighbours(
-    points: DataFrame, group: Sequence[str], axes: Sequence[str], count: int, cell_size: int = 1024
+    points: DataFrame, group: Sequence[str], coordinates: Sequence[str], count: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each row's text ``id``, the ``count`` closest other rows of its group by Euclidean distance.
 
@@ -28,7 +30,9 @@ def nearest_neighbours(
     wanted = count + 1
     if cell_size < wanted:
         raise ValueError("a cell must have room for a point and its neighbours")
-    rooted = points.selectExpr("*", f"to_json(struct({', '.join(group)})) AS root")
+    axes = [f"x{index}" for index in range(len(coordinates))]
+    root = f"to_json(struct({', '.join(group)})) AS root"
+    rooted = points.selectExpr(*group, "id", root, *aliased(dict(zip(axes, coordinates))))
     # Rows in one spot are interchangeable as neighbours, so a few sites stand for any number of them.
     sites = top_per_key(rooted, ["root", *axes], "id", wanted).selectExpr(
         "root", "root AS parent", "root AS cell", "id", *axes, "position = 1 AS asks", "true AS answers"

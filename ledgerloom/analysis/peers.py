@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.algorithms.neighbours import nearest_neighbours
+from ledgerloom.algorithms.neighbours import CELL_SIZE, nearest_neighbours
 from ledgerloom.algorithms.ranking import medians, medians_of, value_ranks, with_ranks
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.sql import aliased, named
@@ -97,7 +97,8 @@ def style_profiles(accounts: DataFrame) -> DataFrame:
     return materialise(with_ranks(values, ["year", "trait"], "value").groupBy(*identity).agg(*named(**shares)))
 
 
-def nearest_peers(profiles: DataFrame, count: int = 5) -> DataFrame:
+def nearest_peers(profiles: DataFrame, count: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each company's ``count`` most similar companies of the same year and category, exactly."""
-    found = nearest_neighbours(profiles.withColumnRenamed("company_id", "id"), ["year", "category"], [*PROFILE], count)
+    points = profiles.withColumnRenamed("company_id", "id")
+    found = nearest_neighbours(points, ["year", "category"], list(PROFILE), count, cell_size)
     return found.selectExpr("id AS company_id", "year", "neighbour_id AS peer_id", "position", "distance")

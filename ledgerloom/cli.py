@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for stored tables and reports; reuse it to resume or update")
+    run.add_argument("--cleaned", help="output folder of write_year_partitions, to skip cleaning the raw tables")
     landing = commands.add_parser("from-folder", parents=[common], help="publish the reports from downloaded files")
     landing.add_argument("landing", help="folder laid out as <dataset>/<folder>/<file>")
     landing.add_argument("--quotes", help="Parquet table of quote responses")
@@ -74,6 +75,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     query = all_queries()[options.query]
+    settings = replace(settings, cleaned_dir=options.cleaned or settings.cleaned_dir)
     offered = {"settings": settings, "output_dir": options.out, "force": options.force}
     accepted = inspect.signature(query).parameters
     return query(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})

@@ -1,4 +1,4 @@
-"""From delivered files and quote responses to stored, cleaned tables."""
+"""From delivered files, quote responses and extracted tables to stored, cleaned tables."""
 
 import logging
 from collections.abc import Callable
@@ -118,3 +118,16 @@ def ingest_ticker_maps(blocks: DataFrame, warehouse: Warehouse) -> DataFrame:
 def ingest_quotes(responses: DataFrame, warehouse: Warehouse) -> None:
     """Replace the stored quotes by those of the responses, unless none of them is usable."""
     warehouse.quotes.replace(winning_bars(usable_bars(response_bars(responses))), unless_empty=True)
+
+
+def ingest_tables(
+    lines: DataFrame, forms: DataFrame, bars: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> None:
+    """Clean the three large extracted tables once, for any number of later jobs and merges."""
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.filings.replace(winning_lines(candidate_lines(lines, settings))),
+        lambda: warehouse.shares.replace(share_counts(forms, settings)),
+        lambda: warehouse.quotes.replace(winning_bars(usable_bars(bars))),
+        lambda: report_rejected_forms(forms, warehouse, settings),
+    )

@@ -5,6 +5,7 @@ stopped refresh is simply done again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
@@ -101,6 +102,11 @@ def _with_outcomes(copies: DataFrame, force: bool) -> DataFrame:
     is streamed through Python with a single timestamp as state.
     """
 
+    def is_due(copy: dict, stored_at: datetime | None) -> bool:
+        if force or stored_at is None:
+            return True
+        return copy["modified_at"] is not None and copy["modified_at"] > stored_at and copy["landed_at"] >= stored_at
+
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = stored_at = None
         for batch in batches:
@@ -108,8 +114,7 @@ def _with_outcomes(copies: DataFrame, force: bool) -> DataFrame:
             for copy in batch.to_pylist():
                 if copy["file_path"] != path:
                     path, stored_at = copy["file_path"], copy["stored_at"]
-                newer = stored_at is None or copy["landed_at"] >= stored_at < (copy["modified_at"] or stored_at)
-                if not (force or newer):
+                if not is_due(copy, stored_at):
                     outcomes.append("skipped")
                 elif copy["cleaned_rows"]:
                     outcomes.append("loaded")

@@ -12,11 +12,9 @@ from ledgerloom.jobs import ingest
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import company_accounts
 from ledgerloom.operators.companies import company_sectors, listed_tickers
-from ledgerloom.operators.filings import clean_filings
 from ledgerloom.operators.panel import fundamentals_panel
 from ledgerloom.operators.quality import SEVERITIES, history_stats, panel_audit, quality_report
-from ledgerloom.operators.quotes import clean_quotes, latest_closes, quote_years
-from ledgerloom.operators.shares import share_counts
+from ledgerloom.operators.quotes import latest_closes, quote_years
 from ledgerloom.operators.valuation import current_snapshot, valued_panel
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, side_by_side
@@ -45,24 +43,39 @@ class Run:
     metrics: DataFrame
 
 
-def run_from_tables(
-    lines: DataFrame,
-    forms: DataFrame,
-    registry: DataFrame,
-    listings: DataFrame,
-    bars: DataFrame | None,
-    warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
-) -> Run:
-    """A routine run over raw tables that have been extracted already."""
-    _check(settings, bars)
-    tables = (clean_filings(lines, settings), share_counts(forms, settings), registry, listings)
-    run, _ = side_by_side(
+@dataclass(frozen=True)
+class Inputs:
+    """What the reports are built from. Filings, shares and quotes are clean; the other two are raw."""
+
+    filings: DataFrame
+    shares: DataFrame
+    registry: DataFrame
+    listings: DataFrame
+    quotes: DataFrame | None = None
+
+
+def run_from_tables(inputs: Inputs, warehouse: Warehouse, settings: Settings = DEFAULTS) -> Run:
+    """Build, write and audit the reports.
+
+    The two large inputs are each read once and reduced to a row per ticker and year. All reports
+    and counts are cut from those two tables.
+    """
+    check_run(settings, inputs.quotes)
+    if settings.market:
+        tables = _market_tables(inputs, settings)
+        beside_panel = () if tables["snapshot"].isEmpty() else ("snapshot", "quality")
+        reports = {"panel": tables["valued"]} | {name: tables[name] for name in beside_panel}
+    else:
+        tables = {"fundamentals": _fundamentals(inputs, settings)}
+        reports = {"panel": tables["fundamentals"]}
+    _, audit, metrics = side_by_side(
         warehouse.spark,
-        lambda: publish_reports(*tables, clean_quotes(bars) if settings.market else None, warehouse, settings),
-        lambda: ingest.report_rejected_forms(forms, warehouse, settings),
+        lambda: warehouse.reports.publish(reports, settings.csv_decimals),
+        lambda: _logged("panel audit", panel_audit(tables["fundamentals"], settings.quality)),
+        lambda: _logged("row counts", _metrics(tables)),
     )
-    return run
+    log.info("published %s; the panel has %d columns", warehouse.reports.paths(), len(reports["panel"].columns))
+    return Run(reports["panel"], tables.get("snapshot"), tables.get("quality"), audit, metrics)
 
 
 def run_from_files(
@@ -73,7 +86,7 @@ def run_from_files(
     force: bool = False,
 ) -> Run:
     """A run from landed files. Years already stored from the same copies are reused unless ``force`` is set."""
-    _check(settings, responses)
+    check_run(settings, responses)
     ticker_maps = ingest.open_ticker_maps(files)
     steps = [
         lambda: ingest.ingest_ticker_maps(ticker_maps, warehouse),
@@ -84,69 +97,43 @@ def run_from_files(
     if settings.market:
         steps.append(lambda: ingest.ingest_quotes(responses, warehouse))
     listings, *_ = side_by_side(warehouse.spark, *steps)
-    return publish_reports(
-        warehouse.filings.read(settings.years),
-        warehouse.shares.read(settings.years),
-        warehouse.registry.read(),
-        listings,
-        warehouse.quotes.read() if settings.market else None,
-        warehouse,
-        settings,
+    inputs = Inputs(
+        filings=warehouse.filings.read(settings.years),
+        shares=warehouse.shares.read(settings.years),
+        registry=warehouse.registry.read(),
+        listings=listings,
+        quotes=warehouse.quotes.read() if settings.market else None,
     )
+    return run_from_tables(inputs, warehouse, settings)
 
 
-def _check(settings: Settings, quotes: DataFrame | None) -> None:
+def check_run(settings: Settings, quotes: DataFrame | None) -> None:
+    """Refuse a run that could not give whole reports. Call this before anything is written."""
     settings.rules.require_complete_chart()
     require(quotes is not None or not settings.market, "the market switch is on, but there are no quotes to read")
 
 
-def publish_reports(
-    filings: DataFrame,
-    shares: DataFrame,
-    registry: DataFrame,
-    listings: DataFrame,
-    quotes: DataFrame | None,
-    warehouse: Warehouse,
-    settings: Settings,
-) -> Run:
-    """Build, write and audit the reports from clean filings, share counts and quotes.
-
-    The two large inputs are each read once and reduced to a row per ticker and year; all reports
-    are cut from those two tables.
-    """
-    spark, rules = warehouse.spark, settings.rules
-    listed = listed_tickers(listings)
+def _fundamentals(inputs: Inputs, settings: Settings) -> DataFrame:
+    rules = settings.rules
+    accounts = company_accounts(inputs.filings, company_sectors(inputs.registry, rules), rules, inputs.shares)
+    return materialise(fundamentals_panel(accounts, listed_tickers(inputs.listings), rules))
 
-    def fundamentals() -> DataFrame:
-        accounts = company_accounts(filings, company_sectors(registry, rules), rules, shares)
-        return materialise(fundamentals_panel(accounts, listed, rules))
 
-    if quotes is None:
-        tables = {"fundamentals": fundamentals()}
-        reports = {"panel": tables["fundamentals"]}
-    else:
-        panel, quoted, tickers = side_by_side(
-            spark,
-            fundamentals,
-            lambda: materialise(quote_years(quotes).join(listed.select("ticker"), "ticker")),
-            lambda: materialise(listed),
-        )
-        valued, snapshot, quality = side_by_side(
-            spark,
-            lambda: materialise(valued_panel(panel, tickers, quoted)),
-            lambda: materialise(current_snapshot(panel, tickers, latest_closes(quoted), settings.as_of)),
-            lambda: materialise(quality_report(history_stats(panel, quoted), settings)),
-        )
-        tables = {"fundamentals": panel, "quoted": quoted, "valued": valued, "snapshot": snapshot, "quality": quality}
-        reports = {"panel": valued} | ({} if snapshot.isEmpty() else {"snapshot": snapshot, "quality": quality})
-    _, audit, metrics = side_by_side(
+def _market_tables(inputs: Inputs, settings: Settings) -> dict[str, DataFrame]:
+    spark, listed = inputs.filings.sparkSession, listed_tickers(inputs.listings)
+    panel, quoted, tickers = side_by_side(
         spark,
-        lambda: warehouse.reports.publish(reports, settings.csv_decimals),
-        lambda: _logged("panel audit", panel_audit(tables["fundamentals"], settings.quality)),
-        lambda: _logged("row counts", _metrics(tables)),
+        lambda: _fundamentals(inputs, settings),
+        lambda: materialise(quote_years(inputs.quotes).join(listed.select("ticker"), "ticker")),
+        lambda: materialise(listed),
     )
-    log.info("published %s; the panel has %d columns", warehouse.reports.paths(), len(reports["panel"].columns))
-    return Run(reports["panel"], tables.get("snapshot"), tables.get("quality"), audit, metrics)
+    valued, snapshot, quality = side_by_side(
+        spark,
+        lambda: materialise(valued_panel(panel, tickers, quoted)),
+        lambda: materialise(current_snapshot(panel, tickers, latest_closes(quoted), settings.as_of)),
+        lambda: materialise(quality_report(history_stats(panel, quoted), settings)),
+    )
+    return {"fundamentals": panel, "quoted": quoted, "valued": valued, "snapshot": snapshot, "quality": quality}
 
 
 def _logged(title: str, single_row: DataFrame) -> DataFrame:

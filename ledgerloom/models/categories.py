@@ -5,10 +5,13 @@ alone, so taking a company's own lines out of them gives exactly the model train
 others, and every prediction is held out without training more than once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.sql import aliased, array_of, named
+from ledgerloom.functions.numbers import ratio
+from ledgerloom.functions.sql import array_of, named
 from ledgerloom.functions.text import normalised
 from ledgerloom.rules import CATEGORIES
 from ledgerloom.session import materialise
@@ -16,36 +19,46 @@ from ledgerloom.session import materialise
 
 def imputed_categories(filings: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each filer's ``registry_category``, if it has one, beside the ``predicted`` one and its confidence."""
+    known = sectors.where("sector != ''").selectExpr("company_id", "category AS registry_category")
+    traits = materialise(skew_join(_traits(filings), known, ["company_id"], "left"))
+    per_category = named(**{category: f"count_if(registry_category = '{category}')" for category in CATEGORIES})
+    sizes = traits.select("company_id", "registry_category").distinct().agg(*per_category).first().asDict()
+    counted = skew_join(traits, traits.groupBy("trait").agg(*per_category), ["trait"])
+    scores = f"array({', '.join(_held_out_score(category, sizes) for category in CATEGORIES)})"
+    scored = counted.groupBy("company_id", "registry_category").agg(*named(scores=scores))
+    # With nothing to learn from all scores are null, and the first category is the guess.
+    best = "int(coalesce(array_position(scores, array_max(scores)), 1)) - 1"
+    odds = "aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - array_max(scores)), 0D))"
+    return scored.selectExpr(
+        "company_id",
+        "registry_category",
+        f"{array_of(CATEGORIES)}[{best}] AS predicted",
+        f"coalesce({ratio('1D', odds)}, 1D / {len(CATEGORIES)}) AS confidence",
+    )
+
+
+def _traits(filings: DataFrame) -> DataFrame:
+    """Each company's distinct codes, and its distinct pairs of code and wording."""
     spellings = filings.select("company_id", "account_code", "account_desc").distinct()
     both = f"array(xxhash64(account_code), xxhash64(account_code, {normalised('account_desc')}))"
-    traits = spellings.selectExpr("company_id", f"explode({both}) AS trait").distinct()
-    known = sectors.where("sector != ''").selectExpr("company_id", "category AS registry_category")
-    habits = materialise(skew_join(traits, known, ["company_id"], "left"))
-    counts = named(**{category: f"count_if(registry_category = '{category}')" for category in CATEGORIES})
-    sizes = habits.select("company_id", "registry_category").distinct().agg(*counts).first()
-
-    own = {category: f"int(registry_category <=> '{category}')" for category in CATEGORIES}
-    users = {category: f"({category} - {own[category]})" for category in CATEGORIES}
-    members = {category: f"({sizes[category]} - {own[category]})" for category in CATEGORIES}
-    all_members = f"({' + '.join(members.values())})"
+    return spellings.selectExpr("company_id", f"explode({both}) AS trait").distinct()
+
+
+def _held_out_score(category: str, sizes: Mapping[str, int]) -> str:
+    """The aggregate over a company's traits that gives its log score for a category.
+
+    Each trait row has one column per category, holding the number of its companies with that trait.
+    """
+    own = {name: f"int(registry_category <=> '{name}')" for name in CATEGORIES}
+    users = {name: f"({name} - {own[name]})" for name in CATEGORIES}
+    members = {name: f"({sizes[name]} - {own[name]})" for name in CATEGORIES}
     # Rates are pulled toward the trait's overall rate. That is 0 for a trait of no other company,
     # whose logarithm is then null and drops out of every score alike.
-    overall = f"try_divide({' + '.join(users.values())}, {all_members})"
-    evidence = {category: f"ln(({users[category]} + {overall}) / ({members[category]} + 1))" for category in CATEGORIES}
-    # Lines come in whole layouts and are far from independent, so the evidence is tempered.
-    scores = {
-        category: f"ln({members[category]}) + coalesce(try_divide(sum({term}), sqrt(count({term}))), 0D)"
-        for category, term in evidence.items()
-    }
-    counted = skew_join(habits, habits.groupBy("trait").agg(*counts), ["trait"])
-    by_company = counted.groupBy("company_id", "registry_category")
-    scored = by_company.agg(*named(scores=f"array({', '.join(scores.values())})"))
-    odds = "aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - array_max(scores)), 0D))"
-    verdict = {
-        "predicted": f"{array_of(CATEGORIES)}[int(coalesce(array_position(scores, array_max(scores)), 1)) - 1]",
-        "confidence": f"coalesce(try_divide(1D, {odds}), 1D / {len(CATEGORIES)})",
-    }
-    return scored.selectExpr("company_id", "registry_category", *aliased(verdict))
+    overall = ratio(" + ".join(users.values()), " + ".join(members.values()))
+    evidence = f"ln(({users[category]} + {overall}) / ({members[category]} + 1))"
+    # Lines come in whole layouts and are far from independent, so their evidence is tempered.
+    tempered = ratio(f"sum({evidence})", f"sqrt(count({evidence}))")
+    return f"ln({members[category]}) + coalesce({tempered}, 0D)"
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:

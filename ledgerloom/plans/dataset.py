@@ -34,6 +34,10 @@ class Dataset:
         """The warehouse in ``output_dir``, or else a new one in the session's shared folder."""
         return Warehouse(self.spark, output_dir or work_folder(self.spark, "warehouse"), self.settings.store_buckets)
 
+    @cached_property
+    def _cleaned(self) -> Warehouse | None:
+        return Warehouse(self.spark, self.settings.cleaned_dir) if self.settings.cleaned_dir else None
+
     @cached_property
     def chart(self) -> Chart:
         """The folder's account chart."""
@@ -61,11 +65,15 @@ class Dataset:
     @cached_property
     def filings(self) -> DataFrame:
         """One line per company, year and account code."""
+        if self._cleaned:
+            return self._cleaned.filings.read(self.settings.years).select(*filings.FILING_COLUMNS)
         return filings.clean_filings(self.table("filing_lines"), self.settings)
 
     @cached_property
     def shares(self) -> DataFrame:
         """The share counts per company and year."""
+        if self._cleaned:
+            return self._cleaned.shares.read(self.settings.years)
         return shares.share_counts(self.table("share_forms"), self.settings)
 
     @cached_property
@@ -81,11 +89,13 @@ class Dataset:
     @cached_property
     def bars(self) -> DataFrame:
         """The usable bars before refetches are settled, which is enough to know what was quoted."""
-        return quotes.usable_bars(self.table("daily_quotes"))
+        return self._cleaned.quotes.read() if self._cleaned else quotes.usable_bars(self.table("daily_quotes"))
 
     @cached_property
     def quotes(self) -> DataFrame:
         """One quote per ticker and day."""
+        if self._cleaned:
+            return self.bars.select(*quotes.QUOTE_COLUMNS)
         return quotes.clean_quotes(self.table("daily_quotes"))
 
     @cached_property

@@ -79,6 +79,24 @@ def ingest_quote_responses(
     return warehouse.quotes.read().select(*QUOTE_COLUMNS)
 
 
+def write_year_partitions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cleaned filings, share counts and quotes by year, and count the rows of each stored year.
+
+    Queries whose settings name the folder as ``cleaned_dir`` then skip the cleaning.
+    """
+    data = Dataset(spark, data_dir, settings)
+    warehouse = data.warehouse(output_dir)
+    ingest.ingest_tables(*map(data.table, ("filing_lines", "share_forms", "daily_quotes")), warehouse, settings)
+    stored = stacked(
+        warehouse.filings.read().selectExpr("'filings' AS stored_table", "year"),
+        warehouse.shares.read().selectExpr("'shares' AS stored_table", "year"),
+        warehouse.quotes.read().selectExpr("'quotes' AS stored_table", "year(trade_date) AS year"),
+    )
+    return stored.groupBy("stored_table", "year").count().withColumnRenamed("count", "stored_rows")
+
+
 def refresh_stale_years(
     spark: SparkSession,
     data_dir: str,

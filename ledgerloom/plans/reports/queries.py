@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.algorithms.joins import stacked
-from ledgerloom.jobs import runs
+from ledgerloom.jobs import ingest, runs
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quality
 from ledgerloom.operators.panel import PANEL_FIGURES
 from ledgerloom.plans.dataset import Dataset
-from ledgerloom.session import materialise
+from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 
 # The year column of each report, and the field whose printed form the export shows.
@@ -112,6 +112,10 @@ def full_run_from_files(
 
 
 def _run_from_tables(data: Dataset, warehouse: Warehouse) -> runs.Run:
-    raw = [data.table(name) for name in ("filing_lines", "share_forms", "company_registry", "listings")]
-    bars = data.table("daily_quotes") if data.settings.market else None
-    return runs.run_from_tables(*raw, bars, warehouse, data.charted_settings)
+    settings, quotes = data.charted_settings, data.quotes if data.settings.market else None
+    runs.check_run(settings, quotes)
+    inputs = runs.Inputs(data.filings, data.shares, data.table("company_registry"), data.table("listings"), quotes)
+    steps = [lambda: runs.run_from_tables(inputs, warehouse, settings)]
+    if not settings.cleaned_dir:
+        steps.append(lambda: ingest.report_rejected_forms(data.table("share_forms"), warehouse, settings))
+    return side_by_side(data.spark, *steps)[0]

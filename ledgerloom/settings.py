@@ -37,6 +37,8 @@ class Settings:
         as_of: The day that the snapshot and the quality report speak for.
         doc_types: The statement types to read.
         market: Whether to use quotes. Without them a run publishes only the fundamentals panel.
+        cleaned_dir: An earlier job's output folder. The filings, share counts and quotes stored there
+            are read in place of cleaning the raw tables again.
         store_buckets: Hash buckets within each stored year. A merge rewrites only the buckets it
             touches, so raise this until one bucket holds a few gigabytes.
         csv_decimals: Decimals of every double in the CSV reports.
@@ -49,6 +51,7 @@ class Settings:
     market: bool = True
     rules: Rules = field(default_factory=Rules)
     quality: QualityLimits = field(default_factory=QualityLimits)
+    cleaned_dir: str | None = None
     store_buckets: int = 1
     csv_decimals: int = 2
 

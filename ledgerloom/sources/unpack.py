@@ -12,7 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 from typing import IO
 
 import pyarrow as pa
@@ -56,29 +56,27 @@ class Packaging:
     def unpack(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of (file_id, file_path, year, file_bytes) into rows of ``BLOCK_SCHEMA``."""
         pending, size = [], 0
-        for batch in files:
-            for index in range(batch.num_rows):
-                for block in self._blocks(**batch.slice(index, 1).to_pylist()[0]):
-                    pending.append(block)
-                    size += block.get_total_buffer_size()
-                    if size >= _BLOCK_BYTES:
-                        yield pa.concat_batches(pending)
-                        pending, size = [], 0
+        for file in (batch.slice(row, 1).to_pylist()[0] for batch in files for row in range(batch.num_rows)):
+            for block in self._blocks(**file):
+                pending.append(block)
+                size += block["records"].get_total_buffer_size()
+                if size >= _BLOCK_BYTES or len(pending) >= _BLOCK_RECORDS:
+                    yield _as_batch(pending)
+                    pending, size = [], 0
         if pending:
-            yield pa.concat_batches(pending)
+            yield _as_batch(pending)
 
-    def _blocks(self, file_id: int, file_path: str, year: int, file_bytes: bytes | None) -> Iterator[pa.RecordBatch]:
+    def _blocks(self, file_id: int, file_path: str, year: int | None, file_bytes: bytes | None) -> Iterator[dict]:
         origin = {"file_id": file_id, "file_path": file_path}
         error = self._fault(file_bytes)
         if error:
-            yield _block(pa.array([], _RECORD), **origin, member="", block=0, error=error)
+            yield origin | {"member": "", "block": 0, "error": error, "records": pa.array([], _RECORD)}
             return
-        read = _quoted_records if self.quoted else _plain_records
+        read, newline = (_quoted_records, "") if self.quoted else (_plain_records, "\n")
         for member, stream in self._texts(file_bytes, year):
-            newline = "" if self.quoted else "\n"
             with io.TextIOWrapper(stream, self.encoding, errors="replace", newline=newline) as text:
                 for number, (header, records) in enumerate(read(text)):
-                    yield _block(records, **origin, member=member, block=number, header=header)
+                    yield origin | {"member": member, "block": number, "header": header, "records": records}
 
     def _fault(self, content: bytes | None) -> str | None:
         """Why a file cannot be read. Archives are verified first, so that a bad one gives no rows at all."""
@@ -93,7 +91,7 @@ class Packaging:
             return f"not a complete ZIP archive: {error}"
         return damaged and f"member {damaged} is damaged"
 
-    def _texts(self, content: bytes, year: int) -> Iterator[tuple[str, IO[bytes]]]:
+    def _texts(self, content: bytes, year: int | None) -> Iterator[tuple[str, IO[bytes]]]:
         if self.members is None:
             yield "", io.BytesIO(content)
             return
@@ -127,7 +125,9 @@ def _quoted_records(text: IO[str]) -> Iterator[tuple[list[str], pa.Array]]:
             return
 
 
-def _block(records: pa.Array, **fields: object) -> pa.RecordBatch:
-    described = [pa.array([fields.get(field.name)], field.type) for field in BLOCK_SCHEMA if field.name != "records"]
-    nested = pa.ListArray.from_arrays(pa.array([0, len(records)], pa.int32()), records)
-    return pa.record_batch([*described, nested], schema=BLOCK_SCHEMA)
+def _as_batch(blocks: list[dict]) -> pa.RecordBatch:
+    """One batch for many blocks, without taking their records out of Arrow."""
+    records = [block.pop("records") for block in blocks]
+    ends = pa.array(accumulate(map(len, records), initial=0), pa.int32())
+    described = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA).drop_columns("records")
+    return described.append_column("records", pa.ListArray.from_arrays(ends, pa.concat_arrays(records)))

@@ -7,9 +7,9 @@ from collections import defaultdict
 import pytest
 
 from ledgerloom import Rules, Settings, SettingsError, TextRule
-from ledgerloom.analysis import outliers, profiles, screens
-from ledgerloom.analysis.peers import PROFILE
+from ledgerloom.analysis import outliers, peers, profiles, screens
 from ledgerloom.plans.audits import queries as audits
+from ledgerloom.plans.dataset import Dataset
 from ledgerloom.plans.research import queries
 from tests.builders import at, bar, data_folder, form, line, listing, table
 from tests.helpers import assert_same_rows, by_key, data_dir, expected_rows, frame
@@ -105,7 +105,7 @@ def test_estimated_distinct_counts_ignore_repeats_and_row_order(spark):
 def test_nearest_peers_of_the_sample_are_the_true_ones(spark):
     groups = defaultdict(dict)
     for row in expected_rows(data_dir("sf0.01"), "style_profiles"):
-        groups[row["year"], row["category"]][row["company_id"]] = [row[trait] for trait in PROFILE]
+        groups[row["year"], row["category"]][row["company_id"]] = [row[trait] for trait in peers.PROFILE]
     expected = [
         (company, year, position, distance)
         for (year, _), members in groups.items()
@@ -113,6 +113,8 @@ def test_nearest_peers_of_the_sample_are_the_true_ones(spark):
         for position, distance in enumerate(sorted(math.dist(spot, other) for other in members.values())[1:6], 1)
     ]
     assert_same_rows(queries.nearest_peers(spark, data_dir("sf0.01")).drop("peer_id").collect(), expected)
+    in_small_cells = peers.nearest_peers(peers.style_profiles(Dataset(spark, data_dir("sf0.01")).accounts), cell_size=8)
+    assert_same_rows(in_small_cells.drop("peer_id").collect(), expected)
 
 
 def test_multiples_change_only_on_the_day_after_an_arrival(spark, tmp_path):

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import Rules, Settings, SettingsError, cli
+from ledgerloom.plans.ingestion.queries import write_year_partitions
 from ledgerloom.plans.reports.queries import full_run_from_files, full_run_from_tables
 from ledgerloom.rules import STANDARD_CHART
 from ledgerloom.session import materialise
-from tests.builders import data_folder, landed, statement_archive
-from tests.helpers import Stopped, by_key, data_dir, files_under, frame, stopping_before_commit
+from tests.builders import append_rows, data_folder, landed, sample_rows, statement_archive
+from tests.helpers import Stopped, assert_matches_sql, by_key, data_dir, files_under, frame, stopping_before_commit
 
 TICKER_MAP = landed(9, "tickers/x/tickers.csv", b"CNPJ_CIA;TICKER;RAZAO_CVM\nA;AAAAA3;Alfa\n")
 
@@ -92,6 +93,14 @@ def test_a_run_needs_neither_registry_nor_shares_nor_quotes(spark, tmp_path):
     }
 
 
+def test_a_run_from_stored_clean_tables_needs_no_raw_lines_forms_or_bars(spark, tmp_path):
+    cleaned = str(tmp_path / "cleaned")
+    write_year_partitions(spark, data_dir("sf0.001"), Settings(store_buckets=2), cleaned)
+    small_tables = {name: sample_rows(name) for name in ("company_registry", "listings", "account_chart")}
+    metrics = full_run_from_tables(spark, append_rows(tmp_path / "data", **small_tables), Settings(cleaned_dir=cleaned))
+    assert_matches_sql(metrics, data_dir("sf0.001"), "run_metrics")
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = files_under(folder)
