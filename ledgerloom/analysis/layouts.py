@@ -7,7 +7,7 @@ and how large the line tends to be.
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.functions.categories import by_category
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.sql import named, one_of
@@ -17,6 +17,7 @@ from ledgerloom.session import materialise
 
 _FILING = [*COMPANY_YEAR, "category"]
 _WORDING = ["statement", "description"]
+_MISREAD = "NOT account <=> meaning AND agreement > 0.5"
 
 # A category has its own reading of a wording if at least this share of its company-years use it.
 _CUSTOMARY_SHARE = 0.25
@@ -37,19 +38,33 @@ def chart_proposals(labelled: DataFrame, rules: Rules, min_confidence: float = 0
     scales = materialise(lines.groupBy(*_FILING).agg(*named(scale="max(size)")))
     read = skew_join(lines, _readings(_with_log_size(lines, scales), scales), ["category", *_WORDING])
     read = materialise(read.where("account IS NOT NULL OR meaning IS NOT NULL"))
-    served = read.where("account = meaning").select(*_FILING, "meaning").distinct()
-    misread = read.where("NOT account <=> meaning AND agreement > 0.5")
+    claims = materialise(_claims(read, scales, rules))
+    upheld = claims.where(f"agreement * coalesce(fit, 1) >= {min_confidence}")
+    return _as_entries(stacked(claims, _displaced(read, upheld))).where(f"confidence >= {min_confidence}")
+
 
+def _claims(read: DataFrame, scales: DataFrame, rules: Rules) -> DataFrame:
+    """The misread lines that mean a charted account which no rightly worded line fills, with their ``fit``."""
+    served = read.where("account = meaning").select(*_FILING, "meaning").distinct()
     charted = by_category({name: one_of("meaning", sorted(set(rules.chart_of(name).values()))) for name in CATEGORIES})
-    claims = _with_log_size(skew_join(misread.where(charted), served, [*_FILING, "meaning"], "anti"), scales)
+    unserved = skew_join(read.where(f"{_MISREAD} AND {charted}"), served, [*_FILING, "meaning"], "anti")
     deviations = f"(log_size - usual_size) / greatest(spread, {_LEAST_SPREAD}D)"
-    claims = materialise(claims.selectExpr("*", f"exp(-pow({deviations} / 3, 2)) AS fit"))
+    return _with_log_size(unserved, scales).selectExpr("*", f"exp(-pow({deviations} / 3, 2)) AS fit")
 
-    upheld = claims.where(f"agreement * coalesce(fit, 1) >= {min_confidence}")
-    displaced = skew_join(misread, upheld.selectExpr(*_FILING, "meaning AS account").distinct(), [*_FILING, "account"])
-    displaced = displaced.join(upheld, [*_FILING, "account_code"], "anti").drop("meaning")
-    changes = claims.unionByName(displaced, allowMissingColumns=True)
-    entries = changes.groupBy("company_id", "category", "account_code", "current_account", "meaning").agg(
+
+def _displaced(read: DataFrame, claims: DataFrame) -> DataFrame:
+    """The misread lines that hold a claimed account and have no claim of their own."""
+    claimed = claims.selectExpr(*_FILING, "meaning AS account").distinct()
+    holders = skew_join(read.where(_MISREAD), claimed, [*_FILING, "account"])
+    return holders.join(claims, [*_FILING, "account_code"], "anti").drop("meaning")
+
+
+def _as_entries(changes: DataFrame) -> DataFrame:
+    """One row for all the years in which a code needs the same change."""
+    action = "CASE WHEN current_account IS NULL THEN 'ADD' WHEN meaning IS NULL THEN 'DROP' ELSE 'REMAP' END"
+    proposals = changes.selectExpr("*", f"{action} AS action", "meaning AS proposed_account")
+    entry = ("company_id", "category", "account_code", "action", "current_account", "proposed_account")
+    return proposals.groupBy(*entry).agg(
         *named(
             description="max_by(description, year)",
             first_year="min(year)",
@@ -60,15 +75,6 @@ def chart_proposals(labelled: DataFrame, rules: Rules, min_confidence: float = 0
             confidence="avg(agreement) * coalesce(avg(fit), 1)",
         )
     )
-    return entries.where(f"confidence >= {min_confidence}").selectExpr(
-        "company_id",
-        "category",
-        "account_code",
-        "CASE WHEN current_account IS NULL THEN 'ADD' WHEN meaning IS NULL THEN 'DROP' ELSE 'REMAP' END AS action",
-        "current_account",
-        "meaning AS proposed_account",
-        *entries.columns[5:],
-    )
 
 
 def _described_lines(labelled: DataFrame) -> DataFrame:

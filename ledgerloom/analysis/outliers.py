@@ -63,10 +63,10 @@ def clipped_roe_outliers(indicators: DataFrame, deviations: float = 3.0) -> Data
         bounded = values.join(_as_table(spark, unfinished), _GROUP)
         remaining = bounded.where("roe BETWEEN element_at(lows, -1) AND element_at(highs, -1)")
     outside = "zip_with(lows, highs, (low, high) -> roe < low OR roe > high)"
-    judged = values.join(_as_table(spark, list(clippings.values())), _GROUP).selectExpr(
+    tested = values.join(_as_table(spark, list(clippings.values())), _GROUP).selectExpr(
         *values.columns, f"int(array_position({outside}, true)) - 1 AS removed_in", "final_mean", "final_deviation"
     )
-    return judged.where("removed_in > 0")
+    return tested.where("removed_in > 0")
 
 
 def _as_table(spark: SparkSession, clippings: list[_Clipping]) -> DataFrame:

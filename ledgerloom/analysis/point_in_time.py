@@ -69,17 +69,15 @@ def _yearly_timelines(spans: DataFrame, sectors: DataFrame, rules: Rules) -> Dat
         not any(rule.account in _NEEDED for rule in rules.text_rules),
         "point-in-time figures need equity and income to come from the chart, not from text rules",
     )
-    condensed = condense_lines(spans, rules, within=["known_on", "replaced_on"])
-    events = label_condensed(condensed, sectors, rules).selectExpr(
-        "*", "stack(2, known_on, 1, replaced_on, -1) AS (day, change)"
-    )
+    moves = spans.selectExpr("*", "stack(2, known_on, 1, replaced_on, -1) AS (day, change)").where("day IS NOT NULL")
+    events = label_condensed(condense_lines(moves, rules, within=["day", "change"]), sectors, rules)
     slots = {
         f"code_{index}": f"max(IF(account_code = {literal(code)}, struct(change, account, amount), NULL))"
         for index, code in enumerate(sorted(rules.codes(_NEEDED)))
     }
-    by_day = events.where("account IS NOT NULL AND day IS NOT NULL").groupBy(*COMPANY_YEAR, "day")
+    by_day = events.where("account IS NOT NULL").groupBy(*COMPANY_YEAR, "day")
     so_far = "OVER (PARTITION BY company_id, year ORDER BY day ROWS UNBOUNDED PRECEDING)"
-    carried = by_day.agg(*named(change="sum(change)", **slots)).selectExpr(
+    carried = by_day.agg(*named(change="sum(change * lines)", **slots)).selectExpr(
         *COMPANY_YEAR,
         "day",
         f"sum(change) {so_far} AS named_lines",

@@ -60,7 +60,7 @@ def _with_splits(accounts: DataFrame) -> DataFrame:
         f"IF({size} < 3, rint({size} * 2) / 2, rint({size})) AS round_size",
         f"array_compact(array({paid_for})) AS paid_for",
     )
-    judged = signs.selectExpr(
+    tested = signs.selectExpr(
         "*",
         f"""CASE WHEN round_size > 1 AND abs(size / round_size - 1) <= {_ROUND_TOLERANCE}
                       AND array_min(paid_for) IS NOT TRUE THEN 'ROUND_RATIO'
@@ -68,7 +68,7 @@ def _with_splits(accounts: DataFrame) -> DataFrame:
             END AS split_evidence""",
     )
     nominal = "CASE split_evidence WHEN 'ROUND_RATIO' THEN round_size WHEN 'VALUE_UNCHANGED' THEN floor(size + 0.1) END"
-    return judged.selectExpr(*accounts.columns, "split_evidence", f"pow({nominal}, sign(count_move)) AS split_ratio")
+    return tested.selectExpr(*accounts.columns, "split_evidence", f"pow({nominal}, sign(count_move)) AS split_ratio")
 
 
 def _restated(accounts: DataFrame, rules: Rules) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.runs import run_from_files
@@ -24,8 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("ledgerloom")
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = _settings(options)
         command = _run_query if options.command == "run" else _run_landing_folder
         result = command(build_session(options.master), options, settings)
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     if options.save:

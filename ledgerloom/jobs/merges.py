@@ -1,6 +1,6 @@
 """Folding late arrivals into stored tables. Repeating a merge changes nothing, and a stop loses nothing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.quotes import BAR_PRECEDENCE, QUOTE_KEY, QUOTE_NUMBERS, usable_bars
-from ledgerloom.session import materialise
+from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.store import Store
 
@@ -42,12 +42,24 @@ def merge_quotes(store: Store, bars: DataFrame) -> DataFrame:
     return merge_winners(store, usable_bars(bars), QUOTE_KEY, BAR_PRECEDENCE)
 
 
-def yearly_batches(rows: DataFrame, arrival: str, since: datetime) -> Iterator[DataFrame]:
-    """The rows that arrived from ``since`` on, one calendar year at a time, as filters that reach the scan."""
-    late = rows.where(f"{arrival} >= {literal(since)}")
-    for (year,) in sorted(late.selectExpr(f"year({arrival})").distinct().collect()):
-        first, last = datetime.min.replace(year=year), datetime.max.replace(year=year)
-        yield late.where(f"{arrival} >= {literal(first)} AND {arrival} <= {literal(last)}")
+def load_in_batches(
+    store: Store, candidates: DataFrame, key: Sequence[str], order: str, cutoff: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Start a store with the candidates whose ``arrival`` is before ``cutoff``, and merge in the rest year by year.
+
+    Returns the starting and the final table. The late rows are set apart once, so that no batch
+    reads the whole input again.
+    """
+    early = best_per_key(candidates.where(f"arrival < {literal(cutoff)}").drop("arrival"), key, order)
+    _, late = side_by_side(
+        store.spark,
+        lambda: store.replace(early),
+        lambda: materialise(candidates.where(f"arrival >= {literal(cutoff)}")),
+    )
+    before = store.read()
+    for (year,) in sorted(late.selectExpr("year(arrival)").distinct().collect()):
+        merge_winners(store, late.where(f"year(arrival) = {year}").drop("arrival"), key, order)
+    return before, store.read()
 
 
 def filing_changes(before: DataFrame, after: DataFrame) -> DataFrame:

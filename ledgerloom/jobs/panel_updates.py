@@ -4,7 +4,7 @@ The unrounded accounts are stored beside the panel. An update reconciles only th
 got new lines, and takes the years that its lags look back on from those stored accounts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -44,10 +44,15 @@ class StoredPanel:
         """
         key = list(COMPANY_YEAR)
         touched = materialise(candidate_lines(late_lines, self.settings).select(*key).distinct())
-        fresh = self._accounts(skew_join(candidate_lines(lines, self.settings), touched, key, "semi"))
         companies = touched.groupBy("company_id").agg(*named(from_year="min(year)"))
-        last_year = self.settings.years[-1]
-        affected = companies.selectExpr("company_id", f"explode(sequence(from_year, {last_year})) AS year")
+        first, last = touched.selectExpr("min(year)", "max(year)").first()
+        if first is None:
+            return companies
+        # Narrowing the years lets the scan skip the files of all others.
+        rivals = candidate_lines(lines, replace(self.settings, start_year=first, end_year=last + 1))
+        fresh = self._accounts(skew_join(rivals, touched, key, "semi"))
+        onward = f"explode(sequence(from_year, {self.settings.years[-1]})) AS year"
+        affected = companies.selectExpr("company_id", onward)
         kept = self.warehouse.accounts.read().join(companies, "company_id", "semi").join(touched, key, "anti")
         rows = skew_join(self._panel(kept.unionByName(fresh)), affected, key, "semi")
         side_by_side(

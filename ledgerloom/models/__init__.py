@@ -1,4 +1,4 @@
-"""Models that are trained and applied on Spark. Each is judged on data that it was not trained on."""
+"""Models that are trained and applied on Spark. Each is scored on data that it was not trained on."""
 
 # The last fiscal year that the models learn from by default. Later years are predicted.
 LAST_TRAINING_YEAR = 2019

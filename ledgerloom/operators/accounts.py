@@ -31,6 +31,7 @@ def _wording_matches(rule: TextRule) -> str:
 
 
 def _match_column(rule: TextRule) -> str:
+    """The column in which condensed lines keep a rule's verdict. Equal rules of two rule sets share it."""
     return f"matches_{rule.account}_{hashlib.sha256(repr(rule).encode()).hexdigest()[:8]}"
 
 
@@ -78,11 +79,11 @@ def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str]
     """
     charted = one_of("account_code", sorted(set().union(*(rules.codes() for rules in rule_sets))))
     matches = {_match_column(rule): _wording_matches(rule) for rules in rule_sets for rule in rules.text_rules}
-    judged = filings.selectExpr("*", "upper(account_desc) AS description").selectExpr(
+    tested = filings.selectExpr("*", "upper(account_desc) AS description").selectExpr(
         *COMPANY_YEAR, *within, f"IF({charted}, account_code, NULL) AS chart_code", *aliased(matches), "amount"
     )
-    totals = judged.groupBy(*COMPANY_YEAR, *within, "chart_code", *matches).agg(*named(amount="sum(amount)"))
-    return totals.withColumnRenamed("chart_code", "account_code")
+    alike = tested.groupBy(*COMPANY_YEAR, *within, "chart_code", *matches)
+    return alike.agg(*named(amount="sum(amount)", lines="count(*)")).withColumnRenamed("chart_code", "account_code")
 
 
 def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:

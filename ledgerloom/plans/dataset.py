@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import accounts, companies, filings, indicators, panel, quality, quotes, shares, valuation
 from ledgerloom.rules import Chart, Rules
-from ledgerloom.session import materialise, with_speed_defaults, work_folder
+from ledgerloom.session import materialise, side_by_side, with_speed_defaults, work_folder
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.tables import load_chart, read_table, stream_table
 
@@ -103,6 +103,16 @@ class Dataset:
         """The prices per ticker and year."""
         return quotes.quote_years(self.quotes)
 
+    @cached_property
+    def quoted_years(self) -> DataFrame:
+        """The years in which each ticker has a quote."""
+        return self.bars.selectExpr("ticker", "year(trade_date) AS year").distinct()
+
+    @cached_property
+    def closes(self) -> DataFrame:
+        """Each ticker's latest close."""
+        return quotes.latest_closes_of_bars(self.bars)
+
     @cached_property
     def labelled(self) -> DataFrame:
         """The filings with their accounts."""
@@ -118,9 +128,14 @@ class Dataset:
         """The wide accounts with their share counts."""
         return accounts.company_accounts(self.filings, self.sectors, self.rules, self.shares)
 
-    def reuse_accounts(self) -> None:
-        """Compute the accounts once now, for a query that would otherwise read the filings repeatedly."""
-        self.accounts = self.accounts_with_shares = materialise(self.accounts_with_shares)
+    def reduce_once(self) -> None:
+        """Reduce filings and quotes to yearly rows now, for a query that would otherwise read them repeatedly."""
+        company_years, ticker_years = side_by_side(
+            self.spark, lambda: materialise(self.accounts_with_shares), lambda: materialise(self.quote_years)
+        )
+        self.accounts = self.accounts_with_shares = company_years
+        self.quoted_years = self.quote_years = ticker_years
+        self.closes = quotes.latest_closes(ticker_years)
 
     def _accounts_for(self, figures: Sequence[str]) -> DataFrame:
         return self.accounts if indicators.NEED_SHARE_COUNTS.isdisjoint(figures) else self.accounts_with_shares
@@ -144,14 +159,12 @@ class Dataset:
 
     def snapshot(self) -> DataFrame:
         """The current snapshot."""
-        closes = quotes.latest_closes_of_bars(self.bars)
         figures = self.panel(valuation.SNAPSHOT_INPUTS)
-        return valuation.current_snapshot(figures, self.tickers, closes, self.settings.as_of)
+        return valuation.current_snapshot(figures, self.tickers, self.closes, self.settings.as_of)
 
     def history_stats(self) -> DataFrame:
         """Each ticker's span of filings and quotes."""
-        quoted = self.bars.selectExpr("ticker", "year(trade_date) AS year").distinct()
-        return quality.history_stats(self.panel([]), quoted)
+        return quality.history_stats(self.panel([]), self.quoted_years)
 
     def quality_report(self) -> DataFrame:
         """The quality report."""

@@ -16,7 +16,7 @@ FACTORS = ("gross_profitability", "accrual_ratio", "cash_conversion", "earnings_
 def value_quality_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 100 most attractive industrial tickers: financially strongest first, then cheapest."""
     data = Dataset(spark, data_dir, settings)
-    data.reuse_accounts()
+    data.reduce_once()
     scores = data.indicators("f_score", "altman_z", "beneish_m")
     return screens.value_quality_screen(data.snapshot(), data.quality_report(), scores)
 
@@ -29,7 +29,7 @@ def sector_peer_ranks(spark: SparkSession, data_dir: str, settings: Settings = D
 def sector_benchmarks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Yearly totals and typical returns of listed companies by sector, by category and overall."""
     data = Dataset(spark, data_dir, settings)
-    data.reuse_accounts()
+    data.reduce_once()
     caps = with_year_end_market_cap(data.panel(SHARE_COUNTS), data.tickers, data.quote_years)
     return peers.sector_benchmarks(data.accounts, caps)
 

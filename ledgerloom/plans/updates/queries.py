@@ -12,8 +12,8 @@ from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import literal
 from ledgerloom.jobs import merges
 from ledgerloom.jobs.panel_updates import StoredPanel
-from ledgerloom.operators.filings import candidate_lines, winning_lines
-from ledgerloom.operators.quotes import usable_bars, winning_bars
+from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
+from ledgerloom.operators.quotes import BAR_PRECEDENCE, QUOTE_KEY, usable_bars
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -32,12 +32,9 @@ def merge_restated_filings(
 ) -> DataFrame:
     """Merge new and refiled lines into the stored filings, a year of arrivals at a time, and list what changed."""
     data = Dataset(spark, data_dir, settings)
-    lines, store = data.table("filing_lines"), data.warehouse(output_dir).filings
-    store.replace(winning_lines(candidate_lines(lines.where(f"received_at < {literal(cutoff)}"), settings)))
-    before = store.read()
-    for batch in merges.yearly_batches(lines, "received_at", cutoff):
-        merges.merge_filings(store, batch, settings)
-    return merges.filing_changes(before, store.read())
+    lines = candidate_lines(data.table("filing_lines"), settings, keep=["received_at"])
+    arrivals, store = lines.withColumnRenamed("received_at", "arrival"), data.warehouse(output_dir).filings
+    return merges.filing_changes(*merges.load_in_batches(store, arrivals, LINE_KEY, LINE_PRECEDENCE, cutoff))
 
 
 def merge_daily_quotes(
@@ -49,12 +46,9 @@ def merge_daily_quotes(
 ) -> DataFrame:
     """Merge new and corrected quotes into the stored history, and count each ticker's new and changed days."""
     data = Dataset(spark, data_dir, settings)
-    bars, store = data.table("daily_quotes"), data.warehouse(output_dir).quotes
-    store.replace(winning_bars(usable_bars(bars.where(f"fetched_at < {literal(cutoff)}"))))
-    before = store.read()
-    for batch in merges.yearly_batches(bars, "fetched_at", cutoff):
-        merges.merge_quotes(store, batch)
-    return merges.quote_changes(before, store.read())
+    arrivals = usable_bars(data.table("daily_quotes")).selectExpr("*", "fetched_at AS arrival")
+    store = data.warehouse(output_dir).quotes
+    return merges.quote_changes(*merges.load_in_batches(store, arrivals, QUOTE_KEY, BAR_PRECEDENCE, cutoff))
 
 
 def incremental_panel_update(

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from ledgerloom.rules import Rules, SettingsError, TextRule, require
+from ledgerloom.rules import ACCOUNTS, CATEGORIES, Rules, SettingsError, TextRule, require
 
 # The fiscal years that a run may cover. This also bounds every per-company window.
 EARLIEST_YEAR = 2000
@@ -86,8 +86,12 @@ def parse_settings(toml: str) -> Settings:
         rules = values.pop("rules", {})
         if "text_rules" in rules:
             rules["text_rules"] = tuple(TextRule(**rule) for rule in rules["text_rules"])
+        for category, entries in rules.get("chart", {}).items():
+            require(category in CATEGORIES, f"the chart names an unknown category, {category}")
+            for code, account in entries.items():
+                require(account in ACCOUNTS, f"code {code} of {category} needs quotes and a known account")
         return Settings(rules=Rules(**rules), quality=QualityLimits(**values.pop("quality", {})), **values)
-    except (tomllib.TOMLDecodeError, TypeError) as error:
+    except (tomllib.TOMLDecodeError, TypeError, AttributeError) as error:
         raise SettingsError(f"invalid settings: {error}") from error
 
 

@@ -204,8 +204,8 @@ def member_checks(blocks: DataFrame, feed: Feed) -> DataFrame:
 
 def findings(blocks: DataFrame, feed: Feed) -> DataFrame:
     """Everything that reading skips or cannot use, one row per file, member or line, with the reason."""
-    judged = blocks.selectExpr("*", f"{feed.missing_columns} AS missing")
-    lines = _with_fields(judged, feed, "explode_outer(CASE WHEN size(missing) = 0 THEN records END)")
+    tested = blocks.selectExpr("*", f"{feed.missing_columns} AS missing")
+    lines = _with_fields(tested, feed, "explode_outer(CASE WHEN size(missing) = 0 THEN records END)")
     keyless = " OR ".join(is_blank(_value(feed, key)) for key in feed.keys) or "false"
     return lines.selectExpr(
         "file_id",

@@ -1,6 +1,6 @@
 """The one step of ingestion that Spark has no built-in for: opening ZIP archives held in a column.
 
-Tasks stream each CSV member out as bounded blocks of records. Finding columns, judging headers and
+Tasks stream each CSV member out as bounded blocks of records. Finding columns, checking headers and
 cleaning values all happen in Spark afterwards.
 """
 

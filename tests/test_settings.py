@@ -44,6 +44,10 @@ def test_settings_are_read_from_toml():
         "not toml",
         "quality.min_filing_years = -1",
         "rules.tax_rate = 34",
+        "rules.chart = 1",
+        "rules.chart.SHOP = {'1' = 'cash'}",
+        "rules.chart.BANK = {'1' = 'csah'}",
+        "rules.chart.BANK = {1.01 = 'cash'}",
         "rules.bank_keywords = []",
         "rules.insurer_keywords = ['']",
         "rules.text_rules = [{account = 'luck', needs = [['X']]}]",
