@@ -16,9 +16,10 @@ from ledgerloom.rules import require
 
 # These change speed only, never results.
 SPEED_DEFAULTS = {
-    # Filing lines compress to about five bytes each, so the stock 4 MB floor on a scan task's
-    # input would hand a million lines to one core while the others idle.
+    # Filing lines compress to about five bytes each, so the stock floors on a task's input would
+    # hand a million lines to one core while the others idle.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never optimises a larger method, and an eighty-column projection generates one. Above
     # this limit Spark splits the work into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -29,6 +30,8 @@ SPEED_DEFAULTS = {
 # What can only be set before a session starts.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that no DataFrame uses any more, which long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run generates several hundred classes. With the stock 100 they are compiled over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,9 @@ cleaning values all happen in Spark afterwards.
 
 import csv
 import io
+import lzma
 import re
+import struct
 import sys
 import zipfile
 import zlib
@@ -38,7 +40,8 @@ _SEPARATOR = ";"
 _BLOCK_BYTES = 1 << 20
 _BLOCK_RECORDS = 10_000
 _RECORD = pa.list_(pa.string())
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError)
+_END_RECORD = b"PK\x05\x06"
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
 
 
 @dataclass(frozen=True)
@@ -85,11 +88,10 @@ class Packaging:
         if self.members is None:
             return None
         try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                damaged = archive.testzip()
-        except _ZIP_ERRORS as error:
+            _verify_archive(content)
+        except _DAMAGE as error:
             return f"not a complete ZIP archive: {error}"
-        return damaged and f"member {damaged} is damaged"
+        return None
 
     def _texts(self, content: bytes, year: int | None) -> Iterator[tuple[str, IO[bytes]]]:
         if self.members is None:
@@ -102,6 +104,19 @@ class Packaging:
                     yield entry.filename, archive.open(entry)
 
 
+def _verify_archive(content: bytes) -> None:
+    """Raise unless every member that the archive announces is there and matches its checksum."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        # zipfile stops silently at a damaged directory entry, so the count in the end record is checked too.
+        (announced,) = struct.unpack_from("<H", content, content.rfind(_END_RECORD) + 10)
+        if len(archive.infolist()) < announced:
+            raise zipfile.BadZipFile("its directory is incomplete")
+        for entry in archive.infolist():
+            with archive.open(entry) as member:
+                while member.read(_BLOCK_BYTES):
+                    pass
+
+
 def _plain_records(text: IO[str]) -> Iterator[tuple[list[str], pa.Array]]:
     """Blocks of the non-empty lines of a text whose quotes mean nothing; always at least one block."""
     header = text.readline().removesuffix("\n").removesuffix("\r").split(_SEPARATOR)

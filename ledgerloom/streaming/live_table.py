@@ -34,6 +34,9 @@ class LiveTable:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.result.exists():
+            # A feed without any file yet starts no batch.
+            self.apply(no_rows(self.warehouse.spark, self.updates.schema))
         return self.result.read()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:

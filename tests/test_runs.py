@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from ledgerloom import Rules, Settings, SettingsError, cli
 from ledgerloom.plans.ingestion.queries import write_year_partitions
 from ledgerloom.plans.reports.queries import full_run_from_files, full_run_from_tables
 from ledgerloom.rules import STANDARD_CHART
-from ledgerloom.session import materialise
+from ledgerloom.session import materialise, shared_folder
 from tests.builders import append_rows, data_folder, landed, sample_rows, statement_archive
 from tests.helpers import Stopped, assert_matches_sql, by_key, data_dir, files_under, frame, stopping_before_commit
 
@@ -104,8 +105,16 @@ def test_a_run_from_stored_clean_tables_needs_no_raw_lines_forms_or_bars(spark,
 def test_lineage_is_cut_in_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = files_under(folder)
-    assert materialise(spark.range(5)).count() == 5
-    assert files_under(folder) > before
+    kept = materialise(spark.range(5, numPartitions=3))
+    assert sum(path.name.startswith("part-") for path in files_under(folder) - before) == 3
+    assert kept.count() == 5
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
 
 
 def test_the_command_line_publishes_from_a_folder_of_downloads(spark, warehouse, tmp_path):

@@ -68,3 +68,11 @@ def test_a_late_day_joins_two_spells_while_the_stream_runs(spark, warehouse, tmp
         assert by_key(spells.result.read(), "ticker", "sessions") == {"AAAAA3": 3}
     finally:
         running.stop()
+
+
+def test_a_feed_may_start_without_files(spark, tmp_path):
+    folder, out = tmp_path / "data", str(tmp_path / "out")
+    (folder / "daily_quotes.parquet").mkdir(parents=True)
+    assert queries.stream_yearly_prices(spark, str(folder), output_dir=out).count() == 0
+    append_rows(folder, daily_quotes=[bar()])
+    assert queries.stream_yearly_prices(spark, str(folder), output_dir=out).count() == 1
