@@ -100,6 +100,7 @@ def catalogue(rules: Rules) -> dict[str, dict[str, str]]:
         "beneish": trends.BENEISH,
         "growth": trends.GROWTH,
         "earnings": trends.EARNINGS_FACTORS,
+        "other": {"lt_leverage": trends.LT_LEVERAGE},
     }
 
 

@@ -16,6 +16,7 @@ GROSS_MARGIN = ratio("gross_profit", "revenue")
 ASSET_TURNOVER = ratio("revenue", "total_assets")
 CURRENT_RATIO = ratio("current_assets", "current_liabilities")
 ACCRUAL_RATIO = ratio("net_income - cfo", "total_assets")
+LT_LEVERAGE = ratio("lt_debt", "total_assets")
 GROSS_DEBT = "(st_debt + lt_debt)"
 
 
@@ -67,7 +68,7 @@ _PIOTROSKI_TESTS = (
     "cfo > 0",
     _against_prior(ROA, ">"),
     "cfo > net_income",
-    _against_prior(ratio("lt_debt", "total_assets"), "<"),
+    _against_prior(LT_LEVERAGE, "<"),
     _against_prior(CURRENT_RATIO, ">"),
     _against_prior("shares", "<="),
     _against_prior(GROSS_MARGIN, ">"),

@@ -27,6 +27,11 @@ SNAPSHOT_COLUMNS = (
 )
 
 
+def simple_market_cap(price: str) -> str:
+    """All of a company's shares at one ticker's ``price``, where both are positive."""
+    return if_positive(f"shares * {price}", "shares", price)
+
+
 def class_prices(prices: DataFrame, tickers: DataFrame, price: str, period: Sequence[str]) -> DataFrame:
     """The highest ``price`` of each share class, per company and period."""
     highest = {column: f"max(IF(share_class = '{name}', {price}, NULL))" for column, name in CLASS_PRICES.items()}
@@ -45,10 +50,11 @@ def with_market_cap(
     """
     own_price = rows.join(prices, ["ticker", *period], "left")
     priced = skew_join(own_price, class_prices(prices, tickers, price, period), ["company_id", *period], "left")
-    estimates = [f"shares * {price}"]
-    if {"common_shares", "preferred_shares"} <= set(rows.columns):
-        estimates.insert(0, "coalesce(common_shares * on_price, 0D) + coalesce(preferred_shares * pn_price, 0D)")
-    return priced.selectExpr("*", f"coalesce({', '.join(if_positive(cap, cap) for cap in estimates)}) AS market_cap")
+    if not {"common_shares", "preferred_shares"} <= set(rows.columns):
+        return priced.selectExpr("*", f"{simple_market_cap(price)} AS market_cap")
+    by_class = "coalesce(common_shares * on_price, 0D) + coalesce(preferred_shares * pn_price, 0D)"
+    estimates = ", ".join(if_positive(cap, cap) for cap in (by_class, f"shares * {price}"))
+    return priced.selectExpr("*", f"coalesce({estimates}) AS market_cap")
 
 
 def _multiples(price: str) -> dict[str, str]:
@@ -92,6 +98,12 @@ def value_at_latest_close(latest: DataFrame, tickers: DataFrame, closes: DataFra
     return with_market_cap(latest, tickers, closes, "price", []).selectExpr(*aliased(shown))
 
 
-def current_snapshot(panel: DataFrame, tickers: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
-    """Value each ticker's latest fiscal year at its latest close, however old that is."""
-    return value_at_latest_close(latest_fiscal_years(panel), tickers, closes, as_of)
+def current_snapshot(panel: DataFrame, tickers: DataFrame, closes: DataFrame | None, as_of: date) -> DataFrame:
+    """Value each ticker's latest fiscal year at its latest close, however old that is.
+
+    Without ``closes``, the panel must be a valued one, and that year's year-end price stands in.
+    """
+    latest = latest_fiscal_years(panel.drop(*VALUATION_COLUMNS))
+    if closes is None:
+        closes = latest.selectExpr("ticker", "date(NULL) AS quote_date", "year_end_price AS price")
+    return value_at_latest_close(latest, tickers, closes, as_of)

@@ -10,3 +10,5 @@ JOIN piotroski_f_score USING (company_id, year, category)
 JOIN beneish_m_score USING (company_id, year, category)
 JOIN growth_rates USING (company_id, year, category)
 JOIN earnings_factors USING (company_id, year, category)
+JOIN (SELECT company_id, year, lt_debt / nullif(total_assets, 0) AS lt_leverage FROM company_accounts)
+    USING (company_id, year)

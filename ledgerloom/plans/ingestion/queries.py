@@ -9,7 +9,7 @@ from ledgerloom.operators.quotes import QUOTE_COLUMNS
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
-from ledgerloom.sources.landed import STATEMENTS
+from ledgerloom.sources.landed import SHARES, STATEMENTS
 
 
 def scan_statement_archives(
@@ -22,6 +22,12 @@ def scan_statement_archives(
     return landed.with_stripped_keys(landed.statement_lines(blocks))
 
 
+def scan_share_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw forms in the latest copy of every share-form archive, to trace a count back to its source."""
+    files = Dataset(spark, data_dir).table("landed_files")
+    return landed.share_form_lines(landed.read_latest(files, SHARES))
+
+
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ingestion: each file, member and line of the latest copies that would be lost, and why."""
     files = Dataset(spark, data_dir).table("landed_files")

@@ -54,3 +54,11 @@ def consolidated_market_cap(spark: SparkSession, data_dir: str, settings: Settin
     data = Dataset(spark, data_dir, settings)
     valued = valuation.with_year_end_market_cap(data.panel(SHARE_COUNTS), data.tickers, data.quote_years)
     return valued.select("ticker", "year", "company_id", *valuation.CLASS_PRICES, "market_cap")
+
+
+def simple_market_cap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All shares at each ticker's own year-end price, and by how much that misstates the company's value."""
+    data = Dataset(spark, data_dir, settings)
+    valued = valuation.with_year_end_market_cap(data.panel(SHARE_COUNTS), data.tickers, data.quote_years)
+    simple = valuation.simple_market_cap("year_end_price")
+    return valued.selectExpr("ticker", "year", f"{simple} AS simple_cap", f"{simple} / market_cap - 1 AS misstatement")

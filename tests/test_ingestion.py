@@ -103,6 +103,11 @@ def test_scanned_lines_are_those_of_a_plain_reader(spark, delivered, plain):
     assert_same_rows(queries.scan_statement_archives(spark, delivered).collect(), expected)
 
 
+def test_scanned_forms_are_those_of_a_plain_reader(spark, delivered, plain):
+    expected = [tuple(row.values()) for row in plain["share_forms"]]
+    assert_same_rows(queries.scan_share_archives(spark, delivered).drop("file_id").collect(), expected)
+
+
 def test_header_checks_are_those_of_a_plain_reader(spark, delivered, files):
     expected = [row for file in files if file["dataset"] == "statements" for row in plain_reader.header_checks(file)]
     assert_same_rows(queries.check_filing_headers(spark, delivered).collect(), expected)
