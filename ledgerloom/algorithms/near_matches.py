@@ -59,14 +59,20 @@ def _probe_blocks(texts: DataFrame, group: str) -> DataFrame:
 
 
 def _variant_blocks(members: DataFrame, crowded: DataFrame, group: str) -> DataFrame:
-    """A block for each way of deleting up to two characters from a crowded text. Place 0 deletes nothing."""
-    variants = skew_join(members, crowded, ["block"], "semi").select(group, "text").distinct()
-    variants = variants.selectExpr("*", "text AS variant", "length(text) + 1 AS place")
-    for _ in range(_MAX_EDITS):
-        cuts = variants.selectExpr(group, "text", "variant", "explode(sequence(0, greatest(place - 1, 0))) AS place")
-        shortened = "left(variant, place - 1) || substring(variant, place + 1)"
-        variants = cuts.selectExpr(group, "text", f"{shortened} AS variant", "place")
-    return variants.selectExpr(group, "text", f"xxhash64({group}, variant) AS block").distinct()
+    """A block for each distinct result of deleting up to two characters from a crowded text."""
+    # Each text becomes hundreds of rows, so the texts are spread more widely than their size suggests.
+    slots = members.sparkSession.sparkContext.defaultParallelism
+    texts = skew_join(members, crowded, ["block"], "semi").select(group, "text").repartition(slots, "text").distinct()
+    variant = f"xxhash64({group}, {_without('once', 'second')})"
+    variants = f"""flatten(transform(
+        transform(sequence(0, length(text)), first -> {_without("text", "first")}),
+        (once, first) -> transform(sequence(0, greatest(first - 1, 0)), second -> {variant})))"""
+    return texts.selectExpr(group, "text", f"explode(array_distinct({variants})) AS block")
+
+
+def _without(text: str, place: str) -> str:
+    """``text`` less its character at ``place``. Place 0 deletes nothing."""
+    return f"left({text}, {place} - 1) || substring({text}, {place} + 1)"
 
 
 def _verified(probes: DataFrame, entries: DataFrame, group: str) -> DataFrame:
