@@ -29,7 +29,7 @@ def kmeans(points: DataFrame, axes: Sequence[str], clusters: int, seed: int = 0)
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
     random = np.random.default_rng(seed)
     trials = [_fit_histogram(cells, weights, min(clusters, len(cells)), random) for _ in range(_RESTARTS)]
-    centres, means = _refine(points, axes, min(trials, key=lambda trial: trial[0])[1])
+    centres, means = refine_centres(points, axes, min(trials, key=lambda trial: trial[0])[1])
     assigned = points.selectExpr("*", f"{_nearest(axes, centres)} AS cluster")
     return assigned.selectExpr("*", f"sqrt({_squared_distances(axes, means)}[cluster]) AS distance")
 
@@ -70,12 +70,11 @@ def _fit_histogram(
     return float(weights @ ((cells - centres[owners]) ** 2).sum(axis=1)), centres
 
 
-def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def refine_centres(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd passes, each one aggregate. Returns settled centres and the means of the rows they attract."""
     previous = None
     while True:
         moved = "true" if previous is None else f"cluster != {_nearest(axes, previous)}"
-        outlier = f"max(struct(array_min({_squared_distances(axes, centres)}), array({', '.join(axes)})))"
         by_cluster = points.selectExpr(*axes, f"{_nearest(axes, centres)} AS cluster").groupBy("cluster")
         found = sorted(by_cluster.agg(*named(mean=_mean(axes), size="count(*)", moved=f"count_if({moved})")).collect())
         if sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found):
@@ -84,7 +83,13 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> tupl
             previous, centres = centres, np.array([row.mean for row in found])
         else:
             deserted = min(set(range(len(centres))) - {row.cluster for row in found})
-            previous, centres[deserted] = None, points.selectExpr(outlier).first()[0][1]
+            previous, centres[deserted] = None, _loneliest_point(points, axes, centres)
+
+
+def _loneliest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> list[float]:
+    """The point farthest from all centres, where a centre that attracts no row is put to use."""
+    gap = f"array_min({_squared_distances(axes, centres)})"
+    return points.selectExpr(f"max(struct({gap} AS gap, array({', '.join(axes)}) AS point)).point").first()[0]
 
 
 def _mean(axes: Sequence[str]) -> str:

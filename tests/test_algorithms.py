@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.algorithms.components import component_roots
-from ledgerloom.algorithms.kmeans import kmeans
+from ledgerloom.algorithms.kmeans import kmeans, refine_centres
 from ledgerloom.algorithms.near_matches import near_matches
 from ledgerloom.algorithms.neighbours import nearest_neighbours
 from ledgerloom.algorithms.ranking import medians, with_ranks
@@ -109,3 +109,9 @@ def test_kmeans_is_settled_and_close_to_the_best_of_many_starts(spark, points):
     found = np.array(kmeans(rows, rows.columns, 6).select(*rows.columns, "cluster", "distance").collect())
     assert len(found) == len(points)
     assert_good_clustering(found[:, :4], found[:, 4].astype(int), found[:, 5])
+
+
+def test_a_centre_that_attracts_nothing_moves_to_the_farthest_point(spark):
+    rows = frame(spark, "a double", [(0.0,), (0.2,), (0.9,)])
+    _, means = refine_centres(rows, ["a"], np.array([[0.1], [50.0]]))
+    assert means.ravel() == pytest.approx([0.1, 0.9])
