@@ -1,0 +1,171 @@
+"""Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
+
+A vector's components are its terms. Candidates are cut into blocks of neighbouring ids, and each
+block keeps every term's extremes. From these a query bounds the best score in each block, visits
+the blocks from the highest bound down, and stops when the bound falls below its k-th score.
+
+Neither side is broadcast. A task gets one shard of the candidates and one group of the queries, both
+of bounded size, and passes on only k rows per query.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.algorithms.winners import top_per_key
+from ledgerloom.llm.arrays import run_edges
+from ledgerloom.llm.tasks import ship_package
+from ledgerloom.rules import require
+
+# Below this squared length, scores and the bounds of the largest blocks fit into 64 bits.
+_MAX_SQUARED_LENGTH = 2.0**57
+_MAX_BLOCK_SIZE = 1_024
+_NO_SCORE = np.iinfo(np.int64).min
+# Together these bound the scores that a task holds at once.
+_QUERIES_AT_ONCE = 512
+_ROWS_PER_WAVE = 4_096
+
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+
+
+def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
+    """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of floor(scale * x).
+
+    Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors
+    so long that a score could overflow: from a length of about 380 million, after scaling.
+    """
+    squared_length = F.expr(f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))")
+    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
+
+
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 32, task_rows: int = 16_384) -> DataFrame:
+    """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+    Both inputs come from ``quantise``. Ties go to the smaller id, and a query never finds a candidate
+    with its own id. A shorter or empty vector counts as filled with zeros. A repeated candidate can
+    take several ranks; of queries with the same id, the one with the smallest vector is asked. If
+    either side is empty, so is the result.
+
+    Args:
+        block_size: The candidates of a block. Smaller blocks have tighter bounds and cost more to order.
+        task_rows: About how many candidates, and how many queries, meet in one task.
+    """
+    require(k > 0 and task_rows > 0, "k and task_rows must be positive")
+    require(0 < block_size <= _MAX_BLOCK_SIZE, f"block_size must be from 1 to {_MAX_BLOCK_SIZE}")
+    ship_package(queries.sparkSession)
+    asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    groups, shards = (max(1, -(-side.count() // task_rows)) for side in (queries, candidates))
+    query_tiles = asked.selectExpr(
+        f"explode(sequence(0L, {shards - 1})) AS shard",
+        f"pmod(xxhash64(vec_id), {groups}) AS query_group",
+        "vec_id AS query_id",
+        "vector AS query",
+    )
+    candidate_tiles = candidates.selectExpr(
+        f"pmod(xxhash64(vec_id DIV {block_size}), {shards}) AS shard",
+        f"explode(sequence(0L, {groups - 1})) AS query_group",
+        "vec_id",
+        "vector",
+    )
+    tiles = query_tiles.groupBy("shard", "query_group").cogroup(candidate_tiles.groupBy("shard", "query_group"))
+    hits = tiles.applyInArrow(
+        lambda left, right: _search_tile(left, right, k, block_size), "query_id bigint, vec_id bigint, score bigint"
+    )
+    best = top_per_key(hits, ["query_id"], "score DESC, vec_id", k)
+    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
+
+
+@dataclass
+class Leaders:
+    """Per query, the k best ``scores`` so far and the index ``rows`` that have them, best first."""
+
+    scores: np.ndarray
+    rows: np.ndarray
+    blocks_scored: int = 0
+
+    def admit(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored blocks: for each of ``queries``, a line of ``rows`` and their ``scores``."""
+        count, k = self.scores.shape
+        kth_score, kth_row = self.scores[queries, -1:], self.rows[queries, -1:]
+        better = np.nonzero((scores > kth_score) | (scores == kth_score) & (rows < kth_row))
+        owners = np.concatenate([np.repeat(np.arange(count), k), queries[better[0]]])
+        all_scores = np.concatenate([self.scores.ravel(), scores[better]])
+        all_rows = np.concatenate([self.rows.ravel(), rows[better]])
+        order = np.lexsort((all_rows, ~all_scores, owners))
+        best = order[run_edges(owners[order])[:-1, None] + np.arange(k)]
+        self.scores, self.rows = all_scores[best], all_rows[best]
+        self.blocks_scored += len(queries)
+
+
+class BlockIndex:
+    """Vectors in ascending id order: a forward index per block, and each block's highest and lowest terms."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> None:
+        self.ids = ids
+        # Copies of the last vector fill its block without loosening the bounds.
+        filled = np.minimum(np.arange(len(ids) + -len(ids) % block_size), len(ids) - 1).reshape(-1, block_size)
+        self._forward, self._block_ids = vectors[filled], ids[filled]
+        self._highest, self._lowest = self._forward.max(axis=1), self._forward.min(axis=1)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Leaders:
+        """All queries advance through their own order of blocks together, in waves that double in size."""
+        bounds = (np.maximum(queries, 0) @ self._highest.T + np.minimum(queries, 0) @ self._lowest.T).astype(np.int64)
+        order = np.argsort(-bounds, axis=1, kind="stable")
+        leaders = Leaders(np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), -1))
+        done, largest_wave = 0, _ROWS_PER_WAVE // self._forward.shape[1]
+        while True:
+            wave = order[:, done : done + min(done + 1, largest_wave)]
+            # A block whose bound equals the k-th score may still hold a tie with a smaller id.
+            asking, places = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= leaders.scores[:, -1:])
+            if not len(asking):
+                return leaders
+            by_block = np.argsort(wave[asking, places], kind="stable")
+            asking, blocks = asking[by_block], wave[asking, places][by_block]
+            leaders.admit(asking, *self._score(query_ids, queries, asking, blocks))
+            done += wave.shape[1]
+
+    def _score(
+        self, query_ids: np.ndarray, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One matrix product per block, for all queries that ask for it."""
+        block_size = self._forward.shape[1]
+        scores = np.empty((len(blocks), block_size), np.int64)
+        edges = run_edges(blocks).tolist()
+        for first, end in zip(edges, edges[1:]):
+            scores[first:end] = queries[asking[first:end]] @ self._forward[blocks[first]].T
+        rows = blocks[:, None] * block_size + np.arange(block_size)
+        scores[(rows >= len(self.ids)) | (self._block_ids[blocks] == query_ids[asking, None])] = _NO_SCORE
+        return rows, scores
+
+
+def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+    """Lists as matrices of one width. Doubles multiply faster, and are used where every sum stays exact."""
+    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
+    values = [pc.list_flatten(side).to_numpy() for side in sides]
+    width = max(int(each.max()) for each in lengths)
+    largest = max(int(np.abs(each).max(initial=0)) for each in values)
+    matrices = [np.zeros((len(side), width), np.float64 if width * largest**2 < 2**53 else np.int64) for side in sides]
+    for matrix, length, flat in zip(matrices, lengths, values):
+        matrix[np.arange(width) < length[:, None]] = flat
+    return matrices
+
+
+def _search_tile(asked: pa.Table, shard: pa.Table, k: int, block_size: int) -> pa.Table:
+    if not asked.num_rows or not shard.num_rows:
+        return _HITS.empty_table()
+    shard = shard.sort_by("vec_id")
+    queries, vectors = _matrices(asked["query"], shard["vector"])
+    index, query_ids = BlockIndex(shard["vec_id"].to_numpy(), vectors, block_size), asked["query_id"].to_numpy()
+    hits = []
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        leaders = index.search(query_ids[some], queries[some], k)
+        found = np.nonzero(leaders.rows >= 0)
+        columns = [query_ids[some][found[0]], index.ids[leaders.rows[found]], leaders.scores[found]]
+        hits.append(pa.record_batch(columns, schema=_HITS))
+    return pa.Table.from_batches(hits)
