@@ -1,0 +1,34 @@
+"""Connected components of links, where every task first contracts the links that it holds."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ledgerloom.algorithms.components import component_roots
+from ledgerloom.llm.tasks import Batches, map_batches
+
+LINKS_PER_TASK = 250_000
+
+
+def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For links between ``a`` and ``b``, each ``id`` with the smallest of its ``component``. That one has no row.
+
+    Chains within a task become stars at once, which spares most passes of the distributed contraction.
+    """
+    tasks = max(1, -(-links.count() // links_per_task))
+    stars = map_batches(links.select("a", "b").repartition(tasks), _contract, "a bigint, b bigint")
+    return component_roots(stars).selectExpr("node AS id", "root AS component")
+
+
+def _contract(batches: Batches) -> Batches:
+    held = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if not held:
+        return
+    nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"a": nodes, "b": nodes[roots]})
