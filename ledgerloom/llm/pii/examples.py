@@ -68,7 +68,7 @@ def _plant(random: Random, passage: str) -> Example:
 
 def _person(random: Random) -> list[list[_Part]]:
     """An announced name, and up to three bare mentions of its parts."""
-    parts = [_proper_noun(random) for _ in range(random.choice([1, 2, 2]))]
+    parts = [_proper_noun(random) for _ in range(random.choice([1, 2, 2, 3]))]
     repeats = [random.choice([*parts, " ".join(parts)]) for _ in range(random.randrange(4))]
     return [_announced(random, " ".join(parts), "name"), *([(mention, "name")] for mention in repeats)]
 

@@ -7,10 +7,11 @@ import numpy as np
 
 from ledgerloom.llm.arrays import code_points, edges_of, in_category, lower_case, run_edges
 
-# What a token is made of. The last three join letters or digits into one token.
+# What a token is made of. Joiners count only between letters or digits.
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _JOINERS = {".": 8, "-_/+": 16, "@": 32}
+_CAPITALISED = 64
 _SHAPES = 128
 
 # What lies between two tokens. Other symbols say nothing.
@@ -19,6 +20,7 @@ _GAP_MARKS = {".!?": _STOP, "\n": _LINE_FEED, ",;": 4, ":=": 8, "\"'“”‘’
 _GAPS = 128
 
 _LONGEST = 24
+_PHRASE_TOKENS = 4
 _PLACE_WEIGHTS = np.random.default_rng(0).integers(1 << 63, size=64, dtype=np.uint64) * 2 + 1
 
 
@@ -45,7 +47,7 @@ class Tokens:
         self.starts, self.ends = starts - origins, ends - origins
 
         capitalised = classes[starts] == _UPPER
-        self._shapes = np.bitwise_or.reduceat(classes * inside, starts) | capitalised * np.uint8(_SHAPES // 2)
+        self._shapes = np.bitwise_or.reduceat(classes * inside, starts) | capitalised * np.uint8(_CAPITALISED)
         self._gaps = np.bitwise_or.reduceat(_gap_marks().take(points) * ~inside, np.append(0, ends))
         self._sizes = np.add.reduceat(solid, starts, dtype=np.int32)
         self.opens_line = self._gaps[:-1] & _LINE_FEED > 0
@@ -64,8 +66,8 @@ class Tokens:
     def features(self, cues: np.ndarray) -> list[tuple[np.ndarray, int]]:
         """Per feature, each token's value and the number of possible values.
 
-        ``cues`` are the sorted forms of words that announce personal data. The cues before any mention
-        of a form are also a feature of all its other mentions in that text.
+        ``cues`` are the sorted forms of words that announce personal data. They count for the whole
+        phrase that follows, and the cues before any mention of a form also count for its other mentions.
         """
         shapes, before, after, n_cues = self._shapes, self._gaps[:-1], self._gaps[1:], len(cues) + 1
         places = np.searchsorted(cues, self.forms)
@@ -74,8 +76,9 @@ class Tokens:
         builds = (_ALPHANUMERIC + 1) * (_LONGEST + 1)
         after_stop = before & _STOP > 0
         last_cue = self._previous(cue)
-        near_cue = np.where(last_cue > 0, 2 * last_cue + after_stop, 0)
-        far_cue = self._previous(last_cue) * ~after_stop
+        heads = self._phrase_heads(cue > 0)
+        near_cue = np.where(last_cue > 0, 2 * last_cue + after_stop, 0)[heads]
+        far_cue = (self._previous(last_cue) * ~after_stop)[heads]
         return [
             (shapes, _SHAPES),
             (build, builds),
@@ -93,6 +96,13 @@ class Tokens:
     def _previous(self, values: np.ndarray) -> np.ndarray:
         return np.roll(values, 1) * ~self.opens_line
 
+    def _phrase_heads(self, is_cue: np.ndarray) -> np.ndarray:
+        """For each token, the first of its short run of capitalised or numbered tokens, such as a full name."""
+        notable = (self._shapes & (_CAPITALISED | _DIGIT) > 0) & ~is_cue
+        continues = notable & self._previous(notable) & (self._gaps[:-1] == 0)
+        places = np.arange(len(self))
+        return np.maximum(np.maximum.accumulate(places * ~continues), places - _PHRASE_TOKENS + 1)
+
     def _shared(self, values: np.ndarray) -> np.ndarray:
         shared = np.zeros_like(values)
         of_entity = np.maximum.reduceat(values[self._mentions], self._entity_edges[:-1])

@@ -21,8 +21,8 @@ _CUE_OCCURRENCES = 3
 # These keep products of messages within the range of single precision.
 _EDGE_WEIGHT_LIMIT = 4.0
 _LOWEST_SCORE = -30.0
-_LEARNING_RATE = 0.7
-_WEIGHT_DECAY = 0.05
+_LEARNING_RATE, _MOMENTUM, _SQUARE_MOMENTUM = 0.3, 0.5, 0.7
+_WEIGHT_DECAY = 0.1
 
 
 @dataclass
@@ -58,7 +58,7 @@ class Tagger:
 
 
 def train(examples: Sequence[Example], steps: int = 50) -> Tagger:
-    """Raise the likelihood of the examples' labels by AdaGrad, with expectations from message passing."""
+    """Raise the likelihood of the examples' labels by Adam, with expectations from message passing."""
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     tokens, size = Tokens([text for text, _ in examples] or [""]), len(kinds) + 1
     labels = _labels(tokens, examples, kinds)
@@ -71,16 +71,17 @@ def train(examples: Sequence[Example], steps: int = 50) -> Tagger:
     truth, followers = np.eye(size)[:, labels], np.flatnonzero(~tokens.opens_line)
     chain_counts = truth[:, followers - 1] @ truth[:, followers].T
     skip_counts = truth[:, tokens.earlier] @ truth[:, tokens.later].T
-    squares = [np.ones_like(each) for each in weights]
-    for _ in range(steps):
+    moments = [np.zeros((2, *each.shape)) for each in weights]
+    for step in range(steps):
         beliefs = tagger.beliefs(tokens, features)
         errors, skip_errors = truth - beliefs.marginals(), skip_counts - beliefs.skip_counts()
         gradients = [chain_counts - beliefs.chain_counts(), skip_errors + skip_errors.T]
         gradients += [np.array([np.bincount(values, row, count) for row in errors]) for values, count in features]
-        for each, gradient, square in zip(weights, gradients, squares):
-            gradient = gradient - _WEIGHT_DECAY * each
-            square += gradient**2
-            each += _LEARNING_RATE * gradient / np.sqrt(square)
+        for each, gradient, (mean, square) in zip(weights, gradients, moments):
+            decayed = gradient - _WEIGHT_DECAY * each
+            mean += (1 - _MOMENTUM) * (decayed - mean)
+            square += (1 - _SQUARE_MOMENTUM) * (decayed**2 - square)
+            each += _LEARNING_RATE * (1 - step / steps) * mean / (np.sqrt(square) + _WEIGHT_DECAY)
         np.clip(chain, -_EDGE_WEIGHT_LIMIT, _EDGE_WEIGHT_LIMIT, out=chain)
         # Skip edges may only punish disagreement, or mere repetition could make a word personal.
         np.clip(skip, -_EDGE_WEIGHT_LIMIT, 0, out=skip)
