@@ -69,6 +69,8 @@ class Encoder:
         """The ids of non-null texts, each text followed by ``end_id``, and the texts' edges among them."""
         content, text_edges = flat_bytes(texts)
         is_cut = _word_cuts(content) if self.by_word else np.zeros(len(content) + 1, bool)
+        # What follows a text's last byte belongs to the next text, and must not cause a cut.
+        is_cut[text_edges - 1] = False
         is_cut[text_edges] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_items(content, cuts).dictionary_encode()
