@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences, in five stages that hand on their result as Parquet."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.boilerplate import remove_boilerplate
 from ledgerloom.llm.jaccard import drop_near_duplicates
 from ledgerloom.llm.mixing import mix_sources
-from ledgerloom.llm.packing import cut_pieces, pack_pieces
+from ledgerloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from ledgerloom.llm.quality import keep_quality
 from ledgerloom.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, RECIPE, SEQUENCE_LENGTH, read_corpus_table
-from ledgerloom.llm.rows import WORD, stored
+from ledgerloom.llm.rows import WORD
 from ledgerloom.llm.tokens import vocabulary_path
+from ledgerloom.session import build_session, written
 
 # The columns that the stages hand on. Any others are dropped.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,5 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one padded row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    sequences = assemble_sequences(run(build_session(), options.data), SEQUENCE_LENGTH, PACKING_END_ID)
+    sequences.write.parquet(options.out, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()

@@ -26,9 +26,9 @@ from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
 from ledgerloom.llm.jaccard.components import components
 from ledgerloom.llm.jaccard.filters import Similarity, overlaps_by
 from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, ordered_sets
-from ledgerloom.llm.rows import row_key, stored, unwrapped, wrapped
+from ledgerloom.llm.rows import row_key, unwrapped, wrapped
 from ledgerloom.llm.tasks import Batches, map_batches
-from ledgerloom.session import materialise
+from ledgerloom.session import materialise, written
 
 # With no more open pairs than this per posting, joining them all is cheaper than further pivots.
 _PAIRS_PER_POSTING = 16
@@ -66,10 +66,10 @@ def drop_near_duplicates(
 
 
 def _groups(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
-    rows = stored(ordered_sets(docs, similarity, chunk_bytes), "shingles").withColumn("id", F.col("key.doc_id"))
+    rows = written(ordered_sets(docs, similarity, chunk_bytes), "shingles").withColumn("id", F.col("key.doc_id"))
     hopeful = rows.where("fingerprint IS NOT NULL AND id IS NOT NULL")
     one_of_each = F.min("id").alias("id"), F.first("size").alias("size"), F.first("shared").alias("shared")
-    sets = stored(hopeful.groupBy("fingerprint").agg(*one_of_each), "distinct-shingles")
+    sets = written(hopeful.groupBy("fingerprint").agg(*one_of_each), "distinct-shingles")
     same_set = skew_join(hopeful.selectExpr("fingerprint", "id AS a"), sets.selectExpr("fingerprint", "id AS b"), ["fingerprint"])
     links = same_set.where("a != b").select("a", "b").unionByName(connecting_links(sets, similarity))
     return _with_components(rows.select("key", "id", "size"), materialise(links))

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import binary_items, edges_of, owners_of
-from ledgerloom.llm.rows import doc_id, stored, unwrapped, whole_text, with_running_total, wrapped
+from ledgerloom.llm.rows import doc_id, unwrapped, whole_text, with_running_total, wrapped
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.tokens import ENCODING_SLICE_BYTES, share_vocabulary, task_encoder
 from ledgerloom.rules import require
+from ledgerloom.session import written
 
 
 class Pattern(NamedTuple):
@@ -59,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     their places in the order of their hash, so reruns agree, and repeated rows get a place each.
     Other columns are kept, unless they have the name of a result. No rows give no sequences.
     """
-    rows = stored(wrapped(pieces, "length").withColumn("lot", F.xxhash64("row")), "pieces")
+    rows = written(wrapped(pieces, "length").withColumn("lot", F.xxhash64("row")), "pieces")
     usable_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(usable_length).count().collect())
     require(None not in histogram, f"every piece must have a length from 1 to {capacity}")

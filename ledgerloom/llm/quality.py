@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.llm.arrays import code_points, flat_bytes, in_category, owners_of, split_words, sums_of
 from ledgerloom.llm.rows import row_key, unwrapped, whole_text, wrapped
-from ledgerloom.llm.tasks import map_texts
+from ledgerloom.llm.tasks import map_texts, one_task_per_core
 from ledgerloom.session import materialise
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
@@ -105,9 +105,9 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def adaptive_limits(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per group of ``peers``, a struct of ``low`` and ``high`` for each signal, from the rows that pass the base rules.
 
-    Each task sketches its own rows and only sketches are merged, so a group may be of any size.
+    Each core sketches its own rows and only these sketches are merged, so a group may be of any size.
     """
-    sound = measured.where("NOT base_failed").selectExpr("*", "struct(peers.lang) AS language")
+    sound = one_task_per_core(measured).where("NOT base_failed").selectExpr("*", "struct(peers.lang) AS language")
 
     def quartiles(level: str, *group: str) -> DataFrame:
         sketched = [F.percentile_approx(s.value(), [0.25, 0.5, 0.75], rules.accuracy).alias(s.name) for s in rules.signals]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tasks import shuffle_partitions
-from ledgerloom.session import work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,13 +39,6 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into Parquet in the shared folder, so that readers can skip its bulky columns."""
-    folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def with_running_total(rows: DataFrame, group: str, value: Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the group's earlier rows, in the order of the 64-bit hash ``lot``.
 

@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -20,14 +21,18 @@ ROW_BYTES = 128
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, through the shared folder."""
-    context = spark.sparkContext
     came_as_archive = not _PACKAGE.is_dir()
-    if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not came_as_archive and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
@@ -39,7 +44,12 @@ def ship_package(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(target)
+    return target
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Gather narrow rows, without a shuffle, out of partitions that were sized for the texts behind them."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
