@@ -34,9 +34,8 @@ _LOCAL_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
 
-# The first bytes of UTF-8 characters that cannot be white space.
-_STARTS_VISIBLE = np.ones(256, bool)
-_STARTS_VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# The first bytes of the UTF-8 characters that may be white space.
+_BLANK_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -61,6 +60,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _keeps_tokens_within_words(json.loads(vocabulary))
+        # A special token ends the text before it, so white space in front of one must stay whole.
+        special_starts = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~np.isin(np.arange(256), [*_BLANK_STARTS, *special_starts])
         self._remembered_bytes = remembered_bytes
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -68,7 +70,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each text followed by ``end_id``, and the texts' edges among them."""
         content, text_edges = flat_bytes(texts)
-        is_cut = _word_cuts(content) if self.by_word else np.zeros(len(content) + 1, bool)
+        is_cut = _word_cuts(content, self._starts_word) if self.by_word else np.zeros(len(content) + 1, bool)
         # What follows a text's last byte belongs to the next text, and must not cause a cut.
         is_cut[text_edges - 1] = False
         is_cut[text_edges] = True
@@ -108,14 +110,14 @@ def task_encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _word_cuts(content: np.ndarray) -> np.ndarray:
+def _word_cuts(content: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Where a word starts: at the blank before it, around the line feed before it, and at a stop after a letter."""
     is_cut = np.zeros(len(content) + 1, bool)
     here, following = content[:-1], content[1:]
-    before_visible = _STARTS_VISIBLE[following]
-    line_feed = (here == ord("\n")) & before_visible
+    before_word = starts_word[following]
+    line_feed = (here == ord("\n")) & before_word
     letter = (here | 0x20) - np.uint8(ord("a")) < 26
-    is_cut[:-2] = line_feed | (here == ord(" ")) & before_visible
+    is_cut[:-2] = line_feed | (here == ord(" ")) & before_word
     is_cut[1:-1] |= line_feed | letter & ((following == ord(".")) | (following == ord(",")))
     return is_cut
 
