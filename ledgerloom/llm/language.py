@@ -82,7 +82,8 @@ def fit_languages(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float =
 
     Repeated rows count each time. Each task sends one sum per language and bucket.
     """
-    labelled = docs.select(whole_text(), F.col("lang").cast("string")).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    texts = docs.select(whole_text(), F.col("lang").cast("string"))
+    labelled = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     most = MAX_MODEL_CELLS >> ngrams.bucket_bits
     texts_by_language = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
     languages = tuple(texts_by_language)
@@ -91,9 +92,9 @@ def fit_languages(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float =
     sums = partial_sums.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << ngrams.bucket_bits), float(smoothing))
     counts.ravel()[sums["cell"].to_numpy()] += sums["n"].to_numpy()
-    texts = np.array(list(texts_by_language.values()), np.float64)
+    priors = np.array(list(texts_by_language.values()), np.float64)
     log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(ngrams, languages, np.log(texts / texts.sum()), log_probabilities)
+    return LanguageModel(ngrams, languages, np.log(priors / priors.sum()), log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -37,7 +37,8 @@ _LAYOUTS = {
 }
 # Layouts that are personal even where nothing announces them.
 _TELLING_LAYOUTS = (("account", "9" * 16), ("account", "9999-9999-9999-9999"), ("telephone", "(999) 999-9999"))
-_HARMLESS_LAYOUTS = "9 99 999 9999 99999 999999 9.9 9.9. 9. 99.99 9.9.9 9,999 9999-99-99 99/99/9999 99:99 (9999) A9 AA-AA AAA"
+_HARMLESS_LAYOUTS = """
+    9 99 999 9999 99999 999999 9.9 9.9. 9. 99.99 9.9.9 9,999 9999-99-99 99/99/9999 99:99 (9999) A9 AA-AA AAA""".split()
 
 _Part = tuple[str, str | None]
 
@@ -84,7 +85,7 @@ def _identifier(random: Random) -> list[list[_Part]]:
 
 def _look_alikes(random: Random) -> list[list[_Part]]:
     place = " ".join(_proper_noun(random) for _ in range(random.choice([1, 1, 2, 3])))
-    number = _filled(random, random.choice(_HARMLESS_LAYOUTS.split()))
+    number = _filled(random, random.choice(_HARMLESS_LAYOUTS))
     idle_cue = random.choice(random.choice(list(_LEAD_INS.values())).split("|")).strip(' ="')
     return [[(text, None)] for text in (number, *[place] * random.randrange(3), *[idle_cue] * (random.random() < 0.1))]
 

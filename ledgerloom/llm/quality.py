@@ -22,6 +22,7 @@ from ledgerloom.session import materialise
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
 
+_QUARTILES = (0.25, 0.5, 0.75)
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _PASSED_ON = "key struct<doc_id bigint, content bigint>, lang string, source string"
 
@@ -110,7 +111,7 @@ def adaptive_limits(measured: DataFrame, rules: QualityRules = QualityRules()) -
     sound = one_task_per_core(measured).where("NOT base_failed").selectExpr("*", "struct(peers.lang) AS language")
 
     def quartiles(level: str, *group: str) -> DataFrame:
-        sketched = [F.percentile_approx(s.value(), [0.25, 0.5, 0.75], rules.accuracy).alias(s.name) for s in rules.signals]
+        sketched = [F.percentile_approx(s.value(), _QUARTILES, rules.accuracy).alias(s.name) for s in rules.signals]
         return sound.groupBy(*group).agg(F.struct(F.count("*").alias("documents"), *sketched).alias(level))
 
     languages = quartiles("in_language", "language").withColumn("in_corpus", quartiles("in_corpus").scalar())

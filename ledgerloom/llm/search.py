@@ -40,10 +40,13 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """
     squared_length = F.expr(f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))")
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
+    vector = f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+    return usable.selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 32, task_rows: int = 16_384) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 32, task_rows: int = 16_384
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs come from ``quantise``. Ties go to the smaller id, and a query never finds a candidate

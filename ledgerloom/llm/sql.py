@@ -46,7 +46,8 @@ WITH RECURSIVE texts AS (
 placed AS (SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
 shingles AS (
     SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+           string_agg(word, ' ')
+               OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
     FROM placed
     QUALIFY place <= greatest(n - 4, 1)
 ),

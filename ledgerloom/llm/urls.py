@@ -17,7 +17,8 @@ from ledgerloom.session import materialise
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A hyperlink with a host, or the host that a copyright line credits.
-_REFERENCE = r"""(?i)(?:href\s*+=\s*+["']?(?:https?:)?//|(?:&copy;|©)[\s0-9]{0,12}\s)([a-z0-9-]++\.[a-z0-9.-]*[a-z0-9])"""
+_LINK_START, _CREDIT_START = r"""href\s*+=\s*+["']?(?:https?:)?//""", r"(?:&copy;|©)[\s0-9]{0,12}\s"
+_REFERENCE = rf"(?i)(?:{_LINK_START}|{_CREDIT_START})([a-z0-9-]++\.[a-z0-9.-]*[a-z0-9])"
 # The most labels that a DNS name, and so a rule's host, can have.
 _MAX_LABELS = 127
 _HOPS_PER_CHECKPOINT = 4

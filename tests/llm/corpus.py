@@ -71,7 +71,8 @@ def vocabulary(name):
 
 def token_ids(name, texts, end_id):
     """Each text's ids straight from the tokenizer."""
-    encodings = Tokenizer.from_file(vocabulary(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

@@ -42,7 +42,8 @@ def test_a_coarse_sketch_is_overruled_by_exact_counts_near_the_limit(spark):
 
 def test_odd_rows_and_their_other_columns_come_back_and_a_text_of_many_lines_is_cleaned_whole(spark):
     story = [f"line {n}" for n in range(100_000)]
-    shared = [(20, "\nMenu\n".join(story), "en", "a"), (None, "Menu\nx", "en", "b"), *[(None, "y\nMenu", "en", "c")] * 2]
+    shared = [(20, "\nMenu\n".join(story), "en", "a"), (None, "Menu\nx", "en", "b")]
+    shared += [(None, "y\nMenu", "en", "c")] * 2
     docs = documents(spark, ODD_ROWS + shared)
     cleaned = remove_boilerplate(docs, min_sites=3)
     expected = [(20, "\n".join(story), "en", "a"), (None, "x", "en", "b"), *[(None, "y", "en", "c")] * 2, *ODD_ROWS]

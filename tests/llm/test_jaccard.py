@@ -52,7 +52,7 @@ def test_the_suffix_filter_rules_out_sets_that_lie_apart():
 
 def test_odd_rows_pairs_on_the_limit_and_chains_group_as_by_brute_force(spark):
     run = [f"w{n}" for n in range(400)]
-    texts = ["a b c d e f g", "A B\tc d e f g  h", "a b c d e f g h i j", "one two", "One\ntwo", "two one", "É x", "é x"]
+    texts = ["a b c d e f g", "A B\tc d e f g  h", "a b c d e f g h i j", "one two", "One\ntwo", "two one", "É", "é"]
     texts += ["la " * 5, "la " * 500, edited(ODD_ROWS[4][1], random.Random(1), 500)]
     texts += [" ".join(run[start : start + 74]) for start in (*range(100, -1, -10), 111)]
     rows = ODD_ROWS + [(100 + n, text, None, None) for n, text in enumerate(texts)]
@@ -95,7 +95,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark, rows, gone
 def test_a_chain_that_is_spread_over_tasks_is_one_component(spark):
     chain = random.Random(4).sample(range(60), 60)
     links = frame(spark, "a bigint, b bigint", [*zip(chain, chain[1:]), (100, 101), (7, 7)])
-    assert by_key(components(links, links_per_task=25), "id", "component") == dict.fromkeys(range(1, 60), 0) | {101: 100}
+    found = by_key(components(links, links_per_task=25), "id", "component")
+    assert found == dict.fromkeys(range(1, 60), 0) | {101: 100}
 
 
 def test_the_sample_matches_brute_force_sql(spark):

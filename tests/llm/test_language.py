@@ -32,14 +32,14 @@ def model(spark):
 
 
 def test_scores_are_those_of_naive_bayes_on_the_plain_ngrams(spark, model):
-    counts = {lang: sum((ngrams(row[1]) for row in LESSONS if row[2] == lang), Counter()) for lang in ("de", "en", "ru")}
+    def likelihood(text, seen):
+        chances = {gram: (seen[gram] + 1e-4) / (seen.total() + 1e-4 * 2**21) for gram in ngrams(text)}
+        return math.prod(chances[gram] ** (times / 3) for gram, times in ngrams(text).items())
+
+    counts = {lang: sum((ngrams(row[1]) for row in LESSONS if row[2] == lang), Counter()) for lang in model.languages}
     texts, expected = ["hut", "t", "ДОМ и", "the tür", "…ha?"], {}
     for number, text in enumerate(texts):
-        odds = {
-            lang: (1 + (lang == "en"))
-            * math.prod(((seen[gram] + 1e-4) / (seen.total() + 1e-4 * 2**21)) ** (n / 3) for gram, n in ngrams(text).items())
-            for lang, seen in counts.items()
-        }
+        odds = {lang: (2 if lang == "en" else 1) * likelihood(text, seen) for lang, seen in counts.items()}
         expected[number] = (max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-5))
     assert model.languages == ("de", "en", "ru")
     assert by_key(identify_languages(texts_of(spark, texts), model), "doc_id", "lang_pred", "score") == expected

@@ -57,7 +57,8 @@ def test_the_plan_does_not_grow_with_the_counts():
 def test_every_id_of_odd_documents_lies_in_exactly_one_place(spark):
     packed = pack_pieces(cut_pieces(documents(spark, ODD_ROWS), vocabulary(WORDS), 1, 100), 100)
     pieces = packed.collect()
-    assert Counter((p.doc_id, p.start, p.ids, p.doc_tokens) for p in pieces) == expected_pieces(*[*zip(*ODD_ROWS)][:2], 100)
+    doc_ids, texts, *_ = zip(*ODD_ROWS)
+    assert Counter((p.doc_id, p.start, p.ids, p.doc_tokens) for p in pieces) == expected_pieces(doc_ids, texts, 100)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 100, 9).collect()}
     assert len(sequences) == len(fills(pieces, 100))
     assert all(sequences[p.sequence_id].ids[4 * p.offset :].startswith(p.ids) for p in pieces)

@@ -71,12 +71,14 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_loops(text, tolerance):
         edges = *chain[labels[followers - 1], labels[followers]], *skip[labels[tokens.earlier], labels[tokens.later]]
         exact[labels, range(len(tokens))] += unary[labels, range(len(tokens))].prod() * np.prod(edges)
     assert len(tokens.earlier) == 2
-    assert Beliefs(tokens, unary, chain, skip, 12).marginals() == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    marginals = Beliefs(tokens, unary, chain, skip, sweeps=12).marginals()
+    assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
 def test_one_announced_mention_marks_the_distant_ones_of_its_own_text_only(tagger):
     bare = f"and Okafor left Lagos. {prose(1, 2000)} Then OKAFOR came back to Lagos in 2019."
-    assert tagged(tagger, f"{bare} We thank Dr. Okafor for it.") == [("name", n) for n in ("Okafor", "OKAFOR", "Okafor")]
+    found = tagged(tagger, f"{bare} We thank Dr. Okafor for it.")
+    assert found == [("name", "Okafor"), ("name", "OKAFOR"), ("name", "Okafor")]
     assert [len(spans) for spans in tagger.tag(["we thank Dr. Okafor for it", bare])] == [1, 0]
 
 

@@ -93,6 +93,7 @@ def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
 def test_the_sample_is_read_back_as_the_tokenizer_encodes_it(spark):
     docs = sorted(sample(), key=lambda doc: doc["doc_id"])
     ids = token_ids(BYTES, [doc["text"] for doc in docs], 0)
-    digests = zip(accumulate(map(len, ids), initial=0), map(len, ids), (zlib.crc32(np.array(one, "<u4")) for one in ids))
+    checksums = (zlib.crc32(np.array(one, "<u4")) for one in ids)
+    digests = zip(accumulate(map(len, ids), initial=0), map(len, ids), checksums)
     found = by_key(queries.token_file_contents(spark, data_dir("sf0.01")), "doc_id", "start", "n_tokens", "ids_crc32")
     assert found == dict(zip((doc["doc_id"] for doc in docs), digests))
