@@ -14,10 +14,25 @@ def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str =
     aggregate on the same key, or when one follows. A redundant second key gives the join a
     partitioning that nothing else shares. A side that Spark measures as small is still broadcast.
     """
-    route = f"hash({', '.join(key)}) AS _route"
+    hashed = key
+    if [rows.schema[name].dataType for name in key] != [other.schema[name].dataType for name in key]:
+        # Equal values of different types hash differently, so both sides hash the type that they are compared in.
+        common = rows.select(*key).union(other.select(*key)).dtypes
+        hashed = [f"CAST({name} AS {kind})" for name, kind in common]
+    route = f"hash({', '.join(hashed)}) AS _route"
     return rows.selectExpr("*", route).join(other.selectExpr("*", route), [*key, "_route"], how).drop("_route")
 
 
+def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop early the rows that a later join on the columns of ``wanted`` will drop anyway, if that costs no shuffle.
+
+    It costs none where Spark's estimate of ``wanted`` is within its limit for broadcasts. Otherwise all rows stay.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.join(wanted, wanted.columns, "semi") if size <= limit else rows
+
+
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, with columns matched by name. Columns that a part lacks are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -3,34 +3,65 @@
 Two edits leave one third of a text intact, so texts meet only in blocks that share a length and a
 third (Li et al., "Pass-Join", 2011). Templated wordings can crowd a block. Such a block is joined
 instead on what remains after deleting up to two characters, whose cost is linear in its size.
+What is left to compare is cut into tiles of bounded size, and there are as many tasks as the pairs need.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
+from ledgerloom.session import materialise
 
 _MAX_EDITS = 2
 _PARTS = _MAX_EDITS + 1
+_TILES_PER_TASK = 16
 
 
-def near_matches(left: DataFrame, right: DataFrame, group: str, pair_budget: float = 1.0) -> DataFrame:
+def near_matches(
+    left: DataFrame, right: DataFrame, group: str, pair_budget: float = 1.0, tile_side: int = 128
+) -> DataFrame:
     """The pairs of ``text`` values of one group at Levenshtein distance 1 or 2.
 
-    Returns the group, ``left_text``, ``right_text`` and ``distance``. The inputs are read several
-    times, so pass materialised ones. A block is compared directly while it has at most
-    ``pair_budget`` pairs per deletion variant that this saves; the result is the same either way.
+    Returns the group, ``left_text``, ``right_text`` and ``distance``. The arguments are those of
+    ``candidate_pairs``, and the result is the same for any budget and tile.
     """
-    probes, entries = _probe_blocks(left, group), _home_blocks(right, group)
-    members = probes.selectExpr("*", "true AS is_probe").unionByName(entries.selectExpr("*", "false AS is_probe"))
-    sizes = members.groupBy("block").agg(
-        *named(pairs="double(count_if(is_probe)) * count_if(NOT is_probe)", variants="sum(pow(length(text), 2) / 2)")
-    )
-    roomy = sizes.where(f"pairs > 0 AND pairs <= variants * {pair_budget}")
-    crowded = sizes.where(f"pairs > variants * {pair_budget}")
-    direct = _verified(skew_join(probes, roomy, ["block"], "semi"), entries, group)
-    by_deletion = _verified(*(_variant_blocks(side, crowded, group) for side in (probes, entries)), group)
-    return direct.unionByName(by_deletion).distinct()
+    met = candidate_pairs(left, right, group, pair_budget, tile_side)
+    measured = met.selectExpr("*", f"levenshtein(left_text, right_text, {_MAX_EDITS}) AS distance")
+    return measured.where("distance > 0").distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, group: str, pair_budget: float, tile_side: int) -> DataFrame:
+    """The pairs that share a block. The inputs are read several times, so pass materialised ones.
+
+    Args:
+        pair_budget: A block is compared directly while it has at most so many pairs per deletion variant.
+        tile_side: About how many texts of either side meet under one join key.
+    """
+    probes = _probe_blocks(left, group).selectExpr("*", "true AS is_probe")
+    by_thirds = probes.unionByName(_home_blocks(right, group).selectExpr("*", "false AS is_probe"))
+    crowded = materialise(_sizes(by_thirds).where(f"probes * entries > variants * {pair_budget}").select("block"))
+    by_deletion = _variant_blocks(skew_join(by_thirds, crowded, ["block"], "semi"), group)
+    members = skew_join(by_thirds, crowded, ["block"], "anti").unionByName(by_deletion)
+
+    sizes = materialise(_sizes(members).where("probes * entries > 0").drop("variants"))
+    (pairs,) = sizes.selectExpr("coalesce(sum(probes * entries), 0D)").first()
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, int(pairs) // (_TILES_PER_TASK * tile_side**2))
+    sized, key = skew_join(members, sizes, ["block"]), [group, "block", "probes", "entries"]
+
+    def tiled(rows: DataFrame, text: str, own_side: str, other_side: str) -> DataFrame:
+        """A text gets one stripe of its own side, and is repeated for every stripe of the other."""
+        own = f"pmod(xxhash64(text), ceil({own_side} / {tile_side})) AS {own_side}"
+        other = f"explode(sequence(0L, ceil({other_side} / {tile_side}) - 1)) AS {other_side}"
+        return rows.selectExpr(group, "block", f"text AS {text}", own, other).repartition(tasks, *key)
+
+    lefts = tiled(sized.where("is_probe"), "left_text", "probes", "entries")
+    rights = tiled(sized.where("NOT is_probe"), "right_text", "entries", "probes")
+    return lefts.join(rights.hint("merge"), key).select(group, "left_text", "right_text")
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    counts = named(probes="double(count_if(is_probe))", entries="double(count_if(NOT is_probe))")
+    return members.groupBy("block").agg(*counts, *named(variants="sum(pow(length(text), 2) / 2)"))
 
 
 def _block(group: str, size: str, shift: str) -> str:
@@ -58,26 +89,18 @@ def _probe_blocks(texts: DataFrame, group: str) -> DataFrame:
     return placed.selectExpr(group, "text", f"{_block(group, '(size - longer)', 'shift')} AS block")
 
 
-def _variant_blocks(members: DataFrame, crowded: DataFrame, group: str) -> DataFrame:
+def _variant_blocks(members: DataFrame, group: str) -> DataFrame:
     """A block for each distinct result of deleting up to two characters from a crowded text."""
     # Each text becomes hundreds of rows, so the texts are spread more widely than their size suggests.
     slots = members.sparkSession.sparkContext.defaultParallelism
-    texts = skew_join(members, crowded, ["block"], "semi").select(group, "text").repartition(slots, "text").distinct()
+    texts = members.select(group, "text", "is_probe").repartition(slots, "text").distinct()
     variant = f"xxhash64({group}, {_without('once', 'second')})"
     variants = f"""flatten(transform(
         transform(sequence(0, length(text)), first -> {_without("text", "first")}),
         (once, first) -> transform(sequence(0, greatest(first - 1, 0)), second -> {variant})))"""
-    return texts.selectExpr(group, "text", f"explode(array_distinct({variants})) AS block")
+    return texts.selectExpr(group, "text", "is_probe", f"explode(array_distinct({variants})) AS block")
 
 
 def _without(text: str, place: str) -> str:
     """``text`` less its character at ``place``. Place 0 deletes nothing."""
     return f"left({text}, {place} - 1) || substring({text}, {place} + 1)"
-
-
-def _verified(probes: DataFrame, entries: DataFrame, group: str) -> DataFrame:
-    met = probes.withColumnRenamed("text", "left_text").join(
-        entries.withColumnRenamed("text", "right_text"), ["block", group]
-    )
-    distance = f"levenshtein(left_text, right_text, {_MAX_EDITS})"
-    return met.selectExpr(group, "left_text", "right_text", f"{distance} AS distance").where("distance > 0")

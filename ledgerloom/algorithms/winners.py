@@ -18,3 +18,15 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int) ->
 def best_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One whole row per key. ``order`` must leave only identical rows tied, or reruns may differ."""
     return top_per_key(rows, key, order, 1).drop("position")
+
+
+def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The rows that were ever the best known of their key: from their ``known_on`` until a better one's.
+
+    That is added as ``replaced_on``, and is null for the rows that still lead.
+    """
+    arrivals = best_per_key(rows, [*key, "known_on"], order)
+    better = f"""PARTITION BY {", ".join(key)} ORDER BY {order}, known_on
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    spans = arrivals.selectExpr("*", f"min(known_on) OVER ({better}) AS replaced_on")
+    return spans.where("replaced_on IS NULL OR known_on < replaced_on")

@@ -8,10 +8,11 @@ timeline by a sort. No range join is needed, and the calendar bounds every windo
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.winners import leading_spans
 from ledgerloom.functions.numbers import positive_ratio
 from ledgerloom.functions.sql import aliased, literal, named
 from ledgerloom.operators.accounts import COMPANY_YEAR, INCOME_ACCOUNTS, NET_INCOME, condense_lines, label_condensed
-from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines, winning_lines
+from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.shares import FORM_RANK, candidate_forms
 from ledgerloom.rules import Rules, require
 from ledgerloom.settings import Settings
@@ -24,7 +25,8 @@ def point_in_time_multiples(
     lines: DataFrame, forms: DataFrame, sectors: DataFrame, tickers: DataFrame, quotes: DataFrame, settings: Settings
 ) -> DataFrame:
     """P/E and P/B of each listed quote, from the raw lines and forms received before its day began."""
-    spans = _leading_spans(candidate_lines(lines, settings, keep=["received_at"]))
+    candidates = candidate_lines(lines, settings, keep=["received_at"]).selectExpr("*", f"{_KNOWN_ON} AS known_on")
+    spans = leading_spans(candidates, LINE_KEY, LINE_PRECEDENCE)
     figures = _latest_year_timeline(_yearly_timelines(spans, sectors, settings.rules), settings.years)
     known_forms = candidate_forms(forms, settings, keep=["received_at"]).selectExpr("*", f"{_KNOWN_ON} AS day")
     counts = known_forms.groupBy("company_id", "day").agg(*named(form=f"max(struct(year, {', '.join(FORM_RANK)}))"))
@@ -50,15 +52,6 @@ def point_in_time_multiples(
     )
 
 
-def _leading_spans(candidates: DataFrame) -> DataFrame:
-    """The lines that were ever the best known: from ``known_on`` until a better one's ``replaced_on``."""
-    daily = winning_lines(candidates.selectExpr("*", f"{_KNOWN_ON} AS known_on"), within=["known_on"])
-    better = f"""PARTITION BY {", ".join(LINE_KEY)} ORDER BY {LINE_PRECEDENCE}, known_on
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    spans = daily.selectExpr("*", f"min(known_on) OVER ({better}) AS replaced_on")
-    return spans.where("replaced_on IS NULL OR known_on < replaced_on")
-
-
 def _yearly_timelines(spans: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
     """Each company-year's ``state`` on every day that it changed.
 

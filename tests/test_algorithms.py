@@ -9,13 +9,21 @@ import numpy as np
 import pytest
 
 from ledgerloom.algorithms.components import component_roots
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.kmeans import kmeans, refine_centres
-from ledgerloom.algorithms.near_matches import near_matches
+from ledgerloom.algorithms.near_matches import candidate_pairs, near_matches
 from ledgerloom.algorithms.neighbours import nearest_neighbours
 from ledgerloom.algorithms.ranking import medians, with_ranks
 from tests.helpers import assert_good_clustering, assert_same_rows, by_key, frame
 
 
+@pytest.mark.parametrize("kind", ["bigint", "double", "decimal(9, 2)", "string"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, kind):
+    rows = frame(spark, "name string, year int", [("a", 2020), ("b", 2021), ("c", None)])
+    other = rows.selectExpr("name", f"CAST(year AS {kind}) AS year", "1 AS found")
+    assert by_key(skew_join(rows, other, ["name", "year"], "left"), "name", "found") == {"a": 1, "b": 1, "c": None}
+
+
 def test_ranks_and_medians_are_exact_across_slices(spark, cluster_plans):
     chance = random.Random(1)
     groups = {
@@ -50,8 +58,8 @@ def edits(a, b):
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@pytest.mark.parametrize("pair_budget", [0.0, 0.2, 1000.0])
-def test_near_matches_finds_every_pair_by_either_route(spark, pair_budget):
+@pytest.mark.parametrize(("pair_budget", "tile_side"), [(0.0, 5), (0.2, 128), (1000.0, 3)])
+def test_near_matches_finds_every_pair_by_either_route_and_any_tiling(spark, pair_budget, tile_side):
     chance = random.Random(3)
 
     def texts():
@@ -61,7 +69,21 @@ def test_near_matches_finds_every_pair_by_either_route(spark, pair_budget):
     left, right = texts(), texts()
     expected = [(g, a, b, edits(a, b)) for g, a in left for h, b in right if g == h and edits(a, b) in (1, 2)]
     sides = (frame(spark, "part_of string, text string", list(side)) for side in (left, right))
-    assert_same_rows(near_matches(*sides, "part_of", pair_budget).collect(), expected)
+    assert_same_rows(near_matches(*sides, "part_of", pair_budget, tile_side).collect(), expected)
+
+
+def test_thousands_of_long_texts_with_a_common_third_are_compared_in_many_even_tasks(spark):
+    chance, opening = random.Random(5), "A" * 34
+
+    def texts():
+        rows = [(1, opening + "".join(chance.choices("BCDEFGHIJK", k=66))) for _ in range(2_000)]
+        return frame(spark, "section int, text string", rows)
+
+    pairs = candidate_pairs(texts(), texts(), "section", pair_budget=1.0, tile_side=64)
+    tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    per_task = [count for _, count in tasks.collect()]
+    assert sum(per_task) == 2_000 * 2_000
+    assert len(per_task) > 50 and max(per_task) < 150_000
 
 
 def test_near_matches_compares_long_texts_to_their_end(spark):
