@@ -12,8 +12,9 @@ from ledgerloom.session import materialise
 
 # Yearly changes in log revenue beyond this are mergers or errors, and are not allowed to steer the fit.
 _USUAL_CHANGE = 0.5
-# With fewer training rows than this, or than the second number, only a drift is learnt, or nothing at all.
-_ROWS_FOR_REGRESSION, _ROWS_FOR_DRIFT = 100, 10
+# The ridge penalty per example, and one for the whole fit, which keeps a few examples from being fitted exactly.
+_PENALTY, _PRIOR_PENALTY = 0.01, 1.0
+# The range around an unchanged revenue where there is no example at all.
 _UNTRAINED_ERRORS = (-0.2, 0.0, 0.2)
 
 
@@ -47,18 +48,20 @@ def revenue_forecasts(accounts: DataFrame, last_training_year: int = LAST_TRAINI
     """Give each later company-year a ``forecast`` from ``low`` to ``high``, beside the ``actual`` if it is known.
 
     A ridge regression predicts log growth. The median of its training errors centres the forecast,
-    and their first and last decile give the range.
+    and their first and last decile give the range. Examples that all grew alike leave the
+    regression nothing to explain, and then that growth is the forecast.
     """
     examples = materialise(_examples(accounts))
     is_training = f"year <= {last_training_year} AND actual IS NOT NULL"
     training = examples.where(is_training).selectExpr("features", f"{_tamed('ln(actual) - level')} AS label")
     cases, varied = training.selectExpr("count(*)", "max(label) - min(label) > 1E-9").first()
-    if cases >= _ROWS_FOR_REGRESSION and varied:
-        scored = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(examples)
+    if varied:
+        ridge = LinearRegression(regParam=_PENALTY + _PRIOR_PENALTY / cases, solver="normal")
+        scored = ridge.fit(training).transform(examples)
     else:
         scored = examples.selectExpr("*", "0D AS prediction")
     errors = _UNTRAINED_ERRORS
-    if cases >= _ROWS_FOR_DRIFT:
+    if cases:
         deciles = "percentile_approx(ln(actual) - level - prediction, array(0.1, 0.5, 0.9))"
         errors = scored.where(is_training).selectExpr(deciles).first()[0]
     low, forecast, high = (f"exp(level + prediction + {literal(error)})" for error in errors)
