@@ -1,9 +1,10 @@
 """Cleaning and matching of hand-typed Portuguese text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from ledgerloom.functions.sql import literal
+from ledgerloom.rules import PATTERN_MARK
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -16,6 +17,7 @@ ACCENTS = {"A": "ÁÀÂÃÄ", "E": "ÉÈÊË", "I": "ÍÌÎÏ", "O": "ÓÒÔÕÖ
 
 _ACCENTED = "".join(ACCENTS.values())
 _PLAIN = "".join(plain * len(accented) for plain, accented in ACCENTS.items())
+_WITHOUT_ACCENTS = str.maketrans(_ACCENTED + _ACCENTED.lower(), _PLAIN + _PLAIN.lower())
 
 
 def _trimmed(text: str) -> str:
@@ -45,16 +47,21 @@ def normalised(text: str) -> str:
     return f"coalesce(translate(upper({stripped(text)}), '{_ACCENTED}', '{_PLAIN}'), '')"
 
 
-def mentions(capitals: str, phrases: Iterable[str]) -> str:
+def mentions(capitals: str, phrases: Collection[str]) -> str:
     """Whether an upper-case text contains any of the phrases, whatever the accents; never null.
 
-    The pattern accepts the accented letters itself, which is several times cheaper than folding
-    every text before the search.
+    Literal phrases are searched by a pattern that accepts the accented letters itself, which is several
+    times cheaper than folding every text. Regular expressions are searched in the ``normalised`` text.
     """
-    pattern = "|".join(map(_accent_blind_pattern, phrases))
-    return f"coalesce({capitals} RLIKE {literal(pattern)}, false)" if pattern else "false"
+    expressions = [phrase.removeprefix(PATTERN_MARK) for phrase in phrases if phrase.startswith(PATTERN_MARK)]
+    searches = {
+        capitals: [_accent_blind_pattern(phrase) for phrase in phrases if not phrase.startswith(PATTERN_MARK)],
+        normalised(capitals): [f"(?iu:{expression.translate(_WITHOUT_ACCENTS)})" for expression in expressions],
+    }
+    tests = [f"coalesce({text} RLIKE {literal('|'.join(parts))}, false)" for text, parts in searches.items() if parts]
+    return f"({' OR '.join(tests)})" if tests else "false"
 
 
 def _accent_blind_pattern(phrase: str) -> str:
-    plain = phrase.strip(WHITE_SPACE).upper().translate(str.maketrans(_ACCENTED, _PLAIN))
+    plain = phrase.strip(WHITE_SPACE).upper().translate(_WITHOUT_ACCENTS)
     return "".join(f"[{char}{ACCENTS[char]}]" if char in ACCENTS else re.escape(char) for char in plain)

@@ -3,8 +3,11 @@
 import hashlib
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.categories import by_category
 from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import mentions, normalised
@@ -22,6 +25,9 @@ CASH_FLOW_TEXT_ACCOUNTS = ("dep_amort", "capex_raw", "dividends_raw")
 INCOME_ACCOUNTS = ("parent_income", "parent_income_alt", "group_income", "group_income_alt")
 NET_INCOME = f"coalesce({', '.join(f'nullif({account}, 0D)' for account in INCOME_ACCOUNTS)}, 0D)"
 
+_CHART = pa.schema(dict.fromkeys(("category", "account_code", "charted"), pa.string()))
+_MAX_BROADCAST_CHART_BYTES = 8 << 20
+
 
 def _wording_matches(rule: TextRule) -> str:
     """Whether a line's code and description satisfy a rule, whatever the company's category."""
@@ -35,33 +41,28 @@ def _match_column(rule: TextRule) -> str:
     return f"matches_{rule.account}_{hashlib.sha256(repr(rule).encode()).hexdigest()[:8]}"
 
 
-def _account_of_line(rules: Rules, matches: Callable[[TextRule], str] = _wording_matches) -> str:
-    """The expression that names a line's account: by the first matching text rule, else by the chart."""
-    lookups = {
-        category: f"try_element_at(map({', '.join(literal(x) for entry in chart for x in entry)}), account_code)"
-        for category in CATEGORIES
-        if (chart := rules.chart_of(category).items())
-    }
+def _with_account(lines: DataFrame, rules: Rules, matches: Callable[[TextRule], str] = _wording_matches) -> DataFrame:
+    """Name the ``account`` of lines that have a category: by the first matching text rule, else by the chart."""
+    entries = [(category, *entry) for category in CATEGORIES for entry in rules.chart_of(category).items()]
+    table = pa.Table.from_pylist([dict(zip(_CHART.names, entry)) for entry in entries], _CHART)
+    chart, key = lines.sparkSession.createDataFrame(table), ["category", "account_code"]
+    if table.nbytes <= _MAX_BROADCAST_CHART_BYTES:
+        charted = lines.join(F.broadcast(chart), key, "left")
+    else:
+        charted = skew_join(lines, chart, key, "left")
     by_text = [
         f"IF({one_of('category', rule.categories)} AND {matches(rule)}, {literal(rule.account)}, NULL)"
         for rule in rules.text_rules
     ]
-    return f"coalesce({', '.join([*by_text, by_category(lookups, 'string(NULL)')])})"
+    return charted.selectExpr("* EXCEPT (charted)", f"coalesce({', '.join([*by_text, 'charted'])}) AS account")
 
 
 def label_lines(filings: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
     """Every clean line with its normalised description, sector, category and ``account``, null if unnamed."""
     described = filings.selectExpr("*", f"{normalised('account_desc')} AS description")
-    return with_sector(described, sectors).selectExpr(
-        *COMPANY_YEAR,
-        "account_code",
-        "description",
-        "amount",
-        "scope",
-        "sector",
-        "category",
-        f"{_account_of_line(rules)} AS account",
-    )
+    labelled = _with_account(with_sector(described, sectors), rules)
+    shown = ("account_code", "description", "amount", "scope", "sector", "category", "account")
+    return labelled.select(*COMPANY_YEAR, *shown)
 
 
 def cash_flow_details(labelled: DataFrame) -> DataFrame:
@@ -93,22 +94,23 @@ def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> D
     company: the pivot and the windows over its years.
     """
     lines = with_sector(condensed.repartition("company_id"), sectors, few_per_company=True)
-    return lines.selectExpr("*", f"{_account_of_line(rules, _match_column)} AS account")
+    return _with_account(lines, rules, _match_column)
 
 
 def pivot_accounts(
-    condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None
+    condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Turn lines that were condensed for ``rules`` into one column per account, 0 where nothing was filed.
 
     The same year's share counts travel with the lines as one more row, which spares a join. A
-    missing count stays null and is never carried over from another year.
+    missing count stays null and is never carried over from another year. Rows that differ in a
+    ``within`` column stay apart.
     """
     if shares is None:
         rows = condensed.selectExpr("*", *(f"double(NULL) AS {count}" for count in SHARE_COUNTS))
     else:
         rows = condensed.unionByName(shares, allowMissingColumns=True)
-    identity = (*COMPANY_YEAR, "category", "sector")
+    identity = (*COMPANY_YEAR, *within, "category", "sector")
     slotted = label_condensed(rows, sectors, rules).selectExpr(
         *identity, f"array_position({array_of(ACCOUNTS)}, account) AS slot", "amount", *SHARE_COUNTS
     )

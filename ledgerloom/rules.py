@@ -1,5 +1,6 @@
 """The accounting rules: what a sector is, and what an account code or a description means."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
@@ -21,8 +22,8 @@ ACCOUNTS = tuple(
     """.split()
 )
 
-# A chart is compiled into the query plan, so it must stay a small table.
-MAX_CHART_ENTRIES = 2_000
+# A phrase of a text or sector rule is literal text, unless it starts with this mark of a regular expression.
+PATTERN_MARK = "re:"
 
 Chart = Mapping[str, Mapping[str, str]]
 
@@ -109,7 +110,20 @@ def require(condition: object, message: str) -> None:
 
 
 def _are_phrases(values: object) -> bool:
-    return isinstance(values, tuple) and all(isinstance(value, str) and value.strip() for value in values)
+    return isinstance(values, tuple) and all(map(_is_phrase, values))
+
+
+def _is_phrase(value: object) -> bool:
+    """Whether a value is text that is not blank. A broken regular expression is refused by name."""
+    if not isinstance(value, str) or not value.strip():
+        return False
+    if value.startswith(PATTERN_MARK):
+        try:
+            # Spark knows Unicode classes such as \p{L}, which Python's parser does not.
+            return bool(re.compile(re.sub(r"\\[pP]\{\w+\}", "x", value.removeprefix(PATTERN_MARK))).pattern)
+        except re.error as error:
+            raise SettingsError(f"{value!r} is not a regular expression: {error}") from error
+    return True
 
 
 @dataclass(frozen=True)
@@ -117,7 +131,7 @@ class TextRule:
     """Names a line by its description, for accounts that have no fixed code.
 
     The description must contain a phrase from every group in ``needs`` and none from ``unless``.
-    Case and accents are ignored.
+    A phrase that starts with ``re:`` is a regular expression. Case and accents are ignored.
     """
 
     account: str
@@ -163,7 +177,7 @@ class Rules:
     """One complete rule set.
 
     Without a ``chart``, jobs that read a data folder use its ``account_chart`` table, and
-    everything else uses ``STANDARD_CHART``.
+    everything else uses ``STANDARD_CHART``. The keywords are phrases as in a ``TextRule``.
     """
 
     chart: Chart | None = None
@@ -176,8 +190,6 @@ class Rules:
         require(self.bank_keywords and _are_phrases(self.bank_keywords), "bank_keywords must list words")
         require(self.insurer_keywords and _are_phrases(self.insurer_keywords), "insurer_keywords must list words")
         require(0 <= self.tax_rate < 1, f"tax_rate {self.tax_rate} is not a fraction below 1")
-        entries = sum(len(self.chart_of(category)) for category in CATEGORIES)
-        require(entries <= MAX_CHART_ENTRIES, f"the chart has more than {MAX_CHART_ENTRIES} entries")
 
     def chart_of(self, category: str) -> Mapping[str, str]:
         """The account of each code in one category."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.rules import MAX_CHART_ENTRIES, Chart, require
+from ledgerloom.rules import Chart, require
 
 _BAR = "open_price double, high_price double, low_price double, close_price double, adj_close double, volume double"
 
@@ -24,6 +24,7 @@ SCHEMAS = {
         request_id bigint, quote_time timestamp_ntz, bars array<struct<symbol string, {_BAR}>>,
         fetched_at timestamp_ntz""",
     "account_chart": "category string, account_code string, account_name string",
+    "split_notices": "notice_id bigint, company_id string, effective_on date, new_shares bigint, old_shares bigint",
 }
 
 
@@ -32,6 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds an optional table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """An input table as a stream of its present and future files."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, basePath=data_dir)
@@ -40,9 +47,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def load_chart(entries: DataFrame) -> Chart:
-    """The rows of an ``account_chart`` table as a rule table. An oversized or ambiguous one is refused."""
-    rows = entries.select("category", "account_code", "account_name").take(MAX_CHART_ENTRIES + 1)
-    require(len(rows) <= MAX_CHART_ENTRIES, f"the chart has more than {MAX_CHART_ENTRIES} entries")
+    """The rows of an ``account_chart`` table as a rule table. An ambiguous one is refused."""
+    rows = entries.select("category", "account_code", "account_name").collect()
     chart: dict[str, dict[str, str]] = {}
     for category, code, account in sorted(rows):
         known = chart.setdefault(category, {}).setdefault(code, account)

@@ -25,6 +25,13 @@ def test_mentions_is_a_search_of_the_normalised_text(spark, values):
     assert all(evaluate(spark, f"{text.mentions('upper(x)', ['áç', 'S/ O', '.s'])} = ({search})", "string", values))
 
 
+def test_phrases_may_be_regular_expressions_that_ignore_case_and_accents(spark):
+    search = text.mentions("upper(x)", [r"re:juros? s(obre|/)?\s+capital", r"re:^crédito\b", "JCP"])
+    matching = ["Juro sobre  capital", "os JUROS S/ CAPITAL", "\xa0Credito rural", "CRÉDITO", "jcp pago"]
+    others = ["juros de capital", "sem crédito", "creditos", "", None]
+    assert evaluate(spark, search, "string", matching + others) == [True] * 5 + [False] * 5
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_parsed_strictly(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})

@@ -1,11 +1,14 @@
 """Hand-worked cases for choosing lines and forms, naming accounts and adding them up."""
 
+import pytest
+
 from ledgerloom import Rules, Settings, TextRule
 from ledgerloom.operators.accounts import company_accounts, label_lines
 from ledgerloom.operators.companies import company_sectors, listed_tickers
 from ledgerloom.operators.filings import clean_filings, of_companies
 from ledgerloom.operators.shares import rejected_forms, share_counts
-from tests.builders import form, line, listing, table
+from ledgerloom.plans.statements import queries
+from tests.builders import CHART_ROWS, data_folder, form, line, listing, table
 from tests.helpers import by_key
 
 REGISTRY = [{"company_id": "BANK", "sector": "Crédito"}, {"company_id": "INSURER", "sector": "previdência"}]
@@ -138,3 +141,24 @@ def test_custom_rules_replace_the_standard_ones(spark):
     assert by_key(company_accounts(*filings_and_sectors(spark, rows, rules)), "company_id", "revenue", "ebit") == {
         "A": (5, 2)
     }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_chart_of_thousands_of_entries_works_broadcast_or_not(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("ledgerloom.operators.accounts._MAX_BROADCAST_CHART_BYTES", broadcast_bytes)
+    more = [{"category": "INDUSTRIAL", "account_code": f"9.{n}", "account_name": "cash"} for n in range(3_000)]
+    lines = [line(f"9.{n}", 1) for n in range(0, 4_000, 2)] + [line("1", 7)]
+    folder = data_folder(tmp_path, filing_lines=lines, account_chart=CHART_ROWS + more)
+    assert by_key(queries.company_accounts(spark, folder), "company_id", "cash", "total_assets") == {"A": (1_500, 7)}
+
+
+def test_sector_and_text_rules_accept_patterns(spark, tmp_path):
+    operating_profit = TextRule("ebit", needs=((r"re:lucro \w+ operacional",),))
+    rules = Rules(bank_keywords=(r"re:^banc(o|aria)s?\b",), text_rules=(operating_profit,))
+    folder = data_folder(
+        tmp_path,
+        filing_lines=[line("9", 5, company, account_desc="Lucro Líquido Operacional") for company in "AB"],
+        company_registry=[{"company_id": "A", "sector": "Bancárias"}, {"company_id": "B", "sector": "Tinta p/ bancos"}],
+    )
+    found = queries.company_accounts(spark, folder, Settings(rules=rules))
+    assert by_key(found, "company_id", "category", "ebit") == {"A": ("BANK", 5), "B": ("INDUSTRIAL", 5)}
