@@ -7,23 +7,19 @@ from pyspark.sql import DataFrame
 from ledgerloom.algorithms.ranking import with_ranks
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.operators.quotes import SYMBOL_SUFFIX
-from ledgerloom.rules import require
 from ledgerloom.session import materialise
 from ledgerloom.settings import Settings
 
 
-def fetch_plan(
-    tickers: DataFrame, usable: DataFrame, settings: Settings, max_age_days: int = 7, batch_size: int = 100
-) -> DataFrame:
+def fetch_plan(tickers: DataFrame, usable: DataFrame, settings: Settings) -> DataFrame:
     """The requests that would bring the quotes of all listed tickers up to the as-of date.
 
     A MISSING ticker is requested from the first fiscal year on. A STALE one, whose last usable bar
-    came in more than ``max_age_days`` ago, is requested from its last quoted day, which may have
+    came in more than ``quote_max_age_days`` ago, is requested from its last quoted day, which may have
     been corrected since. Tickers with close starting days share a ``batch``, numbered from 1.
     """
-    require(batch_size > 0 and max_age_days >= 0, "batch_size must be positive and max_age_days not negative")
     held = usable.groupBy("ticker").agg(*named(last_date="max(trade_date)", fetched_on="date(max(fetched_at))"))
-    is_fresh = f"datediff({literal(settings.as_of)}, fetched_on) <= {max_age_days}"
+    is_fresh = f"datediff({literal(settings.as_of)}, fetched_on) <= {settings.quote_max_age_days}"
     due = tickers.join(held, "ticker", "left").where(f"({is_fresh}) IS NOT TRUE")
     start = f"coalesce(last_date, {literal(date(settings.start_year, 1, 1))})"
     queue = due.selectExpr("fetched_on", "0 AS queue", f"struct({start} AS start_date, ticker) AS turn")
@@ -33,5 +29,5 @@ def fetch_plan(
         "IF(fetched_on IS NULL, 'MISSING', 'STALE') AS reason",
         "fetched_on",
         "turn.start_date",
-        f"below DIV {batch_size} + 1 AS batch",
+        f"below DIV {settings.quote_batch_size} + 1 AS batch",
     )

@@ -1,88 +1,144 @@
-"""The command line: ``python -m ledgerloom --help``."""
+"""The command line: ``python -m ledgerloom --help``. An option that a command would not use is refused."""
 
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerloom.jobs.runs import run_from_files
+from ledgerloom.jobs.compaction import compact_warehouse
+from ledgerloom.jobs.runs import refresh_and_publish, run_from_files
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.plans.catalogue import all_queries
-from ledgerloom.rules import SettingsError
+from ledgerloom.plans.catalogue import all_queries, inputs_of
+from ledgerloom.rules import SettingsError, require
 from ledgerloom.session import build_session
-from ledgerloom.settings import DEFAULTS, Settings, parse_settings
+from ledgerloom.settings import Settings, parse_settings
+from ledgerloom.sources.commits import ConcurrentWriteError
 from ledgerloom.sources.landed import read_landing_folder
 from ledgerloom.sources.tables import SCHEMAS
 
+# The option for each input of a query, and those that must be given wherever they are used.
+_OPTIONS = {
+    "settings": "--settings",
+    "as_of": "--as-of",
+    "market": "--no-market",
+    "cleaned_dir": "--cleaned",
+    "quote_max_age_days": "--quote-max-age",
+    "quote_batch_size": "--quote-batch-size",
+    "output_dir": "--out",
+    "force": "--force",
+    "run_dates": "--run-dates",
+}
+_REQUIRED = ("as_of", "output_dir", "run_dates")
+_ARGUMENTS = ("settings", "output_dir", "force", "run_dates")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
-        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("ledgerloom")
     log.setLevel(logging.INFO)
     try:
-        settings = _settings(options)
-        command = _run_query if options.command == "run" else _run_landing_folder
-        result = command(build_session(options.master), options, settings)
-    except (SettingsError, FileNotFoundError, AnalysisException) as error:
+        options.command(options)
+    except (SettingsError, FileNotFoundError, ConcurrentWriteError, AnalysisException) as error:
         log.error("%s", error)
         return 2
-    if options.save:
-        result.write.parquet(options.save, compression="zstd")
-    else:
-        result.show(truncate=40)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--settings", type=Path, help="TOML file with settings and rules")
-    common.add_argument("--as-of", type=date.fromisoformat, help="the day that the reports speak for")
-    common.add_argument("--no-market", action="store_true", help="leave out quotes, snapshot and quality report")
-    common.add_argument("--force", action="store_true", help="rebuild what is stored already")
+    def add(parser: argparse.ArgumentParser, name: str, help_text: str, **how: object) -> None:
+        parser.add_argument(_OPTIONS[name], dest=name, default=argparse.SUPPRESS, help=help_text, **how)
+
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, if not started by spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     common.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
-    common.add_argument("--master", help="Spark master, if not started by spark-submit")
+    add(common, "settings", "TOML file with settings and rules", type=Path)
+    add(common, "as_of", "the day that the reports speak for", type=date.fromisoformat)
+    add(common, "market", "leave out quotes, snapshot and quality report", action="store_false")
+    add(common, "output_dir", "folder for stored tables and reports; reuse it to resume or update")
+    add(common, "force", "rebuild what is stored already", action="store_true")
 
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Company fundamentals on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe the queries")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name and describe the queries").set_defaults(command=_list_queries)
+
     run = commands.add_parser("run", parents=[common], help="run a query on a folder of Parquet tables")
+    run.set_defaults(command=_run_query)
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument("--out", help="folder for stored tables and reports; reuse it to resume or update")
-    run.add_argument("--cleaned", help="output folder of write_year_partitions, to skip cleaning the raw tables")
+    add(run, "cleaned_dir", "output folder of write_year_partitions, to skip cleaning the raw tables")
+    add(run, "run_dates", "the past days to backfill", type=date.fromisoformat, nargs="+")
+    add(run, "quote_max_age_days", "days after which a ticker's quotes are stale", type=int)
+    add(run, "quote_batch_size", "tickers per request of a fetch plan", type=int)
+
     landing = commands.add_parser("from-folder", parents=[common], help="publish the reports from downloaded files")
+    landing.set_defaults(command=_run_landing_folder)
     landing.add_argument("landing", help="folder laid out as <dataset>/<folder>/<file>")
     landing.add_argument("--quotes", help="Parquet table of quote responses")
-    landing.add_argument("--out", required=True, help="folder for stored tables and reports")
+    landing.add_argument("--refresh", action="store_true", help="keep an archive's stored rows if its new copy fails")
+
+    compact = commands.add_parser("compact", parents=[on_spark], help="fold in merges, and list superseded folders")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("folder", help="the output folder of earlier runs")
     return parser
 
 
-def _settings(options: argparse.Namespace) -> Settings:
-    settings = parse_settings(options.settings.read_text(encoding="utf-8")) if options.settings else DEFAULTS
-    return replace(settings, as_of=options.as_of or settings.as_of, market=settings.market and not options.no_market)
+def _checked(options: argparse.Namespace, command: str, used: set[str]) -> tuple[Settings, dict]:
+    """The settings and the other arguments that the options stand for, if they suit a command with these inputs."""
+    given = {name: value for name, value in vars(options).items() if name in _OPTIONS}
+    unused = [_OPTIONS[name] for name in given if name not in used]
+    require(not unused, f"{command} has no use for {', '.join(unused)}")
+    toml = given.pop("settings").read_text(encoding="utf-8") if "settings" in given else ""
+    settings = replace(parse_settings(toml), **{name: value for name, value in given.items() if name not in _ARGUMENTS})
+    lacking = [_OPTIONS[name] for name in _REQUIRED if name in used and name not in {*given, *tomllib.loads(toml)}]
+    require(not lacking, f"{command} needs {', '.join(lacking)}")
+    return settings, {name: value for name, value in given.items() if name in _ARGUMENTS}
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save, compression="zstd")
+    else:
+        result.show(truncate=40)
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    query = all_queries()[options.query]
-    settings = replace(settings, cleaned_dir=options.cleaned or settings.cleaned_dir)
-    offered = {"settings": settings, "output_dir": options.out, "force": options.force}
-    accepted = inspect.signature(query).parameters
-    return query(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
+def _list_queries(_options: argparse.Namespace) -> None:
+    print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
 
 
-def _run_landing_folder(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+def _run_query(options: argparse.Namespace) -> None:
+    used = inputs_of(options.query)
+    settings, arguments = _checked(options, options.query, used)
+    if "settings" in used:
+        arguments["settings"] = settings
+    _deliver(all_queries()[options.query](build_session(options.master), options.data, **arguments), options)
+
+
+def _run_landing_folder(options: argparse.Namespace) -> None:
+    settings, arguments = _checked(options, "from-folder", {"settings", "as_of", "market", "output_dir", "force"})
+    require(settings.market or not options.quotes, "from-folder has no use for --quotes while the market switch is off")
+    spark, force = build_session(options.master), "force" in arguments
     responses = spark.read.schema(SCHEMAS["quote_responses"]).parquet(options.quotes) if options.quotes else None
     files = read_landing_folder(spark, options.landing)
-    warehouse = Warehouse(spark, options.out, settings.store_buckets)
-    return run_from_files(files, responses, warehouse, settings, options.force).metrics
+    warehouse = Warehouse(spark, arguments["output_dir"], settings.store_buckets)
+    if options.refresh:
+        run = refresh_and_publish(files, responses, warehouse, settings.as_of, settings, force)
+    else:
+        run = run_from_files(files, responses, warehouse, settings, force)
+    _deliver(run.metrics, options)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(options.master), options.folder)
+    require(warehouse.stored_tables(), f"nothing is stored under {options.folder}")
+    for folder in [*compact_warehouse(warehouse), *warehouse.reports.superseded_folders()]:
+        print(folder)

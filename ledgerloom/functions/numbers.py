@@ -1,6 +1,10 @@
 """Parsing, guarded division and rounding. Results are the same with ANSI mode on or off."""
 
-from ledgerloom.functions.sql import literal
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.functions.sql import aliased, literal
 
 # Two amounts or prices that differ by no more than this are the same figure.
 HALF_CENT = "0.005D"
@@ -24,6 +28,12 @@ def finite(value: str) -> str:
     return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
 
 
+def all_finite(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Null what has overflowed, in these columns or in all doubles. As a step of its own, it repeats no formula."""
+    chosen = [name for name, kind in rows.dtypes if kind == "double"] if columns is None else columns
+    return rows.selectExpr(*aliased({name: finite(name) if name in chosen else name for name in rows.columns}))
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, null for a zero denominator. Negative denominators divide normally."""
     return f"try_divide({numerator}, {denominator})"

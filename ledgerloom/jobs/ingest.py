@@ -1,7 +1,7 @@
 """From delivered files, quote responses and extracted tables to stored, cleaned tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,111 +10,110 @@ from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.filings import candidate_lines, winning_lines
 from ledgerloom.operators.quotes import response_bars, usable_bars, winning_bars
 from ledgerloom.operators.shares import rejected_forms, share_counts
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.session import side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
-from ledgerloom.sources.landed import ARCHIVE_YEAR, REGISTRY, SHARES, STATEMENTS, TICKERS, Feed
+from ledgerloom.sources.landed import ARCHIVE_YEAR, REGISTRY, SHARES, STATEMENTS, TICKERS, Feed, Unpacked
 from ledgerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_YEAR = f"coalesce({ARCHIVE_YEAR}, 0)"
 
-def report_findings(blocks: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
+
+class MissingTickerMap(FileNotFoundError):
+    """No report can be built without a ticker map."""
+
+    def __init__(self, problem: str) -> None:
+        super().__init__(f"no ticker map {problem}; expected a CSV file with {';'.join(TICKERS.columns)}")
+
+
+def report_findings(unpacked: Unpacked, warehouse: Warehouse, rebuilt: Mapping[str, str] | None = None) -> None:
     """Set aside the unreadable files, rejected members and bad lines of a feed, by name."""
-    warehouse.set_aside(feed.dataset, landed.findings(blocks, feed), "trim(file_path || ' ' || member)")
+    findings = unpacked.findings().selectExpr("*", f"{_YEAR} AS year")
+    warehouse.set_aside(unpacked.feed.dataset, findings, "trim(file_path || ' ' || member)", rebuilt)
 
 
-def report_rejected_forms(forms: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+def report_rejected_forms(
+    forms: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, rebuilt: Mapping[str, str] | None = None
+) -> None:
     """Set aside the share forms whose version or total is junk."""
-    warehouse.set_aside("share_forms", rejected_forms(forms, settings), "source_file || ' ' || company_id")
+    warehouse.set_aside("share_forms", rejected_forms(forms, settings), "source_file || ' ' || company_id", rebuilt)
 
 
 def ingest_statements(
     files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
 ) -> list[int]:
     """Store the winning lines of the latest statement archives, and return the years that were rebuilt."""
-
-    def rebuild(blocks: DataFrame, save: Callable[[DataFrame], None]) -> None:
-        # Inflating twice is cheaper than parking the inflated text in the shared folder.
+    stores = warehouse.filings, warehouse.rejects(STATEMENTS.dataset)
+    stale = _stale_years(files, STATEMENTS, stores, settings.years, ",".join(sorted(settings.doc_types)), force)
+    if stale or not all(store.exists() for store in stores):
+        unpacked = landed.read_latest(files.where(one_of(_YEAR, map(int, stale))), STATEMENTS)
+        winners = winning_lines(candidate_lines(unpacked.lines(), settings))
         side_by_side(
             warehouse.spark,
-            lambda: save(winning_lines(candidate_lines(landed.statement_lines(blocks), settings))),
-            lambda: report_findings(blocks, STATEMENTS, warehouse),
+            lambda: warehouse.filings.replace_years(winners, map(int, stale), stale),
+            lambda: report_findings(unpacked, warehouse, stale),
         )
-
-    recipe = ",".join(sorted(settings.doc_types))
-    return _rebuild_changed_years(files, STATEMENTS, warehouse.filings, settings.years, recipe, force, rebuild)
+    return _logged(STATEMENTS, stale, settings.years)
 
 
 def ingest_shares(
     files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
 ) -> list[int]:
     """Store the share counts of the latest share-form archives, and return the years that were rebuilt."""
-
-    def rebuild(blocks: DataFrame, save: Callable[[DataFrame], None]) -> None:
-        unpacked = materialise(blocks)
-        forms = landed.share_form_lines(unpacked)
+    stores = warehouse.shares, warehouse.rejects(SHARES.dataset), warehouse.rejects("share_forms")
+    stale = _stale_years(files, SHARES, stores, settings.years, "", force)
+    if stale or not all(store.exists() for store in stores):
+        unpacked = landed.read_latest(files.where(one_of(_YEAR, map(int, stale))), SHARES)
         side_by_side(
             warehouse.spark,
-            lambda: save(share_counts(forms, settings)),
-            lambda: report_findings(unpacked, SHARES, warehouse),
-            lambda: report_rejected_forms(forms, warehouse, settings),
+            lambda: warehouse.shares.replace_years(share_counts(unpacked.lines(), settings), map(int, stale), stale),
+            lambda: report_findings(unpacked, warehouse, stale),
+            lambda: report_rejected_forms(unpacked.lines(), warehouse, settings, stale),
         )
-
-    return _rebuild_changed_years(files, SHARES, warehouse.shares, settings.years, "", force, rebuild)
+    return _logged(SHARES, stale, settings.years)
 
 
-def _rebuild_changed_years(
-    files: DataFrame,
-    feed: Feed,
-    store: Store,
-    years: range,
-    recipe: str,
-    force: bool,
-    rebuild: Callable[[DataFrame, Callable[[DataFrame], None]], None],
-) -> list[int]:
-    """Open only the years whose latest copies, or whose ``recipe``, differ from what the store was built of.
+def _stale_years(
+    files: DataFrame, feed: Feed, stores: Sequence[Store], years: range, recipe: str, force: bool
+) -> dict[str, str]:
+    """A fingerprint for each year whose latest copies, or ``recipe``, differ from what one of the stores was built of.
 
-    The fingerprints are committed together with the rows, so a resumed run never trusts a year
-    that was not finished.
+    Fingerprints are committed together with the rows, so a resumed run never trusts a year that was not
+    finished. Archives without a year in their name count as year 0, so that they are reported too.
     """
-    deliveries = landed.latest_deliveries(files, feed).selectExpr("*", f"{ARCHIVE_YEAR} AS year")
+    deliveries = landed.latest_deliveries(files, feed).selectExpr("*", f"{_YEAR} AS year")
     fingerprint = "count(*) || ':' || bit_xor(xxhash64(file_id, file_path, landed_at))"
-    by_year = deliveries.where(one_of("year", years)).groupBy("year").agg(*named(copies=fingerprint))
-    stored = {} if force else store.notes()
+    by_year = deliveries.where(one_of("year", [0, *years])).groupBy("year").agg(*named(copies=fingerprint))
     wanted = {str(year): f"{copies}:{recipe}" for year, copies in by_year.collect()}
-    stale = sorted(int(year) for year, fingerprint in wanted.items() if stored.get(year) != fingerprint)
-    if stale or not store.exists():
-        blocks = landed.read_latest(files.where(one_of(ARCHIVE_YEAR, stale)), feed)
-        rebuild(blocks, lambda rows: store.replace_years(rows, stale, wanted))
-    log.info("%s: rebuilt years %s", feed.dataset, stale)
-    return stale
+    built = [{} if force else store.notes() for store in stores]
+    return {year: mark for year, mark in wanted.items() if any(notes.get(year) != mark for notes in built)}
+
+
+def _logged(feed: Feed, rebuilt: Mapping[str, str], years: range) -> list[int]:
+    rebuilt_years = [year for year in years if str(year) in rebuilt]
+    log.info("%s: rebuilt years %s", feed.dataset, rebuilt_years)
+    return rebuilt_years
 
 
 def ingest_registry(files: DataFrame, warehouse: Warehouse) -> None:
     """Store the distinct company and sector pairs of the latest registry files. Bad files are skipped."""
-    blocks = materialise(landed.read_latest(files, REGISTRY))
+    unpacked = landed.read_latest(files, REGISTRY)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.registry.replace(landed.registry_pairs(blocks)),
-        lambda: report_findings(blocks, REGISTRY, warehouse),
+        lambda: warehouse.registry.replace(landed.registry_pairs(unpacked.lines())),
+        lambda: report_findings(unpacked, warehouse),
     )
 
 
-def open_ticker_maps(files: DataFrame) -> DataFrame:
-    """The blocks of the latest ticker maps. No report can be built without one, so its absence is an error."""
+def open_ticker_maps(files: DataFrame) -> Unpacked:
+    """The latest ticker maps, readable or not. It is an error if none has landed."""
     if landed.copies_of(files, TICKERS).isEmpty():
-        raise FileNotFoundError(f"no ticker map has landed; expected a CSV file with {';'.join(TICKERS.columns)}")
+        raise MissingTickerMap("has landed")
     return landed.read_latest(files, TICKERS)
 
 
-def ingest_ticker_maps(blocks: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The lines of ``open_ticker_maps``, with unreadable maps set aside."""
-    unpacked = materialise(blocks)
-    report_findings(unpacked, TICKERS, warehouse)
-    return landed.ticker_map_lines(unpacked)
-
-
 def ingest_quotes(responses: DataFrame, warehouse: Warehouse) -> None:
     """Replace the stored quotes by those of the responses, unless none of them is usable."""
     warehouse.quotes.replace(winning_bars(usable_bars(response_bars(responses))), unless_empty=True)

@@ -17,18 +17,10 @@ from ledgerloom.sources.store import Store
 def merge_winners(store: Store, candidates: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Let new candidates compete with the stored winners, and return the batch's own winners.
 
-    Only contested keys are ranked again, and only their partitions are rewritten.
+    Only contested keys are ranked again, and only the winners that changed are written.
     """
     incoming = materialise(best_per_key(candidates, key, order))
-
-    def settle(stored: DataFrame) -> DataFrame:
-        contested = stored.join(incoming, list(key), "semi").unionByName(incoming)
-        return stored.join(incoming, list(key), "anti").unionByName(best_per_key(contested, key, order))
-
-    if store.exists():
-        store.rewrite_around(incoming, settle)
-    else:
-        store.replace(incoming)
+    store.keep_best(incoming, key, order)
     return incoming
 
 

@@ -9,11 +9,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import array_of, named
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
 from ledgerloom.operators.filings import candidate_lines, winning_lines
-from ledgerloom.operators.panel import fundamentals_panel
+from ledgerloom.operators.panel import by_ticker, company_figures, fundamentals_panel
 from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import Settings
 
@@ -33,7 +33,7 @@ class StoredPanel:
         accounts = self._accounts(candidate_lines(lines, self.settings))
         side_by_side(
             self.warehouse.spark,
-            lambda: self.warehouse.panel.replace(self._panel(accounts)),
+            lambda: self.warehouse.panel.replace(fundamentals_panel(accounts, self.tickers, self.settings.rules)),
             lambda: self.warehouse.accounts.replace(accounts),
         )
 
@@ -51,19 +51,18 @@ class StoredPanel:
         # Narrowing the years lets the scan skip the files of all others.
         rivals = candidate_lines(lines, replace(self.settings, start_year=first, end_year=last + 1))
         fresh = self._accounts(skew_join(rivals, touched, key, "semi"))
-        onward = f"explode(sequence(from_year, {self.settings.years[-1]})) AS year"
-        affected = companies.selectExpr("company_id", onward)
-        kept = self.warehouse.accounts.read().join(companies, "company_id", "semi").join(touched, key, "anti")
-        rows = skew_join(self._panel(kept.unionByName(fresh)), affected, key, "semi")
+        every_year = companies.selectExpr("*", f"explode({array_of(self.settings.years)}) AS year")
+        affected = every_year.where("year >= from_year").select(*key)
+        kept = self.warehouse.accounts.read_matching(every_year.select(*key)).join(touched, key, "anti")
+        # Years are chosen while a company is still one row, and only then repeated for its tickers.
+        figures = company_figures(kept.unionByName(fresh), self.settings.rules).join(affected, key, "semi")
+        rows = by_ticker(figures, self.tickers)
         side_by_side(
             self.warehouse.spark,
-            lambda: self.warehouse.panel.upsert(rows, key, replacing=affected),
+            lambda: self.warehouse.panel.upsert(rows, [*key, "ticker"], replacing=affected),
             lambda: self.warehouse.accounts.upsert(fresh, key, replacing=touched),
         )
         return companies
 
     def _accounts(self, candidates: DataFrame) -> DataFrame:
         return materialise(company_accounts(winning_lines(candidates), self.sectors, self.settings.rules, self.shares))
-
-    def _panel(self, accounts: DataFrame) -> DataFrame:
-        return fundamentals_panel(accounts, self.tickers, self.settings.rules)

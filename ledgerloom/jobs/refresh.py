@@ -4,30 +4,33 @@ A ledger holds one row per copy that was considered. Rows are stored before the
 stopped refresh is simply done again.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
-from ledgerloom.functions.sql import named, one_of
+from ledgerloom.functions.sql import literal, named, one_of
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.filings import candidate_lines, winning_lines
-from ledgerloom.operators.shares import share_counts
+from ledgerloom.operators.accounts import COMPANY_YEAR
+from ledgerloom.operators.filings import FILING_COLUMNS, LINE_KEY, candidate_lines, winning_lines
+from ledgerloom.operators.shares import SHARE_COUNTS, candidate_forms, winning_forms
 from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
-from ledgerloom.sources.landed import ARCHIVE_YEAR, SHARES, STATEMENTS, Feed
+from ledgerloom.sources.landed import ARCHIVE_YEAR, SHARES, STATEMENTS, Feed, Unpacked
 from ledgerloom.sources.store import Store
 
 OUTCOMES = ("loaded", "skipped", "failed")
 
+_NEWEST_FIRST = "landed_at DESC, file_id DESC"
+
 
 def archive_rows(warehouse: Warehouse, feed: Feed) -> Store:
-    """The cleaned rows of each path's stored copy, with its ``file_path`` and ``file_id``."""
+    """The winning rows of each ``file_path``'s stored copy, with what is needed to rank them against other paths'."""
     return warehouse.table(f"archives/{feed.dataset}", "file_path")
 
 
@@ -42,21 +45,21 @@ def refresh_archives(
     """Load the statement and share archives that are due, and return the state of every path.
 
     A copy is due if nothing is stored for its path, or if its source changed after the stored copy
-    landed. A due copy without usable rows leaves the stored ones in place. With ``force``, every
-    copy is considered again and is due.
+    landed. A due copy without usable rows leaves the stored ones in place, and of a sound one only
+    the rows that differ are written. With ``force``, every copy is read again and is due.
     """
 
-    def clean_statements(blocks: DataFrame) -> DataFrame:
-        return winning_lines(candidate_lines(landed.statement_lines(blocks), settings, keep=["file_id"]), ["file_id"])
+    def clean_statements(lines: DataFrame) -> DataFrame:
+        return winning_lines(candidate_lines(lines, settings, keep=["file_id"]), ["file_id"])
 
-    def clean_shares(blocks: DataFrame) -> DataFrame:
-        return share_counts(landed.share_form_lines(blocks), settings, within=["file_id"])
+    def clean_shares(forms: DataFrame) -> DataFrame:
+        return winning_forms(candidate_forms(forms, settings, keep=["file_id"]), ["file_id"])
 
     dated = files.selectExpr("*", f"{ARCHIVE_YEAR} AS year").where(one_of("year", settings.years))
     statements, shares = side_by_side(
         warehouse.spark,
-        partial(_refresh_feed, dated, warehouse, STATEMENTS, clean_statements, force),
-        partial(_refresh_feed, dated, warehouse, SHARES, clean_shares, force),
+        partial(_refresh_feed, dated, warehouse, STATEMENTS, clean_statements, LINE_KEY, force),
+        partial(_refresh_feed, dated, warehouse, SHARES, clean_shares, COMPANY_YEAR, force),
     )
     stored = "max(IF(outcome = 'loaded', struct(landed_at, file_id, cleaned_rows), NULL))"
     paths = statements.unionByName(shares).groupBy("dataset", "file_path", "year")
@@ -69,29 +72,73 @@ def refresh_archives(
     )
 
 
+def stored_filings(warehouse: Warehouse, years: Iterable[int]) -> DataFrame:
+    """The clean filings of all stored copies together."""
+    return winning_lines(archive_rows(warehouse, STATEMENTS).read(years)).select(*FILING_COLUMNS)
+
+
+def stored_share_counts(warehouse: Warehouse, years: Iterable[int]) -> DataFrame:
+    """The share counts of all stored copies together."""
+    return winning_forms(archive_rows(warehouse, SHARES).read(years)).select(*COMPANY_YEAR, *SHARE_COUNTS)
+
+
+def last_usable_copies(files: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """For the registry or the ticker map: the lines of each path's last copy that has any, and a ledger of copies."""
+    lines = Unpacked(files, feed).lines()
+    usable = lines.selectExpr("file_id", "'loaded' AS outcome").distinct()
+    copies = landed.copies_of(files, feed).select("dataset", "file_path", "file_id", "landed_at")
+    ledger = materialise(copies.join(usable, "file_id", "left").fillna("failed", ["outcome"]))
+    return skew_join(lines, _current(ledger).select("file_id"), ["file_id"], "semi"), ledger
+
+
+def report_failed_copies(warehouse: Warehouse, *ledgers: DataFrame) -> None:
+    """Set aside every copy that ever failed, in the stored and the given ledgers, with the copy now used instead."""
+    copies = stacked(*(archive_ledger(warehouse, feed).read() for feed in (STATEMENTS, SHARES)), *ledgers)
+    kept = _current(copies).selectExpr("dataset", "file_path", "file_id AS kept_file_id", "landed_at AS kept_landed_at")
+    failed = skew_join(copies.where("outcome = 'failed'"), kept, ["dataset", "file_path"], "left").selectExpr(
+        *kept.columns,
+        "file_id",
+        "landed_at",
+        "coalesce(year, 0) AS year",
+        "IF(kept_file_id IS NULL, 'FAILED_WITHOUT_FALLBACK', 'FAILED_OTHER_COPY_KEPT') AS reason",
+    )
+    warehouse.set_aside("failed_copies", failed, "file_path")
+
+
+def _current(ledger: DataFrame) -> DataFrame:
+    return best_per_key(ledger.where("outcome = 'loaded'"), ["dataset", "file_path"], _NEWEST_FIRST)
+
+
 def _refresh_feed(
-    files: DataFrame, warehouse: Warehouse, feed: Feed, clean: Callable[[DataFrame], DataFrame], force: bool
+    files: DataFrame,
+    warehouse: Warehouse,
+    feed: Feed,
+    clean: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    force: bool,
 ) -> DataFrame:
     """Clean all new copies that may be due in one pass, then settle their outcomes. Returns the ledger."""
-    ledger = archive_ledger(warehouse, feed)
-    copies = landed.copies_of(files, feed)
-    new = copies.select("dataset", "file_path", "year", "file_id", "modified_at", "landed_at")
+    ledger, due = archive_ledger(warehouse, feed), None
+    new = landed.copies_of(files, feed).select("dataset", "file_path", "year", "file_id", "modified_at", "landed_at")
     if ledger.exists() and not force:
         seen = ledger.read()
-        stored = seen.where("outcome = 'loaded'").groupBy("file_path").agg(*named(stored_at="max(landed_at)"))
+        stored = _current(seen).selectExpr("file_path", "landed_at AS stored_at")
         new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
-        if new.isEmpty():
+        (earliest,) = new.selectExpr("min(landed_at)").first()
+        if earliest is None:
             return seen
-        copies = copies.join(new.where("stored_at IS NULL OR modified_at > stored_at"), "file_id", "semi")
+        # The time lets the scan skip the bytes of all older deliveries.
+        files = files.where(f"landed_at >= {literal(earliest)}")
+        due = new.where("stored_at IS NULL OR modified_at > stored_at")
     else:
         new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
-    cleaned = materialise(clean(landed.read_blocks(copies, feed)))
+    cleaned = materialise(clean(Unpacked(files, feed, due).lines()))
     sizes = cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
     outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))
-    current = best_per_key(outcomes.where("outcome = 'loaded'"), ["file_path"], "landed_at DESC, file_id DESC")
-    rows = skew_join(cleaned, current.select("file_id", "file_path"), ["file_id"])
-    archive_rows(warehouse, feed).upsert(rows, ["file_path"], replacing=current)
-    ledger.upsert(outcomes, ["file_id"])
+    current = _current(outcomes)
+    rows = skew_join(cleaned, current.select("file_id", "file_path"), ["file_id"]).drop("file_id")
+    archive_rows(warehouse, feed).upsert(rows, ["file_path", *key], replacing=current.select("file_path", "year"))
+    ledger.upsert(outcomes, ["file_path", "file_id"])
     return ledger.read()
 
 

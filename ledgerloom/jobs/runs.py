@@ -1,30 +1,33 @@
 """Whole runs: from extracted tables or from delivered files to the published reports."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import stacked
+from ledgerloom.algorithms.joins import stacked, thinned
 from ledgerloom.functions.numbers import percentage
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.jobs import ingest
+from ledgerloom.jobs import ingest, merges, refresh
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import company_accounts
 from ledgerloom.operators.companies import company_sectors, listed_tickers
-from ledgerloom.operators.panel import fundamentals_panel
+from ledgerloom.operators.panel import by_ticker, company_figures
 from ledgerloom.operators.quality import SEVERITIES, history_stats, panel_audit, quality_report
-from ledgerloom.operators.quotes import latest_closes, quote_years
+from ledgerloom.operators.quotes import latest_closes, quote_years, response_bars
 from ledgerloom.operators.valuation import current_snapshot, valued_panel
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sources.landed import REGISTRY, TICKERS, registry_pairs, ticker_map_lines
 
 log = logging.getLogger(__name__)
 
 # What is counted in each table of a run.
 _COUNTS = {
-    "fundamentals": {"panel_rows": "count(*)", "panel_tickers": "count(DISTINCT ticker)"},
+    "panel": {"panel_rows": "count(*)", "panel_tickers": "count(DISTINCT ticker)"},
     "valued": {"priced_rows": "count(year_end_price)", "capped_rows": "count(market_cap)"},
     "snapshot": {"snapshot_tickers": "count(*)", "snapshot_priced": "count(price)"},
     "quoted": {"quote_rows": "sum(sessions)", "quote_tickers": "count(DISTINCT ticker)"},
@@ -57,25 +60,28 @@ class Inputs:
 def run_from_tables(inputs: Inputs, warehouse: Warehouse, settings: Settings = DEFAULTS) -> Run:
     """Build, write and audit the reports.
 
-    The two large inputs are each read once and reduced to a row per ticker and year. All reports
-    and counts are cut from those two tables.
+    The two large inputs are each read once and reduced to yearly rows. All reports and counts are
+    cut from those two tables. The audit and the counts are published with the reports.
     """
     check_run(settings, inputs.quotes)
     if settings.market:
         tables = _market_tables(inputs, settings)
         beside_panel = () if tables["snapshot"].isEmpty() else ("snapshot", "quality")
-        reports = {"panel": tables["valued"]} | {name: tables[name] for name in beside_panel}
     else:
-        tables = {"fundamentals": _fundamentals(inputs, settings)}
-        reports = {"panel": tables["fundamentals"]}
-    _, audit, metrics = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.reports.publish(reports, settings.csv_decimals),
-        lambda: _logged("panel audit", panel_audit(tables["fundamentals"], settings.quality)),
-        lambda: _logged("row counts", _metrics(tables)),
-    )
-    log.info("published %s; the panel has %d columns", warehouse.reports.paths(), len(reports["panel"].columns))
-    return Run(reports["panel"], tables.get("snapshot"), tables.get("quality"), audit, metrics)
+        tables = {"panel": materialise(by_ticker(_companies(inputs, settings), listed_tickers(inputs.listings)))}
+        beside_panel = ()
+
+    def summarise() -> dict:
+        audit = panel_audit(tables["panel"], settings.quality)
+        audit_row, counts_row = side_by_side(warehouse.spark, audit.first, _metrics(tables).first)
+        return {"panel audit": audit_row.asDict(), "row counts": counts_row.asDict()}
+
+    reports = {name: tables[name] for name in ("panel", *beside_panel)}
+    warehouse.reports.publish(reports, settings.csv_decimals, summarise=summarise)
+    summary = warehouse.reports.summary()
+    log.info("published %s with %d panel columns: %s", warehouse.reports.paths(), len(tables["panel"].columns), summary)
+    audit, metrics = (warehouse.spark.createDataFrame(pa.Table.from_pylist([row])) for row in summary.values())
+    return Run(tables["panel"], tables.get("snapshot"), tables.get("quality"), audit, metrics)
 
 
 def run_from_files(
@@ -85,23 +91,66 @@ def run_from_files(
     settings: Settings = DEFAULTS,
     force: bool = False,
 ) -> Run:
-    """A run from landed files. Years already stored from the same copies are reused unless ``force`` is set."""
+    """A run from the latest copy of each landed file, sound or not.
+
+    Years already stored from the same copies are reused unless ``force`` is set. Without a readable
+    ticker map the run fails before it writes, so the earlier reports stay.
+    """
     check_run(settings, responses)
     ticker_maps = ingest.open_ticker_maps(files)
+    if not ticker_maps.any_readable():
+        raise ingest.MissingTickerMap("is readable in its latest copy")
     steps = [
-        lambda: ingest.ingest_ticker_maps(ticker_maps, warehouse),
+        lambda: ingest.report_findings(ticker_maps, warehouse),
         lambda: ingest.ingest_statements(files, warehouse, settings, force),
         lambda: ingest.ingest_shares(files, warehouse, settings, force),
         lambda: ingest.ingest_registry(files, warehouse),
     ]
     if settings.market:
         steps.append(lambda: ingest.ingest_quotes(responses, warehouse))
-    listings, *_ = side_by_side(warehouse.spark, *steps)
+    side_by_side(warehouse.spark, *steps)
     inputs = Inputs(
         filings=warehouse.filings.read(settings.years),
         shares=warehouse.shares.read(settings.years),
         registry=warehouse.registry.read(),
-        listings=listings,
+        listings=ticker_map_lines(ticker_maps.lines()),
+        quotes=warehouse.quotes.read() if settings.market else None,
+    )
+    return run_from_tables(inputs, warehouse, settings)
+
+
+def refresh_and_publish(
+    files: DataFrame,
+    responses: DataFrame | None,
+    warehouse: Warehouse,
+    as_of: date,
+    settings: Settings = DEFAULTS,
+    force: bool = False,
+) -> Run:
+    """The scheduled run: load what is new, and publish from each file's last sound copy.
+
+    A failed download therefore costs no figures; it is listed in ``rejects/failed_copies`` with the
+    copy that stands in. Without any line of a ticker map, the run fails before it writes. Stored
+    archives are not cleaned again when the statement types change, unless ``force`` is set.
+    """
+    settings = replace(settings, as_of=as_of)
+    check_run(settings, responses)
+    listings, map_copies = refresh.last_usable_copies(files, TICKERS)
+    if listings.isEmpty():
+        raise ingest.MissingTickerMap("has any lines")
+    steps = [
+        lambda: refresh.last_usable_copies(files, REGISTRY),
+        lambda: refresh.refresh_archives(files, warehouse, settings, force),
+    ]
+    if settings.market:
+        steps.append(lambda: merges.merge_quotes(warehouse.quotes, response_bars(responses)))
+    (registry, registry_copies), *_ = side_by_side(warehouse.spark, *steps)
+    refresh.report_failed_copies(warehouse, map_copies, registry_copies)
+    inputs = Inputs(
+        filings=refresh.stored_filings(warehouse, settings.years),
+        shares=refresh.stored_share_counts(warehouse, settings.years),
+        registry=registry_pairs(registry),
+        listings=ticker_map_lines(listings),
         quotes=warehouse.quotes.read() if settings.market else None,
     )
     return run_from_tables(inputs, warehouse, settings)
@@ -113,33 +162,28 @@ def check_run(settings: Settings, quotes: DataFrame | None) -> None:
     require(quotes is not None or not settings.market, "the market switch is on, but there are no quotes to read")
 
 
-def _fundamentals(inputs: Inputs, settings: Settings) -> DataFrame:
-    rules = settings.rules
-    accounts = company_accounts(inputs.filings, company_sectors(inputs.registry, rules), rules, inputs.shares)
-    return materialise(fundamentals_panel(accounts, listed_tickers(inputs.listings), rules))
+def _companies(inputs: Inputs, settings: Settings) -> DataFrame:
+    rules, filings = settings.rules, thinned(inputs.filings, inputs.listings.select("company_id"))
+    accounts = company_accounts(filings, company_sectors(inputs.registry, rules), rules, inputs.shares)
+    return company_figures(accounts, rules)
 
 
 def _market_tables(inputs: Inputs, settings: Settings) -> dict[str, DataFrame]:
-    spark, listed = inputs.filings.sparkSession, listed_tickers(inputs.listings)
-    panel, quoted, tickers = side_by_side(
-        spark,
-        lambda: _fundamentals(inputs, settings),
-        lambda: materialise(quote_years(inputs.quotes).join(listed.select("ticker"), "ticker")),
-        lambda: materialise(listed),
-    )
+    spark = inputs.filings.sparkSession
+
+    def market() -> tuple[DataFrame, DataFrame]:
+        tickers = materialise(listed_tickers(inputs.listings))
+        return tickers, materialise(quote_years(inputs.quotes).join(tickers.select("ticker"), "ticker"))
+
+    companies, (tickers, quoted) = side_by_side(spark, lambda: materialise(_companies(inputs, settings)), market)
+    filed_years = by_ticker(companies.select("company_id", "year", "category", "sector"), tickers)
     valued, snapshot, quality = side_by_side(
         spark,
-        lambda: materialise(valued_panel(panel, tickers, quoted)),
-        lambda: materialise(current_snapshot(panel, tickers, latest_closes(quoted), settings.as_of)),
-        lambda: materialise(quality_report(history_stats(panel, quoted), settings)),
+        lambda: materialise(valued_panel(companies, tickers, quoted)),
+        lambda: materialise(current_snapshot(companies, tickers, latest_closes(quoted), settings.as_of)),
+        lambda: materialise(quality_report(history_stats(filed_years, quoted), settings)),
     )
-    return {"fundamentals": panel, "quoted": quoted, "valued": valued, "snapshot": snapshot, "quality": quality}
-
-
-def _logged(title: str, single_row: DataFrame) -> DataFrame:
-    kept = materialise(single_row)
-    log.info("%s: %s", title, kept.first().asDict())
-    return kept
+    return {"panel": valued, "quoted": quoted, "valued": valued, "snapshot": snapshot, "quality": quality}
 
 
 def _metrics(tables: dict[str, DataFrame]) -> DataFrame:
@@ -152,7 +196,7 @@ def _metrics(tables: dict[str, DataFrame]) -> DataFrame:
         "market_cap_pct": percentage("capped_rows", "panel_rows"),
     }
     return totals.selectExpr(
-        *_COUNTS["fundamentals"],
+        *_COUNTS["panel"],
         "priced_rows",
         *aliased(derived),
         *_COUNTS["snapshot"],

@@ -1,10 +1,12 @@
 """Where the jobs keep their tables."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import named
+from ledgerloom.sources.commits import Commits
 from ledgerloom.sources.reports import ReportFolder
 from ledgerloom.sources.store import Store
 
@@ -18,10 +20,19 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._buckets = buckets
+        self._made: set[str] = set()
 
-    def table(self, name: str, bucket_by: str, year: str | None = "year") -> Store:
+    def table(self, name: str, owner: str, year: str | None = "year") -> Store:
         """The stored table of that name."""
-        return Store(self.spark, f"{self.root}/{name}", bucket_by, self._buckets, year)
+        return Store(self.spark, f"{self.root}/{name}", owner, self._buckets, year, self._made)
+
+    def stored_tables(self) -> dict[str, Store]:
+        """Every table that has been written, by name, for reading and compacting in its stored layout."""
+        listing = Commits(self.spark, self.root)
+        found = [*listing.folders("*/_commits"), *listing.folders("*/*/_commits")]
+        names = [path.removesuffix("/_commits") for path in found]
+        tables = {name: self.table(name, owner="") for name in names if name != "reports"}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     @property
     def filings(self) -> Store:
@@ -59,13 +70,23 @@ class Warehouse:
         return ReportFolder(self.spark, f"{self.root}/reports")
 
     def rejects(self, name: str) -> Store:
-        """What the last run of one step set aside."""
-        return self.table(f"rejects/{name}", "reason", year=None)
-
-    def set_aside(self, name: str, rows: DataFrame, origin: str) -> None:
-        """Store all rejected rows, and log for each ``reason`` their number and the first ``origin``."""
-        store = self.rejects(name)
-        store.replace(rows)
-        tallies = store.read().groupBy("reason").agg(*named(cases="count(*)", example=f"min({origin})"))
+        """What one step has set aside, by the ``year`` of its file. Files without a year have year 0."""
+        return self.table(f"rejects/{name}", "reason")
+
+    def set_aside(self, name: str, rows: DataFrame, origin: str, rebuilt: Mapping[str, str] | None = None) -> None:
+        """Store rejected rows, and log for each ``reason`` their number and the first ``origin``.
+
+        They replace all earlier ones, or only those of the ``rebuilt`` years, whose fingerprints are noted.
+        """
+        store, years = self.rejects(name), None if rebuilt is None else list(map(int, rebuilt))
+        if rebuilt is None:
+            store.replace(rows)
+        else:
+            store.replace_years(rows, years, rebuilt)
+        tallies = store.read(years).groupBy("reason").agg(*named(cases="count(*)", example=f"min({origin})"))
         for reason, cases, example in sorted(tallies.collect()):
             log.warning("%s: %d x %s, such as %s; all are in %s/rejects", name, cases, reason, example, self.root)
+
+    def scores(self, model: str) -> Store:
+        """How a model did in its last run, on data that it had not seen."""
+        return self.table(f"scores/{model}", "model", year=None)

@@ -51,7 +51,8 @@ def loss_probabilities(accounts: DataFrame, last_training_year: int = LAST_TRAIN
     return model.transform(later).select("company_id", "year", "next_loss", chance)
 
 
-def area_under_roc(predictions: DataFrame) -> float:
-    """How well the probabilities separate losses from profits, over the rows whose outcome is known."""
+def loss_scores(predictions: DataFrame) -> DataFrame:
+    """One row: the known ``outcomes``, and how well the probabilities separate their losses from their profits."""
     known = predictions.where("next_loss IS NOT NULL").selectExpr("probability", "double(next_loss) AS label")
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
+    return known.select(F.count("*").alias("outcomes"), F.lit(area).alias("area_under_roc"))

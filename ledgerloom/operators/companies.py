@@ -41,6 +41,7 @@ def with_sector(rows: DataFrame, sectors: DataFrame, few_per_company: bool = Fal
 def listed_tickers(listings: DataFrame) -> DataFrame:
     """The ticker universe: each ticker once, with one company, its name and the share class."""
     complete = listings.where("ticker != '' AND company_id != ''").selectExpr(
-        "ticker", "company_id", f"{normalised('company_name')} AS company_name", f"{SHARE_CLASS} AS share_class"
+        "ticker", "company_id", f"{normalised('company_name')} AS company_name"
     )
-    return best_per_key(complete, ["ticker"], "company_id, company_name")
+    chosen = best_per_key(complete, ["ticker"], "company_id, company_name")
+    return chosen.selectExpr("*", f"{SHARE_CLASS} AS share_class")

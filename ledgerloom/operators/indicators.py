@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.categories import by_category, only_for
-from ledgerloom.functions.numbers import clipped, positive_ratio, ratio
+from ledgerloom.functions.numbers import all_finite, clipped, positive_ratio, ratio
 from ledgerloom.functions.sql import aliased, literal
 from ledgerloom.operators import trends
 from ledgerloom.operators.shares import SHARE_COUNTS
@@ -117,5 +117,5 @@ def _where_meaningful(name: str, formula: str) -> str:
 
 
 def select_indicators(accounts: DataFrame, names: Sequence[str], rules: Rules) -> DataFrame:
-    """``company_id``, ``year`` and ``category`` with the named indicators and columns, unrounded."""
-    return accounts.selectExpr("company_id", "year", "category", *aliased(formulas(names, rules)))
+    """``company_id``, ``year`` and ``category`` with the named indicators and columns: unrounded, finite or null."""
+    return all_finite(accounts.selectExpr("company_id", "year", "category", *aliased(formulas(names, rules))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.numbers import rounded
+from ledgerloom.functions.numbers import all_finite, rounded
 from ledgerloom.functions.sql import aliased
 from ledgerloom.operators.indicators import formulas
 from ledgerloom.operators.trends import LOOKING_BACK
@@ -42,24 +42,35 @@ _TWO_PLACES = frozenset(
 )
 
 
-def fundamentals_panel(
-    accounts: DataFrame, tickers: DataFrame, rules: Rules, figures: Sequence[str] = PANEL_FIGURES
+def company_figures(
+    accounts: DataFrame, rules: Rules, figures: Sequence[str] = PANEL_FIGURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Give every listed ticker its company's figures for each filed year. Unlisted companies drop out.
-
-    Lags and scores use unrounded values and are worked out once per company, before its rows are
-    repeated for its tickers.
-    """
+    """The published figures of each company-year, and the columns in ``keep``. Lags and scores use unrounded values."""
     wanted = formulas(figures, rules)
     # Looking back comes first, so that the window sorts the accounts and not the whole panel.
     looking_back = {name: formula for name, formula in wanted.items() if name in LOOKING_BACK}
     published = {
         name: _as_published(name, name if name in looking_back else formula) for name, formula in wanted.items()
     }
-    companies = accounts.selectExpr("*", *aliased(looking_back)).selectExpr(
-        "company_id", "year", "category", "sector", *aliased(published)
-    )
-    return skew_join(tickers, companies, ["company_id"]).selectExpr(*PANEL_IDENTITY, *figures)
+    with_history = accounts.selectExpr("*", *aliased(looking_back))
+    return all_finite(with_history.selectExpr("company_id", "year", "category", "sector", *aliased(published), *keep))
+
+
+def panel_columns(companies: DataFrame) -> list[str]:
+    """The columns of the panel that these ``company_figures`` give."""
+    return [*PANEL_IDENTITY, *(name for name in companies.columns if name not in PANEL_IDENTITY)]
+
+
+def by_ticker(companies: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Repeat ``company_figures`` for each of the company's tickers. Unlisted companies drop out."""
+    return skew_join(tickers, companies, ["company_id"]).selectExpr(*panel_columns(companies))
+
+
+def fundamentals_panel(
+    accounts: DataFrame, tickers: DataFrame, rules: Rules, figures: Sequence[str] = PANEL_FIGURES
+) -> DataFrame:
+    """Give every listed ticker its company's figures for each filed year, worked out once per company."""
+    return by_ticker(company_figures(accounts, rules, figures), tickers)
 
 
 def _as_published(name: str, formula: str) -> str:

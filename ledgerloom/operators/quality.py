@@ -1,5 +1,6 @@
 """How far the published data can be trusted: per-ticker findings, their summary and the panel audit."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ class Check(NamedTuple):
     detail: str
 
 
-def checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
-    """The checks in the order in which the report lists them."""
-    limits, silent_years = settings.quality, f"{settings.as_of.year} - last_filing_year"
+def checks(settings: Settings = DEFAULTS, dated_by: str | None = None) -> tuple[Check, ...]:
+    """The checks in the order in which the report lists them, as of the settings' date or the column ``dated_by``."""
+    limits, silent_years = settings.quality, f"year({dated_by or literal(settings.as_of)}) - last_filing_year"
     secondary = " OR ".join(f"endswith(ticker, '{ending}')" for ending in SECONDARY_ENDINGS)
     return (
         Check("NO_YAHOO_HISTORY", "HIGH", "priced_years = 0", "'No filed year has a quote'"),
@@ -57,15 +58,16 @@ def checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
     )
 
 
-def history_stats(panel: DataFrame, quoted_years: DataFrame) -> DataFrame:
-    """Per panel ticker: the span of its filings, its priced years and its gaps.
+def history_stats(panel: DataFrame, quoted_years: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per panel ticker and value of ``within``: the span of its filings, its priced years and its gaps.
 
     ``quoted_years`` has the ``ticker`` and ``year`` pairs that have a quote. Both sets of years are
     bounded by the calendar.
     """
-    filed = panel.selectExpr("ticker", "category", "company_name", "year AS filed")
-    years = filed.unionByName(quoted_years.selectExpr("ticker", "year AS quoted"), allowMissingColumns=True)
-    histories = years.groupBy("ticker").agg(
+    key = [*within, "ticker"]
+    filed = panel.selectExpr(*key, "category", "company_name", "year AS filed")
+    years = filed.unionByName(quoted_years.selectExpr(*key, "year AS quoted"), allowMissingColumns=True)
+    histories = years.groupBy(*key).agg(
         *named(
             category="max(category)",
             company_name="max(company_name)",
@@ -74,7 +76,7 @@ def history_stats(panel: DataFrame, quoted_years: DataFrame) -> DataFrame:
         )
     )
     return histories.where("size(filed) > 0").selectExpr(
-        "ticker",
+        *key,
         "category",
         "company_name",
         "size(quoted) > 0 AS has_current_price",
@@ -87,13 +89,17 @@ def history_stats(panel: DataFrame, quoted_years: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag and grade each ticker of ``history_stats``. Nothing is removed from the other reports."""
-    battery = checks(settings)
+def quality_report(stats: DataFrame, settings: Settings = DEFAULTS, dated_by: str | None = None) -> DataFrame:
+    """Flag and grade each ticker of ``history_stats``. Nothing is removed from the other reports.
+
+    ``dated_by`` names a column with each row's own as-of date, which is kept.
+    """
+    battery = checks(settings, dated_by)
     levels = ", ".join(f"IF({check.applies}, {SEVERITIES.index(check.severity)}, 0)" for check in battery)
     flags = ", ".join(f"IF({check.applies}, '{check.flag}', NULL)" for check in battery)
     details = ", ".join(f"IF({check.applies}, {check.detail}, NULL)" for check in battery)
     return stats.selectExpr("*", "last_filing_year - last_price_year AS price_lag_years").selectExpr(
+        *([dated_by] if dated_by else []),
         "ticker",
         "category",
         "company_name",

@@ -1,5 +1,7 @@
 """From fetched daily bars to clean quotes, yearly prices and latest closes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.winners import best_per_key
@@ -17,6 +19,8 @@ YEARLY_PRICES = ("year_end_price", "avg_price", "avg_volume")
 # Of a day's bars the one that is highest in these columns wins, so a refetch corrects the earlier one.
 BAR_RANK = ("fetched_at", "quote_time", "close_price", "adj_close", "volume", "open_price", "high_price", "low_price")
 BAR_PRECEDENCE = ", ".join(f"{column} DESC NULLS LAST" for column in BAR_RANK)
+# The aggregate that finds the winning close of the last day.
+NEWEST_BAR = "max(struct(trade_date, fetched_at, quote_time, close_price))"
 
 
 def response_bars(responses: DataFrame) -> DataFrame:
@@ -72,10 +76,10 @@ def latest_closes(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("ticker").agg(*named(quote_date="max(trade_date)", price="max_by(close_price, trade_date)"))
 
 
-def latest_closes_of_bars(usable: DataFrame) -> DataFrame:
+def latest_closes_of_bars(usable: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``latest_closes`` straight from usable bars, in a batch or a stream, without settling older days."""
-    newest = usable.groupBy("ticker").agg(*named(bar="max(struct(trade_date, fetched_at, quote_time, close_price))"))
-    return newest.selectExpr("ticker", "bar.trade_date AS quote_date", "bar.close_price AS price")
+    newest = usable.groupBy("ticker", *within).agg(*named(bar=NEWEST_BAR))
+    return newest.selectExpr("ticker", *within, "bar.trade_date AS quote_date", "bar.close_price AS price")
 
 
 def quote_coverage(tickers: DataFrame, quotes: DataFrame) -> DataFrame:

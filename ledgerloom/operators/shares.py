@@ -16,7 +16,9 @@ ISSUED = "Capital Emitido"
 
 SHARE_COUNTS = ("shares", "common_shares", "preferred_shares")
 FORM_RANK = ("version", "paid_in", *SHARE_COUNTS)
+FORM_PRECEDENCE = ", ".join(f"{column} DESC NULLS LAST" for column in FORM_RANK)
 
+_YEAR = "try_cast(left(substring_index(source_file, '_', -1), 4) AS INT)"
 _VERSION = whole_number("form_version")
 _TOTAL = finite(decimal_number("total_shares"))
 _FAULT = f"""CASE WHEN form_version IS NOT NULL AND {_VERSION} IS NULL THEN 'INVALID_VERSION'
@@ -29,8 +31,9 @@ def _in_scope(forms: DataFrame, settings: Settings) -> DataFrame:
 
 
 def rejected_forms(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The raw forms whose version or total is junk, with the ``reason``."""
-    return _in_scope(forms, settings).selectExpr("*", f"{_FAULT} AS reason").where("reason IS NOT NULL")
+    """The raw forms whose version or total is junk, with the ``reason`` and their ``year``."""
+    judged = _in_scope(forms, settings).selectExpr("*", f"{_FAULT} AS reason", f"{_YEAR} AS year")
+    return judged.where("reason IS NOT NULL")
 
 
 def candidate_forms(forms: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +42,7 @@ def candidate_forms(forms: DataFrame, settings: Settings = DEFAULTS, keep: Seque
     sound = _in_scope(forms, settings).where(f"({counted}) AND {_FAULT} IS NULL")
     return sound.selectExpr(
         f"{stripped('company_id')} AS company_id",
-        "try_cast(left(substring_index(source_file, '_', -1), 4) AS INT) AS year",
+        f"{_YEAR} AS year",
         f"{_VERSION} AS version",
         f"capital_type <=> '{PAID_IN}' AS paid_in",
         f"{_TOTAL} AS shares",
@@ -49,8 +52,11 @@ def candidate_forms(forms: DataFrame, settings: Settings = DEFAULTS, keep: Seque
     )
 
 
-def share_counts(forms: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()) -> DataFrame:
-    """The counts of each company-year's highest form by ``FORM_RANK``, for each value of ``within``."""
-    key = ["company_id", "year", *within]
-    order = ", ".join(f"{column} DESC NULLS LAST" for column in FORM_RANK)
-    return best_per_key(candidate_forms(forms, settings, keep=within), key, order).select(*key, *SHARE_COUNTS)
+def winning_forms(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each company-year's highest form by ``FORM_RANK``, separately for each value of ``within``."""
+    return best_per_key(candidates, ["company_id", "year", *within], FORM_PRECEDENCE)
+
+
+def share_counts(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The counts of each company-year's winning form."""
+    return winning_forms(candidate_forms(forms, settings)).select("company_id", "year", *SHARE_COUNTS)

@@ -1,15 +1,16 @@
 """Market capitalisation and price multiples: at each year's end for the panel, and now for the snapshot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.categories import only_for
-from ledgerloom.functions.numbers import if_positive, positive_ratio, ratio, rounded
+from ledgerloom.functions.numbers import all_finite, if_positive, positive_ratio, ratio, rounded
 from ledgerloom.functions.sql import aliased, literal, named
+from ledgerloom.operators.panel import panel_columns
 from ledgerloom.operators.quotes import YEARLY_PRICES
 from ledgerloom.rules import INDUSTRIAL
 
@@ -32,10 +33,13 @@ def simple_market_cap(price: str) -> str:
     return if_positive(f"shares * {price}", "shares", price)
 
 
+def _highest_by_class(price: str) -> list[Column]:
+    return named(**{column: f"max(IF(share_class = '{name}', {price}, NULL))" for column, name in CLASS_PRICES.items()})
+
+
 def class_prices(prices: DataFrame, tickers: DataFrame, price: str, period: Sequence[str]) -> DataFrame:
     """The highest ``price`` of each share class, per company and period."""
-    highest = {column: f"max(IF(share_class = '{name}', {price}, NULL))" for column, name in CLASS_PRICES.items()}
-    return prices.join(tickers, "ticker").groupBy("company_id", *period).agg(*named(**highest))
+    return prices.join(tickers, "ticker").groupBy("company_id", *period).agg(*_highest_by_class(price))
 
 
 def with_market_cap(
@@ -50,7 +54,11 @@ def with_market_cap(
     """
     own_price = rows.join(prices, ["ticker", *period], "left")
     priced = skew_join(own_price, class_prices(prices, tickers, price, period), ["company_id", *period], "left")
-    if not {"common_shares", "preferred_shares"} <= set(rows.columns):
+    return _capitalised(priced, price)
+
+
+def _capitalised(priced: DataFrame, price: str) -> DataFrame:
+    if not {"common_shares", "preferred_shares"} <= set(priced.columns):
         return priced.selectExpr("*", f"{simple_market_cap(price)} AS market_cap")
     by_class = "coalesce(common_shares * on_price, 0D) + coalesce(preferred_shares * pn_price, 0D)"
     estimates = ", ".join(if_positive(cap, cap) for cap in (by_class, f"shares * {price}"))
@@ -79,31 +87,60 @@ def with_year_end_market_cap(panel: DataFrame, tickers: DataFrame, yearly_prices
     return with_market_cap(panel, tickers, prices, "year_end_price", ["year"])
 
 
-def valued_panel(panel: DataFrame, tickers: DataFrame, yearly_prices: DataFrame) -> DataFrame:
-    """The panel with each year's prices and multiples. Years without quotes keep their rows."""
-    valued = with_year_end_market_cap(panel, tickers, yearly_prices)
-    return valued.selectExpr(*panel.columns, *YEARLY_PRICES, *aliased(_multiples("year_end_price")))
+def valued_panel(companies: DataFrame, tickers: DataFrame, yearly_prices: DataFrame) -> DataFrame:
+    """The panel of these ``company_figures``, with each year's prices and multiples. Years without quotes stay.
 
+    A ticker's prices, and a company's class prices, are each folded into one narrow row with a map by
+    year, which the calendar bounds. So the wide rows move just once, to meet their tickers.
+    """
+    own = yearly_prices.groupBy("ticker").agg(*named(own_prices=_by_year(YEARLY_PRICES)))
+    priced = tickers.join(own, "ticker", "left")
+    ticker_years = priced.selectExpr("company_id", "share_class", "explode(own_prices) AS (year, own)")
+    company_years = ticker_years.groupBy("company_id", "year").agg(*_highest_by_class("own.year_end_price"))
+    classes = company_years.groupBy("company_id").agg(*named(class_prices=_by_year(CLASS_PRICES)))
+    rows = skew_join(priced, companies.join(classes, "company_id", "left"), ["company_id"])
+    prices = {name: f"try_element_at(own_prices, year).{name}" for name in YEARLY_PRICES}
+    prices |= {name: f"try_element_at(class_prices, year).{name}" for name in CLASS_PRICES}
+    valued = _capitalised(rows.selectExpr("*", *aliased(prices)), "year_end_price")
+    multiples = valued.selectExpr(*panel_columns(companies), *YEARLY_PRICES, *aliased(_multiples("year_end_price")))
+    return all_finite(multiples, VALUATION_COLUMNS)
 
-def latest_fiscal_years(panel: DataFrame) -> DataFrame:
-    """Each ticker's most recent panel row."""
-    return best_per_key(panel, ["ticker"], "year DESC")
 
+def _by_year(columns: Iterable[str]) -> str:
+    return f"map_from_entries(collect_list(struct(year, struct({', '.join(columns)}))))"
 
-def value_at_latest_close(latest: DataFrame, tickers: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
-    """The snapshot rows for one panel row per ticker. A ticker without a quote is dated ``as_of``."""
-    shown = {column: column for column in SNAPSHOT_COLUMNS} | _multiples("price")
-    shown |= {"fiscal_year": "year", "quote_date": f"coalesce(quote_date, {literal(as_of)})"}
-    shown |= {"price": rounded("price", 2)}
-    return with_market_cap(latest, tickers, closes, "price", []).selectExpr(*aliased(shown))
 
+def latest_fiscal_years(rows: DataFrame, key: Sequence[str] = ("ticker",)) -> DataFrame:
+    """The row with the most recent year of each ticker, or of another key."""
+    return best_per_key(rows, key, "year DESC")
 
-def current_snapshot(panel: DataFrame, tickers: DataFrame, closes: DataFrame | None, as_of: date) -> DataFrame:
-    """Value each ticker's latest fiscal year at its latest close, however old that is.
 
-    Without ``closes``, the panel must be a valued one, and that year's year-end price stands in.
+def value_at_latest_close(
+    latest: DataFrame, tickers: DataFrame, closes: DataFrame, as_of: str, period: Sequence[str] = ()
+) -> DataFrame:
+    """The snapshot rows for one panel row per ticker and period.
+
+    A ticker without a quote is dated by the expression ``as_of``.
     """
-    latest = latest_fiscal_years(panel.drop(*VALUATION_COLUMNS))
-    if closes is None:
-        closes = latest.selectExpr("ticker", "date(NULL) AS quote_date", "year_end_price AS price")
-    return value_at_latest_close(latest, tickers, closes, as_of)
+    return _snapshot_rows(with_market_cap(latest, tickers, closes, "price", period), as_of, period)
+
+
+def _snapshot_rows(valued: DataFrame, as_of: str, period: Sequence[str] = ()) -> DataFrame:
+    shown = {column: column for column in SNAPSHOT_COLUMNS} | _multiples("price")
+    shown |= {"fiscal_year": "year", "quote_date": f"coalesce(quote_date, {as_of})", "price": rounded("price", 2)}
+    return all_finite(valued.selectExpr(*period, *aliased(shown)), VALUATION_COLUMNS)
+
+
+def current_snapshot(companies: DataFrame, tickers: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
+    """Value the latest year of these ``company_figures`` at each ticker's latest close, however old that is."""
+    priced = tickers.join(closes, "ticker", "left")
+    classes = priced.groupBy("company_id").agg(*_highest_by_class("price"))
+    latest = latest_fiscal_years(companies, ["company_id"]).join(classes, "company_id")
+    return _snapshot_rows(_capitalised(skew_join(priced, latest, ["company_id"]), "price"), literal(as_of))
+
+
+def year_end_snapshot(valued: DataFrame, tickers: DataFrame, as_of: date) -> DataFrame:
+    """A snapshot without daily quotes: each ticker's latest row of a valued panel, at that year's last close."""
+    latest = latest_fiscal_years(valued.drop(*VALUATION_COLUMNS))
+    closes = latest.selectExpr("ticker", "date(NULL) AS quote_date", "year_end_price AS price")
+    return value_at_latest_close(latest, tickers, closes, literal(as_of))

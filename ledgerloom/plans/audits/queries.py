@@ -82,9 +82,9 @@ def source_reconciliation(spark: SparkSession, data_dir: str, settings: Settings
     return source_audits.source_reconciliation(data.candidates, data.shares, data.sectors, data.tickers, data.bars)
 
 
-def ticker_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_fix_suggestions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each listed ticker that never got a quote, the issuer's share class that does trade."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return source_audits.ticker_fix_suggestions(data.tickers, data.bars)
 
 

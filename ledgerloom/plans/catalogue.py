@@ -1,14 +1,33 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name, and what each of them depends on."""
 
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from inspect import isfunction
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame
 
 from ledgerloom import plans
 
+# The queries that can run without quotes, and all those whose result depends on the as-of date.
+_WHOLE_RUNS = set(
+    "full_run_from_tables export_csv_reports full_run_from_files scheduled_run refresh_and_publish".split()
+)
+_DATED = _WHOLE_RUNS | set(
+    "current_snapshot quality_report quality_summary value_quality_screen quote_fetch_plan".split()
+)
+
+# The queries with settings that need raw rows, for which stored clean tables are no substitute.
+_RAW = set(
+    """
+    scan_statement_archives ingest_statement_archives ingest_share_archives ingest_sector_registry
+    ingest_quote_responses write_year_partitions refresh_stale_years full_run_from_files scheduled_run
+    refresh_and_publish backfill_dated_runs company_sectors listed_filing_history restatement_history
+    comparative_mismatches merge_restated_filings merge_daily_quotes compact_stores stream_company_accounts
+    stream_filing_arrivals stream_company_year_readiness stream_yearly_prices stream_trading_spells
+    """.split()
+)
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module, theme by theme."""
@@ -20,3 +39,16 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def inputs_of(name: str) -> set[str]:
+    """A query's arguments, and which it uses of the settings that only some queries do."""
+    arguments = set(signature(all_queries()[name]).parameters)
+    uses = {
+        "as_of": name in _DATED,
+        "market": name in _WHOLE_RUNS,
+        "cleaned_dir": "settings" in arguments and name not in _RAW,
+        "quote_max_age_days": name == "quote_fetch_plan",
+        "quote_batch_size": name == "quote_fetch_plan",
+    }
+    return arguments | {setting for setting, is_used in uses.items() if is_used}

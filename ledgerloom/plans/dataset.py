@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.algorithms.joins import thinned
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import accounts, companies, filings, indicators, panel, quality, quotes, shares, valuation
 from ledgerloom.rules import Chart, Rules
 from ledgerloom.session import materialise, side_by_side, with_speed_defaults, work_folder
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.tables import load_chart, read_table, stream_table
+from ledgerloom.sources.tables import has_table, load_chart, read_table, stream_table
 
 
 class Dataset:
@@ -21,11 +22,16 @@ class Dataset:
         self.spark = with_speed_defaults(spark)
         self.data_dir = data_dir
         self.settings = settings
+        self._is_reduced = False
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
         return read_table(self.spark, self.data_dir, name)
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A raw input table, if the folder has it."""
+        return self.table(name) if has_table(self.spark, self.data_dir, name) else None
+
     def stream(self, name: str) -> DataFrame:
         """A raw input table as a stream."""
         return stream_table(self.spark, self.data_dir, name)
@@ -136,30 +142,38 @@ class Dataset:
         self.accounts = self.accounts_with_shares = company_years
         self.quoted_years = self.quote_years = ticker_years
         self.closes = quotes.latest_closes(ticker_years)
-
-    def _accounts_for(self, figures: Sequence[str]) -> DataFrame:
-        return self.accounts if indicators.NEED_SHARE_COUNTS.isdisjoint(figures) else self.accounts_with_shares
+        self._is_reduced = True
 
     def indicators(self, *names: str) -> DataFrame:
         """The named unrounded indicators per company and year."""
-        return indicators.select_indicators(self._accounts_for(names), names, self.rules)
+        rows = self.accounts if indicators.NEED_SHARE_COUNTS.isdisjoint(names) else self.accounts_with_shares
+        return indicators.select_indicators(rows, names, self.rules)
 
     def family(self, name: str) -> DataFrame:
         """One family of the indicator catalogue."""
         return self.indicators(*indicators.catalogue(self.rules)[name])
 
+    def company_figures(self, figures: Sequence[str]) -> DataFrame:
+        """Published figures per company and year, of at least the listed companies."""
+        if self._is_reduced:
+            return panel.company_figures(self.accounts_with_shares, self.rules, figures)
+        listed = thinned(self.filings, self.table("listings").select("company_id"))
+        counts = None if indicators.NEED_SHARE_COUNTS.isdisjoint(figures) else self.shares
+        rows = accounts.company_accounts(listed, self.sectors, self.rules, counts)
+        return panel.company_figures(rows, self.rules, figures)
+
     def panel(self, figures: Sequence[str] = panel.PANEL_FIGURES) -> DataFrame:
         """The fundamentals panel, optionally with some of its figures only."""
-        return panel.fundamentals_panel(self._accounts_for(figures), self.tickers, self.rules, figures)
+        return panel.by_ticker(self.company_figures(figures), self.tickers)
 
     def valued_panel(self, figures: Sequence[str]) -> DataFrame:
         """The valued panel with at least the given figures."""
         needed = list(dict.fromkeys([*figures, *valuation.VALUATION_INPUTS]))
-        return valuation.valued_panel(self.panel(needed), self.tickers, self.quote_years)
+        return valuation.valued_panel(self.company_figures(needed), self.tickers, self.quote_years)
 
     def snapshot(self) -> DataFrame:
         """The current snapshot."""
-        figures = self.panel(valuation.SNAPSHOT_INPUTS)
+        figures = self.company_figures(valuation.SNAPSHOT_INPUTS)
         return valuation.current_snapshot(figures, self.tickers, self.closes, self.settings.as_of)
 
     def history_stats(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading what was delivered. Queries that store something do so in ``output_dir``, or else in a new work folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.algorithms.joins import stacked
@@ -7,6 +9,7 @@ from ledgerloom.jobs import ingest, refresh
 from ledgerloom.operators.filings import FILING_COLUMNS
 from ledgerloom.operators.quotes import QUOTE_COLUMNS
 from ledgerloom.plans.dataset import Dataset
+from ledgerloom.session import side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
 from ledgerloom.sources.landed import SHARES, STATEMENTS
@@ -17,26 +20,27 @@ def scan_statement_archives(
 ) -> DataFrame:
     """The raw lines in the latest copy of every statement archive. What cannot be read is set aside."""
     data = Dataset(spark, data_dir, settings)
-    blocks = landed.read_latest(data.table("landed_files"), STATEMENTS)
-    ingest.report_findings(blocks, STATEMENTS, data.warehouse(output_dir))
-    return landed.with_stripped_keys(landed.statement_lines(blocks))
+    unpacked = landed.read_latest(data.table("landed_files"), STATEMENTS)
+    ingest.report_findings(unpacked, data.warehouse(output_dir))
+    return landed.with_stripped_keys(unpacked.lines())
 
 
 def scan_share_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw forms in the latest copy of every share-form archive, to trace a count back to its source."""
     files = Dataset(spark, data_dir).table("landed_files")
-    return landed.share_form_lines(landed.read_latest(files, SHARES))
+    return landed.read_latest(files, SHARES).lines()
 
 
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ingestion: each file, member and line of the latest copies that would be lost, and why."""
     files = Dataset(spark, data_dir).table("landed_files")
-    return stacked(*(landed.findings(landed.read_latest(files, feed), feed) for feed in landed.FEEDS))
+    feeds = side_by_side(spark, *(partial(landed.read_latest, files, feed) for feed in landed.FEEDS))
+    return stacked(*(unpacked.findings() for unpacked in feeds))
 
 
 def check_filing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every statement archive ever delivered: whether it opens, and its members' missing columns and bad lines."""
-    files = landed.copies_of(Dataset(spark, data_dir).table("landed_files"), STATEMENTS)
+    files = Dataset(spark, data_dir).table("landed_files")
     return landed.member_checks(landed.read_blocks(files, STATEMENTS), STATEMENTS)
 
 
@@ -72,7 +76,7 @@ def ingest_sector_registry(
 
 def ingest_ticker_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hand-kept ticker maps, read despite broken encoding, with normalised names."""
-    return landed.ticker_map_lines(ingest.open_ticker_maps(Dataset(spark, data_dir).table("landed_files")))
+    return landed.ticker_map_lines(ingest.open_ticker_maps(Dataset(spark, data_dir).table("landed_files")).lines())
 
 
 def ingest_quote_responses(

@@ -9,43 +9,41 @@ from ledgerloom.plans.dataset import Dataset
 from ledgerloom.settings import DEFAULTS, Settings
 
 
-def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One usable quote per ticker and day, out of raw and refetched bars."""
-    return Dataset(spark, data_dir).quotes
+    return Dataset(spark, data_dir, settings).quotes
 
 
-def yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Last close, mean close and mean volume per ticker and calendar year."""
-    return Dataset(spark, data_dir).quote_years.select("ticker", "year", *quotes.YEARLY_PRICES)
+    return Dataset(spark, data_dir, settings).quote_years.select("ticker", "year", *quotes.YEARLY_PRICES)
 
 
-def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which listed tickers lack quotes, which quoted ones are not listed, and each one's last close."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return quotes.quote_coverage(data.tickers, data.quotes)
 
 
-def quote_fetch_plan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_age_days: int = 7, batch_size: int = 100
-) -> DataFrame:
+def quote_fetch_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The listed tickers whose quotes are missing or stale, from which day on, in batches for a downloader."""
     data = Dataset(spark, data_dir, settings)
-    return fetching.fetch_plan(data.tickers, data.bars, settings, max_age_days, batch_size)
+    return fetching.fetch_plan(data.tickers, data.bars, settings)
 
 
-def quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The implausible closes that would distort year-end prices and multiples."""
-    return prices.quote_anomalies(Dataset(spark, data_dir).quotes)
+    return prices.quote_anomalies(Dataset(spark, data_dir, settings).quotes)
 
 
-def price_risk_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_risk_by_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volatility and worst drawdown per ticker and calendar year."""
-    return prices.price_risk_by_year(Dataset(spark, data_dir).quotes)
+    return prices.price_risk_by_year(Dataset(spark, data_dir, settings).quotes)
 
 
-def share_class_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_class_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The price of common against preferred shares per year, for companies that have both."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return prices.share_class_spread(data.quotes, data.tickers)
 
 

@@ -1,11 +1,11 @@
-"""Train a model, apply it, and log how it did on the data that it had not seen."""
+"""Train a model, apply it, and store how it did under ``scores`` in ``output_dir``, or else in a new work folder."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analysis.peers import style_profiles
+from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.models import LAST_TRAINING_YEAR, categories, fair_value, labels, losses, revenue, styles
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.session import materialise
@@ -15,35 +15,55 @@ log = logging.getLogger(__name__)
 
 
 def next_year_loss_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """For each company-year after the training years, the chance that the next year ends in a loss."""
-    predictions = losses.loss_probabilities(Dataset(spark, data_dir, settings).accounts, last_training_year)
-    log.info("loss model: held-out area under the ROC curve %.3f", losses.area_under_roc(predictions))
+    data = Dataset(spark, data_dir, settings)
+    predictions = losses.loss_probabilities(data.accounts, last_training_year)
+    _report(data.warehouse(output_dir), "losses", losses.loss_scores(predictions))
     return predictions
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """For each company-year after the training years, next year's revenue with an 80% range."""
-    forecasts = revenue.revenue_forecasts(Dataset(spark, data_dir, settings).accounts, last_training_year)
-    return _reported("revenue forecast", forecasts, revenue.forecast_scores)
+    data = Dataset(spark, data_dir, settings)
+    forecasts = revenue.revenue_forecasts(data.accounts, last_training_year)
+    _report(data.warehouse(output_dir), "revenue", revenue.forecast_scores(forecasts))
+    return forecasts
 
 
 def account_label_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """A learnt label for each later cash-flow wording. Where it differs from the rules', they may have a gap."""
-    predictions = labels.predicted_labels(Dataset(spark, data_dir, settings).labelled, last_training_year)
-    return _reported("label model", materialise(predictions), labels.label_agreement)
+    data = Dataset(spark, data_dir, settings)
+    predictions = materialise(labels.predicted_labels(data.labelled, last_training_year))
+    _report(data.warehouse(output_dir), "labels", labels.label_agreement(predictions))
+    return predictions
 
 
-def category_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_imputation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Bank, insurer or industrial by what each company files, also where the registry does not say."""
     data = Dataset(spark, data_dir, settings)
     predictions = materialise(categories.imputed_categories(data.filings, data.sectors))
-    return _reported("category model", predictions, categories.category_accuracy)
+    _report(data.warehouse(output_dir), "categories", categories.category_accuracy(predictions))
+    return predictions
 
 
 def fair_price_to_book(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,14 +71,19 @@ def fair_price_to_book(spark: SparkSession, data_dir: str, settings: Settings =
     return fair_value.fair_price_to_book(Dataset(spark, data_dir, settings).valued_panel(["roe", "total_assets"]))
 
 
-def company_style_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def company_style_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Each company-year's financial style, out of six."""
-    clustered = styles.style_clusters(style_profiles(Dataset(spark, data_dir, settings).accounts))
-    return _reported("style", clustered, styles.describe_styles).select("company_id", "year", "cluster", "distance")
+    data = Dataset(spark, data_dir, settings)
+    clustered = styles.style_clusters(style_profiles(data.accounts))
+    _report(data.warehouse(output_dir), "styles", styles.describe_styles(clustered))
+    return clustered.select("company_id", "year", "cluster", "distance")
 
 
-def _reported(title: str, result: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Log a summary that has one row per label, category or cluster, and pass the result on."""
-    for row in summarise(result).collect():
-        log.info("%s: %s", title, row.asDict())
-    return result
+def _report(warehouse: Warehouse, model: str, scores: DataFrame) -> None:
+    """Store and log a summary that has one row in all, or one per label, category or cluster."""
+    store = warehouse.scores(model)
+    store.replace(scores.selectExpr(f"'{model}' AS model", "*"))
+    for row in store.read().collect():
+        log.info("model scores: %s", row.asDict())

@@ -1,16 +1,35 @@
 """Panel, snapshot and quality report. Queries that write do so in ``output_dir``, or else in a new work folder."""
 
+import logging
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.algorithms.joins import stacked
-from ledgerloom.jobs import ingest, runs
+from ledgerloom.functions.sql import literal
+from ledgerloom.jobs import backfill, ingest, runs
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quality
 from ledgerloom.operators.panel import PANEL_FIGURES
 from ledgerloom.plans.dataset import Dataset
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.session import materialise, no_rows, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
+EARLIER_DELIVERIES = datetime(2026, 4, 1)
+MID_YEARS = tuple(date(year, 6, 30) for year in range(2011, 2027))
+
+_REFRESHED = """
+    ticker string, year int, company_id string, category string, shares double, revenue double, net_income double,
+    total_assets double, equity double, roe double, f_score int, revenue_cagr_3y double, market_cap double, pe double,
+    price double, severity string, flags string, old_revenue double, old_net_income double"""
+_BACKFILLED = """
+    run_date ticker company_id fiscal_year quote_date price market_cap pe pb ev_to_ebitda roe revenue net_income
+    severity flags raised cleared""".split()
+
 # The year column of each report, and the field whose printed form the export shows.
 _EXPORT_PROOFS = {
     "panel": ("year", "revenue"),
@@ -111,6 +130,72 @@ def full_run_from_files(
     return run.snapshot.join(run.quality.select("ticker", "severity", "flags"), "ticker")
 
 
+def scheduled_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """The scheduled run: refresh what is stale, publish from each file's last sound copy, and return the counts."""
+    data = Dataset(spark, data_dir, settings)
+    return _scheduled_run(data, data.table("landed_files"), data.warehouse(output_dir), force).metrics
+
+
+def refresh_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    force: bool = False,
+    cutoff: datetime = EARLIER_DELIVERIES,
+) -> DataFrame:
+    """Two scheduled runs, before ``cutoff`` and now: the published panel rows beside the earlier revenue and income.
+
+    A run without a usable ticker map publishes nothing and so adds nothing to the result.
+    """
+    data = Dataset(spark, data_dir, settings)
+    files, warehouse = data.table("landed_files"), data.warehouse(output_dir)
+    nothing = no_rows(spark, StructType.fromDDL(_REFRESHED))
+
+    def published(copies: DataFrame) -> DataFrame:
+        try:
+            run = _scheduled_run(data, copies, warehouse, force)
+        except ingest.MissingTickerMap as error:
+            log.error("nothing was published: %s", error)
+            return nothing
+        if run.snapshot is None:
+            return stacked(nothing, run.panel)
+        verdicts = run.quality.select("ticker", "severity", "flags")
+        current = run.snapshot.select("ticker", "price").join(verdicts, "ticker")
+        return run.panel.join(current, "ticker")
+
+    earlier = published(files.where(f"landed_at < {literal(cutoff)}"))
+    old = earlier.selectExpr("ticker", "year", "revenue AS old_revenue", "net_income AS old_net_income")
+    new = published(files).drop("old_revenue", "old_net_income")
+    return new.join(old, ["ticker", "year"], "left").select(*nothing.columns)
+
+
+def backfill_dated_runs(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] = MID_YEARS,
+) -> DataFrame:
+    """Store the snapshot and quality report of past dates, each from what was known then, and show how flags moved."""
+    data = Dataset(spark, data_dir, settings)
+    raw = map(data.table, ("filing_lines", "share_forms", "daily_quotes"))
+    arrivals = backfill.Arrivals(*raw, data.sectors, data.tickers)
+    history = backfill.backfill(arrivals, data.warehouse(output_dir), run_dates, data.charted_settings)
+    return history.select(*_BACKFILLED)
+
+
+def _scheduled_run(data: Dataset, files: DataFrame, warehouse: Warehouse, force: bool) -> runs.Run:
+    responses = data.table("quote_responses") if data.settings.market else None
+    return runs.refresh_and_publish(files, responses, warehouse, data.settings.as_of, data.charted_settings, force)
+
+
 def _run_from_tables(data: Dataset, warehouse: Warehouse) -> runs.Run:
     settings, quotes = data.charted_settings, data.quotes if data.settings.market else None
     runs.check_run(settings, quotes)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import literal
-from ledgerloom.jobs import merges
+from ledgerloom.jobs import compaction, merges
 from ledgerloom.jobs.panel_updates import StoredPanel
+from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.quotes import BAR_PRECEDENCE, QUOTE_KEY, usable_bars
 from ledgerloom.plans.dataset import Dataset
+from ledgerloom.session import side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 
 FILING_CUTOFF = datetime(2024, 4, 1)
@@ -32,9 +34,7 @@ def merge_restated_filings(
 ) -> DataFrame:
     """Merge new and refiled lines into the stored filings, a year of arrivals at a time, and list what changed."""
     data = Dataset(spark, data_dir, settings)
-    lines = candidate_lines(data.table("filing_lines"), settings, keep=["received_at"])
-    arrivals, store = lines.withColumnRenamed("received_at", "arrival"), data.warehouse(output_dir).filings
-    return merges.filing_changes(*merges.load_in_batches(store, arrivals, LINE_KEY, LINE_PRECEDENCE, cutoff))
+    return merges.filing_changes(*_load_filings(data, data.warehouse(output_dir), cutoff))
 
 
 def merge_daily_quotes(
@@ -46,9 +46,21 @@ def merge_daily_quotes(
 ) -> DataFrame:
     """Merge new and corrected quotes into the stored history, and count each ticker's new and changed days."""
     data = Dataset(spark, data_dir, settings)
-    arrivals = usable_bars(data.table("daily_quotes")).selectExpr("*", "fetched_at AS arrival")
-    store = data.warehouse(output_dir).quotes
-    return merges.quote_changes(*merges.load_in_batches(store, arrivals, QUOTE_KEY, BAR_PRECEDENCE, cutoff))
+    return merges.quote_changes(*_load_quotes(data, data.warehouse(output_dir), cutoff))
+
+
+def compact_stores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Merge filings and quotes, clear both stores of what that superseded, and tell per year what they now hold."""
+    data = Dataset(spark, data_dir, settings)
+    warehouse = data.warehouse(output_dir)
+    side_by_side(
+        spark,
+        lambda: _load_filings(data, warehouse, FILING_CUTOFF),
+        lambda: _load_quotes(data, warehouse, QUOTE_CUTOFF),
+    )
+    return compaction.compact_and_summarise(warehouse)
 
 
 def incremental_panel_update(
@@ -66,3 +78,14 @@ def incremental_panel_update(
     touched = panel.update(lines, lines.where(f"received_at >= {literal(cutoff)}"))
     recomputed = skew_join(warehouse.panel.read(), touched, ["company_id"]).where("year >= from_year")
     return recomputed.select("ticker", "year", "company_id", "from_year", *_UPDATE_FIGURES)
+
+
+def _load_filings(data: Dataset, warehouse: Warehouse, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    lines = candidate_lines(data.table("filing_lines"), data.settings, keep=["received_at"])
+    arrivals = lines.withColumnRenamed("received_at", "arrival")
+    return merges.load_in_batches(warehouse.filings, arrivals, LINE_KEY, LINE_PRECEDENCE, cutoff)
+
+
+def _load_quotes(data: Dataset, warehouse: Warehouse, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    arrivals = usable_bars(data.table("daily_quotes")).selectExpr("*", "fetched_at AS arrival")
+    return merges.load_in_batches(warehouse.quotes, arrivals, QUOTE_KEY, BAR_PRECEDENCE, cutoff)

@@ -2,7 +2,7 @@
 
 import re
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from typing import Any
 
@@ -39,9 +39,11 @@ class Settings:
         market: Whether to use quotes. Without them a run publishes only the fundamentals panel.
         cleaned_dir: An earlier job's output folder. The filings, share counts and quotes stored there
             are read in place of cleaning the raw tables again.
-        store_buckets: Hash buckets within each stored year. A merge rewrites only the buckets it
-            touches, so raise this until one bucket holds a few gigabytes.
+        store_buckets: Hash buckets within each stored year. A merge reads, and a compaction rewrites,
+            only the buckets that were touched, so raise this until one bucket holds a few gigabytes.
         csv_decimals: Decimals of every double in the CSV reports.
+        quote_max_age_days: A ticker's quotes are stale if none came in for longer than this.
+        quote_batch_size: The tickers per request of a fetch plan.
     """
 
     start_year: int = 2010
@@ -54,9 +56,11 @@ class Settings:
     cleaned_dir: str | None = None
     store_buckets: int = 1
     csv_decimals: int = 2
+    quote_max_age_days: int = 7
+    quote_batch_size: int = 100
 
     def __post_init__(self) -> None:
-        for name in ("start_year", "end_year", "store_buckets", "csv_decimals"):
+        for name in (setting.name for setting in fields(self) if setting.type is int):
             require(isinstance(getattr(self, name), int), f"{name} must be a whole number")
         require(
             EARLIEST_YEAR <= self.start_year < self.end_year <= LATEST_YEAR,
@@ -69,6 +73,8 @@ class Settings:
             require(re.fullmatch("[A-Z][A-Z_]*", doc_type), f"{doc_type!r} is not a statement type")
         require(1 <= self.store_buckets <= 4096, "store_buckets must be from 1 to 4096")
         require(0 <= self.csv_decimals <= 6, "csv_decimals must be from 0 to 6")
+        require(self.quote_max_age_days >= 0, "quote_max_age_days must not be negative")
+        require(self.quote_batch_size > 0, "quote_batch_size must be positive")
 
     @property
     def years(self) -> range:

@@ -2,65 +2,104 @@
 
 Overwriting in place deletes old files before the new ones are all there, so a stop in between
 loses rows. Here every write goes to a new folder, and a small numbered JSON file, written last,
-tells readers which folders are current. Nothing is ever deleted. One writer at a time is assumed.
+tells readers which folders are current. Of two overlapping writers, the one that finishes later fails.
 """
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class ConcurrentWriteError(OSError):
+    """Another writer has committed since this one read the state that it built on."""
+
+
+class Version(NamedTuple):
+    """A commit and what it recorded. Before the first commit, the number is 0 and the record is empty."""
+
+    number: int
+    record: dict[str, Any]
+
+
 class Commits:
-    """The commit files under ``root``, on any file system that Hadoop can reach."""
+    """The commit files under ``root``, on any file system that Hadoop can reach.
+
+    Args:
+        made: Where the revision folders of this run are noted. Nothing outside them is ever removed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, made: set[str] | None = None) -> None:
         self.root = str(root).rstrip("/")
+        self._made = set() if made is None else made
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def latest(self) -> dict[str, Any] | None:
-        """The record of the last finished write, if there is one."""
+    def latest(self) -> Version:
+        """The last finished write."""
         number = self._last_number()
-        if not number:
-            return None
-        stream = self._files.open(self._commit_file(number))
+        return Version(number, self.read_json(_commit_file(number)) if number else {})
+
+    def new_revision(self, after: int) -> str:
+        """A folder name for the commit that follows number ``after``, which no other attempt has used."""
+        revision = f"revision={after + 1:08d}_{uuid.uuid4().hex[:8]}"
+        self._made.add(f"{self.root}/{revision}")
+        return revision
+
+    def commit(self, record: dict[str, Any], after: int) -> None:
+        """Make ``record`` the successor of commit number ``after`` by a single rename, unless that has one already."""
+        draft, target = f"_commits/draft-{uuid.uuid4().hex}", _commit_file(after + 1)
+        self.write_json(draft, record)
+        # Local file systems rename over an existing file, so its absence is tested as well.
+        if self._files.exists(self._below(target)) or not self._files.rename(self._below(draft), self._below(target)):
+            raise ConcurrentWriteError(f"another writer has changed {self.root} meanwhile; run this job again")
+
+    def read_json(self, name: str) -> dict[str, Any]:
+        """The content of a small file below the root."""
+        stream = self._files.open(self._below(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def new_revision(self) -> str:
-        """A folder name that no earlier attempt, finished or not, has used."""
-        return f"revision={self._last_number() + 1:08d}_{uuid.uuid4().hex[:8]}"
-
-    def commit(self, record: dict[str, Any]) -> None:
-        """Make ``record`` the latest one, by a single rename."""
-        draft = self._path(f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write_json(self, name: str, content: dict[str, Any]) -> None:
+        """Create a small file below the root."""
+        stream = self._files.create(self._below(name), False)
         try:
-            stream.write(json.dumps(record, indent=1).encode())
+            stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._commit_file(self._last_number() + 1)):
-            raise OSError(f"could not commit to {self.root}; is another writer running?")
 
     def folders(self, pattern: str) -> list[str]:
         """The paths below the root that match a glob pattern, relative to the root."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
+        matches = self._files.globStatus(self._below(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def _commit_file(self, number: int) -> Any:
-        return self._path(f"{self.root}/_commits/{number:08d}.json")
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a revision folder, or a folder in it, if this run made that revision."""
+        if f"{self.root}/{folder.split('/')[0]}" in self._made:
+            self._files.delete(self._below(folder), True)
+
+    def _below(self, name: str) -> Any:
+        return self._path(f"{self.root}/{name}")
 
     def _last_number(self) -> int:
         # Numbers have no holes, so galloping finds the last one without listing a long history.
         number, step = 0, 1
         while step:
-            if self._files.exists(self._commit_file(number + step)):
+            if self._files.exists(self._below(_commit_file(number + step))):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         return number
+
+
+def revision_number(folder: str) -> int:
+    """The number of the commit that a revision folder, or a folder in it, was written for."""
+    return int(folder.removeprefix("revision=").split("_")[0])
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"

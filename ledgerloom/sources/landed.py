@@ -1,18 +1,25 @@
 """Reading delivered files: yearly ZIP archives of statements and share forms, registries and ticker maps."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import is_blank, normalised, stripped
-from ledgerloom.sources.unpack import BLOCK_SCHEMA, Packaging
+from ledgerloom.session import written
+from ledgerloom.sources.unpack import BLOCK_SCHEMA, MEMBER_SCHEMA, UNREADABLE, Packaging
 
 ARCHIVE_YEAR = "try_cast(regexp_extract(file_path, '_([0-9]{4})[.]zip$', 1) AS INT)"
 
+# The number of tasks over which the members of one archive can be spread.
+_LANES = 32
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -23,6 +30,7 @@ class Feed:
         optional: The columns that a file may lack. Lacking any other one rejects it.
         keys: The columns that a line is useless without.
         nulls: The field values that mean null.
+        flags: Further columns, each of which tells whether a line's file has an optional column at all.
         rejects_overlong: Without quoting, a surplus field means that the others may have shifted.
     """
 
@@ -32,6 +40,7 @@ class Feed:
     optional: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
     nulls: tuple[str, ...] = ("",)
+    flags: Mapping[str, str] = field(default_factory=dict)
     rejects_overlong: bool = False
 
     @property
@@ -44,7 +53,7 @@ class Feed:
 # The file names, encodings and header names of the regulator's files and of the ticker map.
 STATEMENTS = Feed(
     "statements",
-    Packaging("latin-1", quoted=False, members=r"dfp_cia_aberta_.+_(con|ind)_<year>\.csv"),
+    Packaging("latin-1", quoted=False, archive="dfp_cia_aberta", members="dfp_cia_aberta_.+_(con|ind)"),
     {
         "CD_CONTA": "account_code",
         "CNPJ_CIA": "company_id",
@@ -61,7 +70,7 @@ STATEMENTS = Feed(
 )
 SHARES = Feed(
     "shares",
-    Packaging("latin-1", quoted=True, members=r"fre_cia_aberta_capital_social_<year>\.csv"),
+    Packaging("latin-1", quoted=True, archive="fre_cia_aberta", members="fre_cia_aberta_capital_social"),
     {
         "CNPJ_Companhia": "company_id",
         "Versao": "form_version",
@@ -72,6 +81,7 @@ SHARES = Feed(
     },
     optional=("capital_type", "common_shares", "preferred_shares"),
     keys=("company_id",),
+    flags={"has_type_column": "capital_type"},
 )
 REGISTRY = Feed("registry", Packaging("latin-1", quoted=True), {"CNPJ_CIA": "company_id", "SETOR_ATIV": "sector"})
 TICKERS = Feed(
@@ -109,49 +119,88 @@ def latest_deliveries(landed: DataFrame, feed: Feed) -> DataFrame:
     return best_per_key(listing, ["file_path"], "landed_at DESC, file_id DESC")
 
 
-def read_blocks(files: DataFrame, feed: Feed) -> DataFrame:
-    """Unpack files into blocks of records, with at least one row per member and per unreadable file.
+def read_blocks(files: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> DataFrame:
+    """Inflate a feed's copies, or those whose ``file_id`` is in ``chosen``, into blocks of records.
 
-    Files are spread before they are inflated and the blocks of archives again afterwards, so a
-    huge archive costs one task only its inflation, and the whole cluster parses it.
+    The bytes move once, compressed. That one shuffle both spreads the members of a large archive and
+    serves the join with ``chosen``. The blocks of a damaged archive are still among the result.
     """
-    chosen = files.selectExpr("file_id", "file_path", f"{ARCHIVE_YEAR} AS year", "file_bytes")
-    blocks = chosen.hint("rebalance", "file_id").mapInArrow(feed.packaging.unpack, from_arrow_schema(BLOCK_SCHEMA))
-    return blocks.hint("rebalance", "file_id", "member", "block")
-
-
-def read_latest(landed: DataFrame, feed: Feed) -> DataFrame:
-    """``read_blocks`` for the last copy of each path, even where an earlier one is sounder."""
-    return read_blocks(copies_of(landed, feed).join(latest_deliveries(landed, feed), "file_id", "semi"), feed)
+    copies = copies_of(files, feed).select("file_id", "file_path", "file_bytes")
+    members = copies.mapInArrow(feed.packaging.split, from_arrow_schema(MEMBER_SCHEMA))
+    spread = members.selectExpr("*", f"pmod(hash(member), {_LANES}) AS lane").repartition("file_id", "lane")
+    if chosen is not None:
+        lanes = chosen.selectExpr("file_id", f"explode(sequence(0, {_LANES - 1})) AS lane")
+        spread = spread.join(lanes.hint("shuffle_hash"), ["file_id", "lane"])
+    return spread.mapInArrow(feed.packaging.inflate, from_arrow_schema(BLOCK_SCHEMA))
+
+
+class Unpacked:
+    """The content of some copies, inflated once into the shared folder, where it serves lines and findings alike."""
+
+    def __init__(self, files: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> None:
+        self.feed = feed
+        tally = Observation()
+        entries = _entries(read_blocks(files, feed, chosen), feed)
+        entries = written(entries.observe(tally, *named(damaged=f"count_if(reason = '{UNREADABLE}')")), feed.dataset)
+        self._damaged = entries.where(f"reason = '{UNREADABLE}'")
+        damaged_ids = self._damaged.select("file_id")
+        if tally.get["damaged"] <= _MAX_BROADCAST_IDS:
+            damaged_ids = F.broadcast(damaged_ids)
+        self._sound = skew_join(entries, damaged_ids, ["file_id"], "anti")
+
+    def lines(self) -> DataFrame:
+        """The raw lines with the feed's columns, their ``file_id``, and their member as ``source_file``."""
+        return self._sound.where("is_line").selectExpr(
+            "file_id", "member AS source_file", *self.feed.columns.values(), *self.feed.flags
+        )
 
+    def findings(self) -> DataFrame:
+        """Everything that reading skips or cannot use, one row per file, member or line, with the reason."""
+        found = self._sound.where("reason IS NOT NULL").unionByName(best_per_key(self._damaged, ["file_id"], "detail"))
+        return found.select("file_id", "file_path", "member", "reason", "detail")
 
-def _with_fields(blocks: DataFrame, feed: Feed, generator: str = "explode(records)") -> DataFrame:
-    """One row per record, with each column's position in the header worked out once per block."""
-    positions = {f"at_{name}": f"int(array_position(header, '{title}')) - 1" for title, name in feed.columns.items()}
-    located = blocks.selectExpr("*", "size(header) AS width", *aliased(positions))
-    return located.selectExpr("*", f"{generator} AS fields")
+    def any_readable(self) -> bool:
+        """Whether some file or member could be read and has the required columns, with or without lines."""
+        return not self._sound.where("is_line OR reason IS NULL").isEmpty()
 
 
-def _value(feed: Feed, column: str) -> str:
-    field = f"get(fields, at_{column})"
-    return f"CASE WHEN NOT {one_of(field, feed.nulls)} THEN {field} END"
+def read_latest(landed: DataFrame, feed: Feed) -> Unpacked:
+    """Unpack the last copy of each path, even where an earlier one is sounder."""
+    return Unpacked(landed, feed, latest_deliveries(landed, feed))
 
 
-def _records(blocks: DataFrame, feed: Feed, *extras: str) -> DataFrame:
-    lines = _with_fields(blocks.where(f"error IS NULL AND size({feed.missing_columns}) = 0"), feed)
-    if feed.rejects_overlong:
-        lines = lines.where("size(fields) <= width")
-    values = {column: _value(feed, column) for column in feed.columns.values()}
-    return lines.selectExpr("file_id", "member AS source_file", *aliased(values), *extras)
+def _entries(blocks: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record, and per file or member without any. Columns that the feed does not name end here."""
+    positions = {f"at_{name}": f"int(array_position(header, '{title}')) - 1" for title, name in feed.columns.items()}
+    located = blocks.selectExpr("*", "size(header) AS width", f"{feed.missing_columns} AS missing", *aliased(positions))
+    records = located.selectExpr("*", "explode_outer(CASE WHEN size(missing) = 0 THEN records END) AS fields")
+    overlong = f"({feed.rejects_overlong} AND size(fields) > width)"
+    keyless = " OR ".join(is_blank(_value(feed, key)) for key in feed.keys) or "false"
+    reason = f"""CASE WHEN problem IS NOT NULL THEN problem
+                      WHEN size(missing) > 0 THEN 'MISSING_COLUMNS'
+                      WHEN fields IS NULL THEN NULL
+                      WHEN {overlong} THEN 'OVERLONG_LINE'
+                      WHEN {keyless} THEN 'LINE_WITHOUT_KEY' END"""
+    judged = records.where("block = 0 OR fields IS NOT NULL").selectExpr("*", f"{reason} AS reason")
+    return judged.selectExpr(
+        "file_id",
+        "file_path",
+        "member",
+        "reason",
+        "IF(reason IS NULL, NULL, coalesce(detail, array_join(fields, ';'), array_join(missing, ', '))) AS detail",
+        f"fields IS NOT NULL AND NOT {overlong} AS is_line",
+        *aliased({column: _value(feed, column) for column in feed.columns.values()}),
+        *aliased({flag: f"at_{column} >= 0" for flag, column in feed.flags.items()}),
+    )
 
 
-def statement_lines(blocks: DataFrame) -> DataFrame:
-    """Raw statement lines in the shape of ``filing_lines``, with their archive's ``file_id``."""
-    return _records(blocks, STATEMENTS)
+def _value(feed: Feed, column: str) -> str:
+    text = f"get(fields, at_{column})"
+    return f"CASE WHEN NOT {one_of(text, feed.nulls)} THEN {text} END"
 
 
 def with_stripped_keys(lines: DataFrame) -> DataFrame:
-    """``statement_lines`` without the padding of their keys, for readers who skip the cleaning."""
+    """Statement lines without the padding of their keys, for readers who skip the cleaning."""
     return lines.selectExpr(
         "file_id",
         "source_file",
@@ -165,34 +214,30 @@ def with_stripped_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def share_form_lines(blocks: DataFrame) -> DataFrame:
-    """Raw share-form lines in the shape of ``share_forms``, with their archive's ``file_id``."""
-    return _records(blocks, SHARES, "at_capital_type >= 0 AS has_type_column")
-
-
-def registry_pairs(blocks: DataFrame) -> DataFrame:
-    """The distinct pairs of company and sector, as written."""
-    return _records(blocks, REGISTRY).select("company_id", "sector").distinct()
+def registry_pairs(lines: DataFrame) -> DataFrame:
+    """The distinct pairs of company and sector in registry lines, as written."""
+    return lines.select("company_id", "sector").distinct()
 
 
-def ticker_map_lines(blocks: DataFrame) -> DataFrame:
-    """Every line of the ticker map in the shape of ``listings``, with a normalised company name."""
-    return _records(blocks, TICKERS).selectExpr("company_id", "ticker", f"{normalised('company_name')} AS company_name")
+def ticker_map_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the ticker map in the shape of ``listings``, with a normalised company name."""
+    return lines.selectExpr("company_id", "ticker", f"{normalised('company_name')} AS company_name")
 
 
 def member_checks(blocks: DataFrame, feed: Feed) -> DataFrame:
-    """Per file and member: its status, the columns it lacks, and its numbers of lines and ragged lines."""
-    measured = blocks.selectExpr(
+    """Per file and wanted member: its status, the columns it lacks, and its numbers of lines and ragged lines.
+
+    An unreadable file has just one row.
+    """
+    measured = blocks.where(f"problem IS NULL OR problem = '{UNREADABLE}'").selectExpr(
         "file_id",
         "member",
-        f"""CASE WHEN error IS NOT NULL THEN 'UNREADABLE'
-                 WHEN size({feed.missing_columns}) > 0 THEN 'MISSING_COLUMNS'
-                 ELSE 'OK' END AS status""",
+        f"coalesce(problem, IF(size({feed.missing_columns}) > 0, 'MISSING_COLUMNS', 'OK')) AS status",
         f"coalesce({feed.missing_columns}, array()) AS missing_columns",
         "size(records) AS data_lines",
         "size(filter(records, fields -> size(fields) != size(header))) AS ragged_lines",
     )
-    return measured.groupBy("file_id", "member").agg(
+    members = measured.groupBy("file_id", "member").agg(
         *named(
             status="min(status)",
             missing_columns="max(missing_columns)",
@@ -200,21 +245,5 @@ def member_checks(blocks: DataFrame, feed: Feed) -> DataFrame:
             ragged_lines="sum(ragged_lines)",
         )
     )
-
-
-def findings(blocks: DataFrame, feed: Feed) -> DataFrame:
-    """Everything that reading skips or cannot use, one row per file, member or line, with the reason."""
-    tested = blocks.selectExpr("*", f"{feed.missing_columns} AS missing")
-    lines = _with_fields(tested, feed, "explode_outer(CASE WHEN size(missing) = 0 THEN records END)")
-    keyless = " OR ".join(is_blank(_value(feed, key)) for key in feed.keys) or "false"
-    return lines.selectExpr(
-        "file_id",
-        "file_path",
-        "member",
-        f"""CASE WHEN error IS NOT NULL THEN 'UNREADABLE'
-                 WHEN size(missing) > 0 AND block = 0 THEN 'MISSING_COLUMNS'
-                 WHEN fields IS NULL THEN NULL
-                 WHEN {feed.rejects_overlong} AND size(fields) > width THEN 'OVERLONG_LINE'
-                 WHEN {keyless} THEN 'LINE_WITHOUT_KEY' END AS reason""",
-        "coalesce(error, array_join(fields, ';'), array_join(missing, ', ')) AS detail",
-    ).where("reason IS NOT NULL")
+    judged = members.selectExpr("*", f"max(status = '{UNREADABLE}') OVER (PARTITION BY file_id) AS damaged")
+    return judged.where(f"status = '{UNREADABLE}' OR NOT damaged").drop("damaged")

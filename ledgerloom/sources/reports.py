@@ -1,11 +1,12 @@
 """The published reports as ordered, spreadsheet-ready CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import rounded
 from ledgerloom.functions.sql import aliased, array_of, named
 from ledgerloom.operators.quality import SEVERITIES
 from ledgerloom.session import side_by_side
@@ -17,6 +18,7 @@ ROW_ORDER = {
     "quality": (f"-array_position({array_of(SEVERITIES)}, severity)", "ticker"),
 }
 
+_SUMMARY = "summary.json"
 _DIALECT = {
     "sep": ";",
     "header": True,
@@ -40,20 +42,33 @@ class ReportFolder:
         self._spark = spark
         self._commits = Commits(spark, root)
 
-    def publish(self, reports: Mapping[str, DataFrame], decimals: int = 2, keep_others: bool = False) -> None:
+    def publish(
+        self,
+        reports: Mapping[str, DataFrame],
+        decimals: int = 2,
+        keep_others: bool = False,
+        summarise: Callable[[], dict] | None = None,
+    ) -> None:
         """Write reports named as in ``ROW_ORDER``, withdrawing all others unless ``keep_others`` is set.
 
         A large report spans several files, whose names sort in row order. Sorting reads a report
-        twice, so pass materialised ones.
+        twice, so pass materialised ones. What ``summarise`` returns is published with them, as JSON.
         """
-        revision = self._commits.new_revision()
+        number, current = self._commits.latest()
+        revision = self._commits.new_revision(number)
         writes = [
             partial(_write_csv, rows, ROW_ORDER[name], f"{self._commits.root}/{revision}/{name}", decimals)
             for name, rows in reports.items()
         ]
+        if summarise:
+            writes.append(lambda: self._commits.write_json(f"{revision}/{_SUMMARY}", summarise()))
         side_by_side(self._spark, *writes)
         written = {name: {"revision": revision, "columns": rows.columns} for name, rows in reports.items()}
-        self._commits.commit((self._current() if keep_others else {}) | written)
+        self._commits.commit((current if keep_others else {}) | written, number)
+
+    def summary(self) -> dict:
+        """The panel audit and row counts of the run that published the current panel."""
+        return self._commits.read_json(f"{self._current()['panel']['revision']}/{_SUMMARY}")
 
     def paths(self) -> dict[str, str]:
         """The folder of each current report."""
@@ -61,8 +76,8 @@ class ReportFolder:
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced and unfinished reports, for the owner's retention job."""
-        found = (f"{self._commits.root}/{folder}" for folder in self._commits.folders("revision=*/*"))
-        return sorted(set(found) - set(self.paths().values()))
+        found = (folder for name in ROW_ORDER for folder in self._commits.folders(f"revision=*/{name}"))
+        return sorted({f"{self._commits.root}/{folder}" for folder in found} - set(self.paths().values()))
 
     def read(self, name: str) -> DataFrame:
         """A current report as printed, all text, with each row's ``position`` from 1."""
@@ -78,7 +93,7 @@ class ReportFolder:
         return numbered.join(starts, "file").selectExpr("start + in_file AS position", *columns)
 
     def _current(self) -> dict[str, dict]:
-        return self._commits.latest() or {}
+        return self._commits.latest().record
 
 
 def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int) -> None:
@@ -88,7 +103,11 @@ def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int
 
 
 def _fixed_point(column: str, decimals: int) -> str:
-    """A double as text without an exponent. The slow formatter is left to values beyond a whole number's range."""
+    """A double rounded half to even, as text without an exponent.
+
+    The slow formatter is left to values beyond a whole number's range. From 2 ** 53 on, a double has no fraction.
+    """
     last_places = f"CAST(try_cast(rint({column} * 1E{decimals}D) AS BIGINT) AS DECIMAL(20))"
-    return f"""IF(abs({column}) >= 1E{15 - decimals}D, format_string('%.{decimals}f', {column}),
+    large = f"IF(abs({column}) < {2**53}D, {rounded(column, decimals)}, {column})"
+    return f"""IF(abs({column}) >= 1E{15 - decimals}D, format_string('%.{decimals}f', {large}),
                   string({last_places} * 1E-{decimals}BD))"""

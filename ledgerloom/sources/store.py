@@ -1,134 +1,235 @@
-"""Stored tables: zstd Parquet split by year, where a write replaces whole partitions or nothing."""
+"""Stored tables: zstd Parquet split by year, where an update writes only the rows that it changes."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.sql import aliased
-from ledgerloom.session import no_rows
-from ledgerloom.sources.commits import Commits
+from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.functions.sql import aliased, named
+from ledgerloom.rules import require
+from ledgerloom.session import materialise, no_rows
+from ledgerloom.sources.commits import Commits, Version, revision_number
+
+State = dict[str, Any]
 
 
 class Store:
     """A table under ``root``, laid out as ``revision=…/year=…``, or ``revision=…/year=…/bucket=…``.
 
-    Written files never change, so a DataFrame from ``read`` keeps showing the table as it was.
+    A partition has one revision with all its rows, and may have later ones with changed and withdrawn
+    rows only. Readers take each key's last row, until ``compact`` folds the changes in. Written files
+    never change, so until then a DataFrame from ``read`` keeps showing the table as it was.
 
     Args:
-        bucket_by: The column whose hash splits a year further.
-        buckets: The number of buckets. A stored table keeps its number until it is replaced whole.
+        owner: The column that sorts the files, and whose hash splits a year further.
+        buckets: The number of buckets. A stored table keeps its layout until it is replaced whole.
         year: The expression that gives a row's year, or None for a table without years.
+        made: See ``Commits``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, bucket_by: str, buckets: int = 1, year: str | None = "year"
+        self,
+        spark: SparkSession,
+        root: str,
+        owner: str,
+        buckets: int = 1,
+        year: str | None = "year",
+        made: set[str] | None = None,
     ) -> None:
         self.spark = spark
-        self._commits = Commits(spark, root)
+        self._commits = Commits(spark, root, made)
+        self._owner = owner
         self._layout = {"year": year} if year else {}
         if buckets > 1 or not year:
-            self._layout["bucket"] = f"pmod(xxhash64({bucket_by}), {buckets})"
+            self._layout["bucket"] = f"pmod(xxhash64({owner}), {buckets})"
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
-        return self._commits.latest() is not None
+        return self._commits.latest().number > 0
 
     def notes(self) -> dict[str, str]:
         """What the writers recorded together with the rows."""
-        return (self._commits.latest() or {}).get("notes", {})
+        return self._commits.latest().record.get("notes", {})
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, optionally of some years only. Years that are not stored give no rows."""
-        state = self._state()
+        state = self._version().record
         return self._scan(state, state["partitions"] if years is None else _partitions_of(state, years))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        state = self._state()
-        return self._scan(state, _partitions_holding(state, rows))
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``wanted``, whose columns must include owner and year.
+
+        ``wanted`` is read twice, so pass a materialised one.
+        """
+        return self._matching(self._version().record, wanted, wanted.columns)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None, unless_empty: bool = False) -> None:
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave a stored table as it is."""
-        state = {"schema": rows.schema.jsonValue(), "layout": self._layout, "notes": dict(notes or {})}
-        written = self._write(state, rows)
-        if written or not (unless_empty and self.exists()):
-            self._commits.commit(state | {"partitions": written})
+        self._start(self._commits.latest().number, rows, notes or {}, unless_empty)
 
-    def replace_years(self, rows: DataFrame, years: Iterable[int], notes: Mapping[str, str]) -> None:
+    def replace_years(self, rows: DataFrame, years: Iterable[int], notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows``, which all lie in ``years``, the content of these years, and keep the others."""
         if not self.exists():
-            self.replace(rows, notes)
+            self._start(0, rows, notes or {})
             return
-        state = self._state()
-        state["notes"].update(notes)
-        self._swap(state, _partitions_of(state, years), rows)
-
-    def rewrite_around(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the partitions that ``rows`` fall into through ``change``, and leave all others untouched."""
-        state = self._state()
-        touched = _partitions_holding(state, rows)
-        if touched:
-            self._swap(state, touched, change(self._scan(state, touched)))
+        version = self._version()
+        version.record["notes"].update(notes or {})
+        self._swap(version, _partitions_of(version.record, years), rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of the stored rows with their keys.
+        """Put ``rows`` in place of the stored rows with their ``key``. Only differences are written, if there are any.
 
-        ``replacing`` names the keys that go where they are more than those of ``rows``, as when a
-        group has become empty. Whichever names the keys is read repeatedly, so materialise it.
+        The key must be unique and non-null, and determine a row's owner and year. With ``replacing``, all
+        stored rows go that ``read_matching`` finds for it, as when a group has become empty. Whichever of the
+        two names the rows that go is read repeatedly, so materialise it.
+        """
+        if not self.exists():
+            self._start(0, rows, {})
+            return
+        version = self._version()
+        outgoing = (rows, key) if replacing is None else (replacing, replacing.columns)
+        stored = self._matching(version.record, *outgoing)
+        old = stored.select(*key, F.struct(*stored.columns).alias("old"))
+        new = rows.select(*key, F.struct(*stored.columns).alias("new"))
+        differing = old.join(new, list(key), "full").where("NOT old <=> new")
+        self._append(version, key, differing.selectExpr("inline(array(coalesce(new, old)))", "new IS NULL AS _gone"))
+
+    def keep_best(self, rivals: DataFrame, key: Sequence[str], order: str) -> None:
+        """Let ``rivals`` compete with the stored rows under an ORDER BY clause, and write those that win, if any do.
+
+        The key is as for ``upsert``. The rivals are read repeatedly, so pass materialised ones.
         """
         if not self.exists():
-            self.replace(rows)
+            self._start(0, rivals, {})
             return
-        outgoing = rows if replacing is None else replacing
-        self.rewrite_around(outgoing, lambda stored: skew_join(stored, outgoing, key, "anti").unionByName(rows))
+        version = self._version()
+        stored = self._matching(version.record, rivals, key)
+        contest = stored.withColumn("_new", F.lit(False)).unionByName(rivals.withColumn("_new", F.lit(True)))
+        self._append(version, key, best_per_key(contest, key, f"{order}, _new").where("_new").drop("_new"))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have changes, and then remove the superseded folders that this run wrote.
+
+        Those of other runs stay for the owner's retention job; see ``superseded_folders``.
+        """
+        version = self._version()
+        if changed := version.record["changes"]:
+            self._swap(version, changed, self._scan(version.record, changed))
+        version = self._version()
+        revisions_in_use = {folder.split("/")[0] for folder in _current_folders(version.record)}
+        for folder in self._superseded(version):
+            revision = folder.split("/")[0]
+            self._commits.remove_if_own(folder if revision in revisions_in_use else revision)
+
+    def held_rows(self) -> DataFrame:
+        """The rows of all data files, the superseded ones included."""
+        state = self._version().record
+        return self._files(state, self._all_folders(state)).drop("_gone", "revision")
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current table no longer uses, for the owner's retention job."""
-        current = {f"{revision}/{partition}" for partition, revision in self._state()["partitions"].items()}
-        found = self._commits.folders(_glob("revision=*", self._layout))
-        return [f"{self._commits.root}/{folder}" for folder in found if folder not in current]
-
-    def _state(self) -> dict[str, Any]:
-        state = self._commits.latest()
-        if state is None:
+        """The data folders that neither the current table nor a write in progress can use."""
+        return [f"{self._commits.root}/{folder}" for folder in self._superseded(self._version())]
+
+    def _version(self) -> Version:
+        number, record = self._commits.latest()
+        if not number:
             raise FileNotFoundError(f"nothing is stored under {self._commits.root}")
-        return state
+        return Version(number, {"owner": record["schema"]["fields"][0]["name"], "changes": {}} | record)
 
-    def _scan(self, state: dict[str, Any], partitions: Collection[str]) -> DataFrame:
-        root, schema = self._commits.root, StructType.fromJson(state["schema"])
-        paths = [f"{root}/{revision}/{name}" for name, revision in state["partitions"].items() if name in partitions]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+    def _all_folders(self, state: State) -> list[str]:
+        return self._commits.folders(_glob("revision=*", state["layout"]))
+
+    def _superseded(self, version: Version) -> list[str]:
+        unused = set(self._all_folders(version.record)) - _current_folders(version.record)
+        return sorted(folder for folder in unused if revision_number(folder) <= version.number)
 
-    def _write(self, state: dict[str, Any], rows: DataFrame) -> dict[str, str]:
-        """Write a new revision and return its name for each partition that got rows."""
-        layout, revision = state["layout"], self._commits.new_revision()
+    def _files(self, state: State, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("_gone", "boolean").add("revision", "string")
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._commits.root)
+        return reader.parquet(*(f"{self._commits.root}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _scan(self, state: State, partitions: Collection[str]) -> DataFrame:
+        rows = self._files(state, _base_folders(state, partitions))
+        columns = rows.columns[:-2]
+        if folders := _change_folders(state, partitions):
+            # The changes are files of known size, so Spark broadcasts them while they are small.
+            changes, key = self._files(state, folders), state["key"]
+            latest = best_per_key(changes, key, "revision DESC").where("_gone IS NOT TRUE")
+            rows = rows.join(changes.select(*key), key, "anti").unionByName(latest)
+        return rows.select(*columns)
+
+    def _matching(self, state: State, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Open only the partitions of ``wanted``, at most years times buckets, and there only its range of owners."""
+        owner, layout = state["owner"], state["layout"]
+        places = wanted.groupBy(*named(**layout)).agg(F.min(owner).alias("low"), F.max(owner).alias("high")).collect()
+        stored = self._scan(state, {"/".join(f"{name}={place[name]}" for name in layout) for place in places})
+        if not places:
+            return stored
+        in_range = F.col(owner).between(min(place.low for place in places), max(place.high for place in places))
+        return skew_join(stored.where(in_range), wanted.select(*on), on, "semi").select(*stored.columns)
+
+    def _write(self, version: Version, rows: DataFrame) -> dict[str, str]:
+        """Write the revision that follows ``version``, and return its name for each partition that got rows."""
+        layout, revision = version.record["layout"], self._commits.new_revision(version.number)
         derived = {name: formula for name, formula in layout.items() if name not in rows.columns}
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         placed = rows.selectExpr("*", *aliased(derived)).hint("rebalance", *layout)
-        placed.write.partitionBy(*layout).parquet(f"{self._commits.root}/{revision}", compression="zstd")
+        writer = placed.sortWithinPartitions(*layout, version.record["owner"]).write.partitionBy(*layout)
+        writer.parquet(f"{self._commits.root}/{revision}", compression="zstd")
         written = self._commits.folders(_glob(revision, layout))
         return {folder.removeprefix(f"{revision}/"): revision for folder in written}
 
-    def _swap(self, state: dict[str, Any], outgoing: Collection[str], rows: DataFrame) -> None:
-        kept = {name: revision for name, revision in state["partitions"].items() if name not in outgoing}
-        self._commits.commit(state | {"partitions": kept | self._write(state, rows)})
+    def _start(self, after: int, rows: DataFrame, notes: Mapping[str, str], unless_empty: bool = False) -> None:
+        state = {"schema": rows.schema.jsonValue(), "layout": self._layout, "owner": self._owner, "notes": dict(notes)}
+        written = self._write(Version(after, state), rows)
+        if written or not (unless_empty and after):
+            self._commits.commit(state | {"partitions": written}, after)
+
+    def _swap(self, version: Version, outgoing: Collection[str], rows: DataFrame) -> None:
+        number, state = version
+        partitions, changes = (
+            {name: revisions for name, revisions in state[kind].items() if name not in outgoing}
+            for kind in ("partitions", "changes")
+        )
+        partitions |= self._write(version, rows)
+        self._commits.commit(state | {"partitions": partitions, "changes": changes}, number)
+
+    def _append(self, version: Version, key: Sequence[str], rows: DataFrame) -> None:
+        number, state = version
+        require(not state["changes"] or state["key"] == list(key), "compact a table before updating it by another key")
+        changed = materialise(rows)
+        if changed.isEmpty():
+            return
+        for name, revision in self._write(version, changed).items():
+            if name in state["partitions"]:
+                state["changes"].setdefault(name, []).append(revision)
+            else:
+                state["partitions"][name] = revision
+        self._commits.commit(state | {"key": list(key)}, number)
 
 
 def _glob(revision: str, layout: Iterable[str]) -> str:
     return "/".join([revision, *(f"{name}=*" for name in layout)])
 
 
-def _partitions_of(state: dict[str, Any], years: Iterable[int]) -> set[str]:
+def _partitions_of(state: State, years: Iterable[int]) -> set[str]:
     wanted = {f"year={year}" for year in years}
     return {name for name in state["partitions"] if name.split("/")[0] in wanted}
 
 
-def _partitions_holding(state: dict[str, Any], rows: DataFrame) -> set[str]:
-    """The partition names of ``rows``: at most years times buckets short strings."""
-    places = rows.selectExpr(*aliased(state["layout"])).distinct().collect()
-    return {"/".join(f"{name}={value}" for name, value in place.asDict().items()) for place in places}
+def _base_folders(state: State, partitions: Collection[str]) -> list[str]:
+    return [f"{revision}/{name}" for name, revision in state["partitions"].items() if name in partitions]
+
+
+def _change_folders(state: State, partitions: Collection[str]) -> list[str]:
+    return [f"{revision}/{name}" for name in partitions for revision in state["changes"].get(name, [])]
+
+
+def _current_folders(state: State) -> set[str]:
+    return {*_base_folders(state, state["partitions"]), *_change_folders(state, state["partitions"])}

@@ -1,7 +1,8 @@
 """The one step of ingestion that Spark has no built-in for: opening ZIP archives held in a column.
 
-Tasks stream each CSV member out as bounded blocks of records. Finding columns, checking headers and
-cleaning values all happen in Spark afterwards.
+An archive is first cut into its members, still compressed, so that Spark can spread them. Each member
+is then inflated once, into bounded blocks of records, and its checksum is tested by that same read.
+Finding columns, checking headers and cleaning values all happen in Spark afterwards.
 """
 
 import csv
@@ -12,7 +13,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, islice
 from typing import IO
@@ -24,23 +25,27 @@ from pyspark import cloudpickle
 # Shipping this module with the task spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SCHEMA = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_path": pa.string(),
-        "member": pa.string(),
-        "block": pa.int32(),
-        "error": pa.string(),
-        "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
-)
+UNREADABLE = "UNREADABLE"
+
+# A ``problem`` is the reason why a file or member gives no records.
+_ORIGIN = {
+    "file_id": pa.int64(),
+    "file_path": pa.string(),
+    "member": pa.string(),
+    "problem": pa.string(),
+    "detail": pa.string(),
+}
+_RECORD = pa.list_(pa.string())
+_ZIP_ENTRY = {"compress_type": pa.int32(), "file_size": pa.int64(), "CRC": pa.int64()}
+
+MEMBER_SCHEMA = pa.schema(_ORIGIN | {"wanted": pa.bool_(), "content": pa.binary()} | _ZIP_ENTRY)
+BLOCK_SCHEMA = pa.schema(_ORIGIN | {"block": pa.int32(), "header": _RECORD, "records": pa.list_(_RECORD)})
 
 _SEPARATOR = ";"
 _BLOCK_BYTES = 1 << 20
 _BLOCK_RECORDS = 10_000
-_RECORD = pa.list_(pa.string())
 _END_RECORD = b"PK\x05\x06"
+_LOCAL_HEADER_BYTES = 30
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
 
 
@@ -48,73 +53,121 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFErro
 class Packaging:
     """How a dataset's text is delivered.
 
-    ``members`` is the pattern of the wanted ZIP members, with ``<year>`` for the archive's year, or
-    None for a bare CSV file.
+    Attributes:
+        archive: What precedes ``_<year>.zip`` in an archive's name, or None for a bare CSV file.
+        members: The pattern of what precedes ``_<year>.csv`` in the names of its wanted members.
     """
 
     encoding: str
     quoted: bool
+    archive: str | None = None
     members: str | None = None
 
-    def unpack(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of (file_id, file_path, year, file_bytes) into rows of ``BLOCK_SCHEMA``."""
-        pending, size = [], 0
-        for file in (batch.slice(row, 1).to_pylist()[0] for batch in files for row in range(batch.num_rows)):
-            for block in self._blocks(**file):
-                pending.append(block)
-                size += block["records"].get_total_buffer_size()
-                if size >= _BLOCK_BYTES or len(pending) >= _BLOCK_RECORDS:
-                    yield _as_batch(pending)
-                    pending, size = [], 0
-        if pending:
-            yield _as_batch(pending)
-
-    def _blocks(self, file_id: int, file_path: str, year: int | None, file_bytes: bytes | None) -> Iterator[dict]:
-        origin = {"file_id": file_id, "file_path": file_path}
-        error = self._fault(file_bytes)
-        if error:
-            yield origin | {"member": "", "block": 0, "error": error, "records": pa.array([], _RECORD)}
+    def split(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of (file_id, file_path, file_bytes) into rows of ``MEMBER_SCHEMA``. Nothing is inflated."""
+        members = (
+            {"file_id": file["file_id"], "file_path": file["file_path"]} | member
+            for file in _rows(files)
+            for member in self._members(file["file_path"], file["file_bytes"])
+        )
+        for some in _gathered(members, lambda member: len(member.get("content", b""))):
+            yield pa.RecordBatch.from_pylist(some, MEMBER_SCHEMA)
+
+    def inflate(self, members: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn members into rows of ``BLOCK_SCHEMA``. Damage shows last, so readers must drop its file's other rows."""
+        blocks = (
+            {name: member[name] for name in _ORIGIN} | {"block": 0, "records": pa.array([], _RECORD)} | block
+            for member in _rows(members)
+            for block in self._blocks(member)
+        )
+        return map(_as_batch, _gathered(blocks, lambda block: block["records"].get_total_buffer_size()))
+
+    def _members(self, path: str, content: bytes | None) -> list[dict]:
+        if content is None:
+            return [_unreadable("the download failed")]
+        if self.archive is None:
+            return [{"member": "", "wanted": True, "content": content}]
+        try:
+            members = _compressed_members(content)
+        except _DAMAGE as error:
+            return [_unreadable(f"not a complete ZIP archive: {error}")]
+        expected = f"{self.archive}_<year>.zip"
+        dated = re.fullmatch(rf"{self.archive}_([0-9]{{4}})\.zip", path.rpartition("/")[2])
+        for member in members:
+            member["wanted"] = bool(dated and re.fullmatch(rf"{self.members}_{dated[1]}\.csv", member["member"]))
+            if not member["wanted"] and re.search(rf"{self.members}_[0-9]+\.csv", member["member"], re.IGNORECASE):
+                member.update(problem="UNEXPECTED_MEMBER", detail=f"it must be named for the year of its {expected}")
+        misnamed = {"member": "", "problem": "UNEXPECTED_ARCHIVE", "detail": f"its name is not {expected}"}
+        return members if dated else [*members, misnamed]
+
+    def _blocks(self, member: dict) -> Iterator[dict]:
+        if member["problem"]:
+            yield {}
+        if member["content"] is None:
             return
         read, newline = (_quoted_records, "") if self.quoted else (_plain_records, "\n")
-        for member, stream in self._texts(file_bytes, year):
-            with io.TextIOWrapper(stream, self.encoding, errors="replace", newline=newline) as text:
-                for number, (header, records) in enumerate(read(text)):
-                    yield origin | {"member": member, "block": number, "header": header, "records": records}
-
-    def _fault(self, content: bytes | None) -> str | None:
-        """Why a file cannot be read. Archives are verified first, so that a bad one gives no rows at all."""
-        if content is None:
-            return "the download failed"
-        if self.members is None:
-            return None
         try:
-            _verify_archive(content)
+            stream = _opened(member)
+            if member["wanted"]:
+                text = io.TextIOWrapper(stream, self.encoding, errors="replace", newline=newline)
+                for number, (header, records) in enumerate(read(text)):
+                    yield {"block": number, "header": header, "records": records}
+            # Reaching the end tests the checksum, also of a member that nobody wants.
+            while stream.read(_BLOCK_BYTES):
+                pass
         except _DAMAGE as error:
-            return f"not a complete ZIP archive: {error}"
-        return None
+            yield _unreadable(f"not a complete ZIP archive: {error}")
 
-    def _texts(self, content: bytes, year: int | None) -> Iterator[tuple[str, IO[bytes]]]:
-        if self.members is None:
-            yield "", io.BytesIO(content)
-            return
-        wanted = re.compile(self.members.replace("<year>", str(year)))
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                if wanted.fullmatch(entry.filename):
-                    yield entry.filename, archive.open(entry)
+
+def _unreadable(detail: str) -> dict:
+    return {"member": "", "problem": UNREADABLE, "detail": detail}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
+def _gathered(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[list[dict]]:
+    """Runs of rows of about a block's size."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += size_of(row)
+        if size >= _BLOCK_BYTES or len(pending) >= _BLOCK_RECORDS:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
 
 
-def _verify_archive(content: bytes) -> None:
-    """Raise unless every member that the archive announces is there and matches its checksum."""
+def _compressed_members(content: bytes) -> list[dict]:
+    """Every member's stored bytes and what is needed to inflate them. Raises unless the directory is sound."""
+    members = []
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         # zipfile stops silently at a damaged directory entry, so the count in the end record is checked too.
         (announced,) = struct.unpack_from("<H", content, content.rfind(_END_RECORD) + 10)
         if len(archive.infolist()) < announced:
             raise zipfile.BadZipFile("its directory is incomplete")
         for entry in archive.infolist():
-            with archive.open(entry) as member:
-                while member.read(_BLOCK_BYTES):
-                    pass
+            # Opening a member holds its own header against the directory. That ends with two lengths to skip.
+            archive.open(entry).close()
+            header_end = entry.header_offset + _LOCAL_HEADER_BYTES
+            start = header_end + sum(struct.unpack_from("<HH", content, header_end - 4))
+            described = {name: getattr(entry, name) for name in _ZIP_ENTRY}
+            stored = content[start : start + entry.compress_size]
+            members.append({"member": entry.filename, "content": stored} | described)
+    return members
+
+
+def _opened(member: dict) -> IO[bytes]:
+    stored = io.BytesIO(member["content"])
+    if member["compress_type"] is None:
+        return stored
+    entry = zipfile.ZipInfo(member["member"])
+    entry.compress_size = len(member["content"])
+    for name in _ZIP_ENTRY:
+        setattr(entry, name, member[name])
+    return zipfile.ZipExtFile(stored, "r", entry)
 
 
 def _plain_records(text: IO[str]) -> Iterator[tuple[list[str], pa.Array]]:

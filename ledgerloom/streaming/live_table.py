@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.jobs.merges import merge_winners
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.session import materialise, no_rows
@@ -80,7 +79,7 @@ def recomputing(
         members = merge_winners(winners, batch, key, precedence)
         touched = members.select(*group).distinct()
         if has_history:
-            members = skew_join(winners.read_around(touched), touched, group, "semi")
+            members = winners.read_matching(touched)
         result.upsert(summarise(members), group, replacing=touched)
 
     return apply

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import literal, named
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quotes
 from ledgerloom.operators.valuation import latest_fiscal_years, value_at_latest_close
@@ -35,7 +35,7 @@ def live_snapshot(
     """The snapshot rows of all priced tickers, against fixed fundamentals.
 
     The state is each ticker's newest bar. A price also moves the market cap of the company's other
-    tickers, so each batch revalues whole companies.
+    tickers, so each batch revalues the companies that it touches, and only these.
     """
     latest = materialise(latest_fiscal_years(panel))
     closes = warehouse.table("live/closes", "ticker", year=None)
@@ -45,9 +45,11 @@ def live_snapshot(
         moved = materialise(batch)
         closes.upsert(moved, ["ticker"])
         companies = tickers.join(moved, "ticker", "semi").select("company_id").distinct()
-        affected = skew_join(latest, companies, ["company_id"], "semi")
-        revalued = value_at_latest_close(affected, tickers, closes.read(), as_of)
-        result.upsert(revalued.where("price IS NOT NULL"), ["company_id"], replacing=companies)
+        classes = materialise(skew_join(tickers, companies, ["company_id"], "semi"))
+        prices = closes.read_matching(classes.select("ticker"))
+        revalued = value_at_latest_close(latest.join(classes, "ticker", "semi"), classes, prices, literal(as_of))
+        key = ["company_id", "ticker"]
+        result.upsert(revalued.where("price IS NOT NULL"), key, replacing=classes.select(*key))
 
     return LiveTable(warehouse, "snapshot", quotes.latest_closes_of_bars(quotes.usable_bars(bars)), apply, result)
 
@@ -68,11 +70,11 @@ def live_trading_spells(bars: DataFrame, warehouse: Warehouse, max_gap_days: int
         changed = materialise(batch)
         stretches.upsert(changed, ["ticker", "stretch"])
         touched = changed.select("ticker").distinct()
-        known = stretches.read_around(touched).join(touched, "ticker", "semi")
+        known = stretches.read_matching(touched)
         gaps = known.selectExpr("*", f"datediff(first_date, lag(last_date) {in_order}) AS gap")
         spells = gaps.selectExpr("*", f"count_if(gap > {max_gap_days}) {in_order} AS spell").groupBy("ticker", "spell")
         spans = spells.agg(*named(first_date="min(first_date)", last_date="max(last_date)", sessions="sum(sessions)"))
-        result.upsert(spans.drop("spell"), ["ticker"], replacing=touched)
+        result.upsert(spans.drop("spell"), ["ticker", "first_date"], replacing=touched)
 
     days = quotes.usable_bars(bars).selectExpr("*", f"pmod(unix_date(trade_date), {length}) AS place")
     updates = days.groupBy("ticker", *named(stretch="date_sub(trade_date, place)")).agg(

@@ -2,8 +2,7 @@ import pytest
 
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.builders import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on the given rows of some input tables, with all others empty."""
+    return lambda query, **tables: query(spark, data_folder(tmp_path / "data", **tables))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -50,10 +50,10 @@ def stopping_before_commit(table: str) -> AbstractContextManager:
     """Make a job stop when it has written a table's files but not yet committed them."""
     commit = Commits.commit
 
-    def stop_or_commit(self: Commits, record: dict) -> None:
+    def stop_or_commit(self: Commits, record: dict, after: int) -> None:
         if self.root.endswith(table):
             raise Stopped
-        commit(self, record)
+        commit(self, record, after)
 
     return patch.object(Commits, "commit", stop_or_commit)
 

@@ -1,6 +1,10 @@
 """Indicators against values worked out by hand."""
 
+import math
+
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from ledgerloom import Rules
 from ledgerloom.operators.indicators import catalogue, select_indicators
@@ -86,3 +90,18 @@ def last_year(spark):
 )
 def test_hand_worked_values(last_year, company, expected):
     assert {name: last_year[company][name] for name in expected} == pytest.approx(expected)
+
+
+AMOUNTS = st.fixed_dictionaries(dict.fromkeys(BASE, st.floats(allow_nan=False, allow_infinity=False)))
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(AMOUNTS, min_size=12, max_size=24))
+@example([dict.fromkeys(BASE, 1e200) | {name: 1e-200} for name in BASE] + [dict.fromkeys(BASE, 1.7e308)])
+def test_finite_amounts_never_give_an_infinite_or_undefined_indicator(spark, years):
+    columns = [*ACCOUNTS, "net_income", "shares"]
+    rows = [("A", year, "INDUSTRIAL", *(amounts.get(c, 0.0) for c in columns)) for year, amounts in enumerate(years)]
+    schema = f"company_id string, year int, category string, {', '.join(f'{c} double' for c in columns)}"
+    names = [name for family in catalogue(Rules()).values() for name in family]
+    found = select_indicators(frame(spark, schema, rows), names, Rules()).collect()
+    assert all(math.isfinite(value) for row in found for value in row if isinstance(value, float))

@@ -22,7 +22,7 @@ from tests.builders import (
     table,
     zipped,
 )
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, expected_rows
+from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, by_key, expected_rows, stopping_before_commit
 
 SHARE_MEMBER = "fre_cia_aberta_capital_social_2020.csv"
 
@@ -175,6 +175,41 @@ def test_a_dry_run_names_the_losses_of_all_feeds(spark, tmp_path):
     assert [row.detail for row in found if row.reason == "OVERLONG_LINE"] == ["A;1;ÚLTIMO;1.01;one;too;many;MIL"]
 
 
+def test_no_member_is_skipped_silently_and_late_damage_voids_the_whole_archive(spark, tmp_path):
+    def members(*years):
+        return {f"dfp_cia_aberta_BPA_con_{y}.csv": f"{STATEMENT_HEADER}\nA;1;ÚLTIMO;1;x;{y};MIL" for y in years}
+
+    spoilt = zipped(members(2020) | {"readme.txt": "sound"}, zipfile.ZIP_STORED).replace(b"sound", b"wound")
+    files = [
+        landed(1, "statements/x/dfp_cia_aberta_2020.zip", zipped(members(2019, 2020))),
+        landed(2, "statements/x/backup_2018.zip", zipped(members(2018))),
+        landed(3, "statements/y/dfp_cia_aberta_2020.zip", spoilt),
+    ]
+    unpacked = reader.read_latest(table(spark, "landed_files", files), reader.STATEMENTS)
+    assert by_key(unpacked.lines(), "file_id", "amount") == {1: "2020"}
+    assert sorted(unpacked.findings().select("file_id", "member", "reason").collect()) == [
+        (1, "dfp_cia_aberta_BPA_con_2019.csv", "UNEXPECTED_MEMBER"),
+        (2, "", "UNEXPECTED_ARCHIVE"),
+        (2, "dfp_cia_aberta_BPA_con_2018.csv", "UNEXPECTED_MEMBER"),
+        (3, "", "UNREADABLE"),
+    ]
+    checks = queries.check_filing_headers(spark, data_folder(tmp_path, landed_files=files))
+    assert by_key(checks, "file_id", "status") == {1: "OK", 3: "UNREADABLE"}
+
+
+def test_rejects_stay_until_their_own_year_is_rebuilt_and_survive_a_stop(spark, warehouse):
+    def rejected_after(files):
+        ingest.ingest_statements(table(spark, "landed_files", files), warehouse)
+        return by_key(warehouse.rejects("statements").read(), "file_id", "year")
+
+    files = [statement_archive(1, 2019) | {"file_bytes": b"cut off"}, landed(2, "statements/x/undated.zip", zipped({}))]
+    with stopping_before_commit("rejects/statements"), pytest.raises(Stopped):
+        rejected_after(files)
+    assert rejected_after(files) == {1: 2019, 2: 0}
+    assert rejected_after([*files, statement_archive(3, 2021)]) == {1: 2019, 2: 0}
+    assert rejected_after([*files, statement_archive(4, 2019)]) == {2: 0}
+
+
 def test_only_years_with_other_copies_or_settings_are_rebuilt(spark, warehouse):
     def run(files, **options):
         years = ingest.ingest_statements(table(spark, "landed_files", files), warehouse, **options)
@@ -195,13 +230,12 @@ def test_members_larger_than_a_block_lose_no_line(spark):
     forms = "".join(f'{n};1;"two\nlines";{n}\n' for n in range(count))
     statements = zipped({"dfp_cia_aberta_BPA_con_2020.csv": f"{STATEMENT_HEADER}\r\n{lines}"})
     shares = zipped({SHARE_MEMBER: f"{SHARE_HEADER}\n{forms}"})
-    for feed, content, read, column in (
-        (reader.STATEMENTS, statements, reader.statement_lines, "amount"),
-        (reader.SHARES, shares, reader.share_form_lines, "total_shares"),
-    ):
-        blocks = reader.read_blocks(table(spark, "landed_files", [landed(1, "any/x/any_2020.zip", content)]), feed)
-        assert blocks.count() > 1
-        assert read(blocks).selectExpr("count(*)", f"sum(bigint({column}))").first() == (count, sum(range(count)))
+    for feed, content, column in ((reader.STATEMENTS, statements, "amount"), (reader.SHARES, shares, "total_shares")):
+        path = f"{feed.dataset}/x/{feed.packaging.archive}_2020.zip"
+        files = table(spark, "landed_files", [landed(1, path, content)])
+        assert reader.read_blocks(files, feed).count() > 1
+        lines = reader.read_latest(files, feed).lines()
+        assert lines.selectExpr("count(*)", f"sum(bigint({column}))").first() == (count, sum(range(count)))
 
 
 def test_stored_quotes_are_replaced_but_survive_an_empty_answer(spark, warehouse):

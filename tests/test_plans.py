@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ledgerloom.plans.catalogue import all_queries
+from ledgerloom.sources.landed import STATEMENTS, latest_deliveries, read_blocks
+from ledgerloom.sources.tables import read_table
 from tests.builders import data_folder, line, listing
 from tests.helpers import data_dir
 
@@ -14,6 +16,20 @@ def plan_of(spark, name):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def distinct_shuffles(rows):
+    """The columns that each shuffle moves. Only a plan that is not adaptive shows in advance which are reused."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nodes, moved = [rows._jdf.queryExecution().executedPlan()], []
+    finally:
+        rows.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            moved.append(list(node.schema().fieldNames()))
+    return moved
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -25,17 +41,39 @@ def plan_of(spark, name):
         ("cash_flow_indicators", 4),
         ("beneish_m_score", 4),
         ("dividend_record", 4),
+        ("fundamentals_panel", 8),
+        ("valued_panel", 13),
     ],
 )
 def test_shuffle_budget_when_nothing_can_be_broadcast(spark, cluster_plans, name, shuffles):
-    assert plan_of(spark, name).count("Exchange ") <= shuffles
+    assert len(distinct_shuffles(all_queries()[name](spark, data_dir("sf0.001")))) <= shuffles
+
+
+def test_valuation_reads_each_table_once_and_moves_the_wide_rows_once(spark, cluster_plans):
+    rows = all_queries()["valued_panel"](spark, data_dir("sf0.001"))
+    assert sum(len(columns) > 20 for columns in distinct_shuffles(rows)) == 1
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5
+
+
+def test_archive_bytes_cross_one_shuffle_and_inflated_text_none(spark, cluster_plans):
+    files = read_table(spark, data_dir("sf0.001"), "landed_files")
+    moved = distinct_shuffles(read_blocks(files, STATEMENTS, latest_deliveries(files, STATEMENTS)))
+    assert [{"file_bytes", "content", "records"} & set(columns) for columns in moved].count(set()) == len(moved) - 1
+    assert any("content" in columns and "lane" in columns for columns in moved)
+
+
+def test_unlisted_companies_are_dropped_before_the_lines_are_shuffled_while_the_map_is_small(spark):
+    below_shuffle = re.split(r"WindowGroupLimit \[company_id.*account_code.*Partial", plan_of(spark, "valued_panel"))[1]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_shuffle.split("FileScan")[0])
 
 
 @pytest.mark.parametrize("name", ["valued_panel", "point_in_time_multiples", "split_adjusted_history"])
 def test_large_plans_read_the_lines_once_and_stay_in_parallel_jvm_operators(spark, cluster_plans, name):
     plan = plan_of(spark, name)
     assert len(re.findall(r"FileScan parquet \[[^]]*account_code", plan)) == 1
-    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
+    (broadcast,) = re.findall(r"BroadcastExchange .*\n(.*)", plan)
+    assert re.search(r"LocalTableScan .*charted", broadcast)
 
 
 def test_copies_of_a_line_are_dropped_before_the_shuffle(spark):

@@ -9,12 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import Rules, Settings, SettingsError, cli
+from ledgerloom.jobs.merges import merge_quotes
+from ledgerloom.plans import catalogue
 from ledgerloom.plans.ingestion.queries import write_year_partitions
 from ledgerloom.plans.reports.queries import full_run_from_files, full_run_from_tables
 from ledgerloom.rules import STANDARD_CHART
 from ledgerloom.session import materialise, shared_folder
-from tests.builders import append_rows, data_folder, landed, sample_rows, statement_archive
-from tests.helpers import Stopped, assert_matches_sql, by_key, data_dir, files_under, frame, stopping_before_commit
+from tests.builders import append_rows, at, bar, data_folder, landed, sample_rows, statement_archive, table
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    by_key,
+    data_dir,
+    expected_rows,
+    files_under,
+    frame,
+    stopping_before_commit,
+)
 
 TICKER_MAP = landed(9, "tickers/x/tickers.csv", b"CNPJ_CIA;TICKER;RAZAO_CVM\nA;AAAAA3;Alfa\n")
 
@@ -35,6 +46,7 @@ def test_fields_are_printed_for_spreadsheets(spark, warehouse):
         ("C", "back\\slash\rreturn", 0.125, None),
         ("D", "", None, None),
         ("E", None, 1e40, None),
+        ("F", None, 1e13 + 0.125, None),
     ]
     warehouse.reports.publish({"snapshot": frame(spark, "ticker string, name string, cap double, day date", values)})
     assert [list(row.values()) for row in published(warehouse, "snapshot")] == [
@@ -43,6 +55,7 @@ def test_fields_are_printed_for_spreadsheets(spark, warehouse):
         ["C", "back\\slash\rreturn", "0.12", ""],
         ["D", "", "", ""],
         ["E", "", "1" + "0" * 40 + ".00", ""],
+        ["F", "", "10000000000000.12", ""],
     ]
 
 
@@ -54,14 +67,14 @@ def test_order_and_positions_run_on_across_files(spark, warehouse, cluster_plans
     assert by_key(warehouse.reports.read("snapshot"), "position", "ticker") == dict(enumerate(tickers, 1))
 
 
-def test_a_rerun_replaces_all_reports_or_none(spark, warehouse, tmp_path, caplog):
+def test_a_rerun_replaces_all_reports_or_none(spark, warehouse, tmp_path):
     def widths():
         return {name: len(published(warehouse, name)[0]) for name in warehouse.reports.paths()}
 
-    caplog.set_level("INFO", "ledgerloom")
     metrics = full_run_from_tables(spark, data_dir("sf0.001"), output_dir=warehouse.root).first()
     assert len(published(warehouse, "panel")) == metrics.panel_rows
-    assert "panel audit" in caplog.text and "row counts" in caplog.text
+    (audit,) = expected_rows(data_dir("sf0.001"), "panel_audit")
+    assert warehouse.reports.summary() == {"panel audit": audit, "row counts": metrics.asDict()}
     with stopping_before_commit("reports"), pytest.raises(Stopped):
         full_run_from_tables(spark, data_dir("sf0.001"), Settings(market=False), warehouse.root)
     assert widths() == {"panel": 83, "snapshot": 26, "quality": 12}
@@ -87,6 +100,17 @@ def test_a_missing_ticker_map_stops_a_run_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_failed_download_of_the_ticker_map_leaves_the_earlier_reports(spark, warehouse, tmp_path):
+    folder = data_folder(tmp_path / "data", landed_files=[statement_archive(1), TICKER_MAP])
+    full_run_from_files(spark, folder, output_dir=warehouse.root)
+    written = files_under(warehouse.root)
+    for file_id, content in ((10, None), (11, b"<html>Not found</html>")):
+        append_rows(folder, landed_files=[TICKER_MAP | {"file_id": file_id, "file_bytes": content}])
+        with pytest.raises(FileNotFoundError, match="no ticker map is readable"):
+            full_run_from_files(spark, folder, output_dir=warehouse.root)
+    assert files_under(warehouse.root) == written and len(published(warehouse, "snapshot")) == 1
+
+
 def test_a_run_needs_neither_registry_nor_shares_nor_quotes(spark, tmp_path):
     snapshot = full_run_from_files(spark, data_folder(tmp_path, landed_files=[statement_archive(1), TICKER_MAP]))
     assert by_key(snapshot, "ticker", "category", "price", "eps", "severity") == {
@@ -117,12 +141,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_the_command_line_publishes_from_a_folder_of_downloads(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("mode", [[], ["--refresh"]])
+def test_the_command_line_publishes_from_a_folder_of_downloads(spark, warehouse, tmp_path, mode):
     for file in (statement_archive(1), TICKER_MAP):
         path = tmp_path / "landing" / file["file_path"]
         path.parent.mkdir(parents=True)
         path.write_bytes(file["file_bytes"])
-    command = ["from-folder", str(tmp_path / "landing"), "--out", warehouse.root]
+    command = ["from-folder", str(tmp_path / "landing"), "--out", warehouse.root, "--as-of", "2026-06-30", *mode]
     assert cli.main(command) == 2
     assert cli.main([*command, "--no-market"]) == 0
     assert [(row["ticker"], row["total_assets"]) for row in published(warehouse, "panel")] == [("AAAAA3", "100.00")]
@@ -135,3 +160,43 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     options = ["--data", data_dir("sf0.001"), "--settings", str(tmp_path / "settings.toml")]
     assert cli.main(["run", "clean_filings", *options, "--save", str(tmp_path / "result")]) == 0
     assert set(pq.read_table(tmp_path / "result")["year"].to_pylist()) == {2020}
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["quality_summary"], "needs --as-of"),
+        (["full_run_from_tables", "--as-of", "2026-06-30"], "needs --out"),
+        (["backfill_dated_runs", "--out", "x"], "needs --run-dates"),
+        (["clean_filings", "--out", "x", "--force"], "no use for --out, --force"),
+        (["valued_panel", "--no-market", "--as-of", "2026-06-30"], "no use for --no-market, --as-of"),
+        (["restatement_history", "--cleaned", "x"], "no use for --cleaned"),
+        (["listed_tickers", "--settings", "x"], "no use for --settings"),
+        (["yearly_prices", "--quote-batch-size", "5"], "no use for --quote-batch-size"),
+    ],
+)
+def test_the_command_line_refuses_missing_and_unused_options(arguments, complaint, caplog):
+    assert cli.main(["run", "--data", "nowhere", *arguments]) == 2
+    assert complaint in caplog.text
+
+
+def test_the_catalogue_describes_only_queries_that_take_settings():
+    assert all("settings" in catalogue.inputs_of(name) for name in catalogue._DATED | catalogue._RAW)
+
+
+def test_the_command_line_sees_merged_quotes_and_compacts_them(spark, warehouse, tmp_path, capsys):
+    for close, fetched in ((1.0, "2026-01-01"), (2.0, "2026-02-01")):
+        merge_quotes(warehouse.quotes, table(spark, "daily_quotes", [bar(close=close, fetched_at=at(fetched))]))
+    assert cli.main(["compact", warehouse.root]) == 0
+    assert capsys.readouterr().out.split() == warehouse.quotes.superseded_folders() != []
+    options = ["--data", "nowhere", "--cleaned", warehouse.root, "--save", str(tmp_path / "prices")]
+    assert cli.main(["run", "yearly_prices", *options]) == 0
+    assert pq.read_table(tmp_path / "prices")["year_end_price"].to_pylist() == [2.0]
+
+
+def test_the_date_and_the_quote_limits_may_come_from_the_settings_file(spark, tmp_path):
+    (tmp_path / "settings.toml").write_text("as_of = 2030-01-01\nquote_max_age_days = 30")
+    options = ["--data", data_dir("sf0.001"), "--settings", str(tmp_path / "settings.toml"), "--quote-batch-size", "1"]
+    assert cli.main(["run", "quote_fetch_plan", *options, "--save", str(tmp_path / "plan")]) == 0
+    batches = pq.read_table(tmp_path / "plan")["batch"].to_pylist()
+    assert sorted(batches) == list(range(1, len(expected_rows(data_dir("sf0.001"), "listed_tickers")) + 1))

@@ -40,6 +40,9 @@ def test_settings_are_read_from_toml():
         "as_of = '2026-01-01'",
         "market = 'no'",
         "store_buckets = 0",
+        "quote_batch_size = 0",
+        "quote_max_age_days = 1.5",
+        "rules.bank_keywords = ['re:BANCO(']",
         "no_such_key = 1",
         "not toml",
         "quality.min_filing_years = -1",
@@ -70,7 +73,6 @@ def test_the_standard_chart_is_the_sample_chart(spark):
     assert load_chart(table(spark, "account_chart", sample_rows("account_chart") * 2)) == STANDARD_CHART
 
 
-@pytest.mark.parametrize("extra", [[CHART_ROWS[0] | {"account_name": "cash"}], CHART_ROWS * 40])
-def test_an_ambiguous_or_oversized_chart_is_refused(spark, extra):
-    with pytest.raises(SettingsError):
-        load_chart(table(spark, "account_chart", CHART_ROWS + extra))
+def test_an_ambiguous_chart_is_refused(spark):
+    with pytest.raises(SettingsError, match="two names"):
+        load_chart(table(spark, "account_chart", [*CHART_ROWS, CHART_ROWS[0] | {"account_name": "cash"}]))

@@ -1,13 +1,26 @@
 """Stored tables, merges and panel updates: what is rewritten, and what a stop or a repeat does."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.jobs import merges
+from ledgerloom.jobs.compaction import compact_warehouse
 from ledgerloom.jobs.panel_updates import StoredPanel
+from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.dataset import Dataset
+from ledgerloom.plans.updates.queries import compact_stores
+from ledgerloom.sources.commits import Commits, ConcurrentWriteError
 from ledgerloom.sources.store import Store
 from tests.builders import at, bar, data_folder, line, listing, sample_rows, table
-from tests.helpers import Stopped, assert_matches_sql, by_key, files_under, frame, stopping_before_commit
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    by_key,
+    data_dir,
+    files_under,
+    frame,
+    stopping_before_commit,
+)
 
 
 def rows(spark, *values):
@@ -32,14 +45,78 @@ def test_reading_years_opens_only_their_files(spark, store):
     assert all("year=2020" in path for path in store.read([2020]).inputFiles())
 
 
-def test_an_upsert_rewrites_one_bucket_under_the_stored_layout_and_deletes_nothing(spark, store, tmp_path):
+def rows_in(files):
+    return sum(pq.read_metadata(path).num_rows for path in files if path.suffix == ".parquet")
+
+
+def test_an_upsert_writes_one_row_under_the_stored_layout_and_deletes_nothing(spark, store, tmp_path):
     store.replace(rows(spark, *((str(n), year, 0) for n in range(40) for year in (2019, 2020))))
     before, written = store.read(), files_under(tmp_path)
-    Store(spark, str(tmp_path), "id", buckets=7).upsert(rows(spark, ("5", 2020, 1)), ["id", "year"])
+    Store(spark, str(tmp_path), "id", buckets=7).upsert(rows(spark, ("5", 2020, 1), ("6", 2020, 0)), ["id", "year"])
     assert store.read().selectExpr("count(*)", "sum(value)").first() == (80, 1)
     assert before.selectExpr("count(*)", "sum(value)").first() == (80, 0)
-    assert len(set(before.inputFiles()) - set(store.read().inputFiles())) == len(store.superseded_folders()) == 1
-    assert written < files_under(tmp_path)
+    assert written < files_under(tmp_path) and rows_in(files_under(tmp_path) - written) == 1
+
+
+def test_rows_can_be_withdrawn_and_come_back(spark, store):
+    def values_after(*values):
+        store.upsert(rows(spark, *values), ["id", "year"], replacing=rows(spark, *everything).drop("value"))
+        return by_key(store.read(), "year", "value")
+
+    everything = [("a", year, 1) for year in (2019, 2020, 2021)]
+    assert values_after(*everything[:2]) == {2019: 1, 2020: 1}
+    assert values_after(("a", 2020, None), ("a", 2021, 3)) == {2020: None, 2021: 3}
+    assert values_after(("a", 2019, 4)) == {2019: 4}
+    store.compact()
+    assert store.held_rows().collect() == store.read().collect() == [("a", 2019, 4)]
+
+
+@pytest.mark.parametrize("stored_lines", [300, 3_000])
+def test_a_merge_writes_changed_winners_whatever_is_stored_and_a_repeat_nothing(spark, warehouse, stored_lines):
+    start = [line(str(n), 5, company=str(n % 30)) for n in range(stored_lines)]
+    batch = table(spark, "filing_lines", [line("1", 6, "1"), line("2", 4, "2"), line("3", 5, "3"), line("new", 1, "4")])
+    merges.merge_filings(warehouse.filings, table(spark, "filing_lines", start))
+    before = files_under(warehouse.root)
+    merges.merge_filings(warehouse.filings, batch)
+    after = files_under(warehouse.root)
+    assert rows_in(after - before) == 2
+    merges.merge_filings(warehouse.filings, batch)
+    assert files_under(warehouse.root) == after
+    assert warehouse.filings.read().selectExpr("sum(amount)").first()[0] == 5 * stored_lines + 2
+
+
+def test_of_two_overlapping_writers_the_slower_one_fails(spark, store, monkeypatch):
+    store.replace(rows(spark, ("a", 2020, 0)))
+    commit = Commits.commit
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        store.upsert(rows(spark, ("b", 2020, 1)), ["id", "year"])
+        commit(*arguments)
+
+    monkeypatch.setattr(Commits, "commit", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        store.upsert(rows(spark, ("c", 2020, 2)), ["id", "year"])
+    assert by_key(store.read(), "id", "value") == {"a": 0, "b": 1}
+
+
+def test_compaction_survives_a_stop_and_removes_only_what_its_own_run_wrote(spark, warehouse):
+    def merge(into, amount, version):
+        merges.merge_filings(into.filings, table(spark, "filing_lines", [line("1", amount, filing_version=version)]))
+
+    merge(Warehouse(spark, warehouse.root), 9, "1")
+    of_earlier_run = files_under(warehouse.root)
+    merge(warehouse, 2, "2")
+    with stopping_before_commit("filings"), pytest.raises(Stopped):
+        compact_warehouse(warehouse)
+    assert by_key(warehouse.filings.read(), "account_code", "amount") == {"1": 2}
+    (left,) = compact_warehouse(warehouse)
+    compacted = files_under(warehouse.root)
+    assert files_under(left) < of_earlier_run < compacted and rows_in(compacted - of_earlier_run) == 1
+    compact_warehouse(warehouse)
+    merge(warehouse, 9, "1")
+    assert files_under(warehouse.root) == compacted
+    assert by_key(warehouse.filings.read(), "account_code", "amount") == {"1": 2}
 
 
 def test_a_merge_survives_a_stop_and_a_repeat_and_spares_other_years(spark, warehouse):
@@ -57,6 +134,13 @@ def test_a_merge_survives_a_stop_and_a_repeat_and_spares_other_years(spark, ware
     assert store.read([2019]).inputFiles() == untouched
 
 
+def test_the_compacted_sample_holds_each_clean_row_once(spark, tmp_path):
+    summary = compact_stores(spark, data_dir("sf0.01"), output_dir=str(tmp_path))
+    assert_matches_sql(summary.drop("removed_rows"), data_dir("sf0.01"), "store_contents")
+    held, removed = summary.selectExpr("sum(held_rows)", "sum(removed_rows)").first()
+    assert held == rows_in(files_under(tmp_path)) and removed > 0
+
+
 def test_quote_batches_may_come_in_any_order(spark, warehouse):
     for close, fetched in ((2.0, "2026-02-01"), (1.0, "2026-01-01"), (None, "2026-03-01"), (2.0, "2026-02-01")):
         merges.merge_quotes(warehouse.quotes, table(spark, "daily_quotes", [bar(close=close, fetched_at=at(fetched))]))

@@ -7,7 +7,7 @@ from ledgerloom.plans.streams import queries
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.streaming.quotes import live_trading_spells
 from tests.builders import append_rows, bar, data_folder, form, line, listing
-from tests.helpers import assert_matches_sql, by_key, stopping_before_commit
+from tests.helpers import assert_matches_sql, by_key, files_under, stopping_before_commit
 from tests.roughen import roughened_tables
 
 
@@ -39,6 +39,15 @@ def test_a_company_year_goes_when_its_only_named_line_is_replaced(spark, tmp_pat
     assert queries.stream_company_accounts(spark, folder, output_dir=str(tmp_path / "out")).count() == 0
 
 
+def test_rows_that_arrive_again_write_no_data(spark, tmp_path):
+    folder, out = data_folder(tmp_path / "data", daily_quotes=[bar()]), tmp_path / "out"
+    queries.stream_yearly_prices(spark, folder, output_dir=str(out))
+    written = files_under(out / "live")
+    append_rows(folder, daily_quotes=[bar()])
+    assert queries.stream_yearly_prices(spark, folder, output_dir=str(out)).count() == 1
+    assert files_under(out / "live") == written
+
+
 def test_a_new_price_revalues_the_other_share_class(spark, tmp_path):
     folder = data_folder(
         tmp_path / "data",

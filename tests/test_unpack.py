@@ -13,8 +13,8 @@ MEMBERS = {f"dfp_cia_aberta_{doc}_con_2020.csv": f"{STATEMENT_HEADER}\nA;1;ÚLTI
 
 
 def unpacked(feed, content):
-    file = {"file_id": 1, "file_path": "any", "year": 2020, "file_bytes": bytes(content)}
-    batches = feed.packaging.unpack([pa.RecordBatch.from_pylist([file])])
+    file = {"file_id": 1, "file_path": "dfp_cia_aberta_2020.zip", "file_bytes": bytes(content)}
+    batches = feed.packaging.inflate(feed.packaging.split([pa.RecordBatch.from_pylist([file])]))
     return [block for batch in batches for block in batch.to_pylist()]
 
 
@@ -22,22 +22,33 @@ def test_an_archive_cut_off_anywhere_is_unreadable():
     whole = zipped(MEMBERS)
     for length in range(len(whole)):
         (block,) = unpacked(STATEMENTS, whole[:length])
-        assert block["error"] and not block["records"]
+        assert block["problem"] == "UNREADABLE" and not block["records"]
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_a_damaged_archive_gives_its_true_lines_or_none(method):
+def test_a_damaged_archive_gives_its_true_lines_or_is_marked_unreadable(method):
     chance, whole = random.Random(method), zipped(MEMBERS, method)
     for _ in range(1500):
         damaged = bytearray(whole)
         damaged[chance.randrange(len(whole))] = chance.randrange(256)
         blocks = unpacked(STATEMENTS, damaged)
-        if blocks[0]["error"]:
-            assert len(blocks) == 1
-        else:
+        if not any(block["problem"] == "UNREADABLE" for block in blocks):
             assert [block["records"] for block in blocks] == [[["A", "1", "ÚLTIMO", "1", "x", "5", "MIL"]]] * 2
 
 
+def test_each_member_is_inflated_once(monkeypatch):
+    inflated, checksum = [], zipfile.ZipExtFile._update_crc
+    whole = zipped(MEMBERS | {"readme.txt": "unwanted"})
+
+    def counting(member, data):
+        inflated.append(len(data))
+        checksum(member, data)
+
+    monkeypatch.setattr(zipfile.ZipExtFile, "_update_crc", counting)
+    assert len(unpacked(STATEMENTS, whole)) == 2
+    assert sum(inflated) == sum(map(len, MEMBERS.values())) + len("unwanted")
+
+
 @pytest.mark.parametrize("feed", [REGISTRY, TICKERS])
 def test_any_bytes_can_be_read_as_quoted_text(feed):
     chance = random.Random(1)
