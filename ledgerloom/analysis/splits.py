@@ -1,15 +1,15 @@
 """Finding share splits, and restating history in today's shares.
 
-No source announces splits, so they are inferred. A split multiplies the share count by a round
-ratio and leaves book equity and market value where they were, while a sale of new shares raises
-these along with the count.
+Published notices are taken at their word, but many splits have none, so the rest are inferred. A
+split multiplies the share count by a round ratio and leaves book equity and market value where they
+were, while a sale of new shares raises these along with the count.
 """
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.functions.numbers import positive_ratio, ratio
-from ledgerloom.functions.sql import aliased, named
+from ledgerloom.algorithms.joins import skew_join, stacked
+from ledgerloom.functions.numbers import ratio
+from ledgerloom.functions.sql import aliased, array_of, named
 from ledgerloom.operators.accounts import COMPANY_YEAR
 from ledgerloom.operators.indicators import formulas
 from ledgerloom.operators.trends import HISTORY, earlier
@@ -19,10 +19,13 @@ from ledgerloom.rules import Rules
 _ROUND_TOLERANCE = 0.002
 # From this size on, a change that is not round may be a split mixed with a small issue or buyback.
 _LARGE_CHANGE = 1.9
+# The customary smaller ratios. Paid issues are often near one, so it must be met up to rounded-off fractions of shares.
+_SMALL_RATIOS = (1.05, 1.1, 9 / 8, 1.15, 7 / 6, 6 / 5, 5 / 4, 1.3, 4 / 3, 7 / 5, 8 / 5, 5 / 3, 7 / 4, 9 / 5)
+_FRACTIONS = f"least(2E-5D + try_divide(1D, shares), {_ROUND_TOLERANCE}D)"
 
 
 def split_adjusted_history(
-    accounts: DataFrame, tickers: DataFrame, yearly_prices: DataFrame, rules: Rules
+    accounts: DataFrame, tickers: DataFrame, yearly_prices: DataFrame, rules: Rules, notices: DataFrame | None = None
 ) -> DataFrame:
     """Per ticker and filed year, the reported figures beside those in the company's latest shares.
 
@@ -30,12 +33,14 @@ def split_adjusted_history(
     split, and ``split_evidence`` says how it was recognised. ``adjustment`` is the product of all
     later ratios. ``dilution`` is the growth of the adjusted count since the last known one, and
     ``adjusted_f_score`` is the F-score with its test for new shares applied to that count.
+    ``notices`` is a ``split_notices`` table. One dated in a year without a filing counts in the next filed year.
     """
     prices = yearly_prices.select("ticker", "year", "year_end_price")
     # A unit bundles several shares, so its price is on another scale.
     single_shares = prices.join(tickers.where("share_class != 'UNIT'"), "ticker")
     levels = single_shares.groupBy(*COMPANY_YEAR).agg(*named(log_price="avg(ln(year_end_price))"))
-    companies = _restated(_with_splits(accounts.join(levels, list(COMPANY_YEAR), "left")), rules)
+    priced = accounts.join(levels, list(COMPANY_YEAR), "left")
+    companies = _restated(_with_splits(_with_notices(priced, notices)), rules)
     return (
         skew_join(tickers, companies, ["company_id"])
         .join(prices, ["ticker", "year"], "left")
@@ -49,38 +54,65 @@ def _at_last_count(value: str) -> str:
     return f"(last(IF(shares > 0, struct({value} AS value), NULL), true) {before}).value"
 
 
+def _with_notices(accounts: DataFrame, notices: DataFrame | None) -> DataFrame:
+    """Add ``announced``: the logarithm of the product of all ratios that were noticed up to the end of the year.
+
+    A split that was published several times counts once, and a notice with a missing or impossible field not at all.
+    """
+    if notices is None:
+        return accounts.selectExpr("*", "0D AS announced")
+    sound = notices.where("company_id IS NOT NULL AND effective_on IS NOT NULL AND new_shares > 0 AND old_shares > 0")
+    splits = sound.selectExpr("company_id", "effective_on", "ln(new_shares / old_shares) AS move").distinct()
+    yearly = splits.groupBy("company_id", *named(year="year(effective_on)")).agg(*named(move="sum(move)"))
+    timeline = stacked(accounts, yearly).selectExpr("*", f"coalesce(sum(move) OVER ({HISTORY}), 0D) AS announced")
+    return timeline.where("move IS NULL").drop("move")
+
+
 def _with_splits(accounts: DataFrame) -> DataFrame:
-    logs = {"count_move": "ln(shares)", "book_move": "ln(equity)", "market_move": "ln(shares) + log_price"}
-    moves = accounts.selectExpr("*", *aliased({name: f"{log} - {_at_last_count(log)}" for name, log in logs.items()}))
-    paid_for = ", ".join(f"{ratio(move, 'count_move')} BETWEEN 0.75 AND 2" for move in ("book_move", "market_move"))
+    """Infer splits from the part of each change in the count that no notice explains."""
+    logs = {"count_move": "ln(shares) - announced", "book_move": "ln(equity)", "market_move": "ln(shares) + log_price"}
+    moves = accounts.selectExpr(
+        "*",
+        *aliased({name: f"{log} - {_at_last_count(log)}" for name, log in logs.items()}),
+        f"nullif(round(exp(announced - {earlier('announced')}), 12), 1D) AS noticed",
+    )
+    followed = [ratio(move, "count_move") for move in ("book_move", "market_move")]
     size = "exp(abs(count_move))"
     signs = moves.selectExpr(
         "*",
         f"{size} AS size",
         f"IF({size} < 3, rint({size} * 2) / 2, rint({size})) AS round_size",
-        f"array_compact(array({paid_for})) AS paid_for",
+        f"get(filter({array_of(_SMALL_RATIOS)}, small -> abs({size} / small - 1) <= {_FRACTIONS}), 0) AS small_size",
+        f"array_compact(array({', '.join(f'{share} BETWEEN 0.75 AND 2' for share in followed)})) AS paid_for",
+        f"{' AND '.join(f'abs({share}) < 0.5' for share in followed)} AS stayed_put",
     )
     tested = signs.selectExpr(
         "*",
-        f"""CASE WHEN round_size > 1 AND abs(size / round_size - 1) <= {_ROUND_TOLERANCE}
+        f"""CASE WHEN small_size IS NOT NULL AND stayed_put THEN 'SMALL_RATIO'
+                 WHEN round_size > 1 AND abs(size / round_size - 1) <= {_ROUND_TOLERANCE}
                       AND array_min(paid_for) IS NOT TRUE THEN 'ROUND_RATIO'
                  WHEN size >= {_LARGE_CHANGE} AND NOT array_max(paid_for) THEN 'VALUE_UNCHANGED'
-            END AS split_evidence""",
+            END AS inference""",
+    )
+    nominal = """CASE inference WHEN 'SMALL_RATIO' THEN small_size WHEN 'ROUND_RATIO' THEN round_size
+                                WHEN 'VALUE_UNCHANGED' THEN floor(size + 0.1) END"""
+    return tested.selectExpr("*", f"pow({nominal}, sign(count_move)) AS inferred").selectExpr(
+        *accounts.columns,
+        "nullif(concat_ws(',', IF(noticed IS NULL, NULL, 'NOTICE'), inference), '') AS split_evidence",
+        "coalesce(noticed * inferred, noticed, inferred) AS split_ratio",
+        # The few shares by which a split misses its ratio are rounded-off fractions, not an issue.
+        f"""IF(inference IN ('SMALL_RATIO', 'ROUND_RATIO') OR noticed IS NOT NULL AND size - 1 <= {_FRACTIONS}, 0D,
+               round(exp(count_move) / coalesce(inferred, 1D) - 1, 12)) AS dilution""",
     )
-    nominal = "CASE split_evidence WHEN 'ROUND_RATIO' THEN round_size WHEN 'VALUE_UNCHANGED' THEN floor(size + 0.1) END"
-    return tested.selectExpr(*accounts.columns, "split_evidence", f"pow({nominal}, sign(count_move)) AS split_ratio")
 
 
 def _restated(accounts: DataFrame, rules: Rules) -> DataFrame:
     later = f"collect_list(split_ratio) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
-    growth = positive_ratio("shares", f"{_at_last_count('shares')} * coalesce(split_ratio, 1)", "shares")
     reported = accounts.selectExpr(
         "*",
         *aliased(formulas(["eps", "bvps", "f_score"], rules)),
         f"{ratio('abs(dividends_raw)', 'shares')} AS dps",
         f"aggregate({later}, 1D, (product, factor) -> product * factor) AS adjustment",
-        # The few shares by which a round split misses its ratio are rounded-off fractions, not an issue.
-        f"IF(split_evidence = 'ROUND_RATIO', 0D, {growth} - 1) AS dilution",
         f"shares <= {earlier('shares')} AS passed_as_reported",
     )
     correction = "IF(split_ratio IS NULL, NULL, int(dilution <= 0) - int(passed_as_reported))"

@@ -93,6 +93,10 @@ def point_in_time_multiples(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Share counts and per-share figures in today's shares, so that splits pass neither as decline nor as dilution."""
+    """Share counts and per-share figures in today's shares, so that splits pass neither as decline nor as dilution.
+
+    The folder's ``split_notices`` are used if it has any.
+    """
     data = Dataset(spark, data_dir, settings)
-    return splits.split_adjusted_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules)
+    notices = data.optional_table("split_notices")
+    return splits.split_adjusted_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules, notices)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from ledgerloom import Rules, Settings, SettingsError, TextRule
-from ledgerloom.analysis import outliers, peers, profiles, screens
+from ledgerloom.analysis import outliers, peers, profiles, screens, splits
 from ledgerloom.plans.audits import queries as audits
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.plans.research import queries
@@ -157,6 +157,10 @@ def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):
         "SALE": [(100, 1000, 40.0), (200, 2100, 39.0)],
         "FRACTIONS": [(100_000, 1000, 40.0), (200_001, 1000, 20.0)],
         "SMALL": [(100, 1000, 40.0), (125, 1000, 32.0)],
+        "THIRD": [(1000, 1000, 40.0), (1333, 1020, 31.0)],
+        "TENTH": [(1000, 1000, 44.0), (1100, 1010, 40.0)],
+        "PAID": [(1200, 1200, 40.0), (1500, 1500, 40.0), (2000, 2000, 40.0), (2200, 2200, 40.0)],
+        "NEARLY": [(100_000, 1000, 40.0), (125_100, 1000, 32.0)],
     }
     years = [(name, 2015 + n, *year) for name, rows in counts_equity_and_prices.items() for n, year in enumerate(rows)]
     folder = data_folder(
@@ -179,13 +183,55 @@ def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):
         "MIXED": [None, 2],
         "SALE": [None, None],
         "FRACTIONS": [None, 2],
-        "SMALL": [None, None],
+        "SMALL": [None, 5 / 4],
+        "THIRD": [None, 4 / 3],
+        "TENTH": [None, 11 / 10],
+        "PAID": [None] * 4,
+        "NEARLY": [None, None],
     }
     first, second, _, last = history["SPLIT"]
     assert (first.adjusted_shares, first.adjusted_eps, first.adjusted_price) == pytest.approx((600, 1, 40 / 6))
     assert (last.adjustment, second.adjusted_f_score) == (1, second.f_score + 1)
     dilution = {name: rows[-1].dilution for name, rows in history.items()}
-    assert dilution == pytest.approx({"SPLIT": 0, "REVERSE": 0, "MIXED": 0.1, "SALE": 1, "FRACTIONS": 0, "SMALL": 0.25})
+    diluted = {"MIXED": 0.1, "SALE": 1, "PAID": 0.1, "NEARLY": 0.251}
+    assert dilution == pytest.approx(dict.fromkeys(history, 0) | diluted)
+    assert [row.dilution for row in history["PAID"][1:]] == pytest.approx([1 / 4, 1 / 3, 1 / 10])
+
+
+def test_notices_part_a_split_from_the_issue_in_its_year(spark, tmp_path):
+    counts = {2015: 1000, 2016: 1210, 2017: 1210, 2019: 7260, 2020: 7260}
+    published = [
+        *[("2016-03-01", 11, 10), ("2016-03-01", 22, 20)],
+        *[("2017-02-01", 1, 100), ("2017-09-01", 100, 1)],
+        ("2018-05-01", 3, 1),
+        *[("2010-01-01", 2, 1), ("2030-01-01", 2, 1), ("2020-01-01", 0, 1), ("2020-01-01", 2, None), (None, 2, 1)],
+    ]
+    notices = [
+        {"notice_id": n, "company_id": "A", "effective_on": on and at(on).date(), "new_shares": new, "old_shares": old}
+        for n, (on, new, old) in enumerate(published)
+    ]
+    folder = data_folder(
+        tmp_path,
+        filing_lines=[line("2.03", 500, year=year) for year in counts],
+        share_forms=[form(count, year=year) for year, count in counts.items()],
+        listings=[listing()],
+        split_notices=notices,
+    )
+    history = queries.split_adjusted_history(spark, folder)
+    assert by_key(history, "year", "split_ratio", "split_evidence", "dilution", "adjusted_shares") == {
+        2015: (None, None, None, pytest.approx(6600)),
+        2016: (1.1, "NOTICE", 0.1, 7260),
+        2017: (None, None, 0, 7260),
+        2019: (6, "NOTICE,ROUND_RATIO", 0, 7260),
+        2020: (None, None, 0, 7260),
+    }
+
+
+def test_ordinary_issues_of_the_sample_are_not_taken_for_small_splits(spark):
+    data = Dataset(spark, data_dir("sf0.1"))
+    inferred = splits.split_adjusted_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules)
+    issues, small = inferred.selectExpr("count_if(dilution > 0.04)", "count_if(split_evidence = 'SMALL_RATIO')").first()
+    assert issues > 1_000 and small <= issues / 1_000
 
 
 def test_a_shifted_layout_is_aligned_and_a_namesake_of_the_wrong_size_is_not(spark, tmp_path):
