@@ -3,6 +3,7 @@
 The hosts that the rules speak about are the seeds. Trust flows from them along links, as in
 TrustRank (Gyöngyi et al., 2004). Distrust flows against links (Krishnan and Raj, 2006): whoever
 points to a blocked host is suspect, while a blocked host cannot harm those that it points to.
+A host and the domain above it count as linking to each other, so a new subdomain cannot shed its owner's record.
 """
 
 import string
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.llm.tasks import one_task_per_core
 from ledgerloom.rules import require
 from ledgerloom.session import materialise
 
@@ -21,6 +23,8 @@ _LINK_START, _CREDIT_START = r"""href\s*+=\s*+["']?(?:https?:)?//""", r"(?:&copy
 _REFERENCE = rf"(?i)(?:{_LINK_START}|{_CREDIT_START})([a-z0-9-]++\.[a-z0-9.-]*[a-z0-9])"
 # The most labels that a DNS name, and so a rule's host, can have.
 _MAX_LABELS = 127
+# The domains that a host with these ``labels`` lies in, from the top-level one down to itself.
+_DOMAINS = f"transform(sequence(1, least(size(labels), {_MAX_LABELS})), n -> array_join(slice(labels, -n, n), '.'))"
 _HOPS_PER_CHECKPOINT = 4
 
 
@@ -34,12 +38,14 @@ class Propagation:
     Attributes:
         damping: The share of its score that a host passes on.
         hops: The steps of the power iteration. It leaves out ``damping ** (hops + 1)`` of the total.
-        min_distrust: A host is blocked from this much distrust on, if that is also
-        distrust_ratio: at least so many times its trust.
+        domain_ties: How many linking pages the tie between a host and its parent domain is worth. 0 ties none.
+        min_distrust: The least distrust that blocks a host.
+        distrust_ratio: How many times its trust a host's distrust must be, too, to block it.
     """
 
     damping: float = 0.75
     hops: int = 12
+    domain_ties: int = 1
     min_distrust: float = 0.5
     distrust_ratio: float = 3.0
 
@@ -58,15 +64,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
     part in the graph and is allowed. Null html has no links. Every row is returned, also a repeated
     one or one with a null id. Without rules everything is allowed, and no pages give no rows.
     """
-    parsed = materialise(parse_pages(pages))
-    links = materialise(host_links(parsed))
-    hosts = parsed.select("host").union(links.select("target")).distinct()
-    fitting = materialise(_rules_by_host(hosts, rules))
+    parsed = one_task_per_core(materialise(parse_pages(pages)))
+    references = parsed.selectExpr("explode(targets) AS host", "false AS crawled")
+    sightings = parsed.selectExpr("host", "true AS crawled").union(references)
+    hosts = one_task_per_core(materialise(sightings.groupBy("host").agg(F.max("crawled").alias("crawled"))))
+    fitting = one_task_per_core(materialise(_rules_by_host(hosts, rules)))
     ruled = _with_rule(parsed.drop("targets"), fitting)
     # A host that is only linked to is judged by its front page.
-    uncrawled = links.selectExpr("target AS host").distinct().join(parsed.select("host").distinct(), "host", "anti")
-    fronts = _with_rule(uncrawled.withColumn("path", F.lit("/")), fitting)
+    fronts = _with_rule(hosts.where("NOT crawled").withColumn("path", F.lit("/")), fitting)
     seeds = _seeds(ruled.select("host", "verdict").union(fronts.select("host", "verdict")))
+    links = host_links(parsed).unionByName(domain_links(hosts, propagation.domain_ties))
     scores = propagate(links, seeds, propagation)
     scored = skew_join(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     limit = F.greatest(F.lit(propagation.min_distrust), propagation.distrust_ratio * F.col("trust"))
@@ -92,6 +99,16 @@ def host_links(parsed: DataFrame) -> DataFrame:
     return references.groupBy("host", "target").agg(F.count("*").alias("pages"))
 
 
+def domain_links(hosts: DataFrame, pages: int) -> DataFrame:
+    """Links in both directions between each named ``host`` and the domains above it, short of the top-level one."""
+    named = hosts.where(F.col("host").rlike("[.][a-z-]+$") & F.lit(pages > 0))
+    subdomains = named.selectExpr("split(host, '[.]') AS labels").where("size(labels) > 2")
+    chains = subdomains.selectExpr(f"{_DOMAINS} AS chain")
+    steps = chains.selectExpr("chain", "explode(sequence(2, size(chain) - 1)) AS n")
+    both_ways = steps.selectExpr("stack(2, chain[n], chain[n - 1], chain[n - 1], chain[n]) AS (host, target)")
+    return both_ways.distinct().withColumn("pages", F.lit(pages))
+
+
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """Spread the seeds' ``trust`` and ``distrust`` over ``host_links``. Hosts that neither reaches have no row.
 
@@ -102,14 +119,14 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     edges = links.selectExpr(both_ways, "pages")
     totals = edges.groupBy(*node).agg(F.sum("pages").alias("total"))
     passed_on = (propagation.damping * F.col("pages") / F.col("total")).alias("share")
-    shares = materialise(skew_join(edges, totals, node).select(*node, "receiver", passed_on))
+    shares = one_task_per_core(materialise(skew_join(edges, totals, node).select(*node, "receiver", passed_on)))
     start = seeds.selectExpr("stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)", "host")
-    scores = start = materialise(start.where("score > 0"))
+    scores = start = one_task_per_core(materialise(start.where("score > 0")))
     for hop in range(1, propagation.hops + 1):
         received = skew_join(shares, scores, node).selectExpr("kind", "receiver AS host", "share * score AS score")
         scores = received.unionByName(start).groupBy(*node).agg(F.sum("score").alias("score"))
         if hop % _HOPS_PER_CHECKPOINT == 0:
-            scores = materialise(scores)
+            scores = one_task_per_core(materialise(scores))
     by_kind = (F.expr(f"round(sum(IF(kind = '{kind}', score, 0D)), 9) AS {kind}") for kind in ("trust", "distrust"))
     return scores.groupBy("host").agg(*by_kind)
 
@@ -121,10 +138,9 @@ def _ascii_lower(text: Column) -> Column:
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each host's ``choices``: the rules for it or a domain above it, strongest first."""
     labelled = hosts.selectExpr("host", "split(host, '[.]') AS labels")
-    endings = f"transform(sequence(1, least(size(labels), {_MAX_LABELS})), n -> array_join(slice(labels, -n, n), '.'))"
     choice = "struct(length(host || path) AS size, verdict, host || path AS rule, path AS prefix) AS choice"
     usable = rules.where("path IS NOT NULL AND verdict IN ('allow', 'block')").selectExpr("host AS domain", choice)
-    fitting = skew_join(labelled.selectExpr("host", f"explode({endings}) AS domain"), usable, ["domain"])
+    fitting = skew_join(labelled.selectExpr("host", f"explode({_DOMAINS}) AS domain"), usable, ["domain"])
     return fitting.groupBy("host").agg(F.sort_array(F.collect_set("choice"), asc=False).alias("choices"))
 
 

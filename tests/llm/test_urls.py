@@ -51,7 +51,7 @@ def test_distrust_flows_back_along_links_and_trust_forward(spark):
     rules = [("good.test", "/", "allow"), ("bad.test", "/", "block"), (None, None, None)]
     rules += [("tie.test", "/", verdict) for verdict in ("allow", "block", "allow")]
     rows = pages(spark, [(n, f"https://{host}/", html) for n, (host, html) in enumerate(links.items())])
-    judged = filter_urls(rows, frame(spark, RULES, rules), Propagation(hops=3))
+    judged = filter_urls(rows, frame(spark, RULES, rules), Propagation(hops=3, domain_ties=0))
     assert by_key(judged, "host", "verdict", "trust", "distrust") == {
         "good.test": ("allow", 1, 0.5625),
         "friend.test": ("allow", 0.375, 0),
@@ -64,6 +64,21 @@ def test_distrust_flows_back_along_links_and_trust_forward(spark):
     }
 
 
+def test_a_new_subdomain_shares_the_record_of_its_siblings_but_not_of_its_top_level_domain(spark):
+    hosts = ["old.shady.test", "new.shady.test", "other.test", "www.other.test", "1.2.3.4", "9.2.3.4"]
+    rules = frame(spark, RULES, [("old.shady.test", "/", "block"), ("1.2.3.4", "/", "block")])
+    rows = pages(spark, [(n, f"http://{host}/", "") for n, host in enumerate(hosts)])
+    judged = by_key(filter_urls(rows, rules, Propagation(hops=2, min_distrust=0.25)), "host", "verdict", "distrust")
+    assert [judged[host] for host in hosts] == [
+        ("block", 1.28125),
+        ("block", 0.28125),
+        ("allow", 0),
+        ("allow", 0),
+        ("block", 1),
+        ("allow", 0),
+    ]
+
+
 def test_scores_around_a_hub_solve_the_page_rank_equations(spark):
     chance, weights = random.Random(1), np.zeros((40, 40))
     for _ in range(150):
