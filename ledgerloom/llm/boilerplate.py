@@ -57,9 +57,11 @@ def remove_boilerplate(
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """Every line that is not blank: its row's ``key``, its ``number`` there, its hash and size, and its site's hash."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
-    lines = docs.select(row_key("text"), site_hash, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # The key gets a step of its own. Beside the generator, the whole text would be hashed again for every line.
+    keyed = docs.select(row_key("text"), site_hash, F.split("text", "\n").alias("lines"))
+    lines = keyed.select("key", "site", F.posexplode("lines").alias("number", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where("line != ''")
-    return trimmed.selectExpr("key", "number", "xxhash64(line) AS line_hash", "octet_length(line) AS line_bytes", "site")
+    return trimmed.selectExpr("* EXCEPT (line)", "xxhash64(line) AS line_hash", "octet_length(line) AS line_bytes")
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
