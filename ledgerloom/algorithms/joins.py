@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,9 +29,29 @@ def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     It costs none where Spark's estimate of ``wanted`` is within its limit for broadcasts. Otherwise all rows stay.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.join(wanted, wanted.columns, "semi") if size <= limit else rows
+    return rows.join(wanted, wanted.columns, "semi") if size <= _broadcast_limit(rows) else rows
+
+
+def key_bytes(key: Sequence[str]) -> Column:
+    """The aggregate that tells about how much memory these columns take."""
+    return F.expr(f"coalesce(sum(octet_length(string(struct({', '.join(key)}))) + {16 * len(key)}), 0)")
+
+
+def matching(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
+    """The rows whose key occurs in a batch. Its ``key_bytes`` are measured, unless they are given.
+
+    Spark cannot tell that a computed batch is small before it has begun to shuffle ``rows`` as well.
+    Measuring first lets the keys be broadcast while they are within the session's limit.
+    """
+    keys = batch.select(*key)
+    size = keys.select(key_bytes(key)).first()[0] if batch_bytes is None else batch_bytes
+    found = skew_join(rows, F.broadcast(keys) if size <= _broadcast_limit(rows) else keys, key, "semi")
+    return found.select(*rows.columns)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

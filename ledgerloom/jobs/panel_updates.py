@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import matching
 from ledgerloom.functions.sql import array_of, named
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
@@ -50,7 +50,7 @@ class StoredPanel:
             return companies
         # Narrowing the years lets the scan skip the files of all others.
         rivals = candidate_lines(lines, replace(self.settings, start_year=first, end_year=last + 1))
-        fresh = self._accounts(skew_join(rivals, touched, key, "semi"))
+        fresh = self._accounts(matching(rivals, touched, key))
         every_year = companies.selectExpr("*", f"explode({array_of(self.settings.years)}) AS year")
         affected = every_year.where("year >= from_year").select(*key)
         kept = self.warehouse.accounts.read_matching(every_year.select(*key)).join(touched, key, "anti")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import key_bytes, matching
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.rules import require
@@ -167,12 +167,13 @@ class Store:
     def _matching(self, state: State, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """Open only the partitions of ``wanted``, at most years times buckets, and there only its range of owners."""
         owner, layout = state["owner"], state["layout"]
-        places = wanted.groupBy(*named(**layout)).agg(F.min(owner).alias("low"), F.max(owner).alias("high")).collect()
+        extent = F.min(owner).alias("low"), F.max(owner).alias("high"), key_bytes(on).alias("size")
+        places = wanted.groupBy(*named(**layout)).agg(*extent).collect()
         stored = self._scan(state, {"/".join(f"{name}={place[name]}" for name in layout) for place in places})
         if not places:
             return stored
         in_range = F.col(owner).between(min(place.low for place in places), max(place.high for place in places))
-        return skew_join(stored.where(in_range), wanted.select(*on), on, "semi").select(*stored.columns)
+        return matching(stored.where(in_range), wanted, on, sum(place.size for place in places))
 
     def _write(self, version: Version, rows: DataFrame) -> dict[str, str]:
         """Write the revision that follows ``version``, and return its name for each partition that got rows."""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import matching
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quotes
@@ -37,19 +37,18 @@ def live_snapshot(
     The state is each ticker's newest bar. A price also moves the market cap of the company's other
     tickers, so each batch revalues the companies that it touches, and only these.
     """
-    latest = materialise(latest_fiscal_years(panel))
+    latest = materialise(latest_fiscal_years(panel).join(tickers.select("ticker", "share_class"), "ticker"))
     closes = warehouse.table("live/closes", "ticker", year=None)
     result = warehouse.table("live/snapshot", "company_id", year=None)
 
     def apply(batch: DataFrame) -> None:
         moved = materialise(batch)
         closes.upsert(moved, ["ticker"])
-        companies = tickers.join(moved, "ticker", "semi").select("company_id").distinct()
-        classes = materialise(skew_join(tickers, companies, ["company_id"], "semi"))
-        prices = closes.read_matching(classes.select("ticker"))
-        revalued = value_at_latest_close(latest.join(classes, "ticker", "semi"), classes, prices, literal(as_of))
-        key = ["company_id", "ticker"]
-        result.upsert(revalued.where("price IS NOT NULL"), key, replacing=classes.select(*key))
+        companies = matching(latest, moved, ["ticker"]).select("company_id")
+        affected, key = materialise(matching(latest, companies, ["company_id"])), ["company_id", "ticker"]
+        prices = closes.read_matching(affected.select("ticker"))
+        revalued = value_at_latest_close(affected, affected.select(*key, "share_class"), prices, literal(as_of))
+        result.upsert(revalued.where("price IS NOT NULL"), key, replacing=affected.select(*key))
 
     return LiveTable(warehouse, "snapshot", quotes.latest_closes_of_bars(quotes.usable_bars(bars)), apply, result)
 

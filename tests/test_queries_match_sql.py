@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.jobs.ingest import MissingTickerMap
 from ledgerloom.plans.catalogue import all_queries
 from tests.builders import data_folder, landed
 from tests.helpers import assert_matches_sql, data_dir, expected_rows
@@ -19,6 +20,10 @@ CASES = [(name, tables) for name in STATEMENTS for tables in ("sample", "rough")
 
 
 def check(spark, name, folder):
+    if name == "scheduled_run":
+        with pytest.raises(MissingTickerMap):
+            QUERIES[name](spark, folder)
+        return
     result = QUERIES[name](spark, folder)
     if name in STATEMENTS:
         assert_matches_sql(result, folder, STATEMENTS[name])

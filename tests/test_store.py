@@ -9,6 +9,7 @@ from ledgerloom.jobs.panel_updates import StoredPanel
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.plans.updates.queries import compact_stores
+from ledgerloom.session import materialise
 from ledgerloom.sources.commits import Commits, ConcurrentWriteError
 from ledgerloom.sources.store import Store
 from tests.builders import at, bar, data_folder, line, listing, sample_rows, table
@@ -58,6 +59,16 @@ def test_an_upsert_writes_one_row_under_the_stored_layout_and_deletes_nothing(sp
     assert written < files_under(tmp_path) and rows_in(files_under(tmp_path) - written) == 1
 
 
+def test_a_small_batch_finds_its_stored_rows_by_a_narrowed_scan_without_a_shuffle(spark, store, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    store.replace(rows(spark, *((str(n), year, n) for n in range(40) for year in (2019, 2020))))
+    seemingly_large = spark.range(10**7).where("id = 5").selectExpr("string(id) AS id", "2020 AS year")
+    found = store.read_matching(materialise(seemingly_large))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(id,5)" in plan
+    assert len(found.inputFiles()) == 1 and found.collect() == [("5", 2020, 5)]
+
+
 def test_rows_can_be_withdrawn_and_come_back(spark, store):
     def values_after(*values):
         store.upsert(rows(spark, *values), ["id", "year"], replacing=rows(spark, *everything).drop("value"))
