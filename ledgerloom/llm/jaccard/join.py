@@ -22,16 +22,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
 from ledgerloom.llm.jaccard.components import components
 from ledgerloom.llm.jaccard.filters import Similarity, overlaps_by
-from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, ordered_sets
+from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, frequency_level, ordered_sets
 from ledgerloom.llm.rows import row_key, unwrapped, wrapped
-from ledgerloom.llm.tasks import Batches, map_batches
+from ledgerloom.llm.tasks import Batches, map_batches, one_task_per_core
 from ledgerloom.session import materialise, written
 
 # With no more open pairs than this per posting, joining them all is cheaper than further pivots.
 _PAIRS_PER_POSTING = 16
+# The same holds once a step leaves more than this share of the pairs open.
+_LEAST_PROGRESS = 0.9
 # The last step cuts a shingle's postings into tiles of about this many.
 _TILE_POSTINGS = 512
 
@@ -68,31 +71,34 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
     rows = written(ordered_sets(docs, similarity, chunk_bytes), "shingles").withColumn("id", F.col("key.doc_id"))
     hopeful = rows.where("fingerprint IS NOT NULL AND id IS NOT NULL")
-    one_of_each = F.min("id").alias("id"), F.first("size").alias("size"), F.first("shared").alias("shared")
+    one_of_each = named(id="min(id)", copies="count(*)", size="first(size)", shared="first(shared)")
     sets = written(hopeful.groupBy("fingerprint").agg(*one_of_each), "distinct-shingles")
-    same_set = skew_join(hopeful.selectExpr("fingerprint", "id AS a"), sets.selectExpr("fingerprint", "id AS b"), ["fingerprint"])
-    links = same_set.where("a != b").select("a", "b").unionByName(connecting_links(sets, similarity))
-    return _with_components(rows.select("key", "id", "size"), materialise(links))
+    firsts = sets.selectExpr("fingerprint", "id AS b")
+    same_set = skew_join(hopeful.selectExpr("fingerprint", "id AS a"), firsts, ["fingerprint"]).where("a != b")
+    links = same_set.select("a", "b").unionByName(connecting_links(sets, similarity))
+    return _with_components(rows.select("key", "id", "size"), materialise(one_task_per_core(links)))
 
 
 def connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links between the ids ``a`` and ``b`` of distinct sets, enough to connect all that the full join does."""
+    """Verified links between the ids ``a`` and ``b`` of distinct sets, which connect all that the full join does."""
     schema = "shingle bigint, id bigint, variant int, size bigint, reach bigint"
     # Different texts may come under one id, and the variant tells their sets apart.
-    sets = sets.selectExpr("id", "hash(fingerprint) AS variant", "size", "shared")
+    sets = sets.selectExpr("id", "hash(fingerprint) AS variant", "copies", "size", "shared")
     postings = map_batches(sets, partial(_prefixes, similarity=similarity), schema).withColumn("component", F.col("id"))
     verifier, open_before = _Verifier(sets, similarity), float("inf")
     for step in count():
         # The set with the fewest rarer shingles is the most central. Later pivots are drawn at random.
         preference = F.xxhash64("id", F.lit(step)) if step else -F.col("reach") / F.col("size")
         pivots = postings.groupBy("shingle").agg(F.min(F.struct(preference, _posting())).posting.alias("pivot"))
-        paired = skew_join(postings, pivots, ["shingle"]).where(_posting() != F.col("pivot"))
+        with_pivot = skew_join(postings, pivots, ["shingle"]).where(_posting() != F.col("pivot"))
+        paired = one_task_per_core(materialise(with_pivot))
         verifier.verify(paired.select(F.col("pivot").alias("one"), _posting("other")))
-        postings = materialise(_unsettled(_with_components(paired.drop("component"), verifier.links())))
+        regrouped = _with_components(paired.drop("component"), verifier.links())
+        postings = one_task_per_core(materialise(_unsettled(regrouped)))
         left, open_pairs = postings.select(F.count("*"), F.expr("sum(IF(in_largest, 0D, members))")).first()
         if not open_pairs:
             return verifier.links()
-        if open_pairs <= _PAIRS_PER_POSTING * left or open_pairs > 0.9 * open_before:
+        if open_pairs <= _PAIRS_PER_POSTING * left or open_pairs > _LEAST_PROGRESS * open_before:
             verifier.verify(_open_pairs(postings))
             return verifier.links()
         open_before = open_pairs
@@ -121,7 +127,7 @@ class _Verifier:
             pairs = skew_join(pairs, side, [end])
         schema = "a struct<id bigint, variant int>, b struct<id bigint, variant int>, linked boolean"
         verdicts = materialise(map_batches(pairs, partial(_compare, similarity=self._similarity), schema))
-        self._verdicts = verdicts if self._verdicts is None else self._verdicts.unionByName(verdicts)
+        self._verdicts = one_task_per_core(verdicts if self._verdicts is None else self._verdicts.union(verdicts))
 
     def links(self) -> DataFrame:
         """The ids of the pairs that have linked so far."""
@@ -158,14 +164,18 @@ def _unsettled(postings: DataFrame) -> DataFrame:
 def _open_pairs(postings: DataFrame) -> DataFrame:
     """Every posting outside its shingle's largest component meets all others, tile by tile."""
     tiled = postings.withColumn("tiles", F.ceil(F.col("members") / _TILE_POSTINGS))
-    every_tile, own_tile = F.expr("explode(sequence(0L, tiles - 1)) AS tile"), F.expr("pmod(xxhash64(id), tiles) AS tile")
+    every_tile = F.expr("explode(sequence(0L, tiles - 1)) AS tile")
+    own_tile = F.expr("pmod(xxhash64(id), tiles) AS tile")
     outsiders = tiled.where("NOT in_largest").select("shingle", every_tile, _posting("one"))
     everyone = tiled.select("shingle", own_tile, _posting("other"), "in_largest")
     return skew_join(outsiders, everyone, ["shingle", "tile"]).where("in_largest OR one.component < other.component")
 
 
 def _prefixes(batches: Batches, similarity: Similarity) -> Batches:
-    """One posting per shared shingle of each prefix. Its ``reach`` is the largest partner that can start there."""
+    """One posting per prefix shingle that more rows have than the set's own copies.
+
+    Its ``reach`` is the size of the largest partner whose first shared shingle it can be.
+    """
     for sets in batches:
         content, byte_edges = flat_bytes(sets["shared"])
         edges, sizes = byte_edges // 8, sets["size"].to_numpy()
@@ -175,8 +185,9 @@ def _prefixes(batches: Batches, similarity: Similarity) -> Batches:
         places = np.arange(len(owners)) - prefix_edges[owners]
         shingles = content.view("<i8")[edges[owners] + places]
         reach = similarity.largest_partner(sizes[owners], n_shared[owners] - places)
-        named = {name: sets[name].take(owners) for name in ("id", "variant", "size")}
-        yield pa.record_batch({"shingle": shingles} | named | {"reach": reach})
+        of_owner = {name: sets[name].take(owners) for name in ("id", "variant", "size")}
+        beyond_copies = shingles >> 56 >= frequency_level(sets["copies"].to_numpy() + 1)[owners]
+        yield pa.record_batch({"shingle": shingles} | of_owner | {"reach": reach}).filter(beyond_copies)
 
 
 def _compare(batches: Batches, similarity: Similarity) -> Batches:

@@ -27,6 +27,7 @@ _MESSAGES = "chunk bigint, bucket bigint, counters binary, counts binary"
 _SETS = "doc_id bigint, content bigint, size bigint, fingerprint binary, shared binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 4
+_MAX_COUNT = 0xFFFFFFFF
 
 
 def ordered_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -49,6 +50,11 @@ def ordered_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHU
     return sets.selectExpr("struct(doc_id, content) AS key", "size", "fingerprint", "shared")
 
 
+def frequency_level(rows: np.ndarray) -> np.ndarray:
+    """The top byte of a shingle that so many rows have. It is 0 for one row, and never falls as they grow."""
+    return (_LEVELS_PER_DOUBLING * np.log2(np.minimum(rows, _MAX_COUNT))).astype(np.uint8)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's sorted, distinct shingle hashes. A text with fewer words than ``width`` is one shingle."""
     words, edges = split_words(pc.ascii_lower(texts))
@@ -79,8 +85,10 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return ((shingles >> 32) * np.uint64(buckets)) >> 32 << 32 | shingles & 0xFFFFFFFF
 
 
-def _messages(chunks: np.ndarray, buckets: np.ndarray, counters: np.ndarray, counts: np.ndarray, edges: np.ndarray):
-    packed = {"counters": counters, "counts": np.minimum(counts, 0xFFFFFFFF)}
+def _messages(
+    chunks: np.ndarray, buckets: np.ndarray, counters: np.ndarray, counts: np.ndarray, edges: np.ndarray
+) -> pa.Table:
+    packed = {"counters": counters, "counts": np.minimum(counts, _MAX_COUNT)}
     columns = {name: binary_items(values.astype("<u4"), edges) for name, values in packed.items()}
     return pa.table({"chunk": chunks, "bucket": buckets} | columns)
 
@@ -116,7 +124,7 @@ def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buc
     (counters, answer_edges), (totals, _) = _unpacked(answers, "counters"), _unpacked(answers, "counts")
     answered = np.repeat(answers["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(answer_edges)) | counters
     places = pc.index_in(_counters(shingles, buckets), pa.array(answered)).fill_null(-1).to_numpy()
-    levels = (_LEVELS_PER_DOUBLING * np.log2(np.append(totals, 1))).astype(np.uint8)[places]
+    levels = frequency_level(np.append(totals, 1))[places]
     sizes, n_shared = np.diff(edges), sums_of(levels > 0, edges)
     fingerprints, shared = [None] * len(sizes), [None] * len(sizes)
     for row in np.flatnonzero((sizes > 0) & (n_shared >= similarity.least_shared(sizes))):
