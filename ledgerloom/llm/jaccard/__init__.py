@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that its links form."""
 
 from ledgerloom.llm.jaccard.filters import Similarity
-from ledgerloom.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from ledgerloom.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
-__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups"]
+__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]

@@ -29,7 +29,7 @@ class Similarity:
         """How many of its shingles a set shares with any partner. Its prefix is all but so many, and one more."""
         return -(-self.percent * size // 100)
 
-    def least_overlap(self, size: int, other_size: int) -> int:
+    def least_overlap(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """The smallest intersection that links sets of these sizes."""
         return -(-self.percent * (size + other_size) // (100 + self.percent))
 
@@ -44,16 +44,19 @@ class Similarity:
         return lengths_fit & (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
 
 
-def overlaps_by(one: np.ndarray, other: np.ndarray, overlap: int) -> bool:
-    """Whether two sorted sets share ``overlap`` values: the suffix filter first, and then the exact count."""
-    if min(len(one), len(other)) < overlap:
-        return False
-    one_prefix, other_prefix = one[: len(one) - overlap + 1], other[: len(other) - overlap + 1]
+def sufficient_overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int:
+    """How many values two sorted sets share, or 0 if not the ``needed``. The suffix filter goes before the count."""
+    if min(len(one), len(other)) < needed:
+        return 0
+    one_prefix, other_prefix = one[: len(one) - needed + 1], other[: len(other) - needed + 1]
     meetings = one_prefix[_is_in(one_prefix, other_prefix)]
     if not len(meetings):
-        return False
+        return 0
     one, other = (values[values.searchsorted(meetings[0]) :] for values in (one, other))
-    return suffix_bound(one, other) >= overlap and int(np.count_nonzero(_is_in(one, other))) >= overlap
+    if suffix_bound(one, other) < needed:
+        return 0
+    overlap = int(np.count_nonzero(_is_in(one, other)))
+    return overlap if overlap >= needed else 0
 
 
 def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:

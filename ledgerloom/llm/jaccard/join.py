@@ -14,6 +14,7 @@ groups are exactly those of the full join.
 
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
 from ledgerloom.llm.jaccard.components import components
-from ledgerloom.llm.jaccard.filters import Similarity, overlaps_by
+from ledgerloom.llm.jaccard.filters import Similarity, sufficient_overlap
 from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, frequency_level, ordered_sets
 from ledgerloom.llm.rows import row_key, unwrapped, wrapped
 from ledgerloom.llm.tasks import Batches, map_batches, one_task_per_core
@@ -39,6 +40,18 @@ _LEAST_PROGRESS = 0.9
 _TILE_POSTINGS = 512
 
 
+class Pairs(NamedTuple):
+    """The result of the full join.
+
+    Attributes:
+        links: ``doc_id``, the larger ``other_id`` and their ``jaccard``, between the first documents of their sets.
+        copies: Each further ``doc_id`` of a set, with the set's first as ``representative_id``.
+    """
+
+    links: DataFrame
+    copies: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -68,24 +81,45 @@ def drop_near_duplicates(
     return unwrapped(distinct.join(copies, "key", "anti"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES) -> Pairs:
+    """The full join: every link between different sets, and which documents have the same set.
+
+    Rows are read as by ``near_duplicate_groups``. Prefer that for deduplication, since a group of n
+    different near copies has up to n * (n - 1) / 2 links.
+    """
+    _, sets, copies = _distinct_sets(docs, similarity, chunk_bytes)
+    verifier = _Verifier(sets, similarity)
+    verifier.verify(_open_pairs(materialise(_unsettled(_postings(sets, similarity)))))
+    pairs = verifier.links().selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS other_id", "jaccard")
+    return Pairs(pairs, copies.selectExpr("a AS doc_id", "b AS representative_id").distinct())
+
+
 def _groups(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
+    rows, sets, copies = _distinct_sets(docs, similarity, chunk_bytes)
+    links = copies.union(_connecting_links(sets, similarity).select("a", "b"))
+    return _with_components(rows, materialise(one_task_per_core(links)))
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows' sizes; the distinct sets that could have a partner; and links from copies to their set's first id."""
     rows = written(ordered_sets(docs, similarity, chunk_bytes), "shingles").withColumn("id", F.col("key.doc_id"))
     hopeful = rows.where("fingerprint IS NOT NULL AND id IS NOT NULL")
     one_of_each = named(id="min(id)", copies="count(*)", size="first(size)", shared="first(shared)")
     sets = written(hopeful.groupBy("fingerprint").agg(*one_of_each), "distinct-shingles")
     firsts = sets.selectExpr("fingerprint", "id AS b")
-    same_set = skew_join(hopeful.selectExpr("fingerprint", "id AS a"), firsts, ["fingerprint"]).where("a != b")
-    links = same_set.select("a", "b").unionByName(connecting_links(sets, similarity))
-    return _with_components(rows.select("key", "id", "size"), materialise(one_task_per_core(links)))
+    copies = skew_join(hopeful.selectExpr("fingerprint", "id AS a"), firsts, ["fingerprint"]).where("a != b")
+    # Different texts may come under one id, and the variant tells their sets apart.
+    return rows.select("key", "id", "size"), sets.withColumn("variant", F.hash("fingerprint")), copies.select("a", "b")
 
 
-def connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links between the ids ``a`` and ``b`` of distinct sets, which connect all that the full join does."""
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "shingle bigint, id bigint, variant int, size bigint, reach bigint"
-    # Different texts may come under one id, and the variant tells their sets apart.
-    sets = sets.selectExpr("id", "hash(fingerprint) AS variant", "copies", "size", "shared")
-    postings = map_batches(sets, partial(_prefixes, similarity=similarity), schema).withColumn("component", F.col("id"))
-    verifier, open_before = _Verifier(sets, similarity), float("inf")
+    return map_batches(sets, partial(_prefixes, similarity=similarity), schema).withColumn("component", F.col("id"))
+
+
+def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verified links between the ids ``a`` and ``b`` of distinct sets, which connect all that the full join does."""
+    postings, verifier, open_before = _postings(sets, similarity), _Verifier(sets, similarity), float("inf")
     for step in count():
         # The set with the fewest rarer shingles is the most central. Later pivots are drawn at random.
         preference = F.xxhash64("id", F.lit(step)) if step else -F.col("reach") / F.col("size")
@@ -125,13 +159,13 @@ class _Verifier:
         for end in ("a", "b"):
             side = self._sets.selectExpr(f"struct(id, variant) AS {end}", f"size AS {end}_size", f"shared AS {end}_set")
             pairs = skew_join(pairs, side, [end])
-        schema = "a struct<id bigint, variant int>, b struct<id bigint, variant int>, linked boolean"
+        schema = "a struct<id bigint, variant int>, b struct<id bigint, variant int>, jaccard double"
         verdicts = materialise(map_batches(pairs, partial(_compare, similarity=self._similarity), schema))
         self._verdicts = one_task_per_core(verdicts if self._verdicts is None else self._verdicts.union(verdicts))
 
     def links(self) -> DataFrame:
-        """The ids of the pairs that have linked so far."""
-        return self._verdicts.where("linked").selectExpr("a.id AS a", "b.id AS b")
+        """The ids and ``jaccard`` of the pairs that have linked so far."""
+        return self._verdicts.where("jaccard > 0").selectExpr("a.id AS a", "b.id AS b", "jaccard")
 
 
 def _posting(name: str = "posting") -> Column:
@@ -191,10 +225,10 @@ def _prefixes(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _compare(batches: Batches, similarity: Similarity) -> Batches:
+    """Each pair's similarity if it links, and otherwise 0."""
     for pairs in batches:
-        overlaps = similarity.least_overlap(pairs["a_size"].to_numpy(), pairs["b_size"].to_numpy()).tolist()
-        linked = [
-            overlaps_by(np.frombuffer(one.as_buffer(), "<u8"), np.frombuffer(other.as_buffer(), "<u8"), overlap)
-            for one, other, overlap in zip(pairs["a_set"], pairs["b_set"], overlaps)
-        ]
-        yield pa.record_batch({"a": pairs["a"], "b": pairs["b"], "linked": pa.array(linked, pa.bool_())})
+        sizes = pairs["a_size"].to_numpy(), pairs["b_size"].to_numpy()
+        ones, others = ((np.frombuffer(row.as_buffer(), "<u8") for row in pairs[end]) for end in ("a_set", "b_set"))
+        needed = similarity.least_overlap(*sizes).tolist()
+        overlaps = np.fromiter(map(sufficient_overlap, ones, others, needed), np.int64, pairs.num_rows)
+        yield pa.record_batch({"a": pairs["a"], "b": pairs["b"], "jaccard": overlaps / (sum(sizes) - overlaps)})

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import queries, sql
-from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups
+from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups, similar_pairs
 from ledgerloom.llm.jaccard.components import components
-from ledgerloom.llm.jaccard.filters import overlaps_by, suffix_bound
+from ledgerloom.llm.jaccard.filters import sufficient_overlap, suffix_bound
 from tests.helpers import by_key, frame
 from tests.llm.corpus import ODD_ROWS, assert_sample_matches_sql, documents, prose, texts_of, words
 
@@ -43,7 +43,7 @@ def test_the_suffix_filter_never_loses_an_overlap(one, other, overlap):
     arrays = np.array(sorted(one), np.uint64), np.array(sorted(other), np.uint64)
     assert suffix_bound(*arrays) >= len(one & other)
     for needed in (overlap, len(one & other) or 1, len(one & other) + 1):
-        assert overlaps_by(*arrays, needed) == (len(one & other) >= needed)
+        assert sufficient_overlap(*arrays, needed) == (len(one & other) if len(one & other) >= needed else 0)
 
 
 def test_the_suffix_filter_rules_out_sets_that_lie_apart():
@@ -70,6 +70,16 @@ def test_many_texts_near_the_limit_group_as_by_brute_force_under_another_similar
     assert 30 < sum(doc_id != component for doc_id, _, component in groups) < 400
 
 
+def test_the_full_join_loses_no_link_between_different_sets(spark):
+    chance = random.Random(5)
+    sets = [frozenset(chance.sample(range(16), chance.randint(2, 12))) for _ in range(400)]
+    links, copies = similar_pairs(texts_of(spark, [" ".join(map(str, one)) for one in sets]), Similarity(words=1))
+    firsts = [(n, one) for n, one in enumerate(sets) if sets.index(one) == n]
+    measured = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in combinations(firsts, 2))
+    assert sorted(links.collect()) == [pair for pair in measured if pair[2] >= 0.75] != []
+    assert sorted(copies.collect()) == [(n, sets.index(one)) for n, one in enumerate(sets) if sets.index(one) < n] != []
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons_and_none_twice(spark, monkeypatch):
     verifiers, verifier = [], join._Verifier
     monkeypatch.setattr(join, "_Verifier", lambda *given: verifiers.append(verifier(*given)) or verifiers[-1])
