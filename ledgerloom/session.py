@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +39,8 @@ _START_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. Without ``master``, spark-submit decides."""
@@ -76,7 +80,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _short_lived.get([]).append(kept)
+    return kept
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints that ``materialise`` has made within it on this thread."""
+    made: list[DataFrame] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for rows in made:
+            folder = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            files, path = hadoop_path(rows.sparkSession, folder)
+            files.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, address: str) -> tuple[Any, Any]:
+    """Hadoop's file system for an address, which may lie in any store that Spark can reach, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.rules import Chart, require
+from ledgerloom.session import hadoop_path
 
 _BAR = "open_price double, high_price double, low_price double, close_price double, adj_close double, volume double"
 
@@ -35,8 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds an optional table."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    files, path = hadoop_path(spark, f"{data_dir}/{name}.parquet")
+    return files.exists(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:

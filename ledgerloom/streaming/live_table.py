@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.jobs.merges import merge_winners
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.session import materialise, no_rows
+from ledgerloom.session import materialise, no_rows, short_lived_checkpoints
 from ledgerloom.sources.store import Store
 
 
@@ -52,7 +52,8 @@ class LiveTable:
     def _on_batch(self, batch: DataFrame, _number: int) -> None:
         # A stateful stream's own session has adaptive execution off. The union moves the batch to
         # the caller's session, so that joins and writes still adapt to size and skew.
-        self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))
+        with short_lived_checkpoints():
+            self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))
 
 
 def upserting(result: Store, key: Sequence[str]) -> Callable[[DataFrame], None]:

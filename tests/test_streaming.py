@@ -39,13 +39,15 @@ def test_a_company_year_goes_when_its_only_named_line_is_replaced(spark, tmp_pat
     assert queries.stream_company_accounts(spark, folder, output_dir=str(tmp_path / "out")).count() == 0
 
 
-def test_rows_that_arrive_again_write_no_data(spark, tmp_path):
+def test_batches_leave_no_checkpoints_and_rows_that_arrive_again_write_no_data(spark, tmp_path):
+    checkpoints = files_under(spark.conf.get("spark.checkpoint.dir"))
     folder, out = data_folder(tmp_path / "data", daily_quotes=[bar()]), tmp_path / "out"
     queries.stream_yearly_prices(spark, folder, output_dir=str(out))
     written = files_under(out / "live")
     append_rows(folder, daily_quotes=[bar()])
     assert queries.stream_yearly_prices(spark, folder, output_dir=str(out)).count() == 1
     assert files_under(out / "live") == written
+    assert files_under(spark.conf.get("spark.checkpoint.dir")) <= checkpoints
 
 
 def test_a_new_price_revalues_the_other_share_class(spark, tmp_path):
