@@ -75,6 +75,14 @@ class Dataset:
             return self._cleaned.filings.read(self.settings.years).select(*filings.FILING_COLUMNS)
         return filings.clean_filings(self.table("filing_lines"), self.settings)
 
+    @cached_property
+    def listed_filings(self) -> DataFrame:
+        """The filings of at least the listed companies. The others go before rivals are ranked, where that is cheap."""
+        listed = self.table("listings").select("company_id")
+        if self._cleaned:
+            return thinned(self.filings, listed)
+        return filings.winning_lines(thinned(self.candidates, listed))
+
     @cached_property
     def shares(self) -> DataFrame:
         """The share counts per company and year."""
@@ -157,9 +165,8 @@ class Dataset:
         """Published figures per company and year, of at least the listed companies."""
         if self._is_reduced:
             return panel.company_figures(self.accounts_with_shares, self.rules, figures)
-        listed = thinned(self.filings, self.table("listings").select("company_id"))
         counts = None if indicators.NEED_SHARE_COUNTS.isdisjoint(figures) else self.shares
-        rows = accounts.company_accounts(listed, self.sectors, self.rules, counts)
+        rows = accounts.company_accounts(self.listed_filings, self.sectors, self.rules, counts)
         return panel.company_figures(rows, self.rules, figures)
 
     def panel(self, figures: Sequence[str] = panel.PANEL_FIGURES) -> DataFrame:

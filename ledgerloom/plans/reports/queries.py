@@ -199,7 +199,8 @@ def _scheduled_run(data: Dataset, files: DataFrame, warehouse: Warehouse, force:
 def _run_from_tables(data: Dataset, warehouse: Warehouse) -> runs.Run:
     settings, quotes = data.charted_settings, data.quotes if data.settings.market else None
     runs.check_run(settings, quotes)
-    inputs = runs.Inputs(data.filings, data.shares, data.table("company_registry"), data.table("listings"), quotes)
+    registry, listings = data.table("company_registry"), data.table("listings")
+    inputs = runs.Inputs(data.listed_filings, data.shares, registry, listings, quotes)
     steps = [lambda: runs.run_from_tables(inputs, warehouse, settings)]
     if not settings.cleaned_dir:
         steps.append(lambda: ingest.report_rejected_forms(data.table("share_forms"), warehouse, settings))
