@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.set_defaults(command=_run_landing_folder)
     landing.add_argument("landing", help="folder laid out as <dataset>/<folder>/<file>")
     landing.add_argument("--quotes", help="Parquet table of quote responses")
-    landing.add_argument("--refresh", action="store_true", help="keep an archive's stored rows if its new copy fails")
+    landing.add_argument("--refresh", action="store_true", help="keep a file's stored rows if its new copy fails")
 
     compact = commands.add_parser("compact", parents=[on_spark], help="fold in merges, and list superseded folders")
     compact.set_defaults(command=_compact)

@@ -1,15 +1,15 @@
-"""Keeping each delivered archive's cleaned rows current as new copies of it land.
+"""Keeping each delivered file's cleaned rows current as new copies of it land.
 
 A ledger holds one row per copy that was considered. Rows are stored before the ledger is, so a
 stopped refresh is simply done again.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
@@ -26,8 +26,6 @@ from ledgerloom.sources.store import Store
 
 OUTCOMES = ("loaded", "skipped", "failed")
 
-_NEWEST_FIRST = "landed_at DESC, file_id DESC"
-
 
 def archive_rows(warehouse: Warehouse, feed: Feed) -> Store:
     """The winning rows of each ``file_path``'s stored copy, with what is needed to rank them against other paths'."""
@@ -39,30 +37,63 @@ def archive_ledger(warehouse: Warehouse, feed: Feed) -> Store:
     return warehouse.table(f"archives/{feed.dataset}_ledger", "file_path", year=None)
 
 
-def refresh_archives(
-    files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
-) -> DataFrame:
-    """Load the statement and share archives that are due, and return the state of every path.
+class Refresh:
+    """What the new copies of one feed change. They are read at once, but nothing is stored before ``apply``.
 
-    A copy is due if nothing is stored for its path, or if its source changed after the stored copy
-    landed. A due copy without usable rows leaves the stored ones in place, and of a sound one only
-    the rows that differ are written. With ``force``, every copy is read again and is due.
+    An archive's copy is due if nothing is stored for its path, or if its source changed after the stored
+    copy landed; a registry or ticker map's always is. A due copy without usable rows leaves the stored
+    ones in place, and of a sound one only the rows that differ are written. With ``force``, every copy is
+    read again and is due.
     """
 
-    def clean_statements(lines: DataFrame) -> DataFrame:
-        return winning_lines(candidate_lines(lines, settings, keep=["file_id"]), ["file_id"])
+    def __init__(self, files: DataFrame, warehouse: Warehouse, feed: Feed, settings: Settings, force: bool) -> None:
+        self._rows, self._ledger = archive_rows(warehouse, feed), archive_ledger(warehouse, feed)
+        self._outcomes: DataFrame | None = None
+        copies, due = _in_scope(files, feed, settings), None
+        new = copies.select("dataset", "file_path", "year", "file_id", "modified_at", "landed_at")
+        if self._ledger.exists() and not force:
+            seen = self._ledger.read()
+            stored = _current(seen).selectExpr("file_path", "landed_at AS stored_at")
+            new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
+            (earliest,) = new.selectExpr("min(landed_at)").first()
+            if earliest is None:
+                return
+            # The time lets the scan skip the bytes of all older deliveries.
+            copies = copies.where(f"landed_at >= {literal(earliest)}")
+            due = new.where("stored_at IS NULL OR modified_at > stored_at")
+        else:
+            new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
+        cleaned, self._key = _cleaned(Unpacked(copies, feed, due).lines(), feed, settings)
+        self._cleaned = materialise(cleaned)
+        sizes = self._cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
+        self._outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))
+
+    def leaves_rows(self) -> bool:
+        """Whether any path will have rows afterwards."""
+        ledgers = [self._outcomes, self._ledger.read() if self._ledger.exists() else None]
+        return any(ledger is not None and not ledger.where("outcome = 'loaded'").isEmpty() for ledger in ledgers)
+
+    def apply(self) -> DataFrame:
+        """Store the rows of each path's newly loaded copy, and then the outcomes. Returns the whole ledger."""
+        if self._outcomes is not None:
+            current = _current(self._outcomes)
+            rows = skew_join(self._cleaned, current.select("file_id", "file_path"), ["file_id"]).drop("file_id")
+            self._rows.upsert(rows, ["file_path", *self._key], replacing=current.select("file_path", "year"))
+            self._ledger.upsert(self._outcomes, ["file_path", "file_id"])
+        return self._ledger.read()
 
-    def clean_shares(forms: DataFrame) -> DataFrame:
-        return winning_forms(candidate_forms(forms, settings, keep=["file_id"]), ["file_id"])
 
-    dated = files.selectExpr("*", f"{ARCHIVE_YEAR} AS year").where(one_of("year", settings.years))
-    statements, shares = side_by_side(
+def refresh_archives(
+    files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
+) -> DataFrame:
+    """``Refresh`` the statement and share archives, and return the state of every path."""
+    ledgers = side_by_side(
         warehouse.spark,
-        partial(_refresh_feed, dated, warehouse, STATEMENTS, clean_statements, LINE_KEY, force),
-        partial(_refresh_feed, dated, warehouse, SHARES, clean_shares, COMPANY_YEAR, force),
+        lambda: Refresh(files, warehouse, STATEMENTS, settings, force).apply(),
+        lambda: Refresh(files, warehouse, SHARES, settings, force).apply(),
     )
     stored = "max(IF(outcome = 'loaded', struct(landed_at, file_id, cleaned_rows), NULL))"
-    paths = statements.unionByName(shares).groupBy("dataset", "file_path", "year")
+    paths = stacked(*ledgers).groupBy("dataset", "file_path", "year")
     return paths.agg(
         *named(
             stored_file_id=f"{stored}.file_id",
@@ -82,64 +113,43 @@ def stored_share_counts(warehouse: Warehouse, years: Iterable[int]) -> DataFrame
     return winning_forms(archive_rows(warehouse, SHARES).read(years)).select(*COMPANY_YEAR, *SHARE_COUNTS)
 
 
-def last_usable_copies(files: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """For the registry or the ticker map: the lines of each path's last copy that has any, and a ledger of copies."""
-    lines = Unpacked(files, feed).lines()
-    usable = lines.selectExpr("file_id", "'loaded' AS outcome").distinct()
-    copies = landed.copies_of(files, feed).select("dataset", "file_path", "file_id", "landed_at")
-    ledger = materialise(copies.join(usable, "file_id", "left").fillna("failed", ["outcome"]))
-    return skew_join(lines, _current(ledger).select("file_id"), ["file_id"], "semi"), ledger
+def stored_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The raw lines of all stored copies of the registry or of the ticker map."""
+    return archive_rows(warehouse, feed).read().select("line.*")
 
 
-def report_failed_copies(warehouse: Warehouse, *ledgers: DataFrame) -> None:
-    """Set aside every copy that ever failed, in the stored and the given ledgers, with the copy now used instead."""
-    copies = stacked(*(archive_ledger(warehouse, feed).read() for feed in (STATEMENTS, SHARES)), *ledgers)
+def report_failed_copies(warehouse: Warehouse) -> None:
+    """Once all feeds are refreshed, set aside every copy that ever failed, with the copy that is used instead."""
+    copies = stacked(*(archive_ledger(warehouse, feed).read() for feed in landed.FEEDS))
     kept = _current(copies).selectExpr("dataset", "file_path", "file_id AS kept_file_id", "landed_at AS kept_landed_at")
-    failed = skew_join(copies.where("outcome = 'failed'"), kept, ["dataset", "file_path"], "left").selectExpr(
-        *kept.columns,
-        "file_id",
-        "landed_at",
-        "coalesce(year, 0) AS year",
-        "IF(kept_file_id IS NULL, 'FAILED_WITHOUT_FALLBACK', 'FAILED_OTHER_COPY_KEPT') AS reason",
-    )
-    warehouse.set_aside("failed_copies", failed, "file_path")
+    failed = skew_join(copies.where("outcome = 'failed'"), kept, ["dataset", "file_path"], "left")
+    reason = "IF(kept_file_id IS NULL, 'FAILED_WITHOUT_FALLBACK', 'FAILED_OTHER_COPY_KEPT') AS reason"
+    listed = failed.selectExpr(*kept.columns, "file_id", "landed_at", "year", reason)
+    warehouse.set_aside("failed_copies", listed, "file_path")
 
 
-def _current(ledger: DataFrame) -> DataFrame:
-    return best_per_key(ledger.where("outcome = 'loaded'"), ["dataset", "file_path"], _NEWEST_FIRST)
+def _in_scope(files: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
+    """A feed's copies with their ``year``. A bare CSV file has year 0, and counts as changed whenever it lands."""
+    times = {name: F.col(name).cast("timestamp_ntz") for name in ("modified_at", "landed_at")}
+    copies = landed.copies_of(files, feed).withColumns(times)
+    if feed.packaging.archive is None:
+        return copies.selectExpr("* EXCEPT (modified_at)", f"{literal(datetime.max)} AS modified_at", "0 AS year")
+    return copies.selectExpr("*", f"{ARCHIVE_YEAR} AS year").where(one_of("year", settings.years))
 
 
-def _refresh_feed(
-    files: DataFrame,
-    warehouse: Warehouse,
-    feed: Feed,
-    clean: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    force: bool,
-) -> DataFrame:
-    """Clean all new copies that may be due in one pass, then settle their outcomes. Returns the ledger."""
-    ledger, due = archive_ledger(warehouse, feed), None
-    new = landed.copies_of(files, feed).select("dataset", "file_path", "year", "file_id", "modified_at", "landed_at")
-    if ledger.exists() and not force:
-        seen = ledger.read()
-        stored = _current(seen).selectExpr("file_path", "landed_at AS stored_at")
-        new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
-        (earliest,) = new.selectExpr("min(landed_at)").first()
-        if earliest is None:
-            return seen
-        # The time lets the scan skip the bytes of all older deliveries.
-        files = files.where(f"landed_at >= {literal(earliest)}")
-        due = new.where("stored_at IS NULL OR modified_at > stored_at")
-    else:
-        new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
-    cleaned = materialise(clean(Unpacked(files, feed, due).lines()))
-    sizes = cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
-    outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))
-    current = _current(outcomes)
-    rows = skew_join(cleaned, current.select("file_id", "file_path"), ["file_id"]).drop("file_id")
-    archive_rows(warehouse, feed).upsert(rows, ["file_path", *key], replacing=current.select("file_path", "year"))
-    ledger.upsert(outcomes, ["file_path", "file_id"])
-    return ledger.read()
+def _cleaned(lines: DataFrame, feed: Feed, settings: Settings) -> tuple[DataFrame, Sequence[str]]:
+    """Each copy's rows when it is cleaned alone, and their key within the copy."""
+    copy = ["file_id"]
+    if feed is STATEMENTS:
+        return winning_lines(candidate_lines(lines, settings, keep=copy), copy), LINE_KEY
+    if feed is SHARES:
+        return winning_forms(candidate_forms(lines, settings, keep=copy), copy), COMPANY_YEAR
+    whole_line = f"struct({', '.join(feed.columns.values())}) AS line"
+    return lines.selectExpr(*copy, whole_line, "0 AS year").distinct(), ["line"]
+
+
+def _current(ledger: DataFrame) -> DataFrame:
+    return best_per_key(ledger.where("outcome = 'loaded'"), ["dataset", "file_path"], "landed_at DESC, file_id DESC")
 
 
 def _with_outcomes(copies: DataFrame, force: bool) -> DataFrame:

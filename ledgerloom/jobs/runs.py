@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.joins import stacked, thinned
+from ledgerloom.algorithms.joins import stacked
 from ledgerloom.functions.numbers import percentage
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.jobs import ingest, merges, refresh
@@ -21,7 +21,7 @@ from ledgerloom.operators.valuation import current_snapshot, valued_panel
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.landed import REGISTRY, TICKERS, registry_pairs, ticker_map_lines
+from ledgerloom.sources.landed import REGISTRY, TICKERS, ticker_map_lines
 
 log = logging.getLogger(__name__)
 
@@ -135,22 +135,23 @@ def refresh_and_publish(
     """
     settings = replace(settings, as_of=as_of)
     check_run(settings, responses)
-    listings, map_copies = refresh.last_usable_copies(files, TICKERS)
-    if listings.isEmpty():
+    ticker_maps = refresh.Refresh(files, warehouse, TICKERS, settings, force)
+    if not ticker_maps.leaves_rows():
         raise ingest.MissingTickerMap("has any lines")
     steps = [
-        lambda: refresh.last_usable_copies(files, REGISTRY),
+        ticker_maps.apply,
+        lambda: refresh.Refresh(files, warehouse, REGISTRY, settings, force).apply(),
         lambda: refresh.refresh_archives(files, warehouse, settings, force),
     ]
     if settings.market:
         steps.append(lambda: merges.merge_quotes(warehouse.quotes, response_bars(responses)))
-    (registry, registry_copies), *_ = side_by_side(warehouse.spark, *steps)
-    refresh.report_failed_copies(warehouse, map_copies, registry_copies)
+    side_by_side(warehouse.spark, *steps)
+    refresh.report_failed_copies(warehouse)
     inputs = Inputs(
         filings=refresh.stored_filings(warehouse, settings.years),
         shares=refresh.stored_share_counts(warehouse, settings.years),
-        registry=registry_pairs(registry),
-        listings=ticker_map_lines(listings),
+        registry=refresh.stored_lines(warehouse, REGISTRY),
+        listings=refresh.stored_lines(warehouse, TICKERS),
         quotes=warehouse.quotes.read() if settings.market else None,
     )
     return run_from_tables(inputs, warehouse, settings)
@@ -163,8 +164,8 @@ def check_run(settings: Settings, quotes: DataFrame | None) -> None:
 
 
 def _companies(inputs: Inputs, settings: Settings) -> DataFrame:
-    rules, filings = settings.rules, thinned(inputs.filings, inputs.listings.select("company_id"))
-    accounts = company_accounts(filings, company_sectors(inputs.registry, rules), rules, inputs.shares)
+    rules = settings.rules
+    accounts = company_accounts(inputs.filings, company_sectors(inputs.registry, rules), rules, inputs.shares)
     return company_figures(accounts, rules)
 
 

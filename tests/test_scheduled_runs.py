@@ -73,7 +73,7 @@ def test_failed_and_skipped_copies_change_no_figure_while_all_folders_compete(sp
     assert list(warehouse.reports.paths()) == ["panel", "snapshot", "quality"]
 
 
-def test_a_scheduled_run_needs_a_map_survives_a_stop_and_can_be_repeated(spark, warehouse):
+def test_a_scheduled_run_needs_a_map_and_survives_a_stop_and_the_loss_of_all_files(spark, warehouse):
     def assets_after(files):
         runs.refresh_and_publish(table(spark, "landed_files", files), None, warehouse, TODAY, Settings(market=False))
         return published()
@@ -94,6 +94,8 @@ def test_a_scheduled_run_needs_a_map_survives_a_stop_and_can_be_repeated(spark,
     stored = files_under(f"{warehouse.root}/archives")
     assert assets_after(files) == {"X3": "7.00"}
     assert files_under(f"{warehouse.root}/archives") == stored
+    overwritten = [landed(10 + n, files[n]["file_path"], None, "2026-06-01", "2026-05-30") for n in (0, 1)]
+    assert assets_after(overwritten) == {"X3": "7.00"}
 
 
 def test_each_backfilled_date_equals_a_run_on_what_had_arrived_by_then(spark, warehouse, tmp_path):
