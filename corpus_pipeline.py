@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that hand on their result as Parquet."""
+"""From raw documents to packed training sequences, in five stages that hand on their result as Parquet.
+
+Every stage works on whole texts of any length, accepts nulls in any column, drops columns other than
+``COLUMNS``, and turns an empty table into an empty one. The operators' docstrings say how ties are broken.
+"""
 
 import argparse
 
@@ -15,19 +19,19 @@ from ledgerloom.llm.rows import WORD
 from ledgerloom.llm.tokens import vocabulary_path
 from ledgerloom.session import build_session, written
 
-# The columns that the stages hand on. Any others are dropped.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeats share a verdict."""
     return keep_quality(docs.select(*COLUMNS))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share from all but their first document, and recount ``n_chars``.
 
-    A document that thereby loses all its words goes. One that loses no line is passed on as it is.
+    A document that thereby loses all its words goes. One that loses no line, a null or empty one included,
+    is passed on as it is. Repeated rows are treated alike.
     """
     cleaned = remove_boilerplate(docs.select(*COLUMNS), keep_first=True)
     untouched = F.col("n_removed") == 0
@@ -36,17 +40,26 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies. Texts without words stay."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Texts without words and rows with a null id have no copies.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice comes twice, under its own id."""
+    """Bring the sources to their target weights. A document that is taken twice comes twice, under its own id.
+
+    A null source is a source like any other, a null text has no words, and repeated rows are taken together.
+    """
     return mix_sources(docs.select(*COLUMNS), RECIPE).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and give each piece of ids its sequence and offset."""
+    """Tokenise every row, repeats included, and give each piece of ids its sequence and offset.
+
+    A null or empty text is one piece with just the end id.
+    """
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID, SEQUENCE_LENGTH)
     return pack_pieces(pieces, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -70,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     """Run the pipeline and write one padded row per training sequence."""
-    parser = argparse.ArgumentParser(description=__doc__)
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("out", help="new Parquet folder for the sequences")
     options = parser.parse_args()

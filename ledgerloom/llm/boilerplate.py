@@ -25,7 +25,7 @@ _DOUBT = 6
 def remove_boilerplate(
     docs: DataFrame, min_sites: int = 5, site: str = "source", keep_first: bool = False, sketch_bits: int = 12
 ) -> DataFrame:
-    """Remove from every ``text`` the lines that occur on ``min_sites`` or more distinct sites.
+    """Remove from every whole ``text`` the lines that occur on ``min_sites`` or more distinct sites.
 
     Lines end at line feeds and are compared without the blanks around them. Blank lines stay, and
     the others keep their order. Every row is returned with all its columns, plus ``n_lines`` and

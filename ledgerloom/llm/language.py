@@ -102,7 +102,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's probability; ties go to the first language in code point order. A
     null text or one without a letter is ``und`` with score 0, and so is every text if the model has
-    learnt no language. Ids are only passed on, so they may be null or repeated. Nothing is shuffled.
+    learnt no language. Ids are only passed on, so they may be null and rows repeated. Other columns are
+    ignored, whatever their names. An empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "doc_id bigint, lang_pred string, score double"

@@ -115,10 +115,10 @@ class Mix:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide from ``doc_id``, ``text`` and ``source`` how often each document is taken, and into which shards.
 
-    A source misses its target by at most half of one document. A null source is a source like any
-    other, and a null or blank text has size 0. Repeated rows all count and are drawn together; ids
-    may be null or repeated. The plan depends on the rows and the recipe, not on their partitioning.
-    An empty table gives an empty mix.
+    A document of any length is taken whole, so a source misses its target by at most half of one. A null
+    source is a source like any other, and a null or blank text has size 0. Repeated rows all count and are
+    drawn together; ids may be null or repeated. Ties follow the seeded order, so the plan does not depend
+    on the partitioning. Other columns are ignored, whatever their names. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")

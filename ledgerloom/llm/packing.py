@@ -44,7 +44,8 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int
 
     Returns per piece ``doc_id``, ``start`` in its document, ``length``, ``ids`` as little-endian 32-bit
     integers, and ``doc_tokens``. A null or empty text is just the end id. Every row is a document,
-    also a repeated one or one with a null id.
+    also a repeated one or one with a null id, and a long one just has more pieces. Other columns are
+    ignored, whatever their names. An empty table gives no pieces.
     """
     require(capacity > 0, "a sequence must hold at least one id")
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)

@@ -84,7 +84,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Returns ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, and as ``outliers`` the signals beyond
     their limits. A value on a limit passes. A null or blank text has counts of 0 and fails the base
     rules. A null language or source is a group like any other. Repeated rows count, and are
-    returned, each time; ids may be null. An empty table gives no rows.
+    returned, each time; ids may be null. Other columns are ignored, whatever their names. An empty table
+    gives no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "outliers")
 

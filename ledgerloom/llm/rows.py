@@ -28,6 +28,11 @@ def row_key(*columns: str) -> Column:
     return F.struct(doc_id(), F.xxhash64(*map(F.xxhash64, columns)).alias("content")).alias("key")
 
 
+def uniform_lot(*columns: str, seed: int) -> Column:
+    """A number from 0 to 1 that looks random, but is the same for these values in every run and retried task."""
+    return F.abs(F.xxhash64(F.lit(seed), *columns) / 2.0**63)
+
+
 def wrapped(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Each whole row as the struct ``row``, where no working column can clash with it, beside ``columns``."""
     return rows.select(F.struct("*").alias("row"), *columns)

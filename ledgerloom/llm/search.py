@@ -36,7 +36,8 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of floor(scale * x).
 
     Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors
-    so long that a score could overflow: from a length of about 380 million, after scaling.
+    so long that a score could overflow: from a length of about 380 million, after scaling. Other
+    columns are ignored, whatever their names.
     """
     squared_length = F.expr(f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))")
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import work_folder
+from ledgerloom.session import hadoop_path, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,8 +38,8 @@ def _write_archive(spark: SparkSession) -> str:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
     target = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    files, path = hadoop_path(spark, target)
+    stream = files.create(path, False)
     try:
         stream.write(content.getvalue())
     finally:

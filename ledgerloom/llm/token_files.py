@@ -38,8 +38,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id
     """Encode every ``text``, append ``end_id``, and write the ids to a new folder in ascending ``doc_id`` order.
 
     A null or empty text is just the end id, and a long one is a block of its own. Every row is
-    written: null ids come first, and rows with the same id follow the hash of their text. An empty
-    table gives an empty index. The folder must be one that both Spark and PyArrow can reach.
+    written: null ids come first, and rows with the same id follow the hash of their text. Other columns
+    are ignored, whatever their names. An empty table gives an empty index. The folder must be one that
+    both Spark and PyArrow can reach.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
     bits = bitpack.bits_for(max(end_id, *Tokenizer.from_str(vocabulary.value).get_vocab().values()))

@@ -62,7 +62,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
     Returns ``page_id``, ``host``, ``path``, the winning ``rule`` or null, the ``verdict``, and the host's
     ``trust`` and ``distrust``. A url that is null or lacks ``://`` has an empty host and path, takes no
     part in the graph and is allowed. Null html has no links. Every row is returned, also a repeated
-    one or one with a null id. Without rules everything is allowed, and no pages give no rows.
+    one or one with a null id. Other columns are ignored, whatever their names. Without rules everything
+    is allowed, and no pages give no rows.
     """
     parsed = one_task_per_core(materialise(parse_pages(pages)))
     references = parsed.selectExpr("explode(targets) AS host", "false AS crawled")

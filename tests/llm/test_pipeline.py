@@ -15,9 +15,12 @@ PLANTED = [
 ]
 
 
+def with_lengths(spark, rows):
+    return documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
 def run_on(spark, folder, rows):
-    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
-    docs.write.parquet(f"{folder}/documents.parquet")
+    with_lengths(spark, rows).write.parquet(f"{folder}/documents.parquet")
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -46,10 +49,7 @@ def test_each_filter_drops_what_it_is_for_and_nothing_else(results):
     assert ids(ODD_ROWS + PLANTED) - sound == Counter([2, 3, 4, -8, None, 301])
     assert sound - stripped == Counter(range(201, 206))
     assert stripped - distinct == Counter([6, 7, 300])
-    assert [row.doc_id for row in results["line_dedup"] if FOOTER in row.text or row.text == prose(200)] in (
-        [100, 200],
-        [200, 100],
-    )
+    assert {row.doc_id for row in results["line_dedup"] if FOOTER in row.text or row.text == prose(200)} == {100, 200}
 
 
 def test_the_mix_repeats_documents_and_every_repeat_is_packed(results):
@@ -60,5 +60,18 @@ def test_the_mix_repeats_documents_and_every_repeat_is_packed(results):
     assert sum(fills(pieces, 2048)) == sum(piece.length for piece in pieces)
 
 
+def test_the_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark):
+    def times(stage):
+        rows = stage(spark, with_lengths(spark, ODD_ROWS), "unused")
+        assert tuple(rows.columns) == corpus_pipeline.COLUMNS
+        return Counter(row[:4] for row in rows.collect())
+
+    assert times(corpus_pipeline.strip_boilerplate) == Counter(ODD_ROWS)
+    assert times(corpus_pipeline.drop_copies) == Counter(set(ODD_ROWS))
+    assert Counter(ODD_ROWS) <= times(corpus_pipeline.mix) <= Counter(ODD_ROWS * 2)
+    pieces = corpus_pipeline.pack(spark, with_lengths(spark, ODD_ROWS), "unused")
+    assert ids(pieces.where("start = 0").collect()) == ids(ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0
