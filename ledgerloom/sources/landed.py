@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -139,12 +139,10 @@ class Unpacked:
 
     def __init__(self, files: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> None:
         self.feed = feed
-        tally = Observation()
-        entries = _entries(read_blocks(files, feed, chosen), feed)
-        entries = written(entries.observe(tally, *named(damaged=f"count_if(reason = '{UNREADABLE}')")), feed.dataset)
+        entries = written(_entries(read_blocks(files, feed, chosen), feed), feed.dataset)
         self._damaged = entries.where(f"reason = '{UNREADABLE}'")
         damaged_ids = self._damaged.select("file_id")
-        if tally.get["damaged"] <= _MAX_BROADCAST_IDS:
+        if damaged_ids.count() <= _MAX_BROADCAST_IDS:
             damaged_ids = F.broadcast(damaged_ids)
         self._sound = skew_join(entries, damaged_ids, ["file_id"], "anti")
 
