@@ -12,7 +12,7 @@ share a counter only seem commoner, to all documents alike, which cannot cost a
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -23,7 +23,8 @@ from ledgerloom.llm.tasks import ROW_BYTES, ship_package, shuffle_partitions, te
 
 CHUNK_BYTES = 8 << 20
 
-_MESSAGES = "chunk bigint, bucket bigint, counters binary, counts binary"
+_LEAST_TASK_BYTES = 256 << 10
+_MESSAGES = "chunk int, bucket int, counters binary, counts binary"
 _SETS = "doc_id bigint, content bigint, size bigint, fingerprint binary, shared binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 4
@@ -39,12 +40,18 @@ def ordered_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHU
     spark = docs.sparkSession
     ship_package(spark)
     total = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    parts = max(-(-total // chunk_bytes), shuffle_partitions(spark))
+    tasks = min(shuffle_partitions(spark), 1 + total // _LEAST_TASK_BYTES)
+    parts = tasks * max(1, -(-total // (chunk_bytes * tasks)))
+
+    def dealt(rows: DataFrame, part: str) -> GroupedData:
+        """Give all tasks equally many parts, where hashing so few numbers would give some several times their share."""
+        return rows.repartitionById(tasks, part).groupBy(part)
+
     texts = docs.select(row_key("text"), whole_text())
-    chunks = texts.selectExpr("key.*", "text", f"pmod(xxhash64(key), {parts}) AS chunk").groupBy("chunk")
+    chunks = dealt(texts.selectExpr("key.*", "text", f"int(pmod(xxhash64(key), {parts})) AS chunk"), "chunk")
     counts = chunks.applyInArrow(lambda chunk: _count_chunk(chunk, similarity, parts), _MESSAGES)
-    answers = counts.groupBy("bucket").applyInArrow(_answer, _MESSAGES)
-    sets = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(
+    answers = dealt(counts, "bucket").applyInArrow(_answer, _MESSAGES)
+    sets = chunks.cogroup(dealt(answers, "chunk")).applyInArrow(
         lambda chunk, answered: _order_chunk(chunk, answered, similarity, parts), _SETS
     )
     return sets.selectExpr("struct(doc_id, content) AS key", "size", "fingerprint", "shared")
@@ -90,7 +97,7 @@ def _messages(
 ) -> pa.Table:
     packed = {"counters": counters, "counts": np.minimum(counts, _MAX_COUNT)}
     columns = {name: binary_items(values.astype("<u4"), edges) for name, values in packed.items()}
-    return pa.table({"chunk": chunks, "bucket": buckets} | columns)
+    return pa.table({"chunk": chunks.astype(np.int32), "bucket": buckets.astype(np.int32)} | columns)
 
 
 def _unpacked(messages: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +110,7 @@ def _count_chunk(chunk: pa.Table, similarity: Similarity, buckets: int) -> pa.Ta
     runs = run_edges(ordered)
     counters = ordered[runs[:-1]]
     edges = run_edges(counters >> 32)
-    receivers = (counters[edges[:-1]] >> 32).astype(np.int64)
+    receivers = counters[edges[:-1]] >> 32
     return _messages(np.full(len(receivers), chunk["chunk"][0].as_py()), receivers, counters, np.diff(runs), edges)
 
 
