@@ -3,10 +3,10 @@
 Equal sets are joined as one. Two sets can link only if their prefixes share a shingle. A pair that
 other links already connect changes no group, so the join goes in steps:
 
-1. Each prefix shingle pairs its sets with just one of them, the pivot. Verified links form components.
-2. Shingles whose sets now lie in one component are settled. While many pairs stay open and new pivots
-   keep closing them, step 1 is repeated.
-3. All open pairs between different components are joined.
+1. Each prefix shingle pairs its sets with just the most central one. Verified links form components.
+2. Shingles whose sets now lie in one component are settled. Of the pairs that stay open between different
+   components, those of some randomly drawn sets are joined, and these sets are then done.
+3. Step 2 is repeated with a growing share of the sets, until it takes them all.
 
 Every pair passes the length, positional and suffix filters first, and none is verified twice. The
 groups are exactly those of the full join.
@@ -23,20 +23,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.algorithms.winners import best_per_key
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import literal, named
 from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
 from ledgerloom.llm.jaccard.components import components
 from ledgerloom.llm.jaccard.filters import Similarity, sufficient_overlap
 from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, frequency_level, ordered_sets
-from ledgerloom.llm.rows import row_key, unwrapped, wrapped
+from ledgerloom.llm.rows import row_key, uniform_lot, unwrapped, wrapped
 from ledgerloom.llm.tasks import Batches, map_batches, one_task_per_core
 from ledgerloom.session import materialise, written
 
-# With no more open pairs than this per posting, joining them all is cheaper than further pivots.
-_PAIRS_PER_POSTING = 16
-# The same holds once a step leaves more than this share of the pairs open.
-_LEAST_PROGRESS = 0.9
-# The last step cuts a shingle's postings into tiles of about this many.
+# How many open pairs per posting the first step with drawn sets joins, and how that grows with each further one.
+_PAIRS_PER_POSTING, _GROWTH = 16, 4
+# A shingle's postings are joined in tiles of about this many.
 _TILE_POSTINGS = 512
 
 
@@ -89,7 +87,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), chunk_
     """
     _, sets, copies = _distinct_sets(docs, similarity, chunk_bytes)
     verifier = _Verifier(sets, similarity)
-    verifier.verify(_open_pairs(materialise(_unsettled(_postings(sets, similarity)))))
+    postings = materialise(_unsettled(_postings(sets, similarity)))
+    verifier.verify(_open_pairs(postings, postings))
     pairs = verifier.links().selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS other_id", "jaccard")
     return Pairs(pairs, copies.selectExpr("a AS doc_id", "b AS representative_id").distinct())
 
@@ -119,23 +118,22 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links between the ids ``a`` and ``b`` of distinct sets, which connect all that the full join does."""
-    postings, verifier, open_before = _postings(sets, similarity), _Verifier(sets, similarity), float("inf")
+    verifier = _Verifier(sets, similarity)
+    postings = one_task_per_core(materialise(_with_centre(_postings(sets, similarity))))
+    verifier.verify(postings.select(F.col("centre").alias("one"), _posting("other")))
     for step in count():
-        # The set with the fewest rarer shingles is the most central. Later pivots are drawn at random.
-        preference = F.xxhash64("id", F.lit(step)) if step else -F.col("reach") / F.col("size")
-        pivots = postings.groupBy("shingle").agg(F.min(F.struct(preference, _posting())).posting.alias("pivot"))
-        with_pivot = skew_join(postings, pivots, ["shingle"]).where(_posting() != F.col("pivot"))
-        paired = one_task_per_core(materialise(with_pivot))
-        verifier.verify(paired.select(F.col("pivot").alias("one"), _posting("other")))
-        regrouped = _with_components(paired.drop("component"), verifier.links())
+        regrouped = _with_components(postings.drop("component"), verifier.links())
         postings = one_task_per_core(materialise(_unsettled(regrouped)))
         left, open_pairs = postings.select(F.count("*"), F.expr("sum(IF(in_largest, 0D, members))")).first()
         if not open_pairs:
             return verifier.links()
-        if open_pairs <= _PAIRS_PER_POSTING * left or open_pairs > _LEAST_PROGRESS * open_before:
-            verifier.verify(_open_pairs(postings))
+        share = _PAIRS_PER_POSTING * _GROWTH**step * left / open_pairs
+        if share >= 1:
+            verifier.verify(_open_pairs(postings, postings))
             return verifier.links()
-        open_before = open_pairs
+        is_drawn = uniform_lot("id", seed=step) < share
+        drawn, postings, everyone = postings.where(is_drawn), postings.where(~is_drawn), postings
+        verifier.verify(_open_pairs(drawn, everyone).union(_open_pairs(postings, drawn, share)))
 
 
 class _Verifier:
@@ -172,6 +170,13 @@ def _posting(name: str = "posting") -> Column:
     return F.struct("id", "variant", "size", "reach", "component").alias(name)
 
 
+def _with_centre(postings: DataFrame) -> DataFrame:
+    """Take out each shingle's most central posting, which has the fewest rarer shingles, and add it as ``centre``."""
+    most_central = F.min(F.struct(-F.col("reach") / F.col("size"), _posting())).posting.alias("centre")
+    centres = postings.groupBy("shingle").agg(most_central)
+    return skew_join(postings, centres, ["shingle"]).where(_posting() != F.col("centre"))
+
+
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(rows, components(links), ["id"], "left").withColumn("component", F.coalesce("component", "id"))
 
@@ -195,14 +200,14 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     return hopeful.selectExpr("shingle", "posting.*", "members", "posting.component = largest AS in_largest")
 
 
-def _open_pairs(postings: DataFrame) -> DataFrame:
-    """Every posting outside its shingle's largest component meets all others, tile by tile."""
-    tiled = postings.withColumn("tiles", F.ceil(F.col("members") / _TILE_POSTINGS))
-    every_tile = F.expr("explode(sequence(0L, tiles - 1)) AS tile")
-    own_tile = F.expr("pmod(xxhash64(id), tiles) AS tile")
-    outsiders = tiled.where("NOT in_largest").select("shingle", every_tile, _posting("one"))
-    everyone = tiled.select("shingle", own_tile, _posting("other"), "in_largest")
-    return skew_join(outsiders, everyone, ["shingle", "tile"]).where("in_largest OR one.component < other.component")
+def _open_pairs(ones: DataFrame, others: DataFrame, share_of_others: float = 1.0) -> DataFrame:
+    """Those of ``ones`` outside their shingle's largest component meet ``others``, tile by tile, in one order."""
+    tiles = f"ceil(members * {literal(share_of_others)} / {_TILE_POSTINGS})"
+    every_tile = F.expr(f"explode(sequence(0L, {tiles} - 1)) AS tile")
+    own_tile = F.expr(f"pmod(xxhash64(id), {tiles}) AS tile")
+    outsiders = ones.where("NOT in_largest").select("shingle", every_tile, _posting("one"))
+    tiled = others.select("shingle", own_tile, _posting("other"), "in_largest")
+    return skew_join(outsiders, tiled, ["shingle", "tile"]).where("in_largest OR one.component < other.component")
 
 
 def _prefixes(batches: Batches, similarity: Similarity) -> Batches:

@@ -80,16 +80,31 @@ def test_the_full_join_loses_no_link_between_different_sets(spark):
     assert sorted(copies.collect()) == [(n, sets.index(one)) for n, one in enumerate(sets) if sets.index(one) < n] != []
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons_and_none_twice(spark, monkeypatch):
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """A function that lists the pairs whose sets the test's join has compared."""
     verifiers, verifier = [], join._Verifier
     monkeypatch.setattr(join, "_Verifier", lambda *given: verifiers.append(verifier(*given)) or verifiers[-1])
+    return lambda: [frozenset((row.a, row.b)) for row in verifiers[0]._verdicts.collect()]
+
+
+def test_a_large_group_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, compared_pairs):
     chance, original = random.Random(3), prose(3, 200)
     texts = [edited(original, chance, 2) for _ in range(1_000)] + [original] * 500
     texts += [f"{prose(n, 60)} {original[:300]}" for n in range(10, 1_010)]
     groups = by_key(near_duplicate_groups(texts_of(spark, texts)), "doc_id", "component_id")
     assert groups == {n: 0 if n < 1_500 else n for n in range(2_500)}
-    compared = [frozenset((row.a, row.b)) for row in verifiers[0]._verdicts.collect()]
-    assert len(set(compared)) == len(compared) < 5_000
+    assert len(compared_pairs()) < 5_000
+
+
+def test_a_loose_group_without_a_centre_is_exact_without_all_pairs_or_any_pair_twice(spark, compared_pairs):
+    # About one pair in twenty links, and nearly all pass the filters.
+    chance, similarity = random.Random(6), Similarity(words=1, percent=78)
+    texts = [" ".join(map(str, chance.sample(range(100), 85))) for _ in range(1_000)]
+    groups = Counter(map(tuple, near_duplicate_groups(texts_of(spark, texts), similarity).collect()))
+    assert groups == brute_force(enumerate(texts), similarity)
+    pairs = compared_pairs()
+    assert len(set(pairs)) == len(pairs) < 1_000 * 999 / 2 / 3
 
 
 @pytest.mark.parametrize(("rows", "gone"), [(ODD_ROWS, [ODD_ROWS[7]]), ([], [])], ids=["odd", "empty"])
