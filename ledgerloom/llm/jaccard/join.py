@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import matching, skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
@@ -74,9 +74,10 @@ def drop_near_duplicates(
 
     Rows with a null id stay. Of rows that repeat both id and text, one does.
     """
-    copies = _groups(docs, similarity, chunk_bytes).where("component != key.doc_id").select("key").distinct()
-    distinct = best_per_key(wrapped(docs, row_key("text")), ["key"], "xxhash64(string(row))")
-    return unwrapped(distinct.join(copies, "key", "anti"))
+    copies = _groups(docs, similarity, chunk_bytes).where("component != key.doc_id").select("key")
+    # A copy's key comes without a row and outranks the rows of that key, so one shuffle drops copies and repeats.
+    rivals = stacked(wrapped(docs, row_key("text")), copies)
+    return unwrapped(best_per_key(rivals, ["key"], "row IS NOT NULL, xxhash64(string(row))").where("row IS NOT NULL"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES) -> Pairs:
@@ -127,6 +128,8 @@ def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         left, open_pairs = postings.select(F.count("*"), F.expr("sum(IF(in_largest, 0D, members))")).first()
         if not open_pairs:
             return verifier.links()
+        if step == 0:
+            verifier.narrow_to(postings.select("id").distinct())
         share = _PAIRS_PER_POSTING * _GROWTH**step * left / open_pairs
         if share >= 1:
             verifier.verify(_open_pairs(postings, postings))
@@ -144,6 +147,10 @@ class _Verifier:
         self._similarity = similarity
         self._verdicts: DataFrame | None = None
 
+    def narrow_to(self, ids: DataFrame) -> None:
+        """Set apart the sets that are still in question, so that later steps do not move all the others again."""
+        self._sets = written(matching(self._sets, ids, ["id"]), "open-shingles")
+
     def verify(self, meetings: DataFrame) -> None:
         """Take pairs of postings ``one`` and ``other``, where ``one`` is the side with many partners."""
         one, other = F.col("one"), F.col("other")
