@@ -45,11 +45,13 @@ def remove_boilerplate(
     doomed = found.where("key != first_key") if keep_first else found
     losses = doomed.groupBy("key").agg(F.collect_set("number").alias("lost"))
     rows = skew_join(wrapped(docs, row_key("text")), losses, ["key"], "left")
-    rest = "transform(array_except(sequence(0, size(lines) - 1), lost), number -> lines[number])"
+    # As a lambda's argument the lines are split once. As a column they might be split again for each line.
+    rest = r"""transform(array(split(row.text, '\n')), lines ->
+        array_join(transform(array_except(sequence(0, size(lines) - 1), lost), number -> lines[number]), '\n'))[0]"""
     return unwrapped(
-        rows.withColumn("lines", F.split("row.text", "\n")),
-        text=F.when(F.col("lost").isNull(), F.col("row.text")).otherwise(F.array_join(F.expr(rest), "\n")),
-        n_lines=F.expr("bigint(coalesce(array_size(lines), 0))"),
+        rows,
+        text=F.expr(f"IF(lost IS NULL, row.text, {rest})"),
+        n_lines=F.expr(r"bigint(coalesce(array_size(split(row.text, '\n')), 0))"),
         n_removed=F.expr("bigint(coalesce(array_size(lost), 0))"),
     )
 

@@ -17,7 +17,7 @@ from ledgerloom.llm.pii.features import Tokens
 from ledgerloom.llm.pii.inference import Beliefs
 from ledgerloom.llm.pii.patterns import pattern_spans
 from tests.helpers import data_dir, frame
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample, texts_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample
 
 FRAGMENTS = [*"a@.-+ (_é😀0", "1.", "255.", "256", "0007", "b.c", "@d.e", "4111", "1111 ", "4111111111111111", "+49 30"]
 
