@@ -78,10 +78,9 @@ class Dataset:
     @cached_property
     def listed_filings(self) -> DataFrame:
         """The filings of at least the listed companies. The others go before rivals are ranked, where that is cheap."""
-        listed = self.table("listings").select("company_id")
         if self._cleaned:
-            return thinned(self.filings, listed)
-        return filings.winning_lines(thinned(self.candidates, listed))
+            return self.filings
+        return filings.winning_lines(thinned(self.candidates, self.table("listings").select("company_id")))
 
     @cached_property
     def shares(self) -> DataFrame:
