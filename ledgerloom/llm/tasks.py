@@ -60,7 +60,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def tidy_task(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(tidy_task, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
