@@ -6,13 +6,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.pii.examples import planted_examples
 from ledgerloom.llm.pii.patterns import Span, pattern_spans
 from ledgerloom.llm.pii.tagger import Tagger, train
-from ledgerloom.llm.rows import doc_id, whole_text
+from ledgerloom.llm.rows import doc_id, uniform_lot, whole_text
 from ledgerloom.llm.tasks import map_texts
 
 # Message passing makes many passes over a slice, so it should fit into the processor's cache.
@@ -30,7 +30,7 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 2_000, max_characters: i
     characters. Rows with a null text or null spans are not labelled. Without examples, nothing is ever tagged.
     """
     usable = labelled.select("text", "spans").where(F.col("spans").isNotNull() & (F.length("text") <= max_characters))
-    sample = usable.orderBy(F.xxhash64("text", "spans")).take(max_examples)
+    sample = _sample(usable, max_examples, seed=0)
     return train([(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample])
 
 
@@ -40,7 +40,7 @@ def bootstrap_tagger(docs: DataFrame, examples: int = 2_000, seed: int = 0) -> T
     The prose around them comes from a repeatable random sample of at most ``examples`` short passages of ``docs``.
     """
     openings = docs.select(F.regexp_extract(F.substring("text", 1, 256), _PLAIN_OPENING, 0).alias("passage"), "doc_id")
-    sample = openings.where("passage != ''").orderBy(F.xxhash64(F.lit(seed), "doc_id", "passage")).take(examples)
+    sample = _sample(openings.where("passage != ''"), examples, seed)
     return train(planted_examples([row.passage for row in sample], examples, seed))
 
 
@@ -60,6 +60,12 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
     return map_texts(docs.select(doc_id(), whole_text()), scan, schema, _SLICE_BYTES)
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> list[Row]:
+    """At most ``size`` distinct rows. All tasks together pass on about twice as many, however many tasks there are."""
+    lot = uniform_lot(*rows.columns, seed=seed)
+    return rows.where(lot * rows.count() <= 2 * size).distinct().orderBy(lot).take(size)
+
+
 def _scan(docs: pa.RecordBatch, shared: Broadcast, redact: bool) -> pa.RecordBatch:
     texts = docs["text"].to_pylist()
     matched = [pattern_spans(text) for text in texts]
