@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
 
-A vector's components are its terms. Candidates are cut into blocks of neighbouring ids, and each
-block keeps every term's extremes. From these a query bounds the best score in each block, visits
-the blocks from the highest bound down, and stops when the bound falls below its k-th score.
+A vector's components are its terms. Candidates are lined up so that similar ones are neighbours, and
+each range of that line is a block that keeps every term's extremes. From these a query bounds the
+best score in each block, visits the blocks from the highest bound down, and stops when the bound
+falls below its k-th score.
 
 Neither side is broadcast. A task gets one shard of the candidates and one group of the queries, both
 of bounded size, and passes on only k rows per query.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +30,8 @@ _NO_SCORE = np.iinfo(np.int64).min
 # Together these bound the scores that a task holds at once.
 _QUERIES_AT_ONCE = 512
 _ROWS_PER_WAVE = 4_096
+# How often a bisection is refined, and the share of the rows that its smaller side gets at least.
+_REFINEMENTS, _LEAST_SIDE = 3, 1 / 8
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -92,11 +96,15 @@ class Leaders:
     rows: np.ndarray
     blocks_scored: int = 0
 
+    def beaten_by(self, queries: np.ndarray | slice, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which of each query's line of ``rows`` would displace its last leader, if they had these ``scores``."""
+        kth_score, kth_row = self.scores[queries, -1:], self.rows[queries, -1:]
+        return (scores > kth_score) | (scores == kth_score) & (rows < kth_row)
+
     def admit(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
         """Take in scored blocks: for each of ``queries``, a line of ``rows`` and their ``scores``."""
         count, k = self.scores.shape
-        kth_score, kth_row = self.scores[queries, -1:], self.rows[queries, -1:]
-        better = np.nonzero((scores > kth_score) | (scores == kth_score) & (rows < kth_row))
+        better = np.nonzero(self.beaten_by(queries, rows, scores))
         owners = np.concatenate([np.repeat(np.arange(count), k), queries[better[0]]])
         all_scores = np.concatenate([self.scores.ravel(), scores[better]])
         all_rows = np.concatenate([self.rows.ravel(), rows[better]])
@@ -107,13 +115,21 @@ class Leaders:
 
 
 class BlockIndex:
-    """Vectors in ascending id order: a forward index per block, and each block's highest and lowest terms."""
+    """A forward index per block of similar vectors, and each block's highest and lowest terms.
+
+    The vectors must come in ascending id order, so that the lower row wins a tie.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> None:
         self.ids = ids
+        places = np.arange(len(ids) + -len(ids) % block_size).reshape(-1, block_size)
         # Copies of the last vector fill its block without loosening the bounds.
-        filled = np.minimum(np.arange(len(ids) + -len(ids) % block_size), len(ids) - 1).reshape(-1, block_size)
-        self._forward, self._block_ids = vectors[filled], ids[filled]
+        rows = similarity_order(vectors, block_size).take(places, mode="clip")
+        # Of blocks with equal bounds, the one that could win a tie is then visited first.
+        by_lowest_row = np.argsort(rows.min(axis=1))
+        self._rows, self._is_filler = rows[by_lowest_row], places[by_lowest_row] >= len(ids)
+        self._lowest_rows, self._block_ids = self._rows.min(axis=1), ids[self._rows]
+        self._forward = vectors[self._rows]
         self._highest, self._lowest = self._forward.max(axis=1), self._forward.min(axis=1)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Leaders:
@@ -124,8 +140,8 @@ class BlockIndex:
         done, largest_wave = 0, _ROWS_PER_WAVE // self._forward.shape[1]
         while True:
             wave = order[:, done : done + min(done + 1, largest_wave)]
-            # A block whose bound equals the k-th score may still hold a tie with a smaller id.
-            asking, places = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= leaders.scores[:, -1:])
+            best_cases = self._lowest_rows[wave], np.take_along_axis(bounds, wave, axis=1)
+            asking, places = np.nonzero(leaders.beaten_by(slice(None), *best_cases))
             if not len(asking):
                 return leaders
             by_block = np.argsort(wave[asking, places], kind="stable")
@@ -137,16 +153,44 @@ class BlockIndex:
         self, query_ids: np.ndarray, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """One matrix product per block, for all queries that ask for it."""
-        block_size = self._forward.shape[1]
-        scores = np.empty((len(blocks), block_size), np.int64)
+        rows = self._rows[blocks]
+        scores = np.empty(rows.shape, np.int64)
         edges = run_edges(blocks).tolist()
         for first, end in zip(edges, edges[1:]):
             scores[first:end] = queries[asking[first:end]] @ self._forward[blocks[first]].T
-        rows = blocks[:, None] * block_size + np.arange(block_size)
-        scores[(rows >= len(self.ids)) | (self._block_ids[blocks] == query_ids[asking, None])] = _NO_SCORE
+        scores[self._is_filler[blocks] | (self._block_ids[blocks] == query_ids[asking, None])] = _NO_SCORE
         return rows, scores
 
 
+def similarity_order(vectors: np.ndarray, leaf_size: int) -> np.ndarray:
+    """All row numbers, lined up by recursive bisection so that similar vectors are close to each other."""
+    leaves, waiting = [], [np.arange(len(vectors))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= leaf_size:
+            leaves.append(rows)
+            continue
+        margins = _two_means_margins(vectors[rows])
+        least = math.ceil(_LEAST_SIDE * len(rows))
+        cut = min(max(np.count_nonzero(margins <= 0), least), len(rows) - least)
+        lined_up = rows[np.argsort(margins, kind="stable")]
+        waiting += [lined_up[cut:], lined_up[:cut]]
+    return np.concatenate(leaves)
+
+
+def _two_means_margins(vectors: np.ndarray) -> np.ndarray:
+    """How far, and to which side, each vector lies from the border between two clusters."""
+    centred = vectors - vectors.mean(axis=0)
+    margins = centred @ centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(_REFINEMENTS):
+        sides = np.stack([margins > 0, margins <= 0])
+        if not sides.any(axis=1).all():
+            break
+        one, other = sides / sides.sum(axis=1, keepdims=True) @ centred
+        margins = centred @ (one - other) - (one @ one - other @ other) / 2
+    return margins
+
+
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     """Lists as matrices of one width. Doubles multiply faster, and are used where every sum stays exact."""
     lengths = [pc.list_value_length(side).to_numpy() for side in sides]

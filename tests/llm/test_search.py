@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.llm import queries, sql
 from ledgerloom.llm.search import BlockIndex, quantise, top_k
@@ -56,5 +58,28 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     assert leaders.blocks_scored < 0.05 * 64 * 200
 
 
+def test_most_blocks_are_skipped_where_clusters_are_scattered_over_the_ids():
+    random, ids = np.random.default_rng(3), np.arange(6_400)
+    vectors = np.rint(random.choice(random.normal(0, 100, (50, 64)), 6_400) + random.normal(0, 5, (6_400, 64)))
+    leaders = BlockIndex(ids, vectors, 32).search(ids[::100] - 10_000, vectors[::100], 5)
+    assert np.array_equal(leaders.scores, -np.sort(-vectors[::100] @ vectors.T)[:, :5])
+    assert leaders.blocks_scored < 0.15 * 64 * 200
+
+
+def test_thousands_of_tied_copies_cost_one_block():
+    ids, vectors = np.arange(6_400), np.full((6_400, 4), 3.0)
+    leaders = BlockIndex(ids, vectors, 32).search(ids[2:3], vectors[:1], 5)
+    assert leaders.rows.tolist() == [[0, 1, 3, 4, 5]] and leaders.blocks_scored == 1
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.integers(-2, 2)] * 3), min_size=1, max_size=60), st.integers(1, 9), st.integers(1, 6))
+def test_any_block_layout_gives_the_rows_of_a_full_sort(rows, block_size, k):
+    ids, vectors = np.arange(len(rows)), np.array(rows)
+    leaders = BlockIndex(ids, vectors, block_size).search(ids, vectors, k)
+    for query, (found, ranking) in enumerate(zip(leaders.rows, np.argsort(-vectors @ vectors.T, kind="stable"))):
+        assert found[found >= 0].tolist() == ranking[ranking != query][:k].tolist()
+
+
 def test_the_sample_matches_brute_force_sql(spark):
     assert_sample_matches_sql(spark, queries.nearest_embeddings, "embeddings", sql.NEAREST_EMBEDDINGS)
