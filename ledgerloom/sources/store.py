@@ -112,13 +112,18 @@ class Store:
         self._append(version, key, best_per_key(contest, key, f"{order}, _new").where("_new").drop("_new"))
 
     def compact(self) -> None:
-        """Rewrite the partitions that have changes, and then remove the superseded folders that this run wrote.
+        """``fold_changes``, and then ``remove_superseded`` at once."""
+        self.fold_changes()
+        self.remove_superseded()
 
-        Those of other runs stay for the owner's retention job; see ``superseded_folders``.
-        """
+    def fold_changes(self) -> None:
+        """Rewrite the partitions that have changes. Their earlier files stay, so no reader is disturbed."""
         version = self._version()
         if changed := version.record["changes"]:
             self._swap(version, changed, self._scan(version.record, changed))
+
+    def remove_superseded(self) -> None:
+        """Remove the ``superseded_folders`` that this run wrote. The others stay for the owner's retention job."""
         version = self._version()
         revisions_in_use = {folder.split("/")[0] for folder in _current_folders(version.record)}
         for folder in self._superseded(version):

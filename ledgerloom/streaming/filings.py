@@ -20,16 +20,16 @@ def live_accounts(
     lines: DataFrame, sectors: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> LiveTable:
     """The wide accounts of every company-year. A replaced line's amount leaves every sum that it was in."""
-    result = warehouse.table("live/accounts", "company_id")
+    winners, result = warehouse.table("live/filings", "company_id"), warehouse.table("live/accounts", "company_id")
     apply = recomputing(
-        winners=warehouse.table("live/filings", "company_id"),
+        winners=winners,
         key=LINE_KEY,
         precedence=LINE_PRECEDENCE,
         result=result,
         group=COMPANY_YEAR,
         summarise=lambda filings: company_accounts(filings, sectors, settings.rules),
     )
-    return LiveTable(warehouse, "accounts", candidate_lines(lines, settings), apply, result)
+    return LiveTable(warehouse, "accounts", candidate_lines(lines, settings), apply, result, [winners])
 
 
 def live_arrivals(lines: DataFrame, warehouse: Warehouse) -> LiveTable:

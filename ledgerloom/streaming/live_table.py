@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.jobs.merges import merge_winners
 from ledgerloom.jobs.warehouse import Warehouse
+from ledgerloom.rules import require
 from ledgerloom.session import materialise, no_rows, short_lived_checkpoints
 from ledgerloom.sources.store import Store
 
@@ -18,6 +19,12 @@ class LiveTable:
 
     Spark records its progress in the warehouse and repeats the last batch after a stop. Every
     ``apply`` gives the same table when it is repeated, so no row is lost or doubled.
+
+    Attributes:
+        state: The other tables that ``apply`` writes.
+        compact_every: After so many batches their changes are folded into the tables, so that reads do not
+            slow down as the stream ages. What that supersedes is removed the next time, which leaves open
+            readers as many batches to finish.
     """
 
     warehouse: Warehouse
@@ -25,6 +32,11 @@ class LiveTable:
     updates: DataFrame
     apply: Callable[[DataFrame], None]
     result: Store
+    state: Sequence[Store] = ()
+    compact_every: int = 100
+
+    def __post_init__(self) -> None:
+        require(self.compact_every > 0, "compact_every must be positive")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the current result."""
@@ -49,11 +61,15 @@ class LiveTable:
             .foreachBatch(self._on_batch)
         )
 
-    def _on_batch(self, batch: DataFrame, _number: int) -> None:
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
         # A stateful stream's own session has adaptive execution off. The union moves the batch to
         # the caller's session, so that joins and writes still adapt to size and skew.
         with short_lived_checkpoints():
             self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))
+        if (number + 1) % self.compact_every == 0:
+            for table in (*self.state, self.result):
+                table.remove_superseded()
+                table.fold_changes()
 
 
 def upserting(result: Store, key: Sequence[str]) -> Callable[[DataFrame], None]:

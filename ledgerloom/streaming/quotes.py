@@ -16,9 +16,9 @@ from ledgerloom.streaming.live_table import LiveTable, recomputing
 def live_yearly_prices(bars: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Year-end price, means and sessions per ticker and year. A corrected day counts once."""
     group = ("ticker", "year")
-    result = warehouse.table("live/yearly_prices", "ticker")
+    winners, result = warehouse.table("live/quotes", "ticker"), warehouse.table("live/yearly_prices", "ticker")
     apply = recomputing(
-        winners=warehouse.table("live/quotes", "ticker"),
+        winners=winners,
         key=quotes.QUOTE_KEY,
         precedence=quotes.BAR_PRECEDENCE,
         result=result,
@@ -26,7 +26,7 @@ def live_yearly_prices(bars: DataFrame, warehouse: Warehouse) -> LiveTable:
         summarise=lambda days: quotes.quote_years(days).select(*group, *quotes.YEARLY_PRICES, "sessions"),
     )
     dated = quotes.usable_bars(bars).selectExpr("*", "year(trade_date) AS year")
-    return LiveTable(warehouse, "yearly_prices", dated, apply, result)
+    return LiveTable(warehouse, "yearly_prices", dated, apply, result, [winners])
 
 
 def live_snapshot(
@@ -50,7 +50,8 @@ def live_snapshot(
         revalued = value_at_latest_close(affected, affected.select(*key, "share_class"), prices, literal(as_of))
         result.upsert(revalued.where("price IS NOT NULL"), key, replacing=affected.select(*key))
 
-    return LiveTable(warehouse, "snapshot", quotes.latest_closes_of_bars(quotes.usable_bars(bars)), apply, result)
+    updates = quotes.latest_closes_of_bars(quotes.usable_bars(bars))
+    return LiveTable(warehouse, "snapshot", updates, apply, result, [closes])
 
 
 def live_trading_spells(bars: DataFrame, warehouse: Warehouse, max_gap_days: int = 30) -> LiveTable:
@@ -83,4 +84,4 @@ def live_trading_spells(bars: DataFrame, warehouse: Warehouse, max_gap_days: int
             sessions="bit_count(bit_or(shiftleft(1L, place)))",
         )
     )
-    return LiveTable(warehouse, "trading_spells", updates, apply, result)
+    return LiveTable(warehouse, "trading_spells", updates, apply, result, [stretches])

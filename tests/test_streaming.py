@@ -1,11 +1,13 @@
 """Streams fed in shuffled instalments, with a stop in between, must always equal the batch result."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.plans.streams import queries
 from ledgerloom.sources.tables import stream_table
-from ledgerloom.streaming.quotes import live_trading_spells
+from ledgerloom.streaming.quotes import live_trading_spells, live_yearly_prices
 from tests.builders import append_rows, bar, data_folder, form, line, listing
 from tests.helpers import assert_matches_sql, by_key, files_under, stopping_before_commit
 from tests.roughen import roughened_tables
@@ -50,6 +52,21 @@ def test_batches_leave_no_checkpoints_and_rows_that_arrive_again_write_no_data(s
     assert files_under(spark.conf.get("spark.checkpoint.dir")) <= checkpoints
 
 
+def test_a_long_stream_folds_its_changes_in_and_leaves_open_readers_their_files(spark, warehouse, tmp_path):
+    folder = append_rows(tmp_path / "data", daily_quotes=[bar("2021-03-01")])
+    prices = replace(live_yearly_prices(stream_table(spark, folder, "daily_quotes"), warehouse), compact_every=2)
+    earlier, held = prices.catch_up(), []
+    for day in range(2, 7):
+        append_rows(folder, daily_quotes=[bar(f"2021-03-0{day}")])
+        current = prices.catch_up()
+        assert by_key(earlier, "ticker", "sessions") == {"AAAAA3": day - 1}
+        assert by_key(current, "ticker", "sessions") == {"AAAAA3": day}
+        earlier = current
+        held.append(prices.result.held_rows().count())
+    assert held == [3, 4, 4, 5, 4]
+    assert [len(table.read().inputFiles()) for table in (*prices.state, prices.result)] == [1, 1]
+
+
 def test_a_new_price_revalues_the_other_share_class(spark, tmp_path):
     folder = data_folder(
         tmp_path / "data",
