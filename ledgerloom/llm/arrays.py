@@ -1,7 +1,7 @@
 """Many texts or lists as one flat array plus ``edges``: item i lies between ``edges[i]`` and ``edges[i + 1]``."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -22,6 +22,27 @@ def owners_of(edges: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(edges) - 1), np.diff(edges))
 
 
+def spread(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in the ranges from ``firsts`` up to ``ends``: its range, and the number."""
+    edges = edges_of(ends - firsts)
+    owners = owners_of(edges)
+    return owners, np.arange(edges[-1]) + (firsts - edges[:-1])[owners]
+
+
+def equal_ranges(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value's occurrences begin and end in a sorted array."""
+    return np.searchsorted(ordered, values), np.searchsorted(ordered, values, "right")
+
+
+def portions(edges: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of whole items with at most ``limit`` elements, or else of a single item."""
+    first = 0
+    while first < len(edges) - 1:
+        end = max(first + 1, int(np.searchsorted(edges, edges[first] + limit, "right")) - 1)
+        yield slice(first, end)
+        first = end
+
+
 def sums_of(values: np.ndarray, edges: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each item's values, 0 for an empty item."""
     sums = np.zeros(len(edges) - 1, dtype)

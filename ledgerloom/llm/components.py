@@ -20,15 +20,20 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     return component_roots(stars).selectExpr("node AS id", "root AS component")
 
 
+def joined(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest relative, when the links between ``ends[0]`` and ``ends[1]`` are added to ``roots``."""
+    roots, ends = roots.copy(), roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _contract(batches: Batches) -> Batches:
     held = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not held:
         return
     nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    yield pa.record_batch({"a": nodes, "b": nodes[roots]})
+    yield pa.record_batch({"a": nodes, "b": nodes[joined(np.arange(len(nodes)), ends)]})

@@ -25,7 +25,7 @@ from ledgerloom.algorithms.joins import matching, skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.llm.arrays import edges_of, flat_bytes, owners_of
-from ledgerloom.llm.jaccard.components import components
+from ledgerloom.llm.components import components
 from ledgerloom.llm.jaccard.filters import Similarity, sufficient_overlap
 from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, frequency_level, ordered_sets
 from ledgerloom.llm.rows import row_key, uniform_lot, unwrapped, wrapped

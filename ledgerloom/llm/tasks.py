@@ -6,11 +6,11 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.llm.arrays import edges_of, portions
 from ledgerloom.session import hadoop_path, work_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -81,14 +81,8 @@ def map_texts(
     return map_batches(rows, lambda batches: (step(part) for part in text_slices(batches, limit)), schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
-    """Runs of whole rows with at most ``limit`` bytes in their non-null ``text``, or else a single row."""
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text") -> Batches:
+    """Runs of whole rows with at most ``limit`` bytes in a non-null column, or else a single row."""
     for batch in batches:
-        edges = np.cumulative_sum(
-            pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, dtype=np.int64, include_initial=True
-        )
-        first = 0
-        while first < batch.num_rows:
-            end = max(first + 1, int(np.searchsorted(edges, edges[first] + limit, "right")) - 1)
-            yield batch.slice(first, end - first)
-            first = end
+        edges = edges_of(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
+        yield from (batch[rows] for rows in portions(edges, limit))

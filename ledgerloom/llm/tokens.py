@@ -2,8 +2,8 @@
 
 import json
 import os
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ ENCODING_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 4096
 
-# Tokenizer steps under which no token reaches across one of the ``_word_cuts``.
+# Tokenizer steps under which no token reaches across one of the ``word_cuts``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -48,6 +48,34 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+class WordMemory:
+    """The results of a function of many words, remembered per word up to ``limit`` bytes."""
+
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array], limit: int = _REMEMBERED_BYTES) -> None:
+        self._work_out, self._limit = work_out, limit
+        self._words = pa.array([], pa.binary())
+        self._results = work_out(self._words)
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        """Each word's result. When memory is full, the half that was met later, and so is rarer, goes."""
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._limit:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+        asked = words.dictionary_encode()
+        asked_as = pc.index_in(self._words, asked.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        slots = np.full(len(asked.dictionary), -1)
+        slots[asked_as[known]] = known
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._learn(asked.dictionary.take(new))
+        return self._results.take(slots).take(asked.indices)
+
+    def _learn(self, words: pa.Array) -> None:
+        results = [self._work_out(words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(words), _WORDS_PER_CALL)]
+        self._words, self._results = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._results, *results])
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -56,73 +84,61 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.by_word = _keeps_tokens_within_words(json.loads(vocabulary))
+        tokenizer = load_tokenizer(vocabulary)
+        self.by_word = keeps_tokens_within_words(json.loads(vocabulary))
         # A special token ends the text before it, so white space in front of one must stay whole.
-        special_starts = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = ~np.isin(np.arange(256), [*_BLANK_STARTS, *special_starts])
-        self._remembered_bytes = remembered_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._special_starts = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        self._memory = WordMemory(lambda words: word_ids(tokenizer, words), remembered_bytes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each text followed by ``end_id``, and the texts' edges among them."""
         content, text_edges = flat_bytes(texts)
-        is_cut = _word_cuts(content, self._starts_word) if self.by_word else np.zeros(len(content) + 1, bool)
-        # What follows a text's last byte belongs to the next text, and must not cause a cut.
-        is_cut[text_edges - 1] = False
-        is_cut[text_edges] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_items(content, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary).take(words.indices)
+        cuts = word_cuts(content, text_edges, self._special_starts) if self.by_word else np.unique(text_edges)
+        encoded = self._memory.recall(binary_items(content, cuts))
         edges = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_edges)]
         ids = np.insert(encoded.flatten().to_numpy(), edges[1:], end_id)
         return ids.astype("<u4", copy=False), edges + np.arange(len(edges))
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When memory is full, the half that was met later, and so is rarer, goes."""
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        slots = np.full(len(words), -1)
-        slots[asked_as[known]] = known
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
-        return self._ids.take(slots)
-
-    def _learn(self, words: pa.Array) -> None:
-        parts = [self._ids]
-        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
-
 
 @lru_cache(maxsize=1)
 def task_encoder(vocabulary: str) -> Encoder:
-    """The worker's encoder, which outlives a task. It stays on the one core that Spark gave the task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """The worker's encoder, which outlives a task."""
     return Encoder(vocabulary)
 
 
-def _word_cuts(content: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """Where a word starts: at the blank before it, around the line feed before it, and at a stop after a letter."""
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads, and stays on the one core that Spark gave the task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word, given as UTF-8."""
+    encodings = tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+
+def word_cuts(content: np.ndarray, text_edges: np.ndarray, special_starts: Sequence[int] = ()) -> np.ndarray:
+    """The edges of words: at the blank before one, around the line feed before one, and at a stop after a letter."""
     is_cut = np.zeros(len(content) + 1, bool)
     here, following = content[:-1], content[1:]
-    before_word = starts_word[following]
+    before_word = np.isin(np.arange(256), [*_BLANK_STARTS, *special_starts], invert=True)[following]
     line_feed = (here == ord("\n")) & before_word
     letter = (here | 0x20) - np.uint8(ord("a")) < 26
     is_cut[:-2] = line_feed | (here == ord(" ")) & before_word
     is_cut[1:-1] |= line_feed | letter & ((following == ord(".")) | (following == ord(",")))
-    return is_cut
+    # What follows a text's last byte belongs to the next text, and must not cause a cut.
+    is_cut[text_edges - 1] = False
+    is_cut[text_edges] = True
+    return np.flatnonzero(is_cut)
+
 
+def keeps_tokens_within_words(rules: dict) -> bool:
+    """Whether no token of a vocabulary with these rules can reach across one of the ``word_cuts``."""
 
-def _keeps_tokens_within_words(rules: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
         return rules[stage].get(members, [rules[stage]]) if rules.get(stage) else []
 

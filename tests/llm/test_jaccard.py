@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import queries, sql
 from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups, similar_pairs
-from ledgerloom.llm.jaccard.components import components
+from ledgerloom.llm.components import components
 from ledgerloom.llm.jaccard.filters import sufficient_overlap, suffix_bound
 from tests.helpers import by_key, frame
 from tests.llm.corpus import ODD_ROWS, assert_sample_matches_sql, documents, prose, texts_of, words
