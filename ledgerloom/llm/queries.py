@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.alignment import align_tokens, count_pairs, describe_alignment
 from ledgerloom.llm.boilerplate import remove_boilerplate
 from ledgerloom.llm.jaccard import near_duplicate_groups
 from ledgerloom.llm.language import fit_languages, identify_languages
@@ -12,6 +13,7 @@ from ledgerloom.llm.pii import bootstrap_tagger, find_personal_data
 from ledgerloom.llm.pii.patterns import PATTERN_KINDS
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.search import quantise, top_k
+from ledgerloom.llm.simhash import simhash_groups
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.tokens import vocabulary_path
 from ledgerloom.llm.urls import filter_urls
@@ -22,6 +24,7 @@ RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 SEQUENCE_LENGTH = 2_048
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 FILE_VOCABULARY, FILE_END_ID = "byte_bpe_50k.json", 0
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 URL_RULES = """
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
@@ -106,3 +109,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links between texts that share three quarters of their five-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group under links of at most four differing bits."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, how usual its links are, and a digest of its groups."""
+    files = (vocabulary_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokens(read_corpus_table(spark, data_dir), *files)
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return describe_alignment(aligned, count_pairs(aligned)).selectExpr("* EXCEPT (groups)", digest)
