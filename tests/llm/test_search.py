@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import queries, sql
-from ledgerloom.llm.search import BlockIndex, quantise, top_k
+from ledgerloom.llm.search import BlockIndex, SearchIndex, build_index, quantise, top_k
 from tests.helpers import frame
 from tests.llm.corpus import assert_sample_matches_sql, with_clashing_columns
 
@@ -33,7 +33,7 @@ def test_results_are_exact_with_ties_copies_and_odd_vectors(spark, block_size, t
     coarse = np.random.default_rng(1).integers(-2, 3, (150, 3)) / 4
     sound = [*enumerate(coarse.tolist()), *((n, [0.5, 0.5, 0.5]) for n in range(150, 230))]
     sound += [(-3, []), (300, [0.7]), (303, [-0.001, 0.0, 0.0, 9.0]), (306, [0.0] * 3), sound[3], sound[151]]
-    unusable = [(900, None), (903, [None, 9.0]), (906, [math.nan]), (909, [math.inf]), (912, [1e30]), (None, [9.0])]
+    unusable = [(900, None), (903, [None, 9.0]), (906, [math.nan]), (909, [math.inf]), (None, [9.0])]
     vectors = embeddings(spark, sound + unusable)
     found = top_k(vectors.where("vec_id % 3 = 0"), vectors, 4, block_size, task_rows)
     assert sorted(found.collect()) == brute_force([row for row in sound if row[0] % 3 == 0], sound, 4)
@@ -45,6 +45,32 @@ def test_fewer_candidates_than_asked_for_and_scores_beyond_double_precision(spar
     assert sorted(top_k(vectors, vectors, 5).collect()) == brute_force(rows, rows, 5)
 
 
+def test_no_finite_vector_is_too_long_unless_its_own_score_is_returned_and_does_not_fit(spark):
+    rows = [(n, [n / 9, -1.0, 1.0]) for n in range(12)] + [(50, [2_000_000.0, 0.5, 1.0])]
+    rows += [(51, [30.0, -1e30, -1e30]), (52, [0.0, 0.0, -1e300])]
+    index = build_index(embeddings(spark, rows), block_size=2, task_rows=5)
+    asked = [row for row in rows if row[0] in (0, 7, 50)]
+    found = sorted(index.search(embeddings(spark, asked), 3).collect())
+    assert found == brute_force(asked, rows, 3) and {50, 51} <= {row.vec_id for row in found}
+    with pytest.raises(Exception, match="query 52 exceeds 64 bits"):
+        index.search(embeddings(spark, rows[-1:]), 1).collect()
+
+
+def test_clustered_queries_are_sent_to_few_shards(spark, monkeypatch):
+    random, routes, sent = np.random.default_rng(4), SearchIndex.routes, []
+    vectors = random.choice(random.normal(0, 1, (30, 32)), 3_000) + random.normal(0, 0.02, (3_000, 32))
+    rows = list(enumerate(vectors.tolist()))
+
+    def watched(*arguments, **options):
+        sent.append(routes(*arguments, **options))
+        return sent[-1]
+
+    monkeypatch.setattr(SearchIndex, "routes", watched)
+    index = build_index(embeddings(spark, rows), task_rows=100)
+    assert sorted(index.search(embeddings(spark, rows[::150]), 5).collect()) == brute_force(rows[::150], rows, 5)
+    assert sent[-1].count() < 0.2 * 20 * index.shards.count()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
     assert top_k(some, none, 5).count() == top_k(none, some, 5).count() == top_k(some, some, 5).count() == 0
