@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,7 +39,7 @@ _START_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+_short_lived: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("short_lived")
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,22 +81,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
     kept = rows.checkpoint()
-    _short_lived.get([]).append(kept)
+    if (made := _short_lived.get(None)) is not None:
+        made.append((rows.sparkSession, checkpoint_folder(kept)))
     return kept
 
 
+def checkpoint_folder(materialised: DataFrame) -> str:
+    """Where ``materialise`` has put these rows."""
+    return materialised._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
 @contextmanager
-def short_lived_checkpoints() -> Iterator[None]:
-    """Remove, when the block ends, the checkpoints that ``materialise`` has made within it on this thread."""
-    made: list[DataFrame] = []
+def short_lived_results() -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``materialise`` and ``written`` have made within it."""
+    made: list[tuple[SparkSession, str]] = []
     outer = _short_lived.set(made)
     try:
         yield
     finally:
         _short_lived.reset(outer)
-        for rows in made:
-            folder = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-            files, path = hadoop_path(rows.sparkSession, folder)
+        for spark, folder in made:
+            files, path = hadoop_path(spark, folder)
             files.delete(path, True)
 
 
@@ -106,10 +111,17 @@ def hadoop_path(spark: SparkSession, address: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def written(rows: DataFrame, purpose: str) -> DataFrame:
+def full_address(spark: SparkSession, address: str) -> str:
+    """An address with the scheme, host and absolute path that Spark takes it to mean."""
+    files, path = hadoop_path(spark, address)
+    return files.makeQualified(path).toString()
+
+
+def written(rows: DataFrame, purpose: str, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder. Readers can skip columns, and Spark knows the size."""
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    _short_lived.get([]).append((rows.sparkSession, folder))
+    rows.write.options(**options or {}).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -122,5 +134,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerloom.jobs.merges import merge_winners
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.rules import require
-from ledgerloom.session import materialise, no_rows, short_lived_checkpoints
+from ledgerloom.session import materialise, no_rows, short_lived_results
 from ledgerloom.sources.store import Store
 
 
@@ -64,7 +64,7 @@ class LiveTable:
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # A stateful stream's own session has adaptive execution off. The union moves the batch to
         # the caller's session, so that joins and writes still adapt to size and skew.
-        with short_lived_checkpoints():
+        with short_lived_results():
             self.apply(no_rows(self.warehouse.spark, batch.schema).union(batch))
         if (number + 1) % self.compact_every == 0:
             for table in (*self.state, self.result):
