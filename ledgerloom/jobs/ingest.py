@@ -10,7 +10,7 @@ from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.filings import candidate_lines, winning_lines
 from ledgerloom.operators.quotes import response_bars, usable_bars, winning_bars
 from ledgerloom.operators.shares import rejected_forms, share_counts
-from ledgerloom.session import side_by_side
+from ledgerloom.session import short_lived_results, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
 from ledgerloom.sources.landed import ARCHIVE_YEAR, REGISTRY, SHARES, STATEMENTS, TICKERS, Feed, Unpacked
@@ -41,6 +41,7 @@ def report_rejected_forms(
     warehouse.set_aside("share_forms", rejected_forms(forms, settings), "source_file || ' ' || company_id", rebuilt)
 
 
+@short_lived_results()
 def ingest_statements(
     files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
 ) -> list[int]:
@@ -58,6 +59,7 @@ def ingest_statements(
     return _logged(STATEMENTS, stale, settings.years)
 
 
+@short_lived_results()
 def ingest_shares(
     files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
 ) -> list[int]:
@@ -97,6 +99,7 @@ def _logged(feed: Feed, rebuilt: Mapping[str, str], years: range) -> list[int]:
     return rebuilt_years
 
 
+@short_lived_results()
 def ingest_registry(files: DataFrame, warehouse: Warehouse) -> None:
     """Store the distinct company and sector pairs of the latest registry files. Bad files are skipped."""
     unpacked = landed.read_latest(files, REGISTRY)

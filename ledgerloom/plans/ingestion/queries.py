@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.algorithms.joins import stacked
+from ledgerloom.analysis.republications import member_changes
 from ledgerloom.jobs import ingest, refresh
 from ledgerloom.operators.filings import FILING_COLUMNS
 from ledgerloom.operators.quotes import QUOTE_COLUMNS
 from ledgerloom.plans.dataset import Dataset
-from ledgerloom.session import side_by_side
+from ledgerloom.session import side_by_side, written
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources import landed
+from ledgerloom.sources import deliveries, landed
 from ledgerloom.sources.landed import SHARES, STATEMENTS
 
 
@@ -44,6 +45,23 @@ def check_filing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.member_checks(landed.read_blocks(files, STATEMENTS), STATEMENTS)
 
 
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every archive ever delivered, with byte ranges, sizes and checksums from its directory alone."""
+    files = Dataset(spark, data_dir).table("landed_files")
+    return stacked(*(landed.inventory(files, feed) for feed in (STATEMENTS, SHARES)))
+
+
+def republished_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members each new copy of an archive added, removed, changed or left alone, without inflating any."""
+    files = Dataset(spark, data_dir).table("landed_files")
+    return member_changes(files, written(archive_inventory(spark, data_dir), "inventory"))
+
+
+def superseded_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered copies that ingestion never opens, as a later one has replaced them, and the bytes they hold."""
+    return deliveries.superseded_copies(Dataset(spark, data_dir).table("landed_files"))
+
+
 def ingest_statement_archives(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

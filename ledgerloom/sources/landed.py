@@ -2,23 +2,27 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import is_blank, normalised, stripped
 from ledgerloom.session import written
-from ledgerloom.sources.unpack import BLOCK_SCHEMA, MEMBER_SCHEMA, UNREADABLE, Packaging
+from ledgerloom.sources.deliveries import chosen_copies, latest_copies
+from ledgerloom.sources.records import fields_of, records_of
+from ledgerloom.sources.unpack import BLOCK_COLUMNS, PART_SCHEMA, UNREADABLE, Packaging
 
 ARCHIVE_YEAR = "try_cast(regexp_extract(file_path, '_([0-9]{4})[.]zip$', 1) AS INT)"
 
-# The number of tasks over which the members of one archive can be spread.
-_LANES = 32
-_MAX_BROADCAST_IDS = 1_000_000
+_PARTS = from_arrow_schema(PART_SCHEMA)
+_INFLATED_BYTES_PER_TASK = 256 << 20
+# Small row groups let many tasks share the text that one of them has inflated.
+_STAGING = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary#text": False}
+_METHODS = "map(0, 'stored', 8, 'deflate', 12, 'bzip2', 14, 'lzma')"
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,9 @@ class Feed:
 
     @property
     def missing_columns(self) -> str:
-        """The expression that lists the required header names that a block's ``header`` lacks."""
+        """The expression that lists the required header names that a block's ``titles`` lack."""
         required = [title for title, column in self.columns.items() if column not in self.optional]
-        return f"array_except({array_of(required)}, header)"
+        return f"array_except({array_of(required)}, titles)"
 
 
 # The file names, encodings and header names of the regulator's files and of the ticker map.
@@ -86,80 +90,115 @@ SHARES = Feed(
 REGISTRY = Feed("registry", Packaging("latin-1", quoted=True), {"CNPJ_CIA": "company_id", "SETOR_ATIV": "sector"})
 TICKERS = Feed(
     "tickers",
-    Packaging("utf-8-sig", quoted=True),
+    Packaging("utf-8", quoted=True),
     {"CNPJ_CIA": "company_id", "TICKER": "ticker", "RAZAO_CVM": "company_name"},
 )
 FEEDS = (STATEMENTS, SHARES, REGISTRY, TICKERS)
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<dataset>/<folder>/<name>`` in the shape of the ``landed_files`` table.
-
-    A file's change time stands for both its times, so a file that is replaced becomes a new copy.
-    """
-    files = spark.read.format("binaryFile").load(f"{root}/*/*/*")
-    return files.selectExpr("*", "substring_index(path, '/', -3) AS file_path").selectExpr(
-        "xxhash64(file_path, modificationTime, length) AS file_id",
-        "substring_index(file_path, '/', 1) AS dataset",
-        "file_path",
-        "convert_timezone('UTC', modificationTime) AS modified_at",
-        "convert_timezone('UTC', modificationTime) AS landed_at",
-        "content AS file_bytes",
-    )
-
-
 def copies_of(landed: DataFrame, feed: Feed) -> DataFrame:
     """Every delivered copy of a feed's files."""
     return landed.where(f"dataset = {literal(feed.dataset)}")
 
 
 def latest_deliveries(landed: DataFrame, feed: Feed) -> DataFrame:
-    """``file_id``, ``file_path`` and ``landed_at`` of each path's last copy. No content is read."""
-    listing = copies_of(landed, feed).select("file_id", "file_path", "landed_at")
-    return best_per_key(listing, ["file_path"], "landed_at DESC, file_id DESC")
+    """The ``latest_copies`` of a feed. No content is read."""
+    return latest_copies(copies_of(landed, feed))
+
 
+def files_to_read(landed: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> DataFrame:
+    """A feed's copies, or those whose ``file_id`` is in ``chosen``, as ``Packaging`` takes them."""
+    copies = copies_of(landed, feed)
+    address = "file_uri" if "file_uri" in landed.columns else "string(NULL) AS file_uri"
+    picked = copies if chosen is None else chosen_copies(copies, chosen)
+    return picked.selectExpr("file_id", "file_path", "file_bytes", address)
 
-def read_blocks(files: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> DataFrame:
-    """Inflate a feed's copies, or those whose ``file_id`` is in ``chosen``, into blocks of records.
 
-    The bytes move once, compressed. That one shuffle both spreads the members of a large archive and
-    serves the join with ``chosen``. The blocks of a damaged archive are still among the result.
+def read_blocks(landed: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> DataFrame:
+    """Inflate the ``files_to_read`` once, into blocks of whole records in the shared folder.
+
+    A small file is inflated where it is scanned, and nothing of it is shuffled. The members of a large one are
+    spread first: as compressed bytes if its row holds it, else as byte ranges that each task fetches for itself.
+    A damaged file has just one row.
     """
-    copies = copies_of(files, feed).select("file_id", "file_path", "file_bytes")
-    members = copies.mapInArrow(feed.packaging.split, from_arrow_schema(MEMBER_SCHEMA))
-    spread = members.selectExpr("*", f"pmod(hash(member), {_LANES}) AS lane").repartition("file_id", "lane")
-    if chosen is not None:
-        lanes = chosen.selectExpr("file_id", f"explode(sequence(0, {_LANES - 1})) AS lane")
-        spread = spread.join(lanes.hint("shuffle_hash"), ["file_id", "lane"])
-    return spread.mapInArrow(feed.packaging.inflate, from_arrow_schema(BLOCK_SCHEMA))
+    opened = files_to_read(landed, feed, chosen).mapInArrow(feed.packaging.open_files, _PARTS)
+    parts = written(opened, feed.dataset, _STAGING)
+    blocks, waiting = parts.where("NOT waiting"), parts.where("waiting")
+    if not waiting.isEmpty():
+        blocks = stacked(blocks, _spread_and_inflate(waiting, feed))
+    return blocks.select(*BLOCK_COLUMNS)
+
+
+def inventory(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Every member of every copy with its byte range, size and checksum, or a ``problem``. Nothing is inflated."""
+    files, is_address = files_to_read(landed, feed), "file_bytes IS NULL AND file_uri IS NOT NULL"
+    held = files.where(f"NOT ({is_address})").mapInArrow(feed.packaging.list_members, _PARTS)
+    return stacked(held, _fetch_directories(files.where(is_address), feed)).selectExpr(
+        *("file_id", "file_path", "member", "wanted IS TRUE AS wanted", f"{_METHODS}[method] AS method"),
+        *("start", "stored_size", "size", "crc", "problem"),
+    )
+
+
+def _fetch_directories(files: DataFrame, feed: Feed) -> DataFrame:
+    """An address is a tiny row that stands for several requests, so the number of tasks is not left to its size."""
+    addresses = files.select("file_id", "file_path", "file_uri").repartition(_least_tasks(files), "file_id")
+    return addresses.mapInArrow(feed.packaging.list_members, _PARTS)
+
+
+def _spread_and_inflate(waiting: DataFrame, feed: Feed) -> DataFrame:
+    listed = written(_fetch_directories(waiting.where("member IS NULL"), feed), "directories")
+    members = stacked(waiting.where("member IS NOT NULL"), listed)
+    count, size = members.selectExpr("count(*)", "coalesce(sum(double(size)), 0)").first()
+    tasks = max(min(count, max(_least_tasks(members), int(size / _INFLATED_BYTES_PER_TASK))), 1)
+    blocks = written(members.repartition(tasks).mapInArrow(feed.packaging.inflate, _PARTS), feed.dataset, _STAGING)
+    # As a table of known size, the damaged files are broadcast while they are few.
+    damaged = written(best_per_key(blocks.where(f"problem = '{UNREADABLE}'"), ["file_id"], "detail"), "damaged")
+    return stacked(skew_join(blocks, damaged.select("file_id"), ["file_id"], "anti"), damaged)
+
+
+def _least_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class Unpacked:
-    """The content of some copies, inflated once into the shared folder, where it serves lines and findings alike."""
+    """The text of some copies in the shared folder, out of which Spark splits lines and findings alike."""
 
     def __init__(self, files: DataFrame, feed: Feed, chosen: DataFrame | None = None) -> None:
         self.feed = feed
-        entries = written(_entries(read_blocks(files, feed, chosen), feed), feed.dataset)
-        self._damaged = entries.where(f"reason = '{UNREADABLE}'")
-        damaged_ids = self._damaged.select("file_id")
-        if damaged_ids.count() <= _MAX_BROADCAST_IDS:
-            damaged_ids = F.broadcast(damaged_ids)
-        self._sound = skew_join(entries, damaged_ids, ["file_id"], "anti")
+        self._blocks = _with_titles(read_blocks(files, feed, chosen), feed)
+        self._readable = self._blocks.where("problem IS NULL AND size(missing) = 0")
+        self._overlong = "size(fields) > width" if feed.rejects_overlong else "false"
 
     def lines(self) -> DataFrame:
         """The raw lines with the feed's columns, their ``file_id``, and their member as ``source_file``."""
-        return self._sound.where("is_line").selectExpr(
-            "file_id", "member AS source_file", *self.feed.columns.values(), *self.feed.flags
+        return self._records.where(f"NOT {self._overlong}").selectExpr(
+            "file_id",
+            "member AS source_file",
+            *aliased({column: _value(self.feed, column) for column in self.feed.columns.values()}),
+            *aliased({flag: f"at_{column} >= 0" for flag, column in self.feed.flags.items()}),
         )
 
     def findings(self) -> DataFrame:
         """Everything that reading skips or cannot use, one row per file, member or line, with the reason."""
-        found = self._sound.where("reason IS NOT NULL").unionByName(best_per_key(self._damaged, ["file_id"], "detail"))
-        return found.select("file_id", "file_path", "member", "reason", "detail")
+        origin = "file_id", "file_path", "member"
+        whole = self._blocks.where("problem IS NOT NULL OR block = 0 AND size(missing) > 0").selectExpr(
+            *origin,
+            "coalesce(problem, 'MISSING_COLUMNS') AS reason",
+            "coalesce(detail, array_join(missing, ', ')) AS detail",
+        )
+        faults = " OR ".join([self._overlong, *(is_blank(_value(self.feed, key)) for key in self.feed.keys)])
+        reason = f"IF({self._overlong}, 'OVERLONG_LINE', 'LINE_WITHOUT_KEY') AS reason"
+        return whole.union(self._records.where(faults).selectExpr(*origin, reason, "array_join(fields, ';') AS detail"))
 
     def any_readable(self) -> bool:
         """Whether some file or member could be read and has the required columns, with or without lines."""
-        return not self._sound.where("is_line OR reason IS NULL").isEmpty()
+        return not self._readable.isEmpty()
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        places = {f"at_{name}": f"int(array_position(titles, '{key}')) - 1" for key, name in self.feed.columns.items()}
+        located = self._readable.selectExpr(*BLOCK_COLUMNS, "size(titles) AS width", *aliased(places))
+        return _split(located, self.feed)
 
 
 def read_latest(landed: DataFrame, feed: Feed) -> Unpacked:
@@ -167,29 +206,17 @@ def read_latest(landed: DataFrame, feed: Feed) -> Unpacked:
     return Unpacked(landed, feed, latest_deliveries(landed, feed))
 
 
-def _entries(blocks: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record, and per file or member without any. Columns that the feed does not name end here."""
-    positions = {f"at_{name}": f"int(array_position(header, '{title}')) - 1" for title, name in feed.columns.items()}
-    located = blocks.selectExpr("*", "size(header) AS width", f"{feed.missing_columns} AS missing", *aliased(positions))
-    records = located.selectExpr("*", "explode_outer(CASE WHEN size(missing) = 0 THEN records END) AS fields")
-    overlong = f"({feed.rejects_overlong} AND size(fields) > width)"
-    keyless = " OR ".join(is_blank(_value(feed, key)) for key in feed.keys) or "false"
-    reason = f"""CASE WHEN problem IS NOT NULL THEN problem
-                      WHEN size(missing) > 0 THEN 'MISSING_COLUMNS'
-                      WHEN fields IS NULL THEN NULL
-                      WHEN {overlong} THEN 'OVERLONG_LINE'
-                      WHEN {keyless} THEN 'LINE_WITHOUT_KEY' END"""
-    judged = records.where("block = 0 OR fields IS NOT NULL").selectExpr("*", f"{reason} AS reason")
-    return judged.selectExpr(
-        "file_id",
-        "file_path",
-        "member",
-        "reason",
-        "IF(reason IS NULL, NULL, coalesce(detail, array_join(fields, ';'), array_join(missing, ', '))) AS detail",
-        f"fields IS NOT NULL AND NOT {overlong} AS is_line",
-        *aliased({column: _value(feed, column) for column in feed.columns.values()}),
-        *aliased({flag: f"at_{column} >= 0" for flag, column in feed.flags.items()}),
-    )
+def _with_titles(blocks: DataFrame, feed: Feed) -> DataFrame:
+    titled = blocks.selectExpr("*", f"{fields_of('header', feed.packaging.quoted)} AS titles")
+    return titled.selectExpr("*", f"{feed.missing_columns} AS missing")
+
+
+def _split(blocks: DataFrame, feed: Feed) -> DataFrame:
+    """One row with the ``fields`` of each record."""
+    quoted = feed.packaging.quoted
+    records = blocks.selectExpr("* EXCEPT (text)", f"explode({records_of('text', quoted)}) AS record")
+    # Out of a generator the fields are split once. As a column they would be split again for each filter on them.
+    return records.where("record != ''").selectExpr("*", f"explode(array({fields_of('record', quoted)})) AS fields")
 
 
 def _value(feed: Feed, column: str) -> str:
@@ -227,21 +254,11 @@ def member_checks(blocks: DataFrame, feed: Feed) -> DataFrame:
 
     An unreadable file has just one row.
     """
-    measured = blocks.where(f"problem IS NULL OR problem = '{UNREADABLE}'").selectExpr(
-        "file_id",
-        "member",
-        f"coalesce(problem, IF(size({feed.missing_columns}) > 0, 'MISSING_COLUMNS', 'OK')) AS status",
-        f"coalesce({feed.missing_columns}, array()) AS missing_columns",
-        "size(records) AS data_lines",
-        "size(filter(records, fields -> size(fields) != size(header))) AS ragged_lines",
-    )
-    members = measured.groupBy("file_id", "member").agg(
-        *named(
-            status="min(status)",
-            missing_columns="max(missing_columns)",
-            data_lines="sum(data_lines)",
-            ragged_lines="sum(ragged_lines)",
-        )
+    titled = _with_titles(blocks.where(f"problem IS NULL OR problem = '{UNREADABLE}'"), feed)
+    headers = titled.where("problem IS NOT NULL OR block = 0").selectExpr(
+        "file_id", "member", "coalesce(problem, IF(size(missing) > 0, 'MISSING_COLUMNS', 'OK')) AS status", "missing"
     )
-    judged = members.selectExpr("*", f"max(status = '{UNREADABLE}') OVER (PARTITION BY file_id) AS damaged")
-    return judged.where(f"status = '{UNREADABLE}' OR NOT damaged").drop("damaged")
+    lines = named(data_lines="count(*)", ragged_lines="count_if(size(fields) != size(titles))")
+    counts = _split(titled, feed).groupBy("file_id", "member").agg(*lines)
+    checks = named(status="min(status)", missing_columns="coalesce(max(missing), array())")
+    return headers.groupBy("file_id", "member").agg(*checks).join(counts, ["file_id", "member"], "left").fillna(0)

@@ -20,7 +20,7 @@ SCHEMAS = {
     "daily_quotes": f"symbol string, quote_time timestamp_ntz, {_BAR}, fetched_at timestamp_ntz",
     "landed_files": """
         file_id bigint, dataset string, file_path string, modified_at timestamp_ntz, landed_at timestamp_ntz,
-        file_bytes binary""",
+        file_bytes binary, file_uri string""",
     "quote_responses": f"""
         request_id bigint, quote_time timestamp_ntz, bars array<struct<symbol string, {_BAR}>>,
         fetched_at timestamp_ntz""",

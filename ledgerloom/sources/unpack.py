@@ -1,11 +1,11 @@
-"""The one step of ingestion that Spark has no built-in for: opening ZIP archives held in a column.
+"""The one step of ingestion that Spark has no built-in for: opening ZIP archives.
 
-An archive is first cut into its members, still compressed, so that Spark can spread them. Each member
-is then inflated once, into bounded blocks of records, and its checksum is tested by that same read.
-Finding columns, checking headers and cleaning values all happen in Spark afterwards.
+An archive's directory tells the byte range of each member, so members can be spread over tasks without
+inflating anything. Each is then streamed once into small blocks of text, and its checksum is tested by
+that same read. Splitting records, finding columns and cleaning values all happen in Spark afterwards.
 """
 
-import csv
+import codecs
 import io
 import lzma
 import re
@@ -15,82 +15,111 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, islice
 from typing import IO
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Shipping this module with the task spares executors an installed copy of the package.
+from ledgerloom.sources.byte_ranges import ByteRange, Storage
+from ledgerloom.sources.records import EndlessRecord, record_blocks
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNREADABLE = "UNREADABLE"
 
-# A ``problem`` is the reason why a file or member gives no records.
-_ORIGIN = {
-    "file_id": pa.int64(),
-    "file_path": pa.string(),
-    "member": pa.string(),
-    "problem": pa.string(),
-    "detail": pa.string(),
-}
-_RECORD = pa.list_(pa.string())
-_ZIP_ENTRY = {"compress_type": pa.int32(), "file_size": pa.int64(), "CRC": pa.int64()}
-
-MEMBER_SCHEMA = pa.schema(_ORIGIN | {"wanted": pa.bool_(), "content": pa.binary()} | _ZIP_ENTRY)
-BLOCK_SCHEMA = pa.schema(_ORIGIN | {"block": pa.int32(), "header": _RECORD, "records": pa.list_(_RECORD)})
-
-_SEPARATOR = ";"
-_BLOCK_BYTES = 1 << 20
-_BLOCK_RECORDS = 10_000
-_END_RECORD = b"PK\x05\x06"
+# A part is a member, a block of a member's text, or a ``problem``: the reason why a file or member gives no text.
+# A member's ``content`` is its stored bytes, unless these are fetched from the ``file_uri``.
+PART_SCHEMA = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_path": pa.string(),
+        "member": pa.string(),
+        "problem": pa.string(),
+        "detail": pa.string(),
+        "block": pa.int64(),
+        "header": pa.string(),
+        "text": pa.string(),
+        "waiting": pa.bool_(),
+        "wanted": pa.bool_(),
+        "method": pa.int32(),
+        "start": pa.int64(),
+        "stored_size": pa.int64(),
+        "size": pa.int64(),
+        "crc": pa.int64(),
+        "file_uri": pa.string(),
+        "content": pa.binary(),
+    }
+)
+BLOCK_COLUMNS = ("file_id", "file_path", "member", "problem", "detail", "block", "header", "text")
+
+_BATCH_BYTES, _BATCH_ROWS = 1 << 20, 4_096
+_FETCH_BYTES = 4 << 20
+_END_RECORD, _END_RECORD_REACH = b"PK\x05\x06", 22 + 0xFFFF
 _LOCAL_HEADER_BYTES = 30
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
+_LARGEST_MEMBER = 1 << 50
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
+    *(EOFError, OSError, OverflowError, RuntimeError, ValueError),
+)
+
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Packaging:
-    """How a dataset's text is delivered.
+    """How a dataset's text is delivered. The three steps take Arrow batches and give ones of ``PART_SCHEMA``.
+
+    A file is a row of ``file_id``, ``file_path``, and either its ``file_bytes`` or their ``file_uri``.
 
     Attributes:
         archive: What precedes ``_<year>.zip`` in an archive's name, or None for a bare CSV file.
         members: The pattern of what precedes ``_<year>.csv`` in the names of its wanted members.
+        small_bytes: Up to this inflated size, a file that came with its bytes is not worth spreading.
     """
 
     encoding: str
     quoted: bool
     archive: str | None = None
     members: str | None = None
-
-    def split(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of (file_id, file_path, file_bytes) into rows of ``MEMBER_SCHEMA``. Nothing is inflated."""
-        members = (
-            {"file_id": file["file_id"], "file_path": file["file_path"]} | member
-            for file in _rows(files)
-            for member in self._members(file["file_path"], file["file_bytes"])
-        )
-        for some in _gathered(members, lambda member: len(member.get("content", b""))):
-            yield pa.RecordBatch.from_pylist(some, MEMBER_SCHEMA)
-
-    def inflate(self, members: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn members into rows of ``BLOCK_SCHEMA``. Damage shows last, so readers must drop its file's other rows."""
-        blocks = (
-            {name: member[name] for name in _ORIGIN} | {"block": 0, "records": pa.array([], _RECORD)} | block
-            for member in _rows(members)
-            for block in self._blocks(member)
-        )
-        return map(_as_batch, _gathered(blocks, lambda block: block["records"].get_total_buffer_size()))
-
-    def _members(self, path: str, content: bytes | None) -> list[dict]:
-        if content is None:
+    small_bytes: int = 16 << 20
+
+    def open_files(self, files: Batches) -> Batches:
+        """Give the blocks of each small file, or its damage. Large ones' members and addresses are left ``waiting``."""
+        return _parts(files, self._open)
+
+    def list_members(self, files: Batches) -> Batches:
+        """Give each file's members without their content. Only directories and member headers are fetched."""
+        return _parts(files, self._members)
+
+    def inflate(self, members: Batches) -> Batches:
+        """Give each member's blocks. Damage shows last, so readers must then drop the file's other rows."""
+        return _parts(members, self._blocks)
+
+    def _open(self, file: dict, storage: Storage) -> Iterable[dict]:
+        if file["file_bytes"] is None and file["file_uri"]:
+            return [{"file_uri": file["file_uri"], "waiting": True}]
+        members = self._members(file, storage)
+        held = (member | {"content": _stored_bytes(file, member)} for member in members)
+        if sum(member.get("size", 0) for member in members) > self.small_bytes:
+            return (member | {"waiting": True} for member in held)
+        blocks = [block for member in held for block in self._blocks(member, storage)]
+        damage = [block for block in blocks if block.get("problem") == UNREADABLE]
+        return [min(damage, key=lambda block: block["detail"])] if damage else blocks
+
+    def _members(self, file: dict, storage: Storage) -> list[dict]:
+        content = file.get("file_bytes")
+        if content is None and not file["file_uri"]:
             return [_unreadable("the download failed")]
-        if self.archive is None:
-            return [{"member": "", "wanted": True, "content": content}]
-        try:
-            members = _compressed_members(content)
-        except _DAMAGE as error:
-            return [_unreadable(f"not a complete ZIP archive: {error}")]
+        address = file["file_uri"] if content is None else None
+        with io.BufferedReader(ByteRange(storage, address)) if address else io.BytesIO(content) as source:
+            try:
+                members = _directory(source) if self.archive else [_whole_file(source)]
+            except _DAMAGE as error:
+                return [_unreadable(f"not a complete ZIP archive: {error}")]
+        located = [member | {"file_uri": address} for member in members]
+        return self._sorted_out(file["file_path"], located) if self.archive else located
+
+    def _sorted_out(self, path: str, members: list[dict]) -> list[dict]:
         expected = f"{self.archive}_<year>.zip"
         dated = re.fullmatch(rf"{self.archive}_([0-9]{{4}})\.zip", path.rpartition("/")[2])
         for member in members:
@@ -100,21 +129,23 @@ class Packaging:
         misnamed = {"member": "", "problem": "UNEXPECTED_ARCHIVE", "detail": f"its name is not {expected}"}
         return members if dated else [*members, misnamed]
 
-    def _blocks(self, member: dict) -> Iterator[dict]:
-        if member["problem"]:
-            yield {}
-        if member["content"] is None:
+    def _blocks(self, member: dict, storage: Storage) -> Iterator[dict]:
+        if member.get("problem"):
+            yield {name: member[name] for name in ("member", "problem", "detail")}
+        if member.get("start") is None:
             return
-        read, newline = (_quoted_records, "") if self.quoted else (_plain_records, "\n")
+        mark = codecs.BOM_UTF8 if self.encoding == "utf-8" else b""
         try:
-            stream = _opened(member)
-            if member["wanted"]:
-                text = io.TextIOWrapper(stream, self.encoding, errors="replace", newline=newline)
-                for number, (header, records) in enumerate(read(text)):
-                    yield {"block": number, "header": header, "records": records}
-            # Reaching the end tests the checksum, also of a member that nobody wants.
-            while stream.read(_BLOCK_BYTES):
-                pass
+            with _opened(member, storage) as stream:
+                blocks = record_blocks(stream, self.quoted, mark) if member["wanted"] else ()
+                for number, texts in enumerate(blocks):
+                    header, text = (raw.decode(self.encoding, "replace") for raw in texts)
+                    yield {"member": member["member"], "block": number, "header": header, "text": text}
+                # Reaching the end tests the checksum, also of a member that nobody wants.
+                while stream.read(io.DEFAULT_BUFFER_SIZE):
+                    pass
+        except EndlessRecord as error:
+            yield _unreadable(f"{error} {member['member']}".strip())
         except _DAMAGE as error:
             yield _unreadable(f"not a complete ZIP archive: {error}")
 
@@ -123,79 +154,60 @@ def _unreadable(detail: str) -> dict:
     return {"member": "", "problem": UNREADABLE, "detail": detail}
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+def _parts(batches: Batches, step: Callable[[dict, Storage], Iterable[dict]]) -> Batches:
+    """What ``step`` makes of each row, in batches of bounded size."""
+    storage, pending, size = Storage(), [], 0
+    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+        for part in step(row, storage):
+            pending.append({"file_id": row["file_id"], "file_path": row["file_path"], "waiting": False} | part)
+            size += sum(len(part.get(name) or "") for name in ("header", "text", "content"))
+            if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(pending, PART_SCHEMA)
+                pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, PART_SCHEMA)
 
 
-def _gathered(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[list[dict]]:
-    """Runs of rows of about a block's size."""
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += size_of(row)
-        if size >= _BLOCK_BYTES or len(pending) >= _BLOCK_RECORDS:
-            yield pending
-            pending, size = [], 0
-    if pending:
-        yield pending
+def _whole_file(source: IO[bytes]) -> dict:
+    size = source.seek(0, io.SEEK_END)
+    return {"member": "", "wanted": True, "method": None, "start": 0, "stored_size": size, "size": size}
 
 
-def _compressed_members(content: bytes) -> list[dict]:
-    """Every member's stored bytes and what is needed to inflate them. Raises unless the directory is sound."""
-    members = []
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _directory(source: IO[bytes]) -> list[dict]:
+    """Every member's range and what is needed to inflate it. Raises unless the directory is sound."""
+    members, length = [], source.seek(0, io.SEEK_END)
+    with zipfile.ZipFile(source) as archive:
         # zipfile stops silently at a damaged directory entry, so the count in the end record is checked too.
-        (announced,) = struct.unpack_from("<H", content, content.rfind(_END_RECORD) + 10)
-        if len(archive.infolist()) < announced:
+        source.seek(max(length - _END_RECORD_REACH, 0))
+        tail = source.read(_END_RECORD_REACH)
+        if len(archive.infolist()) < struct.unpack_from("<H", tail, tail.rfind(_END_RECORD) + 10)[0]:
             raise zipfile.BadZipFile("its directory is incomplete")
         for entry in archive.infolist():
             # Opening a member holds its own header against the directory. That ends with two lengths to skip.
             archive.open(entry).close()
             header_end = entry.header_offset + _LOCAL_HEADER_BYTES
-            start = header_end + sum(struct.unpack_from("<HH", content, header_end - 4))
-            described = {name: getattr(entry, name) for name in _ZIP_ENTRY}
-            stored = content[start : start + entry.compress_size]
-            members.append({"member": entry.filename, "content": stored} | described)
+            source.seek(header_end - 4)
+            start = header_end + sum(struct.unpack("<HH", source.read(4)))
+            if start + entry.compress_size > length or entry.file_size > _LARGEST_MEMBER:
+                raise zipfile.BadZipFile(f"{entry.filename} cannot be as large as announced")
+            sizes = {"start": start, "stored_size": entry.compress_size, "size": entry.file_size}
+            members.append({"member": entry.filename, "method": entry.compress_type, "crc": entry.CRC} | sizes)
     return members
 
 
-def _opened(member: dict) -> IO[bytes]:
-    stored = io.BytesIO(member["content"])
-    if member["compress_type"] is None:
-        return stored
-    entry = zipfile.ZipInfo(member["member"])
-    entry.compress_size = len(member["content"])
-    for name in _ZIP_ENTRY:
-        setattr(entry, name, member[name])
-    return zipfile.ZipExtFile(stored, "r", entry)
-
-
-def _plain_records(text: IO[str]) -> Iterator[tuple[list[str], pa.Array]]:
-    """Blocks of the non-empty lines of a text whose quotes mean nothing; always at least one block."""
-    header = text.readline().removesuffix("\n").removesuffix("\r").split(_SEPARATOR)
-    while True:
-        chunk = text.read(_BLOCK_BYTES) + text.readline()
-        lines = pa.array(filter(None, chunk.replace("\r\n", "\n").split("\n")), pa.string())
-        yield header, pc.split_pattern(lines, _SEPARATOR)
-        if len(chunk) < _BLOCK_BYTES:
-            return
-
-
-def _quoted_records(text: IO[str]) -> Iterator[tuple[list[str], pa.Array]]:
-    """Blocks of records whose fields may hold separators and line breaks; always at least one block."""
-    csv.field_size_limit(2**31 - 1)
-    reader = filter(None, csv.reader(text, delimiter=_SEPARATOR))
-    header = next(reader, [])
-    while True:
-        records = list(islice(reader, _BLOCK_RECORDS))
-        yield header, pa.array(records, _RECORD)
-        if len(records) < _BLOCK_RECORDS:
-            return
+def _stored_bytes(file: dict, member: dict) -> bytes | None:
+    return file["file_bytes"][member["start"] : member["start"] + member["stored_size"]] if "start" in member else None
 
 
-def _as_batch(blocks: list[dict]) -> pa.RecordBatch:
-    """One batch for many blocks, without taking their records out of Arrow."""
-    records = [block.pop("records") for block in blocks]
-    ends = pa.array(accumulate(map(len, records), initial=0), pa.int32())
-    described = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA).drop_columns("records")
-    return described.append_column("records", pa.ListArray.from_arrays(ends, pa.concat_arrays(records)))
+def _opened(member: dict, storage: Storage) -> IO[bytes]:
+    if member["file_uri"]:
+        fetched = ByteRange(storage, member["file_uri"], member["start"], member["stored_size"])
+        stored = io.BufferedReader(fetched, _FETCH_BYTES)
+    else:
+        stored = io.BytesIO(member["content"])
+    if member["method"] is None:
+        return stored
+    entry = zipfile.ZipInfo(member["member"])
+    entry.compress_type, entry.compress_size = member["method"], member["stored_size"]
+    entry.file_size, entry.CRC = member["size"], member["crc"]
+    return zipfile.ZipExtFile(stored, "r", entry, close_fileobj=True)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerloom.plans.catalogue import all_queries
-from ledgerloom.sources.landed import STATEMENTS, latest_deliveries, read_blocks
+from ledgerloom.sources.landed import STATEMENTS, files_to_read, latest_deliveries, read_latest
 from ledgerloom.sources.tables import read_table
 from tests.builders import data_folder, line, listing
 from tests.helpers import data_dir
@@ -55,11 +55,11 @@ def test_valuation_reads_each_table_once_and_moves_the_wide_rows_once(spark, clu
     assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5
 
 
-def test_archive_bytes_cross_one_shuffle_and_inflated_text_none(spark, cluster_plans):
+def test_neither_the_bytes_nor_the_text_of_small_archives_cross_a_shuffle(spark, cluster_plans):
     files = read_table(spark, data_dir("sf0.001"), "landed_files")
-    moved = distinct_shuffles(read_blocks(files, STATEMENTS, latest_deliveries(files, STATEMENTS)))
-    assert [{"file_bytes", "content", "records"} & set(columns) for columns in moved].count(set()) == len(moved) - 1
-    assert any("content" in columns and "lane" in columns for columns in moved)
+    unpacked = read_latest(files, STATEMENTS)
+    chosen = files_to_read(files, STATEMENTS, latest_deliveries(files, STATEMENTS))
+    assert [distinct_shuffles(rows) for rows in (chosen, unpacked.lines(), unpacked.findings())] == [[], [], []]
 
 
 def test_unlisted_companies_are_dropped_before_the_lines_are_shuffled_while_the_map_is_small(spark):

@@ -1,42 +1,69 @@
 """No delivered bytes may crash a task or give half an archive. The damage here is made up at random."""
 
+import io
 import random
+import tracemalloc
 import zipfile
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 
-from ledgerloom.sources.landed import REGISTRY, STATEMENTS, TICKERS
-from tests.builders import STATEMENT_HEADER, zipped
+from ledgerloom.sources import byte_ranges, records
+from ledgerloom.sources.landed import REGISTRY, SHARES, STATEMENTS, TICKERS
+from tests.builders import SHARE_HEADER, STATEMENT_HEADER, zipped
 
-MEMBERS = {f"dfp_cia_aberta_{doc}_con_2020.csv": f"{STATEMENT_HEADER}\nA;1;ÚLTIMO;1;x;5;MIL" for doc in ("BPA", "DRE")}
+LINE = "A;1;ÚLTIMO;1;x;5;MIL"
+MEMBERS = {f"dfp_cia_aberta_{doc}_con_2020.csv": f"{STATEMENT_HEADER}\n{LINE}" for doc in ("BPA", "DRE")}
 
 
-def unpacked(feed, content):
-    file = {"file_id": 1, "file_path": "dfp_cia_aberta_2020.zip", "file_bytes": bytes(content)}
-    batches = feed.packaging.inflate(feed.packaging.split([pa.RecordBatch.from_pylist([file])]))
-    return [block for batch in batches for block in batch.to_pylist()]
+def delivered(feed, content=None, address=None):
+    file = {"file_id": 1, "file_path": f"{feed.packaging.archive}_2020.zip", "file_bytes": content, "file_uri": address}
+    return [pa.RecordBatch.from_pylist([file])]
 
 
-def test_an_archive_cut_off_anywhere_is_unreadable():
+def rows_of(batches):
+    return [row for batch in batches for row in batch.to_pylist()]
+
+
+def by_range(feed, path):
+    return feed.packaging.inflate(feed.packaging.list_members(delivered(feed, address=f"file:{path}")))
+
+
+@pytest.fixture(params=["at once", "by member", "by range"])
+def unpacked(request, tmp_path):
+    """Each of the three ways in which a file's bytes become blocks."""
+
+    def blocks(feed, content):
+        if request.param == "by range":
+            (tmp_path / "a file #1?").write_bytes(bytes(content))
+            return rows_of(by_range(feed, tmp_path / "a file #1?"))
+        packaging = feed.packaging if request.param == "at once" else replace(feed.packaging, small_bytes=-1)
+        parts = list(packaging.open_files(delivered(feed, bytes(content))))
+        return rows_of(packaging.inflate(parts) if rows_of(parts)[0]["waiting"] else parts)
+
+    return blocks
+
+
+def test_an_archive_cut_off_anywhere_is_unreadable(unpacked):
     whole = zipped(MEMBERS)
     for length in range(len(whole)):
         (block,) = unpacked(STATEMENTS, whole[:length])
-        assert block["problem"] == "UNREADABLE" and not block["records"]
+        assert block["problem"] == "UNREADABLE" and not block["text"]
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_a_damaged_archive_gives_its_true_lines_or_is_marked_unreadable(method):
+def test_a_damaged_archive_gives_its_true_lines_or_is_marked_unreadable(unpacked, method):
     chance, whole = random.Random(method), zipped(MEMBERS, method)
     for _ in range(1500):
         damaged = bytearray(whole)
         damaged[chance.randrange(len(whole))] = chance.randrange(256)
         blocks = unpacked(STATEMENTS, damaged)
         if not any(block["problem"] == "UNREADABLE" for block in blocks):
-            assert [block["records"] for block in blocks] == [[["A", "1", "ÚLTIMO", "1", "x", "5", "MIL"]]] * 2
+            assert [(block["header"], block["text"]) for block in blocks] == [(STATEMENT_HEADER, LINE)] * 2
 
 
-def test_each_member_is_inflated_once(monkeypatch):
+def test_each_member_is_inflated_once(unpacked, monkeypatch):
     inflated, checksum = [], zipfile.ZipExtFile._update_crc
     whole = zipped(MEMBERS | {"readme.txt": "unwanted"})
 
@@ -50,7 +77,59 @@ def test_each_member_is_inflated_once(monkeypatch):
 
 
 @pytest.mark.parametrize("feed", [REGISTRY, TICKERS])
-def test_any_bytes_can_be_read_as_quoted_text(feed):
+def test_any_bytes_can_be_read_as_quoted_text(unpacked, feed):
     chance = random.Random(1)
     for _ in range(1000):
         assert len(unpacked(feed, chance.choices(b'a;"\r\n\x00\xe7\xff', k=chance.randrange(30)))) == 1
+
+
+def test_a_byte_order_mark_is_no_part_of_a_quoted_header(unpacked):
+    (block,) = unpacked(TICKERS, '\ufeff"a\nb";c\n1;2\n'.encode())
+    assert (block["header"], block["text"]) == ('"a\nb";c', "\n1;2\n")
+
+
+def test_a_quote_that_never_closes_is_reported_before_it_fills_the_memory(unpacked, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 1 << 20)
+    text = f'{SHARE_HEADER}\nA;1;"Capital;5\n' + "B;1;Capital;5\n" * 200_000
+    last = unpacked(SHARES, zipped({"fre_cia_aberta_capital_social_2020.csv": text}))[-1]
+    assert last["problem"] == "UNREADABLE" and "a record goes on" in last["detail"]
+
+
+def test_a_directory_is_read_without_the_members(tmp_path, monkeypatch):
+    (tmp_path / "archive").write_bytes(zipped(dict.fromkeys(MEMBERS, "x" * 5_000_000), zipfile.ZIP_STORED))
+    fetched, fetch = [], byte_ranges.ByteRange.readinto
+
+    def counting(source, buffer):
+        fetched.append(fetch(source, buffer))
+        return fetched[-1]
+
+    monkeypatch.setattr(byte_ranges.ByteRange, "readinto", counting)
+    members = rows_of(STATEMENTS.packaging.list_members(delivered(STATEMENTS, address=f"file://{tmp_path}/archive")))
+    assert [(member["size"], member["content"]) for member in members] == [(5_000_000, None)] * 2
+    assert sum(fetched) < 20 * io.DEFAULT_BUFFER_SIZE
+
+
+@pytest.mark.parametrize(
+    ("feed", "member", "record"),
+    [
+        (STATEMENTS, "dfp_cia_aberta_BPA_con_2020.csv", LINE),
+        (SHARES, "fre_cia_aberta_capital_social_2020.csv", f'A;1;"{"two words " * 20}\nand a line";5'),
+    ],
+)
+def test_a_large_member_is_streamed_in_bounded_memory(tmp_path, feed, member, record):
+    stretch = f"{record}\n".encode("latin-1") * (1_000_000 // len(record))
+    with zipfile.ZipFile(tmp_path / "archive", "w", zipfile.ZIP_DEFLATED) as archive, archive.open(member, "w") as text:
+        text.write(b"header\n")
+        for _ in range(100):
+            text.write(stretch)
+    tracemalloc.start()
+    count = sum(text.count(record) for batch in by_range(feed, tmp_path / "archive") for text in batch["text"].tolist())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 100 * (1_000_000 // len(record)) and peak < 12_000_000
+
+
+@pytest.mark.parametrize("address", ["file:/no/such/archive.zip", "unknown://host/archive.zip", "/no/scheme.zip"])
+def test_a_file_that_cannot_be_fetched_is_not_taken_for_a_damaged_one(address):
+    with pytest.raises(byte_ranges.StorageError):
+        rows_of(STATEMENTS.packaging.list_members(delivered(STATEMENTS, address=address)))
