@@ -41,3 +41,8 @@ def aliased(formulas: Mapping[str, str]) -> list[str]:
 def named(**formulas: str) -> list[Column]:
     """Named columns for the calls that accept no expression text, such as ``agg``."""
     return [F.expr(item) for item in aliased(formulas)]
+
+
+def table_fingerprint(*values: str) -> str:
+    """The aggregate that is the same for two tables just if they have the same values, in any order of rows."""
+    return f"count(*) || ':' || coalesce(sum(CAST(xxhash64({', '.join(values)}) AS DECIMAL(28))), 0)"

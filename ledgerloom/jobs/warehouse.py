@@ -67,7 +67,7 @@ class Warehouse:
     @property
     def reports(self) -> ReportFolder:
         """The published CSV reports."""
-        return ReportFolder(self.spark, f"{self.root}/reports")
+        return ReportFolder(self.spark, f"{self.root}/reports", self._made)
 
     def rejects(self, name: str) -> Store:
         """What one step has set aside, by the ``year`` of its file. Files without a year have year 0."""

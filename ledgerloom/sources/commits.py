@@ -7,6 +7,7 @@ tells readers which folders are current. Of two overlapping writers, the one tha
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,10 @@ class Commits:
 
     def latest(self) -> Version:
         """The last finished write."""
-        number = self._last_number()
+        return self.version(self._last_number())
+
+    def version(self, number: int) -> Version:
+        """The write with that number."""
         return Version(number, self.read_json(_commit_file(number)) if number else {})
 
     def new_revision(self, after: int) -> str:
@@ -77,10 +81,13 @@ class Commits:
         matches = self._files.globStatus(self._below(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def remove_if_own(self, folder: str) -> None:
-        """Remove a revision folder, or a folder in it, if this run made that revision."""
-        if f"{self.root}/{folder.split('/')[0]}" in self._made:
-            self._files.delete(self._below(folder), True)
+    def remove_own(self, unused: Iterable[str], in_use: Iterable[str]) -> None:
+        """Remove the unused folders whose revision this run made, and such a revision whole if none of it is in use."""
+        needed = {folder.split("/")[0] for folder in in_use}
+        for folder in unused:
+            revision = folder.split("/")[0]
+            if f"{self.root}/{revision}" in self._made:
+                self._files.delete(self._below(folder if revision in needed else revision), True)
 
     def _below(self, name: str) -> Any:
         return self._path(f"{self.root}/{name}")

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import rounded
-from ledgerloom.functions.sql import aliased, array_of, named
+from ledgerloom.functions.sql import aliased, array_of, named, table_fingerprint
 from ledgerloom.operators.quality import SEVERITIES
+from ledgerloom.rules import require
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.commits import Commits
+from ledgerloom.sources.commits import Commits, revision_number
 
 ROW_ORDER = {
     "panel": ("category", "ticker", "year"),
     "snapshot": ("ticker",),
     "quality": (f"-array_position({array_of(SEVERITIES)}, severity)", "ticker"),
 }
+YEAR_COLUMNS = {"panel": "year", "snapshot": "fiscal_year", "quality": "last_filing_year"}
 
 _SUMMARY = "summary.json"
 _DIALECT = {
@@ -35,12 +37,15 @@ class ReportFolder:
     """The reports under ``root``.
 
     Each publication replaces the one before as a whole: readers never see a half-written report,
-    nor an old snapshot beside a new panel.
+    nor an old snapshot beside a new panel. A report that would print as before keeps its files.
+
+    Args:
+        made: See ``Commits``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, made: set[str] | None = None) -> None:
         self._spark = spark
-        self._commits = Commits(spark, root)
+        self._commits = Commits(spark, root, made)
 
     def publish(
         self,
@@ -51,55 +56,113 @@ class ReportFolder:
     ) -> None:
         """Write reports named as in ``ROW_ORDER``, withdrawing all others unless ``keep_others`` is set.
 
-        A large report spans several files, whose names sort in row order. Sorting reads a report
-        twice, so pass materialised ones. What ``summarise`` returns is published with them, as JSON.
+        A large report spans several files, whose names sort in row order. A report is read several times,
+        so pass materialised ones. What ``summarise`` returns is published with them, as JSON. If nothing
+        differs from the current publication, that one stands and nothing is written.
         """
         number, current = self._commits.latest()
         revision = self._commits.new_revision(number)
-        writes = [
-            partial(_write_csv, rows, ROW_ORDER[name], f"{self._commits.root}/{revision}/{name}", decimals)
-            for name, rows in reports.items()
-        ]
-        if summarise:
-            writes.append(lambda: self._commits.write_json(f"{revision}/{_SUMMARY}", summarise()))
-        side_by_side(self._spark, *writes)
-        written = {name: {"revision": revision, "columns": rows.columns} for name, rows in reports.items()}
-        self._commits.commit((current if keep_others else {}) | written, number)
+
+        def entry(name: str, rows: DataFrame) -> dict:
+            write = partial(_write_csv, rows, ROW_ORDER[name], f"{self._commits.root}/{revision}/{name}", decimals)
+            measure = partial(_printed_fingerprint, rows, decimals)
+            if (last := current.get(name)) is None:
+                fingerprint, _ = side_by_side(self._spark, measure, write)
+            elif (fingerprint := measure(), rows.columns) == (last.get("fingerprint"), last["columns"]):
+                return last
+            else:
+                write()
+            return {"revision": revision, "columns": rows.columns, "fingerprint": fingerprint}
+
+        steps = [partial(entry, name, rows) for name, rows in reports.items()]
+        summary, *entries = side_by_side(self._spark, summarise or dict, *steps)
+        publication = (current if keep_others else {}) | dict(zip(reports, entries))
+        if summarise and _SUMMARY in current and summary == self.summary():
+            publication[_SUMMARY] = current[_SUMMARY]
+        elif summarise:
+            self._commits.write_json(f"{revision}/{_SUMMARY}", summary)
+            publication[_SUMMARY] = {"revision": revision}
+        if publication != current:
+            self._commits.commit(publication, number)
 
     def summary(self) -> dict:
-        """The panel audit and row counts of the run that published the current panel."""
-        return self._commits.read_json(f"{self._current()['panel']['revision']}/{_SUMMARY}")
+        """The panel audit and row counts of the last whole run."""
+        current = self._commits.latest().record
+        return self._commits.read_json(f"{(current.get(_SUMMARY) or current['panel'])['revision']}/{_SUMMARY}")
 
     def paths(self) -> dict[str, str]:
         """The folder of each current report."""
         return {name: f"{self._commits.root}/{entry['revision']}/{name}" for name, entry in self._current().items()}
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced and unfinished reports, for the owner's retention job."""
-        found = (folder for name in ROW_ORDER for folder in self._commits.folders(f"revision=*/{name}"))
-        return sorted({f"{self._commits.root}/{folder}" for folder in found} - set(self.paths().values()))
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The report folders that neither the last ``keep`` publications nor one in progress can use."""
+        unused, _ = self._sorted_out(keep)
+        return [f"{self._commits.root}/{folder}" for folder in unused if not folder.endswith(_SUMMARY)]
+
+    def retire(self, keep: int) -> list[str]:
+        """Remove the ``superseded_folders`` that this run wrote, and return the others."""
+        self._commits.remove_own(*self._sorted_out(keep))
+        return self.superseded_folders(keep)
+
+    def current_rows(self, name: str) -> DataFrame:
+        """A current report as printed, all text."""
+        return self._printed_rows(name, self.paths()[name])
+
+    def held_rows(self, name: str) -> DataFrame:
+        """The rows of all files of a current report's name, the superseded ones included."""
+        return self._printed_rows(name, f"{self._commits.root}/revision=*/{name}")
 
     def read(self, name: str) -> DataFrame:
-        """A current report as printed, all text, with each row's ``position`` from 1."""
-        path, columns = self.paths()[name], self._current()[name]["columns"]
-        reader = self._spark.read.schema(", ".join(f"`{column}` string" for column in columns))
-        rows = reader.options(**_DIALECT, multiLine=True).csv(path)
+        """The ``current_rows`` with each one's ``position`` from 1."""
+        rows = self.current_rows(name)
         # A multi-line file is read by one task from top to bottom, so ids rise with its lines.
         lines = rows.selectExpr("*", "_metadata.file_name AS file", "monotonically_increasing_id() AS line")
         sizes = rows.selectExpr("_metadata.file_name AS file").groupBy("file").agg(*named(size="count(*)"))
         # This window sees one row per file.
         starts = sizes.selectExpr("file", "sum(size) OVER (ORDER BY file) - size AS start")
         numbered = lines.selectExpr("*", "row_number() OVER (PARTITION BY file ORDER BY line) AS in_file")
-        return numbered.join(starts, "file").selectExpr("start + in_file AS position", *columns)
+        return numbered.join(starts, "file").selectExpr("start + in_file AS position", *rows.columns)
 
     def _current(self) -> dict[str, dict]:
-        return self._commits.latest().record
+        return {name: entry for name, entry in self._commits.latest().record.items() if name in ROW_ORDER}
+
+    def _printed_rows(self, name: str, path: str) -> DataFrame:
+        reader = self._spark.read.schema(", ".join(f"`{column}` string" for column in self._current()[name]["columns"]))
+        return reader.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path)
+
+    def _sorted_out(self, keep: int) -> tuple[list[str], set[str]]:
+        """What the last ``keep`` publications do not use, and what they do."""
+        require(keep > 0, "at least one publication must be kept")
+        last = self._commits.latest().number
+        kept = (self._commits.version(number).record for number in range(max(last - keep, 0) + 1, last + 1))
+        in_use = {f"{entry['revision']}/{name}" for record in kept for name, entry in record.items()}
+        found = {path for name in (*ROW_ORDER, _SUMMARY) for path in self._commits.folders(f"revision=*/{name}")}
+        return sorted(path for path in found - in_use if revision_number(path) <= last), in_use
+
+
+def _printed_fingerprint(rows: DataFrame, decimals: int) -> str:
+    """It is blind to the digits that are not printed, in which sums differ from run to run. No figure rounds to 0.5."""
+    figure = f"coalesce(IF(abs(figure) < {2**53}D, rint(figure * 1E{decimals}D), figure), 0.5D)"
+    others = (f"coalesce(string(`{name}`), '')" for name, kind in rows.dtypes if kind != "double")
+    return rows.selectExpr(table_fingerprint(str(decimals), _each_figure(rows, figure), *others)).collect()[0][0]
 
 
 def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int) -> None:
-    printed = {name: _fixed_point(name, decimals) if kind == "double" else name for name, kind in rows.dtypes}
+    figures = {name: f"_printed[{place}]" for place, name in enumerate(_figures(rows))}
     ordered = rows.orderBy(*map(F.expr, order))
-    ordered.selectExpr(*aliased(printed)).write.options(**_DIALECT).csv(path)
+    printed = ordered.selectExpr("*", f"{_each_figure(rows, _fixed_point('figure', decimals))} AS _printed")
+    columns = aliased({name: figures.get(name, f"`{name}`") for name in rows.columns})
+    printed.selectExpr(*columns).write.options(**_DIALECT).csv(path)
+
+
+def _figures(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "double"]
+
+
+def _each_figure(rows: DataFrame, formula: str) -> str:
+    """One formula over an array of all doubles. Spelt out for eighty columns, it would be too large to compile."""
+    figures = ", ".join(f"`{name}`" for name in _figures(rows))
+    return f"transform(CAST(array({figures}) AS ARRAY<DOUBLE>), figure -> {formula})"
 
 
 def _fixed_point(column: str, decimals: int) -> str:

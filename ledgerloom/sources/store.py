@@ -3,26 +3,29 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.algorithms.joins import key_bytes, matching
 from ledgerloom.algorithms.winners import best_per_key
-from ledgerloom.functions.sql import aliased, named
+from ledgerloom.functions.sql import aliased, named, table_fingerprint
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, no_rows
 from ledgerloom.sources.commits import Commits, Version, revision_number
 
 State = dict[str, Any]
 
+_NOTHING = Version(0, {})
+
 
 class Store:
     """A table under ``root``, laid out as ``revision=…/year=…``, or ``revision=…/year=…/bucket=…``.
 
     A partition has one revision with all its rows, and may have later ones with changed and withdrawn
     rows only. Readers take each key's last row, until ``compact`` folds the changes in. Written files
-    never change, so until then a DataFrame from ``read`` keeps showing the table as it was.
+    never change, so until then a DataFrame from ``read`` keeps showing the table as it was. A partition
+    that is rebuilt with the rows that it had keeps its files, so a rerun takes no more space.
 
     Args:
         owner: The column that sorts the files, and whose hash splits a year further.
@@ -69,16 +72,15 @@ class Store:
 
     def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None, unless_empty: bool = False) -> None:
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave a stored table as it is."""
-        self._start(self._commits.latest().number, rows, notes or {}, unless_empty)
+        self._start(self._commits.latest(), rows, notes or {}, unless_empty)
 
     def replace_years(self, rows: DataFrame, years: Iterable[int], notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows``, which all lie in ``years``, the content of these years, and keep the others."""
         if not self.exists():
-            self._start(0, rows, notes or {})
+            self._start(_NOTHING, rows, notes or {})
             return
         version = self._version()
-        version.record["notes"].update(notes or {})
-        self._swap(version, _partitions_of(version.record, years), rows)
+        self._swap(version, _partitions_of(version.record, years), rows, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their ``key``. Only differences are written, if there are any.
@@ -88,7 +90,7 @@ class Store:
         two names the rows that go is read repeatedly, so materialise it.
         """
         if not self.exists():
-            self._start(0, rows, {})
+            self._start(_NOTHING, rows, {})
             return
         version = self._version()
         outgoing = (rows, key) if replacing is None else (replacing, replacing.columns)
@@ -104,7 +106,7 @@ class Store:
         The key is as for ``upsert``. The rivals are read repeatedly, so pass materialised ones.
         """
         if not self.exists():
-            self._start(0, rivals, {})
+            self._start(_NOTHING, rivals, {})
             return
         version = self._version()
         stored = self._matching(version.record, rivals, key)
@@ -125,10 +127,7 @@ class Store:
     def remove_superseded(self) -> None:
         """Remove the ``superseded_folders`` that this run wrote. The others stay for the owner's retention job."""
         version = self._version()
-        revisions_in_use = {folder.split("/")[0] for folder in _current_folders(version.record)}
-        for folder in self._superseded(version):
-            revision = folder.split("/")[0]
-            self._commits.remove_if_own(folder if revision in revisions_in_use else revision)
+        self._commits.remove_own(self._superseded(version), _current_folders(version.record))
 
     def held_rows(self) -> DataFrame:
         """The rows of all data files, the superseded ones included."""
@@ -174,7 +173,7 @@ class Store:
         owner, layout = state["owner"], state["layout"]
         extent = F.min(owner).alias("low"), F.max(owner).alias("high"), key_bytes(on).alias("size")
         places = wanted.groupBy(*named(**layout)).agg(*extent).collect()
-        stored = self._scan(state, {"/".join(f"{name}={place[name]}" for name in layout) for place in places})
+        stored = self._scan(state, {_folder(place, layout) for place in places})
         if not places:
             return stored
         in_range = F.col(owner).between(min(place.low for place in places), max(place.high for place in places))
@@ -189,22 +188,47 @@ class Store:
         writer = placed.sortWithinPartitions(*layout, version.record["owner"]).write.partitionBy(*layout)
         writer.parquet(f"{self._commits.root}/{revision}", compression="zstd")
         written = self._commits.folders(_glob(revision, layout))
+        if not written:
+            self._commits.remove_own([revision], ())
         return {folder.removeprefix(f"{revision}/"): revision for folder in written}
 
-    def _start(self, after: int, rows: DataFrame, notes: Mapping[str, str], unless_empty: bool = False) -> None:
-        state = {"schema": rows.schema.jsonValue(), "layout": self._layout, "owner": self._owner, "notes": dict(notes)}
-        written = self._write(Version(after, state), rows)
-        if written or not (unless_empty and after):
-            self._commits.commit(state | {"partitions": written}, after)
-
-    def _swap(self, version: Version, outgoing: Collection[str], rows: DataFrame) -> None:
+    def _without_repeats(self, state: State, written: dict[str, str]) -> dict[str, str]:
+        """Take back the written partitions that have the rows of those in ``state``, and name these in their place."""
+        stored = {name: old for name, old in state["partitions"].items() if name not in state.get("changes", {})}
+        rivals = {name: (f"{stored[name]}/{name}", f"{new}/{name}") for name, new in written.items() if name in stored}
+        if not rivals:
+            return written
+        layout, rows = state["layout"], self._files(state, [folder for pair in rivals.values() for folder in pair])
+        # A hash passes over nulls, so the printed row is hashed as well.
+        row = f"struct({', '.join(f'`{name}`' for name in rows.columns[:-2])})"
+        found = rows.groupBy("revision", *named(**layout)).agg(*named(mark=table_fingerprint(row, f"string({row})")))
+        marks = {_folder(place, ["revision", *layout]): place.mark for place in found.collect()}
+        repeated = {name: stored[name] for name, (old, new) in rivals.items() if marks.get(old, "") == marks.get(new)}
+        kept = {f"{revision}/{name}" for name, revision in written.items() if name not in repeated}
+        self._commits.remove_own([rivals[name][1] for name in repeated], kept)
+        return written | repeated
+
+    def _start(self, last: Version, rows: DataFrame, notes: Mapping[str, str], unless_empty: bool = False) -> None:
+        state = {"schema": rows.schema.toNullable().jsonValue(), "layout": self._layout, "owner": self._owner}
+        written = self._write(Version(last.number, state), rows)
+        if all(last.record.get(name) == value for name, value in state.items()):
+            written = self._without_repeats(last.record, written)
+        state |= {"notes": dict(notes), "partitions": written, "changes": {}}
+        if state != last.record and (written or not (unless_empty and last.number)):
+            self._commits.commit(state, last.number)
+
+    def _swap(
+        self, version: Version, outgoing: Collection[str], rows: DataFrame, notes: Mapping[str, str] | None = None
+    ) -> None:
         number, state = version
         partitions, changes = (
             {name: revisions for name, revisions in state[kind].items() if name not in outgoing}
             for kind in ("partitions", "changes")
         )
-        partitions |= self._write(version, rows)
-        self._commits.commit(state | {"partitions": partitions, "changes": changes}, number)
+        partitions |= self._without_repeats(state, self._write(version, rows))
+        swapped = state | {"partitions": partitions, "changes": changes, "notes": state["notes"] | dict(notes or {})}
+        if swapped != state:
+            self._commits.commit(swapped, number)
 
     def _append(self, version: Version, key: Sequence[str], rows: DataFrame) -> None:
         number, state = version
@@ -220,6 +244,10 @@ class Store:
         self._commits.commit(state | {"key": list(key)}, number)
 
 
+def _folder(place: Row, levels: Iterable[str]) -> str:
+    return "/".join(f"{name}={place[name]}" for name in levels)
+
+
 def _glob(revision: str, layout: Iterable[str]) -> str:
     return "/".join([revision, *(f"{name}=*" for name in layout)])
 

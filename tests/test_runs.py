@@ -1,6 +1,7 @@
 """The published files, the entry points and the command line."""
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -59,6 +60,23 @@ def test_fields_are_printed_for_spreadsheets(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("decimals", [0, 2, 6])
+def test_a_report_as_wide_as_the_panel_compiles_and_prints_each_figure(spark, warehouse, configure, decimals):
+    configure({"spark.sql.codegen.fallback": "false", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
+    chance, unit = random.Random(decimals), 10**decimals
+    rows = [(f"T{n}", *(chance.uniform(-1, 1) * 10 ** chance.randrange(-3, 9) for _ in range(82))) for n in range(9)]
+    schema = ", ".join(["ticker string", *(f"figure_{number} double" for number in range(82))])
+    warehouse.reports.publish({"snapshot": materialise(frame(spark, schema, rows))}, decimals)
+    expected = [[name, *(f"{round(value * unit) / unit:.{decimals}f}" for value in values)] for name, *values in rows]
+    assert [list(row.values()) for row in published(warehouse, "snapshot")] == expected
+
+
+def test_a_full_run_needs_no_fallback_from_generated_code(spark, warehouse, configure):
+    configure({"spark.sql.codegen.fallback": "false"})
+    full_run_from_tables(spark, data_dir("sf0.001"), output_dir=warehouse.root)
+    assert len(published(warehouse, "panel")[0]) == 83
+
+
 def test_order_and_positions_run_on_across_files(spark, warehouse, cluster_plans):
     tickers = [f"T{n:03d}" for n in range(200)]
     warehouse.reports.publish({"snapshot": frame(spark, "ticker string", [(ticker,) for ticker in reversed(tickers)])})
