@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from ledgerloom.jobs.compaction import compact_warehouse
+from ledgerloom.jobs.retention import retire
 from ledgerloom.jobs.runs import refresh_and_publish, run_from_files
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.catalogue import all_queries, inputs_of
@@ -20,7 +20,7 @@ from ledgerloom.rules import SettingsError, require
 from ledgerloom.session import build_session
 from ledgerloom.settings import Settings, parse_settings
 from ledgerloom.sources.commits import ConcurrentWriteError
-from ledgerloom.sources.landed import read_landing_folder
+from ledgerloom.sources.deliveries import read_landing_folder
 from ledgerloom.sources.tables import SCHEMAS
 
 # The option for each input of a query, and those that must be given wherever they are used.
@@ -29,6 +29,7 @@ _OPTIONS = {
     "as_of": "--as-of",
     "market": "--no-market",
     "cleaned_dir": "--cleaned",
+    "keep_publications": "--keep",
     "quote_max_age_days": "--quote-max-age",
     "quote_batch_size": "--quote-batch-size",
     "output_dir": "--out",
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add(common, "as_of", "the day that the reports speak for", type=date.fromisoformat)
     add(common, "market", "leave out quotes, snapshot and quality report", action="store_false")
     add(common, "output_dir", "folder for stored tables and reports; reuse it to resume or update")
+    add(common, "keep_publications", "retire superseded rows and all but so many publications", type=int)
     add(common, "force", "rebuild what is stored already", action="store_true")
 
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Company fundamentals on Spark.")
@@ -84,11 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     landing.set_defaults(command=_run_landing_folder)
     landing.add_argument("landing", help="folder laid out as <dataset>/<folder>/<file>")
     landing.add_argument("--quotes", help="Parquet table of quote responses")
+    landing.add_argument("--whole-files", action="store_true", help="read through Spark, up to 2 GB a file")
     landing.add_argument("--refresh", action="store_true", help="keep a file's stored rows if its new copy fails")
 
     compact = commands.add_parser("compact", parents=[on_spark], help="fold in merges, and list superseded folders")
     compact.set_defaults(command=_compact)
     compact.add_argument("folder", help="the output folder of earlier runs")
+    compact.add_argument("--keep", type=int, default=1, help="the number of publications to keep")
     return parser
 
 
@@ -124,11 +128,11 @@ def _run_query(options: argparse.Namespace) -> None:
 
 
 def _run_landing_folder(options: argparse.Namespace) -> None:
-    settings, arguments = _checked(options, "from-folder", {"settings", "as_of", "market", "output_dir", "force"})
+    settings, arguments = _checked(options, "from-folder", inputs_of("scheduled_run"))
     require(settings.market or not options.quotes, "from-folder has no use for --quotes while the market switch is off")
     spark, force = build_session(options.master), "force" in arguments
     responses = spark.read.schema(SCHEMAS["quote_responses"]).parquet(options.quotes) if options.quotes else None
-    files = read_landing_folder(spark, options.landing)
+    files = read_landing_folder(spark, options.landing, by_range=False if options.whole_files else None)
     warehouse = Warehouse(spark, arguments["output_dir"], settings.store_buckets)
     if options.refresh:
         run = refresh_and_publish(files, responses, warehouse, settings.as_of, settings, force)
@@ -140,5 +144,5 @@ def _run_landing_folder(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(options.master), options.folder)
     require(warehouse.stored_tables(), f"nothing is stored under {options.folder}")
-    for folder in [*compact_warehouse(warehouse), *warehouse.reports.superseded_folders()]:
-        print(folder)
+    for leftover in retire(warehouse, options.keep):
+        print(leftover.folder)

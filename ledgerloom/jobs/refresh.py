@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import skew_join, stacked
+from ledgerloom.algorithms.joins import key_bytes, matching, skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named, one_of
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import COMPANY_YEAR
 from ledgerloom.operators.filings import FILING_COLUMNS, LINE_KEY, candidate_lines, winning_lines
 from ledgerloom.operators.shares import SHARE_COUNTS, candidate_forms, winning_forms
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.session import materialise, short_lived_results, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
 from ledgerloom.sources.landed import ARCHIVE_YEAR, SHARES, STATEMENTS, Feed, Unpacked
@@ -55,11 +55,8 @@ class Refresh:
             seen = self._ledger.read()
             stored = _current(seen).selectExpr("file_path", "landed_at AS stored_at")
             new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
-            (earliest,) = new.selectExpr("min(landed_at)").first()
-            if earliest is None:
+            if new.isEmpty():
                 return
-            # The time lets the scan skip the bytes of all older deliveries.
-            copies = copies.where(f"landed_at >= {literal(earliest)}")
             due = new.where("stored_at IS NULL OR modified_at > stored_at")
         else:
             new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
@@ -83,6 +80,7 @@ class Refresh:
         return self._ledger.read()
 
 
+@short_lived_results()
 def refresh_archives(
     files: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, force: bool = False
 ) -> DataFrame:
@@ -103,14 +101,26 @@ def refresh_archives(
     )
 
 
-def stored_filings(warehouse: Warehouse, years: Iterable[int]) -> DataFrame:
-    """The clean filings of all stored copies together."""
-    return winning_lines(archive_rows(warehouse, STATEMENTS).read(years)).select(*FILING_COLUMNS)
+class ListedCompanies:
+    """The companies of a ticker map. Their size is measured once, so that they are broadcast while they are few."""
 
+    def __init__(self, listings: DataFrame) -> None:
+        self._companies = listings.select("company_id")
+        (self._size,) = self._companies.select(key_bytes(["company_id"])).first()
 
-def stored_share_counts(warehouse: Warehouse, years: Iterable[int]) -> DataFrame:
-    """The share counts of all stored copies together."""
-    return winning_forms(archive_rows(warehouse, SHARES).read(years)).select(*COMPANY_YEAR, *SHARE_COUNTS)
+    def read(self, store: Store, years: Iterable[int]) -> DataFrame:
+        """Their stored rows of these years, each once. The other companies' rows go no further than the scan."""
+        return matching(store.read(years), self._companies, ["company_id"], self._size)
+
+
+def stored_filings(warehouse: Warehouse, years: Iterable[int], listed: ListedCompanies) -> DataFrame:
+    """The listed companies' clean filings of all stored copies together."""
+    return winning_lines(listed.read(archive_rows(warehouse, STATEMENTS), years)).select(*FILING_COLUMNS)
+
+
+def stored_share_counts(warehouse: Warehouse, years: Iterable[int], listed: ListedCompanies) -> DataFrame:
+    """The listed companies' share counts of all stored copies together."""
+    return winning_forms(listed.read(archive_rows(warehouse, SHARES), years)).select(*COMPANY_YEAR, *SHARE_COUNTS)
 
 
 def stored_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.algorithms.joins import stacked
 from ledgerloom.functions.numbers import percentage
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.jobs import ingest, merges, refresh
+from ledgerloom.jobs import ingest, merges, refresh, retention
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators.accounts import company_accounts
 from ledgerloom.operators.companies import company_sectors, listed_tickers
@@ -19,7 +19,7 @@ from ledgerloom.operators.quality import SEVERITIES, history_stats, panel_audit,
 from ledgerloom.operators.quotes import latest_closes, quote_years, response_bars
 from ledgerloom.operators.valuation import current_snapshot, valued_panel
 from ledgerloom.rules import require
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.session import materialise, short_lived_results, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.landed import REGISTRY, TICKERS, ticker_map_lines
 
@@ -100,7 +100,9 @@ def run_from_files(
     ticker_maps = ingest.open_ticker_maps(files)
     if not ticker_maps.any_readable():
         raise ingest.MissingTickerMap("is readable in its latest copy")
+    listings = ticker_map_lines(ticker_maps.lines())
     steps = [
+        lambda: refresh.ListedCompanies(listings),
         lambda: ingest.report_findings(ticker_maps, warehouse),
         lambda: ingest.ingest_statements(files, warehouse, settings, force),
         lambda: ingest.ingest_shares(files, warehouse, settings, force),
@@ -108,15 +110,15 @@ def run_from_files(
     ]
     if settings.market:
         steps.append(lambda: ingest.ingest_quotes(responses, warehouse))
-    side_by_side(warehouse.spark, *steps)
+    listed, *_ = side_by_side(warehouse.spark, *steps)
     inputs = Inputs(
-        filings=warehouse.filings.read(settings.years),
-        shares=warehouse.shares.read(settings.years),
+        filings=listed.read(warehouse.filings, settings.years),
+        shares=listed.read(warehouse.shares, settings.years),
         registry=warehouse.registry.read(),
-        listings=ticker_map_lines(ticker_maps.lines()),
+        listings=listings,
         quotes=warehouse.quotes.read() if settings.market else None,
     )
-    return run_from_tables(inputs, warehouse, settings)
+    return _publish_and_retire(inputs, warehouse, settings)
 
 
 def refresh_and_publish(
@@ -131,10 +133,34 @@ def refresh_and_publish(
 
     A failed download therefore costs no figures; it is listed in ``rejects/failed_copies`` with the
     copy that stands in. Without any line of a ticker map, the run fails before it writes. Stored
-    archives are not cleaned again when the statement types change, unless ``force`` is set.
+    archives are not cleaned again when the statement types change, unless ``force`` is set. Only the listed
+    companies' rows are taken up, and a run that changes nothing writes nothing.
     """
     settings = replace(settings, as_of=as_of)
     check_run(settings, responses)
+    _refresh_stores(files, responses, warehouse, settings, force)
+    listings = refresh.stored_lines(warehouse, TICKERS)
+    listed = refresh.ListedCompanies(listings)
+    inputs = Inputs(
+        filings=refresh.stored_filings(warehouse, settings.years, listed),
+        shares=refresh.stored_share_counts(warehouse, settings.years, listed),
+        registry=refresh.stored_lines(warehouse, REGISTRY),
+        listings=listings,
+        quotes=warehouse.quotes.read() if settings.market else None,
+    )
+    return _publish_and_retire(inputs, warehouse, settings)
+
+
+def check_run(settings: Settings, quotes: DataFrame | None) -> None:
+    """Refuse a run that could not give whole reports. Call this before anything is written."""
+    settings.rules.require_complete_chart()
+    require(quotes is not None or not settings.market, "the market switch is on, but there are no quotes to read")
+
+
+@short_lived_results()
+def _refresh_stores(
+    files: DataFrame, responses: DataFrame | None, warehouse: Warehouse, settings: Settings, force: bool
+) -> None:
     ticker_maps = refresh.Refresh(files, warehouse, TICKERS, settings, force)
     if not ticker_maps.leaves_rows():
         raise ingest.MissingTickerMap("has any lines")
@@ -147,20 +173,13 @@ def refresh_and_publish(
         steps.append(lambda: merges.merge_quotes(warehouse.quotes, response_bars(responses)))
     side_by_side(warehouse.spark, *steps)
     refresh.report_failed_copies(warehouse)
-    inputs = Inputs(
-        filings=refresh.stored_filings(warehouse, settings.years),
-        shares=refresh.stored_share_counts(warehouse, settings.years),
-        registry=refresh.stored_lines(warehouse, REGISTRY),
-        listings=refresh.stored_lines(warehouse, TICKERS),
-        quotes=warehouse.quotes.read() if settings.market else None,
-    )
-    return run_from_tables(inputs, warehouse, settings)
 
 
-def check_run(settings: Settings, quotes: DataFrame | None) -> None:
-    """Refuse a run that could not give whole reports. Call this before anything is written."""
-    settings.rules.require_complete_chart()
-    require(quotes is not None or not settings.market, "the market switch is on, but there are no quotes to read")
+def _publish_and_retire(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> Run:
+    run = run_from_tables(inputs, warehouse, settings)
+    if settings.keep_publications:
+        retention.retire(warehouse, settings.keep_publications)
+    return run
 
 
 def _companies(inputs: Inputs, settings: Settings) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 
 from ledgerloom import plans
 
-# The queries that can run without quotes, and all those whose result depends on the as-of date.
-_WHOLE_RUNS = set(
-    "full_run_from_tables export_csv_reports full_run_from_files scheduled_run refresh_and_publish".split()
-)
+# The queries that can retire old files, those that can run without quotes, and those that depend on the as-of date.
+_RUNS_FROM_FILES = {"full_run_from_files", "scheduled_run", "refresh_and_publish", "rerun_with_retention"}
+_WHOLE_RUNS = _RUNS_FROM_FILES | {"full_run_from_tables", "export_csv_reports"}
 _DATED = _WHOLE_RUNS | set(
     "current_snapshot quality_report quality_summary value_quality_screen quote_fetch_plan".split()
 )
@@ -25,6 +24,7 @@ _RAW = set(
     refresh_and_publish backfill_dated_runs company_sectors listed_filing_history restatement_history
     comparative_mismatches merge_restated_filings merge_daily_quotes compact_stores stream_company_accounts
     stream_filing_arrivals stream_company_year_readiness stream_yearly_prices stream_trading_spells
+    rerun_with_retention
     """.split()
 )
 
@@ -47,6 +47,7 @@ def inputs_of(name: str) -> set[str]:
     uses = {
         "as_of": name in _DATED,
         "market": name in _WHOLE_RUNS,
+        "keep_publications": name in _RUNS_FROM_FILES,
         "cleaned_dir": "settings" in arguments and name not in _RAW,
         "quote_max_age_days": name == "quote_fetch_plan",
         "quote_batch_size": name == "quote_fetch_plan",

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.algorithms.joins import stacked
 from ledgerloom.functions.sql import literal
-from ledgerloom.jobs import backfill, ingest, runs
+from ledgerloom.jobs import backfill, ingest, retention, runs
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import quality
 from ledgerloom.operators.panel import PANEL_FIGURES
 from ledgerloom.plans.dataset import Dataset
-from ledgerloom.session import materialise, no_rows, side_by_side
+from ledgerloom.session import materialise, no_rows, short_lived_results, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sources.reports import YEAR_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +32,8 @@ _BACKFILLED = """
     run_date ticker company_id fiscal_year quote_date price market_cap pe pb ev_to_ebitda roe revenue net_income
     severity flags raised cleared""".split()
 
-# The year column of each report, and the field whose printed form the export shows.
-_EXPORT_PROOFS = {
-    "panel": ("year", "revenue"),
-    "snapshot": ("fiscal_year", "market_cap"),
-    "quality": ("last_filing_year", "severity"),
-}
+# The field of each report whose printed form the export shows.
+_EXPORT_PROOFS = {"panel": "revenue", "snapshot": "market_cap", "quality": "severity"}
 
 
 def fundamentals_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,9 +100,10 @@ def export_csv_reports(
     published = warehouse.reports.paths()
     proofs = [
         warehouse.reports.read(name).selectExpr(
-            f"'{name}' AS report", "position", "ticker", f"int({year}) AS year", f"coalesce({field}, '') AS printed"
+            *(f"'{name}' AS report", "position", "ticker"),
+            *(f"int({YEAR_COLUMNS[name]}) AS year", f"coalesce({field}, '') AS printed"),
         )
-        for name, (year, field) in _EXPORT_PROOFS.items()
+        for name, field in _EXPORT_PROOFS.items()
         if name in published
     ]
     return stacked(*proofs)
@@ -176,6 +175,29 @@ def refresh_and_publish(
     return new.join(old, ["ticker", "year"], "left").select(*nothing.columns)
 
 
+def rerun_with_retention(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    cutoff: datetime = EARLIER_DELIVERIES,
+) -> DataFrame:
+    """Three scheduled runs that retire what they replace, and the rows that each output's files then hold per year.
+
+    The first sees the copies before ``cutoff``, the others all. One publication is kept, unless the settings
+    ask for more. As the three are one process, each may remove what the earlier ones wrote.
+    """
+    data = Dataset(spark, data_dir, replace(settings, keep_publications=settings.keep_publications or 1))
+    files, warehouse = data.table("landed_files"), data.warehouse(output_dir)
+    for copies in (files.where(f"landed_at < {literal(cutoff)}"), files, files):
+        try:
+            with short_lived_results():
+                _scheduled_run(data, copies, warehouse, force=False)
+        except ingest.MissingTickerMap as error:
+            log.error("nothing was published: %s", error)
+    return retention.holdings(warehouse, settings)
+
+
 def backfill_dated_runs(
     spark: SparkSession,
     data_dir: str,

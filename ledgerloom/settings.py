@@ -41,6 +41,8 @@ class Settings:
             are read in place of cleaning the raw tables again.
         store_buckets: Hash buckets within each stored year. A merge reads, and a compaction rewrites,
             only the buckets that were touched, so raise this until one bucket holds a few gigabytes.
+        keep_publications: With this, a run from files ends by retiring superseded rows and all but so many
+            publications. Without it, everything stays.
         csv_decimals: Decimals of every double in the CSV reports.
         quote_max_age_days: A ticker's quotes are stale if none came in for longer than this.
         quote_batch_size: The tickers per request of a fetch plan.
@@ -55,6 +57,7 @@ class Settings:
     quality: QualityLimits = field(default_factory=QualityLimits)
     cleaned_dir: str | None = None
     store_buckets: int = 1
+    keep_publications: int | None = None
     csv_decimals: int = 2
     quote_max_age_days: int = 7
     quote_batch_size: int = 100
@@ -72,6 +75,8 @@ class Settings:
         for doc_type in self.doc_types:
             require(re.fullmatch("[A-Z][A-Z_]*", doc_type), f"{doc_type!r} is not a statement type")
         require(1 <= self.store_buckets <= 4096, "store_buckets must be from 1 to 4096")
+        kept = self.keep_publications
+        require(kept is None or type(kept) is int and kept > 0, "keep_publications must be a positive whole number")
         require(0 <= self.csv_decimals <= 6, "csv_decimals must be from 0 to 6")
         require(self.quote_max_age_days >= 0, "quote_max_age_days must not be negative")
         require(self.quote_batch_size > 0, "quote_batch_size must be positive")
