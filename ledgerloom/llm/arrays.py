@@ -1,5 +1,6 @@
 """Many texts or lists as one flat array plus ``edges``: item i lies between ``edges[i]`` and ``edges[i + 1]``."""
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 # Unicode has no letters or digits from this code point on.
 ALPHABET_SIZE = 0x34000
 
+_BLANK = re.compile(rb"\s")
+
 
 def edges_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """The edges of consecutive items with these sizes."""
@@ -82,6 +85,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts if is_word.all() else parts.filter(is_word), edges
 
 
+def word_windows(text: bytes | memoryview, size: int) -> Iterator[bytes]:
+    """A UTF-8 text in parts that end at the first ASCII white space after ``size`` bytes."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + size)
+        end = blank.end() if blank else len(text)
+        yield bytes(text[start:end])
+        start = end
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points and edges of texts, each put between two line feeds. All are below ``ALPHABET_SIZE``."""
     joined = "".join(f"\n{text}\n" for text in texts)

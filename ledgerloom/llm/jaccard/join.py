@@ -29,7 +29,7 @@ from ledgerloom.llm.components import components
 from ledgerloom.llm.jaccard.filters import Similarity, sufficient_overlap
 from ledgerloom.llm.jaccard.shingles import CHUNK_BYTES, frequency_level, ordered_sets
 from ledgerloom.llm.rows import row_key, uniform_lot, unwrapped, wrapped
-from ledgerloom.llm.tasks import Batches, map_batches, one_task_per_core
+from ledgerloom.llm.tasks import Batches, gathered, map_batches
 from ledgerloom.session import materialise, written
 
 # How many open pairs per posting the first step with drawn sets joins, and how that grows with each further one.
@@ -58,10 +58,11 @@ def near_duplicate_groups(
     The whole ``text`` counts, with A to Z lower-cased and words parted by ASCII white space. A text with
     fewer words than a shingle is one shingle. A null or blank text has none and links with nothing. A
     pair exactly on the limit links. Rows with the same id are one document that has the links of all
-    its texts; a row with a null id has no links and a null component. An empty table gives no rows.
+    its texts; a row with a null id has no links and a null component. Other columns are ignored, whatever
+    their names. An empty table gives no rows.
 
     Args:
-        chunk_bytes: About how much text a task holds at once. More packs the shuffled counts more tightly.
+        chunk_bytes: About how much text a task holds at once, unless a single text is longer.
     """
     groups = _groups(docs, similarity, chunk_bytes)
     return groups.selectExpr("key.doc_id", "size AS n_shingles", "component AS component_id")
@@ -97,7 +98,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), chunk_
 def _groups(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
     rows, sets, copies = _distinct_sets(docs, similarity, chunk_bytes)
     links = copies.union(_connecting_links(sets, similarity).select("a", "b"))
-    return _with_components(rows, materialise(one_task_per_core(links)))
+    return _with_components(rows, gathered(links))
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -120,11 +121,11 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links between the ids ``a`` and ``b`` of distinct sets, which connect all that the full join does."""
     verifier = _Verifier(sets, similarity)
-    postings = one_task_per_core(materialise(_with_centre(_postings(sets, similarity))))
+    postings = gathered(_with_centre(_postings(sets, similarity)))
     verifier.verify(postings.select(F.col("centre").alias("one"), _posting("other")))
     for step in count():
         regrouped = _with_components(postings.drop("component"), verifier.links())
-        postings = one_task_per_core(materialise(_unsettled(regrouped)))
+        postings = gathered(_unsettled(regrouped))
         left, open_pairs = postings.select(F.count("*"), F.expr("sum(IF(in_largest, 0D, members))")).first()
         if not open_pairs:
             return verifier.links()
@@ -165,8 +166,8 @@ class _Verifier:
             side = self._sets.selectExpr(f"struct(id, variant) AS {end}", f"size AS {end}_size", f"shared AS {end}_set")
             pairs = skew_join(pairs, side, [end])
         schema = "a struct<id bigint, variant int>, b struct<id bigint, variant int>, jaccard double"
-        verdicts = materialise(map_batches(pairs, partial(_compare, similarity=self._similarity), schema))
-        self._verdicts = one_task_per_core(verdicts if self._verdicts is None else self._verdicts.union(verdicts))
+        verdicts = gathered(map_batches(pairs, partial(_compare, similarity=self._similarity), schema))
+        self._verdicts = verdicts if self._verdicts is None else self._verdicts.union(verdicts)
 
     def links(self) -> DataFrame:
         """The ids and ``jaccard`` of the pairs that have linked so far."""

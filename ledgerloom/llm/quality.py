@@ -5,7 +5,8 @@ Distance is measured in the narrower half of the interquartile range, which junk
 it is the minority. So no fixed share is cut off, and a clean source loses nothing.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,17 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.llm.arrays import code_points, flat_bytes, in_category, owners_of, split_words, sums_of
+from ledgerloom.llm.arrays import code_points, flat_bytes, in_category, owners_of, split_words, sums_of, word_windows
 from ledgerloom.llm.rows import row_key, unwrapped, whole_text, wrapped
-from ledgerloom.llm.tasks import map_texts, one_task_per_core
+from ledgerloom.llm.tasks import SLICE_BYTES, gathered, map_texts
 from ledgerloom.session import materialise
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
 
 _QUARTILES = (0.25, 0.5, 0.75)
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_LINE = re.compile(rb"[^\n]+")
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PASSED_ON = "key struct<doc_id bigint, content bigint>, lang string, source string"
 
 
@@ -85,7 +89,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     their limits. A value on a limit passes. A null or blank text has counts of 0 and fails the base
     rules. A null language or source is a group like any other. Repeated rows count, and are
     returned, each time; ids may be null. Other columns are ignored, whatever their names. An empty table
-    gives no rows.
+    gives no rows. A text of over a megabyte is read in windows and compared by 64-bit hashes, in about
+    forty bytes a word.
     """
     return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "outliers")
 
@@ -107,9 +112,9 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def adaptive_limits(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per group of ``peers``, a struct of ``low`` and ``high`` for each signal, from the rows that pass the base rules.
 
-    Each core sketches its own rows and only these sketches are merged, so a group may be of any size.
+    Each task sketches its own rows and only these sketches are merged, so a group may be of any size.
     """
-    sound = one_task_per_core(measured).where("NOT base_failed").selectExpr("*", "struct(peers.lang) AS language")
+    sound = measured.where("NOT base_failed").selectExpr("*", "struct(peers.lang) AS language")
 
     def quartiles(level: str, *group: str) -> DataFrame:
         sketched = [F.percentile_approx(s.value(), _QUARTILES, rules.accuracy).alias(s.name) for s in rules.signals]
@@ -139,7 +144,7 @@ def _limits(signal: Signal, rules: QualityRules) -> Column:
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    measured = materialise(measure(docs, rules))
+    measured = gathered(measure(docs, rules))
     # A sketch depends a little on the order of its merges, so the limits are pinned for retried tasks.
     limits = materialise(adaptive_limits(measured, rules))
     beyond = [F.when(~s.value().between(F.col(s.name)["low"], F.col(s.name)["high"]), s.name) for s in rules.signals]
@@ -148,22 +153,55 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count(docs: pa.RecordBatch) -> pa.RecordBatch:
-    texts = docs["text"]
+    content, _ = flat_bytes(docs["text"])
+    counts = _counts_of_long(content.data) if len(content) > SLICE_BYTES else _counts_of(docs["text"])
+    return pa.record_batch({name: docs[name] for name in ("key", "lang", "source")} | {n: counts[n] for n in COUNTS})
+
+
+def _counts_of(texts: pa.Array) -> dict[str, np.ndarray]:
     words, word_edges = split_words(texts)
+    n_lines, n_distinct_lines = _line_counts(texts)
+    return _additive_counts(texts, words, word_edges) | {
+        "n_dup_lines": n_lines - n_distinct_lines,
+        "n_repeat_words": sums_of(_in_repeated_window(words, word_edges), word_edges),
+        "n_lines": n_lines,
+    }
+
+
+def _additive_counts(texts: pa.Array, words: pa.Array, word_edges: np.ndarray) -> dict[str, np.ndarray]:
     content, byte_edges = flat_bytes(texts)
     points, point_edges = code_points(texts.to_pylist())
-    n_lines, n_distinct_lines = _line_counts(texts)
-    counts = {
+    return {
         "n_words": np.diff(word_edges),
         "word_chars": sums_of(pc.utf8_length(words).to_numpy(), word_edges),
         "n_symbols": sums_of(_IS_SYMBOL[content], byte_edges),
-        "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": sums_of(_in_repeated_window(words, word_edges), word_edges),
-        "n_lines": n_lines,
         "n_letters": sums_of(in_category("L", "M").take(points), point_edges),
         "n_capitals": sums_of(in_category("Lu").take(points), point_edges),
     }
-    return pa.record_batch({name: docs[name] for name in ("key", "lang", "source")} | counts)
+
+
+def _counts_of_long(text: memoryview, window_bytes: int = SLICE_BYTES) -> dict[str, np.ndarray]:
+    """The counts of one text, of which only a window and a hash per word and line are held at a time."""
+    parts, words = [], []
+    for window in word_windows(text, window_bytes):
+        texts = pa.array([window], pa.string())
+        parts.append(_additive_counts(texts, *split_words(texts)))
+        words.append(_hashes(window.split()))
+    words = np.concatenate(words)
+    triples = (words[:-2] * _MULTIPLIER + words[1:-1]) * _MULTIPLIER + words[2:]
+    order, covered = np.argsort(triples), np.zeros(len(words), bool)
+    triples.sort()
+    recurs = triples[1:] == triples[:-1]
+    for starts in (order[1:], order[:-1]):
+        for place in range(3):
+            covered[place:][starts[recurs]] = True
+    lines = _hashes(line[0] for line in _LINE.finditer(text) if not line[0].isspace())
+    whole = {"n_dup_lines": len(lines) - len(np.unique(lines)), "n_repeat_words": covered.sum(), "n_lines": len(lines)}
+    return {name: sum(part[name] for part in parts) for name in parts[0]} | {n: np.array([whole[n]]) for n in whole}
+
+
+def _hashes(items: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64)
 
 
 def _numbered(values: pa.Array | np.ndarray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """SimHash (Charikar, 2002): each bit of a fingerprint is the majority vote of the shingles' hashes."""
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.arrays import flat_bytes
+from ledgerloom.llm.arrays import flat_bytes, word_windows
 from ledgerloom.llm.rows import doc_id, whole_text
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.rules import require
@@ -18,7 +17,6 @@ from ledgerloom.rules import require
 BITS = 64
 
 _WINDOW_BYTES = 1 << 18
-_BLANK = re.compile(rb"\s")
 
 
 def fingerprint_texts(docs: DataFrame, words: int = 4, seed: int = 42) -> DataFrame:
@@ -46,14 +44,10 @@ def fingerprint(text: bytes | memoryview, words: int, seed: int, window_bytes: i
 def _shingles(text: bytes | memoryview, size: int, window_bytes: int) -> Iterator[Iterable[bytes]]:
     """The shingles that end in each window. A window ends between words, and takes over the last ones before it."""
     words: list[bytes] = []
-    start = 0
-    while start < len(text):
-        blank = _BLANK.search(text, start + window_bytes)
-        end = blank.end() if blank else len(text)
-        if new := bytes(text[start:end]).lower().split():
+    for window in word_windows(text, window_bytes):
+        if new := window.lower().split():
             words = words[max(len(words) - size + 1, 0) :] + new
             yield map(b" ".join, zip(*(words[first:] for first in range(size))))
-        start = end
     if 0 < len(words) < size:
         yield [b" ".join(words)]
 

@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.arrays import edges_of, portions
-from ledgerloom.session import hadoop_path, work_folder
+from ledgerloom.session import checkpoint_folder, hadoop_path, materialise, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+TASK_BYTES = 128 << 20
 SLICE_BYTES = 1 << 20
 # What a row counts besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
@@ -47,9 +48,15 @@ def _write_archive(spark: SparkSession) -> str:
     return target
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Gather narrow rows, without a shuffle, out of partitions that were sized for the texts behind them."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def gathered(rows: DataFrame) -> DataFrame:
+    """Materialise narrow rows, and gather partitions that were sized for the texts behind them, without a shuffle.
+
+    There is a task for each ``TASK_BYTES`` of the result, and at least one for each core.
+    """
+    kept = materialise(rows)
+    files, path = hadoop_path(rows.sparkSession, checkpoint_folder(kept))
+    by_size = -(-files.getContentSummary(path).getLength() // TASK_BYTES)
+    return kept.coalesce(max(by_size, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

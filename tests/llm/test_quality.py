@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 
-from ledgerloom.llm import queries
-from ledgerloom.llm.quality import judge_quality, keep_quality
+import numpy as np
+import pyarrow as pa
+
+from ledgerloom.llm import quality, queries
+from ledgerloom.llm.quality import COUNTS, SIGNALS, judge_quality, keep_quality
 from tests.helpers import by_key, data_dir
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample, texts_of, words
 
@@ -26,6 +29,15 @@ def test_counts_are_those_of_a_plain_reading(spark):
     assert not any(row.kept for row in judged if row.base_failed)
 
 
+def test_a_long_text_is_counted_in_windows_as_it_would_be_whole(spark):
+    chance, fragments = random.Random(2), ["a", "B", "é#", "<😀>", " ", " ", " ", "\n", "\r", "\x1f"]
+    for text in ("".join(chance.choices(fragments, k=size)) for size in range(1, 200)):
+        whole, windowed = quality._counts_of(pa.array([text])), quality._counts_of_long(memoryview(text.encode()), 5)
+        assert [whole[name] for name in COUNTS] == [windowed[name] for name in COUNTS]
+    long = f"{prose(1, 200_000)}\n{prose(1, 6_000)}"
+    assert judge_quality(texts_of(spark, [long])).first()[1:6] == plain_counts(long)[:5]
+
+
 def test_the_base_rules_fail_just_beyond_their_limits(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     texts = [prose(0, 49), prose(0, 50), half, f"{prose(1, 15)} {prose(2, 29)} {prose(1, 15)}"]
@@ -77,3 +89,23 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark):
     labelled = [label for label in sample("labels") if not rows[label["doc_id"]].base_failed]
     outcomes = Counter((label["quality"], rows[label["doc_id"]].kept) for label in labelled)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]
+
+
+def test_verdicts_on_the_sample_are_those_of_exact_quartiles(spark):
+    docs = [doc for doc in sample() if not plain_counts(doc["text"])[-1]]
+    counts = quality._counts_of(pa.array([doc["text"] for doc in docs]))
+    languages, sources = (np.array([doc[name] for doc in docs]) for name in ("lang", "source"))
+    rejected = set()
+    for signal in SIGNALS:
+        values = counts[signal.numerator] / counts[signal.denominator]
+        for doc, value in zip(docs, values):
+            speakers = languages == doc["lang"]
+            quartiles = np.quantile(values, (0.25, 0.5, 0.75), method="inverted_cdf")
+            for peers in (values[speakers], values[speakers & (sources == doc["source"])]):
+                own = np.quantile(peers, (0.25, 0.5, 0.75), method="inverted_cdf")
+                quartiles = (len(peers) * own + 100 * quartiles) / (len(peers) + 100)
+            distance = (value - quartiles[1]) / max(np.diff(quartiles).min(), signal.least_spread)
+            if signal.high_is_bad and distance > 7 or signal.low_is_bad and distance < -7:
+                rejected.add(doc["doc_id"])
+    kept = {row.doc_id for row in queries.quality_verdicts(spark, data_dir("sf0.01")).where("kept").collect()}
+    assert rejected and kept == {doc["doc_id"] for doc in docs} - rejected
