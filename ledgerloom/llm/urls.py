@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.llm.tasks import one_task_per_core
+from ledgerloom.llm.tasks import gathered
 from ledgerloom.rules import require
-from ledgerloom.session import materialise
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A hyperlink with a host, or the host that a copyright line credits.
@@ -32,8 +31,8 @@ _HOPS_PER_CHECKPOINT = 4
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Scores are personalised PageRanks, scaled so that a host whose pages the rules all allow, or all
-    block, starts with 1. The limits therefore mean the same in a crawl of any size.
+    Scores are personalised PageRanks per link (see ``host_scores``), so that a host whose pages the rules all
+    allow, or all block, starts with 1. The limits therefore mean the same in a crawl of any size.
 
     Attributes:
         damping: The share of its score that a host passes on.
@@ -65,17 +64,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
     one or one with a null id. Other columns are ignored, whatever their names. Without rules everything
     is allowed, and no pages give no rows.
     """
-    parsed = one_task_per_core(materialise(parse_pages(pages)))
+    parsed = gathered(parse_pages(pages))
     references = parsed.selectExpr("explode(targets) AS host", "false AS crawled")
     sightings = parsed.selectExpr("host", "true AS crawled").union(references)
-    hosts = one_task_per_core(materialise(sightings.groupBy("host").agg(F.max("crawled").alias("crawled"))))
-    fitting = one_task_per_core(materialise(_rules_by_host(hosts, rules)))
+    hosts = gathered(sightings.groupBy("host").agg(F.max("crawled").alias("crawled")))
+    fitting = gathered(_rules_by_host(hosts, rules))
     ruled = _with_rule(parsed.drop("targets"), fitting)
     # A host that is only linked to is judged by its front page.
     fronts = _with_rule(hosts.where("NOT crawled").withColumn("path", F.lit("/")), fitting)
     seeds = _seeds(ruled.select("host", "verdict").union(fronts.select("host", "verdict")))
     links = host_links(parsed).unionByName(domain_links(hosts, propagation.domain_ties))
-    scores = propagate(links, seeds, propagation)
+    scores = host_scores(gathered(links), seeds, propagation)
     scored = skew_join(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     limit = F.greatest(F.lit(propagation.min_distrust), propagation.distrust_ratio * F.col("trust"))
     verdict = F.coalesce("verdict", F.when(F.col("distrust") >= limit, "block").otherwise("allow"))
@@ -110,6 +109,23 @@ def domain_links(hosts: DataFrame, pages: int) -> DataFrame:
     return both_ways.distinct().withColumn("pages", F.lit(pages))
 
 
+def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+    """Each host's own ``trust`` and ``distrust``, plus what ``propagate`` brings it for each of its links.
+
+    Plain PageRank shares a blocked host's distrust among all that link to it, so a link farm would be the safer
+    the larger it is. Here a seed starts with its score for each link that passes it on, and what a host receives
+    is divided by the links that could bring any (Andersen et al., 2006). ``links`` are read several times.
+    """
+    ends = links.selectExpr("stack(2, host, pages, 0L, target, 0L, pages) AS (host, outgoing, incoming)")
+    totals = (F.sum(name).alias(name) for name in ("trust", "distrust", "outgoing", "incoming"))
+    summed = ends.unionByName(seeds, allowMissingColumns=True).groupBy("host").agg(*totals).fillna(0)
+    hosts = gathered(summed.selectExpr("*", "trust * outgoing AS trust_sent", "distrust * incoming AS distrust_sent"))
+    ranks = propagate(links, hosts.selectExpr("host", "trust_sent AS trust", "distrust_sent AS distrust"), propagation)
+    ranked = hosts.join(ranks.toDF("host", "trust_rank", "distrust_rank"), "host", "left").fillna(0)
+    per_link = "round({0} + ({0}_rank - {0}_sent) / greatest({1}, 1), 6) AS {0}"
+    return ranked.selectExpr("host", per_link.format("trust", "incoming"), per_link.format("distrust", "outgoing"))
+
+
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """Spread the seeds' ``trust`` and ``distrust`` over ``host_links``. Hosts that neither reaches have no row.
 
@@ -120,14 +136,14 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     edges = links.selectExpr(both_ways, "pages")
     totals = edges.groupBy(*node).agg(F.sum("pages").alias("total"))
     passed_on = (propagation.damping * F.col("pages") / F.col("total")).alias("share")
-    shares = one_task_per_core(materialise(skew_join(edges, totals, node).select(*node, "receiver", passed_on)))
+    shares = gathered(skew_join(edges, totals, node).select(*node, "receiver", passed_on))
     start = seeds.selectExpr("stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)", "host")
-    scores = start = one_task_per_core(materialise(start.where("score > 0")))
+    scores = start = gathered(start.where("score > 0"))
     for hop in range(1, propagation.hops + 1):
         received = skew_join(shares, scores, node).selectExpr("kind", "receiver AS host", "share * score AS score")
         scores = received.unionByName(start).groupBy(*node).agg(F.sum("score").alias("score"))
         if hop % _HOPS_PER_CHECKPOINT == 0:
-            scores = one_task_per_core(materialise(scores))
+            scores = gathered(scores)
     by_kind = (F.expr(f"round(sum(IF(kind = '{kind}', score, 0D)), 9) AS {kind}") for kind in ("trust", "distrust"))
     return scores.groupBy("host").agg(*by_kind)
 

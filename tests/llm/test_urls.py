@@ -53,9 +53,9 @@ def test_distrust_flows_back_along_links_and_trust_forward(spark):
     rows = pages(spark, [(n, f"https://{host}/", html) for n, (host, html) in enumerate(links.items())])
     judged = filter_urls(rows, frame(spark, RULES, rules), Propagation(hops=3, domain_ties=0))
     assert by_key(judged, "host", "verdict", "trust", "distrust") == {
-        "good.test": ("allow", 1, 0.5625),
-        "friend.test": ("allow", 0.375, 0),
-        "watchdog.test": ("allow", 0.375, 0.75),
+        "good.test": ("allow", 1, 0.28125),
+        "friend.test": ("allow", 0.75, 0),
+        "watchdog.test": ("allow", 0.75, 0.75),
         "spam.bad.test": ("block", 0, 1),
         "victim.test": ("allow", 0, 0),
         "farm.test": ("block", 0, 0.75),
@@ -93,6 +93,27 @@ def test_scores_around_a_hub_solve_the_page_rank_equations(spark):
         assert [found.get(str(n), (0, 0))[kind] for n in range(40)] == pytest.approx(exact, abs=1e-5)
 
 
+def test_farms_of_any_size_are_blocked_as_by_a_dense_solve_and_a_trusted_watchdog_is_not(spark, tmp_path):
+    links = {f"small{n}.test": ["spam.net"] for n in range(2)} | {f"large{n}.test": ["scam.net"] for n in range(200)}
+    links |= {"good.org": ["watchdog.test"], "watchdog.test": ["scam.net"], "spam.net": [], "scam.net": []}
+    chance = random.Random(3)
+    links |= {f"other{n}.test": chance.sample([*links, *["good.org"] * 300], 3) for n in range(40)}
+    rows = [(0, f"http://{host}/fr/", "".join(f"<a href=//{to}>" for to in links[host])) for host in links]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = by_key(queries.url_verdicts(spark, str(tmp_path)).where("rule IS NULL"), "host", "verdict")
+
+    def solved(matrix, ending):
+        own, degrees = np.array([host.endswith(ending) for host in links], float), matrix.sum(axis=1)
+        moves = 0.75 * (matrix / np.maximum(degrees, 1)[:, None]).T
+        received = np.linalg.solve(np.eye(len(links)) - moves, own * degrees) - own * degrees
+        return own + received / np.maximum(matrix.sum(axis=0), 1)
+
+    weights = np.array([[to in targets for to in links] for targets in links.values()], float)
+    blocked = solved(weights.T, ".net") >= np.maximum(0.5, 3 * solved(weights, ".org"))
+    assert found == {host: "block" if bad else "allow" for host, bad in zip(links, blocked) if host.endswith(".test")}
+    assert found["small0.test"] == found["large0.test"] == "block" and found["watchdog.test"] == "allow"
+
+
 def test_no_pages_and_no_rules_give_no_rows(spark):
     assert filter_urls(pages(spark, []), frame(spark, RULES, []), Propagation(hops=1)).count() == 0
 
