@@ -1,9 +1,8 @@
 """Every document's shingles, ordered from rare to common by counts over the whole corpus.
 
-Documents are dealt to chunks and shingles to as many buckets. A chunk sends each bucket one packed
-row with its distinct shingles and their counts, so the commonest shingle costs one entry per chunk.
-The bucket adds them up and answers with only those that several documents have. All others come
-first in the order and can match nothing, so they are counted and never stored.
+Documents are dealt to chunks, which learn the corpus's counts through a ``Network``. They hear of only those
+shingles that several documents have. All others come first in the order and can match nothing, so they are
+counted and never stored. A chunk is shingled anew for that, as its shingles would take twice its text's space.
 
 Shingles are compared by 56 bits of their hash, and counted by their bucket and 32 bits. Shingles that
 share a counter only seem commoner, to all documents alike, which cannot cost a link.
@@ -12,11 +11,12 @@ share a counter only seem commoner, to all documents alike, which cannot cost a
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from ledgerloom.llm.arrays import binary_items, edges_of, flat_bytes, owners_of, run_edges, split_words, sums_of
+from ledgerloom.llm.arrays import edges_of, owners_of, run_edges, split_words, sums_of
+from ledgerloom.llm.jaccard.counting import MAX_COUNT, Network
 from ledgerloom.llm.jaccard.filters import Similarity
 from ledgerloom.llm.rows import row_key, whole_text
 from ledgerloom.llm.tasks import ROW_BYTES, ship_package, shuffle_partitions, text_slices
@@ -24,11 +24,9 @@ from ledgerloom.llm.tasks import ROW_BYTES, ship_package, shuffle_partitions, te
 CHUNK_BYTES = 8 << 20
 
 _LEAST_TASK_BYTES = 256 << 10
-_MESSAGES = "chunk int, bucket int, counters binary, counts binary"
 _SETS = "doc_id bigint, content bigint, size bigint, fingerprint binary, shared binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 4
-_MAX_COUNT = 0xFFFFFFFF
 
 
 def ordered_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,25 +39,20 @@ def ordered_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHU
     ship_package(spark)
     total = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     tasks = min(shuffle_partitions(spark), 1 + total // _LEAST_TASK_BYTES)
-    parts = tasks * max(1, -(-total // (chunk_bytes * tasks)))
-
-    def dealt(rows: DataFrame, part: str) -> GroupedData:
-        """Give all tasks equally many parts, where hashing so few numbers would give some several times their share."""
-        return rows.repartitionById(tasks, part).groupBy(part)
-
+    network = Network.of_at_least(tasks * max(1, -(-total // (chunk_bytes * tasks))), tasks)
     texts = docs.select(row_key("text"), whole_text())
-    chunks = dealt(texts.selectExpr("key.*", "text", f"int(pmod(xxhash64(key), {parts})) AS chunk"), "chunk")
-    counts = chunks.applyInArrow(lambda chunk: _count_chunk(chunk, similarity, parts), _MESSAGES)
-    answers = dealt(counts, "bucket").applyInArrow(_answer, _MESSAGES)
-    sets = chunks.cogroup(dealt(answers, "chunk")).applyInArrow(
-        lambda chunk, answered: _order_chunk(chunk, answered, similarity, parts), _SETS
+    dealt = texts.selectExpr("key.*", "text", f"int(pmod(xxhash64(key), {network.nodes})) AS chunk")
+    chunks = network.grouped(dealt, "chunk")
+    answers = network.exchange(chunks, lambda chunk: _count_chunk(chunk, similarity, network))
+    sets = chunks.cogroup(answers).applyInArrow(
+        lambda chunk, answered: _order_chunk(chunk, answered, similarity, network), _SETS
     )
     return sets.selectExpr("struct(doc_id, content) AS key", "size", "fingerprint", "shared")
 
 
 def frequency_level(rows: np.ndarray) -> np.ndarray:
     """The top byte of a shingle that so many rows have. It is 0 for one row, and never falls as they grow."""
-    return (_LEVELS_PER_DOUBLING * np.log2(np.minimum(rows, _MAX_COUNT))).astype(np.uint8)
+    return (_LEVELS_PER_DOUBLING * np.log2(np.minimum(rows, MAX_COUNT))).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -87,50 +80,16 @@ def _chunk_shingles(chunk: pa.Table, similarity: Similarity) -> tuple[np.ndarray
     return np.concatenate(sets), edges_of([len(one) for one in sets])
 
 
-def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    """Each shingle's bucket in the upper 32 bits, and its counter within the bucket in the lower."""
-    return ((shingles >> 32) * np.uint64(buckets)) >> 32 << 32 | shingles & 0xFFFFFFFF
-
-
-def _messages(
-    chunks: np.ndarray, buckets: np.ndarray, counters: np.ndarray, counts: np.ndarray, edges: np.ndarray
-) -> pa.Table:
-    packed = {"counters": counters, "counts": np.minimum(counts, _MAX_COUNT)}
-    columns = {name: binary_items(values.astype("<u4"), edges) for name, values in packed.items()}
-    return pa.table({"chunk": chunks.astype(np.int32), "bucket": buckets.astype(np.int32)} | columns)
-
-
-def _unpacked(messages: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-    content, edges = flat_bytes(messages[column].combine_chunks())
-    return content.view("<u4"), edges // 4
-
-
-def _count_chunk(chunk: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
-    ordered = np.sort(_counters(_chunk_shingles(chunk, similarity)[0], buckets))
+def _count_chunk(chunk: pa.Table, similarity: Similarity, network: Network) -> pa.Table:
+    ordered = np.sort(network.counters(_chunk_shingles(chunk, similarity)[0]))
     runs = run_edges(ordered)
-    counters = ordered[runs[:-1]]
-    edges = run_edges(counters >> 32)
-    receivers = counters[edges[:-1]] >> 32
-    return _messages(np.full(len(receivers), chunk["chunk"][0].as_py()), receivers, counters, np.diff(runs), edges)
-
-
-def _answer(bucket: pa.Table) -> pa.Table:
-    (counters, edges), (counts, _) = _unpacked(bucket, "counters"), _unpacked(bucket, "counts")
-    order = np.argsort(counters)
-    runs = run_edges(counters[order])
-    totals = np.empty(len(counters), np.int64)
-    totals[order] = np.repeat(sums_of(counts[order], runs), np.diff(runs))
-    is_shared = totals > 1
-    sizes = sums_of(is_shared, edges)
-    senders = bucket["chunk"].to_numpy(), bucket["bucket"].to_numpy()
-    return _messages(*senders, counters[is_shared], totals[is_shared], edges_of(sizes)).filter(sizes > 0)
+    return network.messages(0, chunk["chunk"][0].as_py(), ordered[runs[:-1]], np.diff(runs))
 
 
-def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
+def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, network: Network) -> pa.Table:
     shingles, edges = _chunk_shingles(chunk, similarity)
-    (counters, answer_edges), (totals, _) = _unpacked(answers, "counters"), _unpacked(answers, "counts")
-    answered = np.repeat(answers["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(answer_edges)) | counters
-    places = pc.index_in(_counters(shingles, buckets), pa.array(answered)).fill_null(-1).to_numpy()
+    answered, totals, _ = network.unpacked(0, answers)
+    places = pc.index_in(network.counters(shingles), pa.array(answered)).fill_null(-1).to_numpy()
     levels = frequency_level(np.append(totals, 1))[places]
     sizes, n_shared = np.diff(edges), sums_of(levels > 0, edges)
     fingerprints, shared = [None] * len(sizes), [None] * len(sizes)

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import queries, sql
-from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups, similar_pairs
 from ledgerloom.llm.components import components
+from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups, similar_pairs
+from ledgerloom.llm.jaccard.counting import Network
 from ledgerloom.llm.jaccard.filters import sufficient_overlap, suffix_bound
+from ledgerloom.llm.jaccard.shingles import ordered_sets
 from tests.helpers import by_key, frame
 from tests.llm.corpus import ODD_ROWS, assert_sample_matches_sql, documents, prose, texts_of, words
 
@@ -62,6 +64,20 @@ def test_odd_rows_pairs_on_the_limit_and_chains_group_as_by_brute_force(spark):
     assert {(101, 4, 100), (102, 6, 102), (121, 70, 111), (122, 70, 122), (6, 76, 1)} <= set(groups)
 
 
+def test_counts_that_pass_three_levels_order_the_sets_as_those_of_one(spark, monkeypatch):
+    docs = texts_of(spark, [None, *(edited(prose(n % 40), random.Random(n), n % 3) for n in range(150))])
+    direct = ordered_sets(docs, Similarity(), chunk_bytes=5_000).collect()
+    monkeypatch.setattr("ledgerloom.llm.jaccard.counting.MAX_FAN_OUT", 3)
+    assert sorted(ordered_sets(docs, Similarity(), chunk_bytes=5_000).collect()) == sorted(direct)
+    assert Network.of_at_least(23, 1).levels == 3 and sum(row.shared is not None for row in direct) > 100
+
+
+@pytest.mark.parametrize("chunks", [1, 1_024, 1_025, 15_300, 20_000_000])
+def test_counting_rows_grow_in_proportion_to_the_chunks(chunks):
+    network = Network.of_at_least(chunks, 1)
+    assert chunks <= network.nodes <= 1.1 * chunks and network.levels * network.fan_out <= 3 * 1_024
+
+
 def test_many_texts_near_the_limit_group_as_by_brute_force_under_another_similarity(spark):
     chance, similarity = random.Random(2), Similarity(words=1, percent=62)
     texts = [" ".join(map(str, chance.sample(range(26), chance.randint(4, 12)))) for _ in range(500)]
