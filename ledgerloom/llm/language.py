@@ -4,9 +4,10 @@ Texts are lower-cased and every run of other characters than letters and their m
 blank, so digits, markup and shouting say nothing about a language.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from ledgerloom.llm.arrays import code_points, edges_of, in_category, lower_case
 from ledgerloom.llm.rows import doc_id, whole_text
 from ledgerloom.llm.tasks import ROW_BYTES, Batches, map_batches, map_texts, text_slices
 from ledgerloom.rules import require
+from ledgerloom.session import written
 
 UNDETERMINED = "und"
 
-# The bound on languages times buckets, and so on what is collected and broadcast.
-MAX_MODEL_CELLS = 1 << 25
+# The bound on languages times buckets in what a task holds, and in what is collected and broadcast at once.
+BAND_CELLS = 1 << 24
 
 # A text's number within its slice and a bucket share one 32-bit sort key.
 _MAX_BUCKET_BITS = 21
@@ -42,72 +44,113 @@ class Ngrams:
         require(self.longest > 0, "n-grams have at least one character")
         require(0 < self.bucket_bits <= _MAX_BUCKET_BITS, f"bucket_bits must be from 1 to {_MAX_BUCKET_BITS}")
 
-    def count(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def count(self, texts: Sequence[str], window: int = _SLICE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse count matrix of one slice of texts: buckets, their counts, and the texts' edges among them."""
+        if len(texts) == 1 and len(texts[0]) > window:
+            counts = self._count_long(texts[0], window)
+            return np.flatnonzero(counts), counts[counts > 0], edges_of([np.count_nonzero(counts)])
         letters, edges = _letters(texts)
         tags = np.repeat(np.arange(len(texts), dtype=np.uint32) << self.bucket_bits, np.diff(edges))
-        keys, hashes = [], np.ones(len(letters) + 1, np.uint32)
-        for last in range(self.longest):
-            hashes = (hashes[:-1] ^ letters[last:]) * _MULTIPLIER
-            within_text = tags[: len(hashes)] == tags[last:]
-            keys.append((tags[last:] | hashes >> (32 - self.bucket_bits))[within_text])
+        keys = [(tags[last:] | found)[tags[: len(found)] == tags[last:]] for last, found in self._buckets(letters)]
         ordered = np.sort(np.concatenate(keys))
         runs = run_edges(ordered)
         cells = ordered[runs[:-1]]
         text_edges = np.searchsorted(cells >> self.bucket_bits, np.arange(len(texts) + 1, dtype=np.uint32))
         return (cells & ((1 << self.bucket_bits) - 1)).astype(np.intp), np.diff(runs), text_edges
 
+    def _buckets(self, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, how far an n-gram's last letter is from its first, and the bucket of each n-gram."""
+        hashes = np.ones(len(letters) + 1, np.uint32)
+        for last in range(self.longest):
+            hashes = (hashes[:-1] ^ letters[last:]) * _MULTIPLIER
+            yield last, hashes >> (32 - self.bucket_bits)
+
+    def _count_long(self, text: str, window: int) -> np.ndarray:
+        """Each bucket's count, a window at a time. An n-gram belongs to the window in which it ends."""
+        counts, letters, after_letter = np.zeros(1 << self.bucket_bits, np.int64), np.empty(0, np.uint32), True
+        for part in chain(" ", (text[start : start + window] for start in range(0, len(text), window)), " "):
+            points, earlier = code_points([part])[0][1:-1], letters[-self.longest :]
+            is_letter = in_category("L", "M").take(points)
+            kept, after_letter = is_letter | np.append(after_letter, is_letter[:-1]), is_letter[-1]
+            letters = np.append(earlier, np.where(is_letter, lower_case().take(points), ord(" "))[kept])
+            for last, found in self._buckets(letters):
+                np.add.at(counts, found[max(len(earlier) - last, 0) :], 1)
+        return counts
+
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The sorted languages, their log priors, and a matrix of log probabilities with a row for each."""
+class Band:
+    """Some of a model's languages, their log priors, and a matrix of log probabilities with a row for each."""
 
     ngrams: Ngrams
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def posteriors(self, texts: Sequence[str]) -> np.ndarray:
-        """A row of probabilities per language, with a column for each text of one slice."""
+    def scores(self, texts: Sequence[str]) -> np.ndarray:
+        """A row of log likelihoods per language, with a column for each text of one slice."""
         buckets, counts, edges = self.ngrams.count(texts)
         evidence = np.array([sums_of(row[buckets] * counts, edges, np.float64) for row in self.log_probabilities])
         # Each n-gram length reads the same characters again, which must not count as new evidence.
-        scores = self.log_priors[:, None] + evidence / self.ngrams.longest
-        odds = np.exp(scores - scores.max(axis=0))
-        return odds / odds.sum(axis=0)
+        return self.log_priors[:, None] + evidence / self.ngrams.longest
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The sorted languages, their log priors, and a stored table with the count ``n`` of each non-empty ``cell``."""
+
+    ngrams: Ngrams
+    languages: tuple[str, ...]
+    log_priors: np.ndarray
+    counts: DataFrame
+    smoothing: float
+
+    def bands(self, cells: int) -> Iterator[Band]:
+        """The matrix in parts of at most so many cells, or of one language. There is at least one."""
+        bits = self.ngrams.bucket_bits
+        width = max(cells >> bits, 1)
+        for first in range(0, len(self.languages) or 1, width):
+            some = slice(first, first + width)
+            filled = self.counts.where(f"cell >= {some.start << bits} AND cell < {some.stop << bits}").toArrow()
+            matrix = np.full((len(self.languages[some]), 1 << bits), float(self.smoothing))
+            matrix.ravel()[filled["cell"].to_numpy() - (first << bits)] += filled["n"].to_numpy()
+            matrix /= matrix.sum(axis=1, keepdims=True)
+            yield Band(self.ngrams, self.languages[some], self.log_priors[some], np.log(matrix, dtype=np.float32))
 
 
 def fit_languages(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``. Texts without a letter teach nothing.
 
-    Repeated rows count each time. Each task sends one sum per language and bucket.
+    Repeated rows count each time, and there may be any number of languages. Tasks send sums, not n-grams.
     """
     texts = docs.select(whole_text(), F.col("lang").cast("string"))
     labelled = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    most = MAX_MODEL_CELLS >> ngrams.bucket_bits
-    texts_by_language = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
+    texts_by_language = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages = tuple(texts_by_language)
-    require(len(languages) <= most, f"more than {most} languages need fewer bucket_bits")
     partial_sums = map_batches(labelled, partial(_tally, ngrams=ngrams, languages=languages), "cell long, n long")
-    sums = partial_sums.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), 1 << ngrams.bucket_bits), float(smoothing))
-    counts.ravel()[sums["cell"].to_numpy()] += sums["n"].to_numpy()
+    counts = written(partial_sums.groupBy("cell").agg(F.sum("n").alias("n")), "ngrams")
     priors = np.array(list(texts_by_language.values()), np.float64)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(ngrams, languages, np.log(priors / priors.sum()), log_probabilities)
+    return LanguageModel(ngrams, languages, np.log(priors / priors.sum()), counts, smoothing)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, band_cells: int = BAND_CELLS) -> DataFrame:
     """For every row its ``doc_id``, the likeliest language of its whole ``text`` as ``lang_pred``, and a ``score``.
 
     The score is that language's probability; ties go to the first language in code point order. A
     null text or one without a letter is ``und`` with score 0, and so is every text if the model has
-    learnt no language. Ids are only passed on, so they may be null and rows repeated. Other columns are
-    ignored, whatever their names. An empty table gives no rows. Nothing is shuffled.
+    learnt no language. A long text is read whole, a window at a time. Ids are only passed on, so they may be
+    null and rows repeated. Other columns are ignored, whatever their names. An empty table gives no rows.
+
+    Nothing is shuffled. A model beyond ``band_cells``, by default 128 languages, takes one pass for each band.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id bigint, lang_pred string, score double"
-    return map_texts(docs.select(doc_id(), whole_text()), partial(_predict, shared=shared), schema, _SLICE_BYTES)
+    unscored = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(-np.inf).alias("best"), F.lit(0.0).alias("total")
+    rows = docs.select(doc_id(), *unscored, whole_text())
+    for band in model.bands(band_cells):
+        is_last = band.languages[-1:] == model.languages[-1:]
+        step = partial(_predict, shared=docs.sparkSession.sparkContext.broadcast(band), keep_text=not is_last)
+        rows = map_texts(rows, step, (rows.drop("text") if is_last else rows).schema.toDDL(), _SLICE_BYTES)
+        rows = rows if is_last else written(rows, "languages")
+    return rows.selectExpr("doc_id", "lang_pred", "coalesce(try_divide(1, total), 0D) AS score")
 
 
 def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,21 +163,35 @@ def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tally(batches: Batches, ngrams: Ngrams, languages: tuple[str, ...]) -> Batches:
-    sums = np.zeros(len(languages) << ngrams.bucket_bits, np.int64)
+    """Sum per language and bucket. With more languages than a band holds, the longest-held one is passed on first."""
+    numbers, sums = {language: number for number, language in enumerate(languages)}, {}
+
+    def passed_on(language: str) -> pa.RecordBatch:
+        row, first_cell = sums.pop(language), numbers[language] << ngrams.bucket_bits
+        return pa.record_batch({"cell": first_cell + np.flatnonzero(row), "n": row[row > 0]})
+
     for part in text_slices(batches, _SLICE_BYTES):
         buckets, counts, edges = ngrams.count(part["text"].to_pylist())
-        rows = pc.index_in(part["lang"], pa.array(languages, part["lang"].type)).to_numpy()
-        np.add.at(sums, np.repeat(rows << ngrams.bucket_bits, np.diff(edges)) + buckets, counts)
-    cells = np.flatnonzero(sums)
-    yield pa.record_batch({"cell": cells, "n": sums[cells]})
-
-
-def _predict(docs: pa.RecordBatch, shared: Broadcast) -> pa.RecordBatch:
-    model: LanguageModel = shared.value
-    names, scores = np.full(docs.num_rows, UNDETERMINED, object), np.zeros(docs.num_rows)
-    readable = pc.match_substring_regex(docs["text"], r"\pL").to_numpy(zero_copy_only=False)
-    if model.languages and readable.any():
-        posteriors = model.posteriors(docs["text"].filter(readable).to_pylist())
-        names[readable] = np.array(model.languages, object)[posteriors.argmax(axis=0)]
-        scores[readable] = posteriors.max(axis=0)
-    return pa.record_batch({"doc_id": docs["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": scores})
+        for language, first, end in zip(part["lang"].to_pylist(), edges, edges[1:]):
+            if language not in sums:
+                if len(sums) << ngrams.bucket_bits >= BAND_CELLS:
+                    yield passed_on(next(iter(sums)))
+                sums[language] = np.zeros(1 << ngrams.bucket_bits, np.int64)
+            sums[language][buckets[first:end]] += counts[first:end]
+    yield from map(passed_on, list(sums))
+
+
+def _predict(docs: pa.RecordBatch, shared: Broadcast, keep_text: bool) -> pa.RecordBatch:
+    """Hold a band against each text's ``best`` score so far, and add its odds against that to their ``total``."""
+    band: Band = shared.value
+    names, best, total = (np.array(docs[name]) for name in ("lang_pred", "best", "total"))
+    readable = np.flatnonzero(pc.match_substring_regex(docs["text"], r"\pL"))
+    if band.languages and len(readable):
+        scores = band.scores(docs["text"].take(readable).to_pylist())
+        earlier = best[readable]
+        wins, highest = scores.max(axis=0) > earlier, np.maximum(scores.max(axis=0), earlier)
+        names[readable[wins]] = np.array(band.languages, object)[scores.argmax(axis=0)[wins]]
+        total[readable] = total[readable] * np.exp(earlier - highest) + np.exp(scores - highest).sum(axis=0)
+        best[readable] = highest
+    scored = {"doc_id": docs["doc_id"], "lang_pred": pa.array(names, pa.string()), "best": best, "total": total}
+    return pa.record_batch(scored | ({"text": docs["text"]} if keep_text else {}))

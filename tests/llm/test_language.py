@@ -59,6 +59,20 @@ def test_a_text_is_counted_alike_beside_any_other():
     assert np.array_equal([buckets[edges[3] : edges[4]], counts[edges[3] : edges[4]]], alone[:2])
 
 
+@pytest.mark.parametrize("window", [1, 2, 7])
+def test_windows_do_not_change_the_counts(window):
+    for text in ("The cat,  the hat!", "12 ДОМ...   и a", "a b c d e", "!?!?!?!? x"):
+        assert all(map(np.array_equal, Ngrams().count([text], window), Ngrams().count([text])))
+
+
+def test_three_hundred_languages_are_learnt_at_full_size_and_scored_alike_in_any_bands(spark):
+    docs = documents(spark, [(n, f"a {chr(0x4E00 + n) * 2}", f"l{n:03d}", None) for n in range(300)]).coalesce(1)
+    many = fit_languages(docs)
+    banded, whole = (identify_languages(docs, many, cells).collect() for cells in (1 << 24, 1 << 26))
+    assert sorted(row[:2] for row in banded) == [(n, f"l{n:03d}") for n in range(300)]
+    assert [row.score for row in sorted(banded)] == pytest.approx([row.score for row in sorted(whole)])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "zz", None), (2, "same", "aa", None)])
     assert {row[1:] for row in identify_languages(docs, fit_languages(docs)).collect()} == {("aa", 0.5)}
