@@ -4,14 +4,15 @@ Each source's documents are put in a seeded random order, which is repeated unti
 target of words is reached and cut into blocks of equal size. A ``SplittingTree`` deals these block
 quotas to the shards, and each shard is shuffled on its own. Documents are never cut: one belongs to
 the block in which it starts.
+
+There may be any number of sources. Their targets stay in Spark, and beyond ``Recipe.strata`` of them, neighbours
+pool their quotas in the tree. Every source still gets exactly its own.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import batched, cycle
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.ranking import value_ranks
+from ledgerloom.functions.sql import array_of, literal
 from ledgerloom.llm.rows import WORD, row_key, unwrapped, whole_text, with_running_total, wrapped
 from ledgerloom.llm.splitting_tree import SplittingTree
-from ledgerloom.llm.tasks import Batches, map_batches
+from ledgerloom.llm.tasks import Batches, map_batches, shuffle_partitions
 from ledgerloom.rules import require
-from ledgerloom.session import materialise
+from ledgerloom.session import materialise, written
 
 Source = str | None
 
-# The targets are worked out in one place and broadcast, so their number is checked first.
-MAX_SOURCES = 100_000
-
 _BLOCKS_PER_BATCH = 65_536
-_TARGETS = pa.schema(
-    {
-        "name": pa.string(),
-        "source_number": pa.int64(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "epochs": pa.int64(),
-        "remainder": pa.int64(),
-        "quota": pa.int64(),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -55,6 +44,7 @@ class Recipe:
         max_epochs: How often a document may be taken. What a source cannot give is shared out by weight.
         block_words: The words of a block.
         shard_blocks: The blocks of a shard.
+        strata: The most quotas that the tree tells apart, which bounds what every task holds.
     """
 
     weights: Mapping[Source, float] | Sequence[float]
@@ -62,27 +52,14 @@ class Recipe:
     max_epochs: int = 1
     block_words: int = 8_192
     shard_blocks: int = 256
+    strata: int = 4_096
     seed: int = 0
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         require(len(weights) > 0 and min(weights) >= 0, "a mix needs weights, and none may be negative")
-        sizes = self.volume, self.max_epochs, self.block_words, self.shard_blocks
-        require(min(sizes) > 0, "volume, max_epochs, block_words and shard_blocks must be positive")
-
-    def targets(self, sizes: Mapping[Source, int]) -> dict[Source, Fraction]:
-        """The words to take from sources of these sizes, in code point order."""
-        sources = sorted(sizes, key=lambda source: (source is None, source))
-        given = self.weights if isinstance(self.weights, Mapping) else dict(zip(sources, cycle(self.weights)))
-        weights = {source: Fraction(given[source]) for source in sources if given.get(source)}
-        words_left, weight_left = Fraction(self.volume) * sum(sizes.values()), sum(weights.values())
-        targets = dict.fromkeys(sources, Fraction(0))
-        # The sources that run out first come first, so that their excess goes to all later ones.
-        for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            targets[source] = min(words_left * weights[source] / weight_left, self.max_epochs * sizes[source])
-            words_left -= targets[source]
-            weight_left -= weights[source]
-        return targets
+        sizes = self.volume, self.max_epochs, self.block_words, self.shard_blocks, self.strata
+        require(min(sizes) > 0, "volume, max_epochs, block_words, shard_blocks and strata must be positive")
 
 
 @dataclass(frozen=True)
@@ -122,62 +99,97 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    measured = docs.select(row_key("text", "source"), F.col("source").cast("string"), size)
-    sizes = materialise(measured.groupBy("key", "source", "size").agg(F.count("*").alias("rows")))
-    targets = _targets(sizes, recipe)
-    documents = sizes.join(F.broadcast(spark.createDataFrame(targets)), F.expr("source <=> name"))
-    shuffled = documents.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
-    lined_up = materialise(with_running_total(shuffled, "source_number", F.expr("size * rows"), ["key"]))
-    takings = _with_times_taken(lined_up).where("times > 0").withColumn("epoch", F.expr("explode(sequence(1, times))"))
-    block = f"least(((epoch - 1) * source_size + before) DIV {recipe.block_words}, quota - 1) AS block"
-
-    tree = SplittingTree(targets["quota"].to_pylist(), recipe.shard_blocks, recipe.seed)
-    schema = "shard bigint, source_number bigint, block bigint"
+    measured = docs.select(row_key("text", "source"), F.expr("struct(string(source) AS source) AS origin"), size)
+    sizes = materialise(measured.groupBy("key", "origin", "size").agg(F.count("*").alias("rows")))
+    totals = sizes.groupBy("origin.source").agg(F.expr("sum(size * rows) AS source_size"))
+    quotas = written(_with_quotas(source_targets(totals, recipe), recipe), "quotas")
+    shuffled = skew_join(sizes, quotas, ["origin"]).withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
+    documents = materialise(with_running_total(shuffled, "source_number", F.expr("size * rows"), ["key"]))
+    takings = _with_times_taken(documents).where("times > 0").withColumn("epoch", F.expr("explode(sequence(1, times))"))
+    block = f"first_block + least(((epoch - 1) * source_size + before) DIV {recipe.block_words}, quota - 1) AS block"
+
+    pooled = sorted(quotas.groupBy("stratum").sum("quota").collect())
+    tree = SplittingTree([quota for _, quota in pooled], recipe.shard_blocks, recipe.seed)
+    schema = "shard bigint, stratum bigint, block bigint"
     dealt = map_batches(spark.range(tree.shards), partial(_deal, tree=tree), schema)
     # Spark would judge the dealt blocks by the size of the range of shards, and broadcast them.
-    draws = takings.selectExpr("*", block).join(dealt.hint("merge"), ["source_number", "block"])
+    draws = takings.selectExpr("*", block).join(dealt.hint("merge"), ["stratum", "block"])
     return Mix(
         documents.select("key", "source", "size", "rows", "source_size", "target"),
         draws.select("key", "epoch", "shard", F.xxhash64("lot", "epoch").alias("position")),
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def mix_sources(docs: DataFrame, recipe: Recipe, in_order: bool = True) -> DataFrame:
     """The rows of ``docs`` as often as ``plan_mix`` takes them, shard by shard in shuffled order.
 
-    Adds ``shard`` and ``epoch``, from 1, in place of any columns with these names.
+    Adds ``shard`` and ``epoch``, from 1, in place of any columns with these names. Without ``in_order`` the
+    same rows come in any order, which spares a shuffle of the texts where the next step orders them anyway.
     """
     drawn = skew_join(wrapped(docs, row_key("text", "source")), plan_mix(docs, recipe).draws, ["key"])
-    shards = drawn.repartition("shard").sortWithinPartitions("shard", "position")
-    return unwrapped(shards, shard=F.col("shard"), epoch=F.col("epoch"))
-
-
-def _targets(sizes: DataFrame, recipe: Recipe) -> pa.Table:
-    """Each source's target, also as whole epochs with a remainder of words, and as a quota of blocks."""
-    totals = dict(sizes.groupBy("source").agg(F.expr("sum(size * rows)")).take(MAX_SOURCES + 1))
-    require(len(totals) <= MAX_SOURCES, f"group the sources: a mix can weigh at most {MAX_SOURCES}")
-    rows = []
-    for number, (source, target) in enumerate(recipe.targets(totals).items()):
-        epochs, remainder = divmod(round(target), max(totals[source], 1))
-        quota = math.ceil(target / recipe.block_words)
-        rows.append((source, number, totals[source], float(target), epochs, remainder, quota))
-    return pa.Table.from_pylist([dict(zip(_TARGETS.names, row)) for row in rows], _TARGETS)
+    if in_order:
+        # Hashing so few shards would give some tasks several times their share.
+        tasks = shuffle_partitions(docs.sparkSession)
+        drawn = drawn.repartitionById(tasks, F.expr(f"int(shard % {tasks})")).sortWithinPartitions("shard", "position")
+    return unwrapped(drawn, shard=F.col("shard"), epoch=F.col("epoch"))
+
+
+def source_targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each ``source`` with its ``source_size``, its ``source_number`` among so many ``sources``, and ``target``."""
+    placed = totals.selectExpr("struct(source IS NULL AS is_last, source, source_size) AS place", "0 AS corpus")
+    ranked = value_ranks(placed, ["corpus"], "place")
+    numbered = ranked.selectExpr("place.source", "place.source_size", "below AS source_number", "peers AS sources")
+    if isinstance(recipe.weights, Mapping):
+        given = [pa.array(recipe.weights.keys(), pa.string()), pa.array(map(float, recipe.weights.values()))]
+        weights = totals.sparkSession.createDataFrame(pa.table(given, ["name", "weight"]))
+        weighed = numbered.join(weights, F.expr("source <=> name"), "left").fillna({"weight": 0.0})
+    else:
+        in_turn = f"{array_of(map(float, recipe.weights))}[source_number % {len(recipe.weights)}]"
+        weighed = numbered.selectExpr("*", f"{in_turn} AS weight")
+    sources = written(weighed.selectExpr("*", f"{recipe.max_epochs} * source_size AS most"), "sources")
+    target = f"least(double(most), {literal(_words_per_weight(sources, recipe.volume))} * weight) AS target"
+    return sources.selectExpr(*numbered.columns, target)
+
+
+def _words_per_weight(sources: DataFrame, volume: float) -> float:
+    """Share out what the exhausted sources leave, until no further one runs out. Each pass is one aggregate."""
+    level = 0.0
+    while True:
+        spent = f"most < {literal(level)} * weight"
+        words_left = f"{literal(float(volume))} * sum(source_size) - sum(IF({spent}, most, 0))"
+        (higher,) = sources.selectExpr(f"try_divide({words_left}, sum(IF({spent}, 0D, weight)))").first()
+        if higher is None or higher <= level:
+            return level
+        level = higher
+
+
+def _with_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each target as whole epochs with a remainder of words, and as a quota of its stratum's blocks."""
+    return targets.selectExpr(
+        "* EXCEPT (sources)",
+        "struct(source) AS origin",
+        "bigint(rint(target)) DIV greatest(source_size, 1) AS epochs",
+        "bigint(rint(target)) % greatest(source_size, 1) AS remainder",
+        f"ceil(rint(target) / {recipe.block_words}) AS quota",
+        f"source_number * least(sources, {recipe.strata}) DIV sources AS stratum",
+    ).selectExpr("*", "sum(quota) OVER (PARTITION BY stratum ORDER BY source_number) - quota AS first_block")
 
 
 def _with_times_taken(lined_up: DataFrame) -> DataFrame:
     """The last epoch takes the documents that end within the remainder, and the one that best fills the gap."""
     rows = lined_up.selectExpr("*", "before < remainder AND before + size * rows <= remainder AS fits")
     left_over = rows.where("NOT fits")
-    gaps = left_over.where("before < remainder").selectExpr("source_number", "remainder - before AS gap")
-    misses = left_over.join(F.broadcast(gaps), "source_number").selectExpr("*", "abs(size * rows - gap) AS miss")
+    # As stored tables, these two are broadcast while the sources are few, and the documents then stay where they are.
+    gaps = written(left_over.selectExpr("source_number", "remainder - before AS gap").where("gap > 0"), "gaps")
+    misses = skew_join(left_over, gaps, ["source_number"]).selectExpr("*", "abs(size * rows - gap) AS miss")
     best = F.expr("min(struct(miss, lot, key)).key AS filler")
     fillers = misses.where("miss < gap").groupBy("source_number").agg(best)
     times = "epochs + int(fits OR key <=> filler) AS times"
-    return rows.join(F.broadcast(fillers), "source_number", "left").selectExpr("*", times)
+    return skew_join(rows, written(fillers, "fillers"), ["source_number"], "left").selectExpr("*", times)
 
 
 def _deal(batches: Batches, tree: SplittingTree) -> Batches:
     for batch in batches:
         shards = batch["id"].to_numpy()
         for some in batched(tree.blocks(range(shards[0], shards[-1] + 1)), _BLOCKS_PER_BATCH):
-            yield pa.record_batch(list(np.array(some, np.int64).T.copy()), ["shard", "source_number", "block"])
+            yield pa.record_batch(list(np.array(some, np.int64).T.copy()), ["shard", "stratum", "block"])
