@@ -6,7 +6,8 @@ the n-th place that the patterns hold for this length.
 """
 
 import heapq
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import binary_items, edges_of, owners_of
-from ledgerloom.llm.rows import doc_id, unwrapped, whole_text, with_running_total, wrapped
+from ledgerloom.llm.rows import doc_id, unwrapped, whole_text, with_slice, wrapped
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.tokens import ENCODING_SLICE_BYTES, share_vocabulary, task_encoder
 from ledgerloom.rules import require
@@ -54,24 +55,39 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int
     return map_texts(docs.select(doc_id(), whole_text()), cut, schema, ENCODING_SLICE_BYTES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, epochs: int = 1) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, by its ``length`` of 1 to ``capacity``.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Rows of equal length take
-    their places in the order of their hash, so reruns agree, and repeated rows get a place each.
+    Sequences are numbered from 0, in shuffled order, and filled from offset 0 without gaps. Rows of equal length
+    take their places in the order of their hash, so reruns agree, and repeated rows get a place each.
     Other columns are kept, unless they have the name of a result. No rows give no sequences.
+
+    Args:
+        epochs: The copies of a row are dealt in turn to so many epochs, which are packed apart. So up
+            to this many copies never share a sequence.
     """
+    require(epochs > 0, "there must be at least one epoch")
     rows = written(wrapped(pieces, "length").withColumn("lot", F.xxhash64("row")), "pieces")
-    usable_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(usable_length).count().collect())
-    require(None not in histogram, f"every piece must have a length from 1 to {capacity}")
-    places = pieces.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
-    ranked = with_running_total(rows, "length", F.lit(1))
-    placed = ranked.join(F.broadcast(places), "length").where("before >= first_rank AND before < end_rank")
+    epoch = f"(row_number() OVER (PARTITION BY length, slice, lot ORDER BY lot) - 1) % {epochs} AS epoch"
+    dealt = with_slice(rows).repartition("length", "slice").selectExpr("*", epoch)
+    totals = written(dealt.groupBy("length", "slice", "epoch").count(), "lengths")
+    usable_length, histograms = F.when(F.col("length").between(1, capacity), F.col("length")), defaultdict(dict)
+    for number, length, count in totals.groupBy("epoch", usable_length).sum("count").collect():
+        require(length is not None, f"every piece must have a length from 1 to {capacity}")
+        histograms[number][length] = count
+    plans = [shortest_pack_first(histograms[number], capacity) for number in range(len(histograms))]
+
+    # Only the totals of a length's slices meet, so a length of any frequency is spread over all tasks.
+    firsts = totals.selectExpr("*", "sum(count) OVER (PARTITION BY epoch, length ORDER BY slice) - count AS first")
+    starts = firsts.groupBy("length", "slice").agg(F.expr("map_from_entries(collect_list((epoch, first))) AS starts"))
+    rank = "starts[epoch] + row_number() OVER (PARTITION BY length, slice, epoch ORDER BY lot) - 1 AS rank"
+    places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plans)))
+    placed = dealt.join(starts, ["length", "slice"]).selectExpr("*", rank).join(places, ["epoch", "length"])
+    sequences = sum(pattern.sequences for plan in plans for pattern in plan)
     return unwrapped(
-        placed,
-        sequence_id=F.expr("first_sequence + (before - first_rank) DIV repeats"),
-        offset=F.expr("first_offset + (before - first_rank) % repeats * length"),
+        placed.where("rank >= first_rank AND rank < end_rank"),
+        sequence_id=F.expr(_scattered("first_sequence + (rank - first_rank) DIV repeats", sequences)),
+        offset=F.expr("first_offset + (rank - first_rank) % repeats * length"),
     )
 
 
@@ -106,21 +122,29 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
-def _places(patterns: list[Pattern]) -> pa.Table:
+def _places(plans: list[list[Pattern]]) -> pa.Table:
     """The ranks that each run takes. A pattern's runs differ in length, so it has under sqrt(2 * capacity)."""
-    names = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
+    names = ("epoch", "length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
     rows, given, sequence = [], Counter(), 0
-    for pattern in patterns:
+    for epoch, pattern in ((epoch, pattern) for epoch, plan in enumerate(plans) for pattern in plan):
         offset = 0
         for length, repeats in pattern.runs:
-            end_rank = given[length] + repeats * pattern.sequences
-            rows.append(dict(zip(names, (length, given[length], end_rank, repeats, sequence, offset))))
-            given[length] = end_rank
+            ranks = given[epoch, length], given[epoch, length] + repeats * pattern.sequences
+            rows.append(dict(zip(names, (epoch, length, *ranks, repeats, sequence, offset))))
+            given[epoch, length] = ranks[1]
             offset += length * repeats
         sequence += pattern.sequences
     return pa.Table.from_pylist(rows, pa.schema([(name, pa.int64()) for name in names]))
 
 
+def _scattered(number: str, count: int) -> str:
+    """Permute the numbers below ``count``. Neighbours then come from a golden section apart, so any run is even."""
+    step = round(count * (math.sqrt(5) - 1) / 2)
+    while math.gcd(step, count) != 1:
+        step += 1
+    return f"bigint(CAST({number} AS DECIMAL(19)) * {pow(step, -1, count or 1)}BD % {count or 1})"
+
+
 def _cut(docs: pa.RecordBatch, vocabulary: Broadcast, end_id: int, capacity: int) -> pa.RecordBatch:
     ids, edges = task_encoder(vocabulary.value).encode(docs["text"], end_id)
     doc_tokens = np.diff(edges)

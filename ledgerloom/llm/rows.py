@@ -44,6 +44,12 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def with_slice(rows: DataFrame) -> DataFrame:
+    """Add ``slice``: as many leading bits of the 64-bit hash ``lot`` as make a few slices for each task."""
+    bits = (4 * shuffle_partitions(rows.sparkSession) - 1).bit_length()
+    return rows.withColumn("slice", F.shiftright("lot", 64 - bits))
+
+
 def with_running_total(rows: DataFrame, group: str, value: Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the group's earlier rows, in the order of the 64-bit hash ``lot``.
 
@@ -51,8 +57,7 @@ def with_running_total(rows: DataFrame, group: str, value: Column, ties: Sequenc
     group of any size is spread over all tasks. The result does not depend on the number of slices.
     ``rows`` are read twice, and ``group`` must not be null.
     """
-    bits = (4 * shuffle_partitions(rows.sparkSession) - 1).bit_length()
-    sliced = rows.withColumn("slice", F.shiftright("lot", 64 - bits))
+    sliced = with_slice(rows)
     totals = sliced.groupBy(group, "slice").agg(F.sum(value).alias("total"))
     earlier_slices = F.sum("total").over(Window.partitionBy(group).orderBy("slice")) - F.col("total")
     starts = totals.select(group, "slice", earlier_slices.alias("before"))

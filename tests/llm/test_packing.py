@@ -76,6 +76,15 @@ def test_a_dominant_length_is_ranked_alike_under_any_partitioning(spark, configu
     assert {piece.before for piece in first} == {"extra"}
 
 
+def test_copies_never_share_a_sequence_and_every_run_of_sequences_is_mixed(spark):
+    rows = [(n, 16 if n % 3 == 0 else 1 + n % 7) for n in range(1_500)]
+    packed = pack_pieces(frame(spark, "piece int, length int", rows + rows[::2]), 16, epochs=2).collect()
+    assert len({(piece.piece, piece.sequence_id) for piece in packed}) == len(packed) == 2_250
+    count = len(fills(packed, 16))
+    whole = np.bincount([10 * piece.sequence_id // count for piece in packed if piece.length == 16])
+    assert len(whole) == 10 and whole.max() - whole.min() < 10
+
+
 @pytest.mark.parametrize("length", [None, 17])
 def test_a_piece_that_fits_nowhere_is_refused(spark, length):
     with pytest.raises(SettingsError, match="1 to 16"):

@@ -52,11 +52,12 @@ def test_each_filter_drops_what_it_is_for_and_nothing_else(results):
     assert {row.doc_id for row in results["line_dedup"] if FOOTER in row.text or row.text == prose(200)} == {100, 200}
 
 
-def test_the_mix_repeats_documents_and_every_repeat_is_packed(results):
+def test_the_mix_repeats_documents_and_every_repeat_is_packed_apart_from_its_copy(results):
     mixed, pieces = results["source_mixing"], results["packing"]
     assert set(mixed) <= set(results["jaccard_join"]) and max(Counter(mixed).values()) == 2
     expected = expected_pieces([row.doc_id for row in mixed], [row.text for row in mixed], 2048)
     assert Counter((piece.doc_id, piece.start, piece.ids, piece.doc_tokens) for piece in pieces) == expected
+    assert len({(piece.ids, piece.sequence_id) for piece in pieces}) == len(pieces)
     assert sum(fills(pieces, 2048)) == sum(piece.length for piece in pieces)
 
 
