@@ -9,16 +9,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.pii.examples import planted_examples
+from ledgerloom.llm.pii.examples import WORD_LISTS, planted_examples
 from ledgerloom.llm.pii.patterns import Span, pattern_spans
-from ledgerloom.llm.pii.tagger import Tagger, train
+from ledgerloom.llm.pii.tagger import WINDOW_CHARACTERS, Tagger, train
 from ledgerloom.llm.rows import doc_id, uniform_lot, whole_text
 from ledgerloom.llm.tasks import map_texts
 
-# Message passing makes many passes over a slice, so it should fit into the processor's cache.
-_SLICE_BYTES = 1 << 17
-# An opening of whole words without digits or addresses, which can serve as harmless prose.
-_PLAIN_OPENING = r"^[^0-9@]{0,200}(?=\s|$)"
+# Whole words without digits or addresses, which can serve as harmless prose.
+_PLAIN_WORDS = r"\s([^0-9@]+)\s"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SPANS_DDL = "array<struct<kind string, start bigint, end bigint>>"
 
@@ -34,14 +32,17 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 2_000, max_characters: i
     return train([(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample])
 
 
-def bootstrap_tagger(docs: DataFrame, examples: int = 2_000, seed: int = 0) -> Tagger:
-    """Learn names, telephone numbers, account numbers and secrets without labels, from ``planted_examples``.
+def bootstrap_tagger(docs: DataFrame, examples: int = 2_000, passage_characters: int = 200, seed: int = 0) -> Tagger:
+    """Learn names, street addresses, telephone and account numbers and secrets from ``planted_examples``.
 
-    The prose around them comes from a repeatable random sample of at most ``examples`` short passages of ``docs``.
+    The prose around them is a repeatable random sample of at most ``examples`` passages, each of at most
+    ``passage_characters`` from a random place in one of the ``docs``.
     """
-    openings = docs.select(F.regexp_extract(F.substring("text", 1, 256), _PLAIN_OPENING, 0).alias("passage"), "doc_id")
-    sample = _sample(openings.where("passage != ''"), examples, seed)
-    return train(planted_examples([row.passage for row in sample], examples, seed))
+    start = f"1 + int(pmod(xxhash64(doc_id, {seed}), greatest(length(text) - {passage_characters}, 1)))"
+    stretch = F.expr(f"substring(' ' || text || ' ', {start}, {passage_characters})")
+    passages = docs.select(F.regexp_extract(stretch, _PLAIN_WORDS, 1).alias("passage"), "doc_id")
+    sample = _sample(passages.where("passage != ''"), examples, seed)
+    return train(planted_examples([row.passage for row in sample], examples, seed), WORD_LISTS)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) -> DataFrame:
@@ -52,12 +53,14 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
     ``redacted`` is the text with the spans replaced by their kind, such as ``[EMAIL]``.
 
     A null text counts as empty and has no spans. A text's result does not depend on other rows, so ids
-    may be null and rows repeated. An empty table gives no rows. Nothing is shuffled.
+    may be null and rows repeated. A tie between labels goes to ordinary text, then to the first kind. A long text
+    is tagged in windows, with skip edges across all of it. Other columns are ignored, whatever their names.
+    An empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     schema = f"doc_id bigint, matched {_SPANS_DDL}, tagged {_SPANS_DDL}" + (", redacted string" if redact else "")
     scan = partial(_scan, shared=shared, redact=redact)
-    return map_texts(docs.select(doc_id(), whole_text()), scan, schema, _SLICE_BYTES)
+    return map_texts(docs.select(doc_id(), whole_text()), scan, schema, WINDOW_CHARACTERS)
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> list[Row]:

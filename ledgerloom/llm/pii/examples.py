@@ -1,7 +1,7 @@
 """Training examples for a corpus that nobody has labelled: its own prose with generated mentions put in.
 
 All names, numbers and keys are random. Harmless look-alikes are put in as well, so that neither a
-capital letter nor a digit is enough to mark a token.
+capital letter, nor a digit, nor a greeting is enough to mark a token.
 """
 
 import string
@@ -23,6 +23,26 @@ _LEAD_INS = {
     "secret": 'token = "|token: |password: |password = "|password is |api_key=|api_key = "|secret: |Bearer |Passwort: ',
 }
 
+# Common given names in these languages.
+_GIVEN_NAMES = """
+    Alice Ana Andrea Andreas Andrew Anna Anne Antonio Barbara Beatriz Camille Carlos Carmen Catherine Charles
+    Christian Claire Claudia Daniel David Diego Elena Elizabeth Emily Emma Eva Fernando Francisco François Gabriel
+    George Hans Helen Isabel Isabelle Jacques James Javier Jean Jennifer Jessica João John Jorge José Joseph Juan
+    Julia Karen Karl Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Margaret Maria María Marie Marta Martin
+    Mary Michael Michel Miguel Monika Nathalie Nicolas Pablo Patricia Paul Paulo Pedro Peter Philippe Pierre Rafael
+    Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
+# What is greeted or contacted without being a person.
+_ROLES = """
+    Admin All Billing Cliente Colleagues Customer Customers Department Details Editor Form Friend Friends Help
+    Information Kunde Madam Manager Marketing Member Members Office Reader Readers Sales Service Sir Staff Support
+    Team The Us User Users""".split()
+# What ends a street's name.
+_STREETS = "Avenue Boulevard Drive Lane Road Square Street Way".split()
+# What, right after a name, shows it to be a person's.
+_DOINGS = "died habite lived lives married mora resides vive wohnt".split()
+
+WORD_LISTS = (_GIVEN_NAMES, _ROLES, _STREETS, _DOINGS)
+
 # In a layout, 9 is a digit, A a capital, h a hexadecimal digit and x any letter or digit.
 _ALPHABETS = {
     "9": string.digits,
@@ -68,13 +88,22 @@ def _plant(random: Random, passage: str) -> Example:
 
 
 def _person(random: Random) -> list[list[_Part]]:
-    """An announced name, and up to three bare mentions of its parts."""
-    parts = [_proper_noun(random) for _ in range(random.choice([1, 2, 2, 3]))]
+    """A name that a lead-in, a given name or a verb gives away, and up to three bare mentions of its parts."""
+    parts, way = [_proper_noun(random) for _ in range(random.choice([1, 2, 2, 3]))], random.random()
+    if way < 0.3:
+        parts = [random.choice(_GIVEN_NAMES), *parts[:2]]
+    if way < 0.15 or way > 0.9:
+        first = [(" ".join(parts), "name"), (f" {random.choice(_DOINGS)}" * (way > 0.9), None)]
+    else:
+        first = _announced(random, " ".join(parts), "name")
     repeats = [random.choice([*parts, " ".join(parts)]) for _ in range(random.randrange(4))]
-    return [_announced(random, " ".join(parts), "name"), *([(mention, "name")] for mention in repeats)]
+    return [first, *([(mention, "name")] for mention in repeats)]
 
 
 def _identifier(random: Random) -> list[list[_Part]]:
+    if random.random() < 0.1:
+        number = random.randint(1, 10 ** random.randint(1, 4))
+        return [[(f"{number} {_proper_noun(random)} {random.choice(_STREETS)}", "address")]]
     if random.random() < 0.25:
         kind, layout = random.choice(_TELLING_LAYOUTS)
         return [[(_filled(random, layout), kind)]]
@@ -87,7 +116,10 @@ def _look_alikes(random: Random) -> list[list[_Part]]:
     place = " ".join(_proper_noun(random) for _ in range(random.choice([1, 1, 2, 3])))
     number = _filled(random, random.choice(_HARMLESS_LAYOUTS))
     idle_cue = random.choice(random.choice(list(_LEAD_INS.values())).split("|")).strip(' ="')
-    return [[(text, None)] for text in (number, *[place] * random.randrange(3), *[idle_cue] * (random.random() < 0.1))]
+    role = random.choice(["Dear", "Contact", "Regards,"]) + " " + " ".join(random.sample(_ROLES, random.randint(1, 2)))
+    street = f"{_proper_noun(random)} {random.choice(_STREETS)}"
+    rare = [text for text in (idle_cue, role, street) if random.random() < 0.07]
+    return [[(text, None)] for text in (number, *[place] * random.randrange(3), *rare)]
 
 
 def _announced(random: Random, value: str, kind: str) -> list[_Part]:

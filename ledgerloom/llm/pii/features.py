@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.arrays import code_points, edges_of, in_category, lower_case, run_edges
+from ledgerloom.llm.arrays import code_points, edges_of, in_category, lower_case, run_edges, sums_of
 
 # What a token is made of. Joiners count only between letters or digits.
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
@@ -24,6 +25,21 @@ _PHRASE_TOKENS = 4
 _PLACE_WEIGHTS = np.random.default_rng(0).integers(1 << 63, size=64, dtype=np.uint64) * 2 + 1
 
 
+class Features(NamedTuple):
+    """What a tagger sees of some tokens.
+
+    Attributes:
+        columns: Per feature, each token's value and the number of possible values.
+        telling: The mentions that have a cue or a listed word beside them.
+        echoes: The other mentions, but for the first of a form that has no telling one. They would only count
+            the form's looks again, so they are judged through their skip edges alone.
+    """
+
+    columns: list[tuple[np.ndarray, int]]
+    telling: np.ndarray
+    echoes: np.ndarray
+
+
 class Tokens:
     """All tokens of some texts in one run: letters and digits, with single joiners such as dots between them.
 
@@ -33,6 +49,7 @@ class Tokens:
         opens_line: Whether no token precedes it on its line. Chain edges stop there.
         earlier, later: The ends of the skip edges. They tie each capitalised or numbered token to the next
             one of its form in the same text, so their number stays linear however often a form recurs.
+        first_mentions, last_mentions: Where each form's chain of skip edges begins and ends, even if it has none.
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
@@ -54,20 +71,20 @@ class Tokens:
         self.forms = _hashes(lower_case().take(points[solid]), self._sizes)
 
         mentions = np.flatnonzero(capitalised | (self._shapes & _DIGIT > 0) & (self._sizes > 3))
-        self._mentions = mentions[np.argsort(self.forms[mentions], kind="stable")]
-        entities = self.forms[self._mentions] + self.owners[self._mentions].astype(np.uint64)
-        self._entity_edges = run_edges(entities)
-        recurs = entities[:-1] == entities[1:]
-        self.earlier, self.later = self._mentions[:-1][recurs], self._mentions[1:][recurs]
+        mentions = mentions[np.argsort(self.forms[mentions], kind="stable")]
+        entities = self.forms[mentions] + self.owners[mentions].astype(np.uint64)
+        recurs, entity_edges = entities[:-1] == entities[1:], run_edges(entities)
+        self._mentions, self._entity_edges = mentions, entity_edges
+        self.earlier, self.later = mentions[:-1][recurs], mentions[1:][recurs]
+        self.first_mentions, self.last_mentions = mentions[entity_edges[:-1]], mentions[entity_edges[1:] - 1]
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def features(self, cues: np.ndarray) -> list[tuple[np.ndarray, int]]:
-        """Per feature, each token's value and the number of possible values.
+    def features(self, cues: np.ndarray, word_lists: Sequence[np.ndarray] = ()) -> Features:
+        """``cues`` are the sorted forms of words that announce personal data, and count for the whole next phrase.
 
-        ``cues`` are the sorted forms of words that announce personal data. They count for the whole
-        phrase that follows, and the cues before any mention of a form also count for its other mentions.
+        A phrase also sees in which of the ``word_lists`` its first and last word are, and the one after it.
         """
         shapes, before, after, n_cues = self._shapes, self._gaps[:-1], self._gaps[1:], len(cues) + 1
         places = np.searchsorted(cues, self.forms)
@@ -76,38 +93,36 @@ class Tokens:
         builds = (_ALPHANUMERIC + 1) * (_LONGEST + 1)
         after_stop = before & _STOP > 0
         last_cue = self._previous(cue)
-        heads = self._phrase_heads(cue > 0)
+        notable = (shapes & (_CAPITALISED | _DIGIT) > 0) & (cue == 0)
+        heads, tails = self._phrases(notable)
         near_cue = np.where(last_cue > 0, 2 * last_cue + after_stop, 0)[heads]
         far_cue = (self._previous(last_cue) * ~after_stop)[heads]
-        return [
-            (shapes, _SHAPES),
-            (build, builds),
-            (before, _GAPS),
-            (after, _GAPS),
-            (self._previous(shapes), _SHAPES),
-            (np.roll(shapes * ~self.opens_line, -1), _SHAPES),
-            (cue, n_cues),
-            (near_cue, 2 * n_cues),
-            (far_cue, n_cues),
-            (self._shared(near_cue), 2 * n_cues),
-            (self._shared(far_cue), n_cues),
-        ]
+        listed, n_lists = np.zeros(len(self), np.intp), len(word_lists) + 1
+        looked_up = np.flatnonzero(notable | self._previous(notable))
+        for number, forms in enumerate(word_lists, 1):
+            listed[looked_up[np.isin(self.forms[looked_up], forms)]] = number
+        opening = listed[heads] * (tails > heads) * (shapes[tails] & _DIGIT == 0)
+        closing = (2 * listed[tails] + (shapes[heads] == _DIGIT)) * (tails > heads) * (listed[tails] > 0)
+        following = np.roll(listed * (before == 0), -1)[tails] * notable
+        hints = [(near_cue, 2 * n_cues), (far_cue, n_cues), (opening, n_lists), (closing, 2 * n_lists)]
+        hints.append((following, n_lists))
+        tells, echoes = sum(values[self._mentions] for values, _ in hints) > 0, np.zeros(len(self), bool)
+        echoes[self._mentions] = ~tells
+        echoes[self.first_mentions[sums_of(tells, self._entity_edges) == 0]] = False
+        looks = [(shapes, _SHAPES), (build, builds), (cue, n_cues), (listed * notable, n_lists)]
+        gaps = [(before, _GAPS), (after, _GAPS)]
+        neighbours = [(self._previous(shapes), _SHAPES), (np.roll(shapes * ~self.opens_line, -1), _SHAPES)]
+        return Features([*looks, *gaps, *neighbours, *hints], self._mentions[tells], echoes)
 
     def _previous(self, values: np.ndarray) -> np.ndarray:
         return np.roll(values, 1) * ~self.opens_line
 
-    def _phrase_heads(self, is_cue: np.ndarray) -> np.ndarray:
-        """For each token, the first of its short run of capitalised or numbered tokens, such as a full name."""
-        notable = (self._shapes & (_CAPITALISED | _DIGIT) > 0) & ~is_cue
+    def _phrases(self, notable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the first and last of its short run of notable tokens, such as a full name."""
         continues = notable & self._previous(notable) & (self._gaps[:-1] == 0)
-        places = np.arange(len(self))
-        return np.maximum(np.maximum.accumulate(places * ~continues), places - _PHRASE_TOKENS + 1)
-
-    def _shared(self, values: np.ndarray) -> np.ndarray:
-        shared = np.zeros_like(values)
-        of_entity = np.maximum.reduceat(values[self._mentions], self._entity_edges[:-1])
-        shared[self._mentions] = np.repeat(of_entity, np.diff(self._entity_edges))
-        return shared
+        places, edges = np.arange(len(self)), np.append(np.flatnonzero(~continues), len(self))
+        heads, tails = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:] - 1, np.diff(edges))
+        return np.maximum(heads, places - _PHRASE_TOKENS + 1), np.minimum(tails, places + _PHRASE_TOKENS - 1)
 
 
 def _hashes(characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -9,27 +9,38 @@ from ledgerloom.llm.pii.features import Tokens
 
 
 class Beliefs:
-    """The messages after some sweeps, each of which moves evidence one edge further.
+    """The messages after some sweeps. Each moves evidence one token along a line, and all the way along skip edges.
 
     Args:
         unary: Each token's own potential for each label.
         chain: The potential of a label (row) being followed by another (column).
         skip: The symmetric potential of two mentions' labels.
+        unchained: The tokens that have no chain edges.
     """
 
-    def __init__(self, tokens: Tokens, unary: np.ndarray, chain: np.ndarray, skip: np.ndarray, sweeps: int) -> None:
+    def __init__(
+        self,
+        tokens: Tokens,
+        unary: np.ndarray,
+        chain: np.ndarray,
+        skip: np.ndarray,
+        sweeps: int,
+        unchained: np.ndarray | bool = False,
+    ) -> None:
         self._tokens, self._chain, self._skip = tokens, chain, skip
-        self._local = unary.copy()
+        self._local, self._linked = unary.copy(), chained(tokens, unchained)
         self._from_left, self._from_right = np.ones_like(unary), np.ones_like(unary)
         self._from_earlier = self._from_later = np.ones((len(unary), len(tokens.earlier)), unary.dtype)
-        line_starts = np.flatnonzero(tokens.opens_line)
-        own_earlier, own_later = unary[:, tokens.earlier], unary[:, tokens.later]
+        line_starts, ends = np.flatnonzero(~self._linked), (tokens.earlier, tokens.later)
+        own_earlier, own_later = (unary[:, end] for end in ends)
         for _ in range(sweeps):
             rightwards, leftwards = self._chain_senders()
             self._from_left[:, 1:] = _normalised(chain.T @ rightwards)
             self._from_right[:, :-1] = _normalised(chain @ leftwards)
             self._from_left[:, line_starts] = self._from_right[:, line_starts - 1] = 1
-            self._from_earlier, self._from_later = (_normalised(skip @ sender) for sender in self._skip_senders())
+            at_earlier, at_later = (unary[:, end] * self._from_left[:, end] * self._from_right[:, end] for end in ends)
+            self._from_earlier = _relayed(skip, at_earlier, *ends)
+            self._from_later = _relayed(skip, at_later[:, ::-1], tokens.later[::-1], tokens.earlier[::-1])[:, ::-1]
             # A token is the earlier end of at most one skip edge, and the later end of at most one.
             self._local[:, tokens.earlier] = own_earlier
             self._local[:, tokens.later] = own_later * self._from_earlier
@@ -41,8 +52,7 @@ class Beliefs:
 
     def chain_counts(self) -> np.ndarray:
         """How often each pair of labels is expected on neighbouring tokens."""
-        linked = ~self._tokens.opens_line[1:]
-        return _pair_counts(self._chain, *(sender[:, linked] for sender in self._chain_senders()))
+        return _pair_counts(self._chain, *(sender[:, self._linked[1:]] for sender in self._chain_senders()))
 
     def skip_counts(self) -> np.ndarray:
         """How often each pair of labels is expected at the ends of a skip edge."""
@@ -61,6 +71,22 @@ class Beliefs:
         return belief(self._tokens.earlier) / self._from_later, belief(self._tokens.later) / self._from_earlier
 
 
+def chained(tokens: Tokens, unchained: np.ndarray | bool) -> np.ndarray:
+    """Whether a chain edge ties each token to the one before it."""
+    return ~(tokens.opens_line | unchained | np.roll(unchained, 1))
+
+
+def _relayed(skip: np.ndarray, beliefs: np.ndarray, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+    """The settled messages along paths of consecutive edges, by products of transfer matrices that double in reach."""
+    edges = np.arange(len(senders))
+    path_starts = np.maximum.accumulate(edges * (senders != np.roll(receivers, 1)))
+    transfers, reach = skip * _normalised(beliefs).T[:, None, :], 1
+    while len(edges := edges[edges - path_starts[edges] >= reach]):
+        products = transfers[edges] @ transfers[edges - reach]
+        transfers[edges], reach = products / products.sum(axis=(1, 2), keepdims=True), 2 * reach
+    return _normalised(transfers.sum(axis=2).T)
+
+
 def _normalised(columns: np.ndarray) -> np.ndarray:
     columns /= columns.sum(axis=0)
     return columns

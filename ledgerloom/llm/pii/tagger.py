@@ -4,25 +4,32 @@ Beside the edges between neighbours, skip edges tie the mentions of one name or
 So "Dr. Okafor" in the first line also marks a bare "Okafor" pages later.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from ledgerloom.llm.arrays import run_edges
-from ledgerloom.llm.pii.features import Tokens
-from ledgerloom.llm.pii.inference import Beliefs
+from ledgerloom.llm.pii.features import Features, Tokens
+from ledgerloom.llm.pii.inference import Beliefs, chained
 from ledgerloom.llm.pii.patterns import Span
 
 Example = tuple[str, Sequence[Span]]
 
 # A word is a cue if a span starts within two tokens after it this often, and for half of its occurrences.
+# Those before a listed word that is no span do not count, as the lists tell them apart.
 _CUE_OCCURRENCES = 3
 # These keep products of messages within the range of single precision.
-_EDGE_WEIGHT_LIMIT = 4.0
+_CHAIN_WEIGHT_LIMIT, _SKIP_WEIGHT_LIMIT = 4.0, 10.0
 _LOWEST_SCORE = -30.0
 _LEARNING_RATE, _MOMENTUM, _SQUARE_MOMENTUM = 0.3, 0.5, 0.7
 _WEIGHT_DECAY = 0.1
+# What an echo leans to ordinary text by itself. Only hundreds of them outweigh an announced mention.
+_ECHO_SCORE = 0.01
+
+WINDOW_CHARACTERS = 1 << 17
+_BLANK = re.compile(r"\s")
 
 
 @dataclass
@@ -31,64 +38,127 @@ class Tagger:
 
     kinds: tuple[str, ...]
     cues: np.ndarray
+    word_lists: list[np.ndarray]
     feature_weights: list[np.ndarray]
     chain_weights: np.ndarray
     skip_weights: np.ndarray
     sweeps: int = 4
 
-    def beliefs(self, tokens: Tokens, features: list[tuple[np.ndarray, int]]) -> Beliefs:
-        """Pass messages over tokens that have these features."""
+    def beliefs(self, tokens: Tokens, features: Features, *heard: tuple[np.ndarray, np.ndarray]) -> Beliefs:
+        """Pass messages over tokens that have these features. Some tokens may have ``heard`` messages from outside."""
         scores = np.zeros((len(self.kinds) + 1, len(tokens)), np.float32)
-        for weights, (values, _) in zip(self.feature_weights, features):
+        for weights, (values, _) in zip(self.feature_weights, features.columns):
             scores += weights.take(values, axis=1)
+        scores[0, features.echoes], scores[1:, features.echoes] = _ECHO_SCORE, 0
+        for listeners, messages in heard:
+            scores[:, listeners] += np.log(messages)
         unary = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
-        return Beliefs(tokens, unary, np.exp(self.chain_weights), np.exp(self.skip_weights), self.sweeps)
+        edges = np.exp(self.chain_weights), np.exp(self.skip_weights)
+        return Beliefs(tokens, unary, *edges, self.sweeps, features.echoes)
+
+    def marginals(self, tokens: Tokens) -> np.ndarray:
+        """Each token's probability of each label."""
+        return self.beliefs(tokens, tokens.features(self.cues, self.word_lists)).marginals()
 
-    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
+    def tag(self, texts: Sequence[str], window: int = WINDOW_CHARACTERS) -> list[list[Span]]:
         """Each text's spans: the runs of tokens on one line whose likeliest label is the same kind."""
+        if len(texts) == 1 and len(texts[0]) > window:
+            return [sorted(self._tag_long(texts[0], window), key=lambda span: span.start)]
         tokens = Tokens(texts)
-        labels = self.beliefs(tokens, tokens.features(self.cues)).marginals().argmax(axis=0)
+        return self._spans(tokens, self.marginals(tokens), len(texts))
+
+    def _tag_long(self, text: str, window: int) -> Iterator[Span]:
+        """Pass over the windows forwards and then backwards. Each form's skip messages cross from one to the next."""
+        skip, silence, visited = np.exp(self.skip_weights), np.ones(len(self.kinds) + 1, np.float32), []
+
+        def read(part: slice) -> tuple[Tokens, Features]:
+            tokens = Tokens([text[part]])
+            return tokens, tokens.features(self.cues, self.word_lists)
+
+        def hear(tokens: Tokens, said: dict) -> np.ndarray:
+            forms = tokens.forms[tokens.first_mentions].tolist()
+            return np.array([said.get(form, silence) for form in forms]).reshape(-1, len(silence)).T
+
+        def say(tokens: Tokens, beliefs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            return zip(tokens.forms[tokens.first_mentions].tolist(), (skip @ beliefs / beliefs.sum(axis=0)).T)
+
+        parts, forwards, backwards = list(_windows(text, window)), {}, {}
+        told = {form for tokens, features in map(read, parts) for form in tokens.forms[features.telling].tolist()}
+        for part in parts:
+            tokens, features = read(part)
+            bare = np.setdiff1d(tokens.first_mentions, features.telling)
+            echoes = bare[[form in told or form in forwards for form in tokens.forms[bare].tolist()]]
+            features.echoes[echoes] = True
+            visited.append((part, echoes, from_earlier := hear(tokens, forwards)))
+            marginals = self.beliefs(tokens, features, (tokens.first_mentions, from_earlier)).marginals()
+            forwards.update(say(tokens, marginals[:, tokens.last_mentions]))
+        for part, echoes, from_earlier in reversed(visited):
+            tokens, features = read(part)
+            features.echoes[echoes] = True
+            heard = (tokens.first_mentions, from_earlier), (tokens.last_mentions, hear(tokens, backwards))
+            marginals = self.beliefs(tokens, features, *heard).marginals()
+            backwards.update(say(tokens, marginals[:, tokens.first_mentions] / from_earlier))
+            for kind, start, end in self._spans(tokens, marginals, 1)[0]:
+                yield Span(kind, part.start + start, part.start + end)
+
+    def _spans(self, tokens: Tokens, marginals: np.ndarray, n_texts: int) -> list[list[Span]]:
+        labels = marginals.argmax(axis=0)
         runs = run_edges(labels + (len(self.kinds) + 1) * np.cumsum(tokens.opens_line))
         marked = labels[runs[:-1]] > 0
-        spans: list[list[Span]] = [[] for _ in texts]
+        spans: list[list[Span]] = [[] for _ in range(n_texts)]
         for first, end in zip(runs[:-1][marked], runs[1:][marked]):
             span = Span(self.kinds[labels[first] - 1], int(tokens.starts[first]), int(tokens.ends[end - 1]))
             spans[tokens.owners[first]].append(span)
         return spans
 
 
-def train(examples: Sequence[Example], steps: int = 50) -> Tagger:
+def train(examples: Sequence[Example], word_lists: Sequence[Sequence[str]] = (), steps: int = 90) -> Tagger:
     """Raise the likelihood of the examples' labels by Adam, with expectations from message passing."""
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     tokens, size = Tokens([text for text, _ in examples] or [""]), len(kinds) + 1
     labels = _labels(tokens, examples, kinds)
-    cues = _cues(tokens, labels)
-    features = [(values.astype(np.intp), count) for values, count in tokens.features(cues)]
+    listed = [Tokens([" ".join(words)]).forms for words in word_lists]
+    cues = _cues(tokens, labels, np.concatenate([tokens.forms[:0], *listed]))
+    columns, telling, echoes = tokens.features(cues, listed)
+    features = [(values.astype(np.intp), count) for values, count in columns]
     weights = [np.zeros((size, count), np.float32) for count in (size, size, *(count for _, count in features))]
     chain, skip, *feature_weights = weights
-    tagger = Tagger(kinds, cues, feature_weights, chain, skip)
+    # Mentions start out agreeing, since an echo has nothing else to go by.
+    skip -= _SKIP_WEIGHT_LIMIT * (1 - np.eye(size))
+    tagger = Tagger(kinds, cues, listed, feature_weights, chain, skip)
 
-    truth, followers = np.eye(size)[:, labels], np.flatnonzero(~tokens.opens_line)
+    truth, followers = np.eye(size)[:, labels], np.flatnonzero(chained(tokens, echoes))
     chain_counts = truth[:, followers - 1] @ truth[:, followers].T
     skip_counts = truth[:, tokens.earlier] @ truth[:, tokens.later].T
     moments = [np.zeros((2, *each.shape)) for each in weights]
     for step in range(steps):
-        beliefs = tagger.beliefs(tokens, features)
-        errors, skip_errors = truth - beliefs.marginals(), skip_counts - beliefs.skip_counts()
-        gradients = [chain_counts - beliefs.chain_counts(), skip_errors + skip_errors.T]
+        beliefs = tagger.beliefs(tokens, Features(features, telling, echoes))
+        errors, skip_errors = (truth - beliefs.marginals()) * ~echoes, skip_counts - beliefs.skip_counts()
+        gradients = [chain_counts - beliefs.chain_counts(), np.full_like(skip, -skip_errors.trace())]
         gradients += [np.array([np.bincount(values, row, count) for row in errors]) for values, count in features]
         for each, gradient, (mean, square) in zip(weights, gradients, moments):
             decayed = gradient - _WEIGHT_DECAY * each
             mean += (1 - _MOMENTUM) * (decayed - mean)
             square += (1 - _SQUARE_MOMENTUM) * (decayed**2 - square)
             each += _LEARNING_RATE * (1 - step / steps) * mean / (np.sqrt(square) + _WEIGHT_DECAY)
-        np.clip(chain, -_EDGE_WEIGHT_LIMIT, _EDGE_WEIGHT_LIMIT, out=chain)
-        # Skip edges may only punish disagreement, or mere repetition could make a word personal.
-        np.clip(skip, -_EDGE_WEIGHT_LIMIT, 0, out=skip)
+        np.clip(chain, -_CHAIN_WEIGHT_LIMIT, _CHAIN_WEIGHT_LIMIT, out=chain)
+        # Skip edges only punish disagreement, and any alike, or mere repetition could make a word personal.
+        np.clip(skip, -_SKIP_WEIGHT_LIMIT, 0, out=skip)
         np.fill_diagonal(skip, 0)
     return tagger
 
 
+def _windows(text: str, size: int) -> Iterator[slice]:
+    """Parts that end with a line, as chain edges do. A longer line is cut between words where it has any."""
+    start = 0
+    while len(text) - start > size:
+        blank = _BLANK.search(text, start + size // 2, start + size)
+        end = text.rfind("\n", start, start + size) + 1 or (blank.end() if blank else start + size)
+        yield slice(start, end)
+        start = end
+    yield slice(start, len(text))
+
+
 def _labels(tokens: Tokens, examples: Sequence[Example], kinds: tuple[str, ...]) -> np.ndarray:
     labels = np.zeros(len(tokens), np.intp)
     edges = np.searchsorted(tokens.owners, np.arange(len(examples) + 1))
@@ -99,9 +169,10 @@ def _labels(tokens: Tokens, examples: Sequence[Example], kinds: tuple[str, ...])
     return labels
 
 
-def _cues(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
+def _cues(tokens: Tokens, labels: np.ndarray, listed: np.ndarray) -> np.ndarray:
     before_span = np.roll((labels > 0) & ~tokens.opens_line, -1)
     announces = (before_span | np.roll(before_span & ~tokens.opens_line, -1)) & (labels == 0)
-    forms, numbers, occurrences = np.unique(tokens.forms, return_inverse=True, return_counts=True)
+    forms, numbers = np.unique(tokens.forms, return_inverse=True)
+    occurrences = np.bincount(numbers[announces | ~np.isin(np.roll(tokens.forms, -1), listed)], minlength=len(forms))
     announced = np.bincount(numbers[announces], minlength=len(forms))
     return forms[(announced >= _CUE_OCCURRENCES) & (2 * announced >= occurrences)]

@@ -21,6 +21,33 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, sample
 
 FRAGMENTS = [*"a@.-+ (_é😀0", "1.", "255.", "256", "0007", "b.c", "@d.e", "4111", "1111 ", "4111111111111111", "+49 30"]
 
+# Brackets mark what a reader would take out.
+HAND_WRITTEN = """\
+Dear Customer, your order has left our warehouse. Every Customer gets a receipt.
+Contact Support or Contact Sales for a quote.
+[Maria Gonzalez] lives at [12 Elm Street] with two cats.
+The report was signed by [Henrik Dahl] on Monday, and [Dahl] sent it to Oslo.
+Please ask Mrs. [Whitfield] to call [555-0142] before noon.
+Yesterday [Thomas Brandt] opened the new bridge over the River Main.
+The package went to [4410 Harbor Road] by mistake.
+Hello, my name is [Yuki Tanaka] and I write about trains.
+Our neighbour [Olumide] lives above the bakery.
+The password is [k7Rt92xQw4] until Friday.
+Wire the rent to account [4532015112830366] by March 3.
+Frau [Lehmann] wohnt seit 1998 in Bonn.
+Madame [Rousseau] arrive de Lyon demain.
+[Priya Natarajan] won the prize for her study of bees.
+According to [Kowalski], the results were wrong.
+You can reach me on [020 7946 0958] after six.
+The United Nations met in New York in September 2019.
+Version 3.14.2 fixes 120 bugs in the Linux Kernel.
+Mount Everest is 8,849 metres high.
+Dear Sir or Madam, we regret the delay.
+The Golden Gate Bridge opened in 1937.
+Order 66120 ships from Rotterdam on 2024-05-17.
+Prof. [Adeyemi] teaches Ancient History at the Open University.
+Shares on Wall Street fell by 2.5 percent.""".splitlines()
+
 
 def plain_spans(text):
     """The same rules by the most direct patterns."""
@@ -85,10 +112,26 @@ def test_one_announced_mention_marks_the_distant_ones_of_its_own_text_only(tagge
 def test_skip_edges_pull_the_mentions_of_a_name_together(tagger):
     tokens = Tokens(["so Mr. Vantongeren said\nthat Vantongeren was"])
     without_edges = replace(tagger, skip_weights=np.zeros_like(tagger.skip_weights))
-    linked, unlinked = (one.beliefs(tokens, tokens.features(one.cues)).marginals() for one in (tagger, without_edges))
+    linked, unlinked = (one.marginals(tokens) for one in (tagger, without_edges))
     assert abs(linked[:, 2] - linked[:, 5]).sum() < abs(unlinked[:, 2] - unlinked[:, 5]).sum() / 2
 
 
+def test_only_skip_edges_mark_bare_mentions_and_they_reach_across_fifty_of_them_and_any_window(tagger):
+    text = "".join(f"{prose(n, 20)} and Okafor saw Lagos\n" for n in range(25))
+    text = f"{text}we thank Dr. Okafor for it\n{text}"
+    assert tagged(tagger, text) == [("name", "Okafor")] * 51
+    assert len(tagged(replace(tagger, skip_weights=np.zeros_like(tagger.skip_weights)), text)) == 1
+    assert tagger.tag([text], window=300) == tagger.tag([text])
+
+
+def test_hand_written_text_is_tagged_with_few_false_alarms(tagger):
+    found = {line: {text for _, text in tagged(tagger, re.sub(r"[][]", "", line))} for line in HAND_WRITTEN}
+    truth = {line: set(re.findall(r"\[(.*?)]", line)) for line in HAND_WRITTEN}
+    right = sum(len(found[line] & truth[line]) for line in HAND_WRITTEN)
+    assert right >= 0.85 * sum(map(len, found.values())) and right >= 0.6 * sum(map(len, truth.values()))
+    assert [found[line] for line in HAND_WRITTEN[:3]] == [truth[line] for line in HAND_WRITTEN[:3]]
+
+
 def test_held_out_examples_are_tagged(tagger):
     examples = planted_examples([prose(n, 40) for n in range(300)], 300, seed=99)
     truth = {(n, span.kind, span.end) for n, (_, spans) in enumerate(examples) for span in spans}
