@@ -9,11 +9,9 @@ Every attempt of a task writes a file of its own, and Spark commits the index ro
 attempt. So a lost executor can leave a stray file, but none that the index names.
 """
 
-import os
 import uuid
-from functools import partial
+from functools import cache, partial
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,9 @@ from ledgerloom.llm.arrays import binary_items, edges_of
 from ledgerloom.llm.rows import doc_id, whole_text
 from ledgerloom.llm.tasks import Batches, map_batches, shuffle_partitions, text_slices
 from ledgerloom.llm.tokens import ENCODING_SLICE_BYTES, share_vocabulary, task_encoder
-from ledgerloom.session import materialise
+from ledgerloom.rules import require
+from ledgerloom.session import full_address, materialise
+from ledgerloom.sources.byte_ranges import Storage, is_reachable
 
 _INDEX = """file string, byte_offset bigint, start bigint, n_tokens bigint, bits bigint,
     doc_ids array<bigint>, doc_tokens array<bigint>"""
@@ -40,8 +40,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id
     A null or empty text is just the end id, and a long one is a block of its own. Every row is
     written: null ids come first, and rows with the same id follow the hash of their text. Other columns
     are ignored, whatever their names. An empty table gives an empty index. The folder must be one that
-    both Spark and PyArrow can reach.
+    both Spark and PyArrow can reach; a path without a scheme lies in Spark's default file system for both.
     """
+    folder = full_address(docs.sparkSession, folder)
+    require(is_reachable(folder), f"tasks cannot write token files to {folder}")
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
     bits = bitpack.bits_for(max(end_id, *Tokenizer.from_str(vocabulary.value).get_vocab().values()))
     texts = docs.select(doc_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
@@ -60,12 +62,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # An index row stands for megabytes of ids, so its own size must not decide the number of tasks.
     blocks = _index(spark, folder).repartition(shuffle_partitions(spark), "start")
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    return map_batches(blocks, partial(_read_blocks, folder=folder), schema)
+    return map_batches(blocks, partial(_read_blocks, folder=full_address(spark, folder)), schema)
 
 
 def read_ids(spark: SparkSession, folder: str, start: int, count: int) -> np.ndarray:
     """Random access: up to ``count`` ids from position ``start`` of the stream. Only their own bytes are read."""
-    end = start + count
+    folder, end = full_address(spark, folder), start + count
     blocks = _index(spark, folder).where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start))
     parts = [np.empty(0, "<u4")]
     for block in sorted(blocks.drop("doc_ids", "doc_tokens").collect(), key=lambda row: row.start):
@@ -78,11 +80,9 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
+@cache
 def _shard_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    address = urlsplit(f"{folder}/shards")
-    if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(address.path)
-    return fs.FileSystem.from_uri(address._replace(scheme=address.scheme.replace("s3a", "s3")).geturl())
+    return Storage().locate(f"{folder}/shards")
 
 
 def _write_shard(batches: Batches, folder: str, vocabulary: Broadcast, end_id: int, bits: int) -> Batches:

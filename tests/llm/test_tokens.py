@@ -1,5 +1,6 @@
 """Encoding by remembered words, bit packing, and the token files."""
 
+import os
 import zlib
 from functools import cache
 from itertools import accumulate, pairwise
@@ -85,6 +86,14 @@ def test_odd_documents_come_back_in_id_order_whole_and_in_any_slice(spark, clust
         assert read_ids(spark, folder, start, count).tolist() == stream[start : start + count]
 
 
+def test_shards_and_index_share_the_folder_that_spark_takes_a_bare_path_to_mean(spark, tmp_path):
+    folder = tmp_path / "run #1 100%"
+    relative = os.path.relpath(folder, spark._jvm.java.lang.System.getProperty("user.dir"))
+    write_token_files(documents(spark, ODD_ROWS[:1]), relative, vocabulary(BYTES), 0)
+    assert sorted(path.name for path in folder.iterdir()) == ["index", "shards"]
+    assert read_token_files(spark, f"file:{folder}").count() == 1
+
+
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary(BYTES), 0)
     assert read_token_files(spark, str(tmp_path)).count() == len(read_ids(spark, str(tmp_path), 0, 5)) == 0
