@@ -58,10 +58,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats included, and give each piece of ids its sequence and offset.
 
+    The two copies of a document never share a sequence, and the sequences are numbered in shuffled order.
     A null or empty text is one piece with just the end id.
     """
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID, SEQUENCE_LENGTH)
-    return pack_pieces(pieces, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces, SEQUENCE_LENGTH, RECIPE.max_epochs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
