@@ -51,8 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights. A document that is taken twice comes twice, under its own id.
 
     A null source is a source like any other, a null text has no words, and repeated rows are taken together.
+    The rows come in no order, since packing shuffles them.
     """
-    return mix_sources(docs.select(*COLUMNS), RECIPE).select(*COLUMNS)
+    return mix_sources(docs.select(*COLUMNS), RECIPE, in_order=False).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
