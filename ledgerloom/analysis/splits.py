@@ -24,7 +24,7 @@ _SMALL_RATIOS = (1.05, 1.1, 9 / 8, 1.15, 7 / 6, 6 / 5, 5 / 4, 1.3, 4 / 3, 7 / 5,
 _FRACTIONS = f"least(2E-5D + try_divide(1D, shares), {_ROUND_TOLERANCE}D)"
 
 
-def split_adjusted_history(
+def evidenced_split_history(
     accounts: DataFrame, tickers: DataFrame, yearly_prices: DataFrame, rules: Rules, notices: DataFrame | None = None
 ) -> DataFrame:
     """Per ticker and filed year, the reported figures beside those in the company's latest shares.

@@ -13,7 +13,8 @@ from ledgerloom import plans
 _RUNS_FROM_FILES = {"full_run_from_files", "scheduled_run", "refresh_and_publish", "rerun_with_retention"}
 _WHOLE_RUNS = _RUNS_FROM_FILES | {"full_run_from_tables", "export_csv_reports"}
 _DATED = _WHOLE_RUNS | set(
-    "current_snapshot quality_report quality_summary value_quality_screen quote_fetch_plan".split()
+    """current_snapshot quality_report quality_summary value_quality_screen quote_fetch_plan
+    split_adjusted_history""".split()
 )
 
 # The queries with settings that need raw rows, for which stored clean tables are no substitute.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analysis import backtests, outliers, peers, point_in_time, profiles, screens, splits, track_records
+from ledgerloom.analysis import backtests, outliers, peers, point_in_time, profiles, restated_shares, screens, splits, track_records
 from ledgerloom.operators.readings import ALTMAN_ZONE
 from ledgerloom.operators.shares import SHARE_COUNTS
 from ledgerloom.operators.valuation import with_year_end_market_cap
@@ -93,10 +93,19 @@ def point_in_time_multiples(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Share counts and per-share figures in today's shares, so that splits pass neither as decline nor as dilution.
+    """Share counts and per-share figures in today's shares, so that splits pass neither as decline nor as dilution."""
+    data = Dataset(spark, data_dir, settings)
+    noticed = restated_shares.noticed_ratios(data.table("split_notices"), settings.as_of)
+    tables = data.accounts_with_shares, data.tickers, data.quote_years
+    return restated_shares.split_adjusted_history(*tables, data.rules, noticed)
+
+
+def evidenced_split_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """History in today's shares, where book and market value tell splits from paid issues, with the evidence for each.
 
     The folder's ``split_notices`` are used if it has any.
     """
     data = Dataset(spark, data_dir, settings)
     notices = data.optional_table("split_notices")
-    return splits.split_adjusted_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules, notices)
+    tables = data.accounts_with_shares, data.tickers, data.quote_years
+    return splits.evidenced_split_history(*tables, data.rules, notices)

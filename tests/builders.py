@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerloom.rules import STANDARD_CHART
+from ledgerloom.sources.tables import SCHEMAS
 from tests.helpers import data_dir
 
 STATEMENT_HEADER = "CNPJ_CIA;VERSAO;ORDEM_EXERC;CD_CONTA;DS_CONTA;VL_CONTA;ESCALA_MOEDA"
@@ -106,5 +107,4 @@ def append_rows(folder, **tables):
 
 def data_folder(folder, **tables):
     """A complete data folder with the standard chart. Tables that are not given are empty."""
-    names = "filing_lines share_forms company_registry listings daily_quotes landed_files quote_responses".split()
-    return append_rows(folder, **dict.fromkeys(names, ()) | {"account_chart": CHART_ROWS} | tables)
+    return append_rows(folder, **dict.fromkeys(SCHEMAS, ()) | {"account_chart": CHART_ROWS} | tables)

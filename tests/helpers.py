@@ -18,7 +18,13 @@ from ledgerloom.plans.expected import expected_sql
 from ledgerloom.sources.commits import Commits
 from ledgerloom.sources.tables import SCHEMAS
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>", "INTEGER[]": "array<int>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
+    "INTEGER[]": "array<int>",
+}
 
 
 def data_dir(scale: str) -> str:

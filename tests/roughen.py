@@ -51,6 +51,7 @@ _JUNK = {
         "high_price": [None, NAN],
         "volume": [None, INF],
     },
+    "split_notices": {"company_id": [None], "effective_on": [None], "new_shares": [None, 7], "old_shares": [0, -2]},
 }
 
 

@@ -67,7 +67,9 @@ def test_unlisted_companies_are_dropped_before_the_lines_are_shuffled_while_the_
     assert re.search("BroadcastHashJoin .*LeftSemi", below_shuffle.split("FileScan")[0])
 
 
-@pytest.mark.parametrize("name", ["valued_panel", "point_in_time_multiples", "split_adjusted_history"])
+@pytest.mark.parametrize(
+    "name", ["valued_panel", "point_in_time_multiples", "split_adjusted_history", "evidenced_split_history"]
+)
 def test_large_plans_read_the_lines_once_and_stay_in_parallel_jvm_operators(spark, cluster_plans, name):
     plan = plan_of(spark, name)
     assert len(re.findall(r"FileScan parquet \[[^]]*account_code", plan)) == 1

@@ -175,7 +175,7 @@ def test_splits_are_told_from_sales_of_new_shares(spark, tmp_path):
         daily_quotes=[bar(f"{year}-12-30", price, f"{name}3.SA") for name, year, _, _, price in years],
     )
     history = defaultdict(list)
-    for row in queries.split_adjusted_history(spark, folder).orderBy("year").collect():
+    for row in queries.evidenced_split_history(spark, folder).orderBy("year").collect():
         history[row.company_id].append(row)
     assert {name: [row.split_ratio for row in rows] for name, rows in history.items()} == {
         "SPLIT": [None, 2, None, 3],
@@ -217,7 +217,7 @@ def test_notices_part_a_split_from_the_issue_in_its_year(spark, tmp_path):
         listings=[listing()],
         split_notices=notices,
     )
-    history = queries.split_adjusted_history(spark, folder)
+    history = queries.evidenced_split_history(spark, folder)
     assert by_key(history, "year", "split_ratio", "split_evidence", "dilution", "adjusted_shares") == {
         2015: (None, None, None, pytest.approx(6600)),
         2016: (1.1, "NOTICE", 0.1, 7260),
@@ -229,7 +229,7 @@ def test_notices_part_a_split_from_the_issue_in_its_year(spark, tmp_path):
 
 def test_ordinary_issues_of_the_sample_are_not_taken_for_small_splits(spark):
     data = Dataset(spark, data_dir("sf0.1"))
-    inferred = splits.split_adjusted_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules)
+    inferred = splits.evidenced_split_history(data.accounts_with_shares, data.tickers, data.quote_years, data.rules)
     issues, small = inferred.selectExpr("count_if(dilution > 0.04)", "count_if(split_evidence = 'SMALL_RATIO')").first()
     assert issues > 1_000 and small <= issues / 1_000
 

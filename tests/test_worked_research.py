@@ -1,6 +1,7 @@
 """Screens, peer comparisons and backtests, against values worked out by hand with ties, gaps and even counts."""
 
 import math
+from datetime import date
 
 import pytest
 
@@ -178,3 +179,28 @@ def test_readings_change_just_beyond_their_limits(spark):
 def test_a_first_year_is_read_as_far_as_its_figures_go(run):
     found = run(indicator_readings, filing_lines=filing(assets=100, equity=90, revenue=100, cfo=16))
     assert found.collect() == [("A", 2020, "INDUSTRIAL", "SAFE", None, None, "STRONG", "FAST", None, None)]
+
+
+def test_notices_go_before_inference_across_gaps_and_after_the_last_filing(run):
+    counts = {2015: 1_000, 2016: 1_100, 2017: 2_222, 2018: None, 2019: 8_888, 2020: 9_999, 2021: 1_000}
+    published = [("2018-05-01", 3, 1), ("2018-05-01", 6, 2), ("2026-06-30", 2, 1), ("2026-07-01", 5, 1)]
+    notices = [
+        {"company_id": "A", "effective_on": date.fromisoformat(day), "new_shares": new, "old_shares": old}
+        for day, new, old in published
+    ]
+    history = run(
+        queries.split_adjusted_history,
+        filing_lines=[row for year in counts for row in filing(year=year, assets=10, income=1)],
+        share_forms=[form(count, year=year) for year, count in counts.items() if count],
+        listings=[listing()],
+        split_notices=notices,
+    )
+    assert by_key(history, "year", "split_ratio", "dilution", "factor", "adj_f_score") == {
+        2015: pytest.approx((None, None, 1.32, None)),
+        2016: pytest.approx((1.1, 1, 1.2, 2)),
+        2017: pytest.approx((2, 1.01, 0.6, 1)),
+        2018: pytest.approx((None, None, 0.2, 1)),
+        2019: pytest.approx((3, 4 / 3, 0.2, 1)),
+        2020: pytest.approx((1, 1.125, 0.2, 1)),
+        2021: pytest.approx((0.1, 10_000 / 9_999, 2, 1)),
+    }
