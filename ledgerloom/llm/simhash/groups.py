@@ -25,7 +25,7 @@ from ledgerloom.session import written
 _MAX_THRESHOLD = 15
 # An ordinary cell has up to 156 visitors for each fingerprint that is at home in it.
 _VISITORS_PER_RESIDENT = 128
-_SENT_AT_ONCE = 2_048
+_SENT_PER_TASK, _SENT_AT_ONCE = 50_000, 2_048
 _COMPARED_AT_ONCE = 1 << 19
 
 
@@ -79,10 +79,11 @@ def group_fingerprints(prints: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 def spanning_links(points: DataFrame, nearness: Nearness) -> DataFrame:
     """Links between fingerprints ``a`` and ``b`` that connect what all close pairs of stored, distinct ones would."""
-    cell_bits = (2 * points.count() // nearness.tile_residents).bit_length()
-    cover = {"threshold": nearness.threshold, "cell_bits": cell_bits}
-    schema = "band int, cell bigint, fingerprint bigint, at_home boolean"
-    sent = map_batches(points.select("fingerprint"), partial(_send, **cover), schema)
+    count = points.count()
+    cover = {"threshold": nearness.threshold, "cell_bits": (2 * count // nearness.tile_residents).bit_length()}
+    # A fingerprint is a tiny row that becomes many, so the number of tasks is not left to its size.
+    senders = points.select("fingerprint").repartition(1 + count // _SENT_PER_TASK, "fingerprint")
+    sent = map_batches(senders, partial(_send, **cover), "band int, cell bigint, fingerprint bigint, at_home boolean")
     tiles = _tiled(sent, nearness.tile_residents).groupBy("band", "cell", "tile")
     return tiles.applyInArrow(lambda tile: _compare(tile, **cover), "a bigint, b bigint")
 
