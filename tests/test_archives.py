@@ -133,6 +133,8 @@ def test_an_archive_beyond_four_gigabytes_is_ingested_from_a_landing_folder(spar
     files = deliveries.read_landing_folder(spark, str(tmp_path / "landing"))
     ingest.ingest_statements(files, warehouse)
     ingest.ingest_shares(files, warehouse)
+    for path in (tmp_path / "landing").rglob("*.zip"):
+        path.unlink()
     assert by_key(warehouse.filings.read(), "company_id", "amount") == {"A": 7_000}
     assert by_key(warehouse.shares.read(), "company_id", "shares") == {"A": 9}
 
