@@ -18,7 +18,7 @@ from ledgerloom.llm.arrays import edges_of, equal_ranges, portions, spread
 from ledgerloom.llm.components import components, joined
 from ledgerloom.llm.simhash.covering import bands_for
 from ledgerloom.llm.simhash.fingerprints import fingerprint_texts
-from ledgerloom.llm.tasks import Batches, map_batches
+from ledgerloom.llm.tasks import Batches, map_batches, shuffle_partitions
 from ledgerloom.rules import require
 from ledgerloom.session import written
 
@@ -82,7 +82,8 @@ def spanning_links(points: DataFrame, nearness: Nearness) -> DataFrame:
     count = points.count()
     cover = {"threshold": nearness.threshold, "cell_bits": (2 * count // nearness.tile_residents).bit_length()}
     # A fingerprint is a tiny row that becomes many, so the number of tasks is not left to its size.
-    senders = points.select("fingerprint").repartition(1 + count // _SENT_PER_TASK, "fingerprint")
+    tasks = max(shuffle_partitions(points.sparkSession), count // _SENT_PER_TASK)
+    senders = points.select("fingerprint").repartition(tasks, "fingerprint")
     sent = map_batches(senders, partial(_send, **cover), "band int, cell bigint, fingerprint bigint, at_home boolean")
     tiles = _tiled(sent, nearness.tile_residents).groupBy("band", "cell", "tile")
     return tiles.applyInArrow(lambda tile: _compare(tile, **cover), "a bigint, b bigint")
