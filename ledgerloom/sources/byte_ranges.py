@@ -3,6 +3,8 @@
 import io
 import re
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -51,6 +53,28 @@ class Storage:
         files, root = self._connect(f"{_ARROW_SCHEMES[scheme]}://{authority}/")
         return files, root.rstrip("/") + path
 
+    @contextmanager
+    def unchanged(self, address: str, stamp: str | None = None) -> Iterator[str]:
+        """Give a file's stamp, and fail if it has another when the block ends, however that ends.
+
+        Ranges of two versions of a file do not fit together. So a task that builds on what another has read
+        passes that one's ``stamp``.
+        """
+        stamp = stamp or self._stamp(address)
+        try:
+            yield stamp
+        finally:
+            if self._stamp(address) != stamp:
+                raise StorageError(f"{address} has changed while it was being read; run this job again")
+
+    def _stamp(self, address: str) -> str:
+        try:
+            files, path = self.locate(address)
+            found = files.get_file_info(path)
+        except (OSError, ValueError) as error:
+            raise StorageError(f"cannot look up {address}: {error}") from error
+        return f"{found.size}:{found.mtime_ns}"
+
 
 class ByteRange(io.RawIOBase):
     """``size`` bytes of a file from ``start`` on, or all the rest, as a file of their own."""

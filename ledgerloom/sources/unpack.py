@@ -14,6 +14,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import IO
 
@@ -28,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNREADABLE = "UNREADABLE"
 
 # A part is a member, a block of a member's text, or a ``problem``: the reason why a file or member gives no text.
-# A member's ``content`` is its stored bytes, unless these are fetched from the ``file_uri``.
+# A member's ``content`` is its stored bytes, unless these are fetched from the ``file_uri`` with that ``stamp``.
 PART_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -47,6 +48,7 @@ PART_SCHEMA = pa.schema(
         "size": pa.int64(),
         "crc": pa.int64(),
         "file_uri": pa.string(),
+        "stamp": pa.string(),
         "content": pa.binary(),
     }
 )
@@ -107,17 +109,21 @@ class Packaging:
         return [min(damage, key=lambda block: block["detail"])] if damage else blocks
 
     def _members(self, file: dict, storage: Storage) -> list[dict]:
-        content = file.get("file_bytes")
-        if content is None and not file["file_uri"]:
+        content, address = file.get("file_bytes"), file["file_uri"]
+        if content is not None:
+            return self._listed(file["file_path"], io.BytesIO(content), {"file_uri": None})
+        if not address:
             return [_unreadable("the download failed")]
-        address = file["file_uri"] if content is None else None
-        with io.BufferedReader(ByteRange(storage, address)) if address else io.BytesIO(content) as source:
-            try:
-                members = _directory(source) if self.archive else [_whole_file(source)]
-            except _DAMAGE as error:
-                return [_unreadable(f"not a complete ZIP archive: {error}")]
-        located = [member | {"file_uri": address} for member in members]
-        return self._sorted_out(file["file_path"], located) if self.archive else located
+        with storage.unchanged(address) as stamp, io.BufferedReader(ByteRange(storage, address)) as source:
+            return self._listed(file["file_path"], source, {"file_uri": address, "stamp": stamp})
+
+    def _listed(self, path: str, source: IO[bytes], origin: dict) -> list[dict]:
+        try:
+            members = _directory(source) if self.archive else [_whole_file(source)]
+        except _DAMAGE as error:
+            return [_unreadable(f"not a complete ZIP archive: {error}")]
+        located = [member | origin for member in members]
+        return self._sorted_out(path, located) if self.archive else located
 
     def _sorted_out(self, path: str, members: list[dict]) -> list[dict]:
         expected = f"{self.archive}_<year>.zip"
@@ -136,7 +142,7 @@ class Packaging:
             return
         mark = codecs.BOM_UTF8 if self.encoding == "utf-8" else b""
         try:
-            with _opened(member, storage) as stream:
+            with _fetched(member, storage) as stored, _inflating(member, stored) as stream:
                 blocks = record_blocks(stream, self.quoted, mark) if member["wanted"] else ()
                 for number, texts in enumerate(blocks):
                     header, text = (raw.decode(self.encoding, "replace") for raw in texts)
@@ -199,12 +205,16 @@ def _stored_bytes(file: dict, member: dict) -> bytes | None:
     return file["file_bytes"][member["start"] : member["start"] + member["stored_size"]] if "start" in member else None
 
 
-def _opened(member: dict, storage: Storage) -> IO[bytes]:
-    if member["file_uri"]:
-        fetched = ByteRange(storage, member["file_uri"], member["start"], member["stored_size"])
-        stored = io.BufferedReader(fetched, _FETCH_BYTES)
+@contextmanager
+def _fetched(member: dict, storage: Storage) -> Iterator[IO[bytes]]:
+    if address := member["file_uri"]:
+        with storage.unchanged(address, member["stamp"]):
+            yield io.BufferedReader(ByteRange(storage, address, member["start"], member["stored_size"]), _FETCH_BYTES)
     else:
-        stored = io.BytesIO(member["content"])
+        yield io.BytesIO(member["content"])
+
+
+def _inflating(member: dict, stored: IO[bytes]) -> IO[bytes]:
     if member["method"] is None:
         return stored
     entry = zipfile.ZipInfo(member["member"])

@@ -1,13 +1,16 @@
 """No delivered bytes may crash a task or give half an archive. The damage here is made up at random."""
 
 import io
+import os
 import random
 import tracemalloc
 import zipfile
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from ledgerloom.sources import byte_ranges, records
 from ledgerloom.sources.landed import REGISTRY, SHARES, STATEMENTS, TICKERS
@@ -133,3 +136,58 @@ def test_a_large_member_is_streamed_in_bounded_memory(tmp_path, feed, member, re
 def test_a_file_that_cannot_be_fetched_is_not_taken_for_a_damaged_one(address):
     with pytest.raises(byte_ranges.StorageError):
         rows_of(STATEMENTS.packaging.list_members(delivered(STATEMENTS, address=address)))
+
+
+@pytest.mark.parametrize(
+    ("feed", "old", "new"),
+    [
+        (STATEMENTS, zipped(MEMBERS), zipped({"readme.txt": "now first"} | MEMBERS)),
+        (TICKERS, b"a;b\n1;2\n", b"a;b\n1;2345\n"),
+        (TICKERS, b"a;b\n1;2\n", b"a;b\n3;4\n"),
+    ],
+    ids=["moved members", "longer text", "same size"],
+)
+def test_a_file_that_is_replaced_after_its_listing_is_neither_cut_off_nor_taken_for_damaged(tmp_path, feed, old, new):
+    path = tmp_path / "file"
+    path.write_bytes(old)
+    os.utime(path, (1, 1))
+    members = list(feed.packaging.list_members(delivered(feed, address=f"file:{path}")))
+    path.write_bytes(new)
+    with pytest.raises(byte_ranges.StorageError, match="has changed"):
+        rows_of(feed.packaging.inflate(members))
+    assert not any(block["problem"] for block in rows_of(by_range(feed, path)))
+
+
+def test_a_download_that_goes_on_while_its_directory_is_sought_is_not_taken_for_damaged(tmp_path, monkeypatch):
+    path, whole, fetch = tmp_path / "archive", zipped(MEMBERS), byte_ranges.ByteRange.readinto
+    path.write_bytes(whole[:100])
+
+    def finishing(source, buffer):
+        path.write_bytes(whole)
+        return fetch(source, buffer)
+
+    monkeypatch.setattr(byte_ranges.ByteRange, "readinto", finishing)
+    with pytest.raises(byte_ranges.StorageError, match="has changed"):
+        rows_of(by_range(STATEMENTS, path))
+
+
+# These stores are made up, and a local folder stands in for each.
+@pytest.mark.parametrize(
+    ("store", "connection", "root"),
+    [
+        ("s3a://bucket", "s3://bucket/", "bucket"),
+        ("gs://bucket", "gs://bucket/", "bucket"),
+        ("hdfs://names:8020", "hdfs://names:8020/", "/"),
+        ("abfss://box@account.example", "abfss://box@account.example/", "box/"),
+    ],
+)
+def test_a_task_connects_once_to_a_remote_store_and_finds_its_paths(tmp_path, monkeypatch, store, connection, root):
+    path = tmp_path / root.strip("/") / "folder #1" / "100%.zip"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(zipped(MEMBERS))
+    connect = Mock(return_value=(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), root))
+    monkeypatch.setattr(byte_ranges, "FileSystem", Mock(from_uri=connect))
+    members = list(STATEMENTS.packaging.list_members(delivered(STATEMENTS, address=f"{store}/folder #1/100%.zip")))
+    connect.reset_mock()
+    assert [block["text"] for block in rows_of(STATEMENTS.packaging.inflate(members))] == [LINE] * 2
+    connect.assert_called_once_with(connection)
