@@ -49,7 +49,8 @@ def ingest_statements(
     stores = warehouse.filings, warehouse.rejects(STATEMENTS.dataset)
     stale = _stale_years(files, STATEMENTS, stores, settings.years, ",".join(sorted(settings.doc_types)), force)
     if stale or not all(store.exists() for store in stores):
-        unpacked = landed.read_latest(files.where(one_of(_YEAR, map(int, stale))), STATEMENTS)
+        feed = landed.statements_of(settings.doc_types)
+        unpacked = landed.read_latest(files.where(one_of(_YEAR, map(int, stale))), feed)
         winners = winning_lines(candidate_lines(unpacked.lines(), settings))
         side_by_side(
             warehouse.spark,

@@ -60,7 +60,8 @@ class Refresh:
             due = new.where("stored_at IS NULL OR modified_at > stored_at")
         else:
             new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
-        cleaned, self._key = _cleaned(Unpacked(copies, feed, due).lines(), feed, settings)
+        needed = landed.statements_of(settings.doc_types) if feed is STATEMENTS else feed
+        cleaned, self._key = _cleaned(Unpacked(copies, needed, due).lines(), feed, settings)
         self._cleaned = materialise(cleaned)
         sizes = self._cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
         self._outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))

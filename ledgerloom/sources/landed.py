@@ -1,10 +1,12 @@
 """Reading delivered files: yearly ZIP archives of statements and share forms, registries and ticker maps."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.algorithms.joins import skew_join, stacked
@@ -20,6 +22,8 @@ ARCHIVE_YEAR = "try_cast(regexp_extract(file_path, '_([0-9]{4})[.]zip$', 1) AS I
 
 _PARTS = from_arrow_schema(PART_SCHEMA)
 _INFLATED_BYTES_PER_TASK = 256 << 20
+# A member is heavy if fewer than so many of its size would fill a task.
+_HEAVY_PER_TASK = 4
 # Small row groups let many tasks share the text that one of them has inflated.
 _STAGING = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary#text": False}
 _METHODS = "map(0, 'stored', 8, 'deflate', 12, 'bzip2', 14, 'lzma')"
@@ -96,6 +100,12 @@ TICKERS = Feed(
 FEEDS = (STATEMENTS, SHARES, REGISTRY, TICKERS)
 
 
+def statements_of(doc_types: Iterable[str]) -> Feed:
+    """``STATEMENTS`` with the lines of these types only. Of the other members, header and checksum are still tested."""
+    needed = f"^{STATEMENTS.packaging.archive}_({'|'.join(map(re.escape, doc_types))})_(con|ind)_[0-9]+[.]csv$"
+    return replace(STATEMENTS, packaging=replace(STATEMENTS.packaging, needed=needed))
+
+
 def copies_of(landed: DataFrame, feed: Feed) -> DataFrame:
     """Every delivered copy of a feed's files."""
     return landed.where(f"dataset = {literal(feed.dataset)}")
@@ -139,6 +149,23 @@ def inventory(landed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def dealt_by_size(members: DataFrame) -> DataFrame:
+    """Stored members in tasks of similar inflated ``size``, however uneven they are.
+
+    A member cannot be shared while it is inflated. So each heavy one gets a task of its own, and the heaviest
+    starts first. The light ones, and rows without a size, are hashed over the tasks that follow.
+    """
+    count, size = members.selectExpr("count(*)", "coalesce(sum(double(size)), 0)").first()
+    tasks, key = max(_least_tasks(members), int(size / _INFLATED_BYTES_PER_TASK)), ["file_id", "start", "size"]
+    heavy = members.where(f"size > {literal(size / tasks / _HEAVY_PER_TASK)}").select(*key).distinct()
+    # This window sees only a few narrow rows per task.
+    ranked = written(heavy.selectExpr("*", "row_number() OVER (ORDER BY -size, file_id, start) - 1 AS task"), "heavy")
+    alone = ranked.count()
+    shared = max(min(count - alone, tasks), 1)
+    task = F.expr(f"coalesce(task, {alone} + int(pmod(xxhash64(file_id, start), {shared})))")
+    return members.join(ranked, key, "left").repartitionById(alone + shared, task).select(*members.columns)
+
+
 def _fetch_directories(files: DataFrame, feed: Feed) -> DataFrame:
     """An address is a tiny row that stands for several requests, so the number of tasks is not left to its size."""
     addresses = files.select("file_id", "file_path", "file_uri").repartition(_least_tasks(files), "file_id")
@@ -147,10 +174,8 @@ def _fetch_directories(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _spread_and_inflate(waiting: DataFrame, feed: Feed) -> DataFrame:
     listed = written(_fetch_directories(waiting.where("member IS NULL"), feed), "directories")
-    members = stacked(waiting.where("member IS NOT NULL"), listed)
-    count, size = members.selectExpr("count(*)", "coalesce(sum(double(size)), 0)").first()
-    tasks = max(min(count, max(_least_tasks(members), int(size / _INFLATED_BYTES_PER_TASK))), 1)
-    blocks = written(members.repartition(tasks).mapInArrow(feed.packaging.inflate, _PARTS), feed.dataset, _STAGING)
+    members = dealt_by_size(stacked(waiting.where("member IS NOT NULL"), listed))
+    blocks = written(members.mapInArrow(feed.packaging.inflate, _PARTS), feed.dataset, _STAGING)
     # As a table of known size, the damaged files are broadcast while they are few.
     damaged = written(best_per_key(blocks.where(f"problem = '{UNREADABLE}'"), ["file_id"], "detail"), "damaged")
     return stacked(skew_join(blocks, damaged.select("file_id"), ["file_id"], "anti"), damaged)

@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import IO
 
 import pyarrow as pa
@@ -77,6 +78,7 @@ class Packaging:
         archive: What precedes ``_<year>.zip`` in an archive's name, or None for a bare CSV file.
         members: The pattern of what precedes ``_<year>.csv`` in the names of its wanted members.
         small_bytes: Up to this inflated size, a file that came with its bytes is not worth spreading.
+        needed: A pattern in the names of the wanted members whose records are needed. The others give just a header.
     """
 
     encoding: str
@@ -84,6 +86,7 @@ class Packaging:
     archive: str | None = None
     members: str | None = None
     small_bytes: int = 16 << 20
+    needed: str = ""
 
     def open_files(self, files: Batches) -> Batches:
         """Give the blocks of each small file, or its damage. Large ones' members and addresses are left ``waiting``."""
@@ -144,11 +147,13 @@ class Packaging:
         try:
             with _fetched(member, storage) as stored, _inflating(member, stored) as stream:
                 blocks = record_blocks(stream, self.quoted, mark) if member["wanted"] else ()
+                if not re.search(self.needed, member["member"]):
+                    blocks = [(header, b"") for header, _ in islice(blocks, 1)]
                 for number, texts in enumerate(blocks):
                     header, text = (raw.decode(self.encoding, "replace") for raw in texts)
                     yield {"member": member["member"], "block": number, "header": header, "text": text}
                 # Reaching the end tests the checksum, also of a member that nobody wants.
-                while stream.read(io.DEFAULT_BUFFER_SIZE):
+                while stream.read(_BATCH_BYTES):
                     pass
         except EndlessRecord as error:
             yield _unreadable(f"{error} {member['member']}".strip())

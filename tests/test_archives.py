@@ -157,6 +157,36 @@ def test_the_lines_of_one_large_member_are_split_by_several_tasks(spark):
     assert tasks > 1 and total == sum(range(count))
 
 
+def test_heavy_members_start_first_and_alone_and_light_ones_share_evenly(spark, cluster_plans):
+    heavy = [(1, 0, 90_000), (1, 5, 40_000), (2, 0, 40_000), (3, 7, 30_000)]
+    light = [(number // 10 + 4, number, 100) for number in range(800)] + [(0, None, None), (0, 3, 1), (0, 3, 1)]
+    dealt = reader.dealt_by_size(frame(spark, "file_id bigint, start bigint, size bigint", light + heavy))
+    tasks = defaultdict(list)
+    for *member, task in dealt.selectExpr("*", "spark_partition_id()").collect():
+        tasks[task].append(tuple(member))
+    assert [tasks.pop(task) for task in range(len(heavy))] == [[member] for member in heavy]
+    assert_same_rows([member for some in tasks.values() for member in some], light)
+    assert len(tasks) == 8 and max(map(len, tasks.values())) < 140
+
+
+@pytest.mark.parametrize("small_bytes", [-1, 1 << 20])
+def test_unneeded_statement_types_give_no_text_but_are_still_checked(spark, small_bytes):
+    def archive(**texts):
+        return zipped({f"dfp_cia_aberta_{doc}_con_2020.csv": text for doc, text in texts.items()}, zipfile.ZIP_STORED)
+
+    short, long = (f"{STATEMENT_HEADER}\n" + "A;1;ÚLTIMO;1;Ativo;7;MIL\n" * count for count in (1, 5_000))
+    contents = archive(BPA=short, DVA=long, DFC_MI=long, DMPL="VERSAO\n1"), archive(BPA=short, DVA=f"{long}last")
+    files = [
+        landed(number, f"statements/{number}/dfp_cia_aberta_2020.zip", content.replace(b"last", b"lost"))
+        for number, content in enumerate(contents)
+    ]
+    feed = reader.statements_of(["BPA", "DFC"])
+    feed = replace(feed, packaging=replace(feed.packaging, small_bytes=small_bytes))
+    unpacked = reader.Unpacked(table(spark, "landed_files", files), feed)
+    assert by_key(unpacked.lines(), "file_id", "source_file") == {0: "dfp_cia_aberta_BPA_con_2020.csv"}
+    assert by_key(unpacked.findings(), "file_id", "reason") == {0: "MISSING_COLUMNS", 1: "UNREADABLE"}
+
+
 def plain_directory(file):
     try:
         return zipfile.ZipFile(io.BytesIO(file["file_bytes"] or b"")).infolist()
