@@ -19,6 +19,8 @@ ROW_ORDER = {
     "quality": (f"-array_position({array_of(SEVERITIES)}, severity)", "ticker"),
 }
 YEAR_COLUMNS = {"panel": "year", "snapshot": "fiscal_year", "quality": "last_filing_year"}
+# With its header, a file of so many rows just fills a spreadsheet, which would leave out any further ones.
+SHEET_ROWS = 2**20 - 1
 
 _SUMMARY = "summary.json"
 _DIALECT = {
@@ -41,10 +43,13 @@ class ReportFolder:
 
     Args:
         made: See ``Commits``.
+        file_rows: The most rows that a new file gets.
     """
 
-    def __init__(self, spark: SparkSession, root: str, made: set[str] | None = None) -> None:
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str, made: set[str] | None = None, file_rows: int = SHEET_ROWS
+    ) -> None:
+        self._spark, self._file_rows = spark, file_rows
         self._commits = Commits(spark, root, made)
 
     def publish(
@@ -64,7 +69,8 @@ class ReportFolder:
         revision = self._commits.new_revision(number)
 
         def entry(name: str, rows: DataFrame) -> dict:
-            write = partial(_write_csv, rows, ROW_ORDER[name], f"{self._commits.root}/{revision}/{name}", decimals)
+            path = f"{self._commits.root}/{revision}/{name}"
+            write = partial(_write_csv, rows, ROW_ORDER[name], path, decimals, self._file_rows)
             measure = partial(_printed_fingerprint, rows, decimals)
             if (last := current.get(name)) is None:
                 fingerprint, _ = side_by_side(self._spark, measure, write)
@@ -147,12 +153,12 @@ def _printed_fingerprint(rows: DataFrame, decimals: int) -> str:
     return rows.selectExpr(table_fingerprint(str(decimals), _each_figure(rows, figure), *others)).collect()[0][0]
 
 
-def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int) -> None:
+def _write_csv(rows: DataFrame, order: tuple[str, ...], path: str, decimals: int, file_rows: int) -> None:
     figures = {name: f"_printed[{place}]" for place, name in enumerate(_figures(rows))}
     ordered = rows.orderBy(*map(F.expr, order))
     printed = ordered.selectExpr("*", f"{_each_figure(rows, _fixed_point('figure', decimals))} AS _printed")
     columns = aliased({name: figures.get(name, f"`{name}`") for name in rows.columns})
-    printed.selectExpr(*columns).write.options(**_DIALECT).csv(path)
+    printed.selectExpr(*columns).write.options(**_DIALECT, maxRecordsPerFile=file_rows).csv(path)
 
 
 def _figures(rows: DataFrame) -> list[str]:

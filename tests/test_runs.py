@@ -16,6 +16,7 @@ from ledgerloom.plans.ingestion.queries import write_year_partitions
 from ledgerloom.plans.reports.queries import full_run_from_files, full_run_from_tables
 from ledgerloom.rules import STANDARD_CHART
 from ledgerloom.session import materialise, shared_folder
+from ledgerloom.sources.reports import ReportFolder
 from tests.builders import append_rows, at, bar, data_folder, landed, sample_rows, statement_archive, table
 from tests.helpers import (
     Stopped,
@@ -85,6 +86,15 @@ def test_order_and_positions_run_on_across_files(spark, warehouse, cluster_plans
     assert by_key(warehouse.reports.read("snapshot"), "position", "ticker") == dict(enumerate(tickers, 1))
 
 
+def test_a_report_too_long_for_a_sheet_goes_on_in_further_files_with_headers(spark, tmp_path):
+    reports, tickers = ReportFolder(spark, str(tmp_path), file_rows=4), [f"T{number:02}" for number in range(50)]
+    reports.publish({"snapshot": frame(spark, "ticker string", zip(reversed(tickers)))})
+    files = [path.read_text().splitlines() for path in sorted(Path(reports.paths()["snapshot"]).glob("part-*"))]
+    assert all(header == "ticker" and len(rows) <= 4 for header, *rows in files)
+    assert [row for _, *rows in files for row in rows] == tickers
+    assert by_key(reports.read("snapshot"), "position", "ticker") == dict(enumerate(tickers, 1))
+
+
 def test_a_rerun_replaces_all_reports_or_none(spark, warehouse, tmp_path):
     def widths():
         return {name: len(published(warehouse, name)[0]) for name in warehouse.reports.paths()}
