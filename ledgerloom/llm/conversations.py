@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join, stacked
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.llm.rows import whole_text
+from ledgerloom.llm.rows import unwrapped, whole_text, wrapped
 from ledgerloom.llm.tasks import Batches, map_batches
 from ledgerloom.rules import require
 from ledgerloom.session import written
@@ -51,6 +51,15 @@ class PrefixTrie:
         wanted = skew_join(_digested(turns), self.nodes.select(*key), key, "semi")
         return skew_join(self.nodes, wanted.select(*key, "role", "text").distinct(), key, "left")
 
+    def leaf_turns(self, turns: DataFrame) -> DataFrame:
+        """The rows of each leaf's smallest member, unchanged and with all their columns, whatever their names.
+
+        That drops every conversation that repeats another or merely opens one, and loses no node.
+        """
+        leaves = self.nodes.where("n_children = 0").select("conv_id")
+        keyed = wrapped(turns, *named(conv_id="bigint(conv_id)"))
+        return unwrapped(skew_join(keyed, leaves, ["conv_id"], "semi"))
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the SHA-256 of their end list in decimals and commas.
 

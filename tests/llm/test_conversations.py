@@ -72,5 +72,20 @@ def test_tied_turns_are_ordered_alike_whatever_the_order_of_their_rows(spark):
     assert sorted(nodes.select("depth", "n_convs").collect()) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_the_leaves_turns_lack_just_the_copies_and_mere_openings(spark):
+    chance, choices = random.Random(2), [("user", "a"), ("assistant", "b"), (None, None)]
+    talks = {number: chance.choices(choices, k=chance.randrange(1, 5)) for number in range(120)}
+
+    def is_covered(number, own):
+        return any(other[: len(own)] == own and (other != own or rival < number) for rival, other in talks.items())
+
+    turns = turn_table(spark, [*rows_of(talks), (None, 0, "user", "lost")])
+    kept = {number for number, own in talks.items() if not is_covered(number, own)}
+    found = build_prefix_trie(turns).leaf_turns(turns)
+    assert found.columns == turns.columns and 10 < len(kept) < 100
+    assert Counter(found.collect()) == Counter(row for row in turns.collect() if row.conv_id in kept)
+
+
 def test_no_conversations_give_no_nodes(spark):
-    assert not summary(build_prefix_trie(turn_table(spark, [])))
+    trie = build_prefix_trie(turn_table(spark, []))
+    assert not summary(trie) and trie.leaf_turns(turn_table(spark, [])).isEmpty()
