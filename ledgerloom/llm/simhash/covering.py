@@ -42,6 +42,10 @@ class Band:
         self._flips, self._ways = ways & (2**self._width - 1), ways >> self._within_cell
         self._cell_ways = np.unique(self._ways)
 
+    def value_of(self, fingerprint: str) -> str:
+        """The expression for the band's bits of a fingerprint. Neighbours in its order visit much the same cells."""
+        return f"shiftright({fingerprint}, {self._first_bit}) & {2**self._width - 1}"
+
     def homes(self, fingerprints: np.ndarray) -> np.ndarray:
         """The anchor that covers each fingerprint."""
         values = self._values(fingerprints)

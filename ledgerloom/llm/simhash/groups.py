@@ -3,6 +3,9 @@
 Copies are collapsed first, so only distinct fingerprints travel to their anchors. There are more cells the
 more fingerprints there are, and a cell that near copies crowd is cut into tiles of bounded size. A tile passes on
 one link per fingerprint at most, which connect just what all its close pairs would.
+
+Fingerprints are sent in the order of a band's bits. A task's then go to few cells, however many there are
+in all, so they travel in packets of eight bytes each instead of as rows.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
-from ledgerloom.llm.arrays import edges_of, equal_ranges, portions, spread
+from ledgerloom.llm.arrays import binary_items, edges_of, equal_ranges, flat_bytes, portions, run_edges, spread
 from ledgerloom.llm.components import components, joined
 from ledgerloom.llm.simhash.covering import bands_for
 from ledgerloom.llm.simhash.fingerprints import fingerprint_texts
@@ -25,7 +28,9 @@ from ledgerloom.session import written
 _MAX_THRESHOLD = 15
 # An ordinary cell has up to 156 visitors for each fingerprint that is at home in it.
 _VISITORS_PER_RESIDENT = 128
-_SENT_PER_TASK, _SENT_AT_ONCE = 50_000, 2_048
+_SENT_PER_TASK, _SENT_AT_ONCE = 200_000, 4_096
+_PACKETS_PER_TILE = 8
+_PACKETS = "band int, cell bigint, at_home boolean, size bigint, packet binary"
 _COMPARED_AT_ONCE = 1 << 19
 
 
@@ -81,10 +86,14 @@ def spanning_links(points: DataFrame, nearness: Nearness) -> DataFrame:
     """Links between fingerprints ``a`` and ``b`` that connect what all close pairs of stored, distinct ones would."""
     count = points.count()
     cover = {"threshold": nearness.threshold, "cell_bits": (2 * count // nearness.tile_residents).bit_length()}
-    # A fingerprint is a tiny row that becomes many, so the number of tasks is not left to its size.
-    tasks = max(shuffle_partitions(points.sparkSession), count // _SENT_PER_TASK)
-    senders = points.select("fingerprint").repartition(tasks, "fingerprint")
-    sent = map_batches(senders, partial(_send, **cover), "band int, cell bigint, fingerprint bigint, at_home boolean")
+    values = [band.value_of("fingerprint") for band in bands_for(**cover)]
+    banded = points.selectExpr("fingerprint", f"posexplode(array({', '.join(values)})) AS (band, value)")
+    # A fingerprint is a tiny row that is sent many times, so the number of tasks is not left to its size.
+    tasks = max(shuffle_partitions(points.sparkSession), len(values) * count // _SENT_PER_TASK)
+    senders = banded.repartitionByRange(tasks, "value", "fingerprint").sortWithinPartitions("band", "value")
+    send = partial(_send, packet_size=max(nearness.tile_residents // _PACKETS_PER_TILE, 1), **cover)
+    # A packet's content picks its tile, so packets are stored: a retried task must not cut them differently.
+    sent = written(map_batches(senders.drop("value"), send, _PACKETS), "packets")
     tiles = _tiled(sent, nearness.tile_residents).groupBy("band", "cell", "tile")
     return tiles.applyInArrow(lambda tile: _compare(tile, **cover), "a bigint, b bigint")
 
@@ -92,8 +101,8 @@ def spanning_links(points: DataFrame, nearness: Nearness) -> DataFrame:
 def _tiled(sent: DataFrame, tile_residents: int) -> DataFrame:
     """Cut a crowded cell's residents and visitors into parts, and let each two parts meet in a ``tile``."""
     parts = named(
-        resident_parts=f"ceil(count_if(at_home) / {tile_residents})",
-        visitor_parts=f"ceil(count_if(NOT at_home) / {tile_residents * _VISITORS_PER_RESIDENT})",
+        resident_parts=f"ceil(sum(IF(at_home, size, 0)) / {tile_residents})",
+        visitor_parts=f"ceil(sum(IF(at_home, 0, size)) / {tile_residents * _VISITORS_PER_RESIDENT})",
     )
     crowded = sent.groupBy("band", "cell").agg(*parts).where("resident_parts > 1 OR visitor_parts > 1")
     tiles = """CASE WHEN resident_parts IS NULL THEN array(0L)
@@ -101,29 +110,33 @@ def _tiled(sent: DataFrame, tile_residents: int) -> DataFrame:
         WHEN resident_parts > 0 THEN sequence(
             pmod(lot, visitor_parts) * resident_parts, (pmod(lot, visitor_parts) + 1) * resident_parts - 1) END"""
     placed = skew_join(sent, written(crowded, "crowded"), ["band", "cell"], "left")
-    drawn = placed.selectExpr("*", "xxhash64(fingerprint) AS lot")
+    drawn = placed.selectExpr("*", "xxhash64(packet) AS lot")
     return drawn.selectExpr(*sent.columns, f"explode({tiles}) AS tile")
 
 
-def _send(batches: Batches, threshold: int, cell_bits: int) -> Batches:
-    def rows(number: int, cells: np.ndarray, prints: np.ndarray, at_home: bool) -> pa.RecordBatch:
-        band, role = np.full(len(cells), number, np.int32), np.full(len(cells), at_home)
-        return pa.record_batch({"band": band, "cell": cells, "fingerprint": prints, "at_home": role})
+def _send(batches: Batches, packet_size: int, threshold: int, cell_bits: int) -> Batches:
+    def packets(number: int, cells: np.ndarray, prints: np.ndarray, at_home: bool) -> pa.RecordBatch:
+        order = np.argsort(cells, kind="stable")
+        edges = np.union1d(run_edges(cells[order]), np.arange(0, len(cells), packet_size))
+        band, role = np.full(len(edges) - 1, number, np.int32), np.full(len(edges) - 1, at_home)
+        address = {"band": band, "cell": cells[order[edges[:-1]]], "at_home": role}
+        return pa.record_batch(address | {"size": np.diff(edges), "packet": binary_items(prints[order], edges)})
 
-    for batch in batches:
-        for first in range(0, batch.num_rows, _SENT_AT_ONCE):
-            prints = batch["fingerprint"].slice(first, _SENT_AT_ONCE).to_numpy()
-            for number, band in enumerate(bands_for(threshold, cell_bits)):
-                visitors, cells = band.visited_cells(prints)
-                yield rows(number, band.home_cells(prints), prints, True)
-                yield rows(number, cells, prints[visitors], False)
+    for some in (batch.slice(at, _SENT_AT_ONCE) for batch in batches for at in range(0, len(batch), _SENT_AT_ONCE)):
+        numbers = some["band"].to_numpy()
+        for number in np.unique(numbers):
+            band, prints = bands_for(threshold, cell_bits)[number], some["fingerprint"].to_numpy()[numbers == number]
+            visitors, cells = band.visited_cells(prints)
+            yield packets(number, band.home_cells(prints), prints, True)
+            yield packets(number, cells, prints[visitors], False)
 
 
 def _compare(tile: pa.Table, threshold: int, cell_bits: int) -> pa.Table:
     """At each anchor of a tile, hold its visitors against its residents."""
     band = bands_for(threshold, cell_bits)[tile["band"][0].as_py()]
-    prints, numbers = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
-    at_home = tile["at_home"].to_numpy()
+    content, _ = flat_bytes(tile["packet"].combine_chunks())
+    prints, numbers = np.unique(content.view(np.int64), return_inverse=True)
+    at_home = np.repeat(tile["at_home"].to_numpy(), tile["size"].to_numpy())
     residents, guests = numbers[at_home], numbers[~at_home]
     residents = residents[np.argsort(band.homes(prints[residents]))]
     visitors, anchors = band.visited_anchors(prints[guests], tile["cell"][0].as_py())

@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -13,7 +14,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.simhash import Nearness, group_fingerprints, simhash_groups
 from ledgerloom.llm.simhash.covering import Band, bands_for
 from ledgerloom.llm.simhash.fingerprints import fingerprint
-from ledgerloom.llm.simhash.groups import spanning_links
+from ledgerloom.llm.simhash.groups import _send, spanning_links
 from tests.helpers import data_dir, frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample, with_clashing_columns, words
 
@@ -127,3 +128,16 @@ def test_crowded_cells_are_tiled_without_losing_a_link(spark):
 def test_a_dense_group_passes_on_far_fewer_links_than_it_has_pairs(spark):
     points = spark.range(2_048).selectExpr("shiftleft(id, 3) AS fingerprint")
     assert 2_047 <= spanning_links(points, Nearness()).count() < 4 * 2_048
+
+
+@pytest.mark.parametrize("cell_bits", [0, 7, 19])
+def test_neighbours_travel_in_few_bounded_packets_however_many_cells_there_are(cell_bits):
+    # As many neighbours in the first band as share a cell in a corpus with so many cells.
+    chance, (band, _) = np.random.default_rng(3), bands_for(4, cell_bits)
+    prints = chance.integers(-(2**31), 2**31, 2_048) << 32 | chance.integers(0, 2 ** (31 - cell_bits), 2_048)
+    senders = pa.record_batch({"band": np.zeros(len(prints), np.int32), "fingerprint": prints})
+    packets = [row for batch in _send([senders], 512, 4, cell_bits) for row in batch.to_pylist() if not row["at_home"]]
+    visitors, cells = band.visited_cells(prints)
+    sent = [(row["cell"], value) for row in packets for value in np.frombuffer(row["packet"], np.int64).tolist()]
+    assert sorted(sent) == sorted(zip(cells.tolist(), prints[visitors].tolist()))
+    assert max(row["size"] for row in packets) <= 512 and len(packets) < len(sent) / 50
