@@ -1,9 +1,10 @@
 """Aligning a corpus, counting which ids are linked, and holding each document against these counts.
 
-Texts are encoded once, where they are read. Only sums per id pair are shuffled.
+Texts are encoded once, where they are read. Only sums per id pair are shuffled, and never an alignment.
 """
 
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
@@ -29,6 +31,7 @@ SCORES = ("n_best", "count_sum")
 MAX_BROADCAST_PAIRS = 4_000_000
 
 _PAIR = "shiftleft(id_a, 32) | id_b AS pair"
+_COUNT_BITS = "length(bin(count))"
 
 
 def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> DataFrame:
@@ -65,30 +68,46 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
 
 def describe_alignment(
-    aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS
+    aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS, groups_as: str = "groups"
 ) -> DataFrame:
     """Per aligned row: ``doc_id``, the ``SIZES``, how usual its links are, and its ``groups`` as text.
 
     ``n_best`` counts its links whose pair is best in ``counts``, and ``count_sum`` adds their counts over all its
     links. The counts may be of another corpus; a pair that they lack counts 0. ``groups`` reads like
-    ``a1,a2|b1;a3|b2,b3``, and is empty without tokens. Up to ``max_broadcast_pairs`` counts are sent to
-    the tasks, and more are joined by shuffle, with the same result.
-    """
-    counts, table = counts.selectExpr(_PAIR, "count", "is_best"), None
-    if counts.count() <= max_broadcast_pairs:
-        columns = [column.to_numpy() for column in counts.toArrow().sort_by("pair").columns]
-        table = aligned.sparkSession.sparkContext.broadcast(columns)
-    else:
-        aligned = aligned.join(_joined_scores(aligned, counts), "row", "left").fillna(0, list(SCORES))
-    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *SIZES, *SCORES))
-    return map_batches(aligned, partial(_describe, table=table), f"{schema}, groups string")
-
+    ``a1,a2|b1;a3|b2,b3``, and is empty without tokens.
 
-def _joined_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    Args:
+        max_broadcast_pairs: At most so many of the commonest pairs are sent to the tasks. They make up nearly all
+            links, and only the other links are joined by shuffle. The result does not depend on it.
+        groups_as: An expression to return in place of ``groups``, such as its digest. It comes before any shuffle.
+    """
+    counts = counts.selectExpr(_PAIR, "count", "is_best")
+    rare_bits = _bits_of_rare(counts, max_broadcast_pairs)
+    common, rare = (counts.where(f"{_COUNT_BITS} {relation} {rare_bits}") for relation in (">", "<="))
+    columns = [column.to_numpy() for column in common.toArrow().sort_by("pair").columns]
+    table = aligned.sparkSession.sparkContext.broadcast(columns)
+    schema = ", ".join(f"{name} bigint" for name in ("row", "doc_id", *SIZES, *SCORES))
+    described = map_batches(aligned, partial(_describe, table=table), f"{schema}, groups string")
+    described = described.selectExpr("* EXCEPT (groups)", groups_as)
+    if rare_bits:
+        totals = {name: F.expr(f"{name} + coalesce(rest.{name}, 0)") for name in SCORES}
+        described = described.join(_scores_of_rest(aligned, rare, table), "row", "left").withColumns(totals)
+    return described.drop("row", "rest")
+
+
+def _bits_of_rare(counts: DataFrame, room: int) -> int:
+    """The fewest bits such that at most ``room`` pairs have a longer count. The histogram has at most 64 rows."""
+    histogram = sorted(counts.groupBy(F.expr(_COUNT_BITS)).count().collect(), reverse=True)
+    held = accumulate(pairs for _, pairs in histogram)
+    return next((bits for (bits, _), pairs in zip(histogram, held) if pairs > room), 0)
+
+
+def _scores_of_rest(aligned: DataFrame, rare: DataFrame, table: Broadcast) -> DataFrame:
+    """Per ``row``, as the struct ``rest``, what its links with pairs outside the table add to the ``SCORES``."""
     links = aligned.select("row", "ids_a", "ids_b", "links")
-    uses = map_batches(links, _tally_uses, "row bigint, pair bigint, uses bigint")
-    scores = named(n_best="sum(IF(is_best, uses, 0))", count_sum="sum(uses * count)")
-    return skew_join(uses, counts, ["pair"]).groupBy("row").agg(*scores)
+    uses = map_batches(links, partial(_tally_rest, table=table), "row bigint, pair bigint, uses bigint")
+    scores = "struct(sum(IF(is_best, uses, 0)) AS n_best, sum(uses * count) AS count_sum)"
+    return skew_join(uses, rare, ["pair"]).groupBy("row").agg(*named(rest=scores))
 
 
 def _align(docs: pa.RecordBatch, tokenizers: Broadcast) -> pa.RecordBatch:
@@ -102,24 +121,24 @@ def _tally_pairs(batches: Batches) -> Batches:
             yield pa.record_batch(pc.value_counts(stretch.pairs()).flatten(), ["pair", "count"])
 
 
-def _tally_uses(batches: Batches) -> Batches:
+def _tally_rest(batches: Batches, table: Broadcast) -> Batches:
     for batch in batches:
         for stretch in stretches(batch):
-            links = pa.table({"row": batch["row"].take(owners_of(stretch.edges)), "pair": stretch.pairs()})
+            pairs = stretch.pairs()
+            _, known = _look_up(pairs, *table.value)
+            links = pa.table({"row": batch["row"].take(owners_of(stretch.edges)), "pair": pairs}).filter(known == 0)
             uses = links.group_by(["row", "pair"], use_threads=False).aggregate([([], "count_all")])
             yield from uses.rename_columns({"count_all": "uses"}).to_batches()
 
 
-def _describe(batches: Batches, table: Broadcast | None) -> Batches:
+def _describe(batches: Batches, table: Broadcast) -> Batches:
     for batch in text_slices(batches, LINKS_AT_ONCE, "links"):
         writer, scores = GroupWriter(batch), np.zeros((len(SCORES), batch.num_rows), np.int64)
         for stretch in stretches(batch):
             writer.write(stretch)
-            if table is not None:
-                scores += [sums_of(values, stretch.edges) for values in _look_up(stretch.pairs(), *table.value)]
-        described = {name: batch[name] for name in ("doc_id", *SIZES)}
-        scored = {name: batch[name] if table is None else values for name, values in zip(SCORES, scores)}
-        yield pa.record_batch(described | scored | {"groups": writer.texts()})
+            scores += [sums_of(values, stretch.edges) for values in _look_up(stretch.pairs(), *table.value)]
+        described = {name: batch[name] for name in ("row", "doc_id", *SIZES)}
+        yield pa.record_batch(described | dict(zip(SCORES, scores)) | {"groups": writer.texts()})
 
 
 def _look_up(links: np.ndarray, pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray) -> list[np.ndarray]:

@@ -122,4 +122,4 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     files = (vocabulary_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
     aligned = align_tokens(read_corpus_table(spark, data_dir), *files)
     digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
-    return describe_alignment(aligned, count_pairs(aligned)).selectExpr("* EXCEPT (groups)", digest)
+    return describe_alignment(aligned, count_pairs(aligned), groups_as=digest)

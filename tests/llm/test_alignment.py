@@ -18,11 +18,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.alignment import align_tokens, count_pairs, describe_alignment
+from ledgerloom.llm.alignment import align_tokens, corpus, count_pairs, describe_alignment
 from ledgerloom.llm.alignment.diagonals import align, skip_runs
 from ledgerloom.llm.alignment.encoding import Aligner
 from ledgerloom.llm.alignment.links import GroupWriter, stretches
-from tests.helpers import data_dir
+from tests.helpers import data_dir, frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample, texts_of, vocabulary
 
 FILES = [vocabulary(name) for name in queries.ALIGNED_TOKENIZERS]
@@ -96,10 +96,31 @@ def test_odd_rows_give_the_same_by_broadcast_and_by_join(spark):
     aligned, expected = align_tokens(documents(spark, rows).repartition(3), *FILES), Counter(plain_report(rows))
     counts = count_pairs(aligned)
     assert Counter(map(tuple, describe_alignment(aligned, counts).collect())) == expected
-    assert Counter(map(tuple, describe_alignment(aligned, counts, max_broadcast_pairs=0).collect())) == expected
+    for room in (0, counts.count() // 2):
+        assert Counter(map(tuple, describe_alignment(aligned, counts, max_broadcast_pairs=room).collect())) == expected
     assert counts.where("is_best").groupBy("id_b").count().where("count > 1").count() > 0
 
 
+def test_with_too_many_pairs_only_the_rare_links_are_shuffled(spark, cluster_plans, monkeypatch):
+    texts = [f"{'the cat sat on the mat ' * 30}{prose(number, 5)}" for number in range(60)]
+    aligned, joined, join = align_tokens(texts_of(spark, texts), *FILES), [], corpus.skew_join
+    monkeypatch.setattr(corpus, "skew_join", lambda uses, *rest: joined.append(uses) or join(uses, *rest))
+    described = describe_alignment(aligned, count_pairs(aligned), max_broadcast_pairs=8, groups_as="length(groups)")
+    expected = [(*row[:-1], len(row[-1])) for row in plain_report(list(enumerate(texts)))]
+    assert sorted(described.collect()) == expected
+    (shuffled,) = joined[0].selectExpr("sum(uses)").first()
+    assert 0 < shuffled < sum(row[4] for row in expected) / 10
+    plan = spark._jvm.PythonSQLUtils.explainString(described._jdf.queryExecution(), "formatted")
+    moved = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert "uses#" in moved and not re.search(r"\b(groups|ids_a|ids_b|links)#", moved)
+
+
+@pytest.mark.parametrize(("room", "bits"), [(0, 63), (1, 3), (3, 1), (5, 1), (6, 0)])
+def test_no_more_pairs_are_common_than_there_is_room_for(spark, room, bits):
+    counts = frame(spark, "count bigint", [(1,), (1,), (1,), (4,), (7,), (2**62,)])
+    assert corpus._bits_of_rare(counts, room) == bits
+
+
 def test_texts_without_tokens_have_zeros_and_no_digest(spark, tmp_path):
     texts_of(spark, [None, "", "a▁b"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(queries.token_alignment(spark, str(tmp_path)).collect()) == [(n, *[0] * 6, "") for n in range(3)]
