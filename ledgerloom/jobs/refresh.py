@@ -2,10 +2,14 @@
 
 A ledger holds one row per copy that was considered. Rows are stored before the ledger is, so a
 stopped refresh is simply done again.
+
+However many copies of a path have landed meanwhile, the work narrows in three steps: the listing tells which
+of them to open, a scan without a shuffle tells which of these are sound, and only the one that stays is cleaned.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +25,7 @@ from ledgerloom.operators.shares import SHARE_COUNTS, candidate_forms, winning_f
 from ledgerloom.session import materialise, short_lived_results, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import landed
+from ledgerloom.sources.deliveries import chosen_copies
 from ledgerloom.sources.landed import ARCHIVE_YEAR, SHARES, STATEMENTS, Feed, Unpacked
 from ledgerloom.sources.store import Store
 
@@ -33,7 +38,7 @@ def archive_rows(warehouse: Warehouse, feed: Feed) -> Store:
 
 
 def archive_ledger(warehouse: Warehouse, feed: Feed) -> Store:
-    """Each copy that was considered, with its times, its ``outcome`` and its ``cleaned_rows``."""
+    """Each copy that was considered, with its times, its ``outcome``, and its ``cleaned_rows`` if it was stored."""
     return warehouse.table(f"archives/{feed.dataset}_ledger", "file_path", year=None)
 
 
@@ -49,7 +54,7 @@ class Refresh:
     def __init__(self, files: DataFrame, warehouse: Warehouse, feed: Feed, settings: Settings, force: bool) -> None:
         self._rows, self._ledger = archive_rows(warehouse, feed), archive_ledger(warehouse, feed)
         self._outcomes: DataFrame | None = None
-        copies, due = _in_scope(files, feed, settings), None
+        copies = _in_scope(files, feed, settings)
         new = copies.select("dataset", "file_path", "year", "file_id", "modified_at", "landed_at")
         if self._ledger.exists() and not force:
             seen = self._ledger.read()
@@ -57,14 +62,13 @@ class Refresh:
             new = materialise(skew_join(new.join(seen, "file_id", "anti"), stored, ["file_path"], "left"))
             if new.isEmpty():
                 return
-            due = new.where("stored_at IS NULL OR modified_at > stored_at")
         else:
             new = new.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
-        needed = landed.statements_of(settings.doc_types) if feed is STATEMENTS else feed
-        cleaned, self._key = _cleaned(Unpacked(copies, needed, due).lines(), feed, settings)
+        candidates, outcomes = _read_due(new, partial(_candidates, copies, feed, settings), force)
+        cleaned, self._key = _cleaned(chosen_copies(candidates, _current(outcomes)), feed)
         self._cleaned = materialise(cleaned)
         sizes = self._cleaned.groupBy("file_id").agg(*named(cleaned_rows="count(*)"))
-        self._outcomes = materialise(_with_outcomes(new.join(sizes, "file_id", "left"), force).drop("stored_at"))
+        self._outcomes = materialise(outcomes.join(sizes, "file_id", "left").drop("stored_at", "sound"))
 
     def leaves_rows(self) -> bool:
         """Whether any path will have rows afterwards."""
@@ -148,15 +152,54 @@ def _in_scope(files: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     return copies.selectExpr("*", f"{ARCHIVE_YEAR} AS year").where(one_of("year", settings.years))
 
 
-def _cleaned(lines: DataFrame, feed: Feed, settings: Settings) -> tuple[DataFrame, Sequence[str]]:
+def _read_due(new: DataFrame, read: Callable[[DataFrame], DataFrame], force: bool) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of the copies that had to be opened, and every new copy with its ``outcome``.
+
+    Whether a copy is due depends on whether the earlier ones are sound. So first those are read that are due if
+    all are. Only where one of them fails, a second pass reads the later ones that may have to stand in for it.
+    """
+    planned = materialise(_with_outcomes(new.selectExpr("*", "true AS sound"), force)).drop("sound")
+    candidates = read(planned.where("outcome = 'loaded'"))
+    tried = materialise(planned.join(_sound_copies(candidates), "file_id", "left"))
+    stand_ins = _stand_ins(tried)
+    if not stand_ins.isEmpty():
+        further = read(stand_ins)
+        sound = stacked(tried.where("sound").select("file_id", "sound"), _sound_copies(further))
+        candidates, tried = stacked(candidates, further), planned.join(sound, "file_id", "left")
+    return candidates, materialise(_with_outcomes(tried.drop("outcome"), force))
+
+
+def _sound_copies(candidates: DataFrame) -> DataFrame:
+    return candidates.select("file_id").distinct().selectExpr("file_id", "true AS sound")
+
+
+def _stand_ins(tried: DataFrame) -> DataFrame:
+    """The skipped copies that follow a path's first failure, and are due against what was stored before that."""
+    failed = tried.where("outcome = 'loaded' AND sound IS NULL")
+    first = failed.groupBy("file_path").agg(*named(failure="min(struct(landed_at, file_id, stored_at))"))
+    skipped = skew_join(tried.where("outcome = 'skipped'"), first, ["file_path"])
+    later = skipped.where("struct(landed_at, file_id, stored_at) > failure")
+    return later.where("failure.stored_at IS NULL OR modified_at > failure.stored_at")
+
+
+def _candidates(copies: DataFrame, feed: Feed, settings: Settings, chosen: DataFrame) -> DataFrame:
+    """The usable rows of the chosen copies, each with its ``file_id``. A copy that has any is sound."""
+    needed = landed.statements_of(settings.doc_types) if feed is STATEMENTS else feed
+    lines, copy = Unpacked(copies, needed, chosen).lines(), ["file_id"]
+    if feed is STATEMENTS:
+        return candidate_lines(lines, settings, keep=copy)
+    if feed is SHARES:
+        return candidate_forms(lines, settings, keep=copy)
+    return lines.selectExpr(*copy, f"struct({', '.join(feed.columns.values())}) AS line", "0 AS year")
+
+
+def _cleaned(candidates: DataFrame, feed: Feed) -> tuple[DataFrame, Sequence[str]]:
     """Each copy's rows when it is cleaned alone, and their key within the copy."""
-    copy = ["file_id"]
     if feed is STATEMENTS:
-        return winning_lines(candidate_lines(lines, settings, keep=copy), copy), LINE_KEY
+        return winning_lines(candidates, ["file_id"]), LINE_KEY
     if feed is SHARES:
-        return winning_forms(candidate_forms(lines, settings, keep=copy), copy), COMPANY_YEAR
-    whole_line = f"struct({', '.join(feed.columns.values())}) AS line"
-    return lines.selectExpr(*copy, whole_line, "0 AS year").distinct(), ["line"]
+        return winning_forms(candidates, ["file_id"]), COMPANY_YEAR
+    return candidates.distinct(), ["line"]
 
 
 def _current(ledger: DataFrame) -> DataFrame:
@@ -164,9 +207,9 @@ def _current(ledger: DataFrame) -> DataFrame:
 
 
 def _with_outcomes(copies: DataFrame, force: bool) -> DataFrame:
-    """Add each copy's ``outcome``.
+    """Add each copy's ``outcome``, and make its ``stored_at`` the landing time of the copy that it finds stored.
 
-    It depends on which earlier copy was loaded, which no window can express. So the sorted listing
+    Both depend on which earlier copy was loaded, which no window can express. So the sorted listing
     is streamed through Python with a single timestamp as state.
     """
 
@@ -178,18 +221,20 @@ def _with_outcomes(copies: DataFrame, force: bool) -> DataFrame:
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = stored_at = None
         for batch in batches:
-            outcomes = []
+            outcomes, found = [], []
             for copy in batch.to_pylist():
                 if copy["file_path"] != path:
                     path, stored_at = copy["file_path"], copy["stored_at"]
+                found.append(stored_at)
                 if not is_due(copy, stored_at):
                     outcomes.append("skipped")
-                elif copy["cleaned_rows"]:
+                elif copy["sound"]:
                     outcomes.append("loaded")
                     stored_at = copy["landed_at"]
                 else:
                     outcomes.append("failed")
-            yield batch.append_column("outcome", pa.array(outcomes, pa.string()))
+            place, times = batch.schema.get_field_index("stored_at"), pa.array(found, batch["stored_at"].type)
+            yield batch.set_column(place, "stored_at", times).append_column("outcome", pa.array(outcomes, pa.string()))
 
     ordered = copies.repartition("file_path").sortWithinPartitions("file_path", "landed_at", "file_id")
     return ordered.mapInArrow(settle, f"{copies.schema.toDDL()}, outcome string")

@@ -1,10 +1,13 @@
+import random
 import re
 from itertools import groupby
 
 import pytest
 
+from ledgerloom.jobs import refresh
 from ledgerloom.jobs.refresh import archive_rows, refresh_archives
 from ledgerloom.plans.ingestion.queries import refresh_stale_years
+from ledgerloom.settings import DEFAULTS
 from ledgerloom.sources.landed import STATEMENTS
 from tests import plain_reader
 from tests.builders import sample_rows, statement_archive, table
@@ -79,3 +82,56 @@ def test_refreshing_in_steps_with_a_stop_ends_the_same(spark, warehouse):
     with stopping_before_commit("ledger"), pytest.raises(Stopped):
         refreshed(spark, warehouse, COPIES)
     assert refreshed(spark, warehouse, COPIES) == FINAL
+
+
+@pytest.fixture
+def handled(monkeypatch):
+    """The ids of the statement archives that each pass has opened, and of those whose lines were ranked."""
+    opened, ranked, unpack, rank = [], [], refresh.Unpacked, refresh.winning_lines
+
+    def note(log, rows):
+        log.append({row.file_id for row in rows.select("file_id").collect()})
+        return rows
+
+    monkeypatch.setattr(refresh, "Unpacked", lambda files, feed, chosen: unpack(files, feed, note(opened, chosen)))
+    monkeypatch.setattr(refresh, "winning_lines", lambda lines, within: rank(note(ranked, lines), within))
+    return opened, ranked
+
+
+def ledger_after(spark, warehouse, copies):
+    return refresh.Refresh(table(spark, "landed_files", copies), warehouse, STATEMENTS, DEFAULTS, False).apply()
+
+
+def test_redelivered_copies_stay_shut_and_of_republished_ones_only_the_last_is_ranked(spark, warehouse, handled):
+    days = {number: f"2026-01-{number:02d}" for number in range(1, 12)}
+    same = [statement_archive(n, folder="same", landed_at=day, modified_at="2025-12-01") for n, day in days.items()]
+    changed = [statement_archive(20 + n, folder="changed", landed_at=day, modified_at=day) for n, day in days.items()]
+    ledger = ledger_after(spark, warehouse, same + changed)
+    assert by_key(ledger.groupBy("outcome").count(), "outcome", "count") == {"loaded": 12, "skipped": 10}
+    assert handled == ([{1, *range(21, 32)}], [{1, 31}])
+
+
+def test_random_histories_end_as_if_handled_one_by_one_in_two_passes_a_run(spark, warehouse, handled):
+    chance, copies = random.Random(7), []
+    for number in range(600):
+        day = chance.randint(10, 22)
+        changed = chance.choice([None, *(f"2026-01-{day - ago:02d}" for ago in range(6))])
+        times = {"landed_at": f"2026-01-{day}", "modified_at": changed}
+        copy = statement_archive(number, amount=number, folder=str(number % 60), **times)
+        copies.append(copy | {"file_bytes": b"cut off"} if chance.random() < 0.35 else copy)
+    copies.sort(key=lambda copy: (copy["landed_at"], copy["file_id"]))
+    stored, expected = {}, {}
+    for copy in copies:
+        last = stored.get(copy["file_path"])
+        if last and not (copy["modified_at"] and copy["modified_at"] > last["landed_at"]):
+            expected[copy["file_id"]] = "skipped"
+        elif copy["file_bytes"] == b"cut off":
+            expected[copy["file_id"]] = "failed"
+        else:
+            expected[copy["file_id"]], stored[copy["file_path"]] = "loaded", copy
+    ledger_after(spark, warehouse, copies[:300])
+    assert by_key(ledger_after(spark, warehouse, copies), "file_id", "outcome") == expected
+    amounts = by_key(archive_rows(warehouse, STATEMENTS).read(), "file_path", "amount")
+    assert amounts == {path: copy["file_id"] for path, copy in stored.items()}
+    opened, _ = handled
+    assert len(opened) == 4 and sum(map(len, opened)) == len(set().union(*opened)) < 450
