@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.sql import named
+
+SIEVE_WORDS = 1 << 20
+
+# Where a key's hash tells the four bits that it sets, and from where on the word that it sets them in.
+_BIT_PLACES, _WORD_PLACE = (0, 6, 12, 18), 24
+
 
 def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys in ``rows`` adaptive execution is always free to split over many tasks.
@@ -50,6 +57,19 @@ def matching(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_bytes:
     return found.select(*rows.columns)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """All rows whose whole-number ``key`` occurs in ``wanted``, and a few others. No row is shuffled.
+
+    The keys are folded into a blocked Bloom filter of at most ``words`` 64-bit rows, so the broadcast has that bound
+    however many they are. With four keys to a word, one other row in two hundred passes; with ten, one in fifteen.
+    """
+    lot = f"xxhash64(bigint({key}))"
+    word = f"shiftrightunsigned({lot}, {_WORD_PLACE}) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({lot}, {place}) & 63))" for place in _BIT_PLACES)
+    sieve = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

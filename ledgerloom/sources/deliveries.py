@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import matching, skew_join
+from ledgerloom.algorithms.joins import sieved, skew_join
 from ledgerloom.algorithms.winners import best_per_key
-from ledgerloom.session import full_address
+from ledgerloom.session import full_address, written
 from ledgerloom.sources.byte_ranges import is_reachable
 
 MAX_LISTED_COPIES = 1_000_000
@@ -58,11 +58,12 @@ def chosen_copies(copies: DataFrame, chosen: DataFrame, max_listed: int = MAX_LI
     """The copies whose ``file_id`` is in ``chosen``, picked where they are scanned.
 
     Up to ``max_listed`` ids are broadcast, and the widest gaps between them are pushed down to the scan, which
-    then skips the row groups in these gaps unread. More ids are left to ``matching``.
+    then skips the row groups in these gaps unread. More ids are broadcast as a sieve of bounded size, along with
+    the few other ids that slip through it. Only if these too exceed ``max_listed`` is what has passed it shuffled.
     """
     ids = chosen.select("file_id").limit(max_listed + 1).toArrow()
     if ids.num_rows > max_listed:
-        return matching(copies, chosen, ["file_id"])
+        return _sifted(copies, written(chosen.select("file_id"), "chosen"), max_listed)
     if not ids.num_rows:
         return copies.limit(0)
     ranges = (f"file_id >= {low}L AND file_id <= {high}L" for low, high in covering_ranges(ids["file_id"].to_numpy()))
@@ -70,6 +71,12 @@ def chosen_copies(copies: DataFrame, chosen: DataFrame, max_listed: int = MAX_LI
     return copies.where(" OR ".join(ranges)).join(listed, "file_id", "semi")
 
 
+def _sifted(copies: DataFrame, chosen: DataFrame, max_listed: int) -> DataFrame:
+    passed = sieved(copies, chosen, "file_id")
+    strays = written(passed.select("file_id").distinct().join(chosen, "file_id", "anti"), "strays")
+    return skew_join(passed, F.broadcast(strays) if strays.count() <= max_listed else strays, ["file_id"], "anti")
+
+
 def covering_ranges(ids: np.ndarray, count: int = _PUSHED_RANGES) -> list[tuple[int, int]]:
     """At most ``count`` closed ranges that hold all the ids, and as few other numbers as possible."""
     ordered = np.unique(ids).astype(np.int64)

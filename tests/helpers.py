@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -44,6 +45,12 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that cross a shuffle in the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", plan))))
+
+
 def files_under(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -6,6 +6,7 @@ import random
 import zipfile
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +31,7 @@ from tests.builders import (
     table,
     zipped,
 )
-from tests.helpers import assert_same_rows, by_key, data_dir, files_under, frame
+from tests.helpers import assert_same_rows, by_key, data_dir, files_under, frame, shuffled_columns
 from tests.test_ingestion import ODD_FILES, SHARE_MEMBER
 
 
@@ -93,6 +94,19 @@ def test_copies_are_chosen_alike_beyond_the_number_that_is_listed(spark, cluster
     assert sorted(row.file_id for row in chosen.collect()) == sorted(ids)
 
 
+@pytest.mark.parametrize(("words", "content_moves"), [(200, False), (1, True)])
+def test_beyond_the_listed_number_content_moves_only_if_the_sieve_is_full_too(
+    spark, cluster_plans, monkeypatch, words, content_moves
+):
+    copies = frame(spark, "file_id bigint, file_bytes binary", [(number, b"zip") for number in range(-11_000, 11_000)])
+    chosen = frame(spark, "file_id int", [(number,) for number in range(-11_000, 11_000, 11)])
+    monkeypatch.setattr(deliveries, "sieved", partial(deliveries.sieved, words=words))
+    assert deliveries.sieved(copies, chosen, "file_id").count() > chosen.count()
+    picked = deliveries.chosen_copies(copies, chosen, max_listed=1_900)
+    assert sorted(picked.collect()) == [(number, b"zip") for number in range(-11_000, 11_000, 11)]
+    assert ("file_bytes" in shuffled_columns(picked)) == content_moves
+
+
 def test_ranges_leave_out_the_widest_gaps():
     ids = np.array([5, 6, 7, 9, 100, 2**63 - 1, -(2**63)])
     assert deliveries.covering_ranges(ids, 4) == [(-(2**63),) * 2, (5, 9), (100, 100), (2**63 - 1,) * 2]
