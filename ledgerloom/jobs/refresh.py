@@ -161,7 +161,10 @@ def _read_due(new: DataFrame, read: Callable[[DataFrame], DataFrame], force: boo
     planned = materialise(_with_outcomes(new.selectExpr("*", "true AS sound"), force)).drop("sound")
     candidates = read(planned.where("outcome = 'loaded'"))
     tried = materialise(planned.join(_sound_copies(candidates), "file_id", "left"))
-    stand_ins = _stand_ins(tried)
+    failed = tried.where("outcome = 'loaded' AND sound IS NULL")
+    if failed.isEmpty():
+        return candidates, tried
+    stand_ins = _stand_ins(tried.where("outcome = 'skipped'"), failed)
     if not stand_ins.isEmpty():
         further = read(stand_ins)
         sound = stacked(tried.where("sound").select("file_id", "sound"), _sound_copies(further))
@@ -173,12 +176,10 @@ def _sound_copies(candidates: DataFrame) -> DataFrame:
     return candidates.select("file_id").distinct().selectExpr("file_id", "true AS sound")
 
 
-def _stand_ins(tried: DataFrame) -> DataFrame:
+def _stand_ins(skipped: DataFrame, failed: DataFrame) -> DataFrame:
     """The skipped copies that follow a path's first failure, and are due against what was stored before that."""
-    failed = tried.where("outcome = 'loaded' AND sound IS NULL")
     first = failed.groupBy("file_path").agg(*named(failure="min(struct(landed_at, file_id, stored_at))"))
-    skipped = skew_join(tried.where("outcome = 'skipped'"), first, ["file_path"])
-    later = skipped.where("struct(landed_at, file_id, stored_at) > failure")
+    later = skew_join(skipped, first, ["file_path"]).where("struct(landed_at, file_id, stored_at) > failure")
     return later.where("failure.stored_at IS NULL OR modified_at > failure.stored_at")
 
 
