@@ -46,7 +46,19 @@ def record_blocks(
         header, rest = found[0], found.string[found.end() :]
     else:
         header = rest = b""
-    return ((header, block) for block in chain([rest], filter(None, blocks)))
+    return ((header, block) for block in chain([rest], _gathered(blocks, len(header))))
+
+
+def _gathered(blocks: Iterator[bytes], header_bytes: int) -> Iterator[bytes]:
+    """Every block repeats the header, which a stray quote can make huge. So blocks are joined until they are longer."""
+    held = bytearray()
+    for block in blocks:
+        held += block
+        if len(held) > header_bytes:
+            yield bytes(held)
+            held.clear()
+    if held:
+        yield bytes(held)
 
 
 def _blocks(stream: IO[bytes], pending: bytes, quoted: bool, block_bytes: int) -> Iterator[bytes]:

@@ -5,6 +5,7 @@ inflating anything. Each is then streamed once into small blocks of text, and it
 that same read. Splitting records, finding columns and cleaning values all happen in Spark afterwards.
 """
 
+import bz2
 import codecs
 import io
 import lzma
@@ -213,8 +214,9 @@ def _stored_bytes(file: dict, member: dict) -> bytes | None:
 @contextmanager
 def _fetched(member: dict, storage: Storage) -> Iterator[IO[bytes]]:
     if address := member["file_uri"]:
-        with storage.unchanged(address, member["stamp"]):
-            yield io.BufferedReader(ByteRange(storage, address, member["start"], member["stored_size"]), _FETCH_BYTES)
+        place = member["start"], member["stored_size"]
+        with storage.unchanged(address, member["stamp"]), ByteRange(storage, address, *place) as stored:
+            yield io.BufferedReader(stored, _FETCH_BYTES)
     else:
         yield io.BytesIO(member["content"])
 
@@ -225,4 +227,16 @@ def _inflating(member: dict, stored: IO[bytes]) -> IO[bytes]:
     entry = zipfile.ZipInfo(member["member"])
     entry.compress_type, entry.compress_size = member["method"], member["stored_size"]
     entry.file_size, entry.CRC = member["size"], member["crc"]
+    # With these methods zipfile puts no limit on what one read inflates, so it is left just the checksum.
+    if decoder := {zipfile.ZIP_BZIP2: bz2.BZ2File, zipfile.ZIP_LZMA: _lzma_stream}.get(member["method"]):
+        stored, entry.compress_type, entry.compress_size = decoder(stored), zipfile.ZIP_STORED, member["size"]
     return zipfile.ZipExtFile(stored, "r", entry, close_fileobj=True)
+
+
+def _lzma_stream(stored: IO[bytes]) -> IO[bytes]:
+    """Such a member starts with a version, a length, one byte for three settings, and the size of its dictionary."""
+    packed, dictionary = struct.unpack("<4xBI", stored.read(9))
+    settings = {"lc": packed % 9, "lp": packed // 9 % 5, "pb": packed // 45, "dict_size": dictionary}
+    if max(settings["lc"] + settings["lp"], settings["pb"]) > 4:
+        raise zipfile.BadZipFile("a member's LZMA settings are out of range")
+    return lzma.LZMAFile(stored, format=lzma.FORMAT_RAW, filters=[{"id": lzma.FILTER_LZMA1} | settings])

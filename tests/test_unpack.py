@@ -98,6 +98,24 @@ def test_a_quote_that_never_closes_is_reported_before_it_fills_the_memory(unpack
     assert last["problem"] == "UNREADABLE" and "a record goes on" in last["detail"]
 
 
+def test_a_header_that_swallows_many_lines_does_not_multiply_the_text(unpacked):
+    header, body = 'CNPJ_Companhia;"Versao' + "\nA;1" * 50_000 + '"', "\nB;2" * 500_000
+    blocks = unpacked(SHARES, zipped({"fre_cia_aberta_capital_social_2020.csv": header + body}))
+    assert {block["header"] for block in blocks} == {header} and "".join(block["text"] for block in blocks) == body
+    assert len(blocks) <= len(body) // len(header) + 2
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_member_that_compresses_extremely_well_is_not_inflated_at_once(tmp_path, method):
+    size = 40 << 20
+    (tmp_path / "archive").write_bytes(zipped({"dfp_cia_aberta_BPA_con_2020.csv": "header\n" + "\n" * size}, method))
+    tracemalloc.start()
+    read = sum(len(block["text"]) for batch in by_range(STATEMENTS, tmp_path / "archive") for block in rows_of([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert read == size and peak < size / 2
+
+
 def test_a_directory_is_read_without_the_members(tmp_path, monkeypatch):
     (tmp_path / "archive").write_bytes(zipped(dict.fromkeys(MEMBERS, "x" * 5_000_000), zipfile.ZIP_STORED))
     fetched, fetch = [], byte_ranges.ByteRange.readinto
