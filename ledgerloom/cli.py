@@ -17,7 +17,7 @@ from ledgerloom.jobs.runs import refresh_and_publish, run_from_files
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.catalogue import all_queries, inputs_of
 from ledgerloom.rules import SettingsError, require
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, short_lived_results
 from ledgerloom.settings import Settings, parse_settings
 from ledgerloom.sources.commits import ConcurrentWriteError
 from ledgerloom.sources.deliveries import read_landing_folder
@@ -41,13 +41,14 @@ _ARGUMENTS = ("settings", "output_dir", "force", "run_dates")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, remove the intermediate results that it has made, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("ledgerloom")
     log.setLevel(logging.INFO)
     try:
-        options.command(options)
+        with short_lived_results():
+            options.command(options)
     except (SettingsError, FileNotFoundError, ConcurrentWriteError, AnalysisException) as error:
         log.error("%s", error)
         return 2
