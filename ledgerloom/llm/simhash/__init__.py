@@ -1,6 +1,6 @@
 """Near-duplicate detection by SimHash fingerprints, which meet at the anchors of a covering code."""
 
 from ledgerloom.llm.simhash.fingerprints import fingerprint_texts
-from ledgerloom.llm.simhash.groups import Nearness, group_fingerprints, simhash_groups
+from ledgerloom.llm.simhash.groups import Nearness, group_fingerprints, keep_originals, simhash_groups
 
-__all__ = ["Nearness", "fingerprint_texts", "group_fingerprints", "simhash_groups"]
+__all__ = ["Nearness", "fingerprint_texts", "group_fingerprints", "keep_originals", "simhash_groups"]

@@ -19,6 +19,7 @@ from ledgerloom.algorithms.joins import skew_join
 from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import binary_items, edges_of, equal_ranges, flat_bytes, portions, run_edges, spread
 from ledgerloom.llm.components import components, joined
+from ledgerloom.llm.rows import doc_id, unwrapped, wrapped
 from ledgerloom.llm.simhash.covering import bands_for
 from ledgerloom.llm.simhash.fingerprints import fingerprint_texts
 from ledgerloom.llm.tasks import Batches, map_batches, shuffle_partitions
@@ -60,6 +61,18 @@ def simhash_groups(docs: DataFrame, nearness: Nearness = Nearness(), words: int
     return group_fingerprints(written(fingerprint_texts(docs, words, seed), "fingerprints"), nearness)
 
 
+def keep_originals(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without the near copies that ``groups`` names, unchanged and with all their columns.
+
+    An id goes, with all its rows, if each of them has a smaller id in its group. So every group keeps a row,
+    and null ids and ids that the groups lack stay. Only the copies' ids meet the texts, and as a stored
+    table Spark broadcasts them while they are few. An empty table gives no rows.
+    """
+    verdicts = groups.groupBy("doc_id").agg(*named(is_copy="every(doc_id > component_id)"))
+    copies = written(verdicts.where("is_copy").select("doc_id"), "copies")
+    return unwrapped(skew_join(wrapped(docs, doc_id()), copies, ["doc_id"], "anti"))
+
+
 def group_fingerprints(prints: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint``, with the group that chains of links give it.
 

@@ -11,7 +11,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.simhash import Nearness, group_fingerprints, simhash_groups
+from ledgerloom.llm.simhash import Nearness, group_fingerprints, keep_originals, simhash_groups
 from ledgerloom.llm.simhash.covering import Band, bands_for
 from ledgerloom.llm.simhash.fingerprints import fingerprint
 from ledgerloom.llm.simhash.groups import _send, spanning_links
@@ -69,6 +69,17 @@ def test_odd_rows_and_an_empty_table(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
 
+def test_originals_stay_unchanged_and_no_group_loses_its_last_row(spark):
+    copies = [(3, None, "", ""), (4, "", "", ""), (5, prose(1).upper(), "", ""), (5, prose(1), "", "")]
+    originals = [(1, prose(1), "en", "web")] * 2 + [(2, " ", None, None), (None, prose(1), "", "")]
+    originals += [(6, prose(1), "", ""), (6, prose(6), "", "")]
+    docs, nothing = documents(spark, originals + copies), documents(spark, [])
+    groups = simhash_groups(docs)
+    kept = keep_originals(docs, groups)
+    assert kept.columns == docs.columns and Counter(row[:4] for row in kept.collect()) == Counter(originals)
+    assert keep_originals(nothing, groups).collect() == []
+
+
 def test_zero_links_like_any_fingerprint_and_a_null_one_stays_alone(spark):
     prints = frame(spark, "doc_id bigint, fingerprint bigint", [(1, None), (2, None), (3, 15), (4, 0), (5, -1)])
     groups = group_fingerprints(with_clashing_columns(prints)).select("doc_id", "component_id")
