@@ -22,7 +22,7 @@ from ledgerloom.llm.alignment import align_tokens, corpus, count_pairs, describe
 from ledgerloom.llm.alignment.diagonals import align, skip_runs
 from ledgerloom.llm.alignment.encoding import Aligner
 from ledgerloom.llm.alignment.links import GroupWriter, stretches
-from tests.helpers import data_dir, frame
+from tests.helpers import data_dir, frame, shuffled_columns
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample, texts_of, vocabulary
 
 FILES = [vocabulary(name) for name in queries.ALIGNED_TOKENIZERS]
@@ -110,9 +110,8 @@ def test_with_too_many_pairs_only_the_rare_links_are_shuffled(spark, cluster_pla
     assert sorted(described.collect()) == expected
     (shuffled,) = joined[0].selectExpr("sum(uses)").first()
     assert 0 < shuffled < sum(row[4] for row in expected) / 10
-    plan = spark._jvm.PythonSQLUtils.explainString(described._jdf.queryExecution(), "formatted")
-    moved = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
-    assert "uses#" in moved and not re.search(r"\b(groups|ids_a|ids_b|links)#", moved)
+    moved = shuffled_columns(described)
+    assert "uses" in moved and not moved & {"groups", "ids_a", "ids_b", "links"}
 
 
 @pytest.mark.parametrize(("room", "bits"), [(0, 63), (1, 3), (3, 1), (5, 1), (6, 0)])
