@@ -10,6 +10,9 @@ from ledgerloom.functions.sql import named
 
 SIEVE_WORDS = 1 << 20
 
+# About how many times larger rows are in memory than in compressed Parquet.
+_INFLATION = 16
+
 # Where a key's hash tells the four bits that it sets, and from where on the word that it sets them in.
 _BIT_PLACES, _WORD_PLACE = (0, 6, 12, 18), 24
 
@@ -36,8 +39,12 @@ def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     It costs none where Spark's estimate of ``wanted`` is within its limit for broadcasts. Otherwise all rows stay.
     """
-    size = int(str(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.join(wanted, wanted.columns, "semi") if size <= _broadcast_limit(rows) else rows
+    return rows.join(wanted, wanted.columns, "semi") if estimated_bytes(wanted) <= _broadcast_limit(rows) else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a plain scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def key_bytes(key: Sequence[str]) -> Column:
@@ -57,17 +64,37 @@ def matching(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_bytes:
     return found.select(*rows.columns)
 
 
-def sieved(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+def possibly_matching(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_bytes: int) -> DataFrame:
+    """The ``matching`` rows, and a few others if that spares shuffling ``rows`` to meet a large batch."""
+    if batch_bytes <= _broadcast_limit(rows) or rows.select(*key).dtypes != batch.select(*key).dtypes:
+        return matching(rows, batch, key, batch_bytes)
+    return sieved(rows, batch, f"xxhash64({', '.join(key)})")
+
+
+def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``stored``, a scan of Parquet files with the same key types.
+
+    Few keys are broadcast. Against many, only the rows that pass their sieve are shuffled for the exact answer.
+    """
+    keys, lot = stored.select(*key), f"xxhash64({', '.join(key)})"
+    if estimated_bytes(stored) * _INFLATION <= _broadcast_limit(rows):
+        return rows.join(keys, list(key), "anti").select(*rows.columns)
+    doubtful = sieved(rows, keys, lot).join(keys.hint("merge"), list(key), "anti")
+    return sieved(rows, keys, lot, how="anti").unionByName(doubtful)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS, how: str = "semi") -> DataFrame:
     """All rows whose whole-number ``key`` occurs in ``wanted``, and a few others. No row is shuffled.
 
     The keys are folded into a blocked Bloom filter of at most ``words`` 64-bit rows, so the broadcast has that bound
     however many they are. With four keys to a word, one other row in two hundred passes; with ten, one in fifteen.
+    With ``how="anti"`` the result is the rows that do not pass.
     """
     lot = f"xxhash64(bigint({key}))"
     word = f"shiftrightunsigned({lot}, {_WORD_PLACE}) % {words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({lot}, {place}) & 63))" for place in _BIT_PLACES)
     sieve = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -3,6 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.sql import named
+from ledgerloom.session import materialise
+
+# About as many rows as one task should rank at a time.
+CELL_ROWS = 400_000
+
+# The share of rows from which sizes are estimated. They decide how rows travel, never which of them win.
+_SAMPLED = 0.001
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int) -> DataFrame:
@@ -20,6 +30,21 @@ def best_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, key, order, 1).drop("position")
 
 
+def best_by_place(rows: DataFrame, key: Sequence[str], order: str, place: Sequence[str]) -> DataFrame:
+    """``best_per_key``, by a shuffle that also gathers the winners of each ``place``, such as a folder to write.
+
+    The places must be few, and follow from the key. Each is cut into cells of about ``CELL_ROWS`` rows.
+    """
+    columns = list(dict.fromkeys([*key, *place]))
+    sample = materialise(_sample(rows, columns))
+    if _is_crowded(sample, key):
+        rows = best_per_key(rows, key, order)
+    sizes = sample.groupBy(*place).agg(*named(_cells=f"ceil(count(*) / {CELL_ROWS * _SAMPLED}D)"))
+    cell = f"pmod(xxhash64({', '.join(key)}), coalesce(_cells, 1)) AS _cell"
+    cells = rows.join(F.broadcast(sizes), list(place), "left").selectExpr("* EXCEPT (_cells)", cell)
+    return best_per_key(cells.repartition(*place, "_cell"), [*columns, "_cell"], order).drop("_cell")
+
+
 def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows that were ever the best known of their key: from their ``known_on`` until a better one's.
 
@@ -30,3 +55,12 @@ def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     spans = arrivals.selectExpr("*", f"min(known_on) OVER ({better}) AS replaced_on")
     return spans.where("replaced_on IS NULL OR known_on < replaced_on")
+
+
+def _sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*columns).sample(_SAMPLED, seed=0)
+
+
+def _is_crowded(sample: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key alone fills much of a cell, so that its rivals should be thinned out before they meet."""
+    return not sample.groupBy(*key).count().where(F.col("count") > CELL_ROWS * _SAMPLED / 4).isEmpty()

@@ -9,7 +9,7 @@ from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.quotes import BAR_PRECEDENCE, QUOTE_KEY, QUOTE_NUMBERS, usable_bars
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.session import materialise, side_by_side, written
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.store import Store
 
@@ -42,11 +42,11 @@ def load_in_batches(
     Returns the starting and the final table. The late rows are set apart once, so that no batch
     reads the whole input again.
     """
-    early = best_per_key(candidates.where(f"arrival < {literal(cutoff)}").drop("arrival"), key, order)
+    early = candidates.where(f"arrival < {literal(cutoff)}").drop("arrival")
     _, late = side_by_side(
         store.spark,
-        lambda: store.replace(early),
-        lambda: materialise(candidates.where(f"arrival >= {literal(cutoff)}")),
+        lambda: store.replace_with_best(early, key, order),
+        lambda: written(candidates.where(f"arrival >= {literal(cutoff)}"), "late"),
     )
     before = store.read()
     for (year,) in sorted(late.selectExpr("year(arrival)").distinct().collect()):

@@ -1,14 +1,14 @@
 """Stored tables: zstd Parquet split by year, where an update writes only the rows that it changes."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.algorithms.joins import key_bytes, matching
-from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.algorithms.joins import estimated_bytes, key_bytes, matching, possibly_matching, without_keys
+from ledgerloom.algorithms.winners import best_by_place, best_per_key
 from ledgerloom.functions.sql import aliased, named, table_fingerprint
 from ledgerloom.rules import require
 from ledgerloom.session import materialise, no_rows
@@ -18,6 +18,9 @@ State = dict[str, Any]
 
 _NOTHING = Version(0, {})
 
+# Up to this many stored bytes, compacting shuffles the rows so that each partition becomes one file.
+SMALL_FOLD_BYTES = 4 << 20
+
 
 class Store:
     """A table under ``root``, laid out as ``revision=…/year=…``, or ``revision=…/year=…/bucket=…``.
@@ -74,6 +77,11 @@ class Store:
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave a stored table as it is."""
         self._start(self._commits.latest(), rows, notes or {}, unless_empty)
 
+    def replace_with_best(self, rivals: DataFrame, key: Sequence[str], order: str) -> None:
+        """``replace`` by the best row of each key, which is as for ``upsert``. One shuffle ranks and places them."""
+        best = best_by_place(_placed(rivals, self._layout), key, order, list(self._layout))
+        self._start(self._commits.latest(), best.select(*rivals.columns), {}, gathered=True)
+
     def replace_years(self, rows: DataFrame, years: Iterable[int], notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows``, which all lie in ``years``, the content of these years, and keep the others."""
         if not self.exists():
@@ -109,7 +117,7 @@ class Store:
             self._start(_NOTHING, rivals, {})
             return
         version = self._version()
-        stored = self._matching(version.record, rivals, key)
+        stored = self._matching(version.record, rivals, key, possibly_matching)
         contest = stored.withColumn("_new", F.lit(False)).unionByName(rivals.withColumn("_new", F.lit(True)))
         self._append(version, key, best_per_key(contest, key, f"{order}, _new").where("_new").drop("_new"))
 
@@ -121,8 +129,10 @@ class Store:
     def fold_changes(self) -> None:
         """Rewrite the partitions that have changes. Their earlier files stay, so no reader is disturbed."""
         version = self._version()
-        if changed := version.record["changes"]:
-            self._swap(version, changed, self._scan(version.record, changed))
+        state = version.record
+        if changed := state["changes"]:
+            large = estimated_bytes(self._files(state, _base_folders(state, changed))) > SMALL_FOLD_BYTES
+            self._swap(version, changed, self._scan(state, changed, gathered=large), gathered=large)
 
     def remove_superseded(self) -> None:
         """Remove the ``superseded_folders`` that this run wrote. The others stay for the owner's retention job."""
@@ -158,17 +168,21 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", self._commits.root)
         return reader.parquet(*(f"{self._commits.root}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _scan(self, state: State, partitions: Collection[str]) -> DataFrame:
+    def _scan(self, state: State, partitions: Collection[str], gathered: bool = False) -> DataFrame:
+        """The current rows. The unchanged ones come by partition, and with ``gathered`` the changed ones do too."""
         rows = self._files(state, _base_folders(state, partitions))
         columns = rows.columns[:-2]
         if folders := _change_folders(state, partitions):
-            # The changes are files of known size, so Spark broadcasts them while they are small.
             changes, key = self._files(state, folders), state["key"]
             latest = best_per_key(changes, key, "revision DESC").where("_gone IS NOT TRUE")
-            rows = rows.join(changes.select(*key), key, "anti").unionByName(latest)
+            if gathered:
+                latest = _placed(latest, state["layout"]).hint("rebalance", *state["layout"]).select(*rows.columns)
+            rows = without_keys(rows, changes, key).unionByName(latest)
         return rows.select(*columns)
 
-    def _matching(self, state: State, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    def _matching(
+        self, state: State, wanted: DataFrame, on: Sequence[str], match: Callable[..., DataFrame] = matching
+    ) -> DataFrame:
         """Open only the partitions of ``wanted``, at most years times buckets, and there only its range of owners."""
         owner, layout = state["owner"], state["layout"]
         extent = F.min(owner).alias("low"), F.max(owner).alias("high"), key_bytes(on).alias("size")
@@ -177,14 +191,16 @@ class Store:
         if not places:
             return stored
         in_range = F.col(owner).between(min(place.low for place in places), max(place.high for place in places))
-        return matching(stored.where(in_range), wanted, on, sum(place.size for place in places))
+        return match(stored.where(in_range), wanted, on, sum(place.size for place in places))
+
+    def _write(self, version: Version, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
+        """Write the revision that follows ``version``, and return its name for each partition that got rows.
 
-    def _write(self, version: Version, rows: DataFrame) -> dict[str, str]:
-        """Write the revision that follows ``version``, and return its name for each partition that got rows."""
+        Rows that come ``gathered`` by partition are written by the tasks that hold them.
+        """
         layout, revision = version.record["layout"], self._commits.new_revision(version.number)
-        derived = {name: formula for name, formula in layout.items() if name not in rows.columns}
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        placed = rows.selectExpr("*", *aliased(derived)).hint("rebalance", *layout)
+        placed = _placed(rows, layout) if gathered else _placed(rows, layout).hint("rebalance", *layout)
         writer = placed.sortWithinPartitions(*layout, version.record["owner"]).write.partitionBy(*layout)
         writer.parquet(f"{self._commits.root}/{revision}", compression="zstd")
         written = self._commits.folders(_glob(revision, layout))
@@ -208,9 +224,16 @@ class Store:
         self._commits.remove_own([rivals[name][1] for name in repeated], kept)
         return written | repeated
 
-    def _start(self, last: Version, rows: DataFrame, notes: Mapping[str, str], unless_empty: bool = False) -> None:
+    def _start(
+        self,
+        last: Version,
+        rows: DataFrame,
+        notes: Mapping[str, str],
+        unless_empty: bool = False,
+        gathered: bool = False,
+    ) -> None:
         state = {"schema": rows.schema.toNullable().jsonValue(), "layout": self._layout, "owner": self._owner}
-        written = self._write(Version(last.number, state), rows)
+        written = self._write(Version(last.number, state), rows, gathered)
         if all(last.record.get(name) == value for name, value in state.items()):
             written = self._without_repeats(last.record, written)
         state |= {"notes": dict(notes), "partitions": written, "changes": {}}
@@ -218,14 +241,19 @@ class Store:
             self._commits.commit(state, last.number)
 
     def _swap(
-        self, version: Version, outgoing: Collection[str], rows: DataFrame, notes: Mapping[str, str] | None = None
+        self,
+        version: Version,
+        outgoing: Collection[str],
+        rows: DataFrame,
+        notes: Mapping[str, str] | None = None,
+        gathered: bool = False,
     ) -> None:
         number, state = version
         partitions, changes = (
             {name: revisions for name, revisions in state[kind].items() if name not in outgoing}
             for kind in ("partitions", "changes")
         )
-        partitions |= self._without_repeats(state, self._write(version, rows))
+        partitions |= self._without_repeats(state, self._write(version, rows, gathered))
         swapped = state | {"partitions": partitions, "changes": changes, "notes": state["notes"] | dict(notes or {})}
         if swapped != state:
             self._commits.commit(swapped, number)
@@ -244,6 +272,11 @@ class Store:
         self._commits.commit(state | {"key": list(key)}, number)
 
 
+def _placed(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    derived = {name: formula for name, formula in layout.items() if name not in rows.columns}
+    return rows.selectExpr("*", *aliased(derived))
+
+
 def _folder(place: Row, levels: Iterable[str]) -> str:
     return "/".join(f"{name}={place[name]}" for name in levels)
 
