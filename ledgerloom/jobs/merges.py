@@ -56,7 +56,8 @@ def load_in_batches(
 
 def filing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The lines that are new in ``after``, or whose amount, version or scope changed."""
-    old = before.selectExpr(*LINE_KEY, "struct(amount, version, scope) AS old")
+    # Stored lines compress so well that Spark would take millions of them for a table to broadcast.
+    old = before.selectExpr(*LINE_KEY, "struct(amount, version, scope) AS old").hint("merge")
     changed = after.join(old, list(LINE_KEY), "left").where("NOT old <=> struct(amount, version, scope)")
     return changed.selectExpr(
         *LINE_KEY,

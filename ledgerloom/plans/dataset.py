@@ -6,11 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.algorithms.joins import thinned
+from ledgerloom.algorithms.joins import estimated_bytes, thinned
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.operators import accounts, companies, filings, indicators, panel, quality, quotes, shares, valuation
 from ledgerloom.rules import Chart, Rules
-from ledgerloom.session import materialise, side_by_side, with_speed_defaults, work_folder
+from ledgerloom.session import materialise, side_by_side, size_tasks_for, with_speed_defaults, work_folder
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.tables import has_table, load_chart, read_table, stream_table
 
@@ -25,8 +25,10 @@ class Dataset:
         self._is_reduced = False
 
     def table(self, name: str) -> DataFrame:
-        """A raw input table."""
-        return read_table(self.spark, self.data_dir, name)
+        """A raw input table, with the session's tasks sized for it."""
+        rows = read_table(self.spark, self.data_dir, name)
+        size_tasks_for(self.spark, estimated_bytes(rows))
+        return rows
 
     def optional_table(self, name: str) -> DataFrame | None:
         """A raw input table, if the folder has it."""

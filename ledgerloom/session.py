@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,14 @@ SPEED_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# A line that takes five bytes in Parquet takes fifty in a shuffle and two hundred in a sort, so with the
+# stock 128 MB of files a task would sort gigabytes.
+TASK_BYTES = 16 << 20
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# About how many bytes a shuffle moves for each byte of an input table.
+_SHUFFLED_PER_BYTE = 4
+
 # What can only be set before a session starts.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -40,6 +49,7 @@ _START_OPTIONS = {
 }
 
 _short_lived: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("short_lived")
+_sizing = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,6 +66,23 @@ def with_speed_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_tasks_for(spark: SparkSession, table_bytes: int) -> None:
+    """Let a larger table make more tasks instead of larger ones. A small table changes nothing.
+
+    Task sizes that the session's owner has set stay. The partitions that a shuffle starts with are only ever
+    raised; adaptive execution joins those that turn out small, but would never split the large ones.
+    """
+    if table_bytes <= TASK_BYTES:
+        return
+    partitions = table_bytes * _SHUFFLED_PER_BYTE // TASK_BYTES
+    for key in _TASK_SIZES:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, TASK_BYTES)
+    with _sizing:
+        if partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_FIRST_PARTITIONS, partitions)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -1,9 +1,21 @@
 """How much the jobs move and hold as their input grows."""
 
+import re
 import uuid
 
+import pytest
+
+from ledgerloom import session
 from ledgerloom.algorithms import winners
+from ledgerloom.algorithms.joins import estimated_bytes
+from ledgerloom.jobs.merges import filing_changes
+from ledgerloom.plans.catalogue import all_queries
+from ledgerloom.plans.dataset import Dataset
 from ledgerloom.sources import store as stores
+from ledgerloom.sources.tables import read_table
+from tests.helpers import data_dir
+
+SMALL_TASK_BYTES = 32 << 10
 
 
 def shuffled_rows(spark, action):
@@ -44,3 +56,46 @@ def test_a_large_place_is_ranked_in_cells_and_a_crowded_key_is_thinned_first(spa
     assert shuffled_rows(spark, tasks.collect) < 201_000
     assert len(sums := [total for _, total in tasks.collect()]) > 2 and sum(sums) == 99_999 + 99_999
     assert "Partial" in best._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session of its own that would read a table in one task and shuffle it into two."""
+    monkeypatch.setattr(session, "TASK_BYTES", SMALL_TASK_BYTES, raising=False)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", 1)
+    own.conf.set("spark.sql.shuffle.partitions", 2)
+    yield own
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def test_more_lines_are_ranked_by_more_tasks(small_tasks):
+    def partitions(size):
+        plan = Dataset(small_tasks, data_dir(size)).filings._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)[1])
+
+    assert 4 * partitions("sf0.001") < partitions("sf0.01")
+
+
+def test_the_starting_store_is_not_broadcast_to_list_what_changed(spark, warehouse):
+    warehouse.filings.replace(Dataset(spark, data_dir("sf0.001")).filings)
+    changes = filing_changes(warehouse.filings.read(), warehouse.filings.read())
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert changes.isEmpty()
+
+
+def test_task_sizes_of_the_owner_stay(small_tasks):
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert Dataset(small_tasks, data_dir("sf0.01")).table("filing_lines").rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_restated_filings",
+    ],
+)
+def test_no_task_reads_more_than_a_bounded_share_of_the_lines(small_tasks, name):
+    all_queries()[name](small_tasks, data_dir("sf0.001"))
+    lines = read_table(small_tasks, data_dir("sf0.001"), "filing_lines")
+    assert lines.rdd.getNumPartitions() >= estimated_bytes(lines) / SMALL_TASK_BYTES > 1
