@@ -31,13 +31,17 @@ def restatement_history(candidates: DataFrame) -> DataFrame:
 def comparative_mismatches(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The figures that the next year's filing repeats with another amount, from one scan of the raw lines."""
     both = candidate_lines(lines, settings, (CURRENT_PERIOD, COMPARATIVE_PERIOD), keep=["period_order"])
-    figures = winning_lines(both, within=["period_order"]).selectExpr(
+    # A description only decides between rivals of equal scope and amount, so none has to be shuffled.
+    narrow = both.selectExpr(
+        "* EXCEPT (account_desc)", "string(NULL) AS account_desc", f"period_order = '{CURRENT_PERIOD}' AS is_current"
+    )
+    figures = winning_lines(narrow, within=["is_current"]).selectExpr(
         "company_id",
-        f"IF(period_order = '{CURRENT_PERIOD}', year, year - 1) AS year",
+        "IF(is_current, year, year - 1) AS year",
         "account_code",
         "scope",
-        f"IF(period_order = '{CURRENT_PERIOD}', amount, NULL) AS reported",
-        f"IF(period_order = '{CURRENT_PERIOD}', NULL, amount) AS repeated",
+        "IF(is_current, amount, NULL) AS reported",
+        "IF(is_current, NULL, amount) AS repeated",
     )
     pairs = figures.groupBy(*LINE_KEY, "scope").agg(
         *named(reported_amount="max(reported)", comparative_amount="max(repeated)")

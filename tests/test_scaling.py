@@ -101,3 +101,9 @@ def test_no_task_reads_more_than_a_bounded_share_of_the_lines(small_tasks, name)
     all_queries()[name](small_tasks, data_dir("sf0.001"))
     lines = read_table(small_tasks, data_dir("sf0.001"), "filing_lines")
     assert lines.rdd.getNumPartitions() >= estimated_bytes(lines) / SMALL_TASK_BYTES > 1
+
+
+def test_comparatives_are_matched_without_reading_descriptions(spark):
+    rows = all_queries()["comparative_mismatches"](spark, data_dir("sf0.001"))
+    (scanned,) = re.findall(r"FileScan parquet \[([^]]*)", rows._jdf.queryExecution().executedPlan().toString())
+    assert "amount" in scanned and "account_desc" not in scanned
