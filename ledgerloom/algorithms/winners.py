@@ -48,9 +48,10 @@ def best_by_place(rows: DataFrame, key: Sequence[str], order: str, place: Sequen
 def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows that were ever the best known of their key: from their ``known_on`` until a better one's.
 
-    That is added as ``replaced_on``, and is null for the rows that still lead.
+    That is added as ``replaced_on``, and is null for the rows that still lead. One shuffle does it, unless a
+    sample shows a crowded key. Then each day's rivals are settled first, so that one row per day reaches its task.
     """
-    arrivals = best_per_key(rows, [*key, "known_on"], order)
+    arrivals = best_per_key(rows, [*key, "known_on"], order) if _is_crowded(_sample(rows, key), key) else rows
     better = f"""PARTITION BY {", ".join(key)} ORDER BY {order}, known_on
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     spans = arrivals.selectExpr("*", f"min(known_on) OVER ({better}) AS replaced_on")

@@ -107,3 +107,13 @@ def test_comparatives_are_matched_without_reading_descriptions(spark):
     rows = all_queries()["comparative_mismatches"](spark, data_dir("sf0.001"))
     (scanned,) = re.findall(r"FileScan parquet \[([^]]*)", rows._jdf.queryExecution().executedPlan().toString())
     assert "amount" in scanned and "account_desc" not in scanned
+
+
+@pytest.mark.parametrize(("keys", "rivals", "most_shuffled"), [(1_000, 12, 12_100), (1, 300_000, 1_000)])
+def test_spans_shuffle_a_row_once_at_most_and_a_crowd_not_at_all(spark, keys, rivals, most_shuffled):
+    rows = spark.range(keys * rivals).selectExpr(f"id DIV {rivals} AS k", "id % 3 AS known_on", f"id % {rivals} AS v")
+    found = []
+    moved = shuffled_rows(spark, lambda: found.extend(winners.leading_spans(rows, ["k"], "v DESC").collect()))
+    spans = [(0, rivals - 3, 1), (1, rivals - 2, 2), (2, rivals - 1, None)]
+    assert sorted(found) == [(k, *span) for k in range(keys) for span in spans]
+    assert moved < most_shuffled
