@@ -95,9 +95,9 @@ def _company_figures(arrivals: Arrivals, dates: list[date], settings: Settings)
     lines = _known(candidate_lines(arrivals.lines, settings, keep=["received_at"]), "received_at", dates)
     forms = _known(candidate_forms(arrivals.forms, settings, keep=["received_at"]), "received_at", dates)
     spans = leading_spans(lines, LINE_KEY, LINE_PRECEDENCE)
-    condensed = _for_each_run(condense_lines(spans, rules, within=_SPAN), dates)
+    condensed = condense_lines(spans, rules, within=_SPAN)
     counts = leading_spans(forms, COMPANY_YEAR, FORM_PRECEDENCE).select(*COMPANY_YEAR, *SHARE_COUNTS, *_SPAN)
-    accounts = pivot_accounts(condensed, arrivals.sectors, rules, _for_each_run(counts, dates), within=_RUN)
+    accounts = pivot_accounts(condensed, arrivals.sectors, rules, counts, _RUN, lambda rows: _for_each_run(rows, dates))
     return company_figures(accounts, rules, SNAPSHOT_INPUTS, keep=_RUN)
 
 

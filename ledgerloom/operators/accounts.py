@@ -98,20 +98,26 @@ def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> D
 
 
 def pivot_accounts(
-    condensed: DataFrame, sectors: DataFrame, rules: Rules, shares: DataFrame | None = None, within: Sequence[str] = ()
+    condensed: DataFrame,
+    sectors: DataFrame,
+    rules: Rules,
+    shares: DataFrame | None = None,
+    within: Sequence[str] = (),
+    repeat: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Turn lines that were condensed for ``rules`` into one column per account, 0 where nothing was filed.
 
     The same year's share counts travel with the lines as one more row, which spares a join. A
     missing count stays null and is never carried over from another year. Rows that differ in a
-    ``within`` column stay apart.
+    ``within`` column stay apart. Where a row counts for several values of these, ``repeat`` makes its
+    copies, which happens after the shuffle.
     """
     if shares is None:
         rows = condensed.selectExpr("*", *(f"double(NULL) AS {count}" for count in SHARE_COUNTS))
     else:
         rows = condensed.unionByName(shares, allowMissingColumns=True)
     identity = (*COMPANY_YEAR, *within, "category", "sector")
-    slotted = label_condensed(rows, sectors, rules).selectExpr(
+    slotted = repeat(label_condensed(rows, sectors, rules)).selectExpr(
         *identity, f"array_position({array_of(ACCOUNTS)}, account) AS slot", "amount", *SHARE_COUNTS
     )
     sums = {account: f"coalesce(sum(amount) FILTER (WHERE slot = {n}), 0D)" for n, account in enumerate(ACCOUNTS, 1)}

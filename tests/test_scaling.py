@@ -2,12 +2,14 @@
 
 import re
 import uuid
+from datetime import date
 
 import pytest
 
 from ledgerloom import session
 from ledgerloom.algorithms import winners
 from ledgerloom.algorithms.joins import estimated_bytes
+from ledgerloom.jobs import backfill
 from ledgerloom.jobs.merges import filing_changes
 from ledgerloom.plans.catalogue import all_queries
 from ledgerloom.plans.dataset import Dataset
@@ -117,3 +119,15 @@ def test_spans_shuffle_a_row_once_at_most_and_a_crowd_not_at_all(spark, keys, ri
     spans = [(0, rivals - 3, 1), (1, rivals - 2, 2), (2, rivals - 1, None)]
     assert sorted(found) == [(k, *span) for k in range(keys) for span in spans]
     assert moved < most_shuffled
+
+
+def test_lines_are_repeated_for_their_run_dates_after_the_last_shuffle(spark):
+    data = Dataset(spark, data_dir("sf0.001"))
+    raw = map(data.table, ("filing_lines", "share_forms", "daily_quotes"))
+    arrivals = backfill.Arrivals(*raw, data.sectors, data.tickers)
+
+    def moved(runs):
+        dates = [date(2026, month, 1) for month in range(1, runs + 1)]
+        return shuffled_rows(spark, backfill._company_figures(arrivals, dates, data.charted_settings).collect)
+
+    assert moved(12) < 1.5 * moved(1)
