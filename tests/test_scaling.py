@@ -102,6 +102,7 @@ def test_task_sizes_of_the_owner_stay(small_tasks):
         "debt_and_liquidity",
         "profitability_ratios",
         "balance_sheet_check",
+        "category_imputation",
     ],
 )
 def test_no_task_reads_more_than_a_bounded_share_of_the_lines(small_tasks, name):
