@@ -106,6 +106,7 @@ def test_task_sizes_of_the_owner_stay(small_tasks):
         "company_accounts",
         "company_style_clusters",
         "operating_efficiency",
+        "write_year_partitions",
     ],
 )
 def test_no_task_reads_more_than_a_bounded_share_of_the_lines(small_tasks, name):
