@@ -42,6 +42,15 @@ def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "semi") if estimated_bytes(wanted) <= _broadcast_limit(rows) else rows
 
 
+def thinned_unless(rows: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:
+    """As ``thinned``, but the rows that meet ``condition`` stay too."""
+    marks = wanted.distinct()
+    if estimated_bytes(marks) > _broadcast_limit(rows):
+        return rows
+    marked = rows.join(F.broadcast(marks.selectExpr("*", "true AS _wanted")), wanted.columns, "left")
+    return marked.where(f"_wanted OR ({condition})").select(*rows.columns)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, which for a plain scan is that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import skew_join
+from ledgerloom.algorithms.joins import skew_join, thinned_unless
 from ledgerloom.functions.categories import by_category
 from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import mentions, normalised
 from ledgerloom.operators.companies import with_sector
 from ledgerloom.operators.shares import SHARE_COUNTS
-from ledgerloom.rules import ACCOUNTS, CATEGORIES, INSURER, Rules, TextRule
+from ledgerloom.rules import ACCOUNTS, CATEGORIES, INDUSTRIAL, INSURER, Rules, TextRule
 
 COMPANY_YEAR = ("company_id", "year")
 
@@ -71,6 +71,20 @@ def cash_flow_details(labelled: DataFrame) -> DataFrame:
     return labelled.where(f"({below_total}) AND description != ''").selectExpr("*", "left(account_code, 4) AS section")
 
 
+def nameable_lines(lines: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
+    """Drop early the lines that can reach no account, whatever their wording, if that costs no shuffle.
+
+    Only company and code decide, so rivals stay or go together, and need not have been ranked yet.
+    """
+    # A rule for industrial companies also covers all those that the registry lacks.
+    prefixes = {rule.code_prefix for rule in rules.text_rules if INDUSTRIAL in rule.categories}
+    special = {name for rule in rules.text_rules if INDUSTRIAL not in rule.categories for name in rule.categories}
+    tests = [one_of("account_code", sorted(rules.codes()))]
+    tests += [f"startswith(account_code, {literal(prefix)})" for prefix in sorted(prefixes)]
+    kept_whole = sectors.where(one_of("category", sorted(special))).select("company_id")
+    return thinned_unless(lines, kept_whole, " OR ".join(tests))
+
+
 def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str] = ()) -> DataFrame:
     """Add up the lines that the rule sets cannot tell apart.
 

@@ -1,6 +1,6 @@
 """From raw statement lines to one scaled amount per company, year and account code."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -78,13 +78,15 @@ def winning_lines(candidates: DataFrame, within: Sequence[str] = ()) -> DataFram
     return best_per_key(candidates, [*LINE_KEY, *within], LINE_PRECEDENCE)
 
 
-def clean_filings(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_filings(
+    lines: DataFrame, settings: Settings = DEFAULTS, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Reconcile overlapping and refiled statements.
 
     Each code is decided alone, so a line that only the parent's statement has fills the gap in the
-    group's figures.
+    group's figures. ``narrow`` may drop the candidates of unneeded keys before rivals are ranked.
     """
-    return winning_lines(candidate_lines(lines, settings)).select(*FILING_COLUMNS)
+    return winning_lines(narrow(candidate_lines(lines, settings))).select(*FILING_COLUMNS)
 
 
 def of_companies(rows: DataFrame, companies: DataFrame | None) -> DataFrame:

@@ -77,12 +77,23 @@ class Dataset:
             return self._cleaned.filings.read(self.settings.years).select(*filings.FILING_COLUMNS)
         return filings.clean_filings(self.table("filing_lines"), self.settings)
 
+    @cached_property
+    def account_filings(self) -> DataFrame:
+        """At least the filings that an account can add up. The others go before rivals are ranked, if that is cheap."""
+        if self._cleaned:
+            return self.filings
+        return filings.clean_filings(self.table("filing_lines"), self.settings, self._nameable)
+
     @cached_property
     def listed_filings(self) -> DataFrame:
-        """The filings of at least the listed companies. The others go before rivals are ranked, where that is cheap."""
+        """The ``account_filings`` of at least the listed companies. The other companies go just as early."""
         if self._cleaned:
             return self.filings
-        return filings.winning_lines(thinned(self.candidates, self.table("listings").select("company_id")))
+        listed = thinned(self.candidates, self.table("listings").select("company_id"))
+        return filings.winning_lines(self._nameable(listed))
+
+    def _nameable(self, candidates: DataFrame) -> DataFrame:
+        return accounts.nameable_lines(candidates, self.sectors, self.rules)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -136,12 +147,12 @@ class Dataset:
     @cached_property
     def accounts(self) -> DataFrame:
         """The wide accounts per company and year, for uses that need no share counts."""
-        return accounts.company_accounts(self.filings, self.sectors, self.rules)
+        return accounts.company_accounts(self.account_filings, self.sectors, self.rules)
 
     @cached_property
     def accounts_with_shares(self) -> DataFrame:
         """The wide accounts with their share counts."""
-        return accounts.company_accounts(self.filings, self.sectors, self.rules, self.shares)
+        return accounts.company_accounts(self.account_filings, self.sectors, self.rules, self.shares)
 
     def reduce_once(self) -> None:
         """Reduce filings and quotes to yearly rows now, for a query that would otherwise read them repeatedly."""
