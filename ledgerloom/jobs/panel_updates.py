@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.algorithms.joins import matching
 from ledgerloom.functions.sql import array_of, named
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts
+from ledgerloom.operators.accounts import COMPANY_YEAR, company_accounts, nameable_lines
 from ledgerloom.operators.filings import candidate_lines, winning_lines
 from ledgerloom.operators.panel import by_ticker, company_figures, fundamentals_panel
 from ledgerloom.session import materialise, side_by_side
@@ -65,4 +65,5 @@ class StoredPanel:
         return companies
 
     def _accounts(self, candidates: DataFrame) -> DataFrame:
-        return materialise(company_accounts(winning_lines(candidates), self.sectors, self.settings.rules, self.shares))
+        filings = winning_lines(nameable_lines(candidates, self.sectors, self.settings.rules))
+        return materialise(company_accounts(filings, self.sectors, self.settings.rules, self.shares))

@@ -13,9 +13,12 @@ from ledgerloom.jobs import backfill
 from ledgerloom.jobs.merges import filing_changes
 from ledgerloom.plans.catalogue import all_queries
 from ledgerloom.plans.dataset import Dataset
+from ledgerloom.rules import BANK, Rules, TextRule
+from ledgerloom.settings import Settings
 from ledgerloom.sources import store as stores
 from ledgerloom.sources.tables import read_table
-from tests.helpers import data_dir
+from tests.builders import data_folder, line, listing
+from tests.helpers import by_key, data_dir
 
 SMALL_TASK_BYTES = 32 << 10
 
@@ -141,3 +144,31 @@ def test_lines_are_repeated_for_their_run_dates_after_the_last_shuffle(spark):
         return shuffled_rows(spark, backfill._company_figures(arrivals, dates, data.charted_settings).collect)
 
     assert moved(12) < 1.5 * moved(1)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "growth_rates",
+        "fundamentals_panel",
+        "incremental_panel_update",
+    ],
+)
+def test_lines_that_can_reach_no_account_are_not_shuffled(spark, tmp_path, name):
+    lines = [line(code, year=year) for year in (2020, 2024) for code in ("3.01", *(f"9.{n}" for n in range(1_000)))]
+    folder, found = data_folder(tmp_path, filing_lines=lines, listings=[listing()]), []
+    assert shuffled_rows(spark, lambda: found.extend(all_queries()[name](spark, folder).collect())) < 200
+    assert ("A", 2024) in {(row.company_id, row.year) for row in found}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_rule_of_one_category_still_sees_every_code_and_rival(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    for_banks = TextRule("ebit", (("LUCRO",),), categories=(BANK,))
+    for_all = TextRule("opex", (("CUSTO",),), code_prefix="8.")
+    lines = [line("9", 5, company, account_desc="Lucro") for company in (" bank ", "outranked", "unregistered")]
+    lines += [line("9", 6, "outranked"), line("8.1", 7, "unregistered", account_desc="Custo")]
+    registry = [{"company_id": company, "sector": "Bancos"} for company in ("bank", "bank", "outranked")]
+    folder = data_folder(tmp_path, filing_lines=lines, company_registry=registry)
+    accounts = Dataset(spark, folder, Settings(rules=Rules(text_rules=(for_banks, for_all)))).accounts
+    assert by_key(accounts, "company_id", "ebit", "opex") == {"bank": (5, 0), "unregistered": (0, 7)}
