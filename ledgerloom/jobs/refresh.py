@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import key_bytes, matching, skew_join, stacked
+from ledgerloom.algorithms.joins import key_bytes, matching, sieved, skew_join, stacked
 from ledgerloom.algorithms.winners import best_per_key
 from ledgerloom.functions.sql import literal, named, one_of
 from ledgerloom.jobs.warehouse import Warehouse
@@ -119,8 +119,16 @@ class ListedCompanies:
 
 
 def stored_filings(warehouse: Warehouse, years: Iterable[int], listed: ListedCompanies) -> DataFrame:
-    """The listed companies' clean filings of all stored copies together."""
-    return winning_lines(listed.read(archive_rows(warehouse, STATEMENTS), years)).select(*FILING_COLUMNS)
+    """The listed companies' clean filings of all stored copies together.
+
+    A path's own rivals were settled when it was stored. So only the company-years that several paths hold are
+    ranked again, with the few that slip through their sieve, and all other lines pass without a sort or a shuffle.
+    """
+    lines, lot = listed.read(archive_rows(warehouse, STATEMENTS), years), f"xxhash64({', '.join(COMPANY_YEAR)})"
+    paths = lines.select(*COMPANY_YEAR, "file_path").distinct().groupBy(*COMPANY_YEAR).count()
+    contested = materialise(paths.where("count > 1"))
+    settled = sieved(lines, contested, lot, how="anti")
+    return stacked(settled, winning_lines(sieved(lines, contested, lot))).select(*FILING_COLUMNS)
 
 
 def stored_share_counts(warehouse: Warehouse, years: Iterable[int], listed: ListedCompanies) -> DataFrame:
