@@ -1,16 +1,24 @@
 """The best rows of each key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.algorithms.joins import estimated_bytes
 from ledgerloom.functions.sql import named
-from ledgerloom.session import materialise
+from ledgerloom.session import TASK_BYTES, materialise
 
 # About as many rows as one task should rank at a time.
 CELL_ROWS = 400_000
 
+# The most raw rows whose candidates one task should sort: a little more than ``TASK_BYTES`` of statement lines.
+SCAN_ROWS = 4_000_000
+
+# Into this many partitions Spark streams a task's rows. For more, it first buffers them.
+_STREAMED_PARTITIONS = 200
+
 # The share of rows from which sizes are estimated. They decide how rows travel, never which of them win.
 _SAMPLED = 0.001
 
@@ -30,6 +38,23 @@ def best_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, key, order, 1).drop("position")
 
 
+def spread_for_ranking(rows: DataFrame, key: Sequence[str], source: DataFrame | None) -> DataFrame:
+    """``rows``, dealt to more tasks if one reads over ``SCAN_ROWS`` of the ``source`` table that they come from.
+
+    Ranking begins by sorting all that a task has read. ``size_tasks_for`` cannot always bound that: a Parquet row
+    group is never divided, and the session's owner may have chosen large splits. The shuffle made here takes the
+    place of the ranking's own, unless a sample shows a crowded key. Then rivals are kept apart, to be thinned first.
+    """
+    if source is None or estimated_bytes(source) <= TASK_BYTES:
+        return rows
+    # Counting the rows of a scan decodes no column.
+    most, total = source.groupBy(F.spark_partition_id()).count().selectExpr("max(count)", "sum(count)").first()
+    if not total or most <= SCAN_ROWS:
+        return rows
+    route = [*rows.columns, F.spark_partition_id()] if _is_crowded(_sample(rows, key), key) else key
+    return rows.repartition(max(_STREAMED_PARTITIONS, ceil(total / SCAN_ROWS)), *route)
+
+
 def best_by_place(rows: DataFrame, key: Sequence[str], order: str, place: Sequence[str]) -> DataFrame:
     """``best_per_key``, by a shuffle that also gathers the winners of each ``place``, such as a folder to write.
 

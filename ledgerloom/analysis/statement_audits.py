@@ -35,7 +35,7 @@ def comparative_mismatches(lines: DataFrame, settings: Settings = DEFAULTS) -> D
     narrow = both.selectExpr(
         "* EXCEPT (account_desc)", "string(NULL) AS account_desc", f"period_order = '{CURRENT_PERIOD}' AS is_current"
     )
-    figures = winning_lines(narrow, within=["is_current"]).selectExpr(
+    figures = winning_lines(narrow, within=["is_current"], source=lines).selectExpr(
         "company_id",
         "IF(is_current, year, year - 1) AS year",
         "account_code",

@@ -129,8 +129,8 @@ def ingest_tables(
     """Clean the three large extracted tables once, for any number of later jobs and merges."""
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.filings.replace(winning_lines(candidate_lines(lines, settings))),
-        lambda: warehouse.shares.replace(share_counts(forms, settings)),
+        lambda: warehouse.filings.replace(winning_lines(candidate_lines(lines, settings), source=lines)),
+        lambda: warehouse.shares.replace(share_counts(forms, settings, is_scan=True)),
         lambda: warehouse.quotes.replace(winning_bars(usable_bars(bars))),
         lambda: report_rejected_forms(forms, warehouse, settings),
     )

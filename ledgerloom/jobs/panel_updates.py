@@ -30,7 +30,7 @@ class StoredPanel:
 
     def build(self, lines: DataFrame) -> None:
         """Replace the stored panel by that of the raw ``lines``."""
-        accounts = self._accounts(candidate_lines(lines, self.settings))
+        accounts = self._accounts(candidate_lines(lines, self.settings), lines)
         side_by_side(
             self.warehouse.spark,
             lambda: self.warehouse.panel.replace(fundamentals_panel(accounts, self.tickers, self.settings.rules)),
@@ -64,6 +64,6 @@ class StoredPanel:
         )
         return companies
 
-    def _accounts(self, candidates: DataFrame) -> DataFrame:
-        filings = winning_lines(nameable_lines(candidates, self.sectors, self.settings.rules))
+    def _accounts(self, candidates: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        filings = winning_lines(nameable_lines(candidates, self.sectors, self.settings.rules), source=source)
         return materialise(company_accounts(filings, self.sectors, self.settings.rules, self.shares))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.joins import skew_join
-from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.algorithms.winners import best_per_key, spread_for_ranking
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import one_of
 from ledgerloom.functions.text import is_blank, stripped
@@ -73,9 +73,13 @@ def candidate_lines(
     )
 
 
-def winning_lines(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The best candidate of each company, year and code, separately for each value of ``within``."""
-    return best_per_key(candidates, [*LINE_KEY, *within], LINE_PRECEDENCE)
+def winning_lines(candidates: DataFrame, within: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """The best candidate of each company, year and code, separately for each value of ``within``.
+
+    Given the raw ``source`` table of the candidates, no task sorts a large split of it.
+    """
+    key = [*LINE_KEY, *within]
+    return best_per_key(spread_for_ranking(candidates, key, source), key, LINE_PRECEDENCE)
 
 
 def clean_filings(
@@ -86,7 +90,7 @@ def clean_filings(
     Each code is decided alone, so a line that only the parent's statement has fills the gap in the
     group's figures. ``narrow`` may drop the candidates of unneeded keys before rivals are ranked.
     """
-    return winning_lines(narrow(candidate_lines(lines, settings))).select(*FILING_COLUMNS)
+    return winning_lines(narrow(candidate_lines(lines, settings)), source=lines).select(*FILING_COLUMNS)
 
 
 def of_companies(rows: DataFrame, companies: DataFrame | None) -> DataFrame:

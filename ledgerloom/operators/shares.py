@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.algorithms.winners import best_per_key, spread_for_ranking
 from ledgerloom.functions.numbers import decimal_number, finite, whole_number
 from ledgerloom.functions.sql import one_of
 from ledgerloom.functions.text import is_blank, stripped
@@ -52,11 +52,16 @@ def candidate_forms(forms: DataFrame, settings: Settings = DEFAULTS, keep: Seque
     )
 
 
-def winning_forms(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each company-year's highest form by ``FORM_RANK``, separately for each value of ``within``."""
-    return best_per_key(candidates, ["company_id", "year", *within], FORM_PRECEDENCE)
+def winning_forms(candidates: DataFrame, within: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """Each company-year's highest form by ``FORM_RANK``, separately for each value of ``within``.
 
+    Given the raw ``source`` table of the candidates, no task sorts a large split of it.
+    """
+    key = ["company_id", "year", *within]
+    return best_per_key(spread_for_ranking(candidates, key, source), key, FORM_PRECEDENCE)
 
-def share_counts(forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts of each company-year's winning form."""
-    return winning_forms(candidate_forms(forms, settings)).select("company_id", "year", *SHARE_COUNTS)
+
+def share_counts(forms: DataFrame, settings: Settings = DEFAULTS, is_scan: bool = False) -> DataFrame:
+    """The counts of each company-year's winning form. ``is_scan`` says that ``forms`` come straight from a table."""
+    winners = winning_forms(candidate_forms(forms, settings), source=forms if is_scan else None)
+    return winners.select("company_id", "year", *SHARE_COUNTS)

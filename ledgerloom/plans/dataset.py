@@ -90,7 +90,7 @@ class Dataset:
         if self._cleaned:
             return self.filings
         listed = thinned(self.candidates, self.table("listings").select("company_id"))
-        return filings.winning_lines(self._nameable(listed))
+        return filings.winning_lines(self._nameable(listed), source=self.table("filing_lines"))
 
     def _nameable(self, candidates: DataFrame) -> DataFrame:
         return accounts.nameable_lines(candidates, self.sectors, self.rules)
@@ -100,7 +100,7 @@ class Dataset:
         """The share counts per company and year."""
         if self._cleaned:
             return self._cleaned.shares.read(self.settings.years)
-        return shares.share_counts(self.table("share_forms"), self.settings)
+        return shares.share_counts(self.table("share_forms"), self.settings, is_scan=True)
 
     @cached_property
     def sectors(self) -> DataFrame:

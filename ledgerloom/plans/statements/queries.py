@@ -42,7 +42,7 @@ def listed_filing_history(
     """Store the cleaned filings by year, and load those of ``companies``: by default all in the ticker map."""
     data = Dataset(spark, data_dir, settings)
     store = data.warehouse(output_dir).filings
-    store.replace(winning_lines(data.candidates))
+    store.replace(winning_lines(data.candidates, source=data.table("filing_lines")))
     wanted = data.table("listings") if companies is None else companies
     return of_companies(store.read(settings.years), wanted).select(*FILING_COLUMNS)
 
