@@ -43,14 +43,20 @@ def compact_and_summarise(warehouse: Warehouse) -> DataFrame:
         parts = (rows.selectExpr(f"'{name}' AS store", *_MEASURES[name]) for name, rows in contents.items())
         return stacked(*parts).groupBy("store", "year").agg(*named(**figures))
 
-    before = materialise(by_year({name: table.held_rows() for name, table in tables.items()}, held_before="count(*)"))
+    def uncompacted() -> dict[str, DataFrame]:
+        return {name: table.held_rows(table.uncompacted_years()) for name, table in tables.items()}
+
+    before = materialise(by_year(uncompacted(), held_before="count(*)"))
     compact_warehouse(warehouse)
-    after = by_year({name: table.held_rows() for name, table in tables.items()}, held_rows="count(*)")
+    after = by_year(uncompacted(), held_after="count(*)")
     current = by_year(
         {name: table.read() for name, table in tables.items()},
+        current_rows="count(*)",
         entities="count(DISTINCT entity)",
         total_size="coalesce(sum(abs(size)), 0D)",
     )
-    counted = current.join(after, ["store", "year"]).join(before, ["store", "year"])
-    shed = "greatest(held_before - held_rows, 0L) AS removed_rows"
+    joined = current.join(after, ["store", "year"], "left").join(before, ["store", "year"], "left")
+    # A compact year holds its current rows only, so its files need no count of their own.
+    counted = joined.where("year IS NOT NULL").selectExpr("*", "coalesce(held_after, current_rows) AS held_rows")
+    shed = "greatest(coalesce(held_before, held_rows) - held_rows, 0L) AS removed_rows"
     return counted.selectExpr("store", "year", "held_rows", "entities", "total_size", shed)

@@ -1,5 +1,6 @@
 """Stored tables: zstd Parquet split by year, where an update writes only the rows that it changes."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -139,10 +140,17 @@ class Store:
         version = self._version()
         self._commits.remove_own(self._superseded(version), _current_folders(version.record))
 
-    def held_rows(self) -> DataFrame:
-        """The rows of all data files, the superseded ones included."""
+    def held_rows(self, years: Collection[int] | None = None) -> DataFrame:
+        """The rows of all data files, the superseded ones included, optionally of some years only."""
         state = self._version().record
-        return self._files(state, self._all_folders(state)).drop("_gone", "revision")
+        folders = [folder for folder in self._all_folders(state) if years is None or _year_of(folder) in years]
+        return self._files(state, folders).drop("_gone", "revision")
+
+    def uncompacted_years(self) -> set[int]:
+        """The years that have changes or unused folders. The files of any other year hold just its current rows."""
+        state = self._version().record
+        surplus = set(self._all_folders(state)) - set(_base_folders(state, state["partitions"]))
+        return {year for year in map(_year_of, surplus) if year is not None}
 
     def superseded_folders(self) -> list[str]:
         """The data folders that neither the current table nor a write in progress can use."""
@@ -285,6 +293,11 @@ def _glob(revision: str, layout: Iterable[str]) -> str:
     return "/".join([revision, *(f"{name}=*" for name in layout)])
 
 
+def _year_of(folder: str) -> int | None:
+    found = re.search(r"/year=(-?\d+)", folder)
+    return int(found[1]) if found else None
+
+
 def _partitions_of(state: State, years: Iterable[int]) -> set[str]:
     wanted = {f"year={year}" for year in years}
     return {name for name in state["partitions"] if name.split("/")[0] in wanted}

@@ -10,21 +10,22 @@ from ledgerloom import session
 from ledgerloom.algorithms import winners
 from ledgerloom.algorithms.joins import estimated_bytes
 from ledgerloom.jobs import backfill
-from ledgerloom.jobs.merges import filing_changes
+from ledgerloom.jobs.compaction import compact_and_summarise
+from ledgerloom.jobs.merges import filing_changes, merge_filings
 from ledgerloom.plans.catalogue import all_queries
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.rules import BANK, Rules, TextRule
 from ledgerloom.settings import Settings
 from ledgerloom.sources import store as stores
 from ledgerloom.sources.tables import read_table
-from tests.builders import data_folder, line, listing
+from tests.builders import data_folder, line, listing, table
 from tests.helpers import by_key, data_dir
 
 SMALL_TASK_BYTES = 32 << 10
 
 
-def shuffled_rows(spark, action):
-    """The rows that the jobs of an action write to shuffles."""
+def stages_of(spark, action):
+    """The counters of each stage in the jobs of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -34,7 +35,17 @@ def shuffled_rows(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark, action):
+    """The rows that the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def scanned_rows(spark, action):
+    """The rows that the jobs of an action read from Parquet files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def figures(spark, count, version):
@@ -53,6 +64,15 @@ def test_stored_rows_are_shuffled_once_from_first_load_to_compaction(spark, ware
     assert sorted(store.held_rows().collect()) == expected
 
 
+def test_a_compaction_and_its_summary_read_an_unchanged_year_once(spark, warehouse):
+    start = [*(line(str(n), 1, year=2019) for n in range(1_000)), line("1", 1)]
+    for batch in (start, [line("1", 2, filing_version="2")]):
+        merge_filings(warehouse.filings, table(spark, "filing_lines", batch))
+    found = []
+    assert 1_000 < scanned_rows(spark, lambda: found.extend(compact_and_summarise(warehouse).collect())) < 1_100
+    assert sorted(found) == [("filings", 2019, 1_000, 1, 1_000, 0), ("filings", 2020, 1, 1, 2, 1)]
+
+
 def test_a_large_place_is_ranked_in_cells_and_a_crowded_key_is_thinned_first(spark, cluster_plans, monkeypatch):
     monkeypatch.setattr(winners, "CELL_ROWS", 10_000)
     crowd = spark.range(100_000).selectExpr("0L AS id", "2020 AS year", "int(id) AS version")

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.jobs import merges
-from ledgerloom.jobs.compaction import compact_warehouse
+from ledgerloom.jobs.compaction import compact_and_summarise, compact_warehouse
 from ledgerloom.jobs.panel_updates import StoredPanel
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.dataset import Dataset
@@ -152,6 +152,24 @@ def test_the_compacted_sample_holds_each_clean_row_once(spark, tmp_path):
     assert held == rows_in(files_under(tmp_path)) and removed > 0
 
 
+def test_the_summary_counts_what_earlier_runs_left_and_omits_quotes_without_a_day(spark, tmp_path):
+    def merge(into, *bars):
+        merges.merge_quotes(into.quotes, table(spark, "daily_quotes", bars))
+
+    earlier, warehouse = (Warehouse(spark, str(tmp_path), buckets=4) for _ in range(2))
+    merge(earlier)
+    assert compact_and_summarise(earlier).isEmpty()
+    merge(earlier, bar("2019-01-02"), bar(quote_time=None), *(bar(symbol=f"T{n % 8}.SA") for n in range(16)))
+    for close in (11.0, 12.0):
+        merge(warehouse, bar(close=close, symbol="T0.SA"))
+    for _ in range(2):
+        before = rows_in(files_under(tmp_path))
+        summary = by_key(compact_and_summarise(warehouse), "year", "held_rows", "total_size", "removed_rows")
+        after = rows_in(files_under(tmp_path))
+        assert summary == {2019: (1, 10, 0), 2020: (after - 2, 82, max(before - after, 0))}
+        assert after - 2 > 8
+
+
 def test_quote_batches_may_come_in_any_order(spark, warehouse):
     for close, fetched in ((2.0, "2026-02-01"), (1.0, "2026-01-01"), (None, "2026-03-01"), (2.0, "2026-02-01")):
         merges.merge_quotes(warehouse.quotes, table(spark, "daily_quotes", [bar(close=close, fetched_at=at(fetched))]))
