merge_restated_filings: take the sample and the late rows in one scan

Symptom: A load in batches scanned its raw table three times: for a sizing sample, for the late rows and for the starting store. compact_stores and merge_daily_quotes load the same way.
Evidence: On the small input, loading 1,104,926 lines read 4,410,064 rows, most of them in those three scans.
Fix: The scan that sets late rows apart also takes the sample. The batch year is stored as a column, so a batch can skip Parquet pages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1376 -> 1180 s, shuffle 5.56 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.94 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6992 -> 5187 s, shuffle 39.77 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 26.99 -> 20.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1183 -> 1245 s, shuffle 6.71 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.82 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -55,13 +55,16 @@ def spread_for_ranking(rows: DataFrame, key: Sequence[str], source: DataFrame |
     return rows.repartition(max(_STREAMED_PARTITIONS, ceil(total / SCAN_ROWS)), *route)
 
 
-def best_by_place(rows: DataFrame, key: Sequence[str], order: str, place: Sequence[str]) -> DataFrame:
+def best_by_place(
+    rows: DataFrame, key: Sequence[str], order: str, place: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
     """``best_per_key``, by a shuffle that also gathers the winners of each ``place``, such as a folder to write.
 
     The places must be few, and follow from the key. Each is cut into cells of about ``CELL_ROWS`` rows.
+    A ``sample`` of the rows, as ``sampled_unless`` takes it, spares reading them twice.
     """
     columns = list(dict.fromkeys([*key, *place]))
-    sample = materialise(_sample(rows, columns))
+    sample = materialise(_sample(rows, columns) if sample is None else sample.select(*columns))
     if _is_crowded(sample, key):
         rows = best_per_key(rows, key, order)
     sizes = sample.groupBy(*place).agg(*named(_cells=f"ceil(count(*) / {CELL_ROWS * _SAMPLED}D)"))
@@ -83,7 +86,14 @@ def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return spans.where("replaced_on IS NULL OR known_on < replaced_on")
 
 
-def _sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sampled_unless(rows: DataFrame, condition: str) -> DataFrame:
+    """All rows that meet ``condition`` and, from the same scan, a sample of the others to estimate sizes from."""
+    return _sample(rows, rows.columns, condition)
+
+
+def _sample(rows: DataFrame, columns: Sequence[str], kept_whole: str | None = None) -> DataFrame:
+    if kept_whole:
+        return rows.where(f"({kept_whole}) OR rand(0) < {_SAMPLED}D").select(*columns)
     return rows.select(*columns).sample(_SAMPLED, seed=0)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.algorithms.winners import best_per_key
+from ledgerloom.algorithms.winners import best_per_key, sampled_unless
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.quotes import BAR_PRECEDENCE, QUOTE_KEY, QUOTE_NUMBERS, usable_bars
@@ -40,17 +40,20 @@ def load_in_batches(
     """Start a store with the candidates whose ``arrival`` is before ``cutoff``, and merge in the rest year by year.
 
     Returns the starting and the final table. The late rows are set apart once, so that no batch
-    reads the whole input again.
+    reads the whole input again. The same scan samples the early rows, to size the first load's tasks.
     """
     early = candidates.where(f"arrival < {literal(cutoff)}").drop("arrival")
-    _, late = side_by_side(
+    is_late = f"arrival >= {literal(cutoff)}"
+    batched = sampled_unless(candidates, is_late).selectExpr("*", f"IF({is_late}, year(arrival), NULL) AS _batch")
+    set_apart = written(batched.drop("arrival"), "late")
+    _, years = side_by_side(
         store.spark,
-        lambda: store.replace_with_best(early, key, order),
-        lambda: written(candidates.where(f"arrival >= {literal(cutoff)}"), "late"),
+        lambda: store.replace_with_best(early, key, order, sample=set_apart.where("_batch IS NULL")),
+        lambda: set_apart.select("_batch").where("_batch IS NOT NULL").distinct().collect(),
     )
     before = store.read()
-    for (year,) in sorted(late.selectExpr("year(arrival)").distinct().collect()):
-        merge_winners(store, late.where(f"year(arrival) = {year}").drop("arrival"), key, order)
+    for (year,) in sorted(years):
+        merge_winners(store, set_apart.where(f"_batch = {year}").drop("_batch"), key, order)
     return before, store.read()
 
 

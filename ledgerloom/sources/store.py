@@ -78,9 +78,15 @@ class Store:
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave a stored table as it is."""
         self._start(self._commits.latest(), rows, notes or {}, unless_empty)
 
-    def replace_with_best(self, rivals: DataFrame, key: Sequence[str], order: str) -> None:
-        """``replace`` by the best row of each key, which is as for ``upsert``. One shuffle ranks and places them."""
-        best = best_by_place(_placed(rivals, self._layout), key, order, list(self._layout))
+    def replace_with_best(
+        self, rivals: DataFrame, key: Sequence[str], order: str, sample: DataFrame | None = None
+    ) -> None:
+        """``replace`` by the best row of each key, which is as for ``upsert``. One shuffle ranks and places them.
+
+        The ``sample`` is as for ``best_by_place``.
+        """
+        placed_sample = None if sample is None else _placed(sample, self._layout)
+        best = best_by_place(_placed(rivals, self._layout), key, order, list(self._layout), placed_sample)
         self._start(self._commits.latest(), best.select(*rivals.columns), {}, gathered=True)
 
     def replace_years(self, rows: DataFrame, years: Iterable[int], notes: Mapping[str, str] | None = None) -> None:

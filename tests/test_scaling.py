@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -11,7 +11,7 @@ from ledgerloom.algorithms import winners
 from ledgerloom.algorithms.joins import estimated_bytes
 from ledgerloom.jobs import backfill
 from ledgerloom.jobs.compaction import compact_and_summarise
-from ledgerloom.jobs.merges import filing_changes, merge_filings
+from ledgerloom.jobs.merges import filing_changes, load_in_batches, merge_filings
 from ledgerloom.plans.catalogue import all_queries
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.rules import BANK, Rules, TextRule
@@ -83,6 +83,27 @@ def test_a_large_place_is_ranked_in_cells_and_a_crowded_key_is_thinned_first(spa
     assert "Partial" in best._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_load_in_batches_reads_its_input_twice(spark, warehouse):
+    arrival = "IF(id < 10, TIMESTAMP_NTZ '2025-01-01', TIMESTAMP_NTZ '2022-01-01') AS arrival"
+    arrivals = session.written(figures(spark, 20_000, 1).selectExpr("*", arrival), "arrivals")
+    store, key, cutoff = warehouse.table("figures", "id"), ["id", "year"], datetime(2024, 1, 1)
+    stages = stages_of(spark, lambda: load_in_batches(store, arrivals, key, "version DESC", cutoff))
+    # The one batch also reads the stored rows.
+    assert sum(stage.inputRecords() for stage in stages) < 2 * 20_000 + 21_000
+    assert store.read().count() == 20_000
+
+
+def test_a_sample_from_another_scan_still_shows_a_crowded_key(spark, monkeypatch):
+    monkeypatch.setattr(winners, "CELL_ROWS", 10_000)
+    crowd = spark.range(100_000).selectExpr("0L AS id", "2020 AS year", "int(id) AS version")
+    sample = winners.sampled_unless(crowd, "version < 500")
+    assert sample.where("version < 500").count() == 500 and sample.count() < 700
+    rest = crowd.where("version >= 500"), ["id", "year"], "version DESC", ["year"]
+    best = winners.best_by_place(*rest, sample=sample.where("version >= 500"))
+    assert best.collect() == [(2020, 0, 99_999)]
+    assert "Partial" in best._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def small_tasks(spark, monkeypatch):
     """A session of its own that would read a table in one task and shuffle it into two."""

@@ -96,6 +96,19 @@ def test_a_merge_writes_changed_winners_whatever_is_stored_and_a_repeat_nothing(
     assert warehouse.filings.read().selectExpr("sum(amount)").first()[0] == 5 * stored_lines + 2
 
 
+@pytest.mark.parametrize(
+    ("cutoff", "start"),
+    [("2000-01-01", {}), ("2024-01-01", {"a": 1, "b": 5}), ("2030-01-01", {"a": 2, "b": 5, "c": None})],
+)
+def test_a_load_in_batches_settles_repeats_and_skips_rows_without_an_arrival(spark, store, cutoff, start):
+    arrivals = [("a", 1, "2021"), ("a", 2, "2024"), ("b", 5, "2021"), ("b", None, "2024"), ("c", None, "2024")]
+    values = [(name, 2020, value, at(f"{year}-01-01")) for name, value, year in arrivals] + [("d", 2020, 9, None)]
+    candidates = frame(spark, "id string, year int, value int, arrival timestamp_ntz", values * 3_000)
+    before, after = merges.load_in_batches(store, candidates, ["id", "year"], "value DESC", at(cutoff))
+    assert by_key(before, "id", "value") == start
+    assert by_key(after, "id", "value") == {"a": 2, "b": 5, "c": None}
+
+
 def test_of_two_overlapping_writers_the_slower_one_fails(spark, store, monkeypatch):
     store.replace(rows(spark, ("a", 2020, 0)))
     commit = Commits.commit
