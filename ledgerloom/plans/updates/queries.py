merge_restated_filings: compare only the lines that merges wrote

Symptom: Listing the changes read the starting store once and the final store twice, and shuffled both whole, however few lines had changed.
Evidence: On the small input, the listing read 1,114,184 rows in 6 scans and shuffled 17 MB to return 68,025 rows.
Fix: Stored files never change, so only the folders written since the start are compared with the earlier rows of their partitions. The bounded Bloom filter drops untouched lines before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1376 -> 1180 s, shuffle 5.56 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.94 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6992 -> 5187 s, shuffle 39.77 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 26.99 -> 20.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1183 -> 1245 s, shuffle 6.71 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.82 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -34,7 +34,9 @@ def merge_restated_filings(
 ) -> DataFrame:
     """Merge new and refiled lines into the stored filings, a year of arrivals at a time, and list what changed."""
     data = Dataset(spark, data_dir, settings)
-    return merges.filing_changes(*_load_filings(data, data.warehouse(output_dir), cutoff))
+    warehouse = data.warehouse(output_dir)
+    before, after = _load_filings(data, warehouse, cutoff)
+    return merges.filing_changes(*warehouse.filings.written_between(before, after, LINE_KEY))
 
 
 def merge_daily_quotes(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.algorithms.joins import estimated_bytes, key_bytes, matching, possibly_matching, without_keys
+from ledgerloom.algorithms.joins import estimated_bytes, key_bytes, matching, possibly_matching, sieved, without_keys
 from ledgerloom.algorithms.winners import best_by_place, best_per_key
 from ledgerloom.functions.sql import aliased, named, table_fingerprint
 from ledgerloom.rules import require
@@ -74,6 +74,20 @@ class Store:
         """
         return self._matching(self._version().record, wanted, wanted.columns)
 
+    def written_between(self, earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Two results of ``read``, narrowed to the keys that were written in between. The first keeps a few others.
+
+        The key is as for ``upsert``. Files never change, so only the partitions that gained a folder are opened.
+        """
+        state = self._version().record
+        old = _folders_read(earlier, state["layout"])
+        new = _folders_read(later, state["layout"]) - old
+        amended = set(map(_partition_of, old)) & set(map(_partition_of, new))
+        stored = self._files(state, [folder for folder in old if _partition_of(folder) in amended])
+        rivals = self._files(state, [folder for folder in new if _partition_of(folder) in amended])
+        contested = sieved(stored, rivals, f"xxhash64({', '.join(key)})")
+        return _last_written(contested, key), _last_written(self._files(state, new), key)
+
     def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None, unless_empty: bool = False) -> None:
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave a stored table as it is."""
         self._start(self._commits.latest(), rows, notes or {}, unless_empty)
@@ -291,6 +305,21 @@ def _placed(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *aliased(derived))
 
 
+def _last_written(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row of its last revision, unless that withdrew it. A key has at most one row per revision."""
+    dated = files.selectExpr("*", f"max(revision) OVER (PARTITION BY {', '.join(key)}) AS _last")
+    return dated.where("revision = _last AND _gone IS NOT TRUE").drop("_gone", "revision", "_last")
+
+
+def _folders_read(rows: DataFrame, layout: Collection[str]) -> set[str]:
+    depth = len(layout) + 1
+    return {"/".join(path.split("/")[-depth - 1 : -1]) for path in rows.inputFiles()}
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _folder(place: Row, levels: Iterable[str]) -> str:
     return "/".join(f"{name}={place[name]}" for name in levels)
 

@@ -130,6 +130,16 @@ def test_the_starting_store_is_not_broadcast_to_list_what_changed(spark, warehou
     assert changes.isEmpty()
 
 
+def test_listing_changes_skips_untouched_years_and_shuffles_no_untouched_lines(spark, tmp_path):
+    lines = [line(str(n), 1, year=year) for n in range(1_000) for year in (2019, 2020)]
+    lines.append(line("7", 2, filing_version="2", received_at=datetime(2025, 1, 1)))
+    changes, found = all_queries()["merge_restated_filings"](spark, data_folder(tmp_path, filing_lines=lines)), []
+    stages = stages_of(spark, lambda: found.extend(changes.collect()))
+    assert found == [("A", 2020, "7", "UPDATE", 1, 2, 2, "con")]
+    assert sum(stage.inputRecords() for stage in stages) < 1_100
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_task_sizes_of_the_owner_stay(small_tasks):
     small_tasks.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert Dataset(small_tasks, data_dir("sf0.01")).table("filing_lines").rdd.getNumPartitions() == 1

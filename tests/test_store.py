@@ -8,7 +8,7 @@ from ledgerloom.jobs.compaction import compact_and_summarise, compact_warehouse
 from ledgerloom.jobs.panel_updates import StoredPanel
 from ledgerloom.jobs.warehouse import Warehouse
 from ledgerloom.plans.dataset import Dataset
-from ledgerloom.plans.updates.queries import compact_stores
+from ledgerloom.plans.updates.queries import compact_stores, merge_restated_filings
 from ledgerloom.session import materialise
 from ledgerloom.sources.commits import Commits, ConcurrentWriteError
 from ledgerloom.sources.store import Store
@@ -82,6 +82,19 @@ def test_rows_can_be_withdrawn_and_come_back(spark, store):
     assert store.held_rows().collect() == store.read().collect() == [("a", 2019, 4)]
 
 
+def test_what_was_written_between_two_reads_follows_pending_changes_and_withdrawals(spark, store):
+    key = ["id", "year"]
+    store.replace(rows(spark, ("a", 2019, 0), ("a", 2020, 1), ("b", 2020, 1)))
+    store.upsert(rows(spark, ("a", 2020, 2)), key)
+    earlier = store.read()
+    assert all(side.isEmpty() for side in store.written_between(earlier, earlier, key))
+    outgoing = rows(spark, ("a", 2020, 0), ("b", 2020, 0)).drop("value")
+    store.upsert(rows(spark, ("a", 2020, None), ("c", 2021, 3)), key, replacing=outgoing)
+    old, new = store.written_between(earlier, store.read(), key)
+    assert by_key(old, "id", "value") == {"a": 2, "b": 1}
+    assert by_key(new, "id", "value") == {"a": None, "c": 3}
+
+
 @pytest.mark.parametrize("stored_lines", [300, 3_000])
 def test_a_merge_writes_changed_winners_whatever_is_stored_and_a_repeat_nothing(spark, warehouse, stored_lines):
     start = [line(str(n), 5, company=str(n % 30)) for n in range(stored_lines)]
@@ -158,6 +171,21 @@ def test_a_merge_survives_a_stop_and_a_repeat_and_spares_other_years(spark, ware
     assert store.read([2019]).inputFiles() == untouched
 
 
+def test_changes_compare_the_last_winner_with_the_first_despite_nulls_and_repeats(run):
+    first, second = ({"received_at": at(f"{year}-06-01")} for year in (2024, 2025))
+    lines = [line("twice", 1), line("twice", 2, **first), line("twice", 3, **second)]
+    lines += [line("reworded", None), line("reworded", None, account_desc="Ativo", **first)]
+    lines += [line("filled", None), line("filled", 4, **second), line("lower", 5), line("lower", 4, **first)]
+    lines += [line("new", amount, year=2021, **batch) for amount, batch in ((None, first), (6, second))]
+    lines += [line(None, **first), line(company=None, **first)]
+    changes = run(merge_restated_filings, filing_lines=lines * 2)
+    assert by_key(changes, "account_code", "change_type", "old_amount", "amount") == {
+        "twice": ("UPDATE", 1, 3),
+        "filled": ("UPDATE", None, 4),
+        "new": ("INSERT", None, 6),
+    }
+
+
 def test_the_compacted_sample_holds_each_clean_row_once(spark, tmp_path):
     summary = compact_stores(spark, data_dir("sf0.01"), output_dir=str(tmp_path))
     assert_matches_sql(summary.drop("removed_rows"), data_dir("sf0.01"), "store_contents")
