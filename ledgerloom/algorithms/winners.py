backfill_dated_runs: reduce lines and quotes before they are shuffled

Symptom: A backfill shuffled over five times its input: lines that reach no account, descriptions that no rule reads, and a copy of each quoted year per run date.
Evidence: On the large input, 383 of 520 MB came from ranking, condensing and pivoting lines, and 40 MB from the copies of quoted years.
Fix: Unused lines and descriptions go before the shuffles; a Bloom filter of at most 32,768 words keeps them for categories with rules of their own. A company-year's charted lines travel together and compress better, and a ticker's quoted years are folded in one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1416 -> 1369 s, shuffle 5.84 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5818 -> 5215 s, shuffle 39.35 -> 27.41 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 379 MB; with hot keys, at 1 GB of input CPU 1617 -> 1363 s, shuffle 7.83 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.algorithms.joins import estimated_bytes
 from ledgerloom.functions.sql import named
-from ledgerloom.session import TASK_BYTES, materialise
+from ledgerloom.session import TASK_BYTES, materialise, shuffle_partitions
 
 # About as many rows as one task should rank at a time.
 CELL_ROWS = 400_000
@@ -73,13 +73,21 @@ def best_by_place(
     return best_per_key(cells.repartition(*place, "_cell"), [*columns, "_cell"], order).drop("_cell")
 
 
-def leading_spans(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def leading_spans(rows: DataFrame, key: Sequence[str], order: str, bundle: Sequence[str] = ()) -> DataFrame:
     """The rows that were ever the best known of their key: from their ``known_on`` until a better one's.
 
     That is added as ``replaced_on``, and is null for the rows that still lead. One shuffle does it, unless a
     sample shows a crowded key. Then each day's rivals are settled first, so that one row per day reaches its task.
+
+    Keys that agree in the ``bundle`` columns are shuffled together, so that what their rows share is compressed.
+    A bundle must follow from the key, and hold few keys.
     """
-    arrivals = best_per_key(rows, [*key, "known_on"], order) if _is_crowded(_sample(rows, key), key) else rows
+    route = bundle or key
+    arrivals = best_per_key(rows, [*key, "known_on"], order) if _is_crowded(_sample(rows, route), route) else rows
+    if bundle:
+        # A given number of partitions is not merged, so better compression puts no more rows into a task.
+        arrivals = arrivals.repartition(shuffle_partitions(rows.sparkSession), *bundle)
+        key = list(dict.fromkeys([*key, *bundle]))
     better = f"""PARTITION BY {", ".join(key)} ORDER BY {order}, known_on
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     spans = arrivals.selectExpr("*", f"min(known_on) OVER ({better}) AS replaced_on")

@@ -11,17 +11,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerloom.algorithms.winners import leading_spans
-from ledgerloom.functions.sql import array_of, literal, named
+from ledgerloom.functions.sql import array_of, literal, named, one_of
 from ledgerloom.jobs.warehouse import Warehouse
-from ledgerloom.operators.accounts import COMPANY_YEAR, condense_lines, pivot_accounts
+from ledgerloom.operators.accounts import (
+    COMPANY_YEAR,
+    condense_lines,
+    nameable_condensed,
+    pivot_accounts,
+    trimmed_to_rules,
+)
 from ledgerloom.operators.filings import LINE_KEY, LINE_PRECEDENCE, candidate_lines
 from ledgerloom.operators.panel import by_ticker, company_figures
 from ledgerloom.operators.quality import history_stats, quality_report
 from ledgerloom.operators.quotes import NEWEST_BAR, latest_closes_of_bars, usable_bars
 from ledgerloom.operators.shares import FORM_PRECEDENCE, SHARE_COUNTS, candidate_forms
 from ledgerloom.operators.valuation import SNAPSHOT_INPUTS, latest_fiscal_years, value_at_latest_close
-from ledgerloom.rules import require
-from ledgerloom.session import materialise, side_by_side
+from ledgerloom.rules import Rules, require
+from ledgerloom.session import materialise, shuffle_partitions, side_by_side
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.store import Store
 
@@ -90,12 +96,22 @@ def _for_each_run(spans: DataFrame, dates: list[date], until: str = "replaced_on
     return spans.selectExpr("*", f"explode({runs}) AS run_date").drop(*_SPAN)
 
 
+def _condensed_spans(lines: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
+    """Rank and condense the lines that an account can use.
+
+    A company-year's charted lines, which the chart bounds, travel together. The rest of a large tree is spread by code.
+    """
+    spread = f"IF({one_of('account_code', sorted(rules.codes()))}, 0, hash(account_code)) AS spread"
+    needed = trimmed_to_rules(lines, sectors, rules).selectExpr("*", spread)
+    spans = leading_spans(needed, LINE_KEY, LINE_PRECEDENCE, bundle=[*COMPANY_YEAR, "spread"])
+    return nameable_condensed(condense_lines(spans, rules, within=_SPAN), rules)
+
+
 def _company_figures(arrivals: Arrivals, dates: list[date], settings: Settings) -> DataFrame:
     rules = settings.rules
     lines = _known(candidate_lines(arrivals.lines, settings, keep=["received_at"]), "received_at", dates)
     forms = _known(candidate_forms(arrivals.forms, settings, keep=["received_at"]), "received_at", dates)
-    spans = leading_spans(lines, LINE_KEY, LINE_PRECEDENCE)
-    condensed = condense_lines(spans, rules, within=_SPAN)
+    condensed = _condensed_spans(lines, arrivals.sectors, rules)
     counts = leading_spans(forms, COMPANY_YEAR, FORM_PRECEDENCE).select(*COMPANY_YEAR, *SHARE_COUNTS, *_SPAN)
     accounts = pivot_accounts(condensed, arrivals.sectors, rules, counts, _RUN, lambda rows: _for_each_run(rows, dates))
     return company_figures(accounts, rules, SNAPSHOT_INPUTS, keep=_RUN)
@@ -105,7 +121,9 @@ def _quoted_years(bars: DataFrame, dates: list[date]) -> DataFrame:
     """Per run, ticker and year that had a quote by then, the newest bars among the run's and the earlier arrivals."""
     known = _known(usable_bars(bars), "fetched_at", dates)
     newest = known.groupBy("ticker", *named(year="year(trade_date)"), "known_on").agg(*named(bar=NEWEST_BAR))
-    return _for_each_run(newest.select("ticker", "year", "known_on", "bar.*"), dates, until="NULL")
+    # With a ticker's years in one task, the reports' aggregates fold the copies before they shuffle them.
+    gathered = newest.repartition(shuffle_partitions(bars.sparkSession), "ticker")
+    return _for_each_run(gathered.select("ticker", "year", "known_on", "bar.*"), dates, until="NULL")
 
 
 def _flag_changes(quality: DataFrame, dates: list[date]) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.algorithms.joins import skew_join, thinned_unless
+from ledgerloom.algorithms.joins import sieved, skew_join, thinned_unless
 from ledgerloom.functions.categories import by_category
 from ledgerloom.functions.sql import aliased, array_of, literal, named, one_of
 from ledgerloom.functions.text import mentions, normalised
@@ -27,6 +27,7 @@ NET_INCOME = f"coalesce({', '.join(f'nullif({account}, 0D)' for account in INCOM
 
 _CHART = pa.schema(dict.fromkeys(("category", "account_code", "charted"), pa.string()))
 _MAX_BROADCAST_CHART_BYTES = 8 << 20
+_COMPANY_SIEVE_WORDS = 1 << 15
 
 
 def _wording_matches(rule: TextRule) -> str:
@@ -85,6 +86,22 @@ def nameable_lines(lines: DataFrame, sectors: DataFrame, rules: Rules) -> DataFr
     return thinned_unless(lines, kept_whole, " OR ".join(tests))
 
 
+def trimmed_to_rules(lines: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
+    """Of the lines that no text rule reads, keep only the charted ones, and these without their description.
+
+    This may precede the ranking: rivals fare alike, and a description only decides between equal amounts.
+    Companies whose category has rules of its own are told by a small sieve, however large the registry is.
+    """
+    general = [rule for rule in rules.text_rules if INDUSTRIAL in rule.categories]
+    special = {name for rule in rules.text_rules if rule not in general for name in rule.categories}
+    kept_whole = sectors.where(one_of("category", sorted(special)))
+    marked = sieved(lines, kept_whole, "xxhash64(company_id)", _COMPANY_SIEVE_WORDS, "left")
+    prefixed = [f"startswith(account_code, {literal(rule.code_prefix)})" for rule in general]
+    is_read = " OR ".join(["_word IS NOT NULL", *prefixed])
+    kept = marked.where(f"{is_read} OR {one_of('account_code', sorted(rules.codes()))}")
+    return kept.withColumn("account_desc", F.expr(f"IF({is_read}, account_desc, NULL)")).select(*lines.columns)
+
+
 def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str] = ()) -> DataFrame:
     """Add up the lines that the rule sets cannot tell apart.
 
@@ -101,6 +118,11 @@ def condense_lines(filings: DataFrame, *rule_sets: Rules, within: Sequence[str]
     return alike.agg(*named(amount="sum(amount)", lines="count(*)")).withColumnRenamed("chart_code", "account_code")
 
 
+def nameable_condensed(condensed: DataFrame, rules: Rules) -> DataFrame:
+    """Of lines that were condensed for ``rules``, those with a charted code or a wording that some rule accepts."""
+    return condensed.where(" OR ".join(["account_code IS NOT NULL", *map(_match_column, rules.text_rules)]))
+
+
 def label_condensed(condensed: DataFrame, sectors: DataFrame, rules: Rules) -> DataFrame:
     """Add sector, category and ``account`` to lines that were condensed for ``rules``.
 

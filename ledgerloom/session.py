@@ -83,6 +83,11 @@ def size_tasks_for(spark: SparkSession, table_bytes: int) -> None:
             spark.conf.set(_FIRST_PARTITIONS, partitions)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, which ``size_tasks_for`` raises as the tables grow."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

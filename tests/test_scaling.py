@@ -12,13 +12,14 @@ from ledgerloom.algorithms.joins import estimated_bytes
 from ledgerloom.jobs import backfill
 from ledgerloom.jobs.compaction import compact_and_summarise
 from ledgerloom.jobs.merges import filing_changes, load_in_batches, merge_filings
+from ledgerloom.operators.quotes import latest_closes_of_bars
 from ledgerloom.plans.catalogue import all_queries
 from ledgerloom.plans.dataset import Dataset
 from ledgerloom.rules import BANK, Rules, TextRule
 from ledgerloom.settings import Settings
 from ledgerloom.sources import store as stores
 from ledgerloom.sources.tables import read_table
-from tests.builders import data_folder, line, listing, table
+from tests.builders import bar, data_folder, line, listing, table
 from tests.helpers import by_key, data_dir
 
 SMALL_TASK_BYTES = 32 << 10
@@ -197,6 +198,49 @@ def test_lines_are_repeated_for_their_run_dates_after_the_last_shuffle(spark):
     assert moved(12) < 1.5 * moved(1)
 
 
+def dated_figures(spark, folder, *years):
+    data = Dataset(spark, folder)
+    raw = map(data.table, ("filing_lines", "share_forms", "daily_quotes"))
+    arrivals = backfill.Arrivals(*raw, data.sectors, data.tickers)
+    return backfill._company_figures(arrivals, [date(year, 6, 30) for year in years], data.charted_settings)
+
+
+def test_a_backfill_shuffles_a_large_tree_once_and_lines_without_an_account_never(spark, tmp_path, cluster_plans):
+    lines = [line(code, 1, str(n)) for n in range(500) for code in ("1", "3.01", "9.1", "9.2")]
+    lines += [line(f"6.01.{n}", 1, "0", account_desc="Depreciação") for n in range(1_000)]
+    rows, found = dated_figures(spark, data_folder(tmp_path, filing_lines=lines), 2021), []
+    assert shuffled_rows(spark, lambda: found.extend(rows.collect())) < 3 * 1_000 + 1_000 + 100
+    assert sorted((row.revenue, row.ebitda) for row in found) == [(1, 0)] * 499 + [(1, 1_000)]
+
+
+def test_a_backfill_follows_rewordings_despite_nulls_and_repeats(spark, tmp_path, cluster_plans):
+    refiled = {"filing_version": "2", "received_at": datetime(2022, 1, 1), "account_desc": None}
+    profit = "Resultado antes das receitas"
+    lines = [line("9", 5, company, account_desc=profit) for company in (" insurer ", "other", None)]
+    lines += [line("9", 5, "insurer", **refiled), line(None), line("3.01", None), line("3.01", 7, **refiled)]
+    lines += [line("6.01.1", 3, account_desc=wording) for wording in ("Depreciação", "Outros", None)]
+    lines.append(line("6.01.1", 3, **refiled))
+    registry = [{"company_id": company, "sector": "Seguros"} for company in ("insurer", "insurer", None)]
+    rows = dated_figures(spark, data_folder(tmp_path, filing_lines=lines * 2, company_registry=registry), 2021, 2022)
+    found = rows.selectExpr("company_id", "year(run_date)", "revenue", "IF(company_id = 'A', ebitda, 0)").collect()
+    assert sorted(found) == [("A", 2021, 0, 3), ("A", 2022, 7, 0), ("insurer", 2021, 0, 0)]
+
+
+def test_a_backfill_folds_the_copies_of_quoted_years_before_shuffling_them(spark, cluster_plans):
+    years, dates = range(2010, 2020), [date(2026, month, 1) for month in range(1, 13)]
+    bars = table(spark, "daily_quotes", [bar(f"{year}-01-02", year, f"T{n}.SA") for year in years for n in range(10)])
+    quoted, found = session.materialise(backfill._quoted_years(bars, dates)), []
+    assert shuffled_rows(spark, lambda: found.extend(latest_closes_of_bars(quoted, ["run_date"]).collect())) <= 120
+    assert [row.price for row in found] == [2019] * 120
+
+
+def test_a_crowded_bundle_is_thinned_although_none_of_its_keys_is_crowded(spark):
+    rows = spark.range(300_000).selectExpr("0 AS owner", "id % 30 AS k", "0 AS known_on", "id AS v")
+    spans, found = winners.leading_spans(rows, ["owner", "k"], "v", bundle=["owner"]), []
+    assert shuffled_rows(spark, lambda: found.extend(spans.collect())) < 3_000
+    assert sorted(row.v for row in found) == list(range(30))
+
+
 @pytest.mark.parametrize(
     "name",
     [
