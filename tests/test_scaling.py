@@ -85,12 +85,11 @@ def test_a_large_place_is_ranked_in_cells_and_a_crowded_key_is_thinned_first(spa
 
 
 def test_a_load_in_batches_reads_its_input_twice(spark, warehouse):
-    arrival = "IF(id < 10, TIMESTAMP_NTZ '2025-01-01', TIMESTAMP_NTZ '2022-01-01') AS arrival"
-    arrivals = session.written(figures(spark, 20_000, 1).selectExpr("*", arrival), "arrivals")
+    # Late rows lie in every file, so no scan can skip one, and in a year of their own, so no stored row is read.
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 500 = 0, 2025, 2020) AS year", "1 AS version")
+    arrivals = session.written(rows.selectExpr("*", "make_timestamp_ntz(year, 6, 1, 0, 0, 0) AS arrival"), "arrivals")
     store, key, cutoff = warehouse.table("figures", "id"), ["id", "year"], datetime(2024, 1, 1)
-    stages = stages_of(spark, lambda: load_in_batches(store, arrivals, key, "version DESC", cutoff))
-    # The one batch also reads the stored rows.
-    assert sum(stage.inputRecords() for stage in stages) < 2 * 20_000 + 21_000
+    assert scanned_rows(spark, lambda: load_in_batches(store, arrivals, key, "version DESC", cutoff)) < 41_000
     assert store.read().count() == 20_000
 
 
